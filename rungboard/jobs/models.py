@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.functions.dates import date_literal
-from rungboard.learning.classifier import load_model, stage_model, with_probabilities
+from rungboard.learning.classifier import load_model, stage_model
 from rungboard.learning.clusters import cluster_mixes, cluster_stores, distances_to_mixes
 from rungboard.learning.lapse import LAPSE_MODEL, attendance_as_of, lapse_examples
 from rungboard.learning.outcomes import (
@@ -20,7 +20,6 @@ from rungboard.learning.outcomes import (
     name_probabilities,
     with_target,
 )
-from rungboard.operators.joins import append_rows, lookup
 from rungboard.operators.sides import mirror_matches
 from rungboard.session import in_parallel
 from rungboard.sources.schemas import RESULT_COLUMNS
@@ -38,8 +37,8 @@ def run_outcome_classifier(split: DataFrame, out: TableStore) -> None:
     rows = split.drop("fold")
     with Scratch(out.spark) as scratch:
         cells = scratch.keep(FULL_OUTCOME_MODEL.cells(rows.where("split = 'train'")))
-        model = FULL_OUTCOME_MODEL.fit(cells).pipeline()
-    scored = name_probabilities(with_probabilities(model, rows))
+        model = FULL_OUTCOME_MODEL.fit(cells)
+    scored = name_probabilities(model.transform(rows))
     predictions, notes = in_parallel(
         out.spark, [lambda: out.stage("predictions", scored), lambda: stage_model(out, model)]
     )
@@ -55,14 +54,13 @@ def run_cross_validation(train: DataFrame, folds: int, out: TableStore) -> DataF
     """
     with Scratch(out.spark) as scratch:
         cells = scratch.keep(FULL_OUTCOME_MODEL.cells(train, "fold"))
-        predictions = _held_out_predictions(train, cells, folds, scratch)
-        predictions = out.stage("held_out_predictions", predictions)
+        predictions = out.stage("held_out_predictions", _held_out_predictions(train, cells, folds))
         by_fold = out.scan(predictions).groupBy("model", "fold")
         by_fold = by_fold.agg(F.count("*").alias("held_out"), *forecast_quality())
         figures = out.stage("fold_quality", by_fold)
         losses = dict(out.scan(figures).groupBy("model").avg("log_loss").collect())
         best = min(OUTCOME_MODELS, key=lambda name: losses.get(name, 0))
-        notes = stage_model(out, OUTCOME_MODELS[best].fit(cells).pipeline())
+        notes = stage_model(out, OUTCOME_MODELS[best].fit(cells))
     out.commit(
         replace={"held_out_predictions": predictions, "fold_quality": figures},
         notes={**notes, "best_model": best},
@@ -70,21 +68,14 @@ def run_cross_validation(train: DataFrame, folds: int, out: TableStore) -> DataF
     return out.read("fold_quality").withColumn("is_best", F.col("model") == best)
 
 
-def _held_out_predictions(
-    train: DataFrame, cells: DataFrame, folds: int, scratch: Scratch
-) -> DataFrame:
-    """Each row once per model. Only the cells are scored; the rows look their cell up."""
-    cell = ["model", "fold", "target", *FULL_OUTCOME_MODEL.features]
-
-    def score(name: str) -> DataFrame:
-        return OUTCOME_MODELS[name].score_held_out(cells, folds).withColumn("model", F.lit(name))
-
-    scored = in_parallel(train.sparkSession, (partial(score, name) for name in OUTCOME_MODELS))
-    scored = scratch.keep(append_rows(*scored).select(*cell, "probabilities"))
+def _held_out_predictions(train: DataFrame, cells: DataFrame, folds: int) -> DataFrame:
+    """Each row once per model, scored by the fit that left its fold out."""
+    fits = (partial(model.held_out_odds, cells, folds) for model in OUTCOME_MODELS.values())
+    odds = F.array(*in_parallel(train.sparkSession, fits))
+    by_model = F.explode(F.map_from_arrays(F.lit(list(OUTCOME_MODELS)), odds))
     rows = FULL_OUTCOME_MODEL.with_features(train)
-    rows = rows.withColumn("model", F.explode(F.lit(list(OUTCOME_MODELS))))
-    found = lookup(rows, scored, cell).select("model", *train.columns, "probabilities")
-    return name_probabilities(found)
+    rows = rows.select(by_model.alias("model", "odds"), *train.columns)
+    return name_probabilities(FULL_OUTCOME_MODEL.odds_to_probabilities(rows))
 
 
 def run_match_forecast(matches: DataFrame, first_day: date, out: TableStore) -> DataFrame:
@@ -97,9 +88,9 @@ def run_match_forecast(matches: DataFrame, first_day: date, out: TableStore) ->
     is_past = F.col("event_date") < date_literal(first_day)
     with Scratch(out.spark) as scratch:
         past = with_target(mirror_matches(matches.where(is_past)))
-        model = FORECAST_MODEL.fit(scratch.keep(FORECAST_MODEL.cells(past))).pipeline()
+        model = FORECAST_MODEL.fit(scratch.keep(FORECAST_MODEL.cells(past)))
     out.commit(notes=stage_model(out, model))
-    forecasts = name_probabilities(with_probabilities(model, matches.where(~is_past)))
+    forecasts = name_probabilities(model.transform(matches.where(~is_past)))
     return with_target(forecasts).select(*RESULT_COLUMNS, "target", *PROBABILITY_COLUMNS)
 
 
@@ -110,24 +101,25 @@ def run_lapse_model(entries: DataFrame, out: TableStore, folds: int = 4) -> Data
     """
     fold = F.pmod(F.xxhash64("player"), F.lit(folds))
     players = materialize(lapse_examples(entries).withColumn("fold", fold))
-    cells = materialize(LAPSE_MODEL.cells(players, "fold"))
-    scored, notes = in_parallel(
-        out.spark,
-        [
-            lambda: LAPSE_MODEL.score_held_out(cells, folds),
-            lambda: stage_model(out, LAPSE_MODEL.fit(cells).pipeline()),
-        ],
-    )
+    with Scratch(out.spark) as scratch:
+        cells = scratch.keep(LAPSE_MODEL.cells(players, "fold"))
+        odds, notes = in_parallel(
+            out.spark,
+            [
+                lambda: LAPSE_MODEL.held_out_odds(cells, folds),
+                lambda: stage_model(out, LAPSE_MODEL.fit(cells)),
+            ],
+        )
     out.commit(notes=notes)
-    cell = ["fold", "lapsed", *LAPSE_MODEL.features]
-    return lookup(LAPSE_MODEL.with_features(players), scored, cell).selectExpr(
+    scored = LAPSE_MODEL.with_features(players).withColumn("odds", odds)
+    return LAPSE_MODEL.odds_to_probabilities(scored).selectExpr(
         "player", "tournaments", "idle_days", "lapsed", "probabilities[1] AS p_lapse"
     )
 
 
 def score_lapse_risk(entries: DataFrame, saved: TableStore) -> DataFrame:
     """Every player's chance of not playing again within the idle limit, from a saved model."""
-    scored = with_probabilities(load_model(saved), attendance_as_of(entries))
+    scored = load_model(saved).transform(attendance_as_of(entries))
     return scored.selectExpr("player", "tournaments", "idle_days", "probabilities[1] AS p_lapse")
 
 

@@ -103,7 +103,7 @@ def run_update(
 
 def stored_version(state: Tables) -> date | None:
     """The newest version of a state, without a scan if an update wrote it."""
-    if _follows_an_update(state):
+    if _follows_an_update(state) and state.notes["updated_on"]:
         return date.fromisoformat(state.notes["updated_on"])
     return newest_version(state.ratings)
 

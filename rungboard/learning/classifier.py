@@ -1,27 +1,28 @@
-"""Logistic regression that reads its training rows once.
+"""Logistic regression that reads its training rows once, and scores without a UDF.
 
 Numeric features are rounded, and rows with equal features and label are counted into weighted
-cells. The optimiser then iterates over the cells, whose number does not grow with the rows.
+cells. Spark ML then iterates over the cells, whose number does not grow with the rows. The fitted
+coefficients become SQL expressions, so scoring is a plain projection and a saved model is an
+ordinary `SQLTransformer`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.operators.joins import append_rows
 from rungboard.session import in_parallel
 from rungboard.sources.store import TableStore
 
-# Hashing encodes any category, null and unseen ones too, in a vector of fixed length.
-_HASHED_FEATURES = 2048
+# The commonest values of a category get a coefficient; rarer, unseen and null ones count as average.
+MAX_LEVELS = 200
 
 # The precision of the normal prior on each coefficient.
 _PRIOR_PRECISION = 20.0
@@ -38,7 +39,7 @@ class Classifier:
         label: The column to predict.
         classes: Its values, in the order in which probabilities are returned.
         numbers: Numeric features by name, as SQL expressions that round to few distinct values.
-        categories: Text columns to use as they are.
+        categories: Text columns, which are one-hot encoded.
     """
 
     label: str
@@ -46,95 +47,109 @@ class Classifier:
     numbers: Mapping[str, str]
     categories: tuple[str, ...] = ()
 
-    @property
-    def features(self) -> list[str]:
-        return [*self.numbers, *self.categories]
-
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add the numeric features."""
-        return rows.withColumns({name: F.expr(sql) for name, sql in self.numbers.items()})
+        return rows.selectExpr("*", *self._feature_sql())
 
     def cells(self, rows: DataFrame, *by: str) -> DataFrame:
         """Count rows as `weight` by label, features and any further columns."""
-        grouped = self.with_features(rows).groupBy(*by, self.label, *self.features)
-        return grouped.agg(F.count("*").cast("double").alias("weight"))
-
-    def fit(self, cells: DataFrame) -> "FittedClassifier":
-        """Learn fill values and coefficients from the given cells, and from nothing else."""
-        means = (
-            F.expr(f"sum({name} * weight) / sum(IF({name} IS NULL, NULL, weight))")
-            for name in self.numbers
-        )
-        total, *learned = cells.agg(F.sum("weight"), *means).first()
-        fills = {name: mean or 0.0 for name, mean in zip(self.numbers, learned)}
+        keys = *by, self.label, *self.numbers, *self.categories
+        return self.with_features(rows).groupBy(*keys).agg(F.expr("double(count(*)) AS weight"))
+
+    def fit(self, cells: DataFrame) -> SQLTransformer:
+        """A model, learned from these cells alone, that adds `probabilities` to raw rows."""
+        with_features = f"SELECT {', '.join(['*', *self._feature_sql()])} FROM __THIS__"
+        with_odds = f"SELECT *, {self._fit_odds(cells)} AS odds FROM ({with_features})"
+        kept = f"* EXCEPT ({', '.join(['odds', *self.numbers])})"
+        return SQLTransformer(statement=f"SELECT {kept}, {self._normalised()} FROM ({with_odds})")
+
+    def held_out_odds(self, cells: DataFrame, folds: int) -> Column:
+        """For rows with features and a `fold`, their odds by a model of the other folds' cells."""
+        fits = (partial(self._fit_odds, cells.where(f"fold <> {fold}")) for fold in range(folds))
+        fitted = in_parallel(cells.sparkSession, fits)
+        cases = " ".join(f"WHEN {fold} THEN {odds}" for fold, odds in enumerate(fitted))
+        return F.expr(f"CASE fold {cases} END")
+
+    def odds_to_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Replace the array `odds` by `probabilities`."""
+        return rows.selectExpr("*", self._normalised()).drop("odds")
+
+    def _feature_sql(self) -> list[str]:
+        return [f"{sql} AS {name}" for name, sql in self.numbers.items()]
+
+    def _normalised(self) -> str:
+        odds = [f"odds[{index}]" for index in range(len(self.classes))]
+        total = " + ".join(odds)
+        return f"{_array([f'{one} / ({total})' for one in odds])} AS probabilities"
+
+    def _fit_odds(self, cells: DataFrame) -> str:
+        """SQL for an array with the unnormalised probability of each class."""
+        weight, numbers, levels = self._learn_encoding(cells)
+        indicators = [f"double({place} = {i + 1})" for place, size in levels for i in range(size)]
         classes = F.lit(list(self.classes))
         prior = cells.sparkSession.range(1, numPartitions=1).select(
             F.explode(classes).alias(self.label), F.lit(_PRIOR_WEIGHT).alias("weight")
         )
-        examples = append_rows(cells, prior).fillna(fills)
-        examples = examples.withColumn("class", F.array_position(classes, F.col(self.label)) - 1)
-        hasher = FeatureHasher(
-            inputCols=self.features, outputCol="features", numFeatures=_HASHED_FEATURES
+        examples = append_rows(cells, prior).select(
+            (F.array_position(classes, F.col(self.label)) - 1).alias("label"),
+            array_to_vector(F.expr(_array([*numbers, *indicators] or ["0D"]))).alias("features"),
+            "weight",
         )
-        regression = LogisticRegression(
-            labelCol="class",
+        model = LogisticRegression(
+            family="multinomial",
             weightCol="weight",
-            regParam=_PRIOR_PRECISION / (total or 1),
+            regParam=_PRIOR_PRECISION / weight,
             standardization=False,
             tol=1e-5,
-        )
-        scorer = PipelineModel([hasher, regression.fit(hasher.transform(examples))])
-        return FittedClassifier(self, fills, scorer)
-
-    def score_held_out(self, cells: DataFrame, folds: int) -> DataFrame:
-        """Add to cells with a `fold` the `probabilities` of a model learned from the other folds."""
-
-        def score(fold: int) -> DataFrame:
-            held_out = F.col("fold") == fold
-            return self.fit(cells.where(~held_out)).score_cells(cells.where(held_out))
-
-        scoring = (partial(score, fold) for fold in range(folds))
-        return append_rows(*in_parallel(cells.sparkSession, scoring))
-
-
-@dataclass(frozen=True)
-class FittedClassifier:
-    """A classifier with its learned fill values and coefficients."""
-
-    classifier: Classifier
-    fills: dict[str, float]
-    scorer: PipelineModel
-
-    def score_cells(self, cells: DataFrame) -> DataFrame:
-        """Add `probabilities` to rows that have the features already."""
-        return with_probabilities(self.scorer, cells, self.fills)
-
-    def pipeline(self) -> PipelineModel:
-        """A self-contained model that scores raw rows."""
-        features = ", ".join(
-            f"coalesce({sql}, double('{self.fills[name]!r}')) AS {name}"
-            for name, sql in self.classifier.numbers.items()
-        )
-        derive = SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__")
-        return PipelineModel([derive, *self.scorer.stages])
-
-
-def with_probabilities(
-    model: PipelineModel, rows: DataFrame, fills: dict[str, float] | None = None
-) -> DataFrame:
-    """Add `probabilities`, an array with one per class. `fills` replace nulls for scoring only."""
-    packed = rows.withColumn("_row", F.struct("*"))
-    scored = model.transform(packed.fillna(fills) if fills else packed)
-    return scored.select("_row.*", vector_to_array("probability").alias("probabilities"))
-
-
-def stage_model(store: TableStore, model: PipelineModel) -> dict[str, str]:
+        ).fit(examples)
+        odds = []
+        for intercept, row in zip(model.interceptVector, model.coefficientMatrix.toArray()):
+            coefficients = (f"{value}D" for value in row)
+            terms = [f"{intercept}D", *(f"{next(coefficients)} * {number}" for number in numbers)]
+            for place, size in levels:
+                by_level = ["0D", *(next(coefficients) for _ in range(size))]
+                terms.append(f"{_array(by_level)}[{place}]")
+            odds.append(f"exp({' + '.join(terms)})")
+        return _array(odds)
+
+    def _learn_encoding(self, cells: DataFrame) -> tuple[float, list[str], list[tuple[str, int]]]:
+        """The total weight, SQL for each filled number, and for each category's place among levels."""
+        learned = cells.selectExpr(
+            "coalesce(sum(weight), 1) AS weight",
+            *(
+                f"coalesce(sum({name} * weight) / sum(nvl2({name}, weight, NULL)), 0) AS {name}"
+                for name in self.numbers
+            ),
+            *(
+                f"approx_top_k({name}, {MAX_LEVELS}) FILTER (WHERE {name} IS NOT NULL) AS {name}"
+                for name in self.categories
+            ),
+        ).first()
+        numbers = [f"coalesce({name}, {learned[name]}D)" for name in self.numbers]
+        levels = []
+        for name in self.categories:
+            if texts := sorted(_text(level.item) for level in learned[name]):
+                place = f"int(coalesce(array_position({_array(texts)}, {name}), 0))"
+                levels.append((place, len(texts)))
+        return learned["weight"], numbers, levels
+
+
+def _array(elements: Sequence[str]) -> str:
+    return f"array({', '.join(elements)})"
+
+
+def _text(value: str) -> str:
+    """A SQL constant for text from the data. Hexadecimal needs no escaping in any session."""
+    return f"string(X'{value.encode().hex()}')"
+
+
+def stage_model(store: TableStore, model: SQLTransformer) -> dict[str, str]:
     """Save a model in a new folder. Committing the returned notes makes it the store's model."""
     folder = f"models/{uuid4().hex}"
     model.save(f"{store.root}/{folder}")
     return {"model": folder}
 
 
-def load_model(store: TableStore) -> PipelineModel:
+def load_model(store: TableStore) -> SQLTransformer:
     """The model that was last committed to a store."""
-    return PipelineModel.load(f"{store.root}/{store.notes['model']}")
+    return SQLTransformer.load(f"{store.root}/{store.notes['model']}")

@@ -17,7 +17,7 @@ _OWN_STRENGTH = {"strength": _strength(f"rating - {UPDATE_RULE.initial}")}
 
 # Models of one side's outcome from its own features, simplest first.
 OUTCOME_MODELS = {
-    "shares": Classifier("target", OUTCOMES, {"nothing": "0D"}),
+    "shares": Classifier("target", OUTCOMES, {}),
     "rating": Classifier("target", OUTCOMES, _OWN_STRENGTH),
     "rating_faction": Classifier("target", OUTCOMES, _OWN_STRENGTH, ("faction",)),
 }

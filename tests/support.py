@@ -7,8 +7,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rungboard.plans.sql import statement
 from rungboard.sources.schemas import SCHEMAS
@@ -24,6 +25,17 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(numbered, to_arrow_schema(SCHEMAS[name]))
 
 
+def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """Rows with columns given as DDL."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)))
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write every declared table to a folder; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -76,3 +88,23 @@ def assert_matches_sql(found: DataFrame, name: str, folder: str) -> None:
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert found.dtypes == list(zip(expected.columns, types))
     assert_same_rows(found, expected.fetchall())
+
+
+class Stop(Exception):
+    """Stands for a crash."""
+
+
+def stop_at_call(monkeypatch, owner, name: str, call: int, after: bool = False) -> list:
+    """Make a function raise `Stop` before, or after, its n-th call. Returns the list of calls."""
+    original, calls = getattr(owner, name), []
+
+    def interrupted(*args, **kwargs):
+        calls.append(args)
+        due = len(calls) == call
+        result = original(*args, **kwargs) if after or not due else None
+        if due:
+            raise Stop
+        return result
+
+    monkeypatch.setattr(owner, name, interrupted)
+    return calls
