@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rungboard.config import RatingRule
 from rungboard.functions.dates import shift_weeks
-from rungboard.ladder.rating import rate_period
+from rungboard.ladder.rating import PeriodRater
 from rungboard.operators.sides import roster
 from rungboard.sources import files
 from rungboard.sources.schemas import SCHEMAS
@@ -48,15 +48,11 @@ def replay_ladder(
     """
 
     def seed(all_matches: DataFrame) -> DataFrame:
-        start = {"rating": F.lit(float(rule.initial))}
-        if rule.uses_experience:
-            start["games"] = F.lit(0).cast("long")
+        start = {"rating": F.lit(float(rule.initial)), "games": F.expr("0L")}
         return roster(all_matches, *by).withColumns(start)
 
-    def step(opening: DataFrame, week: DataFrame) -> DataFrame:
-        return rate_period(week, opening, rule, opening if rule.uses_experience else None, by)
-
-    return fold_weeks(matches.select(*by, *PLAY_COLUMNS), seed, step, store, (rule, tuple(by)))
+    play = matches.select(*by, *PLAY_COLUMNS)
+    return fold_weeks(play, seed, PeriodRater(rule, by).close, store, (rule, tuple(by)))
 
 
 def fold_weeks(
@@ -69,7 +65,7 @@ def fold_weeks(
     """Stage one snapshot per week of play in the store's `ratings` folder, committing nothing.
 
     `seed(matches)` gives the first snapshot, dated a week before play began, and
-    `step(snapshot, matches_of_week)` the next one. Snapshots that an earlier attempt finished are
+    `step(matches_of_week, snapshot)` the next one. Snapshots that an earlier attempt finished are
     reused, provided that it had the same matches and the same `repr` of `settings`.
     """
     spark = matches.sparkSession
@@ -90,7 +86,7 @@ def fold_weeks(
             if folder is None:
                 folder = f"{this_run}/version={version}"
                 if folders:
-                    snapshot = step(snapshot, by_week.where(f"week = DATE '{version}'"))
+                    snapshot = step(by_week.where(f"week = DATE '{version}'"), snapshot)
                 _write_snapshot(snapshot, folder)
             snapshot = reader.parquet(folder)
             folders.append(folder)
@@ -111,5 +107,5 @@ def _versions_and_fingerprint(by_week: DataFrame, settings: object) -> tuple[lis
 
 
 def _write_snapshot(snapshot: DataFrame, folder: str) -> None:
-    writer = snapshot.withColumn("row_seq", F.monotonically_increasing_id()).write
+    writer = snapshot.selectExpr("*", "monotonically_increasing_id() AS row_seq").write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)

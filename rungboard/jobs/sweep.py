@@ -52,8 +52,8 @@ def sweep_rules(
     def seed(matches: DataFrame) -> DataFrame:
         return roster(matches).withColumns(start)
 
-    def step(opening: DataFrame, week: DataFrame) -> DataFrame:
-        forecasts = attach_players(week, opening.select("player", *ratings)).withColumns(errors)
+    def step(week: DataFrame, opening: DataFrame) -> DataFrame:
+        forecasts = attach_players(week, opening.selectExpr("player", *ratings)).withColumns(errors)
         return opening.unionByName(forecasts.select(changes)).groupBy("player").agg(*sums)
 
     closing = fold_weeks(clean.select(PLAY_COLUMNS), seed, step, work, tuple(rules)).closing

@@ -16,7 +16,7 @@ from rungboard.ladder import records
 from rungboard.ladder.cleaning import clean_matches, new_batch, undated_matches, unseen_tournaments
 from rungboard.ladder.corrections import correction_actions, last_reports
 from rungboard.ladder.history import ambiguous_ratings, newest_ratings, newest_version
-from rungboard.ladder.rating import as_version, games_played, rate_pending, rate_period, total_games
+from rungboard.ladder.rating import PeriodRater, as_version, games_played, rate_pending, total_games
 from rungboard.operators.joins import require_no_violations
 from rungboard.operators.sides import roster
 from rungboard.session import in_parallel
@@ -84,10 +84,11 @@ def run_update(
             appended["ambiguous_ratings"] = ambiguous_ratings(roster(batch), state.ratings)
             if strict:
                 require_no_violations(appended["ambiguous_ratings"])
+        closing = PeriodRater(rule).close(batch, opening, experience)
         state.commit(
             append={
                 "entries": records.build_entries(batch),
-                "ratings": as_version(rate_period(batch, opening, rule, experience), run_date),
+                "ratings": as_version(closing, run_date),
                 "results": records.build_results(batch),
                 "ledger": records.ledger_rows(batch, run_date),
                 **appended,

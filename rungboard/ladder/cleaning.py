@@ -8,42 +8,41 @@ from pyspark.sql import functions as F
 
 from rungboard.config import RATED_PLAY, Eligibility
 from rungboard.functions.dates import tournament_date, week_start
+from rungboard.functions.evaluation import computed_once
 from rungboard.operators.joins import absent_from
 
 
-def _requirements(eligibility: Eligibility) -> dict[str, Column]:
+def _requirements(eligibility: Eligibility, event_date: Column) -> dict[str, Column]:
     """What a row must meet, in the order it is checked, by the reason given when it does not."""
-    game = F.col("game")
     return {
         "missing_player": F.expr("player_a IS NOT NULL AND player_b IS NOT NULL"),
         "missing_score": F.expr("score_a IS NOT NULL AND score_b IS NOT NULL"),
         "not_reported": F.col("status") == eligibility.final_status,
-        "excluded_game": game.isNotNull() & ~game.isin(list(eligibility.excluded_games)),
-        "bad_date": tournament_date("tournament_id").isNotNull(),
+        "excluded_game": F.isnotnull("game") & ~F.col("game").isin(*eligibility.excluded_games),
+        "bad_date": F.isnotnull(event_date),
     }
 
 
-def is_clean(eligibility: Eligibility = RATED_PLAY) -> Column:
+def is_clean(eligibility: Eligibility, event_date: Column) -> Column:
     """True for a row that is complete, final, eligible and dated."""
-    return reduce(operator.and_, _requirements(eligibility).values())
+    return reduce(operator.and_, _requirements(eligibility, event_date).values())
 
 
 def with_play_dates(matches: DataFrame) -> DataFrame:
     """Add `event_date`, read from the tournament id, and `week`, its Monday."""
-    dated = matches.withColumn("event_date", tournament_date("tournament_id"))
+    dated = matches.withColumn("event_date", computed_once(tournament_date("tournament_id")))
     return dated.withColumn("week", week_start("event_date"))
 
 
 def clean_matches(export: DataFrame, eligibility: Eligibility = RATED_PLAY) -> DataFrame:
     """The rows that can be rated, with their play dates. Repeats, self-matches and byes stay."""
-    return with_play_dates(export.where(is_clean(eligibility)))
+    return with_play_dates(export).where(is_clean(eligibility, F.col("event_date")))
 
 
 def rejected_matches(export: DataFrame, eligibility: Eligibility = RATED_PLAY) -> DataFrame:
     """All other rows, whole, with the first requirement that each fails as its `reason`."""
-    failures = (
-        F.when(~met.eqNullSafe(True), reason) for reason, met in _requirements(eligibility).items()
-    )
+    requirements = _requirements(eligibility, tournament_date("tournament_id"))
+    failures = (F.when(met, None).otherwise(reason) for reason, met in requirements.items())
     return export.withColumn("reason", F.coalesce(*failures)).where("reason IS NOT NULL")
 
 

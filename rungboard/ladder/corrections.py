@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungboard.operators.dedupe import last_per_key
+from rungboard.operators.dedupe import first_per_key
 from rungboard.operators.joins import absent_from, lookup, present_in
 from rungboard.sources.schemas import MATCH_KEY, RESULT_COLUMNS
 from rungboard.sources.scratch import materialize
@@ -23,8 +23,7 @@ def ignored_corrections(clean: DataFrame, entries: DataFrame, results: DataFrame
 def last_reports(clean: DataFrame) -> DataFrame:
     """One result per pairing of an export, with the scores that were reported last."""
     reports = clean.select(*RESULT_COLUMNS, "export_date", "row_seq")
-    last = last_per_key(reports, MATCH_KEY, F.struct("export_date", "row_seq"))
-    return last.select(RESULT_COLUMNS)
+    return first_per_key(reports, MATCH_KEY, "export_date DESC, row_seq DESC").select(RESULT_COLUMNS)
 
 
 def corrected_results(reports: DataFrame, results: DataFrame) -> DataFrame:

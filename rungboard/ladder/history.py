@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rungboard.functions.dates import date_literal, version_stamp
 from rungboard.operators.calendar import last_date
-from rungboard.operators.dedupe import first_per_key, last_per_key, latest_with_ties
-from rungboard.operators.joins import cardinality_violations, with_group_totals
+from rungboard.operators.dedupe import first_per_key
+from rungboard.operators.joins import lookup, present_in
 
 
 def newest_version(ratings: DataFrame) -> date | None:
@@ -33,33 +33,36 @@ def snapshot_at(ratings: DataFrame, version: date | None = None) -> DataFrame:
     return first_per_key(ratings.where(wanted), "player").select("player", "rating")
 
 
-def _recency():
-    """Orders a player's rows so that the newest version, and in it the first row, comes last."""
-    return F.struct("version", F.bitwise_not("row_seq"))
+def _newest_rows(ratings: DataFrame) -> DataFrame:
+    return first_per_key(ratings, "player", "version DESC, row_seq")
 
 
 def newest_ratings(ratings: DataFrame) -> DataFrame:
     """Each player's newest rating, also for players that the newest version lacks."""
-    return last_per_key(ratings, "player", _recency()).select("player", "rating")
+    return _newest_rows(ratings).select("player", "rating")
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """Every row of each player's newest version, marking the one that `newest_ratings` takes."""
-    marked = with_group_totals(
-        ratings, "player", latest=F.max("version"), chosen_seq=F.max_by("row_seq", _recency())
-    )
-    return marked.where("version = latest").select(
+    chosen = _newest_rows(ratings).selectExpr("player", "version", "row_seq AS chosen_seq")
+    marked = lookup(ratings, chosen, ["player", "version"], "inner")
+    return marked.select(
         "row_seq",
         "player",
         "version",
         "rating",
-        F.expr("row_seq = chosen_seq").alias("chosen"),
+        F.expr("row_seq = chosen_seq AS chosen"),
         (F.col("version") == date_literal(newest_version(ratings))).alias("is_current"),
         version_stamp("version").alias("version_stamp"),
     )
 
 
+def version_copies(ratings: DataFrame) -> DataFrame:
+    """The number of rows, as `copies`, for each player and version."""
+    return ratings.groupBy("player", "version").agg(F.count("*").alias("copies"))
+
+
 def ambiguous_ratings(players: DataFrame, ratings: DataFrame) -> DataFrame:
     """Those of the given players who have several rows in their newest version."""
-    newest = latest_with_ties(ratings.select("player", "version"), "player", "version")
-    return cardinality_violations(players, newest, "player", also_by=["version"])
+    newest = first_per_key(version_copies(ratings), "player", "version DESC")
+    return present_in(newest.where("copies > 1"), players, "player")

@@ -24,7 +24,7 @@ from rungboard.functions.rating import (
     side_a_surplus,
 )
 from rungboard.ladder.history import newest_ratings, snapshot_at
-from rungboard.operators.joins import absent_from, append_rows, lookup, present_in
+from rungboard.operators.joins import absent_from, lookup, present_in
 from rungboard.operators.sides import (
     SIDES,
     attach_players,
@@ -70,61 +70,73 @@ def player_experience(
     )
 
 
-def attach_ratings(
-    matches: DataFrame, opening: DataFrame, rule: RatingRule, by: Sequence[str] = ()
-) -> DataFrame:
+def attach_ratings(matches: DataFrame, opening: DataFrame, rule: RatingRule) -> DataFrame:
     """Add `rating_a` and `rating_b`. An absent or null rating counts as the initial one."""
-    rated = attach_players(matches, opening.select(*by, "player", "rating"), by)
+    rated = attach_players(matches, opening.select("player", "rating"))
     return rated.withColumns({f"rating_{s}": rating_or_initial(f"rating_{s}", rule) for s in SIDES})
 
 
-def _side_surpluses(
-    matches: DataFrame, opening: DataFrame, rule: RatingRule, by: Sequence[str] = ()
-) -> DataFrame:
-    """Both sides of each match, with `surplus`: what that side gains per point of its K."""
-    rated = attach_ratings(matches, opening, rule, by)
-    rated = rated.withColumn("surplus_a", side_a_surplus(F.col("rating_a"), F.col("rating_b"), rule))
-    # A self-match is rated once, as side a.
-    rated = rated.withColumn("surplus_b", F.expr("IF(player_a = player_b, 0, -surplus_a)"))
-    return unpivot_sides(rated)
-
-
-def rate_period(
-    matches: DataFrame,
-    opening: DataFrame,
-    rule: RatingRule,
-    experience: DataFrame | None = None,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """The closing ratings of a period. Idle players carry theirs forward, even a null one.
+class PeriodRater:
+    """Rates periods by one rule. Its expressions are built once, however many periods follow.
 
     Args:
-        matches: The period's matches, with both players and scores.
-        opening: One `rating` per `player`; newcomers may be absent.
         rule: The rating constants.
-        experience: Each `player`'s `games` before the period. If given, it decides K, and the
-            result has the `games` after the period too.
         by: Columns, present in all inputs, that divide them into separate ladders.
     """
-    games = match_games(F.col("score"), F.col("opponent_score"))
-    sides = _side_surpluses(matches, opening, rule, by)
-    # One aggregation over all inputs replaces the outer joins between them.
-    listed = append_rows(
-        opening.select(*by, "player", "rating"),
-        sides.select(*by, "player", "surplus", games.alias("new_games")),
-    ).withColumn("listed", F.lit(True))
-    if experience is None:
-        terms, k, counters = listed, F.lit(rule.k_factor), []
-    else:
-        terms = append_rows(listed, experience.select(*by, "player", "games"))
-        k = k_factor(F.sum("games"), rule)
-        counters = [F.expr("sum(coalesce(games, new_games, 0)) AS games")]
-    opened = F.max("rating")
-    closed = F.coalesce(rating_or_initial(opened, rule) + k * F.sum("surplus"), opened)
-    totals = terms.groupBy(*by, "player").agg(
-        closed.alias("rating"), *counters, F.bool_or("listed").alias("listed")
-    )
-    return totals.where("listed").drop("listed")
+
+    def __init__(self, rule: RatingRule, by: Sequence[str] = ()):
+        self._by = by
+        ratings = (rating_or_initial(f"rating_{side}", rule) for side in SIDES)
+        self._match_terms = {
+            "surplus": side_a_surplus(*ratings, rule),
+            "new_games": match_games(F.col("score_a"), F.col("score_b")),
+        }
+        opened = F.max("rating")
+        moved = rating_or_initial(opened, rule) + k_factor(F.sum("games"), rule) * F.sum("surplus")
+        self._closing = [
+            F.coalesce(moved, opened).alias("rating"),
+            F.expr("sum(games + new_games) AS games"),
+            F.expr("bool_or(listed) AS listed"),
+        ]
+
+    def surpluses(self, matches: DataFrame, opening: DataFrame) -> DataFrame:
+        """Both sides of each match, with `surplus`: what that side gains per point of its K.
+
+        A self-match is rated once, as side a.
+        """
+        rated = attach_players(matches, opening.selectExpr(*self._by, "player", "rating"), self._by)
+        return rated.withColumns(self._match_terms).selectExpr(
+            *self._by,
+            "new_games",
+            """stack(2, player_a, player_b, surplus,
+                        player_b, player_a, IF(player_a = player_b, 0, -surplus))
+               AS (player, opponent, surplus)""",
+        )
+
+    def close(
+        self, matches: DataFrame, opening: DataFrame, experience: DataFrame | None = None
+    ) -> DataFrame:
+        """Each player's `rating` and `games` after a period. Idle players keep theirs, even null.
+
+        Args:
+            matches: The period's matches, with both players and scores.
+            opening: One `rating` per `player`; newcomers may be absent. If it has `games` too, as
+                the result of this method does, they count as experience.
+            experience: Earlier `games` per `player`, also of players who have no rating.
+        """
+
+        def terms(rows: DataFrame, *values: str) -> DataFrame:
+            names = "rating", "games", "surplus", "new_games", "listed"
+            return rows.selectExpr(*self._by, "player", *map("{} AS {}".format, values, names))
+
+        # One aggregation over all inputs replaces the outer joins between them.
+        games = "games" if "games" in opening.columns else "0L"
+        rows = terms(opening, "rating", games, "NULL", "0L", "true").union(
+            terms(self.surpluses(matches, opening), "NULL", "0L", "surplus", "new_games", "true")
+        )
+        if experience is not None:
+            rows = rows.union(terms(experience, "NULL", "games", "NULL", "0L", "false"))
+        return rows.groupBy(*self._by, "player").agg(*self._closing).where("listed").drop("listed")
 
 
 def match_rating_changes(
@@ -164,7 +176,7 @@ def rate_pending(
     """
     opening = snapshot_at(ratings, version)
     matches = present_in(results, pending_entries, "tournament_id")
-    sides = exclude_byes(_side_surpluses(matches, opening, rule), "opponent")
+    sides = exclude_byes(PeriodRater(rule).surpluses(matches, opening), "opponent")
     gains = sides.groupBy("player").agg((rule.k_factor * F.sum("surplus")).alias("gain"))
     entrants = pending_entries.select("player").distinct()
     closing = rating_or_initial("rating", rule) + F.coalesce("gain", F.lit(0.0))

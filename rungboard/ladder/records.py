@@ -24,8 +24,8 @@ def _appearances(clean: DataFrame) -> DataFrame:
 
 def build_entries(clean: DataFrame) -> DataFrame:
     """One row per tournament and player, as that player's first match in it describes both."""
-    sides = player_perspective(clean).select(*ENTRY_COLUMNS, "row_seq")
-    return first_per_key(sides, ENTRY_KEY).select(ENTRY_COLUMNS)
+    sides = player_perspective(clean).selectExpr(*ENTRY_COLUMNS, "row_seq")
+    return first_per_key(sides, ENTRY_KEY).drop("row_seq")
 
 
 def build_results(clean: DataFrame) -> DataFrame:

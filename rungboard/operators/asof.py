@@ -1,36 +1,33 @@
 """As-of joins: the row of a history that was current on a given day.
 
-The history is folded into one sorted timeline per key and attached by a plain lookup. The rows
-that ask are therefore never multiplied, sorted or gathered by key, and a key that asks very often
-is split like any other lookup. A history has at most one row per key and day, so the calendar
-bounds the length of a timeline.
+The history of each key is cut into spans that cover all time without overlap, and a row joins the
+one span that holds its day. The rows that ask are therefore never multiplied, sorted by time or
+gathered by key, and a key that asks very often is split like that of any other lookup. A history
+has at most one row per key and day, so the calendar bounds the spans of a key.
 
 In all functions `history` has the key columns `by`, a date `valid_on` and any values, and the
 found row is added to `rows` as the struct `name`, null if there is none.
 """
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from rungboard.operators.joins import Keys, key_list, lookup
 
-_TIMELINE = "_timeline"
-
 
 def asof_backward(
     rows: DataFrame, history: DataFrame, by: Keys, day: Column, valid_on: str, name: str
 ) -> DataFrame:
     """Find the latest history row on or before `day`."""
-    found = _latest(day, valid_on)
-    return _with_timeline(rows, history, by, valid_on).withColumn(name, found).drop(_TIMELINE)
+    found = _with_neighbours(rows, history, by, day, valid_on)
+    return found.withColumnRenamed("_backward", name).drop("_forward")
 
 
 def asof_forward(
     rows: DataFrame, history: DataFrame, by: Keys, day: Column, valid_on: str, name: str
 ) -> DataFrame:
     """Find the earliest history row on or after `day`."""
-    found = _earliest(day, valid_on)
-    return _with_timeline(rows, history, by, valid_on).withColumn(name, found).drop(_TIMELINE)
+    found = _with_neighbours(rows, history, by, day, valid_on)
+    return found.withColumnRenamed("_forward", name).drop("_backward")
 
 
 def asof_with_fallback(
@@ -40,31 +37,33 @@ def asof_with_fallback(
 
     The struct holds `value` itself, and the `backward` and `forward` rows that were consulted.
     """
-    joined = _with_timeline(rows, history, by, valid_on)
-    backward, forward = F.col("_backward"), F.col("_forward")
-    found = F.struct(
-        F.coalesce(backward[value], forward[value]).alias(value),
-        backward.alias("backward"),
-        forward.alias("forward"),
-    )
-    return (
-        joined.withColumn("_backward", _latest(day, valid_on))
-        .withColumn("_forward", F.when(backward[value].isNull(), _earliest(day, valid_on)))
-        .withColumn(name, found)
-        .drop(_TIMELINE, "_backward", "_forward")
-    )
+    found = f"""struct(
+        coalesce(_backward.{value}, _forward.{value}) AS {value},
+        _backward AS backward,
+        IF(_backward.{value} IS NULL, _forward, NULL) AS forward) AS {name}"""
+    neighbours = _with_neighbours(rows, history, by, day, valid_on)
+    return neighbours.selectExpr("*", found).drop("_backward", "_forward")
 
 
-def _with_timeline(rows: DataFrame, history: DataFrame, by: Keys, valid_on: str) -> DataFrame:
+def _with_neighbours(
+    rows: DataFrame, history: DataFrame, by: Keys, day: Column, valid_on: str
+) -> DataFrame:
+    """Add the nearest history row in each direction, as `_backward` and `_forward`."""
     keys = key_list(by)
-    point = F.struct(valid_on, *(name for name in history.columns if name not in (*keys, valid_on)))
-    timelines = history.groupBy(keys).agg(F.sort_array(F.collect_list(point)).alias(_TIMELINE))
-    return lookup(rows, timelines, keys)
-
-
-def _latest(day: Column, valid_on: str) -> Column:
-    return F.try_element_at(F.filter(_TIMELINE, lambda point: point[valid_on] <= day), F.lit(-1))
-
-
-def _earliest(day: Column, valid_on: str) -> Column:
-    return F.try_element_at(F.filter(_TIMELINE, lambda point: point[valid_on] >= day), F.lit(1))
+    point = f"struct({', '.join(name for name in history.columns if name not in keys)})"
+    in_time = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {valid_on})"
+    spans = history.selectExpr(
+        *keys,
+        f"{valid_on} AS _from",
+        f"lead({valid_on}) {in_time} AS _until",
+        f"lag({valid_on}) {in_time} IS NULL AS _is_first",
+        f"{point} AS _own",
+        f"lead({point}) {in_time} AS _next",
+    )
+    holds_day = "(_is_first OR _day >= _from) AND (_until IS NULL OR _day < _until)"
+    joined = lookup(rows.withColumn("_day", day), spans, keys, where=holds_day)
+    return joined.selectExpr(
+        "* EXCEPT (_day, _from, _until, _is_first, _own, _next)",
+        "IF(_day >= _from, _own, NULL) AS _backward",
+        "CASE WHEN _day <= _from THEN _own WHEN _day > _from THEN _next END AS _forward",
+    )

@@ -1,28 +1,31 @@
-"""Picking rows per key. These are aggregations, so a hot key shrinks before the shuffle."""
+"""Picking rows per key. Each task picks before the shuffle, so a hot key costs one row per task."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.operators.joins import Keys, key_list, with_group_totals
 
+_FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date"}
 
-def first_per_key(rows: DataFrame, keys: Keys, order: Column | str = "row_seq") -> DataFrame:
-    """The whole first row of each key, nulls included. `order` must not repeat within a key."""
-    return _pick(rows, key_list(keys), F.min_by, order)
 
+def first_per_key(rows: DataFrame, keys: Keys, order: str = "row_seq") -> DataFrame:
+    """The whole first row of each key, nulls included.
 
-def last_per_key(rows: DataFrame, keys: Keys, order: Column | str) -> DataFrame:
-    """The whole last row of each key, nulls included. `order` must not repeat within a key."""
-    return _pick(rows, key_list(keys), F.max_by, order)
-
-
-def _pick(rows: DataFrame, keys: list[str], choose, order: Column | str) -> DataFrame:
-    # One aggregate per column, rather than one for a struct, lets unused columns be pruned.
-    picks = [choose(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(keys).agg(*picks)
+    `order` is a SQL ordering, such as 'version DESC, row_seq', that is never null and leaves no
+    ties between different rows of a key.
+    """
+    keys, types = key_list(keys), dict(rows.dtypes)
+    values = [name for name in types if name not in keys]
+    if order in values and all(types[name] in _FIXED_WIDTH_TYPES for name in values):
+        # Such values fit a hash aggregation, which needs no sort.
+        picks = (F.expr(f"min_by({name}, {order}) AS {name}") for name in values)
+        return rows.groupBy(keys).agg(*picks).selectExpr(*types)
+    # Spark turns this filter into a limit per group, ahead of the shuffle.
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS _place"
+    return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
 def latest_with_ties(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
     """Every row that has the greatest `order` of its key."""
     marked = with_group_totals(rows, keys, _latest=F.max(order))
-    return marked.where(F.col(order) == F.col("_latest")).drop("_latest")
+    return marked.where(f"{order} = _latest").drop("_latest")

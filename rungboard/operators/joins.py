@@ -7,7 +7,6 @@ whose partitioning nothing downstream reuses. Null-safe keys ensure both, becaus
 differently from the plain keys of the aggregations before and after.
 """
 
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -26,12 +25,14 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Add the columns of `table`, which has at most one row per key."""
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", where: str | None = None
+) -> DataFrame:
+    """Add the columns of `table`, which has at most one row per key that meets `where`."""
     renamed = {key: f"_looked_up_{key}" for key in key_list(on)}
-    equal = (F.expr(f"`{key}` <=> `{other}`") for key, other in renamed.items())
-    joined = rows.join(table.withColumnsRenamed(renamed), reduce(operator.and_, equal), how)
-    return joined.drop(*renamed.values())
+    conditions = [f"`{key}` <=> `{other}`" for key, other in renamed.items()]
+    matching = F.expr(" AND ".join([*conditions, f"({where})"] if where else conditions))
+    return rows.join(table.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
 
 
 def present_in(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
@@ -55,20 +56,13 @@ def append_rows(*tables: DataFrame) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
 
 
-def repeated_keys(table: DataFrame, on: Keys) -> DataFrame:
-    """The keys that have several rows, with their number as `copies`."""
-    return table.groupBy(key_list(on)).agg(F.count("*").alias("copies")).where("copies > 1")
-
-
-def cardinality_violations(
-    rows: DataFrame, table: DataFrame, on: Keys, also_by: Sequence[str] = ()
-) -> DataFrame:
-    """The repeated keys of `table` that `rows` really looks up.
+def cardinality_violations(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
+    """The repeated keys of `table` that `rows` really looks up, each with its number of `copies`.
 
     A join is many-to-one if there are none, and one-to-one if there are none either way round.
-    `also_by` names further columns of the key that `rows` does not hold.
     """
-    return present_in(repeated_keys(table, [*key_list(on), *also_by]), rows, on)
+    repeated = table.groupBy(key_list(on)).agg(F.count("*").alias("copies")).where("copies > 1")
+    return present_in(repeated, rows, on)
 
 
 def require_no_violations(violations: DataFrame) -> None:

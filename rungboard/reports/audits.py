@@ -7,7 +7,7 @@ from rungboard.config import BYE, RATED_PLAY, Eligibility
 from rungboard.functions.dates import date_literal, tournament_date
 from rungboard.functions.text import name_key
 from rungboard.ladder.cleaning import is_clean
-from rungboard.ladder.history import ambiguous_ratings, newest_version
+from rungboard.ladder.history import ambiguous_ratings, newest_version, version_copies
 from rungboard.ladder.records import register
 from rungboard.operators.asof import asof_backward
 from rungboard.operators.joins import (
@@ -28,7 +28,7 @@ def export_quality(
     export: DataFrame, entries: DataFrame, eligibility: Eligibility = RATED_PLAY
 ) -> DataFrame:
     """Per export, its rows and how many of them are clean, and then late, stored or repeated."""
-    clean = is_clean(eligibility)
+    clean = is_clean(eligibility, tournament_date("tournament_id"))
     tournaments = export.groupBy("export_date", "tournament_id").agg(
         F.count("*").alias("raw"), F.count_if(clean).alias("clean")
     )
@@ -70,9 +70,10 @@ def name_conflicts(clean: DataFrame, players: DataFrame) -> DataFrame:
         .groupBy("player", "name")
         .agg(F.count("*").alias("uses"), F.min("row_seq").alias("first_row_seq"))
     )
-    counted = with_group_totals(materialize(spellings), "player", spellings=F.count("*"))
+    spellings = materialize(spellings)
     registered = register(players).selectExpr("player", "name AS registered")
-    return lookup(counted.where("spellings > 1"), registered, "player").selectExpr(
+    disputed = spellings.groupBy("player").count().where("count > 1")
+    return lookup(spellings, disputed.join(registered, "player", "left"), "player", "inner").selectExpr(
         "player", "name", "uses", "first_row_seq", "name <=> registered AS is_registered"
     )
 
@@ -108,7 +109,7 @@ def lookup_violations(
 
 
 def _ambiguous_as_of(entries: DataFrame, ratings: DataFrame) -> DataFrame:
-    versions = ratings.groupBy("player", "version").agg(F.count("*").alias("copies"))
+    versions = version_copies(ratings)
     affected = present_in(versions, versions.where("copies > 1"), "player")
     found = asof_backward(entries, affected, "player", F.col("event_date"), "version", "found")
     return found.select("player", "found.*").where("copies > 1").distinct()

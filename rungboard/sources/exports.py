@@ -6,11 +6,12 @@ be read is never guessed at: it gets a reason and goes to a quarantine.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungboard.functions.csv_fields import field_text, int_value, split_fields, text_value
 from rungboard.functions.dates import tournament_date
+from rungboard.functions.evaluation import computed_once
 from rungboard.operators.dedupe import first_per_key
 from rungboard.operators.joins import lookup
 from rungboard.operators.ranking import with_total_before
@@ -92,16 +93,11 @@ def split_export_lines(lines: DataFrame, header_names: Mapping[str, str] | None
     return (
         lookup(lines, headers, "file_name")
         .where("row_seq <> header_seq OR header_fault IS NOT NULL")
-        .withColumn("fields", _once(split_fields(F.col("line"))))
+        .withColumn("fields", computed_once(split_fields(F.col("line"))))
         .withColumn("reason", F.coalesce("header_fault", line_fault))
     )
 
 
-def _once(value: Column) -> Column:
-    """Wrap a costly value in a generator, so that filters on it do not compute it again."""
-    return F.explode(F.array(value))
-
-
 def typed_matches(split_lines: DataFrame) -> DataFrame:
     """The sound lines as a `raw_matches` table. A column that a header lacks is null."""
     texts = [

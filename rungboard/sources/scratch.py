@@ -65,7 +65,7 @@ class Scratch:
         self._folder.remove()
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Compute rows once, for use within the block."""
+        """Compute rows once, for use within the block. Partition columns come last."""
         path = f"{self._folder.path}/{uuid4().hex}"
         rows.write.partitionBy(list(partition_by)).parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+        return self._spark.read.schema(rows.schema).parquet(path)

@@ -84,12 +84,12 @@ class TableStore:
         by_table_folder = defaultdict(list)
         for path in written.paths:
             by_table_folder[path.rpartition("/run=")[0]].append(path)
-        scans = []
+        scans, columns = [], [f"`{name}`" for name in written.schema.names]
         for table_folder, paths in by_table_folder.items():
             reader = self._reader().schema(written.schema)
             if table_folder:
                 reader = reader.option("basePath", table_folder)
-            scans.append(reader.load(paths).select(written.schema.names))
+            scans.append(reader.load(paths).selectExpr(*columns))
         if not scans:
             return self._reader().schema(written.schema).load([])
         return reduce(DataFrame.union, scans)

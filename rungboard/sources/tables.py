@@ -58,7 +58,7 @@ class Tables(TableStore):
             if "row_seq" in declared and "row_seq" not in rows.columns:
                 rows = rows.withColumn("row_seq", F.monotonically_increasing_id())
             check_schema(name, rows)
-            rows = rows.select(declared)
+            rows = rows.selectExpr(*declared)
         return super().stage(name, rows)
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:

@@ -49,7 +49,8 @@ def test_only_repeated_keys_that_are_looked_up_are_violations(spark):
 def test_picking_rows_keeps_nulls_and_ties(spark):
     rows = frame(spark, "k int, v string, row_seq int, t int", [(1, "x", 5, 2), (1, None, 3, 2)])
     assert tuples(dedupe.first_per_key(rows, "k")) == [(1, None, 3, 2)]
-    assert tuples(dedupe.last_per_key(rows, "k", "row_seq")) == [(1, "x", 5, 2)]
+    assert tuples(dedupe.first_per_key(rows, "k", "t, row_seq DESC")) == [(1, "x", 5, 2)]
+    assert tuples(dedupe.first_per_key(rows.withColumn("v", F.length("v")), "k")) == [(1, None, 3, 2)]
     assert_same_rows(dedupe.latest_with_ties(rows, "k", "t"), rows)
 
 
@@ -105,7 +106,7 @@ def test_as_of_joins_match_a_search(spread_spark):
         return backward, forward, forward if backward is None else backward
 
     rows = frame(spread_spark, "k string, d date", asked)
-    args = frame(spread_spark, "k string, on date, v int", history), "k", F.col("d"), "on"
+    args = frame(spread_spark, "k string, since date, v int", history), "k", F.col("d"), "since"
     rows = asof.asof_forward(asof.asof_backward(rows, *args, "back"), *args, "ahead")
     found = asof.asof_with_fallback(rows, *args, "either", "v")
     found = found.select("k", "d", "back.v", "ahead.v", "either.v")
