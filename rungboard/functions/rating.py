@@ -10,7 +10,7 @@ from rungboard.config import RatingRule
 OUTCOMES = ("win", "draw", "lose")
 
 
-def expected_score(own: Column, opponent: Column, scale: float) -> Column:
+def expected_score(own: Column, opponent: Column, scale: Column | float) -> Column:
     """The score that a rating predicts. It reaches 0 or 1, never NaN, for huge gaps."""
     return 1 / (1 + F.pow(10.0, (opponent - own) / scale))
 
@@ -38,11 +38,11 @@ def _by_outcome(games_for: Column, games_against: Column, win, draw, lose) -> Co
     )
 
 
-def margin_factor(games_for: Column, games_against: Column, close_margin: float) -> Column:
+def margin_factor(games_for: Column, games_against: Column, close_margin: Column | float) -> Column:
     """`close_margin` for results such as 2-1; 1 for all others, 1-0 and 2-0 among them."""
     by_one_game = F.abs(games_for.cast("long") - games_against) == 1
     both_scored = F.least(games_for, games_against) > 0
-    return F.when(by_one_game & both_scored, float(close_margin)).otherwise(1.0)
+    return F.when(by_one_game & both_scored, close_margin).otherwise(1.0)
 
 
 def match_games(games_for: Column, games_against: Column) -> Column:

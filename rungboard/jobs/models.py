@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.functions.dates import date_literal
-from rungboard.learning.classifier import load_model, stage_model
+from rungboard.learning.classifier import Classifier, load_model, stage_model
 from rungboard.learning.clusters import cluster_mixes, cluster_stores, distances_to_mixes
 from rungboard.learning.lapse import LAPSE_MODEL, attendance_as_of, lapse_examples
 from rungboard.learning.outcomes import (
@@ -20,6 +20,7 @@ from rungboard.learning.outcomes import (
     name_probabilities,
     with_target,
 )
+from rungboard.operators.joins import append_rows
 from rungboard.operators.sides import mirror_matches
 from rungboard.session import in_parallel
 from rungboard.sources.schemas import RESULT_COLUMNS
@@ -70,12 +71,12 @@ def run_cross_validation(train: DataFrame, folds: int, out: TableStore) -> DataF
 
 def _held_out_predictions(train: DataFrame, cells: DataFrame, folds: int) -> DataFrame:
     """Each row once per model, scored by the fit that left its fold out."""
-    fits = (partial(model.held_out_odds, cells, folds) for model in OUTCOME_MODELS.values())
-    odds = F.array(*in_parallel(train.sparkSession, fits))
-    by_model = F.explode(F.map_from_arrays(F.lit(list(OUTCOME_MODELS)), odds))
-    rows = FULL_OUTCOME_MODEL.with_features(train)
-    rows = rows.select(by_model.alias("model", "odds"), *train.columns)
-    return name_probabilities(FULL_OUTCOME_MODEL.odds_to_probabilities(rows))
+
+    def predict(name: str, model: Classifier) -> DataFrame:
+        return model.score_held_out(train, cells, folds).selectExpr(f"'{name}' AS model", "*")
+
+    predictions = (partial(predict, *named) for named in OUTCOME_MODELS.items())
+    return name_probabilities(append_rows(*in_parallel(train.sparkSession, predictions)))
 
 
 def run_match_forecast(matches: DataFrame, first_day: date, out: TableStore) -> DataFrame:
@@ -103,16 +104,15 @@ def run_lapse_model(entries: DataFrame, out: TableStore, folds: int = 4) -> Data
     players = materialize(lapse_examples(entries).withColumn("fold", fold))
     with Scratch(out.spark) as scratch:
         cells = scratch.keep(LAPSE_MODEL.cells(players, "fold"))
-        odds, notes = in_parallel(
+        scored, notes = in_parallel(
             out.spark,
             [
-                lambda: LAPSE_MODEL.held_out_odds(cells, folds),
+                lambda: LAPSE_MODEL.score_held_out(players, cells, folds),
                 lambda: stage_model(out, LAPSE_MODEL.fit(cells)),
             ],
         )
     out.commit(notes=notes)
-    scored = LAPSE_MODEL.with_features(players).withColumn("odds", odds)
-    return LAPSE_MODEL.odds_to_probabilities(scored).selectExpr(
+    return scored.selectExpr(
         "player", "tournaments", "idle_days", "lapsed", "probabilities[1] AS p_lapse"
     )
 

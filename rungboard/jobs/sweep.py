@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.config import RatingRule
@@ -24,47 +24,46 @@ def sweep_rules(
     """The mean squared error of each rule's forecasts, made from the ratings a week opened with.
 
     All matches move ratings, but byes and self-matches are not scored. The rules share one replay:
-    a player's row has a rating and a running error for each, so another rule costs two columns and
-    no further join.
+    a player's `totals` hold a rating per rule, so another rule costs no further join. The row of the
+    null player adds up the squared errors in the same way.
     """
     if any(rule.uses_experience for rule in rules):
         raise ValueError("the sweep compares rules with a fixed K")
+    settings = F.array(*map(_as_struct, rules))
     scores = F.col("score_a"), F.col("score_b")
-    actual, scored = match_score(*scores), is_contested().cast("long")
 
-    start = {"scored": F.lit(0).cast("long")}
-    errors = {}
-    side_a = [F.col("player_a").alias("player"), scored.alias("scored")]
-    side_b = [F.col("player_b").alias("player"), start["scored"].alias("scored")]
-    for i, rule in enumerate(rules):
-        rating, error = f"rating{i}", f"error{i}"
-        start |= {rating: F.lit(float(rule.initial)), error: F.lit(0.0)}
-        expected = expected_score(F.col(f"{rating}_a"), F.col(f"{rating}_b"), rule.scale)
-        errors[error] = actual - expected
-        gain = F.col(error) * rule.k_factor * margin_factor(*scores, rule.close_margin)
-        loss = F.when(F.expr("player_a <> player_b"), -gain)
-        side_a += [gain.alias(rating), (scored * F.col(error) * F.col(error)).alias(error)]
-        side_b += [loss.alias(rating), start[error].alias(error)]
-    changes = F.inline(F.array(F.struct(*side_a), F.struct(*side_b)))
-    sums = [F.sum(name).alias(name) for name in start]
-    ratings = [f"rating{i}" for i in range(len(rules))]
+    def error(rule: Column, index: Column) -> Column:
+        expected = expected_score(F.get("totals_a", index), F.get("totals_b", index), rule.scale)
+        return match_score(*scores) - expected
+
+    def gain(rule: Column, surprise: Column) -> Column:
+        return surprise * rule.k_factor * margin_factor(*scores, rule.close_margin)
+
+    forecasts = {"errors": F.transform(settings, error), "is_scored": is_contested()}
+    gains = F.zip_with(settings, "errors", gain)
+    changes = """stack(3,
+        player_a, gains, 0L,
+        player_b, IF(player_a = player_b, NULL, transform(gains, gain -> -gain)), 0L,
+        NULL, IF(is_scored, transform(errors, error -> error * error), NULL), bigint(is_scored))"""
+    sums = ", ".join(f"sum(totals[{index}])" for index in range(len(rules)))
+    added_up = F.expr(f"array({sums}) AS totals"), F.expr("coalesce(sum(scored), 0) AS scored")
 
     def seed(matches: DataFrame) -> DataFrame:
-        return roster(matches).withColumns(start)
+        initial = F.lit([float(rule.initial) for rule in rules])
+        return roster(matches).withColumns({"totals": initial, "scored": F.expr("0L")})
 
     def step(week: DataFrame, opening: DataFrame) -> DataFrame:
-        forecasts = attach_players(week, opening.selectExpr("player", *ratings)).withColumns(errors)
-        return opening.unionByName(forecasts.select(changes)).groupBy("player").agg(*sums)
+        rated = attach_players(week, opening.drop("scored")).withColumns(forecasts)
+        changed = rated.withColumn("gains", gains).selectExpr(changes)
+        return opening.union(changed).groupBy("player").agg(*added_up)
 
     closing = fold_weeks(clean.select(PLAY_COLUMNS), seed, step, work, tuple(rules)).closing
-    verdicts = (
-        F.struct(
-            F.lit(rule.k_factor).alias("k_factor"),
-            F.lit(float(rule.scale)).alias("scale"),
-            F.lit(float(rule.close_margin)).alias("close_margin"),
-            F.expr("coalesce(scored, 0) AS matches"),
-            F.expr(f"try_divide(error{i}, scored) AS mean_squared_error"),
-        )
-        for i, rule in enumerate(rules)
+    verdicts = closing.where("player IS NULL").agg(*added_up).select("*", F.posexplode(settings))
+    return verdicts.selectExpr(
+        "col.*", "scored AS matches", "try_divide(totals[pos], scored) AS mean_squared_error"
     )
-    return closing.agg(*sums).select(F.inline(F.array(*verdicts)))
+
+
+def _as_struct(rule: RatingRule) -> Column:
+    fields = f"{rule.k_factor} AS k_factor, {rule.scale}D AS scale"
+    return F.expr(f"struct({fields}, {rule.close_margin}D AS close_margin)")

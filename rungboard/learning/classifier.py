@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.operators.joins import append_rows
@@ -47,40 +47,36 @@ class Classifier:
     numbers: Mapping[str, str]
     categories: tuple[str, ...] = ()
 
-    def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add the numeric features."""
-        return rows.selectExpr("*", *self._feature_sql())
-
     def cells(self, rows: DataFrame, *by: str) -> DataFrame:
         """Count rows as `weight` by label, features and any further columns."""
         keys = *by, self.label, *self.numbers, *self.categories
-        return self.with_features(rows).groupBy(*keys).agg(F.expr("double(count(*)) AS weight"))
+        weight = F.expr("double(count(*)) AS weight")
+        return rows.selectExpr(*self._with_features()).groupBy(*keys).agg(weight)
 
     def fit(self, cells: DataFrame) -> SQLTransformer:
         """A model, learned from these cells alone, that adds `probabilities` to raw rows."""
-        with_features = f"SELECT {', '.join(['*', *self._feature_sql()])} FROM __THIS__"
-        with_odds = f"SELECT *, {self._fit_odds(cells)} AS odds FROM ({with_features})"
-        kept = f"* EXCEPT ({', '.join(['odds', *self.numbers])})"
-        return SQLTransformer(statement=f"SELECT {kept}, {self._normalised()} FROM ({with_odds})")
+        return self._model(self._fit_odds(cells))
 
-    def held_out_odds(self, cells: DataFrame, folds: int) -> Column:
-        """For rows with features and a `fold`, their odds by a model of the other folds' cells."""
+    def score_held_out(self, rows: DataFrame, cells: DataFrame, folds: int) -> DataFrame:
+        """Add `probabilities` to rows, each from a model of the cells outside the row's `fold`."""
         fits = (partial(self._fit_odds, cells.where(f"fold <> {fold}")) for fold in range(folds))
         fitted = in_parallel(cells.sparkSession, fits)
         cases = " ".join(f"WHEN {fold} THEN {odds}" for fold, odds in enumerate(fitted))
-        return F.expr(f"CASE fold {cases} END")
-
-    def odds_to_probabilities(self, rows: DataFrame) -> DataFrame:
-        """Replace the array `odds` by `probabilities`."""
-        return rows.selectExpr("*", self._normalised()).drop("odds")
-
-    def _feature_sql(self) -> list[str]:
-        return [f"{sql} AS {name}" for name, sql in self.numbers.items()]
-
-    def _normalised(self) -> str:
-        odds = [f"odds[{index}]" for index in range(len(self.classes))]
-        total = " + ".join(odds)
-        return f"{_array([f'{one} / ({total})' for one in odds])} AS probabilities"
+        return self._model(f"CASE fold {cases} END").transform(rows)
+
+    def _with_features(self) -> list[str]:
+        return ["*", *(f"{sql} AS {name}" for name, sql in self.numbers.items())]
+
+    def _model(self, odds: str) -> SQLTransformer:
+        return SQLTransformer(
+            statement=f"""
+                WITH features AS (SELECT {", ".join(self._with_features())} FROM __THIS__),
+                     scored AS (SELECT *, {odds} AS odds FROM features)
+                SELECT * EXCEPT ({", ".join(["odds", *self.numbers])}),
+                       transform(odds, own -> own / reduce(odds, 0D, (total, one) -> total + one))
+                           AS probabilities
+                FROM scored"""
+        )
 
     def _fit_odds(self, cells: DataFrame) -> str:
         """SQL for an array with the unnormalised probability of each class."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rungboard.operators.joins import lookup
 from rungboard.session import in_parallel
-from rungboard.sources.scratch import checkpoint, materialize_measured
+from rungboard.sources.scratch import checkpoint, materialize
 
 _STORES_PER_PARTITION = 100_000
 
@@ -23,10 +23,10 @@ def cluster_stores(shares: DataFrame, clusters: int = 5, starts: int = 3) -> Dat
     """
     mix = F.sort_array(F.collect_list(F.struct("faction", "pct")))
     stores = shares.where("store IS NOT NULL").groupBy("store").agg(mix.alias("mix"))
-    stores, size = materialize_measured(stores, stores=F.count("*"))
-    if size["stores"] == 0:
+    stores = materialize(stores)
+    partitions = math.ceil(stores.count() / _STORES_PER_PARTITION)
+    if partitions == 0:
         return stores.select("store", F.lit(0).alias("cluster"), F.inline("mix"))
-    partitions = math.ceil(size["stores"] / _STORES_PER_PARTITION)
     points = checkpoint(stores.repartition(partitions, "store").sortWithinPartitions("store"))
     points = points.withColumn("features", array_to_vector("mix.pct"))
 

@@ -16,7 +16,7 @@ from rungboard.functions.rating import (
 from rungboard.operators.joins import append_rows
 from rungboard.operators.sides import attach_players, contested, roster, unpivot_sides
 from rungboard.reports.ratings import from_favourite
-from rungboard.sources.scratch import Scratch, materialize, materialize_measured
+from rungboard.sources.scratch import Iterate, Scratch, materialize
 
 MAX_PASSES = 500
 
@@ -110,37 +110,34 @@ def solve_bonuses(contests: DataFrame, scale: float, tolerance: float) -> DataFr
     competitors mostly meet each other.
     """
     chance = expected_score(F.expr("lead + bonus_a"), F.col("bonus_b"), scale)
-    pulls = {
-        "pull_a": F.expr("earned - stake * chance"),
-        "pull_b": F.expr("stake * chance - earned"),
-        "stiffness": log_odds_per_point(scale) * F.expr("stake * chance * (1 - chance)"),
-    }
-    sums = [
-        F.sum(name).alias(name)
-        for name in ("matches", "bonus", "pull", "stiffness", "moved", "pull_before")
-    ]
-    measures = {
-        "worst": F.expr("coalesce(max(abs(pull)), 0)"),
-        "along": F.expr("sum(moved * (pull_before - pull))"),
-        "eased": F.expr("sum(pow(pull_before - pull, 2) / stiffness)"),
-    }
+    side_terms = (
+        "stack(2, player_a, earned - stake * chance, player_b, stake * chance - earned) AS (player, pull)",
+        f"{log_odds_per_point(scale)}D * stake * chance * (1 - chance) AS stiffness",
+        "matches",
+    )
+    summed = "matches", "bonus", "pull", "stiffness", "moved", "pull_before"
+    sums = [F.expr(f"sum({name}) AS {name}") for name in summed]
+    passes = Iterate(
+        contests.sparkSession,
+        worst="coalesce(max(abs(pull)), 0)",
+        along="sum(moved * (pull_before - pull))",
+        eased="sum(pow(pull_before - pull, 2) / stiffness)",
+    )
     guess = roster(contests).selectExpr("player", "0D AS bonus", "0D AS moved", "0D AS pull_before")
     for _ in range(MAX_PASSES):
-        forecast = attach_players(contests, guess.select("player", "bonus"))
-        sides = unpivot_sides(forecast.withColumn("chance", chance).withColumns(pulls))
+        forecast = attach_players(contests, guess.selectExpr("player", "bonus"))
         terms = append_rows(
-            sides.select("player", "matches", "pull", "stiffness"),
+            forecast.withColumn("chance", chance).selectExpr(*side_terms),
             guess.selectExpr("*", "-bonus AS pull", "1D AS stiffness"),
         )
-        state, measured = materialize_measured(terms.groupBy("player").agg(*sums), **measures)
+        state, measured = passes.advance(terms.groupBy("player").agg(*sums))
         if measured["worst"] <= tolerance:
             return state.select("player", "bonus", "matches")
         length = measured["along"] / measured["eased"] if measured["along"] > 0 else 1.0
         # Beyond half a scale the curve bends too much for a step to be trusted.
-        step = length * F.col("pull") / F.col("stiffness")
-        moved = F.greatest(F.least(step, F.lit(scale / 2)), F.lit(-scale / 2))
-        guess = state.withColumn("moved", moved).selectExpr(
-            "player", "bonus + moved AS bonus", "moved", "pull AS pull_before"
+        step = f"greatest(least({length}D * pull / stiffness, {scale / 2}D), {-scale / 2}D)"
+        guess = state.selectExpr(
+            "player", f"bonus + {step} AS bonus", f"{step} AS moved", "pull AS pull_before"
         )
     raise NotConverged("bonuses")
 
@@ -179,13 +176,15 @@ def fit_faction_strength(
 def _newton_bonuses(contests: DataFrame, names: list[str], scale: float) -> Column:
     """`solve_bonuses` for a few competitors, as a constant map. A pass is one small aggregation."""
     index = {name: i for i, name in enumerate(names)}
-    bonuses = np.zeros(len(names))
+    keys, bonuses = F.lit(names), np.zeros(len(names))
 
     def as_map() -> Column:
-        return F.map_from_arrays(F.lit(names), F.lit(bonuses))
+        values = ", ".join(f"{bonus}D" for bonus in bonuses)
+        return F.map_from_arrays(keys, F.expr(f"array({values})"))
 
     for _ in range(MAX_PASSES):
-        bonus_a, bonus_b = as_map()[F.col("player_a")], as_map()[F.col("player_b")]
+        bonus_of = as_map()
+        bonus_a, bonus_b = bonus_of[F.col("player_a")], bonus_of[F.col("player_b")]
         chance = expected_score(F.col("lead") + bonus_a, bonus_b, scale)
         pairs = contests.withColumn("chance", chance).groupBy("player_a", "player_b")
         pairs = pairs.agg(

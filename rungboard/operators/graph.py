@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rungboard.operators.joins import append_rows, lookup, with_group_totals
 from rungboard.operators.sides import attach_players, unpivot_sides
-from rungboard.sources.scratch import materialize, materialize_measured
+from rungboard.sources.scratch import Iterate, Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,26 +22,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour with the least hash. The graph shrinks geometrically, so the passes are logarithmic
     in number, even for long chains, and ever cheaper.
     """
-    edges = materialize(edges)
-    merges = []
-    for seed in count():
-        lots = (
-            F.expr(f"struct(xxhash64('{seed}', {end}) AS lot, {end} AS id)")
-            for end in ("player", "opponent")
-        )
-        root = F.min(F.least(*lots))["id"].alias("root")
-        merges.append(materialize(unpivot_sides(edges).groupBy("player").agg(root)))
-        merged = attach_players(edges, merges[-1]).where("root_a <> root_b")
-        ends = "least(root_a, root_b) AS player_a", "greatest(root_a, root_b) AS player_b"
-        edges, size = materialize_measured(merged.selectExpr(*ends).distinct(), edges=F.count("*"))
-        if size["edges"] == 0:
-            break
-    roots = merges.pop()
-    for merge in reversed(merges):
-        onward = roots.selectExpr("player AS root", "root AS final_root")
-        roots = lookup(merge, onward, "root")
-        roots = roots.selectExpr("player", "coalesce(final_root, root) AS root")
-    named = with_group_totals(materialize(roots), "root", component=F.min("player"), size=F.count("*"))
+    passes = Iterate(edges.sparkSession, edges="count(*)")
+    with Scratch(edges.sparkSession) as scratch:
+        edges, merges = scratch.keep(edges), []
+        for seed in count():
+            lot_a, lot_b = (f"struct(xxhash64('{seed}', {end}), {end} AS id)" for end in edges.columns)
+            offers = edges.selectExpr(
+                "explode(array(player_a, player_b)) AS player", f"least({lot_a}, {lot_b}) AS lot"
+            )
+            merges.append(scratch.keep(offers.groupBy("player").agg(F.expr("min(lot).id AS root"))))
+            merged = attach_players(edges, merges[-1]).where("root_a <> root_b")
+            ends = "least(root_a, root_b) AS player_a", "greatest(root_a, root_b) AS player_b"
+            edges, left = passes.advance(merged.selectExpr(*ends).distinct())
+            if left["edges"] == 0:
+                break
+        roots = merges.pop()
+        for merge in reversed(merges):
+            onward = lookup(merge, roots.selectExpr("player AS root", "root AS last_root"), "root")
+            roots = onward.selectExpr("player", "coalesce(last_root, root) AS root")
+        roots = materialize(roots)
+    named = with_group_totals(roots, "root", component=F.min("player"), size=F.count("*"))
     return named.drop("root")
 
 
@@ -51,30 +51,29 @@ def page_rank(links: DataFrame, passes: int, damping: float) -> DataFrame:
     `links` lead from `player` to `opponent` with a `weight`. Every player must start at least one,
     if need be of weight 0; a player whose weights are all 0 spreads their score over everyone.
     """
-    links = materialize(links)
-    totals = links.groupBy("player").agg(F.sum("weight").alias("outgoing"))
-    is_sink = F.col("outgoing") == 0
-    state, sizes = materialize_measured(
-        totals.withColumn("received", F.lit(0.0)), players=F.count("*"), sinks=F.count_if(is_sink)
+    states = Iterate(
+        links.sparkSession,
+        players="greatest(count(*), 1)",
+        sinks="count_if(outgoing = 0)",
+        into_sinks="coalesce(sum(IF(outgoing = 0, received, 0)), 0)",
     )
-    players = max(sizes["players"], 1)
-    # A score is `base`, which is the same for all, plus the damped part that came along links.
-    base, in_sinks = 1 / players, sizes["sinks"] / players
-    for _ in range(passes):
-        score = base + damping * F.col("received")
-        shares = state.select("player", F.try_divide(score, "outgoing").alias("share"))
-        sent = lookup(links.where("weight > 0"), shares, "player")
-        inflow = sent.selectExpr("opponent AS player", "share * weight AS received")
-        totals = append_rows(state.select("player", "outgoing"), inflow).groupBy("player")
-        totals = totals.agg(
-            F.max("outgoing").alias("outgoing"), F.expr("coalesce(sum(received), 0) AS received")
-        )
-        state, flow = materialize_measured(
-            totals, into_sinks=F.expr("coalesce(sum(IF(outgoing = 0, received, 0)), 0)")
-        )
-        base = (1 - damping + damping * in_sinks) / players
-        in_sinks = base * sizes["sinks"] + damping * flow["into_sinks"]
-    return state.select("player", (base + damping * F.col("received")).alias("score"))
+    sums = F.expr("sum(outgoing) AS outgoing"), F.expr("sum(received) AS received")
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.keep(links)
+        start = links.selectExpr("player", "weight AS outgoing", "0D AS received")
+        state, measured = states.advance(start.groupBy("player").agg(*sums))
+        # A score is `base`, which is the same for all, plus the damped part that came along links.
+        links, base = links.where("weight > 0"), 1 / measured["players"]
+        for _ in range(passes):
+            share = f"try_divide({base}D + {damping}D * received, outgoing) AS share"
+            in_sinks = base * measured["sinks"] + damping * measured["into_sinks"]
+            base = (1 - damping + damping * in_sinks) / measured["players"]
+            sent = lookup(links, state.selectExpr("player", share), "player")
+            terms = state.selectExpr("player", "outgoing", "0D AS received").union(
+                sent.selectExpr("opponent", "0L", "share * weight")
+            )
+            state, measured = states.advance(terms.groupBy("player").agg(*sums))
+    return state.selectExpr("player", f"{base}D + {damping}D * received AS score")
 
 
 def propagate_labels(edges: DataFrame, max_passes: int = 30, settled: float = 0.99) -> DataFrame:
@@ -86,26 +85,27 @@ def propagate_labels(edges: DataFrame, max_passes: int = 30, settled: float = 0.
     their neighbourhood. The result depends on nothing but the edges.
     """
     arcs = unpivot_sides(edges)
+    passes = Iterate(edges.sparkSession, content="coalesce(avg(int(held = wanted)), 1)")
     # Whole-number votes add up to the same total in any order.
-    voice = F.expr("ceil(1e6 / sqrt(sum(weight))) AS voice")
-    labels = materialize(arcs.groupBy("player").agg(voice).withColumn("label", F.col("player")))
+    start = F.expr("ceil(1e6 / sqrt(sum(weight))) AS voice"), F.expr("xxhash64(player) AS label")
+    tally = F.expr("sum(votes) AS votes"), F.expr("max(voice) AS voice")
+    # Only a player's own row has a voice. The label breaks ties of votes, in a single number so
+    # that the aggregation needs no sort.
+    choice = (
+        F.expr("max(voice) AS voice"),
+        F.expr("max_by(label, voice) AS held"),
+        F.expr(f"max_by(label, CAST(votes AS DECIMAL(17)) * {2**64} + label) AS wanted"),
+    )
+    labels = arcs.groupBy("player").agg(*start)
     for seed in range(max_passes):
-        cast = lookup(arcs, labels, "player")
-        cast = cast.selectExpr("opponent AS player", "label", "weight * voice AS votes")
-        own = labels.selectExpr("player", "label", "1L AS votes", "voice")
-        tallies = append_rows(cast, own).groupBy("player", "label")
-        tallies = tallies.agg(F.sum("votes").alias("votes"), F.max("voice").alias("voice"))
-        choices = tallies.groupBy("player").agg(
-            F.max("voice").alias("voice"),
-            F.expr("max_by(label, voice) AS held"),
-            F.expr("max_by(label, struct(votes, xxhash64(label), label)) AS wanted"),
-        )
-        label = F.expr(f"IF(pmod(xxhash64('{seed}', player), 4) = 0, held, wanted)")
-        labels, tally = materialize_measured(
-            choices.withColumn("label", label), content=F.expr("avg(int(held = wanted))")
+        cast = lookup(arcs, labels.selectExpr("player", "label", "voice"), "player")
+        votes = labels.selectExpr("player", "label", "1L AS votes", "voice").union(
+            cast.selectExpr("opponent", "label", "weight * voice", "NULL")
         )
-        labels = labels.select("player", "voice", "label")
-        if tally["content"] is None or tally["content"] >= settled:
+        choices = votes.groupBy("player", "label").agg(*tally).groupBy("player").agg(*choice)
+        label = f"IF(pmod(xxhash64('{seed}', player), 4) = 0, held, wanted) AS label"
+        labels, measured = passes.advance(choices.selectExpr("*", label))
+        if measured["content"] >= settled:
             break
     return labels.select("player", "label")
 

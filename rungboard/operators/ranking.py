@@ -18,6 +18,8 @@ Order = Sequence[Column | str]
 # null-safe and shares the shuffle of the window. Neither is skewed, because no slice is.
 GROUP, SLICE = "_group", "_slice"
 
+_ACROSS_SLICES = f"OVER (PARTITION BY {GROUP} ORDER BY {SLICE})"
+
 # `monotonically_increasing_id` keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
@@ -29,7 +31,12 @@ def with_total_before(
 
     `group_total`, the sum over the whole group, is added too.
     """
-    return with_total_before_by_slice(_sliced(rows, by, order), name, amount, order)
+    sliced = _sliced(rows, by, order)
+    if _is_one_slice(sliced):
+        whole = _within_slice(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {name: _sum_before(amount, order), "group_total": F.sum(amount).over(whole)}
+        return sliced.withColumns(totals).drop(GROUP, SLICE)
+    return with_total_before_by_slice(sliced, name, amount, order)
 
 
 def with_total_before_by_slice(
@@ -37,15 +44,14 @@ def with_total_before_by_slice(
 ) -> DataFrame:
     """`with_total_before` for rows that have a `GROUP`, and a `SLICE` that rises with the order."""
     summary = sliced.groupBy(GROUP, SLICE).agg(F.sum(amount).alias("total"))
-    summary = summary.select(
+    summary = summary.selectExpr(
         GROUP,
         SLICE,
-        _sum_before("total", _across_slices()).alias("_offset"),
-        F.sum("total").over(Window.partitionBy(GROUP)).alias("group_total"),
+        f"sum(total) {_ACROSS_SLICES} - total AS _offset",
+        f"sum(total) OVER (PARTITION BY {GROUP}) AS group_total",
     )
-    local = sliced.withColumn(name, _sum_before(amount, _within_slice(order)))
-    joined = local.join(summary, [GROUP, SLICE], "left")
-    return joined.withColumn(name, F.col(name) + F.col("_offset")).drop(GROUP, SLICE, "_offset")
+    joined = sliced.withColumn(name, _sum_before(amount, order)).join(summary, [GROUP, SLICE], "left")
+    return joined.withColumn(name, F.expr(f"{name} + _offset")).drop(GROUP, SLICE, "_offset")
 
 
 def with_rank(rows: DataFrame, merit: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -55,25 +61,28 @@ def with_rank(rows: DataFrame, merit: Column, by: Sequence[str] = ()) -> DataFra
     """
     order = [F.desc("_merit")]
     sliced = _sliced(rows.withColumn("_merit", merit), by, order)
-    local = sliced.withColumn("_place", F.rank().over(_within_slice(order)))
-    summary = local.groupBy(GROUP, SLICE).agg(
-        F.count("*").alias("size"),
-        F.max("_merit").alias("top"),
-        F.max_by("_merit", "_place").alias("bottom"),
-        F.max("_place").alias("bottom_place"),
+    placed, rank = sliced.withColumn("_place", F.rank().over(_within_slice(order))), "_place"
+    if not _is_one_slice(sliced):
+        placed = placed.join(_rank_offsets(placed), [GROUP, SLICE], "left")
+        rank = "coalesce(IF(_place = 1, _top_rank, NULL), _offset + _place)"
+    return placed.selectExpr(*rows.columns, f"IF(_merit IS NULL, NULL, int({rank})) AS rank")
+
+
+def _rank_offsets(placed: DataFrame) -> DataFrame:
+    """The rows ahead of each slice, and the rank of its top rows if their tie began earlier."""
+    summary = placed.groupBy(GROUP, SLICE).agg(
+        F.expr("count(*) AS size"),
+        F.expr("max(_merit) AS top"),
+        F.expr("max_by(_merit, _place) AS bottom"),
+        F.expr("max(_place) AS bottom_place"),
     )
-    # A tie at the bottom of one slice may go on at the top of the following ones.
-    tie_rank = F.min(F.expr("_offset + bottom_place")).over(Window.partitionBy(GROUP, "bottom"))
-    continues = F.lag("bottom").over(_across_slices()) == F.col("top")
-    top_rank = F.when(continues, F.lag("tie_rank").over(_across_slices()))
-    summary = (
-        summary.withColumn("_offset", _sum_before("size", _across_slices()))
-        .withColumn("tie_rank", tie_rank)
-        .select(GROUP, SLICE, "_offset", top_rank.alias("_top_rank"))
+    bottom_rank = f"min(_offset + bottom_place) OVER (PARTITION BY {GROUP}, bottom)"
+    top_rank = f"IF(top = lag(bottom) {_ACROSS_SLICES}, lag(bottom_rank) {_ACROSS_SLICES}, NULL)"
+    return (
+        summary.selectExpr("*", f"sum(size) {_ACROSS_SLICES} - size AS _offset")
+        .selectExpr("*", f"{bottom_rank} AS bottom_rank")
+        .selectExpr(GROUP, SLICE, "_offset", f"{top_rank} AS _top_rank")
     )
-    rank = F.expr("coalesce(IF(_place = 1, _top_rank, NULL), _offset + _place)")
-    rank = F.when(F.col("_merit").isNotNull(), rank).cast("int")
-    return local.join(summary, [GROUP, SLICE], "left").select(*rows.columns, rank.alias("rank"))
 
 
 def top_per_group(rows: DataFrame, place: Column, name: str, limit: int) -> DataFrame:
@@ -111,14 +120,15 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return checkpoint(ranges.withColumns({GROUP: group, SLICE: F.spark_partition_id()}))
 
 
-def _within_slice(order: Order) -> WindowSpec:
-    return Window.partitionBy(GROUP, SLICE).orderBy(*order)
+def _is_one_slice(sliced: DataFrame) -> bool:
+    """Whether Spark found the rows few enough for one task, so that no summary is needed."""
+    return sliced.rdd.getNumPartitions() <= 1
 
 
-def _across_slices() -> WindowSpec:
-    return Window.partitionBy(GROUP).orderBy(SLICE)
+def _within_slice(order: Order) -> WindowSpec:
+    return Window.partitionBy(GROUP, SLICE).orderBy(*order)
 
 
-def _sum_before(amount: Column | str, window: WindowSpec) -> Column:
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+def _sum_before(amount: Column | str, order: Order) -> Column:
+    earlier = _within_slice(order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(amount).over(earlier), F.lit(0))

@@ -75,6 +75,7 @@ def split_export_lines(lines: DataFrame, header_names: Mapping[str, str] | None
     if header_names:
         renames = F.create_map(*(F.lit(word) for pair in header_names.items() for word in pair))
         names = F.transform(names, lambda name: F.coalesce(F.try_element_at(renames, name), name))
+    places = F.transform(F.lit(list(MATCH_FIELDS)), lambda name: F.array_position("names", name) - 1)
     header_fault = F.when(F.col("line") == "", "empty_header").when(
         F.col("names").isNull(), "broken_header"
     )
@@ -83,7 +84,7 @@ def split_export_lines(lines: DataFrame, header_names: Mapping[str, str] | None
         F.col("row_seq").alias("header_seq"),
         header_fault.alias("header_fault"),
         F.array_size("names").alias("width"),
-        *(F.array_position("names", name).cast("int").alias(f"{name}_at") for name in MATCH_FIELDS),
+        places.cast("array<int>").alias("places"),
     )
     line_fault = (
         F.when(F.col("line") == "", "empty_line")
@@ -100,15 +101,12 @@ def split_export_lines(lines: DataFrame, header_names: Mapping[str, str] | None
 
 def typed_matches(split_lines: DataFrame) -> DataFrame:
     """The sound lines as a `raw_matches` table. A column that a header lacks is null."""
-    texts = [
-        field_text(F.get("fields", F.col(f"{name}_at") - 1)).alias(name) for name in MATCH_FIELDS
-    ]
-    values = [
-        (int_value if kind == INT else text_value)(F.col(name)).alias(name)
-        for name, kind in MATCH_FIELDS.items()
-    ]
-    sound = split_lines.where("reason IS NULL").select("row_seq", "export_date", *texts)
-    return sound.select("row_seq", "export_date", *values)
+    fields = F.transform("places", lambda place: F.get("fields", place))
+    texts = F.transform(F.transform(fields, field_text), text_value)
+    sound = split_lines.where("reason IS NULL").withColumn("texts", texts)
+    named = (f"texts[{index}] AS {name}" for index, name in enumerate(MATCH_FIELDS))
+    numbers = {name: int_value(F.col(name)) for name, kind in MATCH_FIELDS.items() if kind == INT}
+    return sound.selectExpr("row_seq", "export_date", *named).withColumns(numbers)
 
 
 def broken_lines(split_lines: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ planner its true size, so a later join broadcasts it only if it really is small.
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rungboard.sources.files import OwnFolder
 
@@ -39,16 +40,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a result that reads them after the function has returned."""
-    path = new_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession))
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """`materialize`, with aggregates over the rows taken in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 class Scratch:
@@ -67,5 +64,26 @@ class Scratch:
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute rows once, for use within the block. Partition columns come last."""
         path = f"{self._folder.path}/{uuid4().hex}"
-        rows.write.partitionBy(list(partition_by)).parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return _write_and_read(self._spark, rows, path, *partition_by)
+
+
+class Iterate:
+    """The state of an iteration, of which only the latest pass stays on disk.
+
+    `measures` are SQL aggregates by name. They are taken over each pass while it is written, so
+    testing for convergence needs no job of its own.
+    """
+
+    def __init__(self, spark: SparkSession, **measures: str):
+        self._spark, self._parent = spark, shared_folder(spark)
+        self._measures = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> tuple[DataFrame, dict]:
+        """Write the next state and return it with its measures. The one before becomes unreadable."""
+        folder, observation = OwnFolder(self._spark, self._parent), Observation()
+        state = _write_and_read(self._spark, rows.observe(observation, *self._measures), folder.path)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return state, observation.get
