@@ -34,7 +34,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 def _options_of(settings) -> dict[str, dict]:
     return {
-        f"--{field.name.replace('_', '-')}": {"type": field.type, "help": f"default {field.default}"}
+        "--" + field.name.replace("_", "-"): dict(type=field.type, help=f"default {field.default}")
         for field in fields(settings)
     }
 
@@ -62,7 +62,7 @@ _ARGUMENTS = {
     "--header": {"action": "append", "default": [], "metavar": "HEADER=COLUMN"},
     "--final-status": {"help": f"default {RATED_PLAY.final_status}"},
     "--excluded-games": {"nargs": "*", "help": f"default {' '.join(RATED_PLAY.excluded_games)}"},
-    "--poll": {"metavar": "INTERVAL", "help": "such as '5 minutes'; default is to catch up and stop"},
+    "--poll": {"metavar": "INTERVAL", "help": "such as '5 minutes'; else catch up and stop"},
     "--out": {"help": "folder for what the query writes and for its result, instead of a preview"},
     **_RULE,
     **_SPLIT,
@@ -127,7 +127,8 @@ def _pending(spark: SparkSession, args: Args) -> None:
 
 def _upsert(spark: SparkSession, args: Args) -> None:
     """Apply an export's late rounds and corrected scores to the stored results."""
-    update.run_upsert(_export(spark, args), Tables(spark, args.state), _overridden(RATED_PLAY, args))
+    export, state = _export(spark, args), Tables(spark, args.state)
+    update.run_upsert(export, state, _overridden(RATED_PLAY, args))
 
 
 def _publish(spark: SparkSession, args: Args) -> None:

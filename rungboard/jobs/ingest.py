@@ -29,5 +29,6 @@ def ingest_lines(
     """Commit the sound lines as `raw_matches` and the others, with reasons, as `broken_lines`."""
     split = split_export_lines(lines, header_names)
     upload = Tables(lines.sparkSession, out_folder)
-    upload.commit(replace={"raw_matches": typed_matches(split), "broken_lines": broken_lines(split)})
+    outputs = {"raw_matches": typed_matches(split), "broken_lines": broken_lines(split)}
+    upload.commit(replace=outputs)
     return upload

@@ -106,15 +106,21 @@ def update_and_publish(
     publish_boards(state, out, tie_decimals=TIE_DECIMALS)
 
 
-def publish_state(source: Tables, target: Tables, names: Sequence[str] = STORED_TABLES) -> None:
-    """Copy the stored tables into one self-contained commit.
+def publish_state(source: Tables, target: Tables) -> None:
+    """Copy the stored tables into one self-contained commit, once all have their declared schema.
 
     The target may be the source itself, which compacts the folders that many runs have appended.
     """
+    names = _stored_tables(source)
     in_parallel(source.spark, (partial(source.check_files, name) for name in names))
     target.commit(replace={name: source.read(name) for name in names})
 
 
+def _stored_tables(state: Tables) -> Sequence[str]:
+    """A ladder need not have a store directory."""
+    return STORED_TABLES if "stores" in state else STATE_TABLES
+
+
 def describe_state(state: Tables) -> DataFrame:
     """Row counts and distinct row counts of each stored table, and of each rating version."""
 
@@ -126,7 +132,7 @@ def describe_state(state: Tables) -> DataFrame:
         )
         return counts.withColumn("table_name", F.lit(name))
 
-    described = append_rows(*map(describe, STORED_TABLES))
+    described = append_rows(*map(describe, _stored_tables(state)))
     return described.select("table_name", "version", "row_count", "distinct_rows")
 
 
@@ -141,7 +147,7 @@ def export_order(name: str, columns: Sequence[str]) -> list[Column]:
 
 
 def export_csv(state: Tables, out: CsvTables) -> dict[str, DataFrame]:
-    """Replace the CSV copy of the five state tables; return their rows, each with its `position`."""
+    """Replace the CSV copy of the five state tables; return their rows with each `position`."""
 
     def export(name: str) -> tuple[DataFrame, Written]:
         rows = state.read(name).drop("row_seq")

@@ -24,43 +24,41 @@ def sweep_rules(
     """The mean squared error of each rule's forecasts, made from the ratings a week opened with.
 
     All matches move ratings, but byes and self-matches are not scored. The rules share one replay:
-    a player's `totals` hold a rating per rule, so another rule costs no further join. The row of the
+    a player's `totals` hold a rating per rule, so another rule costs no further join. The row of a
     null player adds up the squared errors in the same way.
     """
     if any(rule.uses_experience for rule in rules):
         raise ValueError("the sweep compares rules with a fixed K")
-    settings = F.array(*map(_as_struct, rules))
+    each_rule = F.posexplode(F.array(*map(_as_struct, rules))).alias("index", "rule")
     scores = F.col("score_a"), F.col("score_b")
-
-    def error(rule: Column, index: Column) -> Column:
-        expected = expected_score(F.get("totals_a", index), F.get("totals_b", index), rule.scale)
-        return match_score(*scores) - expected
-
-    def gain(rule: Column, surprise: Column) -> Column:
-        return surprise * rule.k_factor * margin_factor(*scores, rule.close_margin)
-
-    forecasts = {"errors": F.transform(settings, error), "is_scored": is_contested()}
-    gains = F.zip_with(settings, "errors", gain)
+    ratings = F.expr("totals_a[index]"), F.expr("totals_b[index]")
+    terms = {
+        "error": match_score(*scores) - expected_score(*ratings, F.col("rule.scale")),
+        "stake": F.col("rule.k_factor") * margin_factor(*scores, F.col("rule.close_margin")),
+        "scored": is_contested().cast("long"),
+    }
     changes = """stack(3,
-        player_a, gains, 0L,
-        player_b, IF(player_a = player_b, NULL, transform(gains, gain -> -gain)), 0L,
-        NULL, IF(is_scored, transform(errors, error -> error * error), NULL), bigint(is_scored))"""
-    sums = ", ".join(f"sum(totals[{index}])" for index in range(len(rules)))
-    added_up = F.expr(f"array({sums}) AS totals"), F.expr("coalesce(sum(scored), 0) AS scored")
+        player_a, stake * error, 0L,
+        player_b, IF(player_a = player_b, 0, -stake * error), 0L,
+        NULL, scored * error * error, scored)"""
+    sums = ", ".join(f"sum(IF(index = {index}, total, 0))" for index in range(len(rules)))
+    added_up = F.expr(f"array({sums}) AS totals"), F.expr("sum(IF(index = 0, scored, 0)) AS scored")
 
     def seed(matches: DataFrame) -> DataFrame:
         initial = F.lit([float(rule.initial) for rule in rules])
         return roster(matches).withColumns({"totals": initial, "scored": F.expr("0L")})
 
     def step(week: DataFrame, opening: DataFrame) -> DataFrame:
-        rated = attach_players(week, opening.drop("scored")).withColumns(forecasts)
-        changed = rated.withColumn("gains", gains).selectExpr(changes)
-        return opening.union(changed).groupBy("player").agg(*added_up)
+        rated = attach_players(week, opening.drop("scored")).select("*", each_rule)
+        changed = rated.withColumns(terms).selectExpr("index", changes)
+        carried = opening.selectExpr("posexplode(totals) AS (index, total)", "*")
+        carried = carried.selectExpr("index", "player", "total", "scored")
+        return carried.union(changed).groupBy("player").agg(*added_up)
 
     closing = fold_weeks(clean.select(PLAY_COLUMNS), seed, step, work, tuple(rules)).closing
-    verdicts = closing.where("player IS NULL").agg(*added_up).select("*", F.posexplode(settings))
-    return verdicts.selectExpr(
-        "col.*", "scored AS matches", "try_divide(totals[pos], scored) AS mean_squared_error"
+    errors = closing.where("player IS NULL").selectExpr("max(totals) AS totals", "max(scored) AS n")
+    return errors.select("*", each_rule).selectExpr(
+        "rule.*", "coalesce(n, 0) AS matches", "try_divide(totals[index], n) AS mean_squared_error"
     )
 
 

@@ -21,7 +21,7 @@ from rungboard.operators.joins import require_no_violations
 from rungboard.operators.sides import roster
 from rungboard.session import in_parallel
 from rungboard.sources.scratch import Scratch
-from rungboard.sources.store import Changes, Written
+from rungboard.sources.store import Changes
 from rungboard.sources.tables import Tables
 
 
@@ -145,7 +145,9 @@ def run_pending(state: Tables, run_date: date, rule: RatingRule = FIXED_K_RULE)
     return True
 
 
-def run_upsert(export: DataFrame, state: Tables, eligibility: Eligibility = RATED_PLAY) -> DataFrame:
+def run_upsert(
+    export: DataFrame, state: Tables, eligibility: Eligibility = RATED_PLAY
+) -> DataFrame:
     """Replace the stored results by their upsert with an export; return them with each `action`."""
     with Scratch(state.spark) as scratch:
         reports = scratch.keep(last_reports(clean_matches(export, eligibility)))
@@ -173,5 +175,5 @@ def run_merge(name: str, added: DataFrame, stored: Tables, out: Tables) -> DataF
     if out.root == stored.root:
         raise ValueError("a single table cannot be merged in place; use run_update")
     kept, staged = stored.written(name), out.stage(name, added)
-    out.commit(replace={name: Written(kept.schema, kept.paths + staged.paths)})
+    out.commit(replace={name: kept.plus(staged)})
     return records.mark_new(out.scan(kept), out.scan(staged))

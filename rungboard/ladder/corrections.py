@@ -23,7 +23,8 @@ def ignored_corrections(clean: DataFrame, entries: DataFrame, results: DataFrame
 def last_reports(clean: DataFrame) -> DataFrame:
     """One result per pairing of an export, with the scores that were reported last."""
     reports = clean.select(*RESULT_COLUMNS, "export_date", "row_seq")
-    return first_per_key(reports, MATCH_KEY, "export_date DESC, row_seq DESC").select(RESULT_COLUMNS)
+    last = first_per_key(reports, MATCH_KEY, "export_date DESC, row_seq DESC")
+    return last.select(RESULT_COLUMNS)
 
 
 def corrected_results(reports: DataFrame, results: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from rungboard.operators.joins import append_rows
 from rungboard.session import in_parallel
 from rungboard.sources.store import TableStore
 
-# The commonest values of a category get a coefficient; rarer, unseen and null ones count as average.
+# The commonest values of a category get a coefficient; rarer, unseen and null ones count as 0.
 MAX_LEVELS = 200
 
 # The precision of the normal prior on each coefficient.
@@ -109,7 +109,8 @@ class Classifier:
         return _array(odds)
 
     def _learn_encoding(self, cells: DataFrame) -> tuple[float, list[str], list[tuple[str, int]]]:
-        """The total weight, SQL for each filled number, and for each category's place among levels."""
+        """The total weight; SQL for each filled number; and for each category, SQL for its place
+        among the known levels, from 1 or else 0, with the number of levels."""
         learned = cells.selectExpr(
             "coalesce(sum(weight), 1) AS weight",
             *(

@@ -16,7 +16,8 @@ from rungboard.operators.sides import SIDES, contested, for_side, keep_own_side,
 from rungboard.sources.schemas import RESULT_COLUMNS
 
 PLACE_COLUMNS = ["event_date", "store", "status", "region", "city"]
-FEATURE_COLUMNS = [*RESULT_COLUMNS, "faction_a", "faction_b", "rating_a", "rating_b", *PLACE_COLUMNS]
+SIDE_COLUMNS = ["faction_a", "faction_b", "rating_a", "rating_b"]
+FEATURE_COLUMNS = [*RESULT_COLUMNS, *SIDE_COLUMNS, *PLACE_COLUMNS]
 TRAINING_COLUMNS = [
     "tournament_id", "round_no", "player", "faction", "rating", *PLACE_COLUMNS, "target"
 ]
@@ -34,8 +35,9 @@ def league_matches(results: DataFrame, entries: DataFrame) -> DataFrame:
     `copies_b` count the stored rows behind each side's entry.
     """
     side_b = single_entries(filter_league(entries), "faction", "event_date", "store", "status")
+    side_a = single_entries(entries, "faction")
     matches = results.distinct()
-    for side, entry, how in ("b", side_b, "inner"), ("a", single_entries(entries, "faction"), "left"):
+    for side, entry, how in ("b", side_b, "inner"), ("a", side_a, "left"):
         entry = for_side(entry, side, "player", "faction", "copies")
         matches = lookup(matches, entry, ["tournament_id", f"player_{side}"], how)
     return matches
@@ -67,7 +69,7 @@ def traced_match_features(
     that day on. Either may already reflect the match; `pre_match_features` never does.
     """
     history = reliable_ratings(ratings).groupBy("player", "version")
-    history = history.agg(F.min_by("rating", "row_seq").alias("rating"), F.count("*").alias("copies"))
+    history = history.agg(F.expr("min_by(rating, row_seq) AS rating"), F.expr("count(*) AS copies"))
     matches, day = league_matches(results, entries), F.col("event_date")
     lookups = []
     for side in SIDES:
@@ -77,7 +79,8 @@ def traced_match_features(
         matches = matches.withColumn(f"rating_{side}", F.col(f"{found}.rating"))
         lookups.append(_lookup_trace("entry", "tournament_id", player, "NULL", f"copies_{side}"))
         for row in f"{found}.backward", f"{found}.forward":
-            lookups.append(_lookup_trace("rating", "NULL", player, f"{row}.version", f"{row}.copies"))
+            version, copies = f"{row}.version", f"{row}.copies"
+            lookups.append(_lookup_trace("rating", "NULL", player, version, copies))
     conflicts = F.expr(f"array_compact(array({', '.join(lookups)}))")
     return attach_store(matches, stores).select(*FEATURE_COLUMNS, conflicts.alias("conflicts"))
 

@@ -111,7 +111,8 @@ def solve_bonuses(contests: DataFrame, scale: float, tolerance: float) -> DataFr
     """
     chance = expected_score(F.expr("lead + bonus_a"), F.col("bonus_b"), scale)
     side_terms = (
-        "stack(2, player_a, earned - stake * chance, player_b, stake * chance - earned) AS (player, pull)",
+        """stack(2, player_a, earned - stake * chance, player_b, stake * chance - earned)
+           AS (player, pull)""",
         f"{log_odds_per_point(scale)}D * stake * chance * (1 - chance) AS stiffness",
         "matches",
     )

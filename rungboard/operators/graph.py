@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         edges, merges = scratch.keep(edges), []
         for seed in count():
-            lot_a, lot_b = (f"struct(xxhash64('{seed}', {end}), {end} AS id)" for end in edges.columns)
+            lot_a, lot_b = (
+                f"struct(xxhash64('{seed}', {end}), {end} AS id)" for end in edges.columns
+            )
             offers = edges.selectExpr(
                 "explode(array(player_a, player_b)) AS player", f"least({lot_a}, {lot_b}) AS lot"
             )

@@ -33,7 +33,7 @@ def with_total_before(
     """
     sliced = _sliced(rows, by, order)
     if _is_one_slice(sliced):
-        whole = _within_slice(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        whole = Window.partitionBy(GROUP, SLICE)
         totals = {name: _sum_before(amount, order), "group_total": F.sum(amount).over(whole)}
         return sliced.withColumns(totals).drop(GROUP, SLICE)
     return with_total_before_by_slice(sliced, name, amount, order)
@@ -50,7 +50,8 @@ def with_total_before_by_slice(
         f"sum(total) {_ACROSS_SLICES} - total AS _offset",
         f"sum(total) OVER (PARTITION BY {GROUP}) AS group_total",
     )
-    joined = sliced.withColumn(name, _sum_before(amount, order)).join(summary, [GROUP, SLICE], "left")
+    local = sliced.withColumn(name, _sum_before(amount, order))
+    joined = local.join(summary, [GROUP, SLICE], "left")
     return joined.withColumn(name, F.expr(f"{name} + _offset")).drop(GROUP, SLICE, "_offset")
 
 

@@ -41,7 +41,7 @@ def faction_score_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def faction_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Each faction's results beside its players' ratings, to tell strong decks from strong players."""
+    """Each faction's results beside its players' ratings, to tell strong decks from good play."""
     return factions.faction_performance(rated_league_play(spark, folder))
 
 

@@ -35,7 +35,8 @@ def match_features(spark: SparkSession, folder: str, out: str | None = None) ->
 def pre_match_features(spark: SparkSession, folder: str) -> DataFrame:
     """The same matches with ratings from before their week, so that no outcome leaks in."""
     tables = Tables(spark, folder)
-    return features.pre_match_features(tables.results, tables.entries, tables.ratings, tables.stores)
+    stored = tables.results, tables.entries, tables.ratings, tables.stores
+    return features.pre_match_features(*stored)
 
 
 def build_training_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -44,7 +44,9 @@ def state_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def join_cardinality_violations(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+def join_cardinality_violations(
+    spark: SparkSession, folder: str, strict: bool = False
+) -> DataFrame:
     """The repeated keys that lookups meet. With `strict`, any of them raises `CardinalityError`."""
     tables = Tables(spark, folder)
     stored = tables.players, tables.entries, tables.results, tables.ratings, tables.stores

@@ -31,7 +31,8 @@ def stream_rating_updates(spark: SparkSession, folder: str, out: str | None = No
 def stream_new_results(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Append arriving matches, taking each new tournament from the first export that reports it."""
     store = TableStore(spark, out)
-    matches.start_new_results(_inbox(folder), Tables(spark, folder).entries, store).awaitTermination()
+    entries = Tables(spark, folder).entries
+    matches.start_new_results(_inbox(folder), entries, store).awaitTermination()
     return store.read("new_results")
 
 

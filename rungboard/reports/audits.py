@@ -46,10 +46,12 @@ def export_quality(
         )
     )
     # All but the first report of a result are repeats, so it is enough to count the first ones.
-    firsts = export.where(clean).groupBy(RESULT_COLUMNS).agg(F.min("export_date").alias("export_date"))
+    firsts = export.where(clean).groupBy(RESULT_COLUMNS)
+    firsts = firsts.agg(F.min("export_date").alias("export_date"))
     firsts = firsts.groupBy("export_date").agg(F.count("*").alias("firsts"))
     repeated = F.expr("clean_rows - coalesce(firsts, 0)")
-    return lookup(counts, firsts, "export_date").withColumn("repeated_rows", repeated).drop("firsts")
+    report = lookup(counts, firsts, "export_date")
+    return report.withColumn("repeated_rows", repeated).drop("firsts")
 
 
 def double_booked_players(clean: DataFrame) -> DataFrame:
@@ -73,7 +75,8 @@ def name_conflicts(clean: DataFrame, players: DataFrame) -> DataFrame:
     spellings = materialize(spellings)
     registered = register(players).selectExpr("player", "name AS registered")
     disputed = spellings.groupBy("player").count().where("count > 1")
-    return lookup(spellings, disputed.join(registered, "player", "left"), "player", "inner").selectExpr(
+    disputed = disputed.join(registered, "player", "left")
+    return lookup(spellings, disputed, "player", "inner").selectExpr(
         "player", "name", "uses", "first_row_seq", "name <=> registered AS is_registered"
     )
 
@@ -95,7 +98,7 @@ def lookup_violations(
     ratings: DataFrame,
     stores: DataFrame,
 ) -> DataFrame:
-    """The repeated keys that the ladder's lookups really meet, and that a plain join would multiply."""
+    """The repeated keys that the ladder's lookups meet, and that a plain join would multiply."""
     violations = {
         "entry": cardinality_violations(unpivot_sides(results), entries, ENTRY_KEY),
         "store": cardinality_violations(entries, stores, "store"),
@@ -116,7 +119,11 @@ def _ambiguous_as_of(entries: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def state_problems(
-    players: DataFrame, entries: DataFrame, results: DataFrame, ratings: DataFrame, ledger: DataFrame
+    players: DataFrame,
+    entries: DataFrame,
+    results: DataFrame,
+    ratings: DataFrame,
+    ledger: DataFrame,
 ) -> DataFrame:
     """Where the stored tables disagree about a tournament, a player or an entry.
 

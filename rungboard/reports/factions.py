@@ -30,7 +30,7 @@ def faction_share_by_city(league: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def faction_share_by_week(league: DataFrame) -> DataFrame:
-    """Each known faction's share of real players' sides per week, beside that of the week before."""
+    """Each known faction's share of real players' sides per week, and that of the week before."""
     sides = exclude_byes(unpivot_sides(league)).dropna(subset=["event_date", "faction"])
     shares = share_within(sides.withColumn("week", week_start("event_date")), "week", "faction")
     previous = F.lag("pct").over(Window.partitionBy("faction").orderBy("week"))

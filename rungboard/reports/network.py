@@ -42,5 +42,6 @@ def play_communities(results: DataFrame) -> DataFrame:
         F.sum("weight").alias("matches"),
         F.expr("sum(IF(label = opponent_label, weight, 0)) / sum(weight) AS inside_share"),
     )
-    named = with_group_totals(labels, "label", community=F.min("player"), community_size=F.count("*"))
+    totals = {"community": F.min("player"), "community_size": F.count("*")}
+    named = with_group_totals(labels, "label", **totals)
     return named.drop("label").join(play, "player")

@@ -109,7 +109,8 @@ def win_streaks(results: DataFrame, entries: DataFrame) -> DataFrame:
     """
     when = ["event_date", "tournament_id", "round_no"]
     order = [*when, "opponent", "games_for", "games_against"]
-    history = match_history(contested(results), entries).dropna(subset=when).select("player", *order)
+    history = match_history(contested(results), entries).select("player", *order)
+    history = history.dropna(subset=when)
     history = history.withColumn("setback", F.expr("int(games_for <= games_against)"))
     numbered = with_total_before(history, "streak", "setback", order, ["player"])
     streaks = numbered.groupBy("player", "streak").agg(

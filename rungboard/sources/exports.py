@@ -65,7 +65,9 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def split_export_lines(lines: DataFrame, header_names: Mapping[str, str] | None = None) -> DataFrame:
+def split_export_lines(
+    lines: DataFrame, header_names: Mapping[str, str] | None = None
+) -> DataFrame:
     """Split every line that is not a sound header, for `typed_matches` and `broken_lines`.
 
     `header_names` maps the names in the files to column names, where they differ.
@@ -75,7 +77,8 @@ def split_export_lines(lines: DataFrame, header_names: Mapping[str, str] | None
     if header_names:
         renames = F.create_map(*(F.lit(word) for pair in header_names.items() for word in pair))
         names = F.transform(names, lambda name: F.coalesce(F.try_element_at(renames, name), name))
-    places = F.transform(F.lit(list(MATCH_FIELDS)), lambda name: F.array_position("names", name) - 1)
+    wanted = F.lit(list(MATCH_FIELDS))
+    places = F.transform(wanted, lambda name: F.array_position("names", name) - 1)
     header_fault = F.when(F.col("line") == "", "empty_header").when(
         F.col("names").isNull(), "broken_header"
     )

@@ -43,7 +43,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession))
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, path: str, *partition_by: str
+) -> DataFrame:
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -80,9 +82,10 @@ class Iterate:
         self._folder: OwnFolder | None = None
 
     def advance(self, rows: DataFrame) -> tuple[DataFrame, dict]:
-        """Write the next state and return it with its measures. The one before becomes unreadable."""
+        """Write the next state and return it with its measures. The one before is removed."""
         folder, observation = OwnFolder(self._spark, self._parent), Observation()
-        state = _write_and_read(self._spark, rows.observe(observation, *self._measures), folder.path)
+        observed = rows.observe(observation, *self._measures)
+        state = _write_and_read(self._spark, observed, folder.path)
         if self._folder:
             self._folder.remove()
         self._folder = folder

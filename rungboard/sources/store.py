@@ -34,6 +34,10 @@ class Written:
     schema: StructType
     paths: tuple[str, ...]
 
+    def plus(self, more: "Written") -> "Written":
+        """These rows and further ones of the same columns, as one table."""
+        return Written(self.schema, self.paths + more.paths)
+
     def without(self, *columns: str) -> "Written":
         """The same files as a table whose readers skip some columns."""
         kept = [field for field in self.schema if field.name not in columns]
@@ -125,8 +129,8 @@ class TableStore:
         number = self.commit_no + 1
         tables, changed_in = dict(self._tables), dict(self._changed_in)
         for name, staged in self.stage_all({**replace, **append}).items():
-            if name in append and name in tables:
-                staged = Written(tables[name].schema, tables[name].paths + staged.paths)
+            if name in append and name in self:
+                staged = self.written(name).plus(staged)
             tables[name], changed_in[name] = staged, number
         manifest = {
             "number": number,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from rungboard.sources import files
 from rungboard.sources.schemas import SCHEMAS, STORED_TABLES, check_schema
 from rungboard.sources.store import TableStore, Written
 
@@ -32,10 +33,19 @@ class Tables(TableStore):
         self, spark: SparkSession, folder: str | None = None, start_from: "Tables | None" = None
     ):
         super().__init__(spark, folder)
-        for name, schema in SCHEMAS.items():
-            if start_from is not None and name in STORED_TABLES:
-                self._tables.setdefault(name, start_from.written(name))
-            self._tables.setdefault(name, Written(schema, (f"{self.root}/{name}.parquet",)))
+        if start_from is not None and self.commit_no == 0:
+            shared = (name for name in STORED_TABLES if name in start_from)
+            self._tables = {name: start_from.written(name) for name in shared}
+
+    def __contains__(self, name: str) -> bool:
+        if super().__contains__(name):
+            return True
+        return name in SCHEMAS and files.exists(self.spark, self._plain_path(name))
+
+    def written(self, name: str) -> Written:
+        if name in SCHEMAS and name not in self._tables:
+            return Written(SCHEMAS[name], (self._plain_path(name),))
+        return super().written(name)
 
     def branch(self, folder: str | None = None) -> "Tables":
         """A state that starts from these tables and keeps its changes in another folder."""
@@ -61,6 +71,9 @@ class Tables(TableStore):
             rows = rows.selectExpr(*declared)
         return super().stage(name, rows)
 
+    def _plain_path(self, name: str) -> str:
+        return f"{self.root}/{name}.parquet"
+
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         writer = super()._writer(name, rows)
         return writer.partitionBy("version") if name == "ratings" else writer

@@ -30,10 +30,9 @@ class KeyedTable:
         """Stage rows in place of all rows with their keys; return the arguments to commit them."""
         revision = F.lit(store.commit_no + 1).cast("long")
         staged = store.stage(self.name, rows.withColumn(_REVISION, revision))
-        earlier = store.written(self.name).paths if self.name in store else ()
-        if len(earlier) < self.max_revisions:
+        if self.name not in store or len(store.written(self.name).paths) < self.max_revisions:
             return {"append": {self.name: staged}}
-        folded = self._current(store, Written(staged.schema, earlier + staged.paths))
+        folded = self._current(store, store.written(self.name).plus(staged))
         return {"replace": {self.name: folded}}
 
     def _current(self, store: TableStore, revisions: Written) -> DataFrame:

@@ -22,7 +22,11 @@ UPSET_GAP = 200
 
 
 def _first_reports(
-    batch: DataFrame, entries: DataFrame, out: TableStore, scratch: Scratch, eligibility: Eligibility
+    batch: DataFrame,
+    entries: DataFrame,
+    out: TableStore,
+    scratch: Scratch,
+    eligibility: Eligibility,
 ) -> tuple[DataFrame, DataFrame]:
     """The matches of each unknown tournament in the first export that has any, and those ids.
 

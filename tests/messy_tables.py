@@ -102,7 +102,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "stores": with_copies(
             [
-                {"store": store, "region": pick([None, "N", "S"]), "city": pick([None, "x", "y", "y"])}
+                {"store": store, "region": pick([None, *"NS"]), "city": pick([None, *"xyy"])}
                 for store in STORES[:-1]
             ]
         ),
@@ -135,5 +135,6 @@ def _export_lines(rng: random.Random, matches: list[dict]) -> list[dict]:
         first = ",".join(map(field, header) if file_name == "shuffled.csv" else header)
         body = [damage(",".join(field(row.get(name)) for name in header)) for row in rows]
         uploaded = day("2025-02-10") + timedelta(number)
-        lines += [{"export_date": uploaded, "file_name": file_name, "line": x} for x in [first, *body]]
+        for line in first, *body:
+            lines.append({"export_date": uploaded, "file_name": file_name, "line": line})
     return lines

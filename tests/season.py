@@ -58,3 +58,13 @@ HISTORY = [
     for version, ratings in _WEEKLY_RATINGS.items()
     for number, rating in enumerate(ratings, 1)
 ]
+
+# The ratings when November is one update after the summer, and nine games make a veteran.
+UPDATED = [
+    ("p2", 1439.504986),
+    ("p1", 1421.963973),
+    ("p3", 1413.987200),
+    ("p6", 1385.373977),
+    ("p5", 1380.095202),
+    ("p4", 1351.761651),
+]

@@ -37,7 +37,9 @@ def test_other_matches_or_constants_never_reuse_finished_weeks(spark, tmp_path):
         run_backfill(export, Tables(spark, tmp_path), replace(FIXED_K_RULE, k_factor=k))
         return max(row.rating for row in history(spark, tmp_path).collect())
 
-    assert [winner_rating(0, 40), winner_rating(1, 40), winner_rating(1, 20)] == [1420, 1415, 1407.5]
+    assert winner_rating(score_b=0, k=40) == 1420
+    assert winner_rating(score_b=1, k=40) == 1415
+    assert winner_rating(score_b=1, k=20) == 1407.5
 
 
 def test_a_self_match_counts_once_and_a_repeated_row_twice(spark, tmp_path):

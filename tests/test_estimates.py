@@ -3,15 +3,19 @@
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rungboard.jobs.summaries import update_rolling_players
-from rungboard.plans import exports, ratings, venues
+from rungboard.plans import exports, factions, ratings, venues
 from rungboard.reports.estimates import PERCENTILES, SKETCH_BITS, busiest_ids
+from rungboard.reports.factions import MIN_TOURNAMENTS
 from rungboard.sources.store import TableStore
 from tests.support import duck, tuples
 
+WEEK = timedelta(days=7)
+
 
 @pytest.fixture(params=["medium_folder", "messy_folder"])
 def folder(request) -> str:
@@ -45,7 +49,7 @@ def test_rolling_players(spark, folder):
     for store, played, player in entered.fetchall():
         weekly[store, played - timedelta(played.weekday())].add(player)
     members = {
-        (store, week): set().union(*(weekly.get((store, week - timedelta(7 * n)), ()) for n in range(13)))
+        (store, week): {p for n in range(13) for p in weekly.get((store, week - n * WEEK), ())}
         for store, week in weekly
         if store is not None
     }
@@ -63,7 +67,8 @@ def test_saved_sketches_stay_small_and_a_new_week_needs_only_its_own_entries(spa
     estimates = sorted(tuples(update_rolling_players(new, saved)))
     assert [row[-1] for row in estimates] == pytest.approx([200_000, 400_000], rel=0.03)
     assert sorted(tuples(update_rolling_players(new.repartition(3), saved))) == estimates
-    assert saved.read("weekly_players").agg(F.max(F.length("sketch"))).first()[0] <= 8 << SKETCH_BITS
+    largest = saved.read("weekly_players").agg(F.max(F.length("sketch"))).first()[0]
+    assert largest <= 8 << SKETCH_BITS
 
 
 def test_rating_percentiles(spark, folder):
@@ -97,8 +102,25 @@ def test_busiest_ids(spark, folder):
 def test_busiest_ids_among_more_ids_than_the_sketch_tracks(spark):
     export = spark.range(400_000).selectExpr(
         "IF(id % 3 = 0, 'bye', string(id)) AS player_a",
-        "CASE WHEN id < 4000 THEN 'in' WHEN id >= 396900 THEN 'out' ELSE string(-id) END AS player_b",
+        "IF(id < 4000, 'in', IF(id >= 396900, 'out', string(-id))) AS player_b",
         "string(NULL) AS store",
     )
     found = {row.id: row.occurrences for row in busiest_ids(export).collect()}
     assert found == pytest.approx({"bye": 133_334, "in": 4000}, abs=800)
+
+
+def test_score_intervals_agree_with_resampling_whole_tournaments(spark, medium_folder):
+    tournaments = duck(medium_folder, "league_sides").sql(
+        """SELECT faction, count(*) AS n, sum(earned) AS earned FROM league_sides
+           WHERE contested AND tournament_id IS NOT NULL GROUP BY faction, tournament_id"""
+    ).df()
+    rng = np.random.default_rng(6)
+    for row in factions.faction_score_intervals(spark, medium_folder).collect():
+        own = tournaments[tournaments.faction == row.faction]
+        if len(own) < MIN_TOURNAMENTS:
+            assert row.low is None and row.high is None
+            continue
+        times_drawn = rng.multinomial(len(own), np.full(len(own), 1 / len(own)), size=4000)
+        rates = (times_drawn @ own.earned) / (times_drawn @ own.n)
+        resampled = tuple(np.percentile(rates, [2.5, 97.5]))
+        assert (row.low, row.high) == pytest.approx(resampled, abs=0.5 * rates.std())

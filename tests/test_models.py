@@ -100,20 +100,23 @@ def test_the_lapse_model_ranks_leavers_first_and_scores_current_players(spark, m
     ).fetchall()
     assert_same_rows(backtest.drop("p_lapse"), [row for row in facts if row[1] > 0])
     scored = backtest.toPandas()
-    gaps = np.subtract.outer(*(scored.p_lapse[scored.lapsed == x].to_numpy() for x in (True, False)))
+    risks = scored.p_lapse.to_numpy()
+    gaps = np.subtract.outer(risks[scored.lapsed], risks[~scored.lapsed])
     assert (np.sign(gaps).mean() + 1) / 2 > 0.7
     assert scored.p_lapse.mean() == pytest.approx(scored.lapsed.mean(), abs=0.05)
 
     current = models.score_lapse_risk(entries, out).toPandas()
     assert sorted(current.player) == sorted(row[0] for row in facts)
-    assert current.p_lapse[current.idle_days > 91].mean() > current.p_lapse[current.idle_days < 7].max()
+    gone, regulars = current[current.idle_days > 91], current[current.idle_days < 7]
+    assert gone.p_lapse.mean() > regulars.p_lapse.max()
 
 
 def test_store_clusters_are_tight_and_repeatable(spark, spread_spark, medium_folder, tmp_path):
     clustered = factions.store_faction_clusters(spark, medium_folder, tmp_path)
     found = clustered.toPandas().set_index("store").sort_index()
     shares = duck(medium_folder, "faction_share_by_store").sql("FROM faction_share_by_store").df()
-    grid = shares.dropna(subset="store").fillna("").pivot(index="store", columns="faction", values="pct")
+    shares = shares.dropna(subset="store").fillna("")
+    grid = shares.pivot(index="store", columns="faction", values="pct")
     assert list(found.index) == list(grid.index) and set(found.cluster) == set(range(5))
 
     def distances(labels: np.ndarray) -> np.ndarray:
@@ -138,7 +141,7 @@ def test_store_clusters_are_tight_and_repeatable(spark, spread_spark, medium_fol
 @pytest.mark.parametrize("kinds", [1, 3, 5])
 def test_few_different_stores_each_get_a_cluster(spark, kinds):
     mixes = [0.0] * 40 + [1.0, 0.5, 0.501, 0.502][: kinds - 1]
-    rows = [(f"s{n}", f, abs(i - x)) for n, x in enumerate(mixes) for i, f in enumerate(["f", None])]
+    rows = [(f"s{n}", *share) for n, x in enumerate(mixes) for share in (("f", x), (None, 1 - x))]
     shares = frame(spark, "store string, faction string, pct double", [*rows, (None, "f", 1.0)])
     found = models.run_store_clusters(shares, TableStore(spark)).toPandas()
     assert len(found) == len(mixes) and found.cluster.nunique() == kinds

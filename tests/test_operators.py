@@ -26,7 +26,8 @@ def sliced_spark(spread_spark):
 def scores() -> list[tuple]:
     rng = random.Random(1)
     values = [None, -0.0, 0.0, 3.0, 7.5, *[5.0] * 6]
-    return [(n, rng.choice([None, "x", "hot", "hot", "hot"]), rng.choice(values)) for n in range(600)]
+    groups = [None, "x", "hot", "hot", "hot"]
+    return [(n, rng.choice(groups), rng.choice(values)) for n in range(600)]
 
 
 def test_null_keys_match_in_every_kind_of_lookup(spark):
@@ -50,7 +51,8 @@ def test_picking_rows_keeps_nulls_and_ties(spark):
     rows = frame(spark, "k int, v string, row_seq int, t int", [(1, "x", 5, 2), (1, None, 3, 2)])
     assert tuples(dedupe.first_per_key(rows, "k")) == [(1, None, 3, 2)]
     assert tuples(dedupe.first_per_key(rows, "k", "t, row_seq DESC")) == [(1, "x", 5, 2)]
-    assert tuples(dedupe.first_per_key(rows.withColumn("v", F.length("v")), "k")) == [(1, None, 3, 2)]
+    numeric = rows.withColumn("v", F.length("v"))
+    assert tuples(dedupe.first_per_key(numeric, "k")) == [(1, None, 3, 2)]
     assert_same_rows(dedupe.latest_with_ties(rows, "k", "t"), rows)
 
 
@@ -147,7 +149,8 @@ def test_split_is_exact_and_ignores_layout(sliced_spark, spark, scores):
 
 def test_folds_are_balanced_within_each_stratum(sliced_spark, scores):
     rows = frame(sliced_spark, "id int, g string, v double", scores)
-    sizes = Counter((row.g, row.fold) for row in sampling.stratified_folds(rows, "g", 5, 1).collect())
+    folded = sampling.stratified_folds(rows, "g", 5, 1)
+    sizes = Counter((row.g, row.fold) for row in folded.collect())
     for group in None, "x", "hot":
         own = [sizes[group, fold] for fold in range(5)]
         assert max(own) - min(own) <= 1

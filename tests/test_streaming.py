@@ -79,7 +79,8 @@ def test_new_results_are_neither_lost_nor_doubled(spark, messy_folder, tmp_path,
     out = TableStore(spark, tmp_path / "out")
     assert_matches_sql(out.read("new_results"), "stream_new_results", messy_folder)
     listed = "row_seq", "export_date", "tournament_id", "store", "reason"
-    assert_matches_sql(out.read("rejected_matches").select(*listed), "rejected_matches", messy_folder)
+    rejected = out.read("rejected_matches").select(*listed)
+    assert_matches_sql(rejected, "rejected_matches", messy_folder)
 
 
 def test_experience_counts_each_match_once(spark, small_folder, tmp_path, feed_with_a_crash):
@@ -99,7 +100,8 @@ def test_forecasts_keep_the_ratings_of_the_first_start(
 ):
     def start(inbox):
         ratings, out = Tables(spark, messy_folder).ratings, TableStore(spark, tmp_path / "out")
-        return matches.start_match_forecasts(inbox, ratings.limit(0) if out.commit_no else ratings, out)
+        offered = ratings.limit(0) if out.commit_no else ratings
+        return matches.start_match_forecasts(inbox, offered, out)
 
     feed_with_a_crash(start, pieces_in_any_order(messy_folder, "raw_matches"), after_commit=False)
     forecasts = TableStore(spark, tmp_path / "out").read("forecasts")
@@ -115,7 +117,8 @@ def test_the_ladder_resumes_in_the_middle_of_a_batch(spark, messy_folder, tmp_pa
 
     def catch_up() -> Tables:
         state = Tables(spark, messy_folder).branch(tmp_path / "state")
-        start_rating_updates(Inbox(tmp_path / "inbox"), state, tmp_path / "stream").awaitTermination()
+        stream = start_rating_updates(Inbox(tmp_path / "inbox"), state, tmp_path / "stream")
+        stream.awaitTermination()
         return state
 
     for export in exports_in_order(messy_folder):

@@ -46,7 +46,8 @@ def test_order_free_ratings_solve_their_equations(spark, folder):
 def test_order_free_ratings_with_a_rivalry_and_a_player_who_always_loses(spark, tmp_path):
     rivalry = [match(f"T{n}", "x", "y", 2, 3 * (n % 3 == 0)) for n in range(5000)]
     losses = [match(f"T{n}", f"p{n % 300}", "loser") for n in range(5000)]
-    assert_order_free(spark, write_tables(tmp_path, results=[*rivalry, *losses, match("T", "p1", "x")]))
+    results = [*rivalry, *losses, match("T", "p1", "x")]
+    assert_order_free(spark, write_tables(tmp_path, results=results))
 
 
 def test_the_fitted_scale_has_the_least_loss(spark, medium_folder):
@@ -58,7 +59,8 @@ def test_the_fitted_scale_has_the_least_loss(spark, medium_folder):
 
     fit = strengths.fit_rating_scale(rated_league_play(spark, medium_folder)).first()
     assert fit.matches == len(rated)
-    assert (fit.fitted_loss, fit.current_loss) == pytest.approx((loss(fit.scale), loss(SCALE)), 1e-12)
+    assert fit.fitted_loss == pytest.approx(loss(fit.scale), 1e-12)
+    assert fit.current_loss == pytest.approx(loss(SCALE), 1e-12)
     assert loss(fit.scale) < min(loss(fit.scale * 0.99999), loss(fit.scale * 1.00001))
 
 

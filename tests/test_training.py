@@ -65,17 +65,19 @@ def test_lookups_that_match_several_rows_are_reported_or_stop_a_strict_run(spark
         training.run_training_rows(Tables(spark, folder), out, strict=True)
     assert not (tmp_path / "out").exists()
     training.run_training_rows(Tables(spark, folder), out)
-    assert_same_rows(out.read("training_rows").select("player", "rating"), [("x", 0.0), ("y", None)])
+    rated = out.read("training_rows").select("player", "rating")
+    assert_same_rows(rated, [("x", 0.0), ("y", None)])
     conflicts = [("entry", "T", "y", None, 2), ("rating", None, "x", december, 2)]
     assert_same_rows(out.read("lookup_conflicts"), conflicts)
 
 
 def test_the_split_divides_the_distinct_rows_exactly(spread_spark, messy_folder, tmp_path):
-    training.run_training_rows(Tables(spread_spark, messy_folder), TableStore(spread_spark, tmp_path))
+    state = Tables(spread_spark, messy_folder)
+    training.run_training_rows(state, TableStore(spread_spark, tmp_path))
     store = TableStore(spread_spark, tmp_path)
     training.run_split(store)
     rows = training.read_split(store).collect()
-    distinct = duck(messy_folder, "build_training_rows").sql("SELECT DISTINCT * FROM build_training_rows")
+    distinct = duck(messy_folder, "build_training_rows").view("build_training_rows").distinct()
     assert_same_rows([row[:-2] for row in rows], distinct.fetchall())
     assert all((row.fold is None) == (row.split == "test") for row in rows)
     sizes = Counter((row.target, row.fold) for row in rows)

@@ -13,21 +13,12 @@ from rungboard.sources import files
 from rungboard.sources.schemas import STATE_TABLES
 from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
-from tests.season import RUN_DATE, SEASON, SUMMER, match
+from tests.season import RUN_DATE, SEASON, SUMMER, UPDATED, match
 from tests.support import Stop, assert_same_rows, day, stop_at_call, table, tuples, write_tables
 
 # With nine games as the threshold, p1 and p2 are seasoned after the summer.
 RULE = replace(UPDATE_RULE, seasoned_games=9)
 
-UPDATED = [
-    ("p2", 1439.504986),
-    ("p1", 1421.963973),
-    ("p3", 1413.987200),
-    ("p6", 1385.373977),
-    ("p5", 1380.095202),
-    ("p4", 1351.761651),
-]
-
 NEXT_DAY = RUN_DATE + timedelta(1)
 
 
@@ -86,7 +77,8 @@ def test_saved_experience_is_not_trusted_after_results_change(spark, summer):
     state = summer.branch()
     update.run_update(table(spark, "raw_matches", SEASON), state, RUN_DATE, RULE)
     update.run_upsert(table(spark, "raw_matches", [match("T241118", "x", "y", 20, 0)]), state)
-    update.run_update(table(spark, "raw_matches", [match("T241119", "x", "z")]), state, NEXT_DAY, RULE)
+    export = table(spark, "raw_matches", [match("T241119", "x", "z")])
+    update.run_update(export, state, NEXT_DAY, RULE)
     newcomers = snapshot_at(state.ratings).where("player IN ('x', 'y', 'z')")
     assert_same_rows(newcomers, [("x", 1410.0), ("z", 1380.0)])
 
