@@ -44,7 +44,7 @@ _ELIGIBILITY = "--final-status", "--excluded-games"
 _HEADERS = "--spanish-headers", "--header"
 
 _ARGUMENTS = {
-    "csv": {"help": "folder of uploaded .csv files"},
+    "csv": {"help": "folder of .csv files"},
     "export": {"help": "folder that holds a raw_matches table, as `ingest` writes it"},
     "inbox": {"help": "folder into which raw_matches Parquet files arrive"},
     "state": {"help": "folder of the ladder's tables"},
@@ -98,6 +98,11 @@ def _ingest(spark: SparkSession, args: Args) -> None:
     ingest.run_ingest(spark, args.csv, args.out, _header_names(args))
 
 
+def _import_sheets(spark: SparkSession, args: Args) -> None:
+    """Load stored tables from spreadsheet tabs saved as <table>.csv."""
+    print("imported", *ingest.import_sheets(args.csv, Tables(spark, args.state)))
+
+
 def _seed(spark: SparkSession, args: Args) -> None:
     """Give every registered player the initial rating."""
     state, initial = Tables(spark, args.state), _overridden(FIXED_K_RULE, args).initial
@@ -186,6 +191,7 @@ def _query(spark: SparkSession, args: Args) -> None:
 _COMMANDS = {
     "run": (_run, "csv", "state", "boards", "--run-date", *_HEADERS, *_RULE, *_ELIGIBILITY),
     "ingest": (_ingest, "csv", "out", *_HEADERS),
+    "import-sheets": (_import_sheets, "csv", "state"),
     "seed": (_seed, "state", "--version", "--initial"),
     "backfill": (_backfill, "export", "state", "--by-experience", *_RULE, *_ELIGIBILITY),
     "update": (_update, "export", "state", "--run-date", "--strict", *_RULE, *_ELIGIBILITY),

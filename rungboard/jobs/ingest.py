@@ -1,15 +1,18 @@
-"""Turning uploaded CSV files into a typed table."""
+"""Turning CSV files into typed tables."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rungboard.sources import files
+from rungboard.sources.csv_tables import read_sheet
 from rungboard.sources.exports import (
     broken_lines,
     read_export_lines,
     split_export_lines,
     typed_matches,
 )
+from rungboard.sources.schemas import STORED_TABLES
 from rungboard.sources.tables import Tables
 
 
@@ -32,3 +35,16 @@ def ingest_lines(
     outputs = {"raw_matches": typed_matches(split), "broken_lines": broken_lines(split)}
     upload.commit(replace=outputs)
     return upload
+
+
+def import_sheets(csv_folder: str, state: Tables) -> list[str]:
+    """Replace together the stored tables that a folder has as `<table>.csv`; return their names.
+
+    This moves a ladder out of a spreadsheet, and refreshes tables that are still kept by hand.
+    """
+    paths = {name: f"{csv_folder}/{name}.csv" for name in STORED_TABLES}
+    names = [name for name, path in paths.items() if files.exists(state.spark, path)]
+    if not names:
+        raise FileNotFoundError(f"{csv_folder} has no .csv file named after a stored table")
+    state.commit(replace={name: read_sheet(state.spark, paths[name], name) for name in names})
+    return names

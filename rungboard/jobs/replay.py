@@ -70,7 +70,7 @@ def fold_weeks(
     """
     spark = matches.sparkSession
     with Scratch(spark) as scratch:
-        by_week = scratch.keep(matches, "week")
+        by_week = scratch.keep(matches.hint("rebalance", "week"), "week")
         versions, fingerprint = _versions_and_fingerprint(by_week, settings)
         earlier_runs = store.run_folder("ratings", f"{fingerprint}-*")
         finished = {

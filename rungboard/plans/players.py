@@ -35,6 +35,11 @@ def entry_rating_changes(spark: SparkSession, folder: str) -> DataFrame:
     return players.entry_rating_changes(tables.entries, tables.ratings)
 
 
+def last_played(spark: SparkSession, folder: str) -> DataFrame:
+    """When each player last played, and whether that still keeps them on the active list."""
+    return activity.last_played(Tables(spark, folder).entries)
+
+
 def player_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's newcomers still play in later months."""
     return activity.player_retention(Tables(spark, folder).entries)

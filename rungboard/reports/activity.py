@@ -4,11 +4,13 @@ Entries are first reduced to one per player and week or month, so the calendar b
 done per player.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rungboard.config import MAX_IDLE_DAYS
-from rungboard.functions.dates import date_literal, month_start, week_start
+from rungboard.functions.dates import date_literal, is_active, month_start, week_start
 from rungboard.operators.calendar import date_bounds, last_date
 from rungboard.operators.joins import append_rows
 from rungboard.operators.sides import exclude_byes
@@ -19,6 +21,19 @@ def attendance(entries: DataFrame) -> DataFrame:
     return exclude_byes(entries).where("event_date IS NOT NULL")
 
 
+def last_played(
+    entries: DataFrame, as_of: date | None = None, max_idle_days: int = MAX_IDLE_DAYS
+) -> DataFrame:
+    """Each player's last day of play and idle time, by default as of the last day with play."""
+    played = attendance(entries)
+    as_of, last = as_of or last_date(played, "event_date"), F.max("event_date")
+    return played.groupBy("player").agg(
+        last.alias("last_played"),
+        F.datediff(date_literal(as_of), last).alias("idle_days"),
+        is_active(last, as_of, max_idle_days).alias("is_active"),
+    )
+
+
 def player_retention(entries: DataFrame) -> DataFrame:
     """For each month's newcomers, how many play in that and in every later month."""
     played = attendance(entries)

@@ -1,8 +1,11 @@
 """Tables as headed CSV files, for people and other tools."""
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from rungboard.functions.csv_fields import NULL_TOKEN
+from rungboard.sources.file_order import with_row_seq
+from rungboard.sources.schemas import SCHEMAS
 from rungboard.sources.store import TableStore
 
 _DIALECT = {
@@ -13,10 +16,25 @@ _DIALECT = {
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "lineSep": "\n",
 }
 
 
+def _strict_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.format("csv").options(**_DIALECT, multiLine=True, mode="FAILFAST")
+
+
+def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A stored table that was kept in a spreadsheet and saved as CSV.
+
+    Columns are taken by position, whatever the header calls them, and `row_seq` follows the file.
+    Empty cells and 'NA' are null; a cell of the wrong type fails the read.
+    """
+    declared = SCHEMAS[name]
+    columns = StructType([field for field in declared if field.name != "row_seq"])
+    sheet = _strict_reader(spark).schema(columns).load(str(path))
+    return with_row_seq(sheet) if "row_seq" in declared.names else sheet
+
+
 class CsvTables(TableStore):
     """A `TableStore` of CSV files, which are read back with the schema they were written with.
 
@@ -25,7 +43,7 @@ class CsvTables(TableStore):
     """
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("csv").options(**_DIALECT, multiLine=True, mode="FAILFAST")
+        return _strict_reader(self.spark)
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("csv").options(**_DIALECT)
+        return rows.write.format("csv").options(**_DIALECT, lineSep="\n")

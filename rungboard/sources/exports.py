@@ -14,9 +14,8 @@ from rungboard.functions.dates import tournament_date
 from rungboard.functions.evaluation import computed_once
 from rungboard.operators.dedupe import first_per_key
 from rungboard.operators.joins import lookup
-from rungboard.operators.ranking import with_total_before
+from rungboard.sources.file_order import with_row_seq
 from rungboard.sources.schemas import INT, MATCH_FIELDS
-from rungboard.sources.scratch import materialize
 
 # The headers of a Spanish-language export, and the columns that they stand for.
 SPANISH_HEADERS = {
@@ -47,22 +46,9 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     text = spark.read.option("pathGlobFilter", "*.csv").text(str(folder))
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     modified_on = F.to_date("_metadata.file_modification_time")
-    # The ids count up within a block, and must be the same in both passes below.
-    lines = materialize(
-        text.select(
-            F.monotonically_increasing_id().alias("id"),
-            F.coalesce(tournament_date(file_name), modified_on).alias("export_date"),
-            file_name.alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
-        )
-    )
-    block = ["file_name", "block"]
-    blocks = lines.groupBy(block).agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
-    blocks = with_total_before(blocks, "lines_before", "lines", block)
-    return lookup(lines, blocks, block).selectExpr(
-        "lines_before + id - first_id AS row_seq", "export_date", "file_name", "line"
-    )
+    export_date = F.coalesce(tournament_date(file_name), modified_on)
+    described = {"export_date": export_date, "file_name": file_name, "line": F.col("value")}
+    return with_row_seq(text.withColumns(described).drop("value"))
 
 
 def split_export_lines(

@@ -3,7 +3,9 @@
 import csv
 from pathlib import Path
 
-from rungboard.jobs.ingest import run_ingest
+import pytest
+
+from rungboard.jobs.ingest import import_sheets, run_ingest
 from rungboard.jobs.publish import export_csv
 from rungboard.sources.csv_tables import CsvTables
 from rungboard.sources.exports import SPANISH_HEADERS, read_export_lines, read_match_export
@@ -81,3 +83,21 @@ def test_a_second_export_replaces_the_first_at_full_precision(spark, tmp_path):
         export_csv(state, CsvTables(spark, tmp_path / "csv"))
     found = tuples(CsvTables(spark, tmp_path / "csv").read("ratings"))
     assert found == [(day("2024-08-01"), "007", 1400.1234567890124)]
+
+
+def test_spreadsheet_tabs_are_imported_by_position_and_in_order(spark, tmp_path):
+    sheets = {
+        "players": 'id,nombre,equipo\r\n007,"Ana\nMaría",NA\r\n007,Ana,\r\n',
+        "ratings": "fecha,id,puntos\n2024-08-01,007,1400.5\n2024-08-01,007,\n",
+    }
+    for name, content in sheets.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    state = Tables(spark, tmp_path / "state")
+    assert import_sheets(tmp_path, state) == ["players", "ratings"]
+    assert_same_rows(state.players, [(0, "007", "Ana\nMaría", None), (1, "007", "Ana", None)])
+    assert_same_rows(state.ratings.drop("version"), [(0, "007", 1400.5), (1, "007", None)])
+
+    (tmp_path / "ledger.csv").write_text("id,fecha\nT1,yesterday\n")
+    with pytest.raises(Exception, match="ledger.csv"):
+        import_sheets(tmp_path, state)
+    assert Tables(spark, tmp_path / "state").commit_no == 1
