@@ -43,11 +43,6 @@ def league_matches(results: DataFrame, entries: DataFrame) -> DataFrame:
     return matches
 
 
-def league_sides(results: DataFrame, entries: DataFrame) -> DataFrame:
-    """Both sides of every league match."""
-    return unpivot_sides(league_matches(results, entries))
-
-
 def attach_store(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the `region` and `city` of each row's store."""
     return lookup(rows, store_directory(stores), "store")
