@@ -64,11 +64,11 @@ def run_split(store: TableStore, plan: SplitPlan = DEFAULT_SPLIT) -> None:
     """Divide the distinct saved `training_rows`, by outcome, into `train` with folds and `test`."""
     rows = store.read("training_rows").distinct()
     with Scratch(store.spark) as scratch:
-        split = stratified_split(rows, "target", plan.train_proportion, plan.split_seed)
-        split = scratch.keep(split, "split")
-        train = split.where("split = 'train'")
-        train = stratified_folds(train, "target", plan.folds, plan.fold_seed)
-        store.commit(replace={"train": train, "test": split.where("split = 'test'")})
+        drawn = stratified_split(rows, "target", plan.train_proportion, plan.split_seed)
+        split = scratch.keep(drawn)
+        train, test = split.where("split = 'train'"), split.where("split = 'test'")
+        folded = stratified_folds(train, "target", plan.folds, plan.fold_seed)
+        store.commit(replace={"train": folded, "test": test})
 
 
 def read_split(store: TableStore) -> DataFrame:

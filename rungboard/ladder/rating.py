@@ -24,7 +24,7 @@ from rungboard.functions.rating import (
     side_a_surplus,
 )
 from rungboard.ladder.history import newest_ratings, snapshot_at
-from rungboard.operators.joins import absent_from, lookup, present_in
+from rungboard.operators.joins import absent_from, append_rows, lookup, present_in
 from rungboard.operators.sides import (
     SIDES,
     attach_players,
@@ -95,7 +95,7 @@ class PeriodRater:
         moved = rating_or_initial(opened, rule) + k_factor(F.sum("games"), rule) * F.sum("surplus")
         self._closing = [
             F.coalesce(moved, opened).alias("rating"),
-            F.expr("sum(games + new_games) AS games"),
+            F.expr("sum(coalesce(games, new_games, 0)) AS games"),
             F.expr("bool_or(listed) AS listed"),
         ]
 
@@ -120,23 +120,17 @@ class PeriodRater:
 
         Args:
             matches: The period's matches, with both players and scores.
-            opening: One `rating` per `player`; newcomers may be absent. If it has `games` too, as
-                the result of this method does, they count as experience.
-            experience: Earlier `games` per `player`, also of players who have no rating.
+            opening: One `rating` per `player`; newcomers may be absent.
+            experience: Earlier `games` per `player`, also of players who have no rating. Without
+                it, `opening` must hold the `games`, as the result of this method does.
         """
-
-        def terms(rows: DataFrame, *values: str) -> DataFrame:
-            names = "rating", "games", "surplus", "new_games", "listed"
-            return rows.selectExpr(*self._by, "player", *map("{} AS {}".format, values, names))
-
+        keys = *self._by, "player"
         # One aggregation over all inputs replaces the outer joins between them.
-        games = "games" if "games" in opening.columns else "0L"
-        rows = terms(opening, "rating", games, "NULL", "0L", "true").union(
-            terms(self.surpluses(matches, opening), "NULL", "0L", "surplus", "new_games", "true")
-        )
+        terms = append_rows(opening, self.surpluses(matches, opening))
+        terms = terms.selectExpr("*", "true AS listed")
         if experience is not None:
-            rows = rows.union(terms(experience, "NULL", "games", "NULL", "0L", "false"))
-        return rows.groupBy(*self._by, "player").agg(*self._closing).where("listed").drop("listed")
+            terms = append_rows(terms, experience)
+        return terms.groupBy(*keys).agg(*self._closing).where("listed").drop("listed")
 
 
 def match_rating_changes(

@@ -63,26 +63,36 @@ def traced_match_features(
     A side's rating is the last reliable one up to the day of play, or failing that the first from
     that day on. Either may already reflect the match; `pre_match_features` never does.
     """
-    history = reliable_ratings(ratings).groupBy("player", "version")
-    history = history.agg(F.expr("min_by(rating, row_seq) AS rating"), F.expr("count(*) AS copies"))
+    history = (
+        reliable_ratings(ratings)
+        .groupBy("player", "version")
+        .agg(F.min_by("rating", "row_seq").alias("rating"), F.count("*").alias("copies"))
+    )
     matches, day = league_matches(results, entries), F.col("event_date")
-    lookups = []
     for side in SIDES:
-        player, found = f"player_{side}", f"found_{side}"
-        own_history = for_side(history, side, "player")
-        matches = asof_with_fallback(matches, own_history, player, day, "version", found, "rating")
-        matches = matches.withColumn(f"rating_{side}", F.col(f"{found}.rating"))
-        lookups.append(_lookup_trace("entry", "tournament_id", player, "NULL", f"copies_{side}"))
-        for row in f"{found}.backward", f"{found}.forward":
-            version, copies = f"{row}.version", f"{row}.copies"
-            lookups.append(_lookup_trace("rating", "NULL", player, version, copies))
-    conflicts = F.expr(f"array_compact(array({', '.join(lookups)}))")
-    return attach_store(matches, stores).select(*FEATURE_COLUMNS, conflicts.alias("conflicts"))
-
-
-def _lookup_trace(kind: str, tournament_id: str, player: str, version: str, copies: str) -> str:
-    return f"""IF({copies} > 1, struct('{kind}' AS lookup, string({tournament_id}) AS tournament_id,
-        {player} AS player, date({version}) AS version, {copies} AS copies), NULL)"""
+        own_history, player = for_side(history, side, "player"), f"player_{side}"
+        found = asof_with_fallback(matches, own_history, player, day, "version", "found", "rating")
+        matches = found.selectExpr(
+            "* EXCEPT (found)",
+            f"found.rating AS rating_{side}",
+            f"{_conflicts_of(side)} AS conflicts_{side}",
+        )
+    conflicts = "array_compact(concat(conflicts_a, conflicts_b)) AS conflicts"
+    return attach_store(matches, stores).selectExpr(*FEATURE_COLUMNS, conflicts)
+
+
+def _conflicts_of(side: str) -> str:
+    """SQL for a side's three lookups: the key of each that matched several rows, else null."""
+    lookups = [("entry", "tournament_id", "date(NULL)", f"copies_{side}")] + [
+        ("rating", "string(NULL)", f"found.{way}.version", f"found.{way}.copies")
+        for way in ("backward", "forward")
+    ]
+    keys = (
+        f"""IF({copies} > 1, struct('{kind}' AS lookup, {tournament} AS tournament_id,
+               player_{side} AS player, {version} AS version, {copies} AS copies), NULL)"""
+        for kind, tournament, version, copies in lookups
+    )
+    return f"array({', '.join(keys)})"
 
 
 def lookup_conflicts(traced: DataFrame) -> DataFrame:

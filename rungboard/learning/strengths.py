@@ -187,12 +187,12 @@ def _newton_bonuses(contests: DataFrame, names: list[str], scale: float) -> Colu
         bonus_of = as_map()
         bonus_a, bonus_b = bonus_of[F.col("player_a")], bonus_of[F.col("player_b")]
         chance = expected_score(F.col("lead") + bonus_a, bonus_b, scale)
-        pairs = contests.withColumn("chance", chance).groupBy("player_a", "player_b")
-        pairs = pairs.agg(
+        forecast = contests.where("player_a <> player_b").withColumn("chance", chance)
+        pairs = forecast.groupBy("player_a", "player_b").agg(
             F.expr("sum(earned - stake * chance)"), F.expr("sum(stake * chance * (1 - chance))")
         )
         pull, hessian = -bonuses, np.eye(len(names))
-        for name_a, name_b, surplus, variance in pairs.where("player_a <> player_b").collect():
+        for name_a, name_b, surplus, variance in pairs.collect():
             ends = [index[name_a], index[name_b]]
             pull[ends] += surplus, -surplus
             stiffness = variance * log_odds_per_point(scale)

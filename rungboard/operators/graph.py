@@ -126,6 +126,6 @@ def neighbourhood_sizes(edges: DataFrame, hops: int, sketch_bits: int = 11) -> D
     for _ in range(hops - 1):
         balls = materialize(balls)
         sent = lookup(arcs, balls, "player").selectExpr("opponent AS player", "ball")
-        balls = append_rows(balls, sent).groupBy("player")
-        balls = balls.agg(F.max("degree").alias("degree"), F.hll_union_agg("ball").alias("ball"))
+        grown = F.max("degree").alias("degree"), F.hll_union_agg("ball").alias("ball")
+        balls = append_rows(balls, sent).groupBy("player").agg(*grown)
     return balls.select("player", "degree", F.hll_sketch_estimate("ball").alias("reach"))

@@ -64,7 +64,7 @@ def stream_weekly_faction_counts(
     """Keep live weekly counts of faction play and wins, despite late and re-sent matches."""
     store = TableStore(spark, out)
     live_tables.start_faction_counts(_inbox(folder), store).awaitTermination()
-    return live_tables.FACTION_COUNTS.read(store)
+    return store.read("faction_counts")
 
 
 def stream_report_delays(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

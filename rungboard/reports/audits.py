@@ -46,9 +46,13 @@ def export_quality(
         )
     )
     # All but the first report of a result are repeats, so it is enough to count the first ones.
-    firsts = export.where(clean).groupBy(RESULT_COLUMNS)
-    firsts = firsts.agg(F.min("export_date").alias("export_date"))
-    firsts = firsts.groupBy("export_date").agg(F.count("*").alias("firsts"))
+    firsts = (
+        export.where(clean)
+        .groupBy(RESULT_COLUMNS)
+        .agg(F.min("export_date").alias("export_date"))
+        .groupBy("export_date")
+        .agg(F.count("*").alias("firsts"))
+    )
     repeated = F.expr("clean_rows - coalesce(firsts, 0)")
     report = lookup(counts, firsts, "export_date")
     return report.withColumn("repeated_rows", repeated).drop("firsts")
@@ -66,13 +70,12 @@ def double_booked_players(clean: DataFrame) -> DataFrame:
 
 def name_conflicts(clean: DataFrame, players: DataFrame) -> DataFrame:
     """Every spelling of the ids that an export names in several ways."""
-    spellings = (
+    spellings = materialize(
         unpivot_sides(clean)
         .where("name IS NOT NULL")
         .groupBy("player", "name")
         .agg(F.count("*").alias("uses"), F.min("row_seq").alias("first_row_seq"))
     )
-    spellings = materialize(spellings)
     registered = register(players).selectExpr("player", "name AS registered")
     disputed = spellings.groupBy("player").count().where("count > 1")
     disputed = disputed.join(registered, "player", "left")

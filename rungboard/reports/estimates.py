@@ -59,8 +59,8 @@ def rolling_players(sketches: DataFrame, weeks: int = 13) -> DataFrame:
 def rating_percentiles(ratings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The rating cut-offs of each version, right to within `rank_error` of its players."""
     fractions = [percentile / 100 for percentile in PERCENTILES]
-    versions = real_ratings(ratings).groupBy("version")
-    versions = versions.agg(
+    history = real_ratings(ratings)
+    versions = history.groupBy("version").agg(
         F.count("*").alias("players"),
         F.percentile_approx("rating", fractions, math.ceil(1 / rank_error)).alias("cut_offs"),
     )

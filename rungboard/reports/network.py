@@ -17,8 +17,8 @@ def player_pools(results: DataFrame) -> DataFrame:
 
 def win_graph_rank(results: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over one link from loser to winner per match."""
-    links = unpivot_sides(contested(results).distinct()).groupBy("player", "opponent")
-    links = links.agg(F.expr("count_if(score < opponent_score) AS weight"))
+    losses = F.expr("count_if(score < opponent_score) AS weight")
+    links = unpivot_sides(contested(results).distinct()).groupBy("player", "opponent").agg(losses)
     return graph.page_rank(links, passes, damping)
 
 
@@ -37,8 +37,8 @@ def play_communities(results: DataFrame) -> DataFrame:
     pairs = "player AS player_a", "opponent AS player_b", "matches AS weight"
     edges = materialize(head_to_head(results).selectExpr(*pairs))
     labels = graph.propagate_labels(edges)
-    play = unpivot_sides(attach_players(edges, labels)).groupBy("player")
-    play = play.agg(
+    meetings = unpivot_sides(attach_players(edges, labels))
+    play = meetings.groupBy("player").agg(
         F.sum("weight").alias("matches"),
         F.expr("sum(IF(label = opponent_label, weight, 0)) / sum(weight) AS inside_share"),
     )

@@ -76,10 +76,10 @@ def player_careers(results: DataFrame, entries: DataFrame, ratings: DataFrame) -
     records = by_faction.groupBy("player").agg(
         *totals, *span, F.expr(f"min_by(faction, {most_played}) AS main_faction")
     )
-    reach = unpivot_sides(opponent_pairs(results)).groupBy("player")
-    reach = reach.agg(F.count("*").alias("opponents"))
-    peaks = rating_history(ratings).where("rating IS NOT NULL").groupBy("player")
-    peaks = peaks.agg(
+    meetings = unpivot_sides(opponent_pairs(results))
+    reach = meetings.groupBy("player").agg(F.count("*").alias("opponents"))
+    history = rating_history(ratings).where("rating IS NOT NULL")
+    peaks = history.groupBy("player").agg(
         F.max("rating").alias("peak_rating"),
         F.expr("min_by(version, struct(-rating, version)) AS peak_version"),
     )
@@ -109,9 +109,11 @@ def win_streaks(results: DataFrame, entries: DataFrame) -> DataFrame:
     """
     when = ["event_date", "tournament_id", "round_no"]
     order = [*when, "opponent", "games_for", "games_against"]
-    history = match_history(contested(results), entries).select("player", *order)
-    history = history.dropna(subset=when)
-    history = history.withColumn("setback", F.expr("int(games_for <= games_against)"))
+    history = (
+        match_history(contested(results), entries)
+        .dropna(subset=when)
+        .selectExpr("player", *order, "int(games_for <= games_against) AS setback")
+    )
     numbered = with_total_before(history, "streak", "setback", order, ["player"])
     streaks = numbered.groupBy("player", "streak").agg(
         F.expr("count_if(setback = 0) AS length"),

@@ -16,6 +16,7 @@ from rungboard.operators.dedupe import first_per_key
 from rungboard.operators.joins import lookup
 from rungboard.sources.file_order import with_row_seq
 from rungboard.sources.schemas import INT, MATCH_FIELDS
+from rungboard.sources.scratch import materialize
 
 # The headers of a Spanish-language export, and the columns that they stand for.
 SPANISH_HEADERS = {
@@ -58,6 +59,22 @@ def split_export_lines(
 
     `header_names` maps the names in the files to column names, where they differ.
     """
+    layouts = materialize(_file_layouts(lines, header_names))
+    line_fault = (
+        F.when(F.col("line") == "", "empty_line")
+        .when(F.col("fields").isNull(), "broken_quoting")
+        .when(F.array_size("fields") != F.col("width"), "wrong_field_count")
+    )
+    return (
+        lookup(lines, layouts, "file_name")
+        .where("row_seq <> header_seq OR header_fault IS NOT NULL")
+        .withColumn("fields", computed_once(split_fields(F.col("line"))))
+        .withColumn("reason", F.coalesce("header_fault", line_fault))
+    )
+
+
+def _file_layouts(lines: DataFrame, header_names: Mapping[str, str] | None) -> DataFrame:
+    """Per file, its header's number of fields, and where among them each match column is."""
     headers = first_per_key(lines.select("file_name", "row_seq", "line"), "file_name")
     names = F.transform(split_fields(F.col("line")), field_text)
     if header_names:
@@ -65,27 +82,14 @@ def split_export_lines(
         names = F.transform(names, lambda name: F.coalesce(F.try_element_at(renames, name), name))
     wanted = F.lit(list(MATCH_FIELDS))
     places = F.transform(wanted, lambda name: F.array_position("names", name) - 1)
-    header_fault = F.when(F.col("line") == "", "empty_header").when(
-        F.col("names").isNull(), "broken_header"
-    )
-    headers = headers.withColumn("names", names).select(
+    fault = F.when(F.col("line") == "", "empty_header").when(F.isnull("names"), "broken_header")
+    return headers.withColumn("names", names).select(
         "file_name",
         F.col("row_seq").alias("header_seq"),
-        header_fault.alias("header_fault"),
+        fault.alias("header_fault"),
         F.array_size("names").alias("width"),
         places.cast("array<int>").alias("places"),
     )
-    line_fault = (
-        F.when(F.col("line") == "", "empty_line")
-        .when(F.col("fields").isNull(), "broken_quoting")
-        .when(F.array_size("fields") != F.col("width"), "wrong_field_count")
-    )
-    return (
-        lookup(lines, headers, "file_name")
-        .where("row_seq <> header_seq OR header_fault IS NOT NULL")
-        .withColumn("fields", computed_once(split_fields(F.col("line"))))
-        .withColumn("reason", F.coalesce("header_fault", line_fault))
-    )
 
 
 def typed_matches(split_lines: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ from rungboard.streaming.inbox import Inbox
 from rungboard.streaming.keyed_table import KeyedTable
 
 PLAYER_REGISTRY = KeyedTable("player_registry", ("player",))
-FACTION_COUNTS = KeyedTable("faction_counts", ("week", "faction"))
 REPORT_DELAYS = KeyedTable("report_delays", ("tournament_id",))
 ACTIVITY_SPELLS = KeyedTable("activity_spells", ("player",))
 
@@ -29,6 +28,17 @@ def _follow(inbox: Inbox, totals: DataFrame, table: KeyedTable, out: TableStore)
     return inbox.feed(totals, out, partial(table.upsert, out), "update")
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first brings it. Needs update mode.
+
+    `dropDuplicates` would shuffle all copies of a row to one task; an aggregation merges them where
+    they are read. A stream's current time is that of its batch, also when the batch is run again.
+    """
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    seen = stamped.groupBy(rows.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _new"))
+    return seen.where("_new").drop("_new")
+
+
 def start_player_registry(
     inbox: Inbox, out: TableStore, eligibility: Eligibility = RATED_PLAY
 ) -> StreamingQuery:
@@ -47,12 +57,23 @@ def start_player_registry(
 def start_faction_counts(
     inbox: Inbox, out: TableStore, eligibility: Eligibility = RATED_PLAY
 ) -> StreamingQuery:
-    """Keep `FACTION_COUNTS`: sides, wins and draws by week of play. Re-sent matches count once."""
+    """Keep `faction_counts`: sides, wins and draws by week of play. Re-sent matches count once.
+
+    The table has only one row per week and faction, so each batch writes it anew.
+    """
     clean = clean_matches(inbox.read(out.spark, "raw_matches"), eligibility)
     matches = contested(clean).select("week", *RESULT_COLUMNS, "faction_a", "faction_b")
-    counts = unpivot_sides(matches.dropDuplicates()).groupBy("week", "faction")
-    counts = counts.agg(F.count("*").alias("sides"), *record_counts()).drop("losses")
-    return _follow(inbox, counts, FACTION_COUNTS, out)
+    cell, counters = ["week", "faction"], ["sides", "wins", "draws"]
+
+    def changes(batch: DataFrame) -> dict:
+        sides = unpivot_sides(batch).groupBy(cell)
+        counts = sides.agg(F.count("*").alias("sides"), *record_counts()).select(*cell, *counters)
+        if "faction_counts" in out:
+            sums = (F.sum(name).alias(name) for name in counters)
+            counts = out.read("faction_counts").unionByName(counts).groupBy(cell).agg(*sums)
+        return {"replace": {"faction_counts": counts}}
+
+    return inbox.feed(first_arrivals(matches), out, changes, "update")
 
 
 def start_report_delays(inbox: Inbox, out: TableStore) -> StreamingQuery:
@@ -96,7 +117,7 @@ def start_activity_spells(
                 spells = spells.unionByName(present_in(ACTIVITY_SPELLS.read(out), spells, "player"))
             return ACTIVITY_SPELLS.upsert(out, merge_spells(spells, max_idle_days))
 
-    return inbox.feed(entries.dropDuplicates(), out, changes)
+    return inbox.feed(first_arrivals(entries), out, changes, "update")
 
 
 def merge_spells(spells: DataFrame, max_idle_days: int) -> DataFrame:

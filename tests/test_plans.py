@@ -54,7 +54,7 @@ def test_one_version_is_read_without_the_others(spark, small_folder, capsys):
 
 
 def _rate(matches: DataFrame) -> DataFrame:
-    opening = matches.selectExpr("player_a AS player", "1400D AS rating").distinct()
+    opening = matches.selectExpr("player_a AS player", "1400D AS rating", "0L AS games").distinct()
     return PeriodRater(UPDATE_RULE).close(matches, opening)
 
 

@@ -48,26 +48,26 @@ def feed_with_a_crash(tmp_path, monkeypatch):
     return feed
 
 
-@pytest.mark.parametrize(
-    "query, source, start, live_table, after_commit",
-    [
-        ("stream_player_registry", "raw_matches", live_tables.start_player_registry,
-         live_tables.PLAYER_REGISTRY, False),
-        ("stream_weekly_faction_counts", "raw_matches", live_tables.start_faction_counts,
-         live_tables.FACTION_COUNTS, True),
-        ("stream_report_delays", "raw_matches", live_tables.start_report_delays,
-         live_tables.REPORT_DELAYS, False),
-        ("stream_activity_spells", "entries", live_tables.start_activity_spells,
-         live_tables.ACTIVITY_SPELLS, True),
-    ],
-    ids=["registry", "faction counts", "delays", "spells"],
-)
+LIVE_TABLES = {
+    "stream_player_registry": (live_tables.start_player_registry, live_tables.PLAYER_REGISTRY.read),
+    "stream_report_delays": (live_tables.start_report_delays, live_tables.REPORT_DELAYS.read),
+    "stream_activity_spells": (live_tables.start_activity_spells, live_tables.ACTIVITY_SPELLS.read),
+    "stream_weekly_faction_counts": (
+        live_tables.start_faction_counts,
+        lambda store: store.read("faction_counts"),
+    ),
+}
+
+
+@pytest.mark.parametrize("after_commit", [False, True], ids=["before commit", "after commit"])
+@pytest.mark.parametrize("query", LIVE_TABLES)
 def test_live_tables_ignore_order_and_crashes(
-    spark, messy_folder, tmp_path, feed_with_a_crash, query, source, start, live_table, after_commit
+    spark, messy_folder, tmp_path, feed_with_a_crash, query, after_commit
 ):
-    out, pieces = tmp_path / "out", pieces_in_any_order(messy_folder, source)
+    (start, read), out = LIVE_TABLES[query], tmp_path / "out"
+    pieces = pieces_in_any_order(messy_folder, "entries" if "spells" in query else "raw_matches")
     feed_with_a_crash(lambda inbox: start(inbox, TableStore(spark, out)), pieces, after_commit)
-    assert_matches_sql(live_table.read(TableStore(spark, out)), query, messy_folder)
+    assert_matches_sql(read(TableStore(spark, out)), query, messy_folder)
 
 
 def test_new_results_are_neither_lost_nor_doubled(spark, messy_folder, tmp_path, feed_with_a_crash):
