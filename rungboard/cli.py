@@ -54,7 +54,7 @@ _ARGUMENTS = {
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see `list`"},
     "--run-date": {**_DAY, "required": True, "help": "date of the new version"},
     "--version": _DAY,
-    "--as-of": {**_DAY, "help": "day on which activity is judged; default the version's"},
+    "--as-of": {**_DAY, "help": "day to count idle time up to; default the version's"},
     "--max-idle-days": {"type": int, "default": MAX_IDLE_DAYS},
     "--by-experience": {"action": "store_true", "help": "lower K for seasoned players"},
     "--strict": {"action": "store_true", "help": "stop if a lookup matches several rows"},

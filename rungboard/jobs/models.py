@@ -1,4 +1,4 @@
-"""Training models, and committing each together with the figures that judge it."""
+"""Training models, and committing each together with its quality figures."""
 
 import logging
 from datetime import date

@@ -52,7 +52,7 @@ def publish_boards(
         out: Where the boards are published.
         boards: Which boards to replace.
         version: The version to rank; by default the newest.
-        as_of: The day on which activity is judged; by default that of the version.
+        as_of: The day up to which idle time is counted; by default that of the version.
         max_idle_days: The longest pause that leaves a player active.
         tie_decimals: If given, ratings are compared at this many decimals.
     """

@@ -6,6 +6,7 @@ coefficients become SQL expressions, so scoring is a plain projection and a save
 ordinary `SQLTransformer`.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -68,13 +69,14 @@ class Classifier:
         return ["*", *(f"{sql} AS {name}" for name, sql in self.numbers.items())]
 
     def _model(self, odds: str) -> SQLTransformer:
+        each = [f"odds[{index}]" for index in range(len(self.classes))]
+        probabilities = _array([f"{own} / ({' + '.join(each)})" for own in each])
         return SQLTransformer(
             statement=f"""
                 WITH features AS (SELECT {", ".join(self._with_features())} FROM __THIS__),
                      scored AS (SELECT *, {odds} AS odds FROM features)
                 SELECT * EXCEPT ({", ".join(["odds", *self.numbers])}),
-                       transform(odds, own -> own / reduce(odds, 0D, (total, one) -> total + one))
-                           AS probabilities
+                       {probabilities} AS probabilities
                 FROM scored"""
         )
 
@@ -136,8 +138,9 @@ def _array(elements: Sequence[str]) -> str:
 
 
 def _text(value: str) -> str:
-    """A SQL constant for text from the data. Hexadecimal needs no escaping in any session."""
-    return f"string(X'{value.encode().hex()}')"
+    """A SQL constant for text from the data, safe from quoting and from variable substitution."""
+    escaped = re.sub(r"['\\$_]", lambda mark: f"\\u{ord(mark[0]):04x}", value)
+    return f"'{escaped}'"
 
 
 def stage_model(store: TableStore, model: SQLTransformer) -> dict[str, str]:

@@ -14,6 +14,9 @@ from rungboard.operators.joins import append_rows, lookup, with_group_totals
 from rungboard.operators.sides import attach_players, unpivot_sides
 from rungboard.sources.scratch import Iterate, Scratch, materialize
 
+# While the hash stays the same, a hub absorbs all its neighbours within two passes.
+_PASSES_PER_HASH = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each player's `component`, named by its smallest id, and that component's `size`.
@@ -25,14 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = Iterate(edges.sparkSession, edges="count(*)")
     with Scratch(edges.sparkSession) as scratch:
         edges, merges = scratch.keep(edges), []
-        for seed in count():
-            lot_a, lot_b = (
-                f"struct(xxhash64('{seed}', {end}), {end} AS id)" for end in edges.columns
-            )
-            offers = edges.selectExpr(
-                "explode(array(player_a, player_b)) AS player", f"least({lot_a}, {lot_b}) AS lot"
-            )
-            merges.append(scratch.keep(offers.groupBy("player").agg(F.expr("min(lot).id AS root"))))
+        for number in count():
+            merges.append(scratch.keep(_least_neighbours(edges, number // _PASSES_PER_HASH)))
             merged = attach_players(edges, merges[-1]).where("root_a <> root_b")
             ends = "least(root_a, root_b) AS player_a", "greatest(root_a, root_b) AS player_b"
             edges, left = passes.advance(merged.selectExpr(*ends).distinct())
@@ -47,6 +44,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return named.drop("root")
 
 
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each player's `root`: the one with the least hash among the player and its neighbours."""
+    lot_a, lot_b = (f"struct(xxhash64('{seed}', {end}), {end} AS id)" for end in edges.columns)
+    offers = edges.selectExpr(
+        "explode(array(player_a, player_b)) AS player", f"least({lot_a}, {lot_b}) AS lot"
+    )
+    return offers.groupBy("player").agg(F.expr("min(lot).id AS root"))
+
+
 def page_rank(links: DataFrame, passes: int, damping: float) -> DataFrame:
     """Each player's PageRank `score` after a fixed number of passes.
 

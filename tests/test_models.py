@@ -1,4 +1,4 @@
-"""Models are judged on rows that they did not learn from."""
+"""Models are scored on rows that they did not learn from."""
 
 import numpy as np
 import pandas as pd
@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rungboard.jobs import models, training
-from rungboard.learning.classifier import load_model
+from rungboard.learning.classifier import Classifier, load_model
 from rungboard.learning.outcomes import PROBABILITY_COLUMNS, name_probabilities
 from rungboard.plans import factions, learning
 from rungboard.plans.inputs import rated_league_play
@@ -31,6 +31,15 @@ def loss_of_shares(learned_from: pd.Series, targets: pd.Series) -> float:
     return -np.log(targets.map(learned_from.value_counts(normalize=True))).mean()
 
 
+def test_any_text_can_be_a_category(spark):
+    texts = ["it's", "back\\slash", "${env:HOME}", "__THIS__", "Ñandú\n😀", ""]
+    seen = [(text, index % 2 == 0) for index, text in enumerate(texts)]
+    rows = frame(spark, "deck string, won boolean", seen * 300)
+    classifier = Classifier("won", (False, True), {}, ("deck",))
+    scored = classifier.fit(classifier.cells(rows)).transform(rows.distinct())
+    assert all(row.probabilities[row.won] > 0.85 for row in scored.collect())
+
+
 def test_the_classifier_beats_the_shares_and_ignores_test_targets(spark, split, tmp_path):
     models.run_outcome_classifier(split, TableStore(spark, tmp_path))
     out = TableStore(spark, tmp_path)
