@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from rungboard.config import MAX_IDLE_DAYS, RATED_PLAY, UPDATE_RULE, Eligibility, RatingRule
 from rungboard.jobs.ingest import run_ingest
-from rungboard.jobs.update import run_update, stored_version
+from rungboard.jobs.update import commit_period, stored_version
+from rungboard.ladder.cleaning import clean_matches, undated_matches
 from rungboard.ladder.history import snapshot_at
 from rungboard.ladder.leaderboards import active_players, in_rank_order, leaderboard
+from rungboard.ladder.rating import PeriodRater
 from rungboard.operators.joins import append_rows
 from rungboard.operators.ranking import sorted_with_position
 from rungboard.session import in_parallel
@@ -101,8 +103,13 @@ def update_and_publish(
 
     If a run stops between the two steps, the next finds the state up to date and only publishes.
     """
-    broken = {"broken_lines": upload.read("broken_lines")}
-    run_update(upload.raw_matches, state, run_date, rule, eligibility, also_append=broken)
+    export = upload.raw_matches
+    quarantine = {
+        "broken_lines": upload.read("broken_lines"),
+        "undated_matches": undated_matches(export, eligibility),
+    }
+    clean = clean_matches(export, eligibility)
+    commit_period(clean, state, run_date, PeriodRater(rule), quarantine)
     publish_boards(state, out, tie_decimals=TIE_DECIMALS)
 
 

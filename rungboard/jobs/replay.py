@@ -7,6 +7,7 @@ resume.
 """
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -23,6 +24,8 @@ from rungboard.sources.schemas import SCHEMAS
 from rungboard.sources.scratch import Scratch
 from rungboard.sources.store import TableStore, Written
 
+log = logging.getLogger(__name__)
+
 PLAY_COLUMNS = ["week", "player_a", "player_b", "score_a", "score_b"]
 
 
@@ -90,6 +93,7 @@ def fold_weeks(
                 _write_snapshot(snapshot, folder)
             snapshot = reader.parquet(folder)
             folders.append(folder)
+            log.info("version %s is written (%d of %d)", version, len(folders), len(versions))
         return Replay(snapshot if folders else reader.parquet(), tuple(folders))
 
 

@@ -6,6 +6,7 @@ part of that commit, so neither a restart nor a repeat rates anything twice.
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,17 @@ from pyspark.sql import functions as F
 from rungboard.config import FIXED_K_RULE, RATED_PLAY, UPDATE_RULE, Eligibility, RatingRule
 from rungboard.functions.dates import date_literal
 from rungboard.ladder import records
-from rungboard.ladder.cleaning import clean_matches, new_batch, undated_matches, unseen_tournaments
+from rungboard.ladder.cleaning import clean_matches, undated_matches, unseen_tournaments
 from rungboard.ladder.corrections import correction_actions, last_reports
 from rungboard.ladder.history import ambiguous_ratings, newest_ratings, newest_version
-from rungboard.ladder.rating import PeriodRater, as_version, games_played, rate_pending, total_games
+from rungboard.ladder.rating import (
+    PeriodRater,
+    as_version,
+    games_played,
+    rate_pending,
+    side_games,
+    total_games,
+)
 from rungboard.operators.joins import require_no_violations
 from rungboard.operators.sides import roster
 from rungboard.session import in_parallel
@@ -36,15 +44,11 @@ def run_update(
     rule: RatingRule = UPDATE_RULE,
     eligibility: Eligibility = RATED_PLAY,
     strict: bool = False,
-    also_append: Changes | None = None,
-    notes: Mapping | None = None,
 ) -> bool:
     """Rate an export's unseen tournaments as one period, and merge them into the state.
 
-    Beside the five state tables, the commit holds `undated_matches`, `ambiguous_ratings` (batch
-    players with several newest ratings) and `experience`, each player's games so far. While nothing
-    else changes the state, the next update reads that table and the newest version instead of the
-    whole history of results and ratings.
+    Rows whose tournament id holds no date are appended to `undated_matches`, and batch players with
+    several newest ratings to `ambiguous_ratings`.
 
     Args:
         export: Rows shaped like `raw_matches`.
@@ -53,8 +57,6 @@ def run_update(
         rule: The rating constants.
         eligibility: Which rows count.
         strict: Stop, before writing, if any batch player has several newest ratings.
-        also_append: Further rows for the same commit.
-        notes: Further notes for the same commit.
 
     Returns:
         False if the state was up to date already, and nothing was written.
@@ -62,40 +64,54 @@ def run_update(
     Raises:
         StaleRunDate: If there are new matches and `run_date` is not after the newest version.
     """
+    clean = clean_matches(export, eligibility)
+    quarantine = {"undated_matches": undated_matches(export, eligibility)}
+    return commit_period(clean, state, run_date, PeriodRater(rule), quarantine, strict=strict)
+
+
+def commit_period(
+    clean: DataFrame,
+    state: Tables,
+    run_date: date,
+    rater: PeriodRater,
+    quarantine: Changes,
+    notes: Mapping | None = None,
+    strict: bool = False,
+) -> bool:
+    """`run_update` for cleaned matches, with rows to quarantine and notes for the same commit.
+
+    The commit also holds `experience`, each player's games so far. While nothing else changes the
+    state, the next update reads that table and the newest version instead of the whole history of
+    results and ratings.
+    """
     version = stored_version(state)
-    unseen = new_batch(export, state.entries, eligibility)
+    unseen = unseen_tournaments(clean, state.entries)
     if _is_repeat(unseen, run_date, version):
         return False
 
-    appended = {"undated_matches": undated_matches(export, eligibility), **(also_append or {})}
+    reports = dict(quarantine)
     with Scratch(state.spark) as scratch:
         if _follows_an_update(state):
             batch, experience = scratch.keep(unseen), state.read("experience")
             opening = state.ratings.where(F.col("version") == date_literal(version))
         else:
-            batch, experience, opening = in_parallel(
-                state.spark,
-                [
-                    lambda: scratch.keep(unseen),
-                    lambda: scratch.keep(games_played(state.results)),
-                    lambda: scratch.keep(newest_ratings(state.ratings)),
-                ],
-            )
-            appended["ambiguous_ratings"] = ambiguous_ratings(roster(batch), state.ratings)
+            inputs = unseen, games_played(state.results), newest_ratings(state.ratings)
+            keeping = (partial(scratch.keep, rows) for rows in inputs)
+            batch, experience, opening = in_parallel(state.spark, keeping)
+            reports["ambiguous_ratings"] = ambiguous_ratings(roster(batch), state.ratings)
             if strict:
-                require_no_violations(appended["ambiguous_ratings"])
-        closing = PeriodRater(rule).close(batch, opening, experience)
+                require_no_violations(reports["ambiguous_ratings"])
         state.commit(
             append={
                 "entries": records.build_entries(batch),
-                "ratings": as_version(closing, run_date),
+                "ratings": as_version(rater.close(batch, opening, experience), run_date),
                 "results": records.build_results(batch),
                 "ledger": records.ledger_rows(batch, run_date),
-                **appended,
+                **reports,
             },
             replace={
                 "players": records.merge_players(batch, state.players).drop("is_new"),
-                "experience": total_games(experience.unionByName(games_played(batch))),
+                "experience": total_games(experience.unionByName(side_games(batch))),
             },
             notes={**(notes or {}), "updated_on": run_date and run_date.isoformat()},
         )

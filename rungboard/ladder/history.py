@@ -5,10 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungboard.functions.dates import date_literal, version_stamp
+from rungboard.functions.dates import date_literal, version_stamp, week_start
+from rungboard.operators.asof import asof_backward
 from rungboard.operators.calendar import last_date
 from rungboard.operators.dedupe import first_per_key
 from rungboard.operators.joins import lookup, present_in
+from rungboard.operators.sides import exclude_byes
 
 
 def newest_version(ratings: DataFrame) -> date | None:
@@ -27,6 +29,11 @@ def rating_history(ratings: DataFrame) -> DataFrame:
     return first_per_key(ratings, ["version", "player"]).select("version", "player", "rating")
 
 
+def real_ratings(ratings: DataFrame) -> DataFrame:
+    """The history without the bye and without null ratings."""
+    return rating_history(exclude_byes(ratings)).where("rating IS NOT NULL")
+
+
 def snapshot_at(ratings: DataFrame, version: date | None = None) -> DataFrame:
     """The players of one version, by default the newest, with their ratings."""
     wanted = F.col("version") == date_literal(version or newest_version(ratings))
@@ -57,6 +64,16 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_before_week(
+    rows: DataFrame, history: DataFrame, player: str = "player", name: str = "rating"
+) -> DataFrame:
+    """Add a player's rating in their last version before the week of `event_date`."""
+    sunday_before = F.date_sub(week_start("event_date"), 1)
+    own_history = history.withColumnRenamed("player", player)
+    found = asof_backward(rows, own_history, player, sunday_before, "version", name)
+    return found.withColumn(name, F.col(f"{name}.rating"))
+
+
 def version_copies(ratings: DataFrame) -> DataFrame:
     """The number of rows, as `copies`, for each player and version."""
     return ratings.groupBy("player", "version").agg(F.count("*").alias("copies"))

@@ -31,7 +31,6 @@ from rungboard.operators.sides import (
     exclude_byes,
     player_perspective,
     roster,
-    unpivot_sides,
 )
 
 
@@ -46,10 +45,15 @@ def seed_ratings(players: DataFrame, version: date, initial: float) -> DataFrame
     return as_version(ids.withColumn("rating", F.lit(float(initial))), version)
 
 
+def side_games(matches: DataFrame, *by: str) -> DataFrame:
+    """The `games` that each match adds to the experience of the `player` on either side."""
+    weighed = matches.withColumn("games", match_games(F.col("score_a"), F.col("score_b")))
+    return weighed.selectExpr(*by, "explode(array(player_a, player_b)) AS player", "games")
+
+
 def games_played(matches: DataFrame, *by: str) -> DataFrame:
     """Each player's experience in `games`. Repeats count again, and a self-match counts twice."""
-    weighed = matches.withColumn("games", match_games(F.col("score_a"), F.col("score_b")))
-    return total_games(unpivot_sides(weighed), *by)
+    return total_games(side_games(matches, *by), *by)
 
 
 def total_games(games: DataFrame, *by: str) -> DataFrame:
@@ -133,6 +137,13 @@ class PeriodRater:
         return terms.groupBy(*keys).agg(*self._closing).where("listed").drop("listed")
 
 
+def from_favourite(matches: DataFrame) -> DataFrame:
+    """Add the higher-rated side's `gap` and `actual` score. Side a leads on equal ratings."""
+    score_of_a = match_score(F.col("score_a"), F.col("score_b"))
+    actual = F.when(F.expr("rating_a >= rating_b"), score_of_a).otherwise(1 - score_of_a)
+    return matches.withColumns({"gap": F.expr("abs(rating_a - rating_b)"), "actual": actual})
+
+
 def match_rating_changes(
     batch: DataFrame, results: DataFrame, ratings: DataFrame, rule: RatingRule = UPDATE_RULE
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Splitting clean matches into the ladder's tables, and merging them with the stored ones."""
+"""The ladder's records: built from clean matches, merged with stored ones, and read back."""
 
 from datetime import date
 
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rungboard.functions.dates import date_literal, shift_weeks
 from rungboard.ladder.cleaning import with_play_dates
 from rungboard.operators.dedupe import first_per_key
-from rungboard.operators.joins import absent_from, append_rows
-from rungboard.operators.sides import player_perspective
+from rungboard.operators.joins import append_rows, lookup
+from rungboard.operators.sides import exclude_byes, player_perspective
 from rungboard.sources.schemas import ENTRY_COLUMNS, ENTRY_KEY, RESULT_COLUMNS
 
 
@@ -52,9 +52,8 @@ def register(players: DataFrame) -> DataFrame:
 
 def merge_players(batch: DataFrame, players: DataFrame) -> DataFrame:
     """The register plus the batch's newcomers, marked `is_new`. Stored names and teams win."""
-    unknown = absent_from(_appearances(batch), players, "player")
-    newcomers = first_per_key(unknown, "player").drop("row_seq")
-    return mark_new(register(players), newcomers)
+    mentions = mark_new(players, _appearances(batch))
+    return first_per_key(mentions, "player", "is_new, row_seq").drop("row_seq")
 
 
 def mark_new(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -75,6 +74,16 @@ def single_entries(entries: DataFrame, *columns: str) -> DataFrame:
     return single.select(*ENTRY_KEY, "entry.*", "copies")
 
 
+def attendance(entries: DataFrame) -> DataFrame:
+    """The dated entries of real players."""
+    return exclude_byes(entries).where("event_date IS NOT NULL")
+
+
 def store_directory(stores: DataFrame) -> DataFrame:
     """The region and city of each store, from its first row."""
     return first_per_key(stores, "store").select("store", "region", "city")
+
+
+def attach_store(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add the `region` and `city` of each row's store."""
+    return lookup(rows, store_directory(stores), "store")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.config import LEAGUE_PATTERN, OPENING_DAY
-from rungboard.functions.dates import date_literal, week_start
+from rungboard.functions.dates import date_literal
 from rungboard.functions.rating import outcome_label
-from rungboard.ladder.history import rating_history
-from rungboard.ladder.records import single_entries, store_directory
-from rungboard.operators.asof import asof_backward, asof_with_fallback
+from rungboard.ladder.history import rating_before_week, rating_history
+from rungboard.ladder.records import attach_store, single_entries
+from rungboard.operators.asof import asof_with_fallback
 from rungboard.operators.joins import lookup
 from rungboard.operators.sides import SIDES, contested, for_side, keep_own_side, unpivot_sides
 from rungboard.sources.schemas import RESULT_COLUMNS
@@ -43,11 +43,6 @@ def league_matches(results: DataFrame, entries: DataFrame) -> DataFrame:
     return matches
 
 
-def attach_store(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add the `region` and `city` of each row's store."""
-    return lookup(rows, store_directory(stores), "store")
-
-
 def reliable_ratings(ratings: DataFrame, since: date | None = None) -> DataFrame:
     """The versions from `since` on or, without it, those from August to December of any year."""
     if since is None:
@@ -100,16 +95,6 @@ def lookup_conflicts(traced: DataFrame) -> DataFrame:
     return traced.select(F.inline("conflicts")).distinct()
 
 
-def rating_before_week(
-    rows: DataFrame, history: DataFrame, player: str = "player", name: str = "rating"
-) -> DataFrame:
-    """Add a player's rating in their last version before the week of `event_date`."""
-    sunday_before = F.date_sub(week_start("event_date"), 1)
-    own_history = history.withColumnRenamed("player", player)
-    found = asof_backward(rows, own_history, player, sunday_before, "version", name)
-    return found.withColumn(name, F.col(f"{name}.rating"))
-
-
 def with_pre_match_ratings(
     matches: DataFrame, ratings: DataFrame, since: date = OPENING_DAY
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rungboard.config import MAX_IDLE_DAYS
 from rungboard.functions.dates import date_literal
+from rungboard.ladder.records import attendance
 from rungboard.learning.classifier import Classifier
 from rungboard.operators.calendar import last_date
-from rungboard.reports.activity import attendance
 from rungboard.sources.schemas import ENTRY_KEY
 
 LAPSE_MODEL = Classifier(

@@ -13,9 +13,9 @@ from rungboard.functions.rating import (
     margin_factor,
     match_score,
 )
+from rungboard.ladder.rating import from_favourite
 from rungboard.operators.joins import append_rows
 from rungboard.operators.sides import attach_players, contested, roster, unpivot_sides
-from rungboard.reports.ratings import from_favourite
 from rungboard.sources.scratch import Iterate, Scratch, materialize
 
 MAX_PASSES = 500

@@ -4,7 +4,8 @@ The right side always has one row per key, so only the left can be skewed. No jo
 Spark broadcasts the right side if its size allows, and otherwise adaptive execution splits the
 oversized left partitions. It only splits a join that has a shuffle of its own on both sides and
 whose partitioning nothing downstream reuses. Null-safe keys ensure both, because they are hashed
-differently from the plain keys of the aggregations before and after.
+differently from the plain keys of the aggregations before and after. Two lookups in a row on the
+same key would share a partitioning, so join their tables first.
 """
 
 from collections.abc import Sequence

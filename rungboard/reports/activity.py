@@ -11,14 +11,9 @@ from pyspark.sql import functions as F
 
 from rungboard.config import MAX_IDLE_DAYS
 from rungboard.functions.dates import date_literal, is_active, month_start, week_start
+from rungboard.ladder.records import attendance
 from rungboard.operators.calendar import date_bounds, last_date
 from rungboard.operators.joins import append_rows
-from rungboard.operators.sides import exclude_byes
-
-
-def attendance(entries: DataFrame) -> DataFrame:
-    """The dated entries of real players."""
-    return exclude_byes(entries).where("event_date IS NOT NULL")
 
 
 def last_played(

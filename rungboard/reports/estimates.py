@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.functions.dates import month_start, shift_weeks, week_start
-from rungboard.learning.features import attach_store
+from rungboard.ladder.history import real_ratings
+from rungboard.ladder.records import attach_store, attendance
 from rungboard.operators.sides import exclude_byes, unpivot_sides
-from rungboard.reports.activity import attendance
-from rungboard.reports.ratings import real_ratings
 
 # A sketch keeps at most 2^14 hashes, for a standard error of 0.8%.
 SKETCH_BITS = 14

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from rungboard.config import UPDATE_RULE, RatingRule
 from rungboard.functions.dates import week_start
-from rungboard.functions.rating import expected_score, match_score
-from rungboard.learning.features import attach_store
+from rungboard.functions.rating import expected_score, match_score, record_counts
+from rungboard.ladder.records import attach_store
 from rungboard.operators.grid import share_within
 from rungboard.operators.joins import lookup
 from rungboard.operators.sides import contested, exclude_byes, unpivot_sides
-from rungboard.reports.players import record_counts
 from rungboard.sources.scratch import materialize
 
 # With fewer tournaments than this, an interval on a score rate is not worth reporting.

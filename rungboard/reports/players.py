@@ -1,9 +1,9 @@
 """Players' records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungboard.functions.rating import outcome_label
+from rungboard.functions.rating import outcome_label, record_counts
 from rungboard.ladder.history import rating_history
 from rungboard.ladder.records import single_entries
 from rungboard.operators.asof import asof_backward, asof_forward
@@ -13,15 +13,6 @@ from rungboard.operators.sides import contested, exclude_byes, player_perspectiv
 from rungboard.sources.schemas import ENTRY_KEY, RESULT_COLUMNS
 
 
-def record_counts() -> list[Column]:
-    """The `wins`, `draws` and `losses` of a group of sides."""
-    return [
-        F.expr("count_if(score > opponent_score) AS wins"),
-        F.expr("count_if(score = opponent_score) AS draws"),
-        F.expr("count_if(score < opponent_score) AS losses"),
-    ]
-
-
 def match_history(results: DataFrame, entries: DataFrame) -> DataFrame:
     """Every distinct match as each of its players saw it, dated by their own entry."""
     matches = results.groupBy(RESULT_COLUMNS).agg(F.count("*").alias("copies"))

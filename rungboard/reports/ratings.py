@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from rungboard.config import UPDATE_RULE, RatingRule
 from rungboard.functions.dates import month_start
-from rungboard.functions.rating import expected_score, match_score
+from rungboard.functions.rating import expected_score
 from rungboard.functions.text import team_key
-from rungboard.ladder.history import rating_history, snapshot_at
+from rungboard.ladder.history import rating_history, real_ratings, snapshot_at
+from rungboard.ladder.rating import from_favourite
 from rungboard.ladder.records import register, store_directory
 from rungboard.operators.calendar import distinct_dates
 from rungboard.operators.joins import lookup
@@ -31,11 +32,6 @@ def _with_previous(history: DataFrame, column: str, versions: DataFrame) -> Data
     return indexed.select(*history.columns, previous.alias("previous"))
 
 
-def real_ratings(ratings: DataFrame) -> DataFrame:
-    """The history without the bye and without null ratings."""
-    return rating_history(exclude_byes(ratings)).where("rating IS NOT NULL")
-
-
 def rating_intervals(ratings: DataFrame) -> DataFrame:
     """Each run of equal ratings as one row, valid from its first version until the next run."""
     earlier = F.lag("rating").over(_over_time())
@@ -116,13 +112,6 @@ def team_standings(players: DataFrame, ratings: DataFrame) -> DataFrame:
     return with_rank(teams, F.round("mean_rating", 6))
 
 
-def from_favourite(matches: DataFrame) -> DataFrame:
-    """Add the higher-rated side's `gap` and `actual` score. Side a leads on equal ratings."""
-    score_of_a = match_score(F.col("score_a"), F.col("score_b"))
-    actual = F.when(F.expr("rating_a >= rating_b"), score_of_a).otherwise(1 - score_of_a)
-    return matches.withColumns({"gap": F.expr("abs(rating_a - rating_b)"), "actual": actual})
-
-
 def rating_calibration(
     matches: DataFrame, rule: RatingRule = UPDATE_RULE, band: int = 50
 ) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rungboard.config import UPDATE_RULE, RatingRule
 from rungboard.functions.rating import match_score, rating_or_initial
-from rungboard.ladder.history import rating_history
-from rungboard.learning.features import attach_store, rating_before_week
+from rungboard.ladder.history import rating_before_week, rating_history
+from rungboard.ladder.records import attach_store
 from rungboard.operators.calendar import distinct_dates
 from rungboard.operators.joins import lookup
 from rungboard.operators.ranking import with_rank, with_total_before

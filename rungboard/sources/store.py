@@ -9,6 +9,7 @@ the leftovers of a stopped run are never read. Appending writes only the new row
 """
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from rungboard.session import in_parallel
 from rungboard.sources import files
 from rungboard.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentCommit(RuntimeError):
     """Another run changed the folder after this one had read it."""
@@ -150,6 +153,7 @@ class TableStore:
         except FileExistsError:
             raise ConcurrentCommit(f"{self.root} has changed since it was read") from None
         self._load(manifest)
+        log.info("commit %d of %s changed %s", number, self.root, sorted({*replace, *append}))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table, and return what its readers now see."""

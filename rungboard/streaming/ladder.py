@@ -13,7 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rungboard.config import RATED_PLAY, UPDATE_RULE, Eligibility, RatingRule
 from rungboard.functions.dates import date_literal
-from rungboard.jobs.update import run_update, stored_version
+from rungboard.jobs.update import commit_period, stored_version
+from rungboard.ladder.cleaning import clean_matches, undated_matches
+from rungboard.ladder.rating import PeriodRater
 from rungboard.sources.scratch import Scratch
 from rungboard.sources.tables import Tables
 from rungboard.streaming.inbox import Inbox
@@ -34,27 +36,34 @@ def start_rating_updates(
     `refused_exports`. Every commit notes how far the stream has come, so a batch that stopped
     half-way goes on with its next export.
     """
-
-    def apply(export: DataFrame, day: date, notes: dict) -> None:
-        version = stored_version(state)
-        if version is None or day > version:
-            run_update(export, state, day, rule, eligibility, notes=notes)
-            return
-        log.warning("refused the export of %s: the newest version is %s", day, version)
-        refusal = export.groupBy("export_date").agg(F.count("*").alias("raw_rows"))
-        refusal = refusal.withColumn("newest_version", date_literal(version))
-        state.commit(append={"refused_exports": refusal}, notes=notes)
+    rater = PeriodRater(rule)
 
     def on_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        position = {"stream_batch": f"{stream_id}/{number}"}
-        resumed = state.notes.get("stream_batch") == position["stream_batch"]
+        batch_id = f"{stream_id}/{number}"
+        resumed = state.notes.get("stream_batch") == batch_id
         done_through = state.notes["stream_export"] if resumed else ""
         with Scratch(state.spark) as scratch:
             exports = scratch.keep(batch, "export_date")
+            clean = clean_matches(exports, eligibility)
+            undated = undated_matches(exports, eligibility)
             for (day,) in sorted(exports.select("export_date").distinct().collect()):
-                if day.isoformat() > done_through:
-                    export = exports.where(F.col("export_date") == date_literal(day))
-                    apply(export, day, {**position, "stream_export": day.isoformat()})
+                if day.isoformat() <= done_through:
+                    continue
+                of_day = F.col("export_date") == date_literal(day)
+                notes = {"stream_batch": batch_id, "stream_export": day.isoformat()}
+                version = stored_version(state)
+                if version and day <= version:
+                    _refuse(exports.where(of_day), state, version, notes)
+                else:
+                    quarantine = {"undated_matches": undated.where(of_day)}
+                    commit_period(clean.where(of_day), state, day, rater, quarantine, notes)
 
     return inbox.start(inbox.read(state.spark, "raw_matches"), on_batch, checkpoint_folder)
+
+
+def _refuse(export: DataFrame, state: Tables, version: date, notes: dict) -> None:
+    log.warning("refused the export of %s: %s is stored already", notes["stream_export"], version)
+    sized = export.groupBy("export_date").agg(F.count("*").alias("raw_rows"))
+    refusal = sized.withColumn("newest_version", date_literal(version))
+    state.commit(append={"refused_exports": refusal}, notes=notes)

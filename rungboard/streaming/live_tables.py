@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rungboard.config import FINAL_STATUS, MAX_IDLE_DAYS, PENDING_STATUS, RATED_PLAY, Eligibility
+from rungboard.functions.rating import record_counts
 from rungboard.ladder.cleaning import clean_matches
+from rungboard.ladder.records import attendance
 from rungboard.operators.joins import present_in
 from rungboard.operators.sides import contested, unpivot_sides
-from rungboard.reports.activity import attendance
-from rungboard.reports.players import record_counts
 from rungboard.sources.schemas import ENTRY_KEY, RESULT_COLUMNS
 from rungboard.sources.scratch import Scratch
 from rungboard.sources.store import TableStore
