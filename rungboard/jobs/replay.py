@@ -100,7 +100,7 @@ def fold_weeks(
 def _versions_and_fingerprint(by_week: DataFrame, settings: object) -> tuple[list[str], str]:
     """The dates of all snapshots, and a digest of the input that ignores the order of rows."""
     row_hash = F.xxhash64(*by_week.columns)
-    digests = by_week.groupBy("week").agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)")))
+    digests = by_week.groupBy("week").agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)")))
     dated = digests.withColumns(
         {"week": F.col("week").cast("string"), "before": shift_weeks("week", -1).cast("string")}
     )

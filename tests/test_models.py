@@ -40,6 +40,13 @@ def test_any_text_can_be_a_category(spark):
     assert all(row.probabilities[row.won] > 0.85 for row in scored.collect())
 
 
+def test_a_held_out_row_is_scored_without_its_own_label(spark):
+    rows = frame(spark, "fold int, won boolean", [(0, True), (1, False)] * 50)
+    classifier = Classifier("won", (False, True), {})
+    scored = classifier.score_held_out(rows.distinct(), classifier.cells(rows, "fold"), folds=2)
+    assert [0 < row.probabilities[row.won] < 0.01 for row in scored.collect()] == [True, True]
+
+
 def test_the_classifier_beats_the_shares_and_ignores_test_targets(spark, split, tmp_path):
     models.run_outcome_classifier(split, TableStore(spark, tmp_path))
     out = TableStore(spark, tmp_path)

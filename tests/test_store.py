@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -81,3 +82,14 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark):
         file = Path(path.removeprefix("file:"))
         assert file.exists() and file.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert not file.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(conf={})
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
