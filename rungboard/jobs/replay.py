@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rungboard.config import RatingRule
 from rungboard.functions.dates import shift_weeks
-from rungboard.ladder.rating import PeriodRater
+from rungboard.ladder.rating import PeriodRater, count_pairings
 from rungboard.operators.sides import roster
 from rungboard.sources import files
 from rungboard.sources.schemas import SCHEMAS
@@ -26,8 +26,6 @@ from rungboard.sources.store import TableStore, Written
 
 log = logging.getLogger(__name__)
 
-PLAY_COLUMNS = ["week", "player_a", "player_b", "score_a", "score_b"]
-
 
 @dataclass(frozen=True)
 class Replay:
@@ -54,8 +52,8 @@ def replay_ladder(
         start = {"rating": F.lit(float(rule.initial)), "games": F.expr("0L")}
         return roster(all_matches, *by).withColumns(start)
 
-    play = matches.select(*by, *PLAY_COLUMNS)
-    return fold_weeks(play, seed, PeriodRater(rule, by).close, store, (rule, tuple(by)))
+    pairings = count_pairings(matches, *by, "week")
+    return fold_weeks(pairings, seed, PeriodRater(rule, by).close, store, (rule, tuple(by)))
 
 
 def fold_weeks(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rungboard.config import RatingRule
 from rungboard.functions.rating import expected_score, margin_factor, match_score
-from rungboard.jobs.replay import PLAY_COLUMNS, fold_weeks
+from rungboard.jobs.replay import fold_weeks
+from rungboard.ladder.rating import count_pairings
 from rungboard.operators.sides import attach_players, is_contested, roster
 from rungboard.sources.store import TableStore
 
@@ -32,10 +33,11 @@ def sweep_rules(
     each_rule = F.posexplode(F.array(*map(_as_struct, rules))).alias("index", "rule")
     scores = F.col("score_a"), F.col("score_b")
     ratings = F.expr("totals_a[index]"), F.expr("totals_b[index]")
+    margin = margin_factor(*scores, F.col("rule.close_margin"))
     terms = {
         "error": match_score(*scores) - expected_score(*ratings, F.col("rule.scale")),
-        "stake": F.col("rule.k_factor") * margin_factor(*scores, F.col("rule.close_margin")),
-        "scored": is_contested().cast("long"),
+        "stake": F.expr("copies * rule.k_factor") * margin,
+        "scored": F.when(is_contested(), F.col("copies")).otherwise(0),
     }
     changes = """stack(3,
         player_a, stake * error, 0L,
@@ -55,7 +57,7 @@ def sweep_rules(
         carried = carried.selectExpr("index", "player", "total", "scored")
         return carried.union(changed).groupBy("player").agg(*added_up)
 
-    closing = fold_weeks(clean.select(PLAY_COLUMNS), seed, step, work, tuple(rules)).closing
+    closing = fold_weeks(count_pairings(clean, "week"), seed, step, work, tuple(rules)).closing
     errors = closing.where("player IS NULL").selectExpr("max(totals) AS totals", "max(scored) AS n")
     return errors.select("*", each_rule).selectExpr(
         "rule.*", "coalesce(n, 0) AS matches", "try_divide(totals[index], n) AS mean_squared_error"

@@ -20,6 +20,7 @@ from rungboard.ladder.history import ambiguous_ratings, newest_ratings, newest_v
 from rungboard.ladder.rating import (
     PeriodRater,
     as_version,
+    count_pairings,
     games_played,
     rate_pending,
     side_games,
@@ -101,10 +102,11 @@ def commit_period(
             reports["ambiguous_ratings"] = ambiguous_ratings(roster(batch), state.ratings)
             if strict:
                 require_no_violations(reports["ambiguous_ratings"])
+        closing = rater.close(count_pairings(batch), opening, experience)
         state.commit(
             append={
                 "entries": records.build_entries(batch),
-                "ratings": as_version(rater.close(batch, opening, experience), run_date),
+                "ratings": as_version(closing, run_date),
                 "results": records.build_results(batch),
                 "ledger": records.ledger_rows(batch, run_date),
                 **reports,
@@ -146,12 +148,12 @@ def run_pending(state: Tables, run_date: date, rule: RatingRule = FIXED_K_RULE)
     Returns False if the state was up to date already; raises `StaleRunDate` like `run_update`.
     """
     version = stored_version(state)
-    pending = unseen_tournaments(state.entries, state.ledger).select("tournament_id", "player")
+    pending = records.pending_tournaments(state.entries, state.ledger)
     if _is_repeat(pending, run_date, version):
         return False
     with Scratch(state.spark) as scratch:
         pending = scratch.keep(pending)
-        closing = rate_pending(pending, state.results, state.ratings, version, rule)
+        closing = rate_pending(pending, state.entries, state.results, state.ratings, version, rule)
         state.commit(
             append={
                 "ratings": as_version(closing, run_date),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rungboard.ladder.cleaning import resent_tournaments
 from rungboard.operators.dedupe import first_per_key
 from rungboard.operators.joins import absent_from, lookup, present_in
 from rungboard.sources.schemas import MATCH_KEY, RESULT_COLUMNS
@@ -11,7 +12,7 @@ from rungboard.sources.scratch import materialize
 
 def ignored_corrections(clean: DataFrame, entries: DataFrame, results: DataFrame) -> DataFrame:
     """The rows that an update drops as re-sent although the stored results lack them."""
-    resent = present_in(clean, entries, "tournament_id")
+    resent = resent_tournaments(clean, entries)
     resent = materialize(resent.select("row_seq", "export_date", *RESULT_COLUMNS))
     # Few tournaments are re-sent, so this spares grouping the whole history.
     stored = present_in(results, resent, "tournament_id")

@@ -80,9 +80,21 @@ def attach_ratings(matches: DataFrame, opening: DataFrame, rule: RatingRule) ->
     return rated.withColumns({f"rating_{s}": rating_or_initial(f"rating_{s}", rule) for s in SIDES})
 
 
+def count_pairings(matches: DataFrame, *by: str) -> DataFrame:
+    """Each combination of players and scores once, with its number of `copies`.
+
+    Copies must be merged before ratings are looked up. They compress so well that Spark, which
+    looks for skew by size, would leave any number of them in one task.
+    """
+    pairings = matches.groupBy(*by, "player_a", "player_b", "score_a", "score_b")
+    return pairings.agg(F.count("*").alias("copies"))
+
+
 class PeriodRater:
     """Rates periods by one rule. Its expressions are built once, however many periods follow.
 
+    A period's matches are given as `pairings`, the result of `count_pairings`.
+
     Args:
         rule: The rating constants.
         by: Columns, present in all inputs, that divide them into separate ladders.
@@ -92,8 +104,8 @@ class PeriodRater:
         self._by = by
         ratings = (rating_or_initial(f"rating_{side}", rule) for side in SIDES)
         self._match_terms = {
-            "surplus": side_a_surplus(*ratings, rule),
-            "new_games": match_games(F.col("score_a"), F.col("score_b")),
+            "surplus": F.col("copies") * side_a_surplus(*ratings, rule),
+            "new_games": F.col("copies") * match_games(F.col("score_a"), F.col("score_b")),
         }
         opened = F.max("rating")
         moved = rating_or_initial(opened, rule) + k_factor(F.sum("games"), rule) * F.sum("surplus")
@@ -103,12 +115,13 @@ class PeriodRater:
             F.expr("bool_or(listed) AS listed"),
         ]
 
-    def surpluses(self, matches: DataFrame, opening: DataFrame) -> DataFrame:
-        """Both sides of each match, with `surplus`: what that side gains per point of its K.
+    def surpluses(self, pairings: DataFrame, opening: DataFrame) -> DataFrame:
+        """Both sides of each pairing, with `surplus`: what that side gains per point of its K.
 
         A self-match is rated once, as side a.
         """
-        rated = attach_players(matches, opening.selectExpr(*self._by, "player", "rating"), self._by)
+        ratings = opening.selectExpr(*self._by, "player", "rating")
+        rated = attach_players(pairings, ratings, self._by)
         return rated.withColumns(self._match_terms).selectExpr(
             *self._by,
             "new_games",
@@ -118,19 +131,19 @@ class PeriodRater:
         )
 
     def close(
-        self, matches: DataFrame, opening: DataFrame, experience: DataFrame | None = None
+        self, pairings: DataFrame, opening: DataFrame, experience: DataFrame | None = None
     ) -> DataFrame:
         """Each player's `rating` and `games` after a period. Idle players keep theirs, even null.
 
         Args:
-            matches: The period's matches, with both players and scores.
+            pairings: The period's matches.
             opening: One `rating` per `player`; newcomers may be absent.
             experience: Earlier `games` per `player`, also of players who have no rating. Without
                 it, `opening` must hold the `games`, as the result of this method does.
         """
         keys = *self._by, "player"
         # One aggregation over all inputs replaces the outer joins between them.
-        terms = append_rows(opening, self.surpluses(matches, opening))
+        terms = append_rows(opening, self.surpluses(pairings, opening))
         terms = terms.selectExpr("*", "true AS listed")
         if experience is not None:
             terms = append_rows(terms, experience)
@@ -168,22 +181,23 @@ def match_rating_changes(
 
 
 def rate_pending(
-    pending_entries: DataFrame,
+    tournaments: DataFrame,
+    entries: DataFrame,
     results: DataFrame,
     ratings: DataFrame,
     version: date | None = None,
     rule: RatingRule = FIXED_K_RULE,
 ) -> DataFrame:
-    """Rate the tournaments of the given entries as one period, with one K and without byes.
+    """Rate some stored tournaments as one period, with one K and without byes.
 
     Entrants open at their rating in `version`, by default the newest. Only they move; everyone
     else in the history keeps their own newest rating.
     """
     opening = snapshot_at(ratings, version)
-    matches = present_in(results, pending_entries, "tournament_id")
-    sides = exclude_byes(PeriodRater(rule).surpluses(matches, opening), "opponent")
+    pairings = count_pairings(present_in(results, tournaments, "tournament_id"))
+    sides = exclude_byes(PeriodRater(rule).surpluses(pairings, opening), "opponent")
     gains = sides.groupBy("player").agg((rule.k_factor * F.sum("surplus")).alias("gain"))
-    entrants = pending_entries.select("player").distinct()
+    entrants = present_in(entries, tournaments, "tournament_id").select("player").distinct()
     closing = rating_or_initial("rating", rule) + F.coalesce("gain", F.lit(0.0))
     rated = entrants.join(opening, "player", "left").join(gains, "player", "left")
     idle = absent_from(newest_ratings(ratings), entrants, "player")

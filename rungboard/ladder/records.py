@@ -45,6 +45,13 @@ def ledger_rows(rated: DataFrame, run_date: date) -> DataFrame:
     return tournaments.withColumn("computed_on", date_literal(run_date))
 
 
+def pending_tournaments(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ids that have entries but are not in the ledger. Only ids are shuffled, not entries."""
+    mentions = append_rows(entries, ledger.withColumn("rated", F.lit(True)))
+    tournaments = mentions.groupBy("tournament_id").agg(F.count("rated").alias("runs"))
+    return tournaments.where("runs = 0").drop("runs")
+
+
 def register(players: DataFrame) -> DataFrame:
     """The stored register with one row per id."""
     return first_per_key(players, "player").select("player", "name", "team")

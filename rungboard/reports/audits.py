@@ -117,7 +117,8 @@ def lookup_violations(
 def _ambiguous_as_of(entries: DataFrame, ratings: DataFrame) -> DataFrame:
     versions = version_copies(ratings)
     affected = present_in(versions, versions.where("copies > 1"), "player")
-    found = asof_backward(entries, affected, "player", F.col("event_date"), "version", "found")
+    asked = entries.select("player", "event_date").distinct()
+    found = asof_backward(asked, affected, "player", F.col("event_date"), "version", "found")
     return found.select("player", "found.*").where("copies > 1").distinct()
 
 

@@ -21,14 +21,14 @@ PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 
 def players_by_region(clean: DataFrame, stores: DataFrame) -> DataFrame:
-    """Distinct players per region and month. The totals merge those sketches."""
-    sides = exclude_byes(unpivot_sides(attach_store(clean, stores)))
-    cells = sides.groupBy("region", month_start("event_date").alias("month_start")).agg(
+    """Distinct players per region and month. All levels merge the sketches of single stores."""
+    sides = exclude_byes(unpivot_sides(clean))
+    cells = sides.groupBy("store", month_start("event_date").alias("month_start")).agg(
         F.theta_sketch_agg("player", SKETCH_BITS).alias("sketch")
     )
     levels = F.lit(["region_month", "region", "month", "all"])
     players = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
-    totals = cells.cube("region", "month_start").agg(
+    totals = attach_store(cells, stores).cube("region", "month_start").agg(
         levels[F.grouping_id().cast("int")].alias("level"), players.alias("players")
     )
     return totals.select("level", "region", "month_start", "players")

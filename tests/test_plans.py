@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.config import UPDATE_RULE
-from rungboard.ladder.rating import PeriodRater
+from rungboard.ladder.cleaning import unseen_tournaments
+from rungboard.ladder.rating import PeriodRater, count_pairings
 from rungboard.operators.asof import asof_backward
 from rungboard.operators.joins import absent_from, with_group_totals
 from rungboard.plans import exports, named_queries
@@ -53,9 +54,19 @@ def test_one_version_is_read_without_the_others(spark, small_folder, capsys):
     assert re.search("PartitionFilters: .*2024-08-05", plan)
 
 
+def test_an_export_is_not_shuffled_however_many_tournaments_are_stored(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    stored = session.range(50_000).selectExpr("string(id) AS tournament_id")
+    export = session.range(49_990, 90_000).selectExpr("string(id) AS tournament_id")
+    unseen = unseen_tournaments(export, stored)
+    assert unseen.count() == 40_000
+    assert "hashpartitioning" not in plan_of(unseen, capsys)
+
+
 def _rate(matches: DataFrame) -> DataFrame:
     opening = matches.selectExpr("player_a AS player", "1400D AS rating", "0L AS games").distinct()
-    return PeriodRater(UPDATE_RULE).close(matches, opening)
+    return PeriodRater(UPDATE_RULE).close(count_pairings(matches), opening)
 
 
 def _as_of(matches: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from rungboard.functions.dates import tournament_date, week_start
 from rungboard.jobs.update import run_update
 from rungboard.ladder.cleaning import clean_matches
 from rungboard.ladder.history import snapshot_at
-from rungboard.ladder.rating import PeriodRater
+from rungboard.ladder.rating import PeriodRater, count_pairings
 from rungboard.sources.tables import Tables
 from tests.season import HISTORY, SUMMER
 from tests.support import assert_same_rows, frame, table, tuples
@@ -28,7 +28,8 @@ def period(request) -> tuple[list[tuple], list[tuple]]:
 
 def closing(spark, matches: list[tuple], opening: list[tuple]) -> list[tuple]:
     opened = frame(spark, "player string, rating double, games long", opening)
-    return tuples(PeriodRater(FIXED_K_RULE).close(frame(spark, MATCHES, matches), opened))
+    pairings = count_pairings(frame(spark, MATCHES, matches))
+    return tuples(PeriodRater(FIXED_K_RULE).close(pairings, opened))
 
 
 def test_with_one_k_points_only_change_hands(spark, period):
