@@ -1,6 +1,7 @@
 -- uses: rated_sides
 WITH RECURSIVE sides AS (
-    SELECT *, dense_rank() OVER (ORDER BY week) AS step, dense_rank() OVER (ORDER BY format) AS ladder
+    SELECT *, dense_rank() OVER (ORDER BY week) AS step,
+           dense_rank() OVER (ORDER BY format) AS ladder
     FROM rated_sides
     WHERE margin > 0
 ),

@@ -5,7 +5,8 @@ WITH RECURSIVE history AS (
     FROM rated_sides
     UNION ALL (
         WITH next AS (
-            SELECT min(week) AS week FROM rated_sides WHERE week > (SELECT max(version) FROM history)
+            SELECT min(week) AS week
+            FROM rated_sides WHERE week > (SELECT max(version) FROM history)
         ),
         gains AS (
             SELECT s.player,

@@ -5,6 +5,7 @@ SELECT tournament_id, round_no, player_a AS player, faction_a AS faction, rating
            AS target
 FROM match_features
 UNION ALL
-SELECT tournament_id, round_no, player_b, faction_b, rating_b, event_date, store, status, region, city,
+SELECT tournament_id, round_no, player_b, faction_b, rating_b, event_date, store, status, region,
+       city,
        CASE WHEN score_b > score_a THEN 'win' WHEN score_b = score_a THEN 'draw' ELSE 'lose' END
 FROM match_features

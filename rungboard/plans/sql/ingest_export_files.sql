@@ -15,7 +15,8 @@ named AS (
                ['tournament_id', 'tournament_name', 'store', 'status', 'game', 'format', 'round_no',
                 'player_a', 'player_b', 'name_a', 'name_b', 'faction_a', 'faction_b',
                 'score_a', 'score_b'],
-               lambda name: nullif(nullif(line.fields[list_position(header.fields, name)], ''), 'NA')
+               lambda name: nullif(nullif(line.fields[list_position(header.fields, name)], ''),
+               'NA')
            ) AS texts,
            list_transform(texts, lambda text:
                CASE WHEN regexp_full_match(text, '[+-]?[0-9]+') THEN TRY_CAST(text AS INT) END
@@ -28,5 +29,6 @@ SELECT row_seq, export_date,
        texts[1] AS tournament_id, texts[2] AS tournament_name, texts[3] AS store,
        texts[4] AS status, texts[5] AS game, texts[6] AS format, numbers[7] AS round_no,
        texts[8] AS player_a, texts[9] AS player_b, texts[10] AS name_a, texts[11] AS name_b,
-       texts[12] AS faction_a, texts[13] AS faction_b, numbers[14] AS score_a, numbers[15] AS score_b
+       texts[12] AS faction_a, texts[13] AS faction_b, numbers[14] AS score_a,
+       numbers[15] AS score_b
 FROM named

@@ -4,7 +4,8 @@ WITH sides AS (
 ),
 records AS (
     SELECT player, count(*) FILTER (outcome = 'win') AS wins,
-           count(*) FILTER (outcome = 'draw') AS draws, count(*) FILTER (outcome = 'lose') AS losses,
+           count(*) FILTER (outcome = 'draw') AS draws,
+           count(*) FILTER (outcome = 'lose') AS losses,
            count(DISTINCT tournament_id) AS tournaments, count(DISTINCT opponent) AS opponents,
            min(event_date) AS first_played, max(event_date) AS last_played
     FROM sides

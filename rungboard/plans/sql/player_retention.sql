@@ -14,5 +14,6 @@ grid AS (
 SELECT grid.cohort, CAST(since AS INT) AS months_since, cohort_players, count(player) AS playing,
        playing / cohort_players AS retention
 FROM grid
-LEFT JOIN months ON months.cohort = grid.cohort AND date_diff('month', months.cohort, played_in) = since
+LEFT JOIN months ON months.cohort = grid.cohort
+      AND date_diff('month', months.cohort, played_in) = since
 GROUP BY grid.cohort, since, cohort_players

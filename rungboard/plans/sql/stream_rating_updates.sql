@@ -18,7 +18,8 @@ factors AS (
     GROUP BY player, step
 ),
 history AS (
-    SELECT 0 AS step, player, rating FROM newest_ratings FULL JOIN (SELECT DISTINCT player FROM sides)
+    SELECT 0 AS step, player, rating
+    FROM newest_ratings FULL JOIN (SELECT DISTINCT player FROM sides)
          USING (player)
     UNION ALL (
         WITH gains AS (

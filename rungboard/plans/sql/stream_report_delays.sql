@@ -8,5 +8,6 @@ SELECT p.tournament_id, pending_on, min(r.export_date) AS reported_on,
        CAST(reported_on - pending_on AS INT) AS delay_days
 FROM pending AS p
 LEFT JOIN raw_matches AS r
-       ON r.tournament_id = p.tournament_id AND r.status = 'Reportado' AND r.export_date >= pending_on
+       ON r.tournament_id = p.tournament_id AND r.status = 'Reportado'
+      AND r.export_date >= pending_on
 GROUP BY p.tournament_id, pending_on
