@@ -46,12 +46,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """`create_bytes` for UTF-8 text."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all; `FileExistsError` if it is there."""
     file_system, target = _resolve(spark, path)
     draft = target.suffix(f".{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
