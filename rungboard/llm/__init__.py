@@ -2,12 +2,4 @@
 
 They take DataFrames with an integer `doc_id` and a `text`. Each reads only the columns that it
 names, so other columns never clash with its own, and an empty table gives an empty result.
-
-The code that runs in tasks travels with them, so executors need no copy of this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,14 +1,12 @@
 """Arrow batches as NumPy arrays, in pieces of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 # Small enough for the working arrays of a piece to stay in the processor's cache.
 PIECE_BYTES = 1 << 19
@@ -133,23 +131,3 @@ def text_pieces(
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
-
-
-def per_text(
-    compute: Callable[[pa.Array], pa.Array],
-    text: Column | str,
-    returns: str,
-    limit: int = PIECE_BYTES,
-) -> Column:
-    """A column computed from pieces of a text column, in which null counts as empty."""
-
-    def run(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, limit)])
-
-    return F.arrow_udf(run, returns)(text)
-
-
-def ids_and_texts(documents: DataFrame) -> DataFrame:
-    """Just `doc_id` as a long and `text`, with null as the empty text."""
-    return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text")
