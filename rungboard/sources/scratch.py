@@ -68,6 +68,10 @@ class Scratch:
         path = f"{self._folder.path}/{uuid4().hex}"
         return _write_and_read(self._spark, rows, path, *partition_by)
 
+    def iterate(self, **measures: str) -> "Iterate":
+        """An iteration whose last pass is removed with the other tables."""
+        return Iterate(self._spark, self._folder.path, **measures)
+
 
 class Iterate:
     """The state of an iteration, of which only the latest pass stays on disk.
@@ -76,8 +80,8 @@ class Iterate:
     testing for convergence needs no job of its own.
     """
 
-    def __init__(self, spark: SparkSession, **measures: str):
-        self._spark, self._parent = spark, shared_folder(spark)
+    def __init__(self, spark: SparkSession, parent: str | None = None, **measures: str):
+        self._spark, self._parent = spark, parent or shared_folder(spark)
         self._measures = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
         self._folder: OwnFolder | None = None
 
