@@ -61,8 +61,9 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, in the given order."""
-        lengths = self.lengths[rows]
-        return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+        starts = self.offsets[rows]
+        lengths = self.offsets[rows + 1] - starts
+        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
 
     def where(self, keep: np.ndarray) -> "Ragged":
         """Every row, with only the values that a mask keeps."""
@@ -73,6 +74,11 @@ class Ragged:
         """Other values in rows of the same shape."""
         return Ragged(values, self.offsets)
 
+    def followed_by(self, value: int) -> "Ragged":
+        """Each row with one more value at its end."""
+        values = np.insert(self.values, self.offsets[1:], value)
+        return Ragged(values, self.offsets + np.arange(len(self.offsets)))
+
     def beside(self, *others: "Ragged") -> "Ragged":
         """Each row followed by the same row of the others."""
         parts = (self, *others)
