@@ -45,6 +45,18 @@ def map_batches(
     return rows.mapInArrow(transform, from_arrow_schema(returns))
 
 
+def map_groups(
+    rows: DataFrame, keys: list[str], transform: Callable[[pa.Table], pa.Table], returns: pa.Schema
+) -> DataFrame:
+    """Apply a function to each group of rows, whose size the caller must have bounded."""
+
+    def run(group: pa.Table) -> pa.Table:
+        return transform(group)
+
+    ship_package(rows.sparkSession)
+    return rows.groupBy(keys).applyInArrow(run, from_arrow_schema(returns))
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array],
     text: Column | str,
