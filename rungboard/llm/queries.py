@@ -4,9 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungboard.llm.decontamination import Decontaminator
+from rungboard.llm.language_model import train_and_score
 from rungboard.llm.licenses import scan_licenses
 from rungboard.llm.mixing import Mixture, repeating_weights
+from rungboard.llm.near_duplicates import NearDuplicates
+from rungboard.llm.quality import fit_quality_model
 from rungboard.llm.secret_scan import BASE_RULES, scan_secrets
+from rungboard.llm.subwords import SubwordEncoder
+from rungboard.llm.token_files import read_token_files, write_token_files
+from rungboard.llm.toxicity import fit_toxicity_model
+from rungboard.llm.word_counts import count_words, unigram_scores
+from rungboard.operators.joins import lookup
+from rungboard.sources.scratch import new_folder
+
+END_ID = 2
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
 
 # As large as the corpus, with sources weighing 1, 2 and 3 in turn, and three epochs at most.
 STANDARD_MIXTURE = Mixture(repeating_weights((1, 2, 3)), total_share=1.0, max_epochs=3)
@@ -17,6 +30,63 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def id_remainder(divisor: int) -> Column:
+    """A fixed way to deal documents into folds: the CRC-32 of the id as text, modulo `divisor`."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that classifiers may learn from. One fifth is held out, to judge them by."""
+    return read_table(spark, folder, "labels").where(id_remainder(5) != 0)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of each document under the attention model and under word counts.
+
+    Both learn from six sevenths of the documents; the rest are `held_out`.
+    """
+    documents, held_out = read_table(spark, folder, "documents"), id_remainder(7) == 2
+    _, scores = train_and_score(documents, ~held_out, SubwordEncoder())
+    scores = scores.groupBy("doc_id").agg(F.avg("score").alias("score"))
+    yardstick = unigram_scores(documents, count_words(documents.where(~held_out)))
+    figures = [*yardstick.columns[1:], "score"]
+    return lookup(yardstick, scores, "doc_id").select("doc_id", held_out.alias("held_out"), *figures)
+
+
+def token_digests(documents: DataFrame, out: str | None = None) -> DataFrame:
+    """Write token files, read them back, and give each document's place, length and checksum."""
+    spark = documents.sparkSession
+    out = out or new_folder(spark)
+    write_token_files(documents, out, SubwordEncoder(), END_ID)
+    stored = read_token_files(spark, out)
+    return stored.withColumns({"ids_crc32": F.crc32("ids"), "folder": F.lit(out)}).drop("ids")
+
+
+def token_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write all documents as token files, and list what those hold."""
+    return token_digests(read_table(spark, folder, "documents"), out)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    documents = read_table(spark, folder, "documents")
+    model = fit_toxicity_model(documents, training_labels(spark, folder))
+    return _classified(documents, model.score("text"), MIN_TOXICITY)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be of good quality."""
+    documents = read_table(spark, folder, "documents")
+    model = fit_quality_model(documents, training_labels(spark, folder))
+    return _classified(documents, model.score("text"), MIN_QUALITY)
+
+
+def _classified(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
+    held_out = (id_remainder(5) == 0).alias("held_out")
+    scored = documents.select("doc_id", held_out, score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document carries."""
     return scan_licenses(read_table(spark, folder, "documents"))
@@ -46,6 +116,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return STANDARD_MIXTURE.plan(read_table(spark, folder, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document at a similarity of 85%, and whether it is the one to keep."""
+    return NearDuplicates(min_percent=85).groups(read_table(spark, folder, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document contains a benchmark item, and which."""
     documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
