@@ -16,7 +16,7 @@ import numpy as np
 from rungboard.llm.batches import Ragged, offsets_of, ranges
 
 DISTANCE_PENALTY = 0.4
-BATCH_TOKENS = 2048
+BATCH_TOKENS = 3072
 
 
 @dataclass(frozen=True)
@@ -193,9 +193,15 @@ class AttentionModel:
 
     @cached_property
     def _mask(self) -> np.ndarray:
-        """By key and query: the penalty for distance, and minus infinity for keys in the future."""
+        """By key and query: the penalty for distance, and minus infinity for keys not in the past.
+
+        A position's own input comes through the residual connection. If the head could attend to
+        it too, it would tend to look nowhere else; only the first position, which has no past, may.
+        """
         distance = np.arange(self.shape.window) - np.arange(self.shape.window)[:, None]
-        return np.where(distance < 0, -np.inf, -DISTANCE_PENALTY * distance).astype(np.float32)
+        mask = np.where(distance > 0, -DISTANCE_PENALTY * distance, -np.inf).astype(np.float32)
+        mask[0, 0] = 0
+        return mask
 
     def _views(self, vector: np.ndarray) -> Weights:
         return Weights(*[vector[start:end].reshape(shape) for start, end, shape in self._layout])
