@@ -12,7 +12,7 @@ from rungboard.learning.features import (
 )
 from rungboard.operators.joins import append_rows, require_no_violations
 from rungboard.operators.sampling import stratified_folds, stratified_split
-from rungboard.sources.scratch import Scratch
+from rungboard.sources.scratch import Scratch, job_scratch
 from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
 
@@ -35,7 +35,8 @@ def run_match_features(state: Tables, out: TableStore, strict: bool = False) ->
 
     With `strict`, any such lookup stops the job before it commits.
     """
-    traced = out.stage("match_features", _traced_features(state))
+    with job_scratch(state.spark):
+        traced = out.stage("match_features", _traced_features(state))
     conflicts = _checked_conflicts(out.scan(traced), strict)
     features = traced.without("conflicts")
     out.commit(replace={"match_features": features, "lookup_conflicts": conflicts})
@@ -43,7 +44,7 @@ def run_match_features(state: Tables, out: TableStore, strict: bool = False) ->
 
 def run_training_rows(state: Tables, out: TableStore, strict: bool = False) -> None:
     """Replace `training_rows`, and `lookup_conflicts` as `run_match_features` does."""
-    with Scratch(state.spark) as scratch:
+    with job_scratch(state.spark) as scratch:
         traced = scratch.keep(_traced_features(state))
         conflicts = _checked_conflicts(traced, strict)
         out.commit(replace={"training_rows": training_rows(traced), "lookup_conflicts": conflicts})

@@ -64,6 +64,15 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def application_folder(spark: SparkSession) -> str:
+    """A new folder in the default file system's scratch area, which goes when Spark exits."""
+    folder = OwnFolder(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+    file_system, hadoop_path = _resolve(spark, folder.path)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return folder.path
+
+
 class OwnFolder:
     """A new, uniquely named folder: the only kind that the library ever removes."""
 

@@ -4,26 +4,34 @@ A written table outlives lost executors and cuts lineage. Unlike `checkpoint()`,
 planner its true size, so a later join broadcasts it only if it really is small.
 """
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rungboard.sources import files
 from rungboard.sources.files import OwnFolder
 
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a local session may leave that setting out. It then gets a new folder in the scratch area
+    of its own file system, which is removed when the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.split("[")[0] != "local":
+        if configured := spark.conf.get("spark.checkpoint.dir", None):
+            context.setCheckpointDir(configured)
+        elif context.master.split("[")[0] == "local":
+            context.setCheckpointDir(files.application_folder(spark))
+        else:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rungboard-"))
     return context.getCheckpointDir()
 
 
@@ -33,14 +41,39 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Fix the rows, their partitions and their order in the shared folder."""
+    """Fix the rows, their partitions and their order in the shared folder.
+
+    These files are Spark's own; `spark.cleaner.referenceTracking.cleanCheckpoints` removes them.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, for a result that reads them after the function has returned."""
-    return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession))
+    """Compute rows once, for a result that reads them after the function has returned.
+
+    They last until the end of the enclosing `job_scratch` block or, outside one, indefinitely.
+    """
+    spark = rows.sparkSession
+    return _write_and_read(spark, rows, f"{_lasting_folder(spark)}/table-{uuid4().hex}")
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator["Scratch"]:
+    """A `Scratch` that also owns whatever operators materialize within the block.
+
+    Put it around work whose results are written or fetched before the block ends.
+    """
+    with Scratch(spark) as scratch:
+        outer = _job_folder.set(scratch.path)
+        try:
+            yield scratch
+        finally:
+            _job_folder.reset(outer)
+
+
+def _lasting_folder(spark: SparkSession) -> str:
+    return _job_folder.get() or shared_folder(spark)
 
 
 def _write_and_read(
@@ -56,6 +89,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark))
+        self.path = self._folder.path
 
     def __enter__(self) -> "Scratch":
         return self
@@ -65,12 +99,16 @@ class Scratch:
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute rows once, for use within the block. Partition columns come last."""
-        path = f"{self._folder.path}/{uuid4().hex}"
+        path = f"{self.path}/{uuid4().hex}"
         return _write_and_read(self._spark, rows, path, *partition_by)
 
     def iterate(self, **measures: str) -> "Iterate":
         """An iteration whose last pass is removed with the other tables."""
-        return Iterate(self._spark, self._folder.path, **measures)
+        return Iterate(self._spark, self.path, **measures)
+
+
+class NotConverged(RuntimeError):
+    """An iteration did not settle within the passes that it was allowed."""
 
 
 class Iterate:
@@ -81,7 +119,7 @@ class Iterate:
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None, **measures: str):
-        self._spark, self._parent = spark, parent or shared_folder(spark)
+        self._spark, self._parent = spark, parent or _lasting_folder(spark)
         self._measures = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
         self._folder: OwnFolder | None = None
 

@@ -86,7 +86,11 @@ class TableStore:
         """A committed table."""
         return self.scan(self.written(name))
 
-    def scan(self, written: Written) -> DataFrame:
+    def read_numbered(self, name: str) -> DataFrame:
+        """A table without a key, with a `row_seq` that tells apart the copies in each file."""
+        return self.scan(self.written(name), "_metadata.row_index AS row_seq")
+
+    def scan(self, written: Written, *derived: str) -> DataFrame:
         """Read written rows, committed or not. All runs under one table folder share a scan."""
         by_table_folder = defaultdict(list)
         for path in written.paths:
@@ -96,9 +100,9 @@ class TableStore:
             reader = self._reader().schema(written.schema)
             if table_folder:
                 reader = reader.option("basePath", table_folder)
-            scans.append(reader.load(paths).selectExpr(*columns))
+            scans.append(reader.load(paths).selectExpr(*columns, *derived))
         if not scans:
-            return self._reader().schema(written.schema).load([])
+            return self._reader().schema(written.schema).load([]).selectExpr(*columns, *derived)
         return reduce(DataFrame.union, scans)
 
     def stage(self, name: str, rows: DataFrame | Written) -> Written:

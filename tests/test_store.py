@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rungboard.jobs.publish import publish_state
+from rungboard.plans import named_queries
 from rungboard.sources import files
 from rungboard.sources.schemas import STORED_TABLES, SchemaMismatch
 from rungboard.sources.scratch import Scratch, shared_folder
@@ -84,6 +85,24 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     assert not file.exists()
 
 
+COMMITTING_QUERIES = [
+    "backfill_ratings", "update_and_publish_leaderboards", "rate_pending_tournaments",
+    "upsert_corrected_results", "merge_players", "merge_results", "split_training_rows",
+    "match_features", "stream_new_results",
+]
+
+
+@pytest.mark.parametrize("name", COMMITTING_QUERIES)
+def test_a_committing_job_leaves_no_scratch_tables(spark, empty_folder, tmp_path, name):
+    def scratch_tables() -> list[str]:
+        return files.glob(spark, f"{shared_folder(spark)}/{{table,scratch}}-*")
+
+    before = scratch_tables()
+    result = named_queries()[name](spark, empty_folder, tmp_path)
+    assert scratch_tables() == before
+    assert result.collect() == []
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(conf={})
     cluster.sparkContext.master = "yarn"
