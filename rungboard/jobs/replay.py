@@ -53,7 +53,7 @@ def replay_ladder(
         return roster(all_matches, *by).withColumns(start)
 
     pairings = count_pairings(matches, *by, "week")
-    return fold_weeks(pairings, seed, PeriodRater(rule, by).close, store, (rule, tuple(by)))
+    return fold_weeks(pairings, seed, PeriodRater(rule, by).advance, store, (rule, tuple(by)))
 
 
 def fold_weeks(

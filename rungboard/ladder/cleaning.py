@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from rungboard.config import RATED_PLAY, Eligibility
 from rungboard.functions.dates import tournament_date, week_start
 from rungboard.functions.evaluation import computed_once
-from rungboard.operators.joins import is_broadcast_size, lookup
-from rungboard.sources.scratch import materialize
+from rungboard.operators.salting import salted_filter
 
 
 def _requirements(eligibility: Eligibility, event_date: Column) -> dict[str, Column]:
@@ -54,24 +53,12 @@ def undated_matches(export: DataFrame, eligibility: Eligibility = RATED_PLAY) ->
 
 def unseen_tournaments(matches: DataFrame, known: DataFrame) -> DataFrame:
     """The matches whose tournament does not occur in `known`."""
-    return lookup(matches, _known_ids(matches, known), "tournament_id", "left_anti")
+    return salted_filter(matches, known, "tournament_id", present=False)
 
 
-def resent_tournaments(matches: DataFrame, known: DataFrame) -> DataFrame:
-    """The matches whose tournament occurs in `known`."""
-    return lookup(matches, _known_ids(matches, known), "tournament_id", "left_semi")
-
-
-def _known_ids(matches: DataFrame, known: DataFrame) -> DataFrame:
-    """The known ids or, if they are too many to broadcast, those of them that the matches name.
-
-    An export re-sends few tournaments, so either way it is filtered without being shuffled.
-    """
-    ids = known.select("tournament_id").distinct()
-    if is_broadcast_size(ids):
-        return ids
-    named = matches.select("tournament_id").distinct()
-    return materialize(lookup(named, ids, "tournament_id", "inner"))
+def rows_of_tournaments(rows: DataFrame, tournaments: DataFrame) -> DataFrame:
+    """The rows whose tournament occurs in `tournaments`."""
+    return salted_filter(rows, tournaments, "tournament_id", present=True)
 
 
 def new_batch(

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungboard.ladder.cleaning import resent_tournaments
+from rungboard.ladder.cleaning import rows_of_tournaments
 from rungboard.operators.dedupe import first_per_key
-from rungboard.operators.joins import absent_from, lookup, present_in
+from rungboard.operators.joins import absent_from, lookup
+from rungboard.operators.salting import salted_filter
 from rungboard.sources.schemas import MATCH_KEY, RESULT_COLUMNS
 from rungboard.sources.scratch import materialize
 
 
 def ignored_corrections(clean: DataFrame, entries: DataFrame, results: DataFrame) -> DataFrame:
     """The rows that an update drops as re-sent although the stored results lack them."""
-    resent = resent_tournaments(clean, entries)
+    resent = rows_of_tournaments(clean, entries)
     resent = materialize(resent.select("row_seq", "export_date", *RESULT_COLUMNS))
     # Few tournaments are re-sent, so this spares grouping the whole history.
-    stored = present_in(results, resent, "tournament_id")
+    stored = rows_of_tournaments(results, resent)
     pairings = stored.select(MATCH_KEY).distinct().withColumn("kind", F.lit("changed_score"))
     unknown = absent_from(resent, stored, RESULT_COLUMNS)
     return lookup(unknown, pairings, MATCH_KEY).fillna("new_match", "kind")
@@ -50,4 +51,4 @@ def correction_actions(reports: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def _untouched(reports: DataFrame, results: DataFrame) -> DataFrame:
-    return lookup(results, reports.select(MATCH_KEY), MATCH_KEY, "left_anti")
+    return salted_filter(results, reports, MATCH_KEY, present=False).select(RESULT_COLUMNS)

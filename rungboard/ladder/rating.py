@@ -6,6 +6,7 @@ period is therefore two lookups and one sum, for all players at once.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from rungboard.functions.rating import (
     rating_or_initial,
     side_a_surplus,
 )
+from rungboard.ladder.cleaning import rows_of_tournaments
 from rungboard.ladder.history import newest_ratings, snapshot_at
-from rungboard.operators.joins import absent_from, append_rows, lookup, present_in
+from rungboard.operators.joins import absent_from, append_rows, lookup
 from rungboard.operators.sides import (
     SIDES,
     attach_players,
@@ -32,6 +34,7 @@ from rungboard.operators.sides import (
     player_perspective,
     roster,
 )
+from rungboard.session import in_parallel
 
 
 def as_version(ratings: DataFrame, version: date | None) -> DataFrame:
@@ -114,6 +117,12 @@ class PeriodRater:
             F.expr("sum(coalesce(games, new_games, 0)) AS games"),
             F.expr("bool_or(listed) AS listed"),
         ]
+        stakes = {f"k_{side}": k_factor(F.col(f"{side}.games"), rule) for side in SIDES}
+        surplus = F.col("copies") * side_a_surplus(F.col("a.rating"), F.col("b.rating"), rule)
+        terms = {**self._match_terms, **stakes, "surplus": surplus}
+        self._roster_terms = [term.alias(name) for name, term in terms.items()]
+        self._seated = {side: F.expr(f"player_{side} = {side}.player") for side in SIDES}
+        self._gains = F.expr("sum(gain) AS gain"), F.expr("sum(new_games) AS new_games")
 
     def surpluses(self, pairings: DataFrame, opening: DataFrame) -> DataFrame:
         """Both sides of each pairing, with `surplus`: what that side gains per point of its K.
@@ -149,6 +158,33 @@ class PeriodRater:
             terms = append_rows(terms, experience)
         return terms.groupBy(*keys).agg(*self._closing).where("listed").drop("listed")
 
+    def advance(self, pairings: DataFrame, snapshot: DataFrame) -> DataFrame:
+        """`close` for a snapshot that has a `rating` and `games` for everyone who plays.
+
+        All three joins take the same columns of the snapshot by the same key, so Spark shuffles it
+        once and reuses that. Only the players of the period are aggregated.
+        """
+        ladder = [f"struct({', '.join(self._by)}) AS ladder"] if self._by else []
+        keys = ["ladder", "player"] if self._by else ["player"]
+        opening = snapshot.where("player IS NOT NULL")
+        opening = opening.selectExpr(*ladder, "player", "rating", "games")
+        rated = pairings.selectExpr("*", *ladder).alias("match")
+        for side, seated in self._seated.items():
+            same_ladder = [F.expr(f"match.ladder = {side}.ladder") for _ in ladder]
+            rated = rated.join(opening.alias(side), [*same_ladder, seated], "left")
+        sides = rated.select("match.*", *self._roster_terms).selectExpr(
+            "*",
+            """stack(2, player_a, k_a * surplus,
+                        player_b, IF(player_a = player_b, 0, -k_b * surplus)) AS (player, gain)""",
+        )
+        gains = sides.groupBy(keys).agg(*self._gains).hint("merge")
+        return opening.join(gains, keys, "left").selectExpr(
+            *(f"ladder.{name}" for name in self._by),
+            "player",
+            "rating + coalesce(gain, 0) AS rating",
+            "games + coalesce(new_games, 0) AS games",
+        )
+
 
 def from_favourite(matches: DataFrame) -> DataFrame:
     """Add the higher-rated side's `gap` and `actual` score. Side a leads on equal ratings."""
@@ -194,10 +230,12 @@ def rate_pending(
     else in the history keeps their own newest rating.
     """
     opening = snapshot_at(ratings, version)
-    pairings = count_pairings(present_in(results, tournaments, "tournament_id"))
+    pending = (partial(rows_of_tournaments, rows, tournaments) for rows in (results, entries))
+    results, entries = in_parallel(results.sparkSession, pending)
+    pairings = count_pairings(results)
     sides = exclude_byes(PeriodRater(rule).surpluses(pairings, opening), "opponent")
     gains = sides.groupBy("player").agg((rule.k_factor * F.sum("surplus")).alias("gain"))
-    entrants = present_in(entries, tournaments, "tournament_id").select("player").distinct()
+    entrants = entries.select("player").distinct()
     closing = rating_or_initial("rating", rule) + F.coalesce("gain", F.lit(0.0))
     rated = entrants.join(opening, "player", "left").join(gains, "player", "left")
     idle = absent_from(newest_ratings(ratings), entrants, "player")

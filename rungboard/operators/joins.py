@@ -7,7 +7,8 @@ whose partitioning nothing downstream reuses. Null-safe keys ensure both, becaus
 differently from the plain keys of the aggregations before and after. Two lookups in a row on the
 same key would share a partitioning, so join their tables first.
 
-Skew is measured in compressed bytes, which understate exact copies. Merge those before a lookup.
+Skew is measured in compressed bytes, which understate exact copies. Merge those before a lookup,
+or use `salting`.
 """
 
 from collections.abc import Sequence
@@ -48,12 +49,6 @@ def absent_from(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     return lookup(rows, other.select(key_list(on)).distinct(), on, "left_anti")
 
 
-def is_broadcast_size(table: DataFrame) -> bool:
-    """Whether Spark's own size estimate lets it broadcast a table. This runs no job."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def with_group_totals(rows: DataFrame, by: Keys, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group, without gathering the group as a window would."""
     named = [total.alias(name) for name, total in totals.items()]

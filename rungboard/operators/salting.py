@@ -2,13 +2,14 @@
 
 Each row gets one of `SALTS` salts from a column that varies within its key. What a key needs is
 found once and sent to just the salts that its rows have, so a rare key is not copied at all.
-Both functions read `rows` twice. Null matches null.
+All functions read `rows` twice. Null matches null.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.operators.joins import Keys, key_list, lookup
+from rungboard.sources.scratch import materialize
 
 # The salts of a key travel as the bits of one long.
 SALTS = 64
@@ -19,8 +20,22 @@ def salted_lookup(
 ) -> DataFrame:
     """Add the columns of `table`, spreading each key's rows by the columns `spread_by`."""
     salted = _with_salt(rows, spread_by)
-    wanted = salted.groupBy(key_list(on)).agg(_salts_in_use())
-    return _join_back(salted, lookup(wanted, table, on, "inner"), on, how)
+    return _join_back(salted, _answers(salted, table, on), on, how)
+
+
+def salted_filter(rows: DataFrame, other: DataFrame, on: Keys, present: bool) -> DataFrame:
+    """The rows whose key is, or is not, `present` in `other`.
+
+    Rows are spread by `row_seq`, which also splits exact copies, or without it by all columns.
+    Only the keys that both sides have are written out; where those are few, the rows are filtered
+    without being shuffled, however large `other` is.
+    """
+    salted = _with_salt(rows, "row_seq" if "row_seq" in rows.columns else rows.columns)
+    shared = _answers(salted, other.select(key_list(on)).distinct(), on)
+    # Plain salts would compress so well that Spark might broadcast a far too large table.
+    stirred = {"_salt": F.xxhash64("_salt", *key_list(on))}
+    salted, shared = salted.withColumns(stirred), materialize(shared.withColumns(stirred))
+    return _join_back(salted, shared, on, "left_semi" if present else "left_anti")
 
 
 def salted_totals(
@@ -30,7 +45,7 @@ def salted_totals(
     salted = _with_salt(rows, spread_by)
     named = [total.alias(name) for name, total in totals.items()]
     groups = salted.groupBy(key_list(by)).agg(_salts_in_use(), *named).where(having)
-    return _join_back(salted, groups, by, "inner")
+    return _join_back(salted, _one_per_salt(groups), by, "inner")
 
 
 def _with_salt(rows: DataFrame, spread_by: Keys) -> DataFrame:
@@ -41,7 +56,15 @@ def _salts_in_use() -> Column:
     return F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")
 
 
-def _join_back(salted: DataFrame, answers: DataFrame, on: Keys, how: str) -> DataFrame:
+def _answers(salted: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
+    wanted = salted.groupBy(key_list(on)).agg(_salts_in_use())
+    return _one_per_salt(lookup(wanted, table, on, "inner"))
+
+
+def _one_per_salt(answers: DataFrame) -> DataFrame:
     copies = answers.withColumn("_salt", F.explode(F.expr(f"sequence(0, {SALTS - 1})")))
-    copies = copies.where("bit_get(_salts, _salt) = 1").drop("_salts")
+    return copies.where("bit_get(_salts, _salt) = 1").drop("_salts")
+
+
+def _join_back(salted: DataFrame, copies: DataFrame, on: Keys, how: str) -> DataFrame:
     return lookup(salted, copies, [*key_list(on), "_salt"], how).drop("_salt")
