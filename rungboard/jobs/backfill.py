@@ -1,20 +1,22 @@
 """Building a ladder from nothing. A stopped replay resumes from its last finished week."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.config import FIXED_K_RULE, OPENING_DAY, RATED_PLAY, Eligibility, RatingRule
 from rungboard.jobs.replay import Replay, replay_ladder
+from rungboard.jobs.update import missing_records
 from rungboard.ladder import records
 from rungboard.ladder.cleaning import clean_matches, undated_matches, with_play_dates
 from rungboard.ladder.corrections import corrected_results, last_reports
 from rungboard.ladder.rating import seed_ratings
-from rungboard.operators.joins import lookup
+from rungboard.operators.joins import absent_from, lookup
 from rungboard.operators.sides import player_perspective
 from rungboard.session import in_parallel
-from rungboard.sources.scratch import materialize
+from rungboard.sources.scratch import job_scratch
 from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
 
@@ -39,17 +41,22 @@ def run_backfill(
 
     Rows whose tournament id holds no date go to the table `undated_matches`.
     """
-    clean = clean_matches(export, eligibility)
-    derived = {
-        "players": records.build_players(clean).withColumn("team", F.lit(None).cast("string")),
-        "entries": records.build_entries(clean),
-        "results": records.build_results(clean),
-        "ledger": records.backfill_ledger(clean),
-        "undated_matches": undated_matches(export, eligibility),
-    }
-    replay, staged = in_parallel(
-        state.spark, [lambda: replay_ladder(clean, state, rule), lambda: state.stage_all(derived)]
-    )
+    with job_scratch(state.spark) as scratch:
+        clean = scratch.keep(clean_matches(export, eligibility))
+
+        def stage_records() -> dict:
+            no_team = F.lit(None).cast("string")
+            derived = {
+                "players": records.build_players(clean).withColumn("team", no_team),
+                "entries": records.build_entries(clean),
+                "results": records.build_results(clean),
+                "ledger": records.backfill_ledger(clean),
+                "undated_matches": undated_matches(export, eligibility),
+            }
+            return state.stage_all(derived)
+
+        replaying = partial(replay_ladder, clean, state, rule)
+        replay, staged = in_parallel(state.spark, [replaying, stage_records])
     state.commit(replace={**staged, "ratings": replay.history})
 
 
@@ -68,12 +75,24 @@ def run_rerate(
 ) -> DataFrame:
     """Rebuild the history from the stored results with an export's corrections applied.
 
-    Every match is rated in the week it was played, however late it was reported. Returns each
-    player's final rating, number of matches and last week of play.
+    Every match is rated in the week it was played, however late it was reported. The corrected
+    results, and the entries, players and ledger rows that they need, are committed with the new
+    history, so no later job rates any of them again. Returns each player's final rating, number of
+    matches and last week of play.
     """
-    reports = materialize(last_reports(clean_matches(export, eligibility)))
-    matches = with_play_dates(corrected_results(reports, state.results)).where("week IS NOT NULL")
-    return _with_activity(run_replay(matches, state, rule).closing, matches)
+    with job_scratch(state.spark) as scratch:
+        clean = scratch.keep(clean_matches(export, eligibility))
+        reports = scratch.keep(last_reports(clean))
+        results = state.stage("results", corrected_results(reports, state.read_numbered("results")))
+        matches = with_play_dates(state.scan(results)).where("week IS NOT NULL")
+        missing = missing_records(clean, state)
+        if "ledger" in state:
+            rated = records.backfill_ledger(matches)
+            missing["ledger"] = absent_from(rated, state.ledger, "tournament_id")
+        steps = partial(replay_ladder, matches, state, rule), partial(state.stage_all, missing)
+        replay, added = in_parallel(state.spark, steps)
+    state.commit(replace={"results": results, "ratings": replay.history}, append=added)
+    return _with_activity(replay.closing, matches)
 
 
 def ladders_by(

@@ -4,7 +4,7 @@ A run adds one version and commits all its tables at once. Which tournaments hav
 part of that commit, so neither a restart nor a repeat rates anything twice.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
@@ -26,10 +26,10 @@ from rungboard.ladder.rating import (
     side_games,
     total_games,
 )
-from rungboard.operators.joins import require_no_violations
+from rungboard.operators.joins import absent_from, require_no_violations
 from rungboard.operators.sides import roster
 from rungboard.session import in_parallel
-from rungboard.sources.scratch import Scratch
+from rungboard.sources.scratch import job_scratch
 from rungboard.sources.store import Changes
 from rungboard.sources.tables import Tables
 
@@ -85,13 +85,13 @@ def commit_period(
     state, the next update reads that table and the newest version instead of the whole history of
     results and ratings.
     """
-    version = stored_version(state)
-    unseen = unseen_tournaments(clean, state.entries)
-    if _is_repeat(unseen, run_date, version):
-        return False
+    with job_scratch(state.spark) as scratch:
+        unseen = partial(unseen_tournaments, clean, state.entries)
+        unseen, version = in_parallel(state.spark, [unseen, partial(stored_version, state)])
+        if _is_repeat(unseen, run_date, version):
+            return False
 
-    reports = dict(quarantine)
-    with Scratch(state.spark) as scratch:
+        append, replace = dict(quarantine), {}
         if _follows_an_update(state):
             batch, experience = scratch.keep(unseen), state.read("experience")
             opening = state.ratings.where(F.col("version") == date_literal(version))
@@ -99,24 +99,21 @@ def commit_period(
             inputs = unseen, games_played(state.results), newest_ratings(state.ratings)
             keeping = (partial(scratch.keep, rows) for rows in inputs)
             batch, experience, opening = in_parallel(state.spark, keeping)
-            reports["ambiguous_ratings"] = ambiguous_ratings(roster(batch), state.ratings)
+            append["ambiguous_ratings"] = ambiguous_ratings(roster(batch), state.ratings)
             if strict:
-                require_no_violations(reports["ambiguous_ratings"])
+                require_no_violations(append["ambiguous_ratings"])
+        if _follows_an_update(state, "players"):
+            append["players"] = records.newcomers(batch, state.players)
+        else:
+            replace["players"] = records.merge_players(batch, state.players).drop("is_new")
         closing = rater.close(count_pairings(batch), opening, experience)
-        state.commit(
-            append={
-                "entries": records.build_entries(batch),
-                "ratings": as_version(closing, run_date),
-                "results": records.build_results(batch),
-                "ledger": records.ledger_rows(batch, run_date),
-                **reports,
-            },
-            replace={
-                "players": records.merge_players(batch, state.players).drop("is_new"),
-                "experience": total_games(experience.unionByName(side_games(batch))),
-            },
-            notes={**(notes or {}), "updated_on": run_date and run_date.isoformat()},
-        )
+        append["ratings"] = as_version(closing, run_date)
+        append["entries"] = records.build_entries(batch)
+        append["results"] = records.build_results(batch)
+        append["ledger"] = records.ledger_rows(batch, run_date)
+        replace["experience"] = total_games(experience.unionByName(side_games(batch)))
+        notes = {**(notes or {}), "updated_on": run_date and run_date.isoformat()}
+        state.commit(replace, append, notes)
     return True
 
 
@@ -127,9 +124,9 @@ def stored_version(state: Tables) -> date | None:
     return newest_version(state.ratings)
 
 
-def _follows_an_update(state: Tables) -> bool:
-    """Whether results and ratings are still as the last update left them."""
-    sources = max(state.changed_in("results"), state.changed_in("ratings"))
+def _follows_an_update(state: Tables, *others: str) -> bool:
+    """Whether results, ratings and any other tables are still as the last update left them."""
+    sources = max(map(state.changed_in, ("results", "ratings", *others)))
     return "experience" in state and state.changed_in("experience") >= sources
 
 
@@ -151,9 +148,9 @@ def run_pending(state: Tables, run_date: date, rule: RatingRule = FIXED_K_RULE)
     pending = records.pending_tournaments(state.entries, state.ledger)
     if _is_repeat(pending, run_date, version):
         return False
-    with Scratch(state.spark) as scratch:
-        pending = scratch.keep(pending)
-        closing = rate_pending(pending, state.entries, state.results, state.ratings, version, rule)
+    with job_scratch(state.spark) as scratch:
+        pending, stored = scratch.keep(pending), map(state.read_numbered, ("entries", "results"))
+        closing = rate_pending(pending, *stored, state.ratings, version, rule)
         state.commit(
             append={
                 "ratings": as_version(closing, run_date),
@@ -166,14 +163,27 @@ def run_pending(state: Tables, run_date: date, rule: RatingRule = FIXED_K_RULE)
 def run_upsert(
     export: DataFrame, state: Tables, eligibility: Eligibility = RATED_PLAY
 ) -> DataFrame:
-    """Replace the stored results by their upsert with an export; return them with each `action`."""
-    with Scratch(state.spark) as scratch:
-        reports = scratch.keep(last_reports(clean_matches(export, eligibility)))
-        actions = state.stage("result_actions", correction_actions(reports, state.results))
-    state.commit(replace={"results": actions.without("action")})
+    """Replace the stored results by their upsert with an export; return them with each `action`.
+
+    New tournaments and players are entered in the same commit. An update therefore leaves those
+    tournaments alone, and `run_pending` rates them.
+    """
+    with job_scratch(state.spark) as scratch:
+        clean = scratch.keep(clean_matches(export, eligibility))
+        reports = scratch.keep(last_reports(clean))
+        actions = correction_actions(reports, state.read_numbered("results"))
+        staged = state.stage_all({"result_actions": actions, **missing_records(clean, state)})
+    actions = staged.pop("result_actions")
+    state.commit(replace={"results": actions.without("action")}, append=staged)
     return state.scan(actions)
 
 
+def missing_records(clean: DataFrame, state: Tables) -> dict[str, DataFrame]:
+    """What the entries and the register, where a state has them, lack for some matches."""
+    finders = {"entries": records.missing_entries, "players": records.newcomers}
+    return {name: find(clean, state.read(name)) for name, find in finders.items() if name in state}
+
+
 def run_merge_players(batch: DataFrame, state: Tables) -> DataFrame:
     """Replace the register by its merge with a batch's players; return it with `is_new`."""
     merged = records.merge_players(batch, state.players)
@@ -183,15 +193,24 @@ def run_merge_players(batch: DataFrame, state: Tables) -> DataFrame:
     return state.scan(staged.without("row_seq"))
 
 
-def run_merge(name: str, added: DataFrame, stored: Tables, out: Tables) -> DataFrame:
-    """Publish one stored table plus added rows in another folder, and return it with `is_new`.
+def run_merge(
+    name: str, build: Callable[[DataFrame], DataFrame], clean: DataFrame, state: Tables
+) -> DataFrame:
+    """Append to one table what `build` makes of unseen matches, and return it with `is_new`.
 
-    This previews or hands on a single table of an update. Only the added rows are written, and a
-    repeat replaces them rather than adding them again. A live state must change all its tables
-    together, with `run_update`.
+    This is one step of an update, without the rating. The tournaments are entered in the same
+    commit, so nothing stores them again. The table `merged` notes which tables have them so far,
+    which lets the other steps follow in any order.
     """
-    if out.root == stored.root:
-        raise ValueError("a single table cannot be merged in place; use run_update")
-    kept, staged = stored.written(name), out.stage(name, added)
-    out.commit(replace={name: kept.plus(staged)})
-    return records.mark_new(out.scan(kept), out.scan(staged))
+    with job_scratch(state.spark) as scratch:
+        known = state.entries.select("tournament_id")
+        if "merged" in state and name != "entries":
+            merged = state.read("merged")
+            own = merged.where(F.col("table_name") == name).select("tournament_id")
+            known = absent_from(known.distinct(), merged, "tournament_id").union(own)
+        batch, stored = scratch.keep(unseen_tournaments(clean, known)), state.read(name)
+        noted = batch.select(F.lit(name).alias("table_name"), "tournament_id").distinct()
+        entered = records.missing_entries(batch, state.entries)
+        staged = state.stage_all({"merged": noted, "entries": entered, name: build(batch)})
+    state.commit(append=staged)
+    return records.mark_new(stored, state.scan(staged[name]))

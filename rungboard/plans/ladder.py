@@ -1,6 +1,8 @@
 """Queries that build, update and publish the ladder."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from rungboard.ladder import rating, records
 from rungboard.ladder.cleaning import clean_matches, new_batch
 from rungboard.ladder.history import newest_version, next_run_date
 from rungboard.operators.joins import append_rows
+from rungboard.sources.scratch import job_scratch
 from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
 
@@ -100,31 +103,32 @@ def match_rating_changes(spark: SparkSession, folder: str) -> DataFrame:
     return rating.match_rating_changes(_batch(tables), tables.results, tables.ratings)
 
 
+def _merge(name: str, build: Callable, tables: Tables, out: str | None) -> DataFrame:
+    return update.run_merge(name, build, clean_matches(tables.raw_matches), tables.branch(out))
+
+
 def merge_players(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the register as an update leaves it: stored players unchanged, newcomers added."""
     tables = Tables(spark, folder)
-    return update.run_merge_players(_batch(tables), tables.branch(out))
+    with job_scratch(spark):
+        return update.run_merge_players(_batch(tables), tables.branch(out))
 
 
 def merge_entries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the entries as an update leaves them."""
-    tables = Tables(spark, folder)
-    added = records.build_entries(_batch(tables))
-    return update.run_merge("entries", added, tables, Tables(spark, out))
+    return _merge("entries", records.build_entries, Tables(spark, folder), out)
 
 
 def merge_results(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the results as an update leaves them."""
-    tables = Tables(spark, folder)
-    added = records.build_results(_batch(tables))
-    return update.run_merge("results", added, tables, Tables(spark, out))
+    return _merge("results", records.build_results, Tables(spark, folder), out)
 
 
 def merge_ledger(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the ledger as an update leaves it."""
     tables = Tables(spark, folder)
-    added = records.ledger_rows(_batch(tables), next_run_date(tables.raw_matches, tables.ratings))
-    return update.run_merge("ledger", added, tables, Tables(spark, out))
+    run_date = next_run_date(tables.raw_matches, tables.ratings)
+    return _merge("ledger", partial(records.ledger_rows, run_date=run_date), tables, out)
 
 
 def upsert_corrected_results(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -160,9 +164,11 @@ def update_and_publish_leaderboards(
 ) -> DataFrame:
     """The regular run: type the uploaded lines, update the ladder and publish both boards."""
     tables = Tables(spark, folder)
-    upload, state = ingest_lines(tables.export_lines, None), tables.branch(out)
+    state = tables.branch(out)
     boards = TableStore(spark, f"{state.root}/boards")
-    run_date = next_run_date(upload.raw_matches, tables.ratings)
-    publish.update_and_publish(upload, state, boards, run_date)
+    with job_scratch(spark) as scratch:
+        upload = ingest_lines(tables.export_lines, f"{scratch.path}/upload")
+        run_date = next_run_date(upload.raw_matches, tables.ratings)
+        publish.update_and_publish(upload, state, boards, run_date)
     named = (boards.read(name).select(F.lit(name).alias("board"), "*") for name in publish.BOARDS)
     return append_rows(*named)

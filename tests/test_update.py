@@ -5,10 +5,11 @@ import pytest
 
 from rungboard.config import UPDATE_RULE
 from rungboard.jobs import publish, update
-from rungboard.jobs.backfill import run_backfill
+from rungboard.jobs.backfill import run_backfill, run_rerate
 from rungboard.ladder.history import snapshot_at
 from rungboard.operators.joins import CardinalityError
 from rungboard.plans import ladder
+from rungboard.reports.audits import state_problems
 from rungboard.sources import files
 from rungboard.sources.schemas import STATE_TABLES
 from rungboard.sources.store import TableStore
@@ -117,6 +118,52 @@ def test_merging_an_export_again_adds_nothing(spark, messy_folder, tmp_path, nam
     assert_same_rows(Tables(spark, tmp_path).read(name).drop("row_seq"), merged)
 
 
+def test_merges_add_each_export_once_in_any_order(spark, tmp_path):
+    stored = {
+        "entries": [{"tournament_id": "T250101", "player": "x"}],
+        "results": [match("T250101", "x", "x")],
+        "ledger": [{"tournament_id": "T250101", "computed_on": RUN_DATE}],
+    }
+    first, second = (
+        write_tables(tmp_path / id, raw_matches=[match(id, "x", "x")], **stored)
+        for id in ("T250102", "T250103")
+    )
+    for folder, order in (first, stored), (first, stored), (second, reversed(stored)):
+        for name in order:
+            getattr(ladder, f"merge_{name}")(spark, folder, tmp_path / "out")
+    for name in stored:
+        merged = Tables(spark, tmp_path / "out").read(name).select("tournament_id")
+        assert_same_rows(merged, [("T250101",), ("T250102",), ("T250103",)])
+
+
+@pytest.mark.parametrize(
+    "jobs", ["rerate update", "upsert update pending", "upsert rerate pending update"]
+)
+def test_a_match_is_stored_and_rated_once_whatever_job_brings_it(spark, summer, jobs):
+    state, export = summer.branch(), table(spark, "raw_matches", [match("T241118", "x", "y")])
+    steps = {
+        "rerate": lambda _: run_rerate(export, state),
+        "upsert": lambda _: update.run_upsert(export, state),
+        "update": lambda on: update.run_update(export, state, on),
+        "pending": lambda on: update.run_pending(state, on),
+    }
+    for days, job in enumerate(jobs.split()):
+        steps[job](RUN_DATE + timedelta(days))
+    assert state.results.where("player_a = 'x'").count() == 1
+    newcomers = snapshot_at(state.ratings).where("player IN ('x', 'y')")
+    assert_same_rows(newcomers, [("x", 1420.0), ("y", 1380.0)])
+    assert tuples(state_problems(*map(state.read, STATE_TABLES))) == []
+
+
+def test_a_later_update_writes_only_the_newcomers(spark, summer):
+    state = summer.branch()
+    update.run_update(table(spark, "raw_matches", SEASON), state, RUN_DATE)
+    register = state.written("players").paths
+    update.run_update(table(spark, "raw_matches", [match("T241119", "p1", "z")]), state, NEXT_DAY)
+    assert state.written("players").paths[:-1] == register
+    assert state.players.count() == state.players.select("player").distinct().count() == 7
+
+
 def test_upserting_an_export_again_changes_nothing(spark, messy_folder, tmp_path):
     first = ladder.upsert_corrected_results(spark, messy_folder, tmp_path)
     second = ladder.upsert_corrected_results(spark, messy_folder, tmp_path)
