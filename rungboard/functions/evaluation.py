@@ -1,5 +1,7 @@
 """Control over how often Spark evaluates an expression."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,16 @@ def computed_once(value: Column) -> Column:
     Filters on other columns still reach the scan.
     """
     return F.explode(F.array(value))
+
+
+def interval_index(value: str, starts: Sequence[float], first: int = 0) -> str:
+    """SQL that finds, by bisection, the last of the sorted `starts` that is at most a value.
+
+    A value below all of them gets index 0, and null gets the last.
+    """
+    if len(starts) <= 1:
+        return str(first)
+    half = len(starts) // 2
+    below = interval_index(value, starts[:half], first)
+    above = interval_index(value, starts[half:], first + half)
+    return f"IF({value} < {starts[half]}, {below}, {above})"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.functions.dates import date_literal, version_stamp, week_start
-from rungboard.operators.asof import asof_backward
+from rungboard.operators.asof import Timeline
 from rungboard.operators.calendar import last_date
 from rungboard.operators.dedupe import first_per_key
 from rungboard.operators.joins import lookup, present_in
@@ -64,13 +64,16 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_timeline(history: DataFrame) -> Timeline:
+    """A history with one row per player and version, prepared for as-of joins."""
+    return Timeline(history, "player", "version")
+
+
 def rating_before_week(
-    rows: DataFrame, history: DataFrame, player: str = "player", name: str = "rating"
+    rows: DataFrame, ratings: Timeline, player: str = "player", name: str = "rating"
 ) -> DataFrame:
     """Add a player's rating in their last version before the week of `event_date`."""
-    sunday_before = F.date_sub(week_start("event_date"), 1)
-    own_history = history.withColumnRenamed("player", player)
-    found = asof_backward(rows, own_history, player, sunday_before, "version", name)
+    found = ratings.backward(rows, player, F.date_sub(week_start("event_date"), 1), name)
     return found.withColumn(name, F.col(f"{name}.rating"))
 
 

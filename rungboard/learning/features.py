@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from rungboard.config import LEAGUE_PATTERN, OPENING_DAY
 from rungboard.functions.dates import date_literal
 from rungboard.functions.rating import outcome_label
-from rungboard.ladder.history import rating_before_week, rating_history
-from rungboard.ladder.records import attach_store, single_entries
-from rungboard.operators.asof import asof_with_fallback
-from rungboard.operators.joins import lookup
-from rungboard.operators.sides import SIDES, contested, for_side, keep_own_side, unpivot_sides
+from rungboard.ladder.history import rating_before_week, rating_history, rating_timeline
+from rungboard.ladder.records import attach_entry, attach_store
+from rungboard.operators.sides import SIDES, contested, keep_own_side, unpivot_sides
 from rungboard.sources.schemas import RESULT_COLUMNS
 
 PLACE_COLUMNS = ["event_date", "store", "status", "region", "city"]
@@ -34,13 +32,9 @@ def league_matches(results: DataFrame, entries: DataFrame) -> DataFrame:
     Side b's entry describes the match, so a match without one is dropped. `copies_a` and
     `copies_b` count the stored rows behind each side's entry.
     """
-    side_b = single_entries(filter_league(entries), "faction", "event_date", "store", "status")
-    side_a = single_entries(entries, "faction")
-    matches = results.distinct()
-    for side, entry, how in ("b", side_b, "inner"), ("a", side_a, "left"):
-        entry = for_side(entry, side, "player", "faction", "copies")
-        matches = lookup(matches, entry, ["tournament_id", f"player_{side}"], how)
-    return matches
+    of_match = "event_date", "store", "status"
+    matches = attach_entry(results.distinct(), filter_league(entries), "b", "inner", *of_match)
+    return attach_entry(matches, entries, "a", "left")
 
 
 def reliable_ratings(ratings: DataFrame, since: date | None = None) -> DataFrame:
@@ -63,10 +57,10 @@ def traced_match_features(
         .groupBy("player", "version")
         .agg(F.min_by("rating", "row_seq").alias("rating"), F.count("*").alias("copies"))
     )
-    matches, day = league_matches(results, entries), F.col("event_date")
+    matches, timeline = league_matches(results, entries), rating_timeline(history)
     for side in SIDES:
-        own_history, player = for_side(history, side, "player"), f"player_{side}"
-        found = asof_with_fallback(matches, own_history, player, day, "version", "found", "rating")
+        player, day = f"player_{side}", F.col("event_date")
+        found = timeline.with_fallback(matches, player, day, "found", "rating")
         matches = found.selectExpr(
             "* EXCEPT (found)",
             f"found.rating AS rating_{side}",
@@ -99,7 +93,7 @@ def with_pre_match_ratings(
     matches: DataFrame, ratings: DataFrame, since: date = OPENING_DAY
 ) -> DataFrame:
     """Add the ratings that both sides had before the week of play, which no outcome leaks into."""
-    history = rating_history(reliable_ratings(ratings, since))
+    history = rating_timeline(rating_history(reliable_ratings(ratings, since)))
     for side in SIDES:
         matches = rating_before_week(matches, history, f"player_{side}", f"rating_{side}")
     return matches

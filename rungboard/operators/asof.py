@@ -2,68 +2,84 @@
 
 The history of each key is cut into spans that cover all time without overlap, and a row joins the
 one span that holds its day. The rows that ask are therefore never multiplied, sorted by time or
-gathered by key, and a key that asks very often is split like that of any other lookup. A history
-has at most one row per key and day, so the calendar bounds the spans of a key.
+gathered by key, and a key that asks very often is split like that of any other lookup.
 
-In all functions `history` has the key columns `by`, a date `valid_on` and any values, and the
-found row is added to `rows` as the struct `name`, null if there is none.
+Time is also cut into eras of a few history dates each, and the era is part of the join key. So a
+row is compared with a few spans only, however long the history grows.
 """
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from rungboard.functions.evaluation import interval_index
 from rungboard.operators.joins import Keys, key_list, lookup
+from rungboard.sources.scratch import materialize
 
+DATES_PER_ERA = 4
 
-def asof_backward(
-    rows: DataFrame, history: DataFrame, by: Keys, day: Column, valid_on: str, name: str
-) -> DataFrame:
-    """Find the latest history row on or before `day`."""
-    found = _with_neighbours(rows, history, by, day, valid_on)
-    return found.withColumnRenamed("_backward", name).drop("_forward")
 
+class Timeline:
+    """A history, prepared once for any number of as-of joins.
 
-def asof_forward(
-    rows: DataFrame, history: DataFrame, by: Keys, day: Column, valid_on: str, name: str
-) -> DataFrame:
-    """Find the earliest history row on or after `day`."""
-    found = _with_neighbours(rows, history, by, day, valid_on)
-    return found.withColumnRenamed("_forward", name).drop("_backward")
+    Each join adds the row that it finds to `rows` as the struct `name`, null if there is none.
 
+    Args:
+        history: The key columns `by`, a date `valid_on` and any values; one row per key and date.
+    """
 
-def asof_with_fallback(
-    rows: DataFrame, history: DataFrame, by: Keys, day: Column, valid_on: str, name: str, value: str
-) -> DataFrame:
-    """Look backward, and forward only if that finds no `value`. This is not "nearest".
+    def __init__(self, history: DataFrame, by: Keys, valid_on: str):
+        self._keys = key_list(by)
+        # The calendar bounds the number of dates.
+        dates = history.agg(F.sort_array(F.collect_set(F.unix_date(valid_on)))).first()[0]
+        self._era_starts = dates[::DATES_PER_ERA]
+        point = f"struct({', '.join(name for name in history.columns if name not in self._keys)})"
+        in_time = f"OVER (PARTITION BY {', '.join(self._keys)} ORDER BY {valid_on})"
+        spans = history.selectExpr(
+            *self._keys,
+            f"{valid_on} AS _from",
+            f"lead({valid_on}) {in_time} AS _until",
+            f"lag({valid_on}) {in_time} IS NULL AS _is_first",
+            f"{point} AS _own",
+            f"lead({point}) {in_time} AS _next",
+        )
+        first, last = f"IF(_is_first, 0, {self._era('_from')})", self._era("_until - 1")
+        self.spans = materialize(spans.selectExpr("*", f"explode(sequence({first}, {last})) _era"))
 
-    The struct holds `value` itself, and the `backward` and `forward` rows that were consulted.
-    """
-    found = f"""struct(
-        coalesce(_backward.{value}, _forward.{value}) AS {value},
-        _backward AS backward,
-        IF(_backward.{value} IS NULL, _forward, NULL) AS forward) AS {name}"""
-    neighbours = _with_neighbours(rows, history, by, day, valid_on)
-    return neighbours.selectExpr("*", found).drop("_backward", "_forward")
-
-
-def _with_neighbours(
-    rows: DataFrame, history: DataFrame, by: Keys, day: Column, valid_on: str
-) -> DataFrame:
-    """Add the nearest history row in each direction, as `_backward` and `_forward`."""
-    keys = key_list(by)
-    point = f"struct({', '.join(name for name in history.columns if name not in keys)})"
-    in_time = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {valid_on})"
-    spans = history.selectExpr(
-        *keys,
-        f"{valid_on} AS _from",
-        f"lead({valid_on}) {in_time} AS _until",
-        f"lag({valid_on}) {in_time} IS NULL AS _is_first",
-        f"{point} AS _own",
-        f"lead({point}) {in_time} AS _next",
-    )
-    holds_day = "(_is_first OR _day >= _from) AND (_until IS NULL OR _day < _until)"
-    joined = lookup(rows.withColumn("_day", day), spans, keys, where=holds_day)
-    return joined.selectExpr(
-        "* EXCEPT (_day, _from, _until, _is_first, _own, _next)",
-        "IF(_day >= _from, _own, NULL) AS _backward",
-        "CASE WHEN _day <= _from THEN _own WHEN _day > _from THEN _next END AS _forward",
-    )
+    def backward(self, rows: DataFrame, on: Keys, day: Column, name: str) -> DataFrame:
+        """Find the latest history row on or before `day`, for the key in the columns `on`."""
+        found = self._with_neighbours(rows, on, day)
+        return found.withColumnRenamed("_backward", name).drop("_forward")
+
+    def forward(self, rows: DataFrame, on: Keys, day: Column, name: str) -> DataFrame:
+        """Find the earliest history row on or after `day`."""
+        found = self._with_neighbours(rows, on, day)
+        return found.withColumnRenamed("_forward", name).drop("_backward")
+
+    def with_fallback(
+        self, rows: DataFrame, on: Keys, day: Column, name: str, value: str
+    ) -> DataFrame:
+        """Look backward, and forward only if that finds no `value`. This is not "nearest".
+
+        The struct holds `value` itself, and the `backward` and `forward` rows that were consulted.
+        """
+        found = f"""struct(
+            coalesce(_backward.{value}, _forward.{value}) AS {value},
+            _backward AS backward,
+            IF(_backward.{value} IS NULL, _forward, NULL) AS forward) AS {name}"""
+        neighbours = self._with_neighbours(rows, on, day)
+        return neighbours.selectExpr("*", found).drop("_backward", "_forward")
+
+    def _era(self, day: str) -> str:
+        """SQL for the era of a day. A null day, such as an open end, is in the last."""
+        return interval_index(f"unix_date({day})", self._era_starts)
+
+    def _with_neighbours(self, rows: DataFrame, on: Keys, day: Column) -> DataFrame:
+        """Add the nearest history row in each direction, as `_backward` and `_forward`."""
+        asked = rows.withColumn("_day", day).selectExpr("*", f"{self._era('_day')} AS _era")
+        spans = self.spans.withColumnsRenamed(dict(zip(self._keys, key_list(on))))
+        holds_day = "(_is_first OR _day >= _from) AND (_until IS NULL OR _day < _until)"
+        return lookup(asked, spans, [*key_list(on), "_era"], where=holds_day).selectExpr(
+            "* EXCEPT (_day, _era, _from, _until, _is_first, _own, _next)",
+            "IF(_day >= _from, _own, NULL) AS _backward",
+            "CASE WHEN _day <= _from THEN _own WHEN _day > _from THEN _next END AS _forward",
+        )

@@ -9,7 +9,7 @@ from rungboard.functions.text import name_key
 from rungboard.ladder.cleaning import is_clean
 from rungboard.ladder.history import ambiguous_ratings, newest_version, version_copies
 from rungboard.ladder.records import register
-from rungboard.operators.asof import asof_backward
+from rungboard.operators.asof import Timeline
 from rungboard.operators.joins import (
     append_rows,
     cardinality_violations,
@@ -118,7 +118,8 @@ def _ambiguous_as_of(entries: DataFrame, ratings: DataFrame) -> DataFrame:
     versions = version_copies(ratings)
     affected = present_in(versions, versions.where("copies > 1"), "player")
     asked = entries.select("player", "event_date").distinct()
-    found = asof_backward(asked, affected, "player", F.col("event_date"), "version", "found")
+    timeline = Timeline(affected, "player", "version")
+    found = timeline.backward(asked, "player", F.col("event_date"), "found")
     return found.select("player", "found.*").where("copies > 1").distinct()
 
 

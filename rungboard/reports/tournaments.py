@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rungboard.config import UPDATE_RULE, RatingRule
 from rungboard.functions.rating import match_score, rating_or_initial
-from rungboard.ladder.history import rating_before_week, rating_history
+from rungboard.ladder.history import rating_before_week, rating_history, rating_timeline
 from rungboard.ladder.records import attach_store
 from rungboard.operators.calendar import distinct_dates
 from rungboard.operators.joins import lookup
@@ -70,7 +70,7 @@ def field_strength(
     in one task.
     """
     entrants = exclude_byes(entries).select(*ENTRY_KEY, "event_date").dropna().distinct()
-    field = rating_before_week(entrants, rating_history(ratings)).select(
+    field = rating_before_week(entrants, rating_timeline(rating_history(ratings))).select(
         "tournament_id",
         rating_or_initial("rating", rule).alias("rating"),
         F.isnull("rating").alias("unrated"),
