@@ -12,13 +12,14 @@ from rungboard.jobs.ingest import run_ingest
 from rungboard.jobs.update import commit_period, stored_version
 from rungboard.ladder.cleaning import clean_matches, undated_matches
 from rungboard.ladder.history import snapshot_at
-from rungboard.ladder.leaderboards import active_players, in_rank_order, leaderboard
+from rungboard.ladder.leaderboards import active_players, leaderboard
 from rungboard.ladder.rating import PeriodRater
 from rungboard.operators.joins import append_rows
 from rungboard.operators.ranking import sorted_with_position
 from rungboard.session import in_parallel
 from rungboard.sources.csv_tables import CsvTables
 from rungboard.sources.schemas import STATE_TABLES, STORED_TABLES
+from rungboard.sources.scratch import job_scratch
 from rungboard.sources.store import TableStore, Written
 from rungboard.sources.tables import Tables
 
@@ -51,7 +52,7 @@ def publish_boards(
 
     Args:
         state: The ladder.
-        out: Where the boards are published.
+        out: Where the boards are published; `CsvTables` gives files that people can open.
         boards: Which boards to replace.
         version: The version to rank; by default the newest.
         as_of: The day up to which idle time is counted; by default that of the version.
@@ -67,11 +68,12 @@ def publish_boards(
         listed = snapshot
         if board == "active":
             listed = active_players(snapshot, state.entries, as_of or version, max_idle_days)
-        return out.stage(board, in_rank_order(leaderboard(listed, state.players)))
+        return out.stage(board, leaderboard(listed, state.players))
 
     if unknown := set(boards) - set(BOARDS):
         raise ValueError(f"unknown boards {sorted(unknown)}")
-    staged = in_parallel(state.spark, (partial(stage, board) for board in boards))
+    with job_scratch(state.spark):
+        staged = in_parallel(state.spark, (partial(stage, board) for board in boards))
     out.commit(replace=dict(zip(boards, staged)))
 
 
@@ -84,11 +86,17 @@ def run_update_and_publish(
     header_names: Mapping[str, str] | None = None,
     rule: RatingRule = UPDATE_RULE,
     eligibility: Eligibility = RATED_PLAY,
+    strict: bool = False,
+    board_store: type[TableStore] = TableStore,
 ) -> None:
-    """The regular run: read uploaded files, update the ladder and publish both boards."""
-    upload = run_ingest(spark, csv_folder, None, header_names)
-    state, out = Tables(spark, state_folder), TableStore(spark, board_folder)
-    update_and_publish(upload, state, out, run_date, rule, eligibility)
+    """The regular run: read uploaded files, update the ladder and publish both boards.
+
+    `strict` is that of `run_update`. With `CsvTables` as `board_store`, the boards are CSV files.
+    """
+    state, out = Tables(spark, state_folder), board_store(spark, board_folder)
+    with job_scratch(spark) as scratch:
+        upload = run_ingest(spark, csv_folder, f"{scratch.path}/upload", header_names)
+        update_and_publish(upload, state, out, run_date, rule, eligibility, strict)
 
 
 def update_and_publish(
@@ -98,6 +106,7 @@ def update_and_publish(
     run_date: date,
     rule: RatingRule = UPDATE_RULE,
     eligibility: Eligibility = RATED_PLAY,
+    strict: bool = False,
 ) -> None:
     """Update the ladder with an ingested upload, keeping its broken lines, and publish.
 
@@ -109,7 +118,7 @@ def update_and_publish(
         "undated_matches": undated_matches(export, eligibility),
     }
     clean = clean_matches(export, eligibility)
-    commit_period(clean, state, run_date, PeriodRater(rule), quarantine)
+    commit_period(clean, state, run_date, PeriodRater(rule), quarantine, strict=strict)
     publish_boards(state, out, tie_decimals=TIE_DECIMALS)
 
 

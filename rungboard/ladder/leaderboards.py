@@ -10,12 +10,12 @@ from rungboard.functions.dates import is_active
 from rungboard.functions.text import display_name, display_rating
 from rungboard.ladder.records import register
 from rungboard.operators.joins import lookup, present_in
-from rungboard.operators.ranking import with_rank
+from rungboard.operators.ranking import in_rank_order
 
 
 def leaderboard(snapshot: DataFrame, players: DataFrame) -> DataFrame:
-    """Rank a snapshot by its unrounded ratings, and format it for display."""
-    ranked = with_rank(lookup(snapshot, register(players), "player"), F.col("rating"))
+    """Rank a snapshot by its unrounded ratings, and sort and format it for publication."""
+    ranked = in_rank_order(lookup(snapshot, register(players), "player"), "rating", "player")
     return ranked.select(
         "rank",
         display_name("name").alias("name"),
@@ -31,8 +31,3 @@ def active_players(
     """The part of a snapshot whose players last played at most so many days before `as_of`."""
     recent = entries.where(is_active(F.col("event_date"), as_of, max_idle_days))
     return present_in(snapshot, recent, "player")
-
-
-def in_rank_order(board: DataFrame) -> DataFrame:
-    """A board sorted for publication."""
-    return board.orderBy(F.asc_nulls_last("rank"), "player")

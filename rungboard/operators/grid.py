@@ -1,41 +1,22 @@
 """Shares of categories within groups, with explicit zeros."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.operators.joins import lookup
 from rungboard.sources.scratch import materialize
 
-# Up to this many categories travel to the tasks as a constant array.
-MAX_INLINE_CATEGORIES = 1024
-
-# Beyond that, groups are dealt into this many lanes, so that the pairing has enough join keys.
-_LANES = 256
 
+def complete_grid(groups: DataFrame, categories: DataFrame) -> DataFrame:
+    """Repeat every row of `groups` for each distinct row of `categories`, null included.
 
-def complete_grid(
-    groups: DataFrame, categories: DataFrame, max_inline: int = MAX_INLINE_CATEGORIES
-) -> DataFrame:
-    """Repeat every row of `groups` for each distinct value in the one column of `categories`.
-
-    Null is a value like any other.
+    This is a cross product, which a report with explicit zeros cannot do without. The groups are
+    dealt into lanes and each lane gets all categories, so that no side has to fit in one task.
     """
-    categories = categories.distinct()
-    (field,) = categories.schema
-    few = categories.take(max_inline + 1)
-    if len(few) <= max_inline:
-        values = F.array(*(F.lit(value) for (value,) in few))
-        typed = values.cast(f"array<{field.dataType.simpleString()}>")
-        return groups.withColumn(field.name, F.explode(typed))
-
-    blocks = math.ceil(categories.count() / max_inline)
-    left = groups.withColumn("_lane", F.pmod(F.hash(*groups.columns), F.lit(_LANES)))
-    left = left.withColumn("_block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-    right = categories.withColumn("_block", F.pmod(F.hash(field.name), F.lit(blocks)))
-    right = right.withColumn("_lane", F.expr(f"explode(sequence(0, {_LANES - 1}))"))
-    return left.join(right, ["_lane", "_block"]).drop("_lane", "_block")
+    lanes = 4 * int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = groups.withColumn("_lane", F.pmod(F.hash(*groups.columns), F.lit(lanes)))
+    copied = categories.distinct().withColumn("_lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    return dealt.join(copied, "_lane").drop("_lane")
 
 
 def share_within(rows: DataFrame, group: str, category: str) -> DataFrame:

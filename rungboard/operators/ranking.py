@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rungboard.sources.scratch import checkpoint
+from rungboard.sources.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -31,12 +31,7 @@ def with_total_before(
 
     `group_total`, the sum over the whole group, is added too.
     """
-    sliced = _sliced(rows, by, order)
-    if _is_one_slice(sliced):
-        whole = Window.partitionBy(GROUP, SLICE)
-        totals = {name: _sum_before(amount, order), "group_total": F.sum(amount).over(whole)}
-        return sliced.withColumns(totals).drop(GROUP, SLICE)
-    return with_total_before_by_slice(sliced, name, amount, order)
+    return with_total_before_by_slice(_sliced(rows, by, order), name, amount, order)
 
 
 def with_total_before_by_slice(
@@ -62,15 +57,42 @@ def with_rank(rows: DataFrame, merit: Column, by: Sequence[str] = ()) -> DataFra
     """
     order = [F.desc("_merit")]
     sliced = _sliced(rows.withColumn("_merit", merit), by, order)
-    placed, rank = sliced.withColumn("_place", F.rank().over(_within_slice(order))), "_place"
-    if not _is_one_slice(sliced):
-        placed = placed.join(_rank_offsets(placed), [GROUP, SLICE], "left")
-        rank = "coalesce(IF(_place = 1, _top_rank, NULL), _offset + _place)"
-    return placed.selectExpr(*rows.columns, f"IF(_merit IS NULL, NULL, int({rank})) AS rank")
+    placed = sliced.withColumn("_place", F.rank().over(_within_slice(order)))
+    rank = "IF(_merit IS NULL, NULL, int(IF(_place = 1, _top_rank, _offset + _place))) AS rank"
+    ranked = placed.join(_rank_offsets(placed), [GROUP, SLICE], "left")
+    return ranked.selectExpr(*rows.columns, rank)
+
+
+def in_rank_order(rows: DataFrame, merit: str, then_by: str) -> DataFrame:
+    """`with_rank` by a numeric column, sorted by rank and a further column, null ranks last.
+
+    The rows are shuffled once, into ranges of merit, and writing the result keeps their order. A
+    tie stays in one range, where a window finds its first row, unless it is among the largest.
+    Those are spread by `then_by`; there is at most one per partition, so their starts are listed.
+    """
+    keyed = materialize(rows.withColumn("_merit", _as_ordered_long(merit)))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ties = keyed.groupBy("_merit").count().where("count > 1 AND _merit IS NOT NULL")
+    largest = [value for value, _ in ties.orderBy(F.desc("count")).take(partitions)]
+    is_spread = F.isnull("_merit") | F.col("_merit").isin(largest)
+    ranges = keyed.withColumn("_lane", F.when(is_spread, F.col(then_by)))
+    ranges = ranges.repartitionByRange(F.desc("_merit"), "_lane")
+    in_tie = F.row_number().over(Window.partitionBy("_merit", "_lane").orderBy(then_by)) - 1
+    order = [F.desc("_merit"), then_by, "_in_tie"]
+    placed = _with_position(ranges.withColumn("_in_tie", in_tie), order)
+    starts = placed.where(is_spread).groupBy("_merit").agg(F.min("position").alias("_start"))
+    rank = "IF(_merit IS NULL, NULL, int(coalesce(_start, position - _in_tie))) AS rank"
+    return placed.join(F.broadcast(starts), "_merit", "left").selectExpr(*rows.columns, rank)
+
+
+def _as_ordered_long(number: str) -> Column:
+    """A long that sorts exactly as a double does. A window by the double would shuffle again."""
+    bits = f"bigint(java_method('java.lang.Double', 'doubleToLongBits', abs(double({number}))))"
+    return F.expr(f"IF({number} IS NULL, NULL, IF({number} < 0, -1, 1) * {bits})")
 
 
 def _rank_offsets(placed: DataFrame) -> DataFrame:
-    """The rows ahead of each slice, and the rank of its top rows if their tie began earlier."""
+    """The rows ahead of each slice, and the rank of its top rows, whose tie may begin earlier."""
     summary = placed.groupBy(GROUP, SLICE).agg(
         F.expr("count(*) AS size"),
         F.expr("max(_merit) AS top"),
@@ -78,11 +100,11 @@ def _rank_offsets(placed: DataFrame) -> DataFrame:
         F.expr("max(_place) AS bottom_place"),
     )
     bottom_rank = f"min(_offset + bottom_place) OVER (PARTITION BY {GROUP}, bottom)"
-    top_rank = f"IF(top = lag(bottom) {_ACROSS_SLICES}, lag(bottom_rank) {_ACROSS_SLICES}, NULL)"
+    carried = f"IF(top = lag(bottom) {_ACROSS_SLICES}, lag(bottom_rank) {_ACROSS_SLICES}, NULL)"
     return (
         summary.selectExpr("*", f"sum(size) {_ACROSS_SLICES} - size AS _offset")
         .selectExpr("*", f"{bottom_rank} AS bottom_rank")
-        .selectExpr(GROUP, SLICE, "_offset", f"{top_rank} AS _top_rank")
+        .selectExpr(GROUP, SLICE, "_offset", f"coalesce({carried}, _offset + 1) AS _top_rank")
     )
 
 
@@ -96,7 +118,11 @@ def top_per_group(rows: DataFrame, place: Column, name: str, limit: int) -> Data
 
 def sorted_with_position(rows: DataFrame, order: Order) -> DataFrame:
     """Sort a table and add `position`, counting from 1. Writing the result keeps the order."""
-    ordered = _in_ranges(rows, order).sortWithinPartitions(*order)
+    return _with_position(_in_ranges(rows, order), order)
+
+
+def _with_position(ranges: DataFrame, order: Order) -> DataFrame:
+    ordered = ranges.sortWithinPartitions(*order)
     ordered = checkpoint(ordered.withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _PLACE_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
@@ -118,12 +144,7 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     group = F.struct(*by) if by else F.lit(True)
     ranges = _in_ranges(rows, [*by, *order])
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    return checkpoint(ranges.withColumns({GROUP: group, SLICE: F.spark_partition_id()}))
-
-
-def _is_one_slice(sliced: DataFrame) -> bool:
-    """Whether Spark found the rows few enough for one task, so that no summary is needed."""
-    return sliced.rdd.getNumPartitions() <= 1
+    return materialize(ranges.withColumns({GROUP: group, SLICE: F.spark_partition_id()}))
 
 
 def _within_slice(order: Order) -> WindowSpec:

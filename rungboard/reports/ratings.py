@@ -26,8 +26,7 @@ def _over_time() -> WindowSpec:
 
 def _with_previous(history: DataFrame, column: str, versions: DataFrame) -> DataFrame:
     """Add `previous`: the player's value in the version that precedes this one in `versions`."""
-    # There is at most one version a day, so their list is small enough to broadcast.
-    indexed = lookup(history, F.broadcast(distinct_dates(versions, "version")), "version")
+    indexed = lookup(history, distinct_dates(versions, "version"), "version")
     adjacent = F.lag("date_index").over(_over_time()) == F.col("date_index") - 1
     previous = F.when(adjacent, F.lag(column).over(_over_time()))
     return indexed.select(*history.columns, previous.alias("previous"))

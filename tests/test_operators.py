@@ -8,7 +8,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from rungboard.operators import asof, dedupe, grid, joins, ranking, sampling, sides
+from rungboard.operators import asof, dedupe, grid, joins, ranking, salting, sampling, sides
 from rungboard.operators.calendar import date_bounds, distinct_dates
 from tests.support import assert_same_rows, day, frame, tuples
 
@@ -78,6 +78,27 @@ def test_rank_matches_counting(sliced_spark, scores, by):
     assert_same_rows(ranking.with_rank(rows, F.col("v"), by), expected)
 
 
+def test_rank_order_with_more_ties_than_partitions(sliced_spark, scores):
+    rows = [(f"p{n:04}", v) for n, _, v in scores] + [(f"q{n:04}", n // 3 + 0.5) for n in range(90)]
+    table = frame(sliced_spark, "player string, v double", rows).repartition(12)
+    ranked = ranking.in_rank_order(table, "v", "player")
+    values = [v for _, v in rows if v is not None]
+    expected = [(p, v, None if v is None else 1 + sum(w > v for w in values)) for p, v in rows]
+    assert tuples(ranked) == sorted(expected, key=lambda row: (row[2] is None, row[2], row[0]))
+    largest = ranked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < len(rows) / 4
+
+
+def test_salted_lookups_give_what_plain_ones_do(spread_spark, scores):
+    rows = frame(spread_spark, "id int, g string, v double", scores)
+    table = frame(spread_spark, "g string, w int", [("hot", 1), (None, 2), ("unused", 3)])
+    assert_same_rows(salting.salted_lookup(rows, table, "g", "id"), joins.lookup(rows, table, "g"))
+    for present, plain in (True, joins.present_in), (False, joins.absent_from):
+        assert_same_rows(salting.salted_filter(rows, table, "g", present), plain(rows, table, "g"))
+    large = joins.with_group_totals(rows, "g", n=F.count("*")).where("n > 200")
+    assert_same_rows(salting.salted_totals(rows, "g", "id", "n > 200", n=F.count("*")), large)
+
+
 def test_running_total_matches_summing(sliced_spark, scores):
     rows = frame(sliced_spark, "id int, g string, v double", scores).drop("v")
     members = {group: [n for n, g, _ in scores if g == group] for group in (None, "x", "hot")}
@@ -108,9 +129,10 @@ def test_as_of_joins_match_a_search(spread_spark):
         return backward, forward, forward if backward is None else backward
 
     rows = frame(spread_spark, "k string, d date", asked)
-    args = frame(spread_spark, "k string, since date, v int", history), "k", F.col("d"), "since"
-    rows = asof.asof_forward(asof.asof_backward(rows, *args, "back"), *args, "ahead")
-    found = asof.asof_with_fallback(rows, *args, "either", "v")
+    stored = frame(spread_spark, "k string, since date, v int", history)
+    timeline, args = asof.Timeline(stored, "k", "since"), ("k", F.col("d"))
+    rows = timeline.forward(timeline.backward(rows, *args, "back"), *args, "ahead")
+    found = timeline.with_fallback(rows, *args, "either", "v")
     found = found.select("k", "d", "back.v", "ahead.v", "either.v")
     assert_same_rows(found, [(*pair, *search(*pair)) for pair in asked])
 
@@ -122,13 +144,12 @@ def test_calendar_facts(spark):
     assert tuples(distinct_dates(rows, "d")) == [(early, 1, 2), (late, 2, 2)]
 
 
-@pytest.mark.parametrize("max_inline", [2, 100])
-def test_grid_is_complete_for_few_and_for_many_categories(spark, max_inline):
-    groups, categories = ["g", "h", None], ["a", "b", "it's", "d", None]
+@pytest.mark.parametrize("further", [0, 2000])
+def test_grid_is_complete_for_few_and_for_many_categories(spark, further):
+    groups, categories = ["g", "h", None], ["a", "b", "it's", "d", None, *map(str, range(further))]
     complete = grid.complete_grid(
         frame(spark, "g string", [(g,) for g in groups]),
         frame(spark, "c string", [(c,) for c in categories * 2]),
-        max_inline,
     )
     assert_same_rows(complete, list(product(groups, categories)))
 

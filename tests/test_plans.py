@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.config import UPDATE_RULE
-from rungboard.ladder.cleaning import unseen_tournaments
+from rungboard.ladder.cleaning import clean_matches, rows_of_tournaments, unseen_tournaments
+from rungboard.ladder.corrections import corrected_results, last_reports
 from rungboard.ladder.rating import PeriodRater, count_pairings
-from rungboard.operators.asof import asof_backward
+from rungboard.learning.features import traced_match_features
+from rungboard.operators import ranking
+from rungboard.operators.asof import DATES_PER_ERA, Timeline
 from rungboard.operators.joins import absent_from, with_group_totals
-from rungboard.plans import exports, named_queries
+from rungboard.plans import exports, ladder, named_queries
 from rungboard.sources.tables import Tables
+from tests.season import match
+from tests.support import stop_at_call, write_tables
 
 # Queries that are one lazy plan, so that explaining them shows all of their work.
 LAZY_QUERIES = [
@@ -71,7 +76,8 @@ def _rate(matches: DataFrame) -> DataFrame:
 
 def _as_of(matches: DataFrame) -> DataFrame:
     history = matches.groupBy("player_b", F.col("day").alias("version")).count()
-    return asof_backward(matches, history, "player_b", F.col("day"), "version", "found")
+    timeline = Timeline(history, "player_b", "version")
+    return timeline.backward(matches, "player_b", F.col("day"), "found")
 
 
 HOT_KEY_JOINS = {
@@ -100,3 +106,65 @@ def test_a_key_with_a_third_of_the_rows_is_split_across_tasks(spark, capsys, joi
     joined = HOT_KEY_JOINS[join](matches)
     joined.collect()
     assert "skew=true" in plan_of(joined, capsys)
+
+
+FILTERS_THAT_KEEP_COPIES = {
+    "update": lambda state: unseen_tournaments(clean_matches(state.raw_matches), state.entries),
+    "pending": lambda state: rows_of_tournaments(state.read_numbered("results"), state.results),
+    "upsert": lambda state: corrected_results(
+        last_reports(clean_matches(state.raw_matches.where("player_a = 'p1'"))),
+        state.read_numbered("results"),
+    ),
+}
+
+
+@pytest.mark.parametrize("job", FILTERS_THAT_KEEP_COPIES)
+def test_copies_of_one_match_are_spread_without_adaptive_execution(spark, tmp_path, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = [match(f"T250106-{n % 500}", f"p{n}", "q") for n in range(4000)]
+    rows += [match("T250107", "x", "y")] * 2000
+    entries = [{"tournament_id": "T250106-1", "player": "p1"}]
+    state = Tables(session, write_tables(tmp_path, raw_matches=rows, results=rows, entries=entries))
+    by_task = FILTERS_THAT_KEEP_COPIES[job](state).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) > 5900 and max(sizes) < 0.1 * sum(sizes)
+
+
+def test_match_features_need_at_most_twelve_shuffles(spread_spark, small_folder, capsys):
+    state = Tables(spread_spark, small_folder)
+    traced = traced_match_features(state.results, state.entries, state.ratings, state.stores)
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(traced, capsys))) <= 12
+
+
+@pytest.mark.parametrize("versions", [20, 200])
+def test_a_row_meets_few_spans_however_long_the_history(spark, versions):
+    history = spark.range(3 * versions).selectExpr(
+        "id % 3 AS player", "DATE '2020-01-06' + int(7 * (id DIV 3)) AS version"
+    )
+    by_join_key = Timeline(history, "player", "version").spans.groupBy("player", "_era").count()
+    assert by_join_key.agg(F.max("count")).first()[0] == DATES_PER_ERA
+
+
+def test_a_week_of_the_replay_shuffles_the_snapshot_once(spread_spark, small_folder, capsys):
+    state = Tables(spread_spark, small_folder)
+    snapshot = state.ratings.selectExpr("player", "rating", "row_seq AS games")
+    closing = PeriodRater(UPDATE_RULE).advance(count_pairings(state.results.limit(9)), snapshot)
+    closing.collect()
+    capsys.readouterr()
+    closing.explain()
+    executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*rating#", executed)) == 1
+    assert executed.count("ReusedExchange") == 2
+
+
+@pytest.mark.parametrize("board", [ladder.full_leaderboard, ladder.active_leaderboard])
+def test_a_board_is_ranked_in_one_shuffle(spread_spark, small_folder, capsys, monkeypatch, board):
+    fixed = stop_at_call(monkeypatch, ranking, "checkpoint", 0)
+    written = stop_at_call(monkeypatch, ladder.TableStore, "stage", 0)
+    board(spread_spark, small_folder)
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(fixed[0][0].select("*"), capsys))) == 1
+    published = plan_of(written[0][2], capsys)
+    assert "rangepartitioning" not in published and "SortMergeJoin" not in published
