@@ -1,20 +1,19 @@
-"""Logistic regression that reads its training rows once, and scores without a UDF.
+"""Logistic regression on numeric features and sparsely encoded categories.
 
-Numeric features are rounded, and rows with equal features and label are counted into weighted
-cells. Spark ML then iterates over the cells, whose number does not grow with the rows. The fitted
-coefficients become SQL expressions, so scoring is a plain projection and a saved model is an
-ordinary `SQLTransformer`.
+Rows with exactly equal features and label are counted into weighted cells first, which changes no
+result. Every level of a category gets a coefficient, and fill values and levels are learned from
+the cells that a model is fitted on.
 """
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +21,6 @@ from rungboard.operators.joins import append_rows
 from rungboard.session import in_parallel
 from rungboard.sources.store import TableStore
 
-# The commonest values of a category get a coefficient; rarer, unseen and null ones count as 0.
-MAX_LEVELS = 200
-
 # The precision of the normal prior on each coefficient.
 _PRIOR_PRECISION = 20.0
 
@@ -32,6 +28,20 @@ _PRIOR_PRECISION = 20.0
 _PRIOR_WEIGHT = 0.01
 
 
+@dataclass(frozen=True)
+class Model:
+    """A fitted Spark ML pipeline."""
+
+    pipeline: PipelineModel
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add `probabilities`, an array with one for each class."""
+        scored = self.pipeline.transform(rows)
+        if "_chances" in scored.columns:
+            scored = scored.withColumn("probabilities", vector_to_array("_chances"))
+        return scored.select(*rows.columns, "probabilities")
+
+
 @dataclass(frozen=True)
 class Classifier:
     """What to learn, and from what.
@@ -39,8 +49,8 @@ class Classifier:
     Attributes:
         label: The column to predict.
         classes: Its values, in the order in which probabilities are returned.
-        numbers: Numeric features by name, as SQL expressions that round to few distinct values.
-        categories: Text columns, which are one-hot encoded.
+        numbers: Numeric features by name, as SQL expressions. Null counts as the mean.
+        categories: Text columns. Null is a level of its own, and an unseen level adds nothing.
     """
 
     label: str
@@ -54,102 +64,75 @@ class Classifier:
         weight = F.expr("double(count(*)) AS weight")
         return rows.selectExpr(*self._with_features()).groupBy(*keys).agg(weight)
 
-    def fit(self, cells: DataFrame) -> SQLTransformer:
-        """A model, learned from these cells alone, that adds `probabilities` to raw rows."""
-        return self._model(self._fit_odds(cells))
+    def fit(self, cells: DataFrame) -> Model:
+        """A model for raw rows, learned from these cells alone."""
+        fitted = self._regression(cells) if self.numbers or self.categories else self._shares(cells)
+        return Model(PipelineModel([_selecting(*self._with_features()), *fitted]))
 
     def score_held_out(self, rows: DataFrame, cells: DataFrame, folds: int) -> DataFrame:
         """Add `probabilities` to rows, each from a model of the cells outside the row's `fold`."""
-        fits = (partial(self._fit_odds, cells.where(f"fold <> {fold}")) for fold in range(folds))
-        fitted = in_parallel(cells.sparkSession, fits)
-        cases = " ".join(f"WHEN {fold} THEN {odds}" for fold, odds in enumerate(fitted))
-        return self._model(f"CASE fold {cases} END").transform(rows)
+
+        def score(fold: int) -> DataFrame:
+            return self.fit(cells.where(f"fold <> {fold}")).transform(rows.where(f"fold = {fold}"))
+
+        each_fold = (partial(score, fold) for fold in range(folds))
+        return append_rows(*in_parallel(cells.sparkSession, each_fold))
 
     def _with_features(self) -> list[str]:
         return ["*", *(f"{sql} AS {name}" for name, sql in self.numbers.items())]
 
-    def _model(self, odds: str) -> SQLTransformer:
-        each = [f"odds[{index}]" for index in range(len(self.classes))]
-        probabilities = _array([f"{own} / ({' + '.join(each)})" for own in each])
-        return SQLTransformer(
-            statement=f"""
-                WITH features AS (SELECT {", ".join(self._with_features())} FROM __THIS__),
-                     scored AS (SELECT *, {odds} AS odds FROM features)
-                SELECT * EXCEPT ({", ".join(["odds", *self.numbers])}),
-                       {probabilities} AS probabilities
-                FROM scored"""
+    def _shares(self, cells: DataFrame) -> list:
+        counted = dict(cells.groupBy(self.label).sum("weight").collect())
+        weights = [counted.get(value, _PRIOR_WEIGHT) for value in self.classes]
+        shares = ", ".join(f"{weight / sum(weights)}D" for weight in weights)
+        return [_selecting("*", f"array({shares}) AS probabilities")]
+
+    def _regression(self, cells: DataFrame) -> list:
+        means = (f"sum({x} * weight) / sum(nvl2({x}, weight, NULL))" for x in self.numbers)
+        weight, *means = cells.selectExpr("coalesce(sum(weight), 1)", *means).first()
+        numbers = {f"_{x}": f"coalesce({x}, {mean or 0}D)" for x, mean in zip(self.numbers, means)}
+        # Spark ML refuses an empty level, so each gets a prefix.
+        levels = {f"_{name}": f"coalesce('=' || {name}, 'null')" for name in self.categories}
+        places, flags = ([f"{name}_{step}" for name in levels] for step in ("place", "flags"))
+        stages = [_selecting("*", *(f"{sql} AS {x}" for x, sql in (numbers | levels).items()))]
+        if levels:
+            indexer = StringIndexer(inputCols=list(levels), outputCols=places, handleInvalid="keep")
+            stages += [indexer, OneHotEncoder(inputCols=places, outputCols=flags)]
+        stages.append(VectorAssembler(inputCols=[*numbers, *flags], outputCol="_features"))
+        stages.append(
+            LogisticRegression(
+                featuresCol="_features",
+                labelCol="_label",
+                weightCol="weight",
+                probabilityCol="_chances",
+                rawPredictionCol="",
+                predictionCol="",
+                family="multinomial",
+                regParam=_PRIOR_PRECISION / weight,
+                standardization=False,
+                tol=1e-5,
+            )
         )
-
-    def _fit_odds(self, cells: DataFrame) -> str:
-        """SQL for an array with the unnormalised probability of each class."""
-        weight, numbers, levels = self._learn_encoding(cells)
-        indicators = [f"double({place} = {i + 1})" for place, size in levels for i in range(size)]
         classes = F.lit(list(self.classes))
         prior = cells.sparkSession.range(1, numPartitions=1).select(
             F.explode(classes).alias(self.label), F.lit(_PRIOR_WEIGHT).alias("weight")
         )
-        examples = append_rows(cells, prior).select(
-            (F.array_position(classes, F.col(self.label)) - 1).alias("label"),
-            array_to_vector(F.expr(_array([*numbers, *indicators] or ["0D"]))).alias("features"),
-            "weight",
-        )
-        model = LogisticRegression(
-            family="multinomial",
-            weightCol="weight",
-            regParam=_PRIOR_PRECISION / weight,
-            standardization=False,
-            tol=1e-5,
-        ).fit(examples)
-        odds = []
-        for intercept, row in zip(model.interceptVector, model.coefficientMatrix.toArray()):
-            coefficients = (f"{value}D" for value in row)
-            terms = [f"{intercept}D", *(f"{next(coefficients)} * {number}" for number in numbers)]
-            for place, size in levels:
-                by_level = ["0D", *(next(coefficients) for _ in range(size))]
-                terms.append(f"{_array(by_level)}[{place}]")
-            odds.append(f"exp({' + '.join(terms)})")
-        return _array(odds)
-
-    def _learn_encoding(self, cells: DataFrame) -> tuple[float, list[str], list[tuple[str, int]]]:
-        """The total weight; SQL for each filled number; and for each category, SQL for its place
-        among the known levels, from 1 or else 0, with the number of levels."""
-        learned = cells.selectExpr(
-            "coalesce(sum(weight), 1) AS weight",
-            *(
-                f"coalesce(sum({name} * weight) / sum(nvl2({name}, weight, NULL)), 0) AS {name}"
-                for name in self.numbers
-            ),
-            *(
-                f"approx_top_k({name}, {MAX_LEVELS}) FILTER (WHERE {name} IS NOT NULL) AS {name}"
-                for name in self.categories
-            ),
-        ).first()
-        numbers = [f"coalesce({name}, {learned[name]}D)" for name in self.numbers]
-        levels = []
-        for name in self.categories:
-            if texts := sorted(_text(level.item) for level in learned[name]):
-                place = f"int(coalesce(array_position({_array(texts)}, {name}), 0))"
-                levels.append((place, len(texts)))
-        return learned["weight"], numbers, levels
-
-
-def _array(elements: Sequence[str]) -> str:
-    return f"array({', '.join(elements)})"
-
-
-def _text(value: str) -> str:
-    """A SQL constant for text from the data, safe from quoting and from variable substitution."""
-    escaped = re.sub(r"['\\$_]", lambda mark: f"\\u{ord(mark[0]):04x}", value)
-    return f"'{escaped}'"
-
-
-def stage_model(store: TableStore, model: SQLTransformer) -> dict[str, str]:
+        label = F.array_position(classes, F.col(self.label)) - 1
+        examples = append_rows(cells, prior).withColumn("_label", label)
+        return Pipeline(stages=stages).fit(examples).stages
+
+
+def _selecting(*columns: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT {', '.join(columns)} FROM __THIS__")
+
+
+def stage_model(store: TableStore, model: Model) -> dict[str, str]:
     """Save a model in a new folder. Committing the returned notes makes it the store's model."""
     folder = f"models/{uuid4().hex}"
-    model.save(f"{store.root}/{folder}")
+    model.pipeline.save(f"{store.root}/{folder}")
     return {"model": folder}
 
 
-def load_model(store: TableStore) -> SQLTransformer:
+def load_model(store: TableStore) -> Model:
     """The model that was last committed to a store."""
-    return SQLTransformer.load(f"{store.root}/{store.notes['model']}")
+    return Model(PipelineModel.load(f"{store.root}/{store.notes['model']}"))

@@ -16,7 +16,7 @@ LAPSE_MODEL = Classifier(
     "lapsed",
     (False, True),
     {
-        f"log_{count}": f"round(log1p({count}), 1)"
+        f"log_{count}": f"log1p({count})"
         for count in ("tournaments", "recent_tournaments", "idle_days", "days_known")
     },
 )

@@ -10,7 +10,7 @@ from rungboard.learning.classifier import Classifier
 
 def _strength(points: str) -> str:
     """About one unit per 200 rating points, levelling off so that outliers cannot dominate."""
-    return f"round(4 * tanh(({points}) / 800), 1)"
+    return f"4 * tanh(({points}) / 800)"
 
 
 _OWN_STRENGTH = {"strength": _strength(f"rating - {UPDATE_RULE.initial}")}

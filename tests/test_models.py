@@ -40,6 +40,13 @@ def test_any_text_can_be_a_category(spark):
     assert all(row.probabilities[row.won] > 0.85 for row in scored.collect())
 
 
+def test_each_of_many_categories_gets_a_coefficient(spark):
+    rows = spark.range(60_000).selectExpr("string(id % 300) AS deck", "id % 2 = 0 AS won")
+    classifier = Classifier("won", (False, True), {}, ("deck",))
+    scored = classifier.fit(classifier.cells(rows)).transform(rows.distinct()).collect()
+    assert len(scored) == 300 and all(row.probabilities[row.won] > 0.8 for row in scored)
+
+
 def test_a_held_out_row_is_scored_without_its_own_label(spark):
     rows = frame(spark, "fold int, won boolean", [(0, True), (1, False)] * 50)
     classifier = Classifier("won", (False, True), {})
