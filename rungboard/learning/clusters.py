@@ -1,42 +1,84 @@
-"""Kinds of stores, by the factions played there."""
+"""Kinds of stores, by the factions played there.
 
-import math
-from functools import partial
+This is k-means with k-means++ starts. Draws come from a hash of the store and sums are taken in
+fixed point, so the result is the same however the stores are partitioned. All starts advance in the
+same jobs, and only their centres are fetched.
+"""
+
+import json
+from itertools import groupby
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.operators.joins import lookup
-from rungboard.session import in_parallel
-from rungboard.sources.scratch import checkpoint, materialize
+from rungboard.sources.scratch import materialize
+
+# Passes end once none of the starts tightens by this share any more.
+TOLERANCE = 1e-5
 
-_STORES_PER_PARTITION = 100_000
+# For each start, its centres; for each centre, its share of every faction.
+Centres = list[list[list[float]]]
 
 
-def cluster_stores(shares: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
+def cluster_stores(shares: DataFrame, clusters: int = 5, starts: int = 8) -> DataFrame:
     """Add each store's `cluster` to a full grid of store, faction and `pct`.
 
-    Takes the tightest of several seeded k-means runs. The stores are laid out by name first, since
-    the seeded draws would otherwise depend on how the input happens to be partitioned.
+    Of several starts, this takes the tightest among those that use the most clusters.
     """
     mix = F.sort_array(F.collect_list(F.struct("faction", "pct")))
-    stores = shares.where("store IS NOT NULL").groupBy("store").agg(mix.alias("mix"))
-    stores = materialize(stores)
-    partitions = math.ceil(stores.count() / _STORES_PER_PARTITION)
-    if partitions == 0:
-        return stores.select("store", F.lit(0).alias("cluster"), F.inline("mix"))
-    points = checkpoint(stores.repartition(partitions, "store").sortWithinPartitions("store"))
-    points = points.withColumn("features", array_to_vector("mix.pct"))
-
-    def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=clusters, seed=seed, initSteps=clusters - 1, maxIter=100, tol=1e-3)
-        return means.setPredictionCol("cluster").fit(points)
-
-    models = in_parallel(shares.sparkSession, (partial(fit, seed) for seed in range(starts)))
-    best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
-    return best.transform(points).select("store", "cluster", F.inline("mix"))
+    partitions = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = shares.where("store IS NOT NULL").repartition(partitions, "store")
+    stores = materialize(spread.groupBy("store").agg(mix.alias("mix")))
+    centres = _draw_centres(stores, clusters, starts)
+    costs = [float("inf")] * starts
+    while centres[0]:
+        before, (centres, costs) = costs, _move_to_means(stores, centres)
+        if all(cost >= (1 - TOLERANCE) * earlier for cost, earlier in zip(costs, before)):
+            break
+    best = min(range(starts), key=lambda start: (-len(centres[start]), costs[start]))
+    return _with_nearest(stores, [centres[best]]).select("store", "cluster", F.inline("mix"))
+
+
+def _with_nearest(stores: DataFrame, centres: Centres) -> DataFrame:
+    """Each store once per `start`, with its nearest `cluster` and the squared distance, `cost`."""
+    listed = F.from_json(F.lit(json.dumps(centres)), "array<array<array<double>>>")
+    squares = "zip_with(mix.pct, centre, (a, b) -> (a - b) * (a - b))"
+    costs = f"transform(centres, centre -> aggregate({squares}, 0D, (sum, one) -> sum + one))"
+    return (
+        stores.select("*", F.posexplode(listed).alias("start", "centres"))
+        .selectExpr("store", "mix", "start", f"{costs} AS costs")
+        .selectExpr("*", "array_min(costs) AS cost")
+        .selectExpr("*", "int(array_position(costs, cost)) - 1 AS cluster")
+    )
+
+
+def _draw_centres(stores: DataFrame, clusters: int, starts: int) -> Centres:
+    """Each new centre is a store, drawn in proportion to its cost. A centre is never repeated."""
+    centres = [[] for _ in range(starts)]
+    for number in range(clusters):
+        uniform = f"(pmod(xxhash64('{number}', start, store), {2**52}) + 0.5D) / {2**52}"
+        wait = f"struct(-ln({uniform}) / coalesce(cost, 1), store)"
+        candidates = _with_nearest(stores, centres).where("cost IS NULL OR cost > 0")
+        drawn = candidates.groupBy("start").agg(F.expr(f"min_by(mix.pct, {wait})"))
+        for start, mix in drawn.collect():
+            centres[start].append(mix)
+    return centres
+
+
+def _move_to_means(stores: DataFrame, centres: Centres) -> tuple[Centres, list[float]]:
+    """One pass of Lloyd's method, and the cost of each start before it."""
+    cells = _with_nearest(stores, centres).selectExpr("*", "posexplode(mix.pct) AS (faction, pct)")
+    totals = cells.groupBy("start", "cluster", "faction").agg(
+        F.expr("double(sum(CAST(pct AS DECIMAL(18, 15)))) / count(*) AS mean"),
+        F.expr("double(sum(CAST(cost AS DECIMAL(18, 15)))) AS cost"),
+    )
+    moved, costs = [[] for _ in centres], [0.0] * len(centres)
+    for (start, _), rows in groupby(sorted(totals.collect()), key=lambda row: row[:2]):
+        rows = list(rows)
+        moved[start].append([row.mean for row in rows])
+        costs[start] += rows[0].cost
+    return moved, costs
 
 
 def cluster_mixes(clustered: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import math
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +15,14 @@ from rungboard.functions.rating import (
 from rungboard.ladder.rating import from_favourite
 from rungboard.operators.joins import append_rows
 from rungboard.operators.sides import attach_players, contested, roster, unpivot_sides
-from rungboard.sources.scratch import Iterate, Scratch, materialize
+from rungboard.sources.scratch import Iterate, NotConverged, Scratch, materialize
 
 MAX_PASSES = 500
 
-# Up to this many factions, one number per pair of them is collected for an exact Newton step.
-MAX_NEWTON_FACTIONS = 300
-
 # Before any match is seen, a faction is taken to be worth 0 points, give or take this many.
 FACTION_PRIOR_SPREAD = 100.0
 
 
-class NotConverged(RuntimeError):
-    """A fit did not reach its tolerance within `MAX_PASSES` passes."""
-
-
 def _log_loss(log_odds: Column, actual: Column) -> Column:
     """The loss of forecasting non-negative log-odds, in a form that cannot overflow."""
     return F.log1p(F.exp(-log_odds)) + (1 - actual) * log_odds
@@ -143,11 +135,7 @@ def solve_bonuses(contests: DataFrame, scale: float, tolerance: float) -> DataFr
     raise NotConverged("bonuses")
 
 
-def fit_faction_strength(
-    matches: DataFrame,
-    rule: RatingRule = FIXED_K_RULE,
-    max_newton_factions: int = MAX_NEWTON_FACTIONS,
-) -> DataFrame:
+def fit_faction_strength(matches: DataFrame, rule: RatingRule = FIXED_K_RULE) -> DataFrame:
     """How a newcomer would play with each faction, allowing for both ratings and the other deck.
 
     The bonuses minimise the matches' log loss plus a normal prior around 0.
@@ -159,48 +147,11 @@ def fit_faction_strength(
         F.expr("rating_a - rating_b AS lead"),
         (stake * match_score(F.col("score_a"), F.col("score_b"))).alias("earned"),
     )
-    contests = materialize(contests).withColumns({"stake": F.lit(stake), "matches": F.lit(1)})
-    sides = unpivot_sides(contests).groupBy("player").agg(F.count("*").alias("matches"))
-    factions = [row.player for row in sides.take(max_newton_factions + 1)]
-    if 0 < len(factions) <= max_newton_factions:
-        bonus_of = _newton_bonuses(contests, factions, rule.scale)
-        solved = sides.withColumn("bonus", bonus_of[F.col("player")])
-    else:
+    with Scratch(matches.sparkSession) as scratch:
+        contests = scratch.keep(contests).withColumns({"stake": F.lit(stake), "matches": F.lit(1)})
         solved = solve_bonuses(contests, rule.scale, tolerance=1e-6)
     return solved.select(
         F.col("player").alias("faction"),
         F.col("matches").alias("sides"),
         (rule.initial + F.col("bonus")).alias("strength"),
     )
-
-
-def _newton_bonuses(contests: DataFrame, names: list[str], scale: float) -> Column:
-    """`solve_bonuses` for a few competitors, as a constant map. A pass is one small aggregation."""
-    index = {name: i for i, name in enumerate(names)}
-    keys, bonuses = F.lit(names), np.zeros(len(names))
-
-    def as_map() -> Column:
-        values = ", ".join(f"{bonus}D" for bonus in bonuses)
-        return F.map_from_arrays(keys, F.expr(f"array({values})"))
-
-    for _ in range(MAX_PASSES):
-        bonus_of = as_map()
-        bonus_a, bonus_b = bonus_of[F.col("player_a")], bonus_of[F.col("player_b")]
-        chance = expected_score(F.col("lead") + bonus_a, bonus_b, scale)
-        forecast = contests.where("player_a <> player_b").withColumn("chance", chance)
-        pairs = forecast.groupBy("player_a", "player_b").agg(
-            F.expr("sum(earned - stake * chance)"), F.expr("sum(stake * chance * (1 - chance))")
-        )
-        pull, hessian = -bonuses, np.eye(len(names))
-        for name_a, name_b, surplus, variance in pairs.collect():
-            ends = [index[name_a], index[name_b]]
-            pull[ends] += surplus, -surplus
-            stiffness = variance * log_odds_per_point(scale)
-            hessian[np.ix_(ends, ends)] += [[stiffness, -stiffness], [-stiffness, stiffness]]
-        step = np.linalg.solve(hessian, pull)
-        longest = np.abs(step).max()
-        bonuses = bonuses + step / max(1.0, 2 * longest / scale)
-        # Convergence is quadratic, so what is left is far below a millionth of a point.
-        if longest <= 1e-3:
-            return as_map()
-    raise NotConverged("faction bonuses")

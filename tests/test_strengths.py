@@ -81,10 +81,9 @@ def test_a_best_scale_need_not_exist(spark, rows, scale):
     assert math.isfinite(fit.current_loss) if rows else fit.current_loss is None
 
 
-@pytest.mark.parametrize("max_newton_factions", [0, 300], ids=["many factions", "few factions"])
-def test_faction_strengths_are_the_penalised_optimum(spark, folder, max_newton_factions):
+def test_faction_strengths_are_the_penalised_optimum(spark, folder):
     matches = rated_league_play(spark, folder)
-    found = tuples(strengths.fit_faction_strength(matches, max_newton_factions=max_newton_factions))
+    found = tuples(strengths.fit_faction_strength(matches))
     bonus = {faction: strength - 1400 for faction, _, strength in found}
     rated = duck(folder, "forecastable_matches").sql(
         """SELECT faction_a, faction_b, rating_a - rating_b, earned_a FROM forecastable_matches
