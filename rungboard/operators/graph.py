@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rungboard.operators.joins import append_rows, lookup, with_group_totals
 from rungboard.operators.sides import attach_players, unpivot_sides
-from rungboard.sources.scratch import Iterate, Scratch, materialize
+from rungboard.sources.scratch import Iterate, NotConverged, Scratch, materialize
 
 # While the hash stays the same, a hub absorbs all its neighbours within two passes.
 _PASSES_PER_HASH = 5
@@ -25,9 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour with the least hash. The graph shrinks geometrically, so the passes are logarithmic
     in number, even for long chains, and ever cheaper.
     """
-    passes = Iterate(edges.sparkSession, edges="count(*)")
     with Scratch(edges.sparkSession) as scratch:
-        edges, merges = scratch.keep(edges), []
+        edges, merges, passes = scratch.keep(edges), [], scratch.iterate(edges="count(*)")
         for number in count():
             merges.append(scratch.keep(_least_neighbours(edges, number // _PASSES_PER_HASH)))
             merged = attach_players(edges, merges[-1]).where("root_a <> root_b")
@@ -84,38 +83,50 @@ def page_rank(links: DataFrame, passes: int, damping: float) -> DataFrame:
     return state.selectExpr("player", f"{base}D + {damping}D * received AS score")
 
 
-def propagate_labels(edges: DataFrame, max_passes: int = 30, settled: float = 0.99) -> DataFrame:
+def propagate_labels(edges: DataFrame, max_passes: int = 500) -> DataFrame:
     """Each player's community `label`, found by label propagation over edges with a `weight`.
 
     A vote is divided by the root of the voter's total weight, so that a hub cannot pull everyone
     into its own community. Each pass, a hashed quarter of the players keeps still, which stops
-    neighbours from swapping labels for ever. Passes end once `settled` of the players agree with
-    their neighbourhood. The result depends on nothing but the edges.
+    neighbours from swapping labels for ever, and votes are counted again only around those who
+    moved. The result depends on nothing but the edges, and in it no player would change.
+
+    Raises:
+        NotConverged: If some player still would after `max_passes`.
     """
     arcs = unpivot_sides(edges)
-    passes = Iterate(edges.sparkSession, content="coalesce(avg(int(held = wanted)), 1)")
+    passes = Iterate(edges.sparkSession, unsettled="count_if(moved OR label <> wanted)")
     # Whole-number votes add up to the same total in any order.
-    start = F.expr("ceil(1e6 / sqrt(sum(weight))) AS voice"), F.expr("xxhash64(player) AS label")
-    tally = F.expr("sum(votes) AS votes"), F.expr("max(voice) AS voice")
-    # Only a player's own row has a voice. The label breaks ties of votes, in a single number so
-    # that the aggregation needs no sort.
-    choice = (
-        F.expr("max(voice) AS voice"),
-        F.expr("max_by(label, voice) AS held"),
-        F.expr(f"max_by(label, CAST(votes AS DECIMAL(17)) * {2**64} + label) AS wanted"),
-    )
-    labels = arcs.groupBy("player").agg(*start)
+    voices = arcs.groupBy("player").agg(F.expr("ceil(1e6 / sqrt(sum(weight))) AS voice"))
+    start = "xxhash64(player) AS label", "xxhash64(player) AS wanted", "true AS moved"
+    state, _ = passes.advance(voices.selectExpr("*", *start))
     for seed in range(max_passes):
-        cast = lookup(arcs, labels.selectExpr("player", "label", "voice"), "player")
-        votes = labels.selectExpr("player", "label", "1L AS votes", "voice").union(
-            cast.selectExpr("opponent", "label", "weight * voice", "NULL")
+        polled = lookup(state, _favourite_labels(arcs, state), "player").selectExpr(
+            "player", "voice", "label AS held", "coalesce(favourite, wanted) AS wanted"
         )
-        choices = votes.groupBy("player", "label").agg(*tally).groupBy("player").agg(*choice)
-        label = f"IF(pmod(xxhash64('{seed}', player), 4) = 0, held, wanted) AS label"
-        labels, measured = passes.advance(choices.selectExpr("*", label))
-        if measured["content"] >= settled:
-            break
-    return labels.select("player", "label")
+        label = f"IF(pmod(xxhash64('{seed}', player), 4) = 0, held, wanted)"
+        stepped = polled.selectExpr("*", f"{label} AS label", f"{label} <> held AS moved")
+        state, measured = passes.advance(stepped.drop("held"))
+        if measured["unsettled"] == 0:
+            return state.select("player", "label")
+    raise NotConverged("communities")
+
+
+def _favourite_labels(arcs: DataFrame, state: DataFrame) -> DataFrame:
+    """The label with the most votes, for each neighbour of a player who has just moved."""
+    around_movers = lookup(arcs, state.where("moved").select("player"), "player", "left_semi")
+    asked = around_movers.select("opponent").distinct()
+    voters = state.select("player", "label", "voice")
+    cast = lookup(lookup(arcs, asked, "opponent", "left_semi"), voters, "player")
+    own = lookup(state.selectExpr("player AS opponent", "label"), asked, "opponent", "left_semi")
+    # All other votes are even, so a player's own decides nothing but a tie.
+    votes = own.selectExpr("opponent AS player", "label", "1L AS votes").union(
+        cast.selectExpr("opponent", "label", "2 * weight * voice")
+    )
+    # The label breaks further ties, in a single number so that the aggregation needs no sort.
+    favourite = f"max_by(label, CAST(votes AS DECIMAL(17)) * {2**64} + label) AS favourite"
+    tallies = votes.groupBy("player", "label").agg(F.expr("sum(votes) AS votes"))
+    return tallies.groupBy("player").agg(F.expr(favourite))
 
 
 def neighbourhood_sizes(edges: DataFrame, hops: int, sketch_bits: int = 11) -> DataFrame:
@@ -124,14 +135,15 @@ def neighbourhood_sizes(edges: DataFrame, hops: int, sketch_bits: int = 11) -> D
     Neighbours exchange HyperLogLog sketches (Boldi, Rosa and Vigna, 2011), so a pass moves at most
     2^sketch_bits bytes per edge however large the neighbourhoods grow. Edges must be distinct.
     """
-    arcs = unpivot_sides(materialize(edges))
-    ends = arcs.selectExpr("player", "explode(array(player, opponent)) AS member")
-    balls = ends.groupBy("player").agg(
-        F.expr("count(*) DIV 2 AS degree"), F.hll_sketch_agg("member", sketch_bits).alias("ball")
-    )
-    for _ in range(hops - 1):
-        balls = materialize(balls)
-        sent = lookup(arcs, balls, "player").selectExpr("opponent AS player", "ball")
-        grown = F.max("degree").alias("degree"), F.hll_union_agg("ball").alias("ball")
-        balls = append_rows(balls, sent).groupBy("player").agg(*grown)
-    return balls.select("player", "degree", F.hll_sketch_estimate("ball").alias("reach"))
+    with Scratch(edges.sparkSession) as scratch:
+        arcs = unpivot_sides(scratch.keep(edges))
+        ends = arcs.selectExpr("player", "explode(array(player, opponent)) AS member")
+        sketch = F.hll_sketch_agg("member", sketch_bits).alias("ball")
+        balls = ends.groupBy("player").agg(F.expr("count(*) DIV 2 AS degree"), sketch)
+        for _ in range(hops - 1):
+            balls = scratch.keep(balls)
+            sent = lookup(arcs, balls, "player").selectExpr("opponent AS player", "ball")
+            grown = F.max("degree").alias("degree"), F.hll_union_agg("ball").alias("ball")
+            balls = append_rows(balls, sent).groupBy("player").agg(*grown)
+        reach = F.hll_sketch_estimate("ball").alias("reach")
+        return materialize(balls.select("player", "degree", reach))

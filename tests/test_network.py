@@ -1,14 +1,17 @@
 """The match graph against brute force."""
 
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
+from rungboard.operators.graph import propagate_labels
 from rungboard.reports import network
+from rungboard.sources.scratch import NotConverged
 from tests.season import match
-from tests.support import assert_same_rows, table, tuples
+from tests.support import assert_same_rows, frame, table, tuples
 
 IGNORED = [match("T", "alone", "bye"), match("T", "twin", "twin")]
 
@@ -69,3 +72,17 @@ def test_communities_are_found_despite_a_hub_that_meets_everyone(spark, spread_s
         assert row.community_size == list(community.values()).count(row.community)
     again = network.play_communities(results(spread_spark, pairs[::-1]))
     assert_same_rows(again, [tuple(row) for row in found])
+
+
+def test_labels_are_propagated_until_no_player_would_change(spark):
+    rng = random.Random(6)
+    pairs = {tuple(sorted(rng.sample(range(150), 2))) for _ in range(220)}
+    edges = frame(spark, "player_a int, player_b int, weight long", [(*pair, 1) for pair in pairs])
+    label, near = dict(tuples(propagate_labels(edges))), within(pairs, 1)
+    for player, ball in near.items():
+        votes = Counter()
+        for other in ball - {player}:
+            votes[label[other]] += math.ceil(1e6 / math.sqrt(len(near[other]) - 1))
+        assert votes[label[player]] == max(votes.values())
+    with pytest.raises(NotConverged):
+        propagate_labels(edges, max_passes=1)
