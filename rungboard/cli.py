@@ -25,7 +25,7 @@ from rungboard.sources.exports import SPANISH_HEADERS
 from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
 from rungboard.streaming.inbox import Inbox
-from rungboard.streaming.ladder import start_rating_updates
+from rungboard.streaming.ladder import start_csv_rating_updates, start_rating_updates
 
 Args = argparse.Namespace
 
@@ -44,9 +44,9 @@ _ELIGIBILITY = "--final-status", "--excluded-games"
 _HEADERS = "--spanish-headers", "--header"
 
 _ARGUMENTS = {
-    "csv": {"help": "folder of .csv files"},
+    "csv": {"help": "folder of CSV files"},
     "export": {"help": "folder that holds a raw_matches table, as `ingest` writes it"},
-    "inbox": {"help": "folder into which raw_matches Parquet files arrive"},
+    "inbox": {"help": "folder into which exports arrive"},
     "state": {"help": "folder of the ladder's tables"},
     "boards": {"help": "folder of the published boards"},
     "checkpoint": {"help": "folder for the stream's checkpoint"},
@@ -58,6 +58,7 @@ _ARGUMENTS = {
     "--max-idle-days": {"type": int, "default": MAX_IDLE_DAYS},
     "--by-experience": {"action": "store_true", "help": "lower K for seasoned players"},
     "--strict": {"action": "store_true", "help": "stop if a lookup matches several rows"},
+    "--csv-boards": {"action": "store_true", "help": "publish the boards as CSV, not Parquet"},
     "--spanish-headers": {"action": "store_true", "help": "the files have Spanish headers"},
     "--header": {"action": "append", "default": [], "metavar": "HEADER=COLUMN"},
     "--final-status": {"help": f"default {RATED_PLAY.final_status}"},
@@ -89,6 +90,10 @@ def _header_names(args: Args) -> dict[str, str]:
     return {**SPANISH_HEADERS, **own} if args.spanish_headers else own
 
 
+def _board_store(args: Args) -> type[TableStore]:
+    return CsvTables if args.csv_boards else TableStore
+
+
 def _export(spark: SparkSession, args: Args) -> DataFrame:
     return Tables(spark, args.export).raw_matches
 
@@ -138,23 +143,30 @@ def _upsert(spark: SparkSession, args: Args) -> None:
 
 def _publish(spark: SparkSession, args: Args) -> None:
     """Replace the full and the active leaderboard."""
-    state, out = Tables(spark, args.state), TableStore(spark, args.boards)
+    state, out = Tables(spark, args.state), _board_store(args)(spark, args.boards)
     publish.publish_boards(state, out, publish.BOARDS, args.version, args.as_of, args.max_idle_days)
 
 
 def _run(spark: SparkSession, args: Args) -> None:
     """The regular run: read uploaded files, update the ladder and publish both boards."""
     folders = args.csv, args.state, args.boards
-    settings = _header_names(args), *_update_settings(args)
+    settings = _header_names(args), *_update_settings(args), args.strict, _board_store(args)
     publish.run_update_and_publish(spark, *folders, args.run_date, *settings)
 
 
 def _stream(spark: SparkSession, args: Args) -> None:
-    """Rate each export that arrives in a folder as a period of its own."""
+    """Rate each Parquet export that arrives in a folder as a period of its own."""
     inbox, state = Inbox(args.inbox, poll_interval=args.poll), Tables(spark, args.state)
     start_rating_updates(inbox, state, args.checkpoint, *_update_settings(args)).awaitTermination()
 
 
+def _stream_csv(spark: SparkSession, args: Args) -> None:
+    """Rate each dated CSV upload that arrives in a folder as a period of its own."""
+    inbox, state = Inbox(args.inbox, poll_interval=args.poll), Tables(spark, args.state)
+    settings = *_update_settings(args), _header_names(args)
+    start_csv_rating_updates(inbox, state, args.checkpoint, *settings).awaitTermination()
+
+
 def _copy_state(spark: SparkSession, args: Args) -> None:
     """Copy the stored tables into one commit; into the same folder, this compacts them."""
     publish.publish_state(Tables(spark, args.state), Tables(spark, args.out))
@@ -188,18 +200,22 @@ def _query(spark: SparkSession, args: Args) -> None:
         result.show(truncate=40)
 
 
+_UPLOADS = *_HEADERS, *_RULE, *_ELIGIBILITY
+_BOARDS = "state", "boards", "--csv-boards"
+
 _COMMANDS = {
-    "run": (_run, "csv", "state", "boards", "--run-date", *_HEADERS, *_RULE, *_ELIGIBILITY),
+    "run": (_run, "csv", *_BOARDS, "--run-date", "--strict", *_UPLOADS),
     "ingest": (_ingest, "csv", "out", *_HEADERS),
     "import-sheets": (_import_sheets, "csv", "state"),
     "seed": (_seed, "state", "--version", "--initial"),
     "backfill": (_backfill, "export", "state", "--by-experience", *_RULE, *_ELIGIBILITY),
     "update": (_update, "export", "state", "--run-date", "--strict", *_RULE, *_ELIGIBILITY),
     "stream": (_stream, "inbox", "state", "checkpoint", "--poll", *_RULE, *_ELIGIBILITY),
+    "stream-csv": (_stream_csv, "inbox", "state", "checkpoint", "--poll", *_UPLOADS),
     "pending": (_pending, "state", "--run-date", "--initial", "--scale", "--k-factor"),
     "upsert": (_upsert, "export", "state", *_ELIGIBILITY),
     "rerate": (_rerate, "export", "state", "--by-experience", *_RULE, *_ELIGIBILITY),
-    "publish": (_publish, "state", "boards", "--version", "--as-of", "--max-idle-days"),
+    "publish": (_publish, *_BOARDS, "--version", "--as-of", "--max-idle-days"),
     "copy-state": (_copy_state, "state", "out"),
     "export-csv": (_export_csv, "state", "out"),
     "training-rows": (_training_rows, "state", "out", "--strict"),

@@ -13,6 +13,7 @@ from rungboard.sources.exports import (
     typed_matches,
 )
 from rungboard.sources.schemas import STORED_TABLES
+from rungboard.sources.scratch import job_scratch
 from rungboard.sources.tables import Tables
 
 
@@ -22,29 +23,33 @@ def run_ingest(
     out_folder: str | None,
     header_names: Mapping[str, str] | None = None,
 ) -> Tables:
-    """`ingest_lines` for the `.csv` files of a folder."""
-    return ingest_lines(read_export_lines(spark, csv_folder), out_folder, header_names)
+    """`ingest_lines` for the files of a folder."""
+    with job_scratch(spark):
+        return ingest_lines(read_export_lines(spark, csv_folder), out_folder, header_names)
 
 
 def ingest_lines(
     lines: DataFrame, out_folder: str | None, header_names: Mapping[str, str] | None = None
 ) -> Tables:
     """Commit the sound lines as `raw_matches` and the others, with reasons, as `broken_lines`."""
-    split = split_export_lines(lines, header_names)
     upload = Tables(lines.sparkSession, out_folder)
-    outputs = {"raw_matches": typed_matches(split), "broken_lines": broken_lines(split)}
-    upload.commit(replace=outputs)
+    with job_scratch(upload.spark):
+        split = split_export_lines(lines, header_names)
+        upload.commit({"raw_matches": typed_matches(split), "broken_lines": broken_lines(split)})
     return upload
 
 
 def import_sheets(csv_folder: str, state: Tables) -> list[str]:
     """Replace together the stored tables that a folder has as `<table>.csv`; return their names.
 
-    This moves a ladder out of a spreadsheet, and refreshes tables that are still kept by hand.
+    This moves a ladder out of a spreadsheet, and refreshes tables that are still kept by hand. A
+    cell may hold line breaks, so a task reads a file whole: give a large table as a folder
+    `<table>` of several files, each with its header.
     """
-    paths = {name: f"{csv_folder}/{name}.csv" for name in STORED_TABLES}
-    names = [name for name, path in paths.items() if files.exists(state.spark, path)]
-    if not names:
-        raise FileNotFoundError(f"{csv_folder} has no .csv file named after a stored table")
-    state.commit(replace={name: read_sheet(state.spark, paths[name], name) for name in names})
-    return names
+    places = ((name, f"{csv_folder}/{name}{end}") for name in STORED_TABLES for end in ("", ".csv"))
+    paths = {name: path for name, path in places if files.exists(state.spark, path)}
+    if not paths:
+        raise FileNotFoundError(f"{csv_folder} has nothing that is named after a stored table")
+    with job_scratch(state.spark):
+        state.commit({name: read_sheet(state.spark, path, name) for name, path in paths.items()})
+    return list(paths)

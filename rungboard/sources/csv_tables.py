@@ -1,12 +1,13 @@
 """Tables as headed CSV files, for people and other tools."""
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rungboard.functions.csv_fields import NULL_TOKEN
-from rungboard.sources.file_order import with_row_seq
+from rungboard.sources.file_order import with_file_blocks, with_row_seq
 from rungboard.sources.schemas import SCHEMAS
-from rungboard.sources.store import TableStore
+from rungboard.sources.store import TableStore, Written
 
 _DIALECT = {
     "header": True,
@@ -18,13 +19,16 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# The null token after any number of backslashes.
+_LIKE_NULL = rf"\\*{NULL_TOKEN}"
+
 
 def _strict_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.format("csv").options(**_DIALECT, multiLine=True, mode="FAILFAST")
 
 
 def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A stored table that was kept in a spreadsheet and saved as CSV.
+    """A stored table that was kept in a spreadsheet and saved as a CSV file, or a folder of them.
 
     Columns are taken by position, whatever the header calls them, and `row_seq` follows the file.
     Empty cells and 'NA' are null; a cell of the wrong type fails the read.
@@ -32,18 +36,27 @@ def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
     declared = SCHEMAS[name]
     columns = StructType([field for field in declared if field.name != "row_seq"])
     sheet = _strict_reader(spark).schema(columns).load(str(path))
-    return with_row_seq(sheet) if "row_seq" in declared.names else sheet
+    return with_row_seq(with_file_blocks(sheet)) if "row_seq" in declared.names else sheet
 
 
 class CsvTables(TableStore):
     """A `TableStore` of CSV files, which are read back with the schema they were written with.
 
-    `written(name).paths` gives a table's folder; its files are in order by name. CSV cannot tell
-    the text 'NA' from null, so such text is read back as null.
+    `written(name).paths` gives a table's folder; its files are in order by name. Null is written
+    as NA, so the text 'NA' itself is written with a backslash before it, which reading takes off.
     """
 
+    def scan(self, written: Written, *derived: str) -> DataFrame:
+        return _replaced_in_texts(super().scan(written, *derived), rf"\A\\({_LIKE_NULL})\z", "$1")
+
     def _reader(self) -> DataFrameReader:
         return _strict_reader(self.spark)
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("csv").options(**_DIALECT, lineSep="\n")
+        escaped = _replaced_in_texts(rows, rf"\A{_LIKE_NULL}\z", r"\\$0")
+        return escaped.write.format("csv").options(**_DIALECT, lineSep="\n")
+
+
+def _replaced_in_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})

@@ -14,7 +14,7 @@ from rungboard.functions.dates import tournament_date
 from rungboard.functions.evaluation import computed_once
 from rungboard.operators.dedupe import first_per_key
 from rungboard.operators.joins import lookup
-from rungboard.sources.file_order import with_row_seq
+from rungboard.sources.file_order import with_file_blocks, with_row_seq
 from rungboard.sources.schemas import INT, MATCH_FIELDS
 from rungboard.sources.scratch import materialize
 
@@ -39,17 +39,24 @@ SPANISH_HEADERS = {
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's `.csv` files, as an `export_lines` table.
+    """The lines of all files in a folder, whatever their suffix, as an `export_lines` table.
+
+    Compressed files, such as `.csv.gz`, are unpacked. `row_seq` follows file names and then lines,
+    also where a large file is read by many tasks.
+    """
+    return with_row_seq(described_lines(spark.read.text(str(folder))))
+
+
+def described_lines(text: DataFrame) -> DataFrame:
+    """The lines of a text scan or stream, ready for `with_row_seq`.
 
-    `row_seq` follows file names and then lines, also where a large file is read by many tasks.
     `export_date` is the date in the file's name, or else the day it was last modified.
     """
-    text = spark.read.option("pathGlobFilter", "*.csv").text(str(folder))
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     modified_on = F.to_date("_metadata.file_modification_time")
     export_date = F.coalesce(tournament_date(file_name), modified_on)
     described = {"export_date": export_date, "file_name": file_name, "line": F.col("value")}
-    return with_row_seq(text.withColumns(described).drop("value"))
+    return with_file_blocks(text.withColumns(described).drop("value"))
 
 
 def split_export_lines(

@@ -8,23 +8,21 @@ from rungboard.operators.ranking import with_total_before
 from rungboard.sources.scratch import materialize
 
 
+def with_file_blocks(scan: DataFrame) -> DataFrame:
+    """Note for each row of a file scan, or of a file stream, the block that it was read from."""
+    return scan.selectExpr("*", "_metadata.file_path _file", "_metadata.file_block_start _block")
+
+
 def with_row_seq(scan: DataFrame) -> DataFrame:
-    """Put `row_seq` before the columns of a file scan: from 0, by file path and then by line.
+    """Turn the notes of `with_file_blocks` into `row_seq`: from 0, by file path and then by line.
 
     A large file is still read by many tasks. Rows are counted per block of a file, and only those
     counts are put in order.
     """
     # The ids count up within a block, and must be the same in both passes below.
-    rows = materialize(
-        scan.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS _id",
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _block",
-        )
-    )
+    rows = materialize(scan.selectExpr("*", "monotonically_increasing_id() AS _id"))
     block = ["_file", "_block"]
     blocks = rows.groupBy(block).agg(F.min("_id").alias("_first_id"), F.count("*").alias("_rows"))
     blocks = with_total_before(blocks, "_before", "_rows", block)
     numbered = lookup(rows, blocks, block)
-    return numbered.selectExpr("_before + _id - _first_id AS row_seq", *scan.columns)
+    return numbered.selectExpr("_before + _id - _first_id AS row_seq", *scan.drop(*block).columns)

@@ -4,16 +4,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from rungboard.session import STATE_ON_DISK, with_settings
 from rungboard.sources import files
+from rungboard.sources.exports import described_lines
 from rungboard.sources.schemas import SCHEMAS
+from rungboard.sources.scratch import job_scratch
 from rungboard.sources.store import TableStore
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder into which Parquet files arrive, or one such file.
+    """A folder into which files arrive, or one such file.
 
     Jobs that work export by export need each export to appear at once: as one file, or as a folder
     `export_date=<day>` that is moved into place. A batch may hold several exports.
@@ -29,8 +32,18 @@ class Inbox:
     poll_interval: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The arriving rows, with the declared schema of a table."""
-        reader = spark.readStream.schema(SCHEMAS[table])
+        """The rows of arriving Parquet files, with the declared schema of a table.
+
+        A report can be any amount late, so state is kept for good, and therefore in RocksDB.
+        """
+        reader = with_settings(spark, STATE_ON_DISK).readStream
+        return self._load(spark, reader.format("parquet").schema(SCHEMAS[table]))
+
+    def read_lines(self, spark: SparkSession) -> DataFrame:
+        """The lines of arriving CSV files, as `described_lines`."""
+        return described_lines(self._load(spark, spark.readStream.format("text")))
+
+    def _load(self, spark: SparkSession, reader: DataStreamReader) -> DataFrame:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         path = str(self.path)
@@ -39,7 +52,7 @@ class Inbox:
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         # By default, a file is ignored if it is a week older than the newest one.
-        return reader.option("maxFileAge", "36500d").parquet(path)
+        return reader.option("maxFileAge", "36500d").load(path)
 
     def start(
         self,
@@ -71,7 +84,8 @@ class Inbox:
 
         def on_batch(batch: DataFrame, number: int) -> None:
             if number > out.notes.get("batch", -1):
-                out.commit(**changes(batch), notes={"batch": number})
+                with job_scratch(out.spark):
+                    out.commit(**changes(batch), notes={"batch": number})
             else:
                 # Stateful operators save their state only if their output is consumed.
                 batch.write.format("noop").mode("append").save()

@@ -5,7 +5,9 @@ therefore the ladder's own tables, and each export is one run of the batch updat
 """
 
 import logging
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,10 @@ from rungboard.functions.dates import date_literal
 from rungboard.jobs.update import commit_period, stored_version
 from rungboard.ladder.cleaning import clean_matches, undated_matches
 from rungboard.ladder.rating import PeriodRater
-from rungboard.sources.scratch import Scratch
+from rungboard.operators.joins import append_rows
+from rungboard.sources.exports import broken_lines, split_export_lines, typed_matches
+from rungboard.sources.file_order import with_row_seq
+from rungboard.sources.scratch import job_scratch
 from rungboard.sources.tables import Tables
 from rungboard.streaming.inbox import Inbox
 
@@ -36,32 +41,67 @@ def start_rating_updates(
     `refused_exports`. Every commit notes how far the stream has come, so a batch that stopped
     half-way goes on with its next export.
     """
-    rater = PeriodRater(rule)
+    rate = partial(_rate_exports, state, PeriodRater(rule), eligibility)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch_id = f"{stream_id}/{number}"
-        resumed = state.notes.get("stream_batch") == batch_id
-        done_through = state.notes["stream_export"] if resumed else ""
-        with Scratch(state.spark) as scratch:
-            exports = scratch.keep(batch, "export_date")
-            clean = clean_matches(exports, eligibility)
-            undated = undated_matches(exports, eligibility)
-            for (day,) in sorted(exports.select("export_date").distinct().collect()):
-                if day.isoformat() <= done_through:
-                    continue
-                of_day = F.col("export_date") == date_literal(day)
-                notes = {"stream_batch": batch_id, "stream_export": day.isoformat()}
-                version = stored_version(state)
-                if version and day <= version:
-                    _refuse(exports.where(of_day), state, version, notes)
-                else:
-                    quarantine = {"undated_matches": undated.where(of_day)}
-                    commit_period(clean.where(of_day), state, day, rater, quarantine, notes)
+        with job_scratch(state.spark) as scratch:
+            rate(number, scratch.keep(batch, "export_date"), {})
 
     return inbox.start(inbox.read(state.spark, "raw_matches"), on_batch, checkpoint_folder)
 
 
+def start_csv_rating_updates(
+    inbox: Inbox,
+    state: Tables,
+    checkpoint_folder: str,
+    rule: RatingRule = UPDATE_RULE,
+    eligibility: Eligibility = RATED_PLAY,
+    header_names: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """`start_rating_updates` for uploaded CSV files, each with its export's date in its name.
+
+    An export's unreadable lines are committed with it, as `broken_lines`.
+    """
+    rate = partial(_rate_exports, state, PeriodRater(rule), eligibility)
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        with job_scratch(state.spark) as scratch:
+            split = split_export_lines(with_row_seq(batch), header_names)
+            exports = scratch.keep(typed_matches(split), "export_date")
+            rate(number, exports, {"broken_lines": scratch.keep(broken_lines(split))})
+
+    return inbox.start(inbox.read_lines(state.spark), on_batch, checkpoint_folder)
+
+
+def _rate_exports(
+    state: Tables,
+    rater: PeriodRater,
+    eligibility: Eligibility,
+    number: int,
+    exports: DataFrame,
+    unread: Mapping[str, DataFrame],
+) -> None:
+    """Commit a batch's exports in date order, each with its part of the `unread` tables."""
+    stream_id = state.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    batch_id = f"{stream_id}/{number}"
+    resumed = state.notes.get("stream_batch") == batch_id
+    done_through = state.notes["stream_export"] if resumed else ""
+    clean = clean_matches(exports, eligibility)
+    unrated = {**unread, "undated_matches": undated_matches(exports, eligibility)}
+    days = append_rows(exports, *unread.values()).select("export_date").distinct()
+    for (day,) in sorted(days.collect()):
+        if day.isoformat() <= done_through:
+            continue
+        of_day = F.col("export_date") == date_literal(day)
+        notes = {"stream_batch": batch_id, "stream_export": day.isoformat()}
+        version = stored_version(state)
+        if version and day <= version:
+            _refuse(exports.where(of_day), state, version, notes)
+        else:
+            quarantine = {name: rows.where(of_day) for name, rows in unrated.items()}
+            commit_period(clean.where(of_day), state, day, rater, quarantine, notes)
+
+
 def _refuse(export: DataFrame, state: Tables, version: date, notes: dict) -> None:
     log.warning("refused the export of %s: %s is stored already", notes["stream_export"], version)
     sized = export.groupBy("export_date").agg(F.count("*").alias("raw_rows"))

@@ -1,27 +1,34 @@
 import csv
 
+import pytest
+
 from rungboard.cli import main
 from rungboard.ladder.history import snapshot_at
+from rungboard.operators.joins import CardinalityError
 from rungboard.plans import named_queries
 from rungboard.sources.csv_tables import CsvTables
 from rungboard.sources.exports import SPANISH_HEADERS
+from rungboard.sources.schemas import STATE_TABLES
 from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
 from tests.season import SEASON, SUMMER, UPDATED
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, day, tuples, write_tables
 
 
-def upload(folder, matches: list[dict]) -> None:
-    folder.mkdir()
-    with open(folder / "export.csv", "w", newline="", encoding="utf-8") as file:
-        rows = ([match.get(name) for name in SPANISH_HEADERS.values()] for match in matches)
-        csv.writer(file).writerows([SPANISH_HEADERS, *rows])
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a command line in which @ stands for the test's folder."""
+    return lambda command: main(command.replace("@", f"{tmp_path}/").split(), spark)
 
 
-def test_a_ladder_from_first_upload_to_published_boards(spark, tmp_path):
-    def run(command: str) -> None:
-        main([word.replace("@", f"{tmp_path}/") for word in command.split()], spark)
+def upload(folder, matches: list[dict], name: str = "export.csv", broken: tuple = ()) -> None:
+    folder.mkdir(exist_ok=True)
+    with open(folder / name, "w", newline="", encoding="utf-8") as file:
+        rows = ([match.get(name) for name in SPANISH_HEADERS.values()] for match in matches)
+        csv.writer(file).writerows([SPANISH_HEADERS, *rows, *broken])
 
+
+def test_a_ladder_from_first_upload_to_published_boards(spark, tmp_path, run):
     upload(tmp_path / "summer", SUMMER)
     upload(tmp_path / "autumn", SEASON)
     run("ingest @summer @typed --spanish-headers")
@@ -38,6 +45,32 @@ def test_a_ladder_from_first_upload_to_published_boards(spark, tmp_path):
     assert TableStore(spark, tmp_path / "report").read("head_to_head").count() == 6
 
 
+def test_a_stream_of_csv_uploads_equals_the_same_regular_runs(spark, tmp_path, run):
+    for name in "streamed", "batched":
+        write_tables(tmp_path / name)
+    for on, matches in ("2024-09-01", SUMMER), ("2024-11-19", SEASON):
+        for folder in tmp_path / "inbox", tmp_path / on:
+            upload(folder, matches, f"export_{on.replace('-', '')}.csv", broken=(["too", "short"],))
+        run("stream-csv @inbox @streamed @checkpoint --spanish-headers")
+        run(f"run @{on} @batched @boards --run-date {on} --spanish-headers --csv-boards")
+
+    streamed, batched = Tables(spark, tmp_path / "streamed"), Tables(spark, tmp_path / "batched")
+    assert streamed.read("broken_lines").count() == 2 and streamed.results.count() == 10
+    for name in *STATE_TABLES, "broken_lines":
+        assert_same_rows(streamed.read(name).drop("row_seq"), batched.read(name).drop("row_seq"))
+    (board,) = CsvTables(spark, tmp_path / "boards").read("full").inputFiles()
+    with open(board.removeprefix("file:"), encoding="utf-8") as file:
+        assert [row["rank"] for row in csv.DictReader(file)] == list("123456")
+
+
+def test_a_strict_regular_run_stops_at_an_ambiguous_rating(tmp_path, run):
+    twice = [{"version": day("2024-07-01"), "player": "p1", "rating": 1400.0}] * 2
+    write_tables(tmp_path / "state", ratings=twice)
+    upload(tmp_path / "summer", SUMMER)
+    with pytest.raises(CardinalityError):
+        run("run @summer @state @boards --run-date 2024-09-01 --spanish-headers --strict")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

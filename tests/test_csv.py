@@ -1,6 +1,7 @@
 """Reading uploaded CSV files and exporting tables. All file contents are made up for the tests."""
 
 import csv
+import gzip
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from rungboard.sources.csv_tables import CsvTables
 from rungboard.sources.exports import SPANISH_HEADERS, read_export_lines, read_match_export
 from rungboard.sources.schemas import STATE_TABLES
 from rungboard.sources.tables import Tables
-from tests.support import assert_same_rows, day, tuples, write_tables
+from tests.support import assert_same_rows, day, frame, tuples, write_tables
 
 
 def test_lines_keep_their_order_when_files_are_split(spark, tmp_path):
@@ -22,12 +23,34 @@ def test_lines_keep_their_order_when_files_are_split(spark, tmp_path):
     lines = [(name, f"line {number}") for name, size in sizes.items() for number in range(size)]
     for name in sizes:
         (tmp_path / name).write_text("".join(f"{line}\r\n" for n, line in lines if n == name))
-    (tmp_path / "notes.txt").write_text("not an export")
     found = sorted(tuples(read_export_lines(session, tmp_path)))
     assert [(row[0], *row[2:]) for row in found] == [(n, *line) for n, line in enumerate(lines)]
     assert {row[1] for row in found[40:]} == {day("2025-02-17"), day("2025-02-24")}
 
 
+def test_every_file_is_read_whatever_its_suffix(spark, tmp_path):
+    for name in "a.csv", "b.CSV", "c.txt":
+        (tmp_path / name).write_text(f"player_a\n{name}\n")
+    (tmp_path / "d.csv.gz").write_bytes(gzip.compress(b"player_a\nd.csv.gz\n"))
+    found = read_match_export(spark, tmp_path).orderBy("row_seq").select("player_a")
+    assert tuples(found) == [("a.csv",), ("b.CSV",), ("c.txt",), ("d.csv.gz",)]
+
+
+def test_texts_that_look_like_null_survive_an_export(spark, tmp_path):
+    names = [(name,) for name in (None, "NA", "\\NA", "\\\\NA", "NAN", "NA\n", "")]
+    exported = CsvTables(spark, tmp_path).publish("names", frame(spark, "name string", names))
+    assert_same_rows(exported, names)
+
+
+def test_a_large_sheet_may_be_a_folder_of_files(spark, tmp_path):
+    (tmp_path / "players").mkdir()
+    for number in range(3):
+        (tmp_path / "players" / f"{number}.csv").write_text(f"id,name,team\np{number},Ana,\n")
+    state = Tables(spark, tmp_path / "state")
+    assert import_sheets(tmp_path, state) == ["players"]
+    assert_same_rows(state.players, [(number, f"p{number}", "Ana", None) for number in range(3)])
+
+
 def test_headers_decide_the_columns(spark, tmp_path):
     content = '﻿resultado_a,mesa,tor_a,tienda,tor_a\n +2 ,9,007,"Club, ""Uno""",x\nNA,9,,NA,x\n'
     (tmp_path / "export.csv").write_text(content, encoding="utf-8")
@@ -70,9 +93,10 @@ def test_exported_files_are_in_order_and_read_back(spread_spark, messy_folder, t
     exported = export_csv(state, out)
     for name in STATE_TABLES:
         in_order = tuples(exported[name].orderBy("position").drop("position"))
-        as_text = [["NA" if value is None else str(value) for value in row] for row in in_order]
+        special = {None: "NA", "NA": "\\NA"}
+        as_text = [[special.get(value, str(value)) for value in row] for row in in_order]
         assert exported_records(out, name) == as_text
-        stored = state.read(name).drop("row_seq").replace("NA", None)
+        stored = state.read(name).drop("row_seq")
         assert_same_rows(CsvTables(spread_spark, tmp_path).read(name), stored, tolerance=0)
 
 

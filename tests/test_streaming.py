@@ -68,6 +68,8 @@ def test_live_tables_ignore_order_and_crashes(
     pieces = pieces_in_any_order(messy_folder, "entries" if "spells" in query else "raw_matches")
     feed_with_a_crash(lambda inbox: start(inbox, TableStore(spark, out)), pieces, after_commit)
     assert_matches_sql(read(TableStore(spark, out)), query, messy_folder)
+    assert "RocksDB" in (out / "_stream" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_new_results_are_neither_lost_nor_doubled(spark, messy_folder, tmp_path, feed_with_a_crash):
