@@ -15,6 +15,6 @@ spread AS (
     GROUP BY faction
 )
 SELECT faction, sides, tournaments, score_rate,
-       CASE WHEN tournaments >= 30 THEN greatest(score_rate - margin, 0) END AS low,
-       CASE WHEN tournaments >= 30 THEN least(score_rate + margin, 1) END AS high
+       CASE WHEN tournaments >= 30 THEN score_rate - margin END AS low,
+       CASE WHEN tournaments >= 30 THEN score_rate + margin END AS high
 FROM spread

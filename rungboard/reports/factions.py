@@ -11,6 +11,7 @@ from rungboard.functions.rating import expected_score, match_score, record_count
 from rungboard.ladder.records import attach_store
 from rungboard.operators.grid import share_within
 from rungboard.operators.joins import lookup
+from rungboard.operators.salting import salted_lookup
 from rungboard.operators.sides import contested, exclude_byes, unpivot_sides
 from rungboard.sources.scratch import materialize
 
@@ -53,7 +54,7 @@ def best_faction_by_store(league: DataFrame) -> DataFrame:
     shares = faction_share_by_store(league).dropna()
     field = shares.where("pct > 0").withColumnRenamed("faction", "opponent_faction")
     edges = (
-        field.join(faction_matchups(league), "opponent_faction")
+        salted_lookup(field, faction_matchups(league), "opponent_faction", "store", "inner")
         .groupBy("store", "faction")
         .agg(F.expr("sum(pct * (score_rate - 0.5)) AS edge"))
     )
@@ -86,6 +87,7 @@ def faction_score_intervals(league: DataFrame, confidence: float = 0.95) -> Data
 
     The bounds use the cluster-robust standard error of a ratio. That is the spread which
     resampling whole tournaments converges to, at the cost of one aggregation and no randomness.
+    The interval is symmetric, so that of an extreme rate may reach below 0 or above 1.
     """
     sides = unpivot_sides(contested(league)).dropna(subset=["faction", "tournament_id"])
     earned = match_score(F.col("score"), F.col("opponent_score"))
@@ -110,6 +112,6 @@ def faction_score_intervals(league: DataFrame, confidence: float = 0.95) -> Data
         "sides",
         "tournaments",
         "score_rate",
-        F.when(enough, F.greatest(rate - margin, F.lit(0.0))).alias("low"),
-        F.when(enough, F.least(rate + margin, F.lit(1.0))).alias("high"),
+        F.when(enough, rate - margin).alias("low"),
+        F.when(enough, rate + margin).alias("high"),
     )
