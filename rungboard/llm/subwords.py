@@ -3,12 +3,13 @@
 import os
 import string
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from rungboard.llm.batches import Ragged, offsets_of, text_slices
 
@@ -17,6 +18,16 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Larger pieces repeat more of their words; this size needs about 200 MB while it is encoded.
 ENCODE_BYTES = 1 << 24
 
+# Latin or Cyrillic letters after at most one space, which byte-level BPE does not split further.
+PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+# A byte that UTF-8 never uses.
+SEPARATOR = 0xFF
+WORDS_PER_RUN = 128
+
+# Byte-level vocabularies write a visible Latin-1 byte as itself, and the rest from U+0100 on.
+_IS_HIDDEN = np.array([byte == 0x20 or not chr(byte).isprintable() for byte in range(256)])
+_BYTE_LETTERS = np.where(_IS_HIDDEN, 0xFF + _IS_HIDDEN.cumsum(), np.arange(256)).astype("<u2")
+
 
 def default_tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that `TOKENIZER_DIR` names."""
@@ -40,15 +51,35 @@ class SubwordEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Exactly the ids that the tokenizer gives each whole text, without special tokens."""
-        if not self._stops_at_spaces:
-            return self.encode_each(texts.fill_null(""))
+        if not self._is_byte_level_bpe:
+            return self._encode_each(texts.fill_null(""))
         content = Ragged.of_bytes(texts)
         cuts = _cuts_after_words(content, self._signs)
         words = Ragged(content.values, cuts).to_bytes().view(pa.string()).dictionary_encode()
-        codes = Ragged(words.indices.to_numpy(), np.searchsorted(cuts, content.offsets))
-        return spell_out(codes, self.encode_each(words.dictionary))
-
-    def encode_each(self, strings: pa.Array) -> Ragged:
+        is_plain = np.asarray(pc.match_substring_regex(words.dictionary, PLAIN_WORD))
+        plain = self._encode_plain(words.dictionary.filter(is_plain))
+        others = self._encode_each(words.dictionary.filter(~is_plain))
+        lengths = np.concatenate([plain.lengths, others.lengths])
+        spellings = Ragged(np.concatenate([plain.values, others.values]), offsets_of(lengths))
+        rows = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        codes = Ragged(rows[words.indices.to_numpy()], np.searchsorted(cuts, content.offsets))
+        return _spell_out(codes, spellings)
+
+    def _encode_plain(self, words: pa.Array) -> Ragged:
+        """Plain words need only the merges, so they go straight to the tokenizer's model.
+
+        They go in runs, with a separator between them that merges with nothing.
+        """
+        joined = Ragged.of_bytes(words).followed_by(SEPARATOR)
+        letters = _BYTE_LETTERS[joined.values].tobytes().decode("utf-16-le")
+        edges = [*joined.offsets[:-1:WORDS_PER_RUN].tolist(), len(letters)]
+        merge = Tokenizer(self._tokenizer.model).encode_batch_fast
+        runs = (merge([letters[start:end]])[0].ids for start, end in pairwise(edges))
+        ids = np.fromiter(chain.from_iterable(runs), np.uint32)
+        is_separator = ids == self._tokenizer.token_to_id(chr(SEPARATOR))
+        return Ragged(ids, np.append(0, np.flatnonzero(is_separator))).where(~is_separator)
+
+    def _encode_each(self, strings: pa.Array) -> Ragged:
         """The ids of each string, straight from the tokenizer."""
         values, lengths = [np.empty(0, np.uint32)], []
         for rows in text_slices(strings, 1 << 16):
@@ -76,20 +107,22 @@ class SubwordEncoder:
         return "".join(sign for sign in string.punctuation if sign not in added)
 
     @cached_property
-    def _stops_at_spaces(self) -> bool:
-        """Whether no token can span the end of a word, as in plain byte-level BPE."""
-        splitter = self._tokenizer.pre_tokenizer
+    def _is_byte_level_bpe(self) -> bool:
+        """Whether this is plain byte-level BPE, in which no token spans the end of a word."""
+        splitter, vocabulary = self._tokenizer.pre_tokenizer, self._tokenizer.get_vocab()
         added = self._tokenizer.get_added_tokens_decoder().values()
         return (
             self._tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
+            and isinstance(self._tokenizer.model, models.BPE)
+            and [token for token in vocabulary if chr(SEPARATOR) in token] == [chr(SEPARATOR)]
             and not splitter.add_prefix_space
             and all(str(token).split() == [str(token)] and not token.rstrip for token in added)
         )
 
 
-def spell_out(codes: Ragged, spellings: Ragged) -> Ragged:
+def _spell_out(codes: Ragged, spellings: Ragged) -> Ragged:
     """Replace each code by that row of `spellings`."""
     step = 1 << 17
     parts = (codes.values[at : at + step] for at in range(0, len(codes.values) + 1, step))
