@@ -131,9 +131,9 @@ def text_slices(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
 
 
 def text_pieces(
-    batches: Iterator[pa.RecordBatch], limit: int = PIECE_BYTES
+    batches: Iterator[pa.RecordBatch], limit: int = PIECE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """A task's batches, cut by the bytes of their `text` column."""
+    """A task's batches, cut by the bytes of a text column."""
     for batch in batches:
-        for rows in text_slices(batch["text"], limit):
+        for rows in text_slices(batch[column], limit):
             yield batch[rows]

@@ -72,7 +72,8 @@ def _prefix_links(sets: DataFrame, min_percent: int, scratch: Scratch) -> DataFr
 def _in_tiles(placed: DataFrame, block_shingles: int) -> DataFrame:
     """A copy of each row for every pair of blocks (`low`, `high`) in which it takes part."""
     weight = F.sum(F.greatest(F.size("shingles"), F.lit(MIN_WEIGHT))).alias("weight")
-    shapes = placed.groupBy("area", "component_id").agg(weight).groupBy("area").agg(
+    groups = placed.groupBy("area", "component_id").agg(weight)
+    shapes = groups.groupBy("area").agg(
         F.expr("max(struct(weight, component_id)).component_id AS largest"),
         F.expr(f"ceil(max(weight) / {block_shingles}) AS of_largest"),
         F.expr(f"ceil((sum(weight) - max(weight)) / {block_shingles}) AS of_rest"),
@@ -86,7 +87,8 @@ def _in_tiles(placed: DataFrame, block_shingles: int) -> DataFrame:
         f"IF(component_id = largest, of_rest + {in_largest}, {in_rest}) AS block",
         f"explode(sequence(0, {partners} - 1)) AS partner",
     )
-    return copies.selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    pair = "block", "partner"
+    return copies.withColumns({"low": F.least(*pair), "high": F.greatest(*pair)})
 
 
 def _compare(min_percent: int, tile: pa.Table) -> pa.Table:

@@ -61,14 +61,14 @@ class SampleBound:
             .toDF("doc_id", "draw", "label", "bytes")
             .dropna()
         )
-        chosen, weights = [], []
+        chosen, weights, room = [], [], self.max_bytes // 2
         with Scratch(documents.sparkSession) as scratch:
             pool = scratch.keep(pool)
             sizes = dict(pool.groupBy("label").count().collect())
             for value in (0, 1):
-                fitting = pool.where(f"label = {value} AND bytes <= {self.max_bytes // 2}")
+                fitting = pool.where(f"label = {value} AND bytes <= {room}")
                 drawn = fitting.orderBy("draw").limit(self.max_rows // 2).toArrow()
-                count = int((np.cumsum(drawn["bytes"], dtype=np.int64) <= self.max_bytes // 2).sum())
+                count = int((np.cumsum(drawn["bytes"], dtype=np.int64) <= room).sum())
                 chosen.append(drawn.select(_CHOSEN.names).cast(_CHOSEN)[:count])
                 weights.append(sizes.get(value, 0) / max(count, 1))
         chosen = F.broadcast(documents.sparkSession.createDataFrame(pa.concat_tables(chosen)))

@@ -74,7 +74,7 @@ def scan_licenses(
 
 
 def _normalised(text: Column | str) -> Column:
-    """Lower case, one spelling of the word licence, and no varying parts. Lines stay as they are."""
+    """Lower case, one spelling of the word licence, and no varying parts; line breaks stay."""
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return F.regexp_replace(spelled, VARYING_PARTS, " ")
 

@@ -101,7 +101,8 @@ class NearDuplicates:
             sets = shingle_sets(piece["text"], self.shingle_words)
             digests = [xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))]
             bands = band_keys(signatures(sets, self.bands * self.band_rows), self.band_rows)
-            yield pa.record_batch([piece["doc_id"], sets.lengths, digests, bands.to_lists()], _SKETCH)
+            columns = [piece["doc_id"], sets.lengths, digests, bands.to_lists()]
+            yield pa.record_batch(columns, _SKETCH)
 
     def _links_to_firsts(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         pairs = members.where("doc_id > first").select(_LINK.names).distinct()
@@ -109,8 +110,9 @@ class NearDuplicates:
         return map_batches(lookup(pairs, texts, "doc_id", "inner"), self._verify, _LINK)
 
     def _verify(self, batches: Batches) -> Batches:
-        for piece in text_pieces(batches):
-            own, other = (shingle_sets(piece[n], self.shingle_words) for n in ("text", "first_text"))
+        for piece in text_pieces(text_pieces(batches), column="first_text"):
+            own = shingle_sets(piece["text"], self.shingle_words)
+            other = shingle_sets(piece["first_text"], self.shingle_words)
             sizes = own.lengths + other.lengths
             shared = sizes - own.beside(other).distinct().lengths
             yield piece.select(_LINK.names).filter(is_similar(shared, sizes, self.min_percent))

@@ -96,8 +96,8 @@ def indicators(texts: pa.Array) -> Ragged:
     words = Words.split(texts, PUNCTUATION_APART).hashes()
     bigrams = ngrams(words, 2).distinct()
     repeats = 1 - (bigrams.lengths + 1) / np.maximum(words.lengths, 1)
-    crossed = np.hstack([words.lengths[:, None] < SHORTER_THAN, repeats[:, None] > REPEATS_MORE_THAN])
-    owners, thresholds = np.nonzero(crossed)
+    crossed = words.lengths[:, None] < SHORTER_THAN, repeats[:, None] > REPEATS_MORE_THAN
+    owners, thresholds = np.nonzero(np.hstack(crossed))
     shape = Ragged(mix(thresholds.astype(np.uint64)), owners.searchsorted(range(len(words) + 1)))
     hashes = words.beside(bigrams, shape)
     return hashes.with_values((hashes.values >> (64 - FEATURE_BITS)).astype(np.int32)).distinct()

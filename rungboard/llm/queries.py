@@ -49,17 +49,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     _, scores = train_and_score(documents, ~held_out, SubwordEncoder())
     scores = scores.groupBy("doc_id").agg(F.avg("score").alias("score"))
     yardstick = unigram_scores(documents, count_words(documents.where(~held_out)))
-    figures = [*yardstick.columns[1:], "score"]
-    return lookup(yardstick, scores, "doc_id").select("doc_id", held_out.alias("held_out"), *figures)
+    both = lookup(yardstick, scores, "doc_id")
+    return both.select("doc_id", held_out.alias("held_out"), *both.columns[1:])
 
 
 def token_digests(documents: DataFrame, out: str | None = None) -> DataFrame:
-    """Write token files, read them back, and give each document's place, length and checksum."""
+    """Write token files, read them back, and give each document's place, length and checksum.
+
+    Without `out`, the files go to a new folder under `spark.checkpoint.dir`, which is logged.
+    """
     spark = documents.sparkSession
     out = out or new_folder(spark)
     write_token_files(documents, out, SubwordEncoder(), END_ID)
     stored = read_token_files(spark, out)
-    return stored.withColumns({"ids_crc32": F.crc32("ids"), "folder": F.lit(out)}).drop("ids")
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def token_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

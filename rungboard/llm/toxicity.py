@@ -72,9 +72,8 @@ class Vocabulary:
 
     def __init__(self, features: np.ndarray):
         self.features, self.size = np.sort(features), len(features) + 2
-        listed = np.zeros(1 << HASH_BITS, bool)
-        listed[self.features] = True
-        self._listed = listed
+        self._listed = np.zeros(1 << HASH_BITS, bool)
+        self._listed[self.features] = True
 
     def vectors(self, layers: list[Ragged]) -> Vectors:
         """The square root of each feature's count, for texts given as their words and stems."""

@@ -36,13 +36,14 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     """Rows as a table; columns that a row leaves off at its end are null."""
-    return pa.Table.from_pylist([dict(zip(SCHEMAS[name].names, row)) for row in rows], SCHEMAS[name])
+    schema = SCHEMAS[name]
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def table(spark: SparkSession, rows: list[tuple], name: str = "documents") -> DataFrame:
     """Rows in several partitions, with extra columns whose names clash with the operators'."""
     plain = spark.createDataFrame(arrow_table(name, list(rows))).repartition(3)
-    return plain.withColumns({column: F.lit("extra") for column in CLASHING if column not in plain.columns})
+    return plain.withColumns({c: F.lit("extra") for c in CLASHING if c not in plain.columns})
 
 
 def write_folder(folder: Path, **tables: list[tuple]) -> str:

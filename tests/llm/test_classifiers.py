@@ -1,4 +1,4 @@
-"""Classifiers are judged on rows that they did not learn from. The abuse is made up for the tests."""
+"""Classifiers are judged on held-out rows. The abuse is made up for the tests."""
 
 import random
 

@@ -53,8 +53,9 @@ def test_reordered_items_are_caught_and_clean_or_odd_rows_stay(spark):
     leaked = [(10, reordered), *[(11, ", ".join(item).upper())] * 2, (None, " ".join(item[:15]))]
     clean = [(20, " ".join(item[:14])), (21, " ".join(item[::-1])), (22, "too short to count")]
     documents = table(spark, [*leaked, *clean, *enumerate(ODD_TEXTS)])
-    items = [(7, " ".join(item)), (5, " ".join(item)), (1, None), (2, ""), (None, "too short to count")]
-    benchmark, clean_ids = table(spark, items * 2, "benchmark"), [20, 21, 22, *range(len(ODD_TEXTS))]
+    items = [(7, " ".join(item)), (5, " ".join(item)), (1, None), (2, ""), (None, clean[2][1])]
+    benchmark = table(spark, items * 2, "benchmark")
+    clean_ids = [20, 21, 22, *range(len(ODD_TEXTS))]
 
     flagged = [(10, True, 5, 1.0), (11, True, 5, 1.0), (None, True, 5, 0.5)]
     report = Decontaminator().report(documents, benchmark).drop("tiles")

@@ -46,7 +46,8 @@ def test_sketches_of_parts_merge_into_that_of_the_whole(spark):
     merged = sketcher.merge_by(sketcher.fingerprint(table(spark, parts * 2)), "doc_id")
     assert_same_rows(merged, sketcher.fingerprint(table(spark, wholes)).drop("n_shingles"))
 
-    halves = frame(spark, "a string, b string, c string", [(text(0, 54), text(50, 99), text(0, 99))])
+    row = text(0, 54), text(50, 99), text(0, 99)
+    halves = frame(spark, "a string, b string, c string", [row])
     a, b, whole = map(sketcher.sketch, "abc")
     assert halves.select(sketcher.merge(a, b) == whole).first()[0]
 

@@ -74,7 +74,8 @@ def test_attention_learns_what_the_last_token_cannot_tell():
     optimiser = Adam(model, 0.02)
     for batch in windows(training, 4, 0):
         optimiser.step(batch)
-    assert model.log10_probabilities(echoes(100, 4)).mean() == pytest.approx(-math.log10(8), abs=0.05)
+    held_out = model.log10_probabilities(echoes(100, 4))
+    assert held_out.mean() == pytest.approx(-math.log10(8), abs=0.05)
 
 
 def test_held_out_text_in_order_beats_the_same_words_shuffled(spread_spark):
@@ -99,8 +100,9 @@ def test_the_query_matches_its_sql_on_odd_rows(spark, tmp_path):
     rng = random.Random(6)
     rows = list(enumerate([*ODD_TEXTS, *(prose(rng, n * n) for n in range(40)), *ODD_TEXTS]))
     held_out = pa.array([remainder(doc_id, 7) == 2 for doc_id, _ in rows])
+    marked = arrow_table("documents", rows).append_column("held_out", held_out)
     connection = duckdb.connect()
-    connection.register("documents", arrow_table("documents", rows).append_column("held_out", held_out))
+    connection.register("documents", marked)
     repeated = next(row for row in rows[10:] if remainder(row[0], 7) == 2)
     folder = write_folder(tmp_path, documents=[*rows, repeated, (None, "no id")])
     found = {row.doc_id: row for row in queries.language_model_scores(spark, folder).collect()}

@@ -47,8 +47,9 @@ def test_union_find_follows_chains_and_stars_across_tasks(spread_spark):
     star = [(2**62, leaf) for leaf in range(5000, 5300)]
     links = [*pairwise(rising), *pairwise(jumbled), *star, *star, (9000, 9000), (None, 1)]
     groups = rising, jumbled, [*range(5000, 5300), 2**62]
+    spread = frame(spread_spark, "a long, b long", links).repartition(5)
     with Scratch(spread_spark) as scratch:
-        found = connected_groups(frame(spread_spark, "a long, b long", links).repartition(5), scratch)
+        found = connected_groups(spread, scratch)
         assert_same_rows(found, [(member, min(group)) for group in groups for member in group])
 
 

@@ -24,7 +24,8 @@ def test_every_stage_takes_effect_despite_odd_rows_and_extra_columns(spark, tmp_
 
     docs, seen = table(spark, [*good, *junk, *copies, *leaked, *odd]), {}
     for name, stage in corpus_pipeline.STAGES:
-        given, docs = docs, materialize(stage(spark, docs, folder))
+        options = {"out": f"{folder}/tokens"} if name == "token_files" else {}
+        given, docs = docs, materialize(stage(spark, docs, folder, **options))
         assert docs.dtypes == given.dtypes or name == "token_files"
         seen[name] = docs.collect()
 
@@ -42,7 +43,7 @@ def test_every_stage_takes_effect_despite_odd_rows_and_extra_columns(spark, tmp_
     assert words == {"books": round(total / 3), None: round(2 * total / 3)}
 
     decode = Tokenizer.from_file(default_tokenizer_file()).decode
-    stored = read_token_files(spark, seen["token_files"][0].folder).collect()
+    stored = read_token_files(spark, f"{folder}/tokens").collect()
     decoded = [(row.doc_id, decode(np.frombuffer(row.ids, "<u4")[:-1].tolist())) for row in stored]
     assert Counter(decoded) == Counter((row.doc_id, row.text) for row in seen["mixing"])
 
