@@ -53,9 +53,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token files, and list what they hold and the `folder` they are in."""
-    return token_digests(docs)
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None
+) -> DataFrame:
+    """Write every row, repeats and empty texts included, to token files; list what they hold."""
+    return token_digests(docs, out)
 
 
 STAGES = [
@@ -67,12 +69,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, each writing Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`, each writing Parquet for the next to read.
+
+    The token files go to `out`, or else to a new folder under `spark.checkpoint.dir`.
+    """
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
         outputs = scratch.iterate(rows="count(*)")
         for name, stage in STAGES:
-            docs, counts = outputs.advance(stage(spark, docs, sf_dir))
+            options = {"out": out} if stage is write_tokens else {}
+            docs, counts = outputs.advance(stage(spark, docs, sf_dir, **options))
             log.info("stage %s gave %d rows", name, counts["rows"])
         return materialize(docs)
