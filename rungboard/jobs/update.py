@@ -85,20 +85,23 @@ def commit_period(
     state, the next update reads that table and the newest version instead of the whole history of
     results and ratings.
     """
+    version = stored_version(state)
     with job_scratch(state.spark) as scratch:
-        unseen = partial(unseen_tournaments, clean, state.entries)
-        unseen, version = in_parallel(state.spark, [unseen, partial(stored_version, state)])
-        if _is_repeat(unseen, run_date, version):
+
+        def keep_batch() -> DataFrame:
+            return scratch.keep(unseen_tournaments(clean, state.entries))
+
+        if _is_repeat(keep_batch, run_date, version):
             return False
 
         append, replace = dict(quarantine), {}
         if _follows_an_update(state):
-            batch, experience = scratch.keep(unseen), state.read("experience")
+            batch, experience = keep_batch(), state.read("experience")
             opening = state.ratings.where(F.col("version") == date_literal(version))
         else:
-            inputs = unseen, games_played(state.results), newest_ratings(state.ratings)
+            inputs = games_played(state.results), newest_ratings(state.ratings)
             keeping = (partial(scratch.keep, rows) for rows in inputs)
-            batch, experience, opening = in_parallel(state.spark, keeping)
+            batch, experience, opening = in_parallel(state.spark, [keep_batch, *keeping])
             append["ambiguous_ratings"] = ambiguous_ratings(roster(batch), state.ratings)
             if strict:
                 require_no_violations(append["ambiguous_ratings"])
@@ -130,11 +133,11 @@ def _follows_an_update(state: Tables, *others: str) -> bool:
     return "experience" in state and state.changed_in("experience") >= sources
 
 
-def _is_repeat(to_rate: DataFrame, run_date: date, version: date | None) -> bool:
+def _is_repeat(to_rate: Callable[[], DataFrame], run_date: date, version: date | None) -> bool:
     """Whether this run has been committed before. Raises if its date is taken by another."""
     if version is None or run_date > version:
         return False
-    if not to_rate.isEmpty():
+    if not to_rate().isEmpty():
         raise StaleRunDate(f"run date {run_date} is not after the newest version, {version}")
     return True
 
@@ -145,11 +148,12 @@ def run_pending(state: Tables, run_date: date, rule: RatingRule = FIXED_K_RULE)
     Returns False if the state was up to date already; raises `StaleRunDate` like `run_update`.
     """
     version = stored_version(state)
-    pending = records.pending_tournaments(state.entries, state.ledger)
-    if _is_repeat(pending, run_date, version):
+    find_pending = partial(records.pending_tournaments, state.entries, state.ledger)
+    if _is_repeat(find_pending, run_date, version):
         return False
     with job_scratch(state.spark) as scratch:
-        pending, stored = scratch.keep(pending), map(state.read_numbered, ("entries", "results"))
+        pending = scratch.keep(find_pending())
+        stored = map(state.read_numbered, ("entries", "results"))
         closing = rate_pending(pending, *stored, state.ratings, version, rule)
         state.commit(
             append={

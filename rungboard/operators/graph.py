@@ -10,7 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungboard.operators.joins import append_rows, lookup, with_group_totals
+from rungboard.operators.joins import append_rows, lookup
+from rungboard.operators.salting import salted_totals
 from rungboard.operators.sides import attach_players, unpivot_sides
 from rungboard.sources.scratch import Iterate, NotConverged, Scratch, materialize
 
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             onward = lookup(merge, roots.selectExpr("player AS root", "root AS last_root"), "root")
             roots = onward.selectExpr("player", "coalesce(last_root, root) AS root")
         roots = materialize(roots)
-    named = with_group_totals(roots, "root", component=F.min("player"), size=F.count("*"))
+    named = salted_totals(roots, "root", "player", component=F.min("player"), size=F.count("*"))
     return named.drop("root")
 
 

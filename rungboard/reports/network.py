@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.operators import graph
-from rungboard.operators.joins import with_group_totals
+from rungboard.operators.salting import salted_totals
 from rungboard.operators.sides import attach_players, contested, unpivot_sides
 from rungboard.reports.players import head_to_head, opponent_pairs
 from rungboard.sources.scratch import materialize
@@ -43,5 +43,5 @@ def play_communities(results: DataFrame) -> DataFrame:
         F.expr("sum(IF(label = opponent_label, weight, 0)) / sum(weight) AS inside_share"),
     )
     totals = {"community": F.min("player"), "community_size": F.count("*")}
-    named = with_group_totals(labels, "label", **totals)
+    named = salted_totals(labels, "label", "player", **totals)
     return named.drop("label").join(play, "player")

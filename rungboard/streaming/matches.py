@@ -10,6 +10,7 @@ from rungboard.ladder.cleaning import new_batch, rejected_matches
 from rungboard.ladder.history import newest_ratings
 from rungboard.ladder.rating import attach_ratings, games_played, total_games
 from rungboard.operators.joins import lookup
+from rungboard.operators.salting import salted_filter
 from rungboard.operators.sides import contested
 from rungboard.session import in_parallel
 from rungboard.sources.schemas import RESULT_COLUMNS
@@ -38,7 +39,7 @@ def _first_reports(
     unknown = new_batch(batch, known, eligibility).select("row_seq", "export_date", *RESULT_COLUMNS)
     unknown = scratch.keep(unknown)
     accepted = unknown.groupBy("tournament_id").agg(F.min("export_date").alias("export_date"))
-    return lookup(unknown, accepted, accepted.columns, "left_semi"), accepted
+    return salted_filter(unknown, accepted, accepted.columns, present=True), accepted
 
 
 def start_new_results(
