@@ -1,6 +1,6 @@
 """Arrow batches as NumPy arrays, in pieces of bounded size."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -130,6 +130,20 @@ def text_slices(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def piecewise(
+    compute: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int = PIECE_BYTES
+) -> pa.Array:
+    """`compute(texts)` for a function of each text alone, with the working memory of one piece."""
+    pieces = [texts[rows] for rows in text_slices(texts, limit)] or [texts]
+    return pa.concat_arrays(list(map(compute, pieces)))
+
+
+def indexed(lists: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The distinct values in some lists, and each list as positions among those."""
+    encoded, lengths = lists.flatten().dictionary_encode(), pc.list_value_length(lists).to_numpy()
+    return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets_of(lengths))
+
+
 def text_pieces(
     batches: Iterator[pa.RecordBatch], limit: int = PIECE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 import os
 import string
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -11,11 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from rungboard.llm.batches import Ragged, offsets_of, text_slices
+from rungboard.llm.batches import Ragged, indexed, offsets_of, piecewise, text_slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Larger pieces repeat more of their words; this size needs about 200 MB while it is encoded.
+# Larger pieces repeat more of their words; this size needs about 100 MB while it is encoded.
 ENCODE_BYTES = 1 << 24
 
 # Latin or Cyrillic letters after at most one space, which byte-level BPE does not split further.
@@ -53,17 +53,14 @@ class SubwordEncoder:
         """Exactly the ids that the tokenizer gives each whole text, without special tokens."""
         if not self._is_byte_level_bpe:
             return self._encode_each(texts.fill_null(""))
-        content = Ragged.of_bytes(texts)
-        cuts = _cuts_after_words(content, self._signs)
-        words = Ragged(content.values, cuts).to_bytes().view(pa.string()).dictionary_encode()
-        is_plain = np.asarray(pc.match_substring_regex(words.dictionary, PLAIN_WORD))
-        plain = self._encode_plain(words.dictionary.filter(is_plain))
-        others = self._encode_each(words.dictionary.filter(~is_plain))
+        words, codes = indexed(piecewise(partial(_cut_after_words, self._signs), texts))
+        is_plain = np.asarray(pc.match_substring_regex(words, PLAIN_WORD))
+        plain = self._encode_plain(words.filter(is_plain))
+        others = self._encode_each(words.filter(~is_plain))
         lengths = np.concatenate([plain.lengths, others.lengths])
         spellings = Ragged(np.concatenate([plain.values, others.values]), offsets_of(lengths))
         rows = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
-        codes = Ragged(rows[words.indices.to_numpy()], np.searchsorted(cuts, content.offsets))
-        return _spell_out(codes, spellings)
+        return _spell_out(codes, spellings.take(rows))
 
     def _encode_plain(self, words: pa.Array) -> Ragged:
         """Plain words need only the merges, so they go straight to the tokenizer's model.
@@ -131,11 +128,12 @@ def _spell_out(codes: Ragged, spellings: Ragged) -> Ragged:
     return Ragged(values, offsets_of(lengths))
 
 
-def _cuts_after_words(content: Ragged, signs: str) -> np.ndarray:
-    """Where byte-level BPE surely begins a new token.
+def _cut_after_words(signs: str, texts: pa.Array) -> pa.Array:
+    """Each text as a list of parts, cut where byte-level BPE surely begins a new token.
 
-    That is at each text, at a sign after a letter, and at white space after anything else.
+    That is at a sign after a letter, and at white space after anything else.
     """
+    content = Ragged.of_bytes(texts)
     data = content.values
 
     def among(characters: str) -> np.ndarray:
@@ -149,4 +147,6 @@ def _cuts_after_words(content: Ragged, signs: str) -> np.ndarray:
     is_cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
     is_cut[1:-1] |= among(signs)[1:] & among(string.ascii_letters)[:-1]
     is_cut[content.offsets] = True
-    return np.flatnonzero(is_cut)
+    cuts = np.flatnonzero(is_cut)
+    parts = Ragged(data, cuts).to_bytes().view(pa.string())
+    return pa.LargeListArray.from_arrays(cuts.searchsorted(content.offsets), parts)

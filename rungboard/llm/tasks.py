@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rungboard.llm.batches import PIECE_BYTES, text_slices
+from rungboard.llm.batches import PIECE_BYTES, piecewise
 from rungboard.sources import files
 from rungboard.sources.scratch import new_folder
 
@@ -41,8 +41,13 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], returns: pa.Schema
 ) -> DataFrame:
     """Stream each partition's Arrow batches through a function."""
+
+    def run(batches: Batches) -> Batches:
+        yield from transform(batches)
+        _release_memory()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(transform, from_arrow_schema(returns))
+    return rows.mapInArrow(run, from_arrow_schema(returns))
 
 
 def map_groups(
@@ -66,13 +71,19 @@ def per_text(
     """A column computed from pieces of a text column, in which null counts as empty."""
 
     def run(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, limit)])
+        computed = piecewise(compute, texts.fill_null(""), limit)
+        _release_memory()
+        return computed
 
     ship_package(SparkSession.active())
     return F.arrow_udf(run, returns)(text)
 
 
+def _release_memory() -> None:
+    """Spark keeps idle Python workers alive, and Arrow would let each hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Just `doc_id` as a long and `text`, with null as the empty text."""
     return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text")

@@ -9,7 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungboard.llm.batches import Ragged, offsets_of, text_pieces
+from rungboard.llm.batches import (
+    Ragged,
+    bounded_slices,
+    indexed,
+    offsets_of,
+    piecewise,
+    text_pieces,
+)
 from rungboard.llm.tasks import Batches, ids_and_texts, map_batches
 from rungboard.llm.words import plain_words
 from rungboard.sources.scratch import materialize
@@ -59,10 +66,8 @@ def unigram_scores(documents: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct tokens of some texts, and each text as positions in that list."""
-    words = plain_words(texts)
-    distinct = words.strings().dictionary_encode()
-    codes = Ragged(distinct.indices.to_numpy(), words.offsets).followed_by(len(distinct.dictionary))
-    return pa.concat_arrays([distinct.dictionary, pa.array([END])]), codes
+    words, codes = indexed(piecewise(lambda piece: plain_words(piece).strings(), texts))
+    return pa.concat_arrays([words, pa.array([END])]), codes.followed_by(len(words))
 
 
 def _counts(batches: Batches) -> Batches:
@@ -74,9 +79,15 @@ def _counts(batches: Batches) -> Batches:
 def _postings(batches: Batches) -> Batches:
     for piece in text_pieces(batches, GROUPED_BYTES):
         words, codes = _tokens(piece["text"])
-        pairs = codes.values.astype(np.int64) << 32 | codes.owners()
-        pairs, times = np.unique(pairs, return_counts=True)
-        offsets = pa.array(offsets_of(np.bincount(pairs >> 32)), pa.int32())
-        columns = piece["doc_id"].take(pairs & 0xFFFFFFFF), pa.array(times, pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, column) for column in columns]
-        yield from pa.table([words, *lists], _POSTINGS).to_batches(1 << 14)
+        pairs = codes.owners()
+        pairs += codes.values * np.int64(len(codes))
+        pairs.sort()
+        by_word = Ragged(pairs, offsets_of(np.bincount(codes.values)))
+        for some in bounded_slices(by_word.lengths, 1 << 17):
+            own = pairs[by_word.offsets[some.start] : by_word.offsets[some.stop]]
+            own, times = np.unique(own, return_counts=True)
+            word, row = np.divmod(own, len(codes))
+            offsets = pa.array(offsets_of(np.bincount(word - some.start)), pa.int32())
+            columns = piece["doc_id"].take(row), pa.array(times, pa.int32())
+            lists = (pa.ListArray.from_arrays(offsets, column) for column in columns)
+            yield pa.record_batch([words[some], *lists], _POSTINGS)

@@ -64,10 +64,11 @@ class Words:
         return cls(content.values, starts, edges[runs + 1], offsets)
 
     def strings(self) -> pa.Array:
-        """All words, in order."""
+        """Each text as a list of its words."""
         edges = np.concatenate([[0], np.column_stack([self.starts, self.ends]).ravel()])
         gaps_and_words = Ragged(self.data, edges).to_bytes()
-        return gaps_and_words.take(np.arange(1, len(gaps_and_words), 2)).view(pa.string())
+        words = gaps_and_words.take(np.arange(1, len(gaps_and_words), 2)).view(pa.string())
+        return pa.LargeListArray.from_arrays(self.offsets, words)
 
     def hashes(self) -> Ragged:
         """A 64-bit hash of each word, taken eight bytes at a time."""

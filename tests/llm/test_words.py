@@ -16,7 +16,7 @@ def test_words_and_their_hashes_match_a_regular_expression(texts):
     words = plain_words(pa.array(["skipped", *texts], pa.string())[1:])
     expected = [word for text in texts for word in words_of(text)]
     hashes = words.hashes()
-    assert words.strings().to_pylist() == expected
+    assert words.strings().to_pylist() == [words_of(text) for text in texts]
     assert hashes.lengths.tolist() == [len(words_of(text)) for text in texts]
     assert len(set(zip(expected, hashes.values))) == len(set(expected)) == len(set(hashes.values))
 
@@ -33,7 +33,7 @@ def test_shingle_sets_intersect_as_sets_of_words_do(texts):
 
 def test_bare_words_lose_case_and_all_punctuation():
     words = bare_words(pa.array(["«ÉTÉ», it’s A-1!"]))
-    assert words.strings().to_pylist() == ["été", "it", "s", "a", "1"]
+    assert words.strings().to_pylist() == [["été", "it", "s", "a", "1"]]
 
 
 def test_pieces_cover_all_rows_and_never_cut_a_text():
