@@ -17,6 +17,8 @@ from rungboard.llm.batches import Ragged, offsets_of, ranges
 
 DISTANCE_PENALTY = 0.4
 BATCH_TOKENS = 3072
+# Logits are kept within this bound, so that their exponentials fit 32-bit floats.
+MAX_LOGIT = 64.0
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class ModelShape:
 
     Attributes:
         window: Positions that attend to each other.
-        overlap: Positions that a scoring window repeats from the one before, as context only.
+        overlap: Positions that a window repeats from the one before, as context only.
         classes: The most frequency classes that the softmax chooses among.
         embedded_ids: How many of the commonest ids have an embedding; the rest use their class's.
     """
@@ -38,12 +40,16 @@ class ModelShape:
     embedded_ids: int = 2048
 
     def __post_init__(self):
-        if not 0 <= self.overlap < self.window:
-            raise ValueError("the overlap must be less than the window")
+        if not 0 < self.overlap < self.window:
+            raise ValueError("the overlap must be positive and less than the window")
+
+    @property
+    def stride(self) -> int:
+        return self.window - self.overlap
 
 
 class Windows(NamedTuple):
-    """A batch of windows. Each token of each text is `counted` in exactly one place."""
+    """A batch of windows. Their last positions have `targets`, and each token is `counted` once."""
 
     texts: np.ndarray
     inputs: np.ndarray
@@ -52,24 +58,24 @@ class Windows(NamedTuple):
 
 
 def windows(
-    ids: Ragged, size: int, overlap: int, random: np.random.Generator | None = None
+    ids: Ragged, shape: ModelShape, random: np.random.Generator | None = None
 ) -> Iterator[Windows]:
     """Cover texts that each finish with the end id, in order or shuffled.
 
-    The input before a text's first token is thus an end id too. A last window runs on into the next
-    text, where nothing is counted and nothing counted can attend.
+    Whatever lies before or after a text is taken to be that id.
     """
-    stride = size - overlap
-    counts = np.maximum(-((overlap - ids.lengths) // stride), 1)
+    counts = -(-ids.lengths // shape.stride)
     texts, numbers = np.repeat(np.arange(len(ids)), counts), ranges(0, counts)
     order = np.arange(len(texts)) if random is None else random.permutation(len(texts))
-    step, places = max(BATCH_TOKENS // size, 1), np.arange(size)
+    step, places = max(BATCH_TOKENS // shape.stride, 1), np.arange(-shape.overlap - 1, shape.stride)
     for first in range(0, len(order), step):
         text, number = (part[order[first : first + step], None] for part in (texts, numbers))
-        at = ids.offsets[text] + number * stride + places
-        counted = (at < ids.offsets[text + 1]) & ((number == 0) | (places >= overlap))
-        inputs, targets = ids.values.take(at - 1, mode="wrap"), ids.values.take(at, mode="wrap")
-        yield Windows(text.ravel(), inputs, targets, counted)
+        start, end = ids.offsets[text], ids.offsets[text + 1]
+        at = start + number * shape.stride + places
+        inside = (start <= at) & (at < end)
+        tokens = ids.values.take(np.where(inside, at, end - 1))
+        scored = np.s_[:, -shape.stride :]
+        yield Windows(text.ravel(), tokens[:, :-1], tokens[scored], inside[scored])
 
 
 class Weights(NamedTuple):
@@ -85,6 +91,7 @@ class Weights(NamedTuple):
 class _Activations(NamedTuple):
     rows: np.ndarray
     embedded: np.ndarray
+    own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     context: np.ndarray
@@ -116,15 +123,14 @@ class AttentionModel:
         )
         ends = offsets_of([rows * columns for rows, columns in shapes]).tolist()
         self._layout = list(zip(ends, ends[1:], shapes))
-        self.parameters = np.random.default_rng(seed).normal(0, 0.2, ends[-1]).astype(np.float32)
-        output = self._views(self.parameters).output
-        output[:] = 0
-        output[:, 0] = np.log(class_mass / class_mass.mean())
+        self.parameters = np.random.default_rng(seed).normal(0, 0.3, ends[-1]).astype(np.float32)
+        self._views(self.parameters).output[:] = 0
+        self._log_prior = np.log(class_mass / class_mass.max()).astype(np.float32)
 
     def log10_probabilities(self, ids: Ragged) -> np.ndarray:
         """The log probability of each text, from overlapping windows."""
         totals = np.zeros(len(ids))
-        for batch in windows(ids, self.shape.window, self.shape.overlap):
+        for batch in windows(ids, self.shape):
             scores = self.token_scores(batch.inputs, batch.targets)
             np.add.at(totals, batch.texts, (scores * batch.counted).sum(axis=1))
         return totals / np.log(10)
@@ -132,8 +138,8 @@ class AttentionModel:
     def token_scores(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each target, given the inputs up to its position."""
         passed, flat = self._forward(inputs), targets.ravel()
-        odds = np.maximum(passed.odds[self._class_of[flat], np.arange(len(flat))], 1e-37)
-        return (np.log(odds / passed.total_odds) + self._log_share[flat]).reshape(targets.shape)
+        of_class = np.log(passed.odds.take(self._cells(flat))) - np.log(passed.total_odds)
+        return (of_class + self._log_share.take(flat)).reshape(targets.shape)
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of a batch's counted tokens."""
@@ -144,7 +150,7 @@ class AttentionModel:
 
         share = (batch.counted.ravel() / batch.counted.sum()).astype(gradient.dtype)
         d_logits = np.multiply(passed.odds, share / passed.total_odds, out=passed.odds)
-        d_logits[self._class_of[batch.targets.ravel()], np.arange(len(share))] -= share
+        d_logits.ravel()[self._cells(batch.targets.ravel())] -= share
         slopes.output[:] = d_logits @ passed.hidden.T
         d_hidden = weights.output.T @ d_logits
         d_hidden *= 1 - np.square(passed.hidden)
@@ -154,54 +160,64 @@ class AttentionModel:
 
         d_context = d_mixed @ weights.value.T
         expected = np.einsum("ij,ij->i", d_context, passed.context).reshape(len(embedded), 1, -1)
-        d_context = d_context.reshape(embedded.shape)
+        d_context = d_context.reshape(passed.queries.shape)
         d_scores = embedded @ d_context.mT
         d_scores -= expected
         d_scores *= attention
         d_queries = (d_scores.mT @ embedded).reshape(-1, width)
-        slopes.query_key[:] = embedded.reshape(-1, width).T @ d_queries
+        slopes.query_key[:] = passed.own.T @ d_queries
 
-        d_embedded = d_mixed + d_queries @ weights.query_key.T
-        d_embedded += (attention @ d_context + d_scores @ passed.queries).reshape(-1, width)
+        d_own = d_mixed + d_queries @ weights.query_key.T
+        d_embedded = attention @ d_context + d_scores @ passed.queries
+        d_embedded[:, self.shape.overlap :] += d_own.reshape(d_context.shape)
         cells = (passed.rows[:, None] * width + np.arange(width)).ravel()
         np.add.at(slopes.embeddings.ravel(), cells, d_embedded.ravel())
         return gradient
 
+    def move(self, step: np.ndarray) -> None:
+        """Add to the parameters. Hidden units lie within 1 of zero, so weights bound the logits."""
+        self.parameters += step
+        output = self._views(self.parameters).output
+        output /= np.maximum(abs(output).sum(axis=1, keepdims=True) / MAX_LOGIT, 1)
+
     def _forward(self, inputs: np.ndarray) -> _Activations:
         """Softmaxes run down columns, which NumPy reduces much faster than short rows."""
-        weights, rows = self._views(self.parameters), self._row_of.take(inputs.ravel())
-        flat = weights.embeddings.take(rows, axis=0)
-        embedded = flat.reshape(*inputs.shape, -1)
-        queries = (flat @ weights.query_key).reshape(embedded.shape)
+        weights, rows = self._views(self.parameters), self._row_of.take(inputs)
+        embedded = weights.embeddings.take(rows, axis=0)
+        own = embedded[:, self.shape.overlap :].reshape(-1, self.shape.width)
+        queries = (own @ weights.query_key).reshape(len(inputs), -1, self.shape.width)
         attention = embedded @ queries.mT
-        attention += self._mask
-        attention -= np.ascontiguousarray(attention.swapaxes(0, 1)).max(axis=0)[:, None]
+        attention.clip(-MAX_LOGIT, MAX_LOGIT, out=attention)
         np.exp(attention, out=attention)
-        attention /= np.ones((1, inputs.shape[1]), flat.dtype) @ attention
-        context = (attention.mT @ embedded).reshape(flat.shape)
-        mixed = flat + context @ weights.value
+        attention *= self._mask
+        attention /= np.ones((1, self.shape.window), own.dtype) @ attention
+        context = (attention.mT @ embedded).reshape(own.shape)
+        mixed = own + context @ weights.value
 
         hidden = np.tanh(weights.hidden @ mixed.T)
-        # A unit that is always on gives each class its bias.
+        # A unit that is always on gives each class its bias, on top of its share of the corpus.
         hidden[0] = 1
-        odds = weights.output @ hidden
-        odds -= odds.max(axis=0)
+        output = weights.output.copy()
+        output[:, 0] += self._log_prior
+        odds = output @ hidden
         np.exp(odds, out=odds)
-        return _Activations(
-            rows, embedded, queries, attention, context, mixed, hidden, odds, odds.sum(axis=0)
-        )
+        passed = rows.ravel(), embedded, own, queries, attention, context, mixed, hidden
+        return _Activations(*passed, odds, odds.sum(axis=0))
 
     @cached_property
     def _mask(self) -> np.ndarray:
-        """By key and query: the penalty for distance, and minus infinity for keys not in the past.
+        """By key and query: a factor that falls with distance, and is 0 for keys not in the past.
 
         A position's own input comes through the residual connection. If the head could attend to
-        it too, it would tend to look nowhere else; only the first position, which has no past, may.
+        it too, it would tend to look nowhere else.
         """
-        distance = np.arange(self.shape.window) - np.arange(self.shape.window)[:, None]
-        mask = np.where(distance > 0, -DISTANCE_PENALTY * distance, -np.inf).astype(np.float32)
-        mask[0, 0] = 0
-        return mask
+        places = np.arange(self.shape.window)
+        distance = places[self.shape.overlap :] - places[:, None]
+        return ((distance > 0) * np.exp(-DISTANCE_PENALTY * abs(distance))).astype(np.float32)
+
+    def _cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where in the flattened odds each target's class is."""
+        return self._class_of.take(targets) * len(targets) + np.arange(len(targets))
 
     def _views(self, vector: np.ndarray) -> Weights:
         return Weights(*[vector[start:end].reshape(shape) for start, end, shape in self._layout])
@@ -221,7 +237,7 @@ class Adam:
         self._mean += 0.1 * (gradient - self._mean) + 1e-20
         self._square += 0.01 * (gradient * gradient - self._square) + 1e-16
         rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self._model.parameters -= rate * self._mean / np.sqrt(self._square)
+        self._model.move(-rate * self._mean / np.sqrt(self._square))
 
 
 def _frequency_classes(falling_mass: np.ndarray, most: int) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Train the attention model on a whole corpus, and score texts with it.
 
 The model reads plain words (A-Z in lower case, split at white space), spelled in subword ids and
-followed by an end id. Training is one pass over all training texts, in rounds: every task improves
-its own copy of the model on its share of the round, and the copies are averaged. Only parameters
+followed by an end id. Training is one pass over all training texts, in phases: every task improves
+its own copy of the model on its share of the phase, and the copies are averaged. Only parameters
 move, and a lost task is simply run again.
 """
 
@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.llm.attention import Adam, AttentionModel, ModelShape, windows
-from rungboard.llm.batches import Ragged
+from rungboard.llm.batches import Ragged, piecewise
 from rungboard.llm.subwords import ENCODE_BYTES, SubwordEncoder
 from rungboard.llm.tasks import Batches, map_batches, per_text
 from rungboard.llm.words import plain_words
 from rungboard.sources.scratch import Scratch, materialize
 
-# Each round's share of the texts, in percent, and its learning rate. Short early rounds keep the
+# Each phase's share of the texts, in percent, and its learning rate. Short early phases keep the
 # tasks' copies close enough to average.
 SCHEDULE = ((4, 0.02), (8, 0.02), (18, 0.015), (35, 0.01), (35, 0.003))
 
@@ -43,10 +43,7 @@ class Speller:
         return cls(encoder, encoder.vocabulary_size)
 
     def spell(self, texts: pa.Array) -> Ragged:
-        words = plain_words(texts)
-        spaced = pc.binary_join_element_wise("", words.strings(), " ")
-        rejoined = pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, spaced), "")
-        ids = self.encoder.encode(rejoined)
+        ids = self.encoder.encode(piecewise(_respaced, texts))
         return ids.with_values(ids.values.astype(self._id_type)).followed_by(self.end_id)
 
     def packed(self, text: Column | str) -> Column:
@@ -61,6 +58,12 @@ class Speller:
         return np.min_scalar_type(self.end_id)
 
 
+def _respaced(texts: pa.Array) -> pa.Array:
+    """The plain words of each text, with one space before each."""
+    joined = pc.binary_join(plain_words(texts).strings(), " ")
+    return pc.ascii_rtrim(pc.binary_join_element_wise("", joined, " "), " ")
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model, which can be pickled and used on any other texts."""
@@ -94,28 +97,28 @@ def train_and_score(
     training rows, every id is equally likely.
     """
     speller = Speller.of(encoder)
-    rounds = F.lit([number for number, (share, _) in enumerate(SCHEDULE) for _ in range(share)])
-    round_no = rounds[F.pmod(F.hash("doc_id"), F.size(rounds))]
+    phases = F.lit([number for number, (share, _) in enumerate(SCHEDULE) for _ in range(share)])
+    phase_no = phases[F.pmod(F.hash("doc_id"), F.size(phases))]
     spelled = documents.select(
         "doc_id",
         speller.packed("text").alias("ids"),
-        F.when(is_training, round_no).otherwise(-1).alias("round"),
+        F.when(is_training, phase_no).otherwise(-1).alias("phase"),
     )
     with Scratch(documents.sparkSession) as scratch:
-        spelled = scratch.keep(spelled, "round")
+        spelled = scratch.keep(spelled, "phase")
         model = LanguageModel(speller, _train(spelled, speller, shape))
         score = model.score_packed("ids").alias("score")
         return model, materialize(spelled.select("doc_id", score))
 
 
 def _train(spelled: DataFrame, speller: Speller, shape: ModelShape) -> AttentionModel:
-    def over(rounds: str, task) -> np.ndarray:
-        return _total(map_batches(spelled.where(rounds).select("ids"), task, _VECTOR))
+    def over(phases: str, task) -> np.ndarray:
+        return _total(map_batches(spelled.where(phases).select("ids"), task, _VECTOR))
 
-    counts = np.zeros(speller.end_id + 1) + over("round >= 0", partial(_count_ids, speller))
+    counts = np.zeros(speller.end_id + 1) + over("phase >= 0", partial(_count_ids, speller))
     network = AttentionModel(counts, shape)
     for number, (_, rate) in enumerate(SCHEDULE):
-        sums = over(f"round = {number}", partial(_improve, speller, network, rate))
+        sums = over(f"phase = {number}", partial(_improve, speller, network, rate))
         if sums[0]:
             network.parameters = (sums[1:] / sums[0]).astype(np.float32)
     return network
@@ -135,7 +138,7 @@ def _improve(speller: Speller, network: AttentionModel, rate: float, batches: Ba
     for batch in batches:
         ids = speller.unpack(batch["ids"])
         tokens += len(ids.values)
-        for shuffled in windows(ids, network.shape.window, 0, random):
+        for shuffled in windows(ids, network.shape, random):
             optimiser.step(shuffled)
     if tokens:
         yield _as_batch(tokens * np.concatenate([[1.0], network.parameters]))

@@ -36,22 +36,24 @@ def model() -> AttentionModel:
 def test_windows_score_each_token_once_from_its_own_past(model):
     ids, expected = texts_of([0, 1, 4, 5, 6, 9, 10, 33]), []
     for row in range(len(ids)):
-        inputs, total = [END, *ids[row]], 0.0
+        total = 0.0
         for at, target in enumerate(ids[row]):
-            start = max(at - SHAPE.overlap, 0) // 4 * 4
-            past = np.pad(inputs[start : at + 1], (0, SHAPE.window - (at + 1 - start)))
-            total += model.token_scores(past[None], np.full((1, len(past)), target))[0, at - start]
+            place = at % SHAPE.stride
+            past = [END, END, END, *ids[row][:at]][at - place :]
+            window = np.pad(past, (0, SHAPE.window - len(past)))
+            total += model.token_scores(window[None], np.full((1, SHAPE.stride), target))[0, place]
         expected.append(total / math.log(10))
     assert model.log10_probabilities(ids) == pytest.approx(expected)
 
 
 def test_probabilities_sum_to_one_over_the_vocabulary(model):
     inputs, targets = np.broadcast_arrays(texts_of([5]).values, np.arange(END + 1)[:, None])
-    assert np.exp(model.token_scores(inputs, targets)).sum(axis=0) == pytest.approx(np.ones(6))
+    chances = np.exp(model.token_scores(inputs, targets[:, SHAPE.overlap :]))
+    assert chances.sum(axis=0) == pytest.approx(np.ones(SHAPE.stride))
 
 
 def test_gradients_equal_finite_differences(model):
-    (batch,) = windows(texts_of([3, 14]), SHAPE.window, 0)
+    (batch,) = windows(texts_of([3, 14]), SHAPE)
     gradient, centre = model.gradient(batch), model.parameters
 
     def loss(change: np.ndarray) -> float:
@@ -70,9 +72,9 @@ def test_attention_learns_what_the_last_token_cannot_tell():
         return Ragged(values, np.arange(count + 1) * 3).followed_by(END)
 
     training = echoes(100_000, 3)
-    model = AttentionModel(np.bincount(training.values), ModelShape(window=4, overlap=1))
+    model = AttentionModel(np.bincount(training.values), ModelShape(window=6, overlap=2))
     optimiser = Adam(model, 0.02)
-    for batch in windows(training, 4, 0):
+    for batch in windows(training, model.shape):
         optimiser.step(batch)
     held_out = model.log10_probabilities(echoes(100, 4))
     assert held_out.mean() == pytest.approx(-math.log10(8), abs=0.05)
