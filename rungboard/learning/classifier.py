@@ -2,18 +2,18 @@
 
 Rows with exactly equal features and label are counted into weighted cells first, which changes no
 result. Every level of a category gets a coefficient, and fill values and levels are learned from
-the cells that a model is fitted on.
+the cells that a model is fitted on. The coefficients become SQL, so scoring builds no vectors.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +36,7 @@ class Model:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `probabilities`, an array with one for each class."""
-        scored = self.pipeline.transform(rows)
-        if "_chances" in scored.columns:
-            scored = scored.withColumn("probabilities", vector_to_array("_chances"))
-        return scored.select(*rows.columns, "probabilities")
+        return self.pipeline.transform(rows).select(*rows.columns, "probabilities")
 
 
 @dataclass(frozen=True)
@@ -93,33 +90,55 @@ class Classifier:
         numbers = {f"_{x}": f"coalesce({x}, {mean or 0}D)" for x, mean in zip(self.numbers, means)}
         # Spark ML refuses an empty level, so each gets a prefix.
         levels = {f"_{name}": f"coalesce('=' || {name}, 'null')" for name in self.categories}
-        places, flags = ([f"{name}_{step}" for name in levels] for step in ("place", "flags"))
-        stages = [_selecting("*", *(f"{sql} AS {x}" for x, sql in (numbers | levels).items()))]
-        if levels:
-            indexer = StringIndexer(inputCols=list(levels), outputCols=places, handleInvalid="keep")
-            stages += [indexer, OneHotEncoder(inputCols=places, outputCols=flags)]
-        stages.append(VectorAssembler(inputCols=[*numbers, *flags], outputCol="_features"))
-        stages.append(
-            LogisticRegression(
-                featuresCol="_features",
-                labelCol="_label",
-                weightCol="weight",
-                probabilityCol="_chances",
-                rawPredictionCol="",
-                predictionCol="",
-                family="multinomial",
-                regParam=_PRIOR_PRECISION / weight,
-                standardization=False,
-                tol=1e-5,
-            )
-        )
-        classes = F.lit(list(self.classes))
+        classes, places = F.lit(list(self.classes)), [f"{name}_place" for name in levels]
         prior = cells.sparkSession.range(1, numPartitions=1).select(
             F.explode(classes).alias(self.label), F.lit(_PRIOR_WEIGHT).alias("weight")
         )
-        label = F.array_position(classes, F.col(self.label)) - 1
-        examples = append_rows(cells, prior).withColumn("_label", label)
-        return Pipeline(stages=stages).fit(examples).stages
+        stages = [_selecting("*", *(f"{sql} AS {x}" for x, sql in (numbers | levels).items()))]
+        examples, sizes = stages[0].transform(append_rows(cells, prior)), []
+        if levels:
+            indexer = StringIndexer(inputCols=list(levels), outputCols=places, handleInvalid="keep")
+            stages.append(indexer.setStringOrderType("alphabetAsc").fit(examples))
+            examples, sizes = stages[1].transform(examples), list(map(len, stages[1].labelsArray))
+        examples = examples.withColumn("_label", F.array_position(classes, F.col(self.label)) - 1)
+        fitted = _fit_sparse(examples, list(numbers), places, _PRIOR_PRECISION / weight)
+        return [*stages, _scoring(fitted, list(numbers), dict(zip(places, sizes)))]
+
+
+def _fit_sparse(
+    examples: DataFrame, numbers: list[str], places: list[str], ridge: float
+) -> LogisticRegressionModel:
+    flags = [f"{place}_flags" for place in places]
+    if places:
+        encoder = OneHotEncoder(inputCols=places, outputCols=flags)
+        examples = encoder.fit(examples).transform(examples)
+    regression = LogisticRegression(
+        featuresCol="_features",
+        labelCol="_label",
+        weightCol="weight",
+        family="multinomial",
+        regParam=ridge,
+        standardization=False,
+        tol=1e-5,
+    )
+    assembler = VectorAssembler(inputCols=[*numbers, *flags], outputCol="_features")
+    return regression.fit(assembler.transform(examples))
+
+
+def _scoring(
+    fitted: LogisticRegressionModel, numbers: list[str], levels: Mapping[str, int]
+) -> SQLTransformer:
+    """Adds `probabilities` from filled numbers and places of levels; an unseen level is last."""
+    odds = []
+    for intercept, row in zip(fitted.interceptVector, fitted.coefficientMatrix.toArray()):
+        coefficients = (f"{value}D" for value in row)
+        terms = [f"{intercept}D", *(f"{next(coefficients)} * {number}" for number in numbers)]
+        for place, size in levels.items():
+            terms.append(f"array({', '.join(islice(coefficients, size))}, 0D)[int({place})]")
+        odds.append(f"exp({' + '.join(terms)}) AS _odds_{len(odds)}")
+    each = [f"_odds_{index}" for index in range(len(odds))]
+    shares = ", ".join(f"{own} / ({' + '.join(each)})" for own in each)
+    return _selecting("*", *odds, f"array({shares}) AS probabilities")
 
 
 def _selecting(*columns: str) -> SQLTransformer:

@@ -10,6 +10,7 @@ from rungboard.learning.classifier import Classifier, load_model
 from rungboard.learning.outcomes import PROBABILITY_COLUMNS, name_probabilities
 from rungboard.plans import factions, learning
 from rungboard.plans.inputs import rated_league_play
+from rungboard.sources.scratch import Iterate
 from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
 from tests.support import assert_same_rows, duck, frame
@@ -47,6 +48,14 @@ def test_each_of_many_categories_gets_a_coefficient(spark):
     assert len(scored) == 300 and all(row.probabilities[row.won] > 0.8 for row in scored)
 
 
+def test_models_work_in_a_session_that_has_run_an_iteration(spark):
+    rows = spark.range(99).selectExpr("*", "id > 49 AS won")
+    Iterate(spark, rows="count(*)").advance(rows)
+    classifier = Classifier("won", (False, True), {"x": "double(id)"})
+    scored = classifier.fit(classifier.cells(rows)).transform(rows)
+    assert scored.where("id = 98").first().probabilities[1] > 0.9
+
+
 def test_a_held_out_row_is_scored_without_its_own_label(spark):
     rows = frame(spark, "fold int, won boolean", [(0, True), (1, False)] * 50)
     classifier = Classifier("won", (False, True), {})
