@@ -15,7 +15,7 @@ from rungboard.operators.joins import lookup
 from rungboard.sources.scratch import materialize
 
 # Passes end once none of the starts tightens by this share any more.
-TOLERANCE = 1e-5
+TOLERANCE = 1e-3
 
 # For each start, its centres; for each centre, its share of every faction.
 Centres = list[list[list[float]]]
