@@ -17,15 +17,15 @@ from rungboard.config import (
     Eligibility,
     RatingRule,
 )
-from rungboard.jobs import backfill, ingest, publish, training, update
+from rungboard.jobs import backfill, ingest, maintenance, publish, training, update
 from rungboard.plans import named_queries
 from rungboard.session import build_session
-from rungboard.sources.csv_tables import CsvTables
+from rungboard.sources.csv_tables import CsvBoards, CsvTables
 from rungboard.sources.exports import SPANISH_HEADERS
 from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
 from rungboard.streaming.inbox import Inbox
-from rungboard.streaming.ladder import start_csv_rating_updates, start_rating_updates
+from rungboard.streaming.ladder import start_rating_updates, start_upload_updates
 
 Args = argparse.Namespace
 
@@ -52,7 +52,7 @@ _ARGUMENTS = {
     "checkpoint": {"help": "folder for the stream's checkpoint"},
     "out": {"help": "folder to write to"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see `list`"},
-    "--run-date": {**_DAY, "required": True, "help": "date of the new version"},
+    "--run-date": {**_DAY, "required": True, "help": "date of the run's version"},
     "--version": _DAY,
     "--as-of": {**_DAY, "help": "day to count idle time up to; default the version's"},
     "--max-idle-days": {"type": int, "default": MAX_IDLE_DAYS},
@@ -91,7 +91,7 @@ def _header_names(args: Args) -> dict[str, str]:
 
 
 def _board_store(args: Args) -> type[TableStore]:
-    return CsvTables if args.csv_boards else TableStore
+    return CsvBoards if args.csv_boards else TableStore
 
 
 def _export(spark: SparkSession, args: Args) -> DataFrame:
@@ -157,14 +157,31 @@ def _run(spark: SparkSession, args: Args) -> None:
 def _stream(spark: SparkSession, args: Args) -> None:
     """Rate each Parquet export that arrives in a folder as a period of its own."""
     inbox, state = Inbox(args.inbox, poll_interval=args.poll), Tables(spark, args.state)
-    start_rating_updates(inbox, state, args.checkpoint, *_update_settings(args)).awaitTermination()
+    settings = *_update_settings(args), args.strict
+    start_rating_updates(inbox, state, args.checkpoint, *settings).awaitTermination()
 
 
 def _stream_csv(spark: SparkSession, args: Args) -> None:
-    """Rate each dated CSV upload that arrives in a folder as a period of its own."""
+    """Rate each dated CSV upload that arrives in a folder, and publish both boards after it."""
     inbox, state = Inbox(args.inbox, poll_interval=args.poll), Tables(spark, args.state)
-    settings = *_update_settings(args), _header_names(args)
-    start_csv_rating_updates(inbox, state, args.checkpoint, *settings).awaitTermination()
+    boards = _board_store(args)(spark, args.boards)
+    settings = *_update_settings(args), args.strict, _header_names(args)
+    start_upload_updates(inbox, state, boards, args.checkpoint, *settings).awaitTermination()
+
+
+def _undo(spark: SparkSession, args: Args) -> None:
+    """Take back the newest update."""
+    maintenance.run_undo(Tables(spark, args.state), args.run_date).show()
+
+
+def _repair(spark: SparkSession, args: Args) -> None:
+    """Drop repeated keys, add missing entries and players, and close gaps in the history."""
+    maintenance.run_repair(Tables(spark, args.state)).groupBy("table_name", "action").count().show()
+
+
+def _merge_accounts(spark: SparkSession, args: Args) -> None:
+    """Reunite the players whose id lost its leading zeros, and rebuild the ratings."""
+    maintenance.run_merge_accounts(Tables(spark, args.state)).where("accounts > 1").show()
 
 
 def _copy_state(spark: SparkSession, args: Args) -> None:
@@ -202,6 +219,7 @@ def _query(spark: SparkSession, args: Args) -> None:
 
 _UPLOADS = *_HEADERS, *_RULE, *_ELIGIBILITY
 _BOARDS = "state", "boards", "--csv-boards"
+_STREAMING = "checkpoint", "--poll", "--strict"
 
 _COMMANDS = {
     "run": (_run, "csv", *_BOARDS, "--run-date", "--strict", *_UPLOADS),
@@ -210,8 +228,11 @@ _COMMANDS = {
     "seed": (_seed, "state", "--version", "--initial"),
     "backfill": (_backfill, "export", "state", "--by-experience", *_RULE, *_ELIGIBILITY),
     "update": (_update, "export", "state", "--run-date", "--strict", *_RULE, *_ELIGIBILITY),
-    "stream": (_stream, "inbox", "state", "checkpoint", "--poll", *_RULE, *_ELIGIBILITY),
-    "stream-csv": (_stream_csv, "inbox", "state", "checkpoint", "--poll", *_UPLOADS),
+    "stream": (_stream, "inbox", "state", *_STREAMING, *_RULE, *_ELIGIBILITY),
+    "stream-csv": (_stream_csv, "inbox", *_BOARDS, *_STREAMING, *_UPLOADS),
+    "undo": (_undo, "state", "--run-date"),
+    "repair": (_repair, "state"),
+    "merge-accounts": (_merge_accounts, "state"),
     "pending": (_pending, "state", "--run-date", "--initial", "--scale", "--k-factor"),
     "upsert": (_upsert, "export", "state", *_ELIGIBILITY),
     "rerate": (_rerate, "export", "state", "--by-experience", *_RULE, *_ELIGIBILITY),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungboard.config import MAX_IDLE_DAYS, RATED_PLAY, UPDATE_RULE, Eligibility, RatingRule
+from rungboard.functions.dates import date_literal
 from rungboard.jobs.ingest import run_ingest
 from rungboard.jobs.update import commit_period, stored_version
 from rungboard.ladder.cleaning import clean_matches, undated_matches
@@ -47,17 +48,19 @@ def publish_boards(
     as_of: date | None = None,
     max_idle_days: int = MAX_IDLE_DAYS,
     tie_decimals: int | None = None,
+    archive: bool = False,
 ) -> None:
     """Replace the tables 'full' and 'active', or one of them, together and in rank order.
 
     Args:
         state: The ladder.
-        out: Where the boards are published; `CsvTables` gives files that people can open.
+        out: Where the boards are published; `CsvBoards` gives files that people can open.
         boards: Which boards to replace.
         version: The version to rank; by default the newest.
         as_of: The day up to which idle time is counted; by default that of the version.
         max_idle_days: The longest pause that leaves a player active.
         tie_decimals: If given, ratings are compared at this many decimals.
+        archive: Also append the boards, with their version and name, to `board_archive`.
     """
     version = version or stored_version(state)
     snapshot = snapshot_at(state.ratings, version)
@@ -74,7 +77,12 @@ def publish_boards(
         raise ValueError(f"unknown boards {sorted(unknown)}")
     with job_scratch(state.spark):
         staged = in_parallel(state.spark, (partial(stage, board) for board in boards))
-    out.commit(replace=dict(zip(boards, staged)))
+    named = (out.scan(rows).select(F.lit(b).alias("board"), "*") for b, rows in zip(boards, staged))
+    append = {}
+    if archive:
+        stamp = date_literal(version).alias("version")
+        append["board_archive"] = append_rows(*named).select(stamp, "*")
+    out.commit(dict(zip(boards, staged)), append, notes={"version": str(version or "")})
 
 
 def run_update_and_publish(
@@ -91,7 +99,7 @@ def run_update_and_publish(
 ) -> None:
     """The regular run: read uploaded files, update the ladder and publish both boards.
 
-    `strict` is that of `run_update`. With `CsvTables` as `board_store`, the boards are CSV files.
+    `strict` is that of `run_update`. With `CsvBoards` as `board_store`, the boards are CSV files.
     """
     state, out = Tables(spark, state_folder), board_store(spark, board_folder)
     with job_scratch(spark) as scratch:

@@ -16,7 +16,12 @@ from rungboard.functions.dates import date_literal
 from rungboard.ladder import records
 from rungboard.ladder.cleaning import clean_matches, undated_matches, unseen_tournaments
 from rungboard.ladder.corrections import correction_actions, last_reports
-from rungboard.ladder.history import ambiguous_ratings, newest_ratings, newest_version
+from rungboard.ladder.history import (
+    ambiguous_ratings,
+    newest_ratings,
+    newest_version,
+    unmatched_players,
+)
 from rungboard.ladder.rating import (
     PeriodRater,
     as_version,
@@ -26,11 +31,11 @@ from rungboard.ladder.rating import (
     side_games,
     total_games,
 )
-from rungboard.operators.joins import absent_from, require_no_violations
+from rungboard.operators.joins import CardinalityError, absent_from
 from rungboard.operators.sides import roster
 from rungboard.session import in_parallel
 from rungboard.sources.scratch import job_scratch
-from rungboard.sources.store import Changes
+from rungboard.sources.store import Changes, TableStore
 from rungboard.sources.tables import Tables
 
 
@@ -57,7 +62,7 @@ def run_update(
         run_date: The date of the new version.
         rule: The rating constants.
         eligibility: Which rows count.
-        strict: Stop, before writing, if any batch player has several newest ratings.
+        strict: Stop, before writing, if a rated player has several names or newest ratings.
 
     Returns:
         False if the state was up to date already, and nothing was written.
@@ -103,8 +108,8 @@ def commit_period(
             keeping = (partial(scratch.keep, rows) for rows in inputs)
             batch, experience, opening = in_parallel(state.spark, [keep_batch, *keeping])
             append["ambiguous_ratings"] = ambiguous_ratings(roster(batch), state.ratings)
-            if strict:
-                require_no_violations(append["ambiguous_ratings"])
+        if strict:
+            _require_none(unmatched_players(batch, state.ratings))
         if _follows_an_update(state, "players"):
             append["players"] = records.newcomers(batch, state.players)
         else:
@@ -120,6 +125,17 @@ def commit_period(
     return True
 
 
+def _require_none(offenders: DataFrame) -> None:
+    """Raise `CardinalityError` if there are offenders, after saving the whole list."""
+    if examples := [row.player for row in offenders.take(3)]:
+        report = TableStore(offenders.sparkSession)
+        count = report.publish("offenders", offenders).count()
+        raise CardinalityError(
+            f"{count} players, such as {examples}, do not match the ratings one to one; "
+            f"all are listed in the table 'offenders' of {report.root}"
+        )
+
+
 def stored_version(state: Tables) -> date | None:
     """The newest version of a state, without a scan if an update wrote it."""
     if _follows_an_update(state) and state.notes["updated_on"]:

@@ -10,7 +10,7 @@ from rungboard.operators.asof import Timeline
 from rungboard.operators.calendar import last_date
 from rungboard.operators.dedupe import first_per_key
 from rungboard.operators.joins import lookup, present_in
-from rungboard.operators.sides import exclude_byes
+from rungboard.operators.sides import exclude_byes, unpivot_sides
 
 
 def newest_version(ratings: DataFrame) -> date | None:
@@ -86,3 +86,12 @@ def ambiguous_ratings(players: DataFrame, ratings: DataFrame) -> DataFrame:
     """Those of the given players who have several rows in their newest version."""
     newest = first_per_key(version_copies(ratings), "player", "version DESC")
     return present_in(newest.where("copies > 1"), players, "player")
+
+
+def unmatched_players(batch: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rated players of a batch who have several names in it, or several newest ratings."""
+    spellings = unpivot_sides(batch).select("player", "name").distinct()
+    names = spellings.groupBy("player").agg(F.count("*").alias("names"))
+    newest = first_per_key(version_copies(ratings), "player", "version DESC")
+    newest = newest.toDF("player", "newest_version", "newest_rows")
+    return lookup(names, newest, "player", "inner").where("names > 1 OR newest_rows > 1")

@@ -14,8 +14,10 @@ from rungboard.jobs.ingest import ingest_lines
 from rungboard.jobs.sweep import sweep_rules
 from rungboard.ladder import rating, records
 from rungboard.ladder.cleaning import clean_matches, new_batch
-from rungboard.ladder.history import newest_version, next_run_date
+from rungboard.ladder.history import newest_version, next_run_date, unmatched_players
 from rungboard.operators.joins import append_rows
+from rungboard.sources.csv_tables import CsvBoards
+from rungboard.sources.exports import split_export_lines, typed_matches
 from rungboard.sources.scratch import job_scratch
 from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
@@ -172,3 +174,18 @@ def update_and_publish_leaderboards(
         publish.update_and_publish(upload, state, boards, run_date)
     named = (boards.read(name).select(F.lit(name).alias("board"), "*") for name in publish.BOARDS)
     return append_rows(*named)
+
+
+def export_leaderboards_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish both boards as CSV files for spreadsheets, and list what a reader finds in them."""
+    boards = CsvBoards(spark, out)
+    publish.publish_boards(Tables(spark, folder), boards)
+    found = zip(publish.BOARDS, map(boards.read_in_order, publish.BOARDS))
+    return append_rows(*(rows.select(F.lit(name).alias("board"), "*") for name, rows in found))
+
+
+def guard_regular_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The players of an upload who would stop a strict run: several names or newest ratings."""
+    tables = Tables(spark, folder)
+    export = typed_matches(split_export_lines(tables.export_lines))
+    return unmatched_players(new_batch(export, tables.entries), tables.ratings)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rungboard.jobs import maintenance
 from rungboard.jobs.publish import describe_state, export_csv, publish_state
 from rungboard.ladder.cleaning import clean_matches
+from rungboard.ladder.history import newest_version
 from rungboard.operators.joins import append_rows, require_no_violations
 from rungboard.reports import audits
 from rungboard.sources.csv_tables import CsvTables
@@ -59,3 +61,19 @@ def join_cardinality_violations(
 def duplicate_player_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Registered ids that share a name, and may split one person's rating."""
     return audits.duplicate_accounts(Tables(spark, folder).players)
+
+
+def undo_last_update(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Take back the newest update, so that a corrected export can be rated in its place."""
+    tables = Tables(spark, folder)
+    return maintenance.run_undo(tables.branch(out), newest_version(tables.ratings))
+
+
+def repair_state_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Mend repeated keys, missing entries and players, and gaps in the history; list changes."""
+    return maintenance.run_repair(Tables(spark, folder).branch(out))
+
+
+def merge_player_accounts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Reunite the players whose id lost its leading zeros, and rebuild the ratings."""
+    return maintenance.run_merge_accounts(Tables(spark, folder).branch(out))

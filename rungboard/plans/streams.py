@@ -12,7 +12,10 @@ from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
 from rungboard.streaming import live_tables, matches
 from rungboard.streaming.inbox import Inbox
-from rungboard.streaming.ladder import start_rating_updates
+from rungboard.streaming.ladder import start_rating_updates, start_upload_updates
+
+_BOARD_ARCHIVE = """version date, board string, rank int, name string, player string, team string,
+    rating double"""
 
 
 def _inbox(folder: str, table: str = "raw_matches") -> Inbox:
@@ -79,3 +82,15 @@ def stream_activity_spells(spark: SparkSession, folder: str, out: str | None = N
     store = TableStore(spark, out)
     live_tables.start_activity_spells(_inbox(folder, "entries"), store).awaitTermination()
     return live_tables.ACTIVITY_SPELLS.read(store)
+
+
+def stream_uploads_to_leaderboards(
+    spark: SparkSession, folder: str, out: str | None = None
+) -> DataFrame:
+    """Run the ladder unattended from uploads, and return both boards as each export left them."""
+    state, inbox = Tables(spark, folder).branch(out), _inbox(folder, "export_lines")
+    boards, checkpoint = TableStore(spark, f"{state.root}/boards"), f"{state.root}/_stream"
+    start_upload_updates(inbox, state, boards, checkpoint, as_parquet=True).awaitTermination()
+    if "board_archive" not in boards:
+        return spark.read.schema(_BOARD_ARCHIVE).parquet()
+    return boards.read("board_archive")

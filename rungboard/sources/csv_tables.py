@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rungboard.functions.csv_fields import NULL_TOKEN
-from rungboard.sources.file_order import with_file_blocks, with_row_seq
+from rungboard.sources.file_order import FILE_BLOCK, with_file_blocks, with_row_seq
 from rungboard.sources.schemas import SCHEMAS
 from rungboard.sources.store import TableStore, Written
 
@@ -57,6 +57,23 @@ class CsvTables(TableStore):
         return escaped.write.format("csv").options(**_DIALECT, lineSep="\n")
 
 
+class CsvBoards(TableStore):
+    """Leaderboards as CSV files for spreadsheets: null is an empty field, and text is untouched."""
+
+    def read_in_order(self, name: str) -> DataFrame:
+        """What a reader finds in a board's files, with each row's `position` from 1."""
+        rows = with_row_seq(self.scan(self.written(name), *FILE_BLOCK)).fillna("", "team")
+        return rows.selectExpr("row_seq + 1 AS position", "* EXCEPT (row_seq)")
+
+    def _reader(self) -> DataFrameReader:
+        return _strict_reader(self.spark).option("nullValue", "")
+
+    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
+        rating = F.when(F.isnotnull("rating"), F.format_string("%.1f", "rating"))
+        writer = rows.withColumn("rating", rating).write.format("csv").options(**_DIALECT)
+        return writer.options(nullValue="", emptyValue="", lineSep="\n")
+
+
 def _replaced_in_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})

@@ -6,7 +6,7 @@ be read is never guessed at: it gets a reason and goes to a quarantine.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungboard.functions.csv_fields import field_text, int_value, split_fields, text_value
@@ -80,6 +80,16 @@ def split_export_lines(
     )
 
 
+def uploaded_files(lines: DataFrame) -> DataFrame:
+    """Each `file_name`, with the `export_date` of its header and any `reason` to refuse it."""
+    headers = first_per_key(lines, "file_name").withColumn("names", split_fields(F.col("line")))
+    return headers.select("file_name", "export_date", _header_fault().alias("reason"))
+
+
+def _header_fault() -> Column:
+    return F.when(F.col("line") == "", "empty_header").when(F.isnull("names"), "broken_header")
+
+
 def _file_layouts(lines: DataFrame, header_names: Mapping[str, str] | None) -> DataFrame:
     """Per file, its header's number of fields, and where among them each match column is."""
     headers = first_per_key(lines.select("file_name", "row_seq", "line"), "file_name")
@@ -89,11 +99,10 @@ def _file_layouts(lines: DataFrame, header_names: Mapping[str, str] | None) -> D
         names = F.transform(names, lambda name: F.coalesce(F.try_element_at(renames, name), name))
     wanted = F.lit(list(MATCH_FIELDS))
     places = F.transform(wanted, lambda name: F.array_position("names", name) - 1)
-    fault = F.when(F.col("line") == "", "empty_header").when(F.isnull("names"), "broken_header")
     return headers.withColumn("names", names).select(
         "file_name",
         F.col("row_seq").alias("header_seq"),
-        fault.alias("header_fault"),
+        _header_fault().alias("header_fault"),
         F.array_size("names").alias("width"),
         places.cast("array<int>").alias("places"),
     )

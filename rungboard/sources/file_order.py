@@ -7,10 +7,12 @@ from rungboard.operators.joins import lookup
 from rungboard.operators.ranking import with_total_before
 from rungboard.sources.scratch import materialize
 
+FILE_BLOCK = "_metadata.file_path AS _file", "_metadata.file_block_start AS _block"
+
 
 def with_file_blocks(scan: DataFrame) -> DataFrame:
     """Note for each row of a file scan, or of a file stream, the block that it was read from."""
-    return scan.selectExpr("*", "_metadata.file_path _file", "_metadata.file_block_start _block")
+    return scan.selectExpr("*", *FILE_BLOCK)
 
 
 def with_row_seq(scan: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ therefore the ladder's own tables, and each export is one run of the batch updat
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,95 +15,131 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rungboard.config import RATED_PLAY, UPDATE_RULE, Eligibility, RatingRule
 from rungboard.functions.dates import date_literal
+from rungboard.jobs.publish import TIE_DECIMALS, publish_boards
 from rungboard.jobs.update import commit_period, stored_version
 from rungboard.ladder.cleaning import clean_matches, undated_matches
 from rungboard.ladder.rating import PeriodRater
-from rungboard.operators.joins import append_rows
-from rungboard.sources.exports import broken_lines, split_export_lines, typed_matches
+from rungboard.operators.joins import append_rows, lookup
+from rungboard.sources.exports import (
+    broken_lines,
+    split_export_lines,
+    typed_matches,
+    uploaded_files,
+)
 from rungboard.sources.file_order import with_row_seq
 from rungboard.sources.scratch import job_scratch
+from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
 from rungboard.streaming.inbox import Inbox
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _ExportRater:
+    """Commits the exports of a batch in date order, and calls `after_export` for each one rated."""
+
+    state: Tables
+    rater: PeriodRater
+    eligibility: Eligibility
+    strict: bool
+    after_export: Callable[[], None] = lambda: None
+
+    def rate(self, number: int, exports: DataFrame, **reports: DataFrame) -> None:
+        """`reports` are further tables with an `export_date`, committed with the same exports."""
+        state = self.state
+        stream_id = state.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch_id = f"{stream_id}/{number}"
+        resumed = state.notes.get("stream_batch") == batch_id
+        done_through = state.notes["stream_export"] if resumed else ""
+        clean = clean_matches(exports, self.eligibility)
+        undated = undated_matches(exports, self.eligibility)
+        days = append_rows(exports, *reports.values()).select("export_date").distinct()
+        for (day,) in sorted(days.collect()):
+            if day.isoformat() <= done_through:
+                continue
+            of_day = F.col("export_date") == date_literal(day)
+            notes = {"stream_batch": batch_id, "stream_export": day.isoformat()}
+            own = {name: rows.where(of_day) for name, rows in reports.items()}
+            version = stored_version(state)
+            if version and day <= version:
+                log.warning("refused the export of %s: %s is stored already", day, version)
+                state.commit(append=_refusal(exports.where(of_day), own, version), notes=notes)
+            else:
+                own["undated_matches"] = undated.where(of_day)
+                commit_period(clean.where(of_day), state, day, self.rater, own, notes, self.strict)
+                self.after_export()
+
+
 def start_rating_updates(
     inbox: Inbox,
     state: Tables,
     checkpoint_folder: str,
     rule: RatingRule = UPDATE_RULE,
     eligibility: Eligibility = RATED_PLAY,
+    strict: bool = False,
 ) -> StreamingQuery:
     """Rate each arriving export as one period, with its `export_date` as the version.
 
     An export that is not dated after the newest version changes nothing, and is listed in
     `refused_exports`. Every commit notes how far the stream has come, so a batch that stopped
-    half-way goes on with its next export.
+    half-way goes on with its next export. With `strict`, an export that fails the check of
+    `run_update` stops the stream; mend its files in place and start again.
     """
-    rate = partial(_rate_exports, state, PeriodRater(rule), eligibility)
+    rater = _ExportRater(state, PeriodRater(rule), eligibility, strict)
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with job_scratch(state.spark) as scratch:
-            rate(number, scratch.keep(batch, "export_date"), {})
+            rater.rate(number, scratch.keep(batch, "export_date"))
 
     return inbox.start(inbox.read(state.spark, "raw_matches"), on_batch, checkpoint_folder)
 
 
-def start_csv_rating_updates(
+def start_upload_updates(
     inbox: Inbox,
     state: Tables,
+    boards: TableStore,
     checkpoint_folder: str,
     rule: RatingRule = UPDATE_RULE,
     eligibility: Eligibility = RATED_PLAY,
+    strict: bool = False,
     header_names: Mapping[str, str] | None = None,
+    as_parquet: bool = False,
 ) -> StreamingQuery:
-    """`start_rating_updates` for uploaded CSV files, each with its export's date in its name.
+    """`start_rating_updates` for dated CSV files, publishing both boards after each export.
 
-    An export's unreadable lines are committed with it, as `broken_lines`.
+    Every file is listed in `uploads`, with a `reason` if it was refused or unreadable, and
+    unreadable lines go to `broken_lines`. With `as_parquet`, the inbox holds `export_lines`.
     """
-    rate = partial(_rate_exports, state, PeriodRater(rule), eligibility)
+
+    def publish() -> None:
+        rated = state.notes.get("updated_on")
+        if "stream_batch" in state.notes and rated and rated > boards.notes.get("version", ""):
+            publish_boards(state, boards, tie_decimals=TIE_DECIMALS, archive=True)
+
+    rater = _ExportRater(state, PeriodRater(rule), eligibility, strict, publish)
 
     def on_batch(batch: DataFrame, number: int) -> None:
+        # A stop may have come between rating an export and publishing it.
+        publish()
         with job_scratch(state.spark) as scratch:
-            split = split_export_lines(with_row_seq(batch), header_names)
+            lines = batch if as_parquet else with_row_seq(batch)
+            uploads = scratch.keep(uploaded_files(lines))
+            lines = lookup(lines.drop("export_date"), uploads.drop("reason"), "file_name")
+            split = split_export_lines(lines, header_names)
             exports = scratch.keep(typed_matches(split), "export_date")
-            rate(number, exports, {"broken_lines": scratch.keep(broken_lines(split))})
+            broken = scratch.keep(broken_lines(split))
+            rater.rate(number, exports, uploads=uploads, broken_lines=broken)
 
-    return inbox.start(inbox.read_lines(state.spark), on_batch, checkpoint_folder)
+    spark = state.spark
+    arriving = inbox.read(spark, "export_lines") if as_parquet else inbox.read_lines(spark)
+    return inbox.start(arriving, on_batch, checkpoint_folder)
 
 
-def _rate_exports(
-    state: Tables,
-    rater: PeriodRater,
-    eligibility: Eligibility,
-    number: int,
-    exports: DataFrame,
-    unread: Mapping[str, DataFrame],
-) -> None:
-    """Commit a batch's exports in date order, each with its part of the `unread` tables."""
-    stream_id = state.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    batch_id = f"{stream_id}/{number}"
-    resumed = state.notes.get("stream_batch") == batch_id
-    done_through = state.notes["stream_export"] if resumed else ""
-    clean = clean_matches(exports, eligibility)
-    unrated = {**unread, "undated_matches": undated_matches(exports, eligibility)}
-    days = append_rows(exports, *unread.values()).select("export_date").distinct()
-    for (day,) in sorted(days.collect()):
-        if day.isoformat() <= done_through:
-            continue
-        of_day = F.col("export_date") == date_literal(day)
-        notes = {"stream_batch": batch_id, "stream_export": day.isoformat()}
-        version = stored_version(state)
-        if version and day <= version:
-            _refuse(exports.where(of_day), state, version, notes)
-        else:
-            quarantine = {name: rows.where(of_day) for name, rows in unrated.items()}
-            commit_period(clean.where(of_day), state, day, rater, quarantine, notes)
-
-
-def _refuse(export: DataFrame, state: Tables, version: date, notes: dict) -> None:
-    log.warning("refused the export of %s: %s is stored already", notes["stream_export"], version)
+def _refusal(export: DataFrame, reports: dict[str, DataFrame], version: date) -> dict:
+    """The rows that record a refused export."""
     sized = export.groupBy("export_date").agg(F.count("*").alias("raw_rows"))
-    refusal = sized.withColumn("newest_version", date_literal(version))
-    state.commit(append={"refused_exports": refusal}, notes=notes)
+    tables = {"refused_exports": sized.withColumn("newest_version", date_literal(version))}
+    if "uploads" in reports:
+        tables["uploads"] = reports["uploads"].fillna("stale_date", "reason")
+    return tables

@@ -6,7 +6,7 @@ from rungboard.cli import main
 from rungboard.ladder.history import snapshot_at
 from rungboard.operators.joins import CardinalityError
 from rungboard.plans import named_queries
-from rungboard.sources.csv_tables import CsvTables
+from rungboard.sources.csv_tables import CsvBoards, CsvTables
 from rungboard.sources.exports import SPANISH_HEADERS
 from rungboard.sources.schemas import STATE_TABLES
 from rungboard.sources.store import TableStore
@@ -51,14 +51,17 @@ def test_a_stream_of_csv_uploads_equals_the_same_regular_runs(spark, tmp_path, r
     for on, matches in ("2024-09-01", SUMMER), ("2024-11-19", SEASON):
         for folder in tmp_path / "inbox", tmp_path / on:
             upload(folder, matches, f"export_{on.replace('-', '')}.csv", broken=(["too", "short"],))
-        run("stream-csv @inbox @streamed @checkpoint --spanish-headers")
+        run("stream-csv @inbox @streamed @live @checkpoint --spanish-headers")
         run(f"run @{on} @batched @boards --run-date {on} --spanish-headers --csv-boards")
 
     streamed, batched = Tables(spark, tmp_path / "streamed"), Tables(spark, tmp_path / "batched")
     assert streamed.read("broken_lines").count() == 2 and streamed.results.count() == 10
     for name in *STATE_TABLES, "broken_lines":
         assert_same_rows(streamed.read(name).drop("row_seq"), batched.read(name).drop("row_seq"))
-    (board,) = CsvTables(spark, tmp_path / "boards").read("full").inputFiles()
+    live, published = TableStore(spark, tmp_path / "live"), CsvBoards(spark, tmp_path / "boards")
+    assert_same_rows(published.read("full").fillna(""), live.read("full"))
+    assert live.read("board_archive").where("board = 'full'").count() == 5 + 6
+    (board,) = published.read("full").inputFiles()
     with open(board.removeprefix("file:"), encoding="utf-8") as file:
         assert [row["rank"] for row in csv.DictReader(file)] == list("123456")
 
