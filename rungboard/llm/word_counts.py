@@ -1,33 +1,38 @@
 """An add-one word unigram model: the yardstick for other language models.
 
-The vocabulary grows with the corpus, so it stays a table. Tasks group each batch by word before
-anything is shuffled; the commonest word then has one row per batch, like thousands of others.
+The vocabulary grows with the corpus, so it stays a table. The commonest words, whose number is
+bounded, are sent to the tasks and scored where the texts are read. The others are grouped by word
+within each batch and joined with the table, so no hot word is ever a join key.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungboard.llm.batches import (
-    Ragged,
-    bounded_slices,
-    indexed,
-    offsets_of,
-    piecewise,
-    text_pieces,
-)
+from rungboard.llm.batches import Ragged, indexed, offsets_of, piecewise, text_pieces
 from rungboard.llm.tasks import Batches, ids_and_texts, map_batches
 from rungboard.llm.words import plain_words
 from rungboard.sources.scratch import materialize
 
 GROUPED_BYTES = 1 << 24
+MAX_COMMON_BYTES = 32
 # The token that ends every text. No word is empty.
 END = ""
 
 _COUNT = pa.schema({"word": pa.string(), "count": pa.int64()})
+# A row is a rare word with the documents that have it, or one document's totals over common words.
 _POSTINGS = pa.schema(
-    {"word": pa.string(), "rows": pa.list_(pa.int64()), "times": pa.list_(pa.int32())}
+    {
+        "word": pa.string(),
+        "doc_ids": pa.list_(pa.int64()),
+        "n_tokens": pa.int64(),
+        "n_common": pa.int64(),
+        "common_logs": pa.float64(),
+    }
 )
 
 
@@ -37,30 +42,35 @@ def count_words(documents: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def unigram_scores(documents: DataFrame, counts: DataFrame) -> DataFrame:
+def unigram_scores(documents: DataFrame, counts: DataFrame, max_common: int = 1 << 20) -> DataFrame:
     """Return `doc_id`, `n_tokens`, `n_known`, `train_tokens` and `base_score`, once per id.
 
     Tokens are the plain words and one `END`, which is all that a null or empty text has. The score
     sums `log10((count + 1) / (train_tokens + distinct tokens + 1))` over them, with `counts` from
     `count_words`. Rows that share an id, null included, are averaged, so repeats score as one.
+
+    Args:
+        max_common: A word is common if it is over one in this many tokens, so fewer can be.
     """
     counts = materialize(counts)
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    postings = map_batches(ids_and_texts(documents), _postings, _POSTINGS)
-    scored = postings.join(counts, "word", "left").selectExpr(
-        "rows",
-        "times",
-        f"word = '{END}' AS is_end",
-        "count IS NOT NULL AS is_known",
-        f"log10((coalesce(count, 0) + 1) / {total + distinct + 1}D) AS score",
+    is_common = f"count > {total // max_common} AND octet_length(word) <= {MAX_COMMON_BYTES}"
+    score_common = partial(_postings, counts.where(is_common).toArrow())
+    postings = map_batches(ids_and_texts(documents), score_common, _POSTINGS)
+    terms = postings.join(counts, "word", "left").selectExpr(
+        "n_tokens",
+        "coalesce(n_common, int(count IS NOT NULL)) AS known",
+        "coalesce(common_logs, log10(count + 1), 0) AS logs",
+        "explode(doc_ids) AS doc_id",
     )
-    tokens = scored.selectExpr("* EXCEPT (rows, times)", "inline(arrays_zip(rows, times))")
-    copies = "count_if(is_end)"
-    return tokens.groupBy(F.col("rows").alias("doc_id")).agg(
-        F.expr(f"sum(times) DIV {copies} AS n_tokens"),
-        F.expr(f"sum(IF(is_known, times, 0)) DIV {copies} AS n_known"),
+    return terms.groupBy("doc_id").agg(
+        F.expr("sum(n_tokens) DIV count(n_tokens) AS n_tokens"),
+        F.expr("sum(known) DIV count(n_tokens) AS n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.expr(f"sum(times * score) / {copies} AS base_score"),
+        F.expr(
+            f"""(sum(logs) - sum(n_tokens) * log10({total + distinct + 1})) / count(n_tokens)
+                AS base_score"""
+        ),
     )
 
 
@@ -76,18 +86,20 @@ def _counts(batches: Batches) -> Batches:
         yield pa.record_batch([words, np.bincount(codes.values)], _COUNT)
 
 
-def _postings(batches: Batches) -> Batches:
+def _postings(common: pa.Table, batches: Batches) -> Batches:
     for piece in text_pieces(batches, GROUPED_BYTES):
         words, codes = _tokens(piece["text"])
-        pairs = codes.owners()
-        pairs += codes.values * np.int64(len(codes))
-        pairs.sort()
-        by_word = Ragged(pairs, offsets_of(np.bincount(codes.values)))
-        for some in bounded_slices(by_word.lengths, 1 << 17):
-            own = pairs[by_word.offsets[some.start] : by_word.offsets[some.stop]]
-            own, times = np.unique(own, return_counts=True)
-            word, row = np.divmod(own, len(codes))
-            offsets = pa.array(offsets_of(np.bincount(word - some.start)), pa.int32())
-            columns = piece["doc_id"].take(row), pa.array(times, pa.int32())
-            lists = (pa.ListArray.from_arrays(offsets, column) for column in columns)
-            yield pa.record_batch([words[some], *lists], _POSTINGS)
+        seen = common["count"].take(pc.index_in(words, common["word"])).fill_null(0).to_numpy()
+        rare = codes.where((seen == 0)[codes.values])
+        logs = codes.with_values(np.log10(seen + 1)[codes.values]).sums()
+        rows = np.arange(len(codes) + 1, dtype=np.int32)
+        # These keys spread the totals evenly, and match nothing because no word has a space.
+        keys, ids = [f" {row}" for row in rows[1:]], pa.ListArray.from_arrays(rows, piece["doc_id"])
+        totals = codes.lengths, codes.lengths - rare.lengths, logs
+        yield pa.record_batch([keys, ids, *totals], _POSTINGS)
+
+        order, times = np.argsort(rare.values), np.bincount(rare.values)
+        listed, holders = np.flatnonzero(times), piece["doc_id"].take(rare.owners()[order])
+        ids = pa.ListArray.from_arrays(pa.array(offsets_of(times[listed]), pa.int32()), holders)
+        postings = pa.table([words.take(listed), ids, *[pa.nulls(len(listed))] * 3], _POSTINGS)
+        yield from postings.to_batches(1 << 15)

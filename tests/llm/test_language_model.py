@@ -14,6 +14,7 @@ from rungboard.llm.batches import Ragged, offsets_of
 from rungboard.llm.language_model import train_and_score
 from rungboard.llm.sql import statement
 from rungboard.llm.subwords import SubwordEncoder
+from rungboard.llm.word_counts import count_words, unigram_scores
 from tests.llm.corpus import ODD_TEXTS, arrow_table, prose, remainder, table, write_folder
 from tests.support import assert_same_rows, tuples
 
@@ -113,6 +114,11 @@ def test_the_query_matches_its_sql_on_odd_rows(spark, tmp_path):
     expected = connection.sql(statement("word_unigram_scores")).fetchall()
     assert_same_rows([row[:-1] for row in found.values()], expected)
 
+    documents = table(spark, rows)
+    counts = count_words(documents.where(queries.id_remainder(7) != 2))
+    mostly_joined = unigram_scores(documents, counts, max_common=50)
+    assert_same_rows(mostly_joined, [(row[0], *row[2:]) for row in expected])
+
 
 def test_without_training_rows_every_id_is_equally_likely(spark, tmp_path):
     _, scores = train_and_score(table(spark, [(1, None)]), F.lit(False), SubwordEncoder())
