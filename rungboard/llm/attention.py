@@ -19,6 +19,8 @@ DISTANCE_PENALTY = 0.4
 BATCH_TOKENS = 3072
 # Logits are kept within this bound, so that their exponentials fit 32-bit floats.
 MAX_LOGIT = 64.0
+# A tighter bound keeps products of attention weights out of the slow subnormal range.
+MAX_ATTENTION_LOGIT = 16.0
 
 
 @dataclass(frozen=True)
@@ -187,7 +189,7 @@ class AttentionModel:
         own = embedded[:, self.shape.overlap :].reshape(-1, self.shape.width)
         queries = (own @ weights.query_key).reshape(len(inputs), -1, self.shape.width)
         attention = embedded @ queries.mT
-        attention.clip(-MAX_LOGIT, MAX_LOGIT, out=attention)
+        attention.clip(-MAX_ATTENTION_LOGIT, MAX_ATTENTION_LOGIT, out=attention)
         np.exp(attention, out=attention)
         attention *= self._mask
         attention /= np.ones((1, self.shape.window), own.dtype) @ attention

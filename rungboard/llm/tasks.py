@@ -6,6 +6,7 @@ from importlib import resources
 from weakref import WeakSet
 from zipfile import ZipFile
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ def map_batches(
     """Stream each partition's Arrow batches through a function."""
 
     def run(batches: Batches) -> Batches:
+        _keep_working_memory()
         yield from transform(batches)
         _release_memory()
 
@@ -71,6 +73,7 @@ def per_text(
     """A column computed from pieces of a text column, in which null counts as empty."""
 
     def run(texts: pa.Array) -> pa.Array:
+        _keep_working_memory()
         computed = piecewise(compute, texts.fill_null(""), limit)
         _release_memory()
         return computed
@@ -79,6 +82,14 @@ def per_text(
     return F.arrow_udf(run, returns)(text)
 
 
+def _keep_working_memory() -> None:
+    """Once glibc has seen a block this large freed, it reuses smaller ones.
+
+    Otherwise it returns the working arrays of every step to the system, and faults them in again.
+    """
+    np.empty(16 << 20, np.uint8)
+
+
 def _release_memory() -> None:
     """Spark keeps idle Python workers alive, and Arrow would let each hold on to its peak."""
     pa.default_memory_pool().release_unused()
