@@ -94,7 +94,8 @@ class Mixture:
     def _allot(self, documents: DataFrame) -> DataFrame:
         key = F.xxhash64(F.lit(self.seed), "doc_id", "text")
         # Structs with null fields are equal, so one shuffle serves both the join and the window.
-        cell = F.struct("source", F.shiftright(key, 64 - self.range_bits).alias("range"))
+        cell = F.struct("source", F.shiftright(key, 64 - self.range_bits))
+        cell = cell.cast("struct<source: string, range: long>")
         rows = documents.select(
             F.struct("*").alias("document"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
