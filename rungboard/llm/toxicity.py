@@ -200,7 +200,8 @@ class _Swapper:
         sizes = np.array([len(group) for group in groups], np.int64)
         self.swaps = range(1, sizes.max(initial=0))
         self._terms = [layer.values for layer in terms]
-        self._firsts, self._sizes = np.repeat(offsets_of(sizes)[:-1], sizes), np.repeat(sizes, sizes)
+        self._firsts = np.repeat(offsets_of(sizes)[:-1], sizes)
+        self._sizes = np.repeat(sizes, sizes)
 
     def mentioning(self, layers: list[Ragged]) -> np.ndarray:
         """The texts that have an identity term."""
