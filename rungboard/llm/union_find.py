@@ -1,11 +1,14 @@
 """Connected groups of ids, by union-find within tasks and passes between them.
 
-Ids are dealt into lanes. In each pass a task gets all links of its lanes' ids, unites them, and
-replaces them by a flat tree: each id points to a leader in its own lane, and the leaders point to
+Ids are dealt into lanes. In each pass a task gets the links of its lanes' ids, unites them, and
+replaces each set by a flat tree: an id points to a leader in its own lane, and the leaders point to
 the root. A giant group therefore stays spread over all lanes (Kim, Han and Park, 2022). Roots are
 chosen by hash, so that a chain shrinks by a constant factor per pass whatever the order of its ids.
 
-Every link also carries the least id known in its group. Once the links that meet at any id agree on
+A link goes on to the lane of its child. Only a leader's own task sends it to the root as well, so a
+root hears from each lane once, however large its group.
+
+Every link also carries the least id known in its tree. Once the trees that meet at any id agree on
 that, it is the least id of the whole group.
 """
 
@@ -30,8 +33,9 @@ _TREE = pa.schema(
         "changed": pa.bool_(),
     }
 )
-_BOTH_WAYS = """inline(array(
-    struct(lane, id, parent AS other), struct(parent_lane AS lane, parent AS id, id AS other)))"""
+_ROUTES = """inline(array_compact(array(
+    IF(at_home OR id != parent, struct(lane, id, parent AS other), NULL),
+    IF(at_home AND lane != parent_lane, struct(parent_lane lane, parent id, id other), NULL))))"""
 
 
 def connected_groups(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -44,17 +48,17 @@ def connected_groups(links: DataFrame, scratch: Scratch) -> DataFrame:
     flatten = partial(_flatten, int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def by_batch(batches: Batches) -> Batches:
-        return map(flatten, batches)
+        return (flatten(batch, dealt=False) for batch in batches)
 
     def by_task(batches: Batches) -> Batches:
         if held := list(batches):
-            yield flatten(pa.concat_batches(held))
+            yield flatten(pa.concat_batches(held), dealt=True)
 
     links = links.toDF("id", "other").where("id != other")
     trees = map_batches(links.selectExpr("*", "least(id, other) AS least"), by_batch, _TREE)
     passes = scratch.iterate(changed="count_if(changed)")
     while True:
-        links = trees.where("id != parent").selectExpr(_BOTH_WAYS, "least").repartition("lane")
+        links = trees.selectExpr(_ROUTES, "least").repartition("lane")
         trees, counts = passes.advance(map_batches(links, by_task, _TREE))
         if not counts["changed"]:
             return trees.where("at_home").selectExpr("id AS doc_id", "least AS component_id")
@@ -72,7 +76,8 @@ def roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return parent
 
 
-def _flatten(lane_count: int, links: pa.RecordBatch) -> pa.RecordBatch:
+def _flatten(lane_count: int, links: pa.RecordBatch, dealt: bool) -> pa.RecordBatch:
+    """One row for each id in some links. Before links are `dealt`, only roots count as at home."""
     ends, claims = np.concatenate([links["id"], links["other"]]), links["least"].to_numpy()
     hashes, firsts, numbers = np.unique(mix(ends.view(np.uint64)), True, True)
     ids, lanes = ends[firsts], (hashes % np.uint64(lane_count)).view(np.int64)
@@ -85,8 +90,8 @@ def _flatten(lane_count: int, links: pa.RecordBatch) -> pa.RecordBatch:
     least = ids.copy()
     np.minimum.at(least, root[near], claims)
     least = least[root]
-    at_home, changed = np.zeros((2, len(ids)), bool)
-    at_home[near] = True
+    at_home = np.isin(lanes, lanes[near]) if dealt else root == np.arange(len(ids))
+    changed = np.zeros(len(ids), bool)
     changed[near[claims != least[near]]] = True
     columns = [ids, lanes, ids[parent], lanes[parent], least, at_home, changed]
     return pa.record_batch(columns, _TREE)
