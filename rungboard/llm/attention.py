@@ -6,6 +6,7 @@ its class comes from corpus counts. That is a proper distribution over the whole
 cost that allows training on, and scoring, every token of a corpus.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,6 +18,8 @@ from rungboard.llm.batches import Ragged, offsets_of, ranges
 
 DISTANCE_PENALTY = 0.4
 BATCH_TOKENS = 3072
+# Products over so few tokens stay in the cache, and run about twice as fast.
+BLOCK_TOKENS = 384
 # Logits are kept within this bound, so that their exponentials fit 32-bit floats.
 MAX_LOGIT = 64.0
 # A tighter bound keeps products of attention weights out of the slow subnormal range.
@@ -44,6 +47,8 @@ class ModelShape:
     def __post_init__(self):
         if not 0 < self.overlap < self.window:
             raise ValueError("the overlap must be positive and less than the window")
+        if self.width % 2:
+            raise ValueError("the width must be even")
 
     @property
     def stride(self) -> int:
@@ -140,8 +145,8 @@ class AttentionModel:
     def token_scores(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each target, given the inputs up to its position."""
         passed, flat = self._forward(inputs), targets.ravel()
-        of_class = np.log(passed.odds.take(self._cells(flat))) - np.log(passed.total_odds)
-        return (of_class + self._log_share.take(flat)).reshape(targets.shape)
+        of_class = np.log(passed.odds.take(self._cells(flat, passed))) - np.log(passed.total_odds)
+        return (of_class.ravel() + self._log_share.take(flat)).reshape(targets.shape)
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of a batch's counted tokens."""
@@ -150,20 +155,21 @@ class AttentionModel:
         passed, width = self._forward(batch.inputs), self.shape.width
         embedded, attention = passed.embedded, passed.attention
 
-        share = (batch.counted.ravel() / batch.counted.sum()).astype(gradient.dtype)
-        d_logits = np.multiply(passed.odds, share / passed.total_odds, out=passed.odds)
-        d_logits.ravel()[self._cells(batch.targets.ravel())] -= share
-        slopes.output[:] = d_logits @ passed.hidden.T
+        share = (batch.counted / batch.counted.sum()).astype(gradient.dtype)
+        share = share.reshape(passed.total_odds.shape)
+        d_logits = np.multiply(passed.odds, (share / passed.total_odds)[:, None], out=passed.odds)
+        d_logits.ravel()[self._cells(batch.targets, passed)] -= share
+        slopes.output[:] = (d_logits @ passed.hidden.mT).sum(axis=0)
         d_hidden = weights.output.T @ d_logits
         d_hidden *= 1 - np.square(passed.hidden)
-        slopes.hidden[:] = d_hidden @ passed.mixed
-        d_mixed = d_hidden.T @ weights.hidden
+        slopes.hidden[:] = (d_hidden @ passed.mixed).sum(axis=0)
+        d_mixed = (d_hidden.mT @ weights.hidden).reshape(-1, width)
         slopes.value[:] = passed.context.T @ d_mixed
 
         d_context = d_mixed @ weights.value.T
         expected = np.einsum("ij,ij->i", d_context, passed.context).reshape(len(embedded), 1, -1)
         d_context = d_context.reshape(passed.queries.shape)
-        d_scores = embedded @ d_context.mT
+        d_scores = embedded @ np.ascontiguousarray(d_context.mT)
         d_scores -= expected
         d_scores *= attention
         d_queries = (d_scores.mT @ embedded).reshape(-1, width)
@@ -172,8 +178,11 @@ class AttentionModel:
         d_own = d_mixed + d_queries @ weights.query_key.T
         d_embedded = attention @ d_context + d_scores @ passed.queries
         d_embedded[:, self.shape.overlap :] += d_own.reshape(d_context.shape)
-        cells = (passed.rows[:, None] * width + np.arange(width)).ravel()
-        np.add.at(slopes.embeddings.ravel(), cells, d_embedded.ravel())
+        # Seen as complex numbers, two columns are scattered at the price of one.
+        pairs = np.result_type(gradient, np.complex64)
+        columns = slopes.embeddings.view(pairs).T, d_embedded.reshape(-1, width).view(pairs).T
+        for totals, terms in zip(*columns):
+            np.add.at(totals, passed.rows, terms)
         return gradient
 
     def move(self, step: np.ndarray) -> None:
@@ -188,7 +197,7 @@ class AttentionModel:
         embedded = weights.embeddings.take(rows, axis=0)
         own = embedded[:, self.shape.overlap :].reshape(-1, self.shape.width)
         queries = (own @ weights.query_key).reshape(len(inputs), -1, self.shape.width)
-        attention = embedded @ queries.mT
+        attention = embedded @ np.ascontiguousarray(queries.mT)
         attention.clip(-MAX_ATTENTION_LOGIT, MAX_ATTENTION_LOGIT, out=attention)
         np.exp(attention, out=attention)
         attention *= self._mask
@@ -196,15 +205,16 @@ class AttentionModel:
         context = (attention.mT @ embedded).reshape(own.shape)
         mixed = own + context @ weights.value
 
-        hidden = np.tanh(weights.hidden @ mixed.T)
+        mixed = mixed.reshape(-1, math.gcd(len(mixed), BLOCK_TOKENS), self.shape.width)
+        hidden = np.tanh(weights.hidden @ mixed.mT)
         # A unit that is always on gives each class its bias, on top of its share of the corpus.
-        hidden[0] = 1
+        hidden[:, 0] = 1
         output = weights.output.copy()
         output[:, 0] += self._log_prior
-        odds = output @ hidden
-        np.exp(odds, out=odds)
+        odds = output / math.log(2) @ hidden
+        np.exp2(odds, out=odds)
         passed = rows.ravel(), embedded, own, queries, attention, context, mixed, hidden
-        return _Activations(*passed, odds, odds.sum(axis=0))
+        return _Activations(*passed, odds, np.ones(len(output), odds.dtype) @ odds)
 
     @cached_property
     def _mask(self) -> np.ndarray:
@@ -217,9 +227,11 @@ class AttentionModel:
         distance = places[self.shape.overlap :] - places[:, None]
         return ((distance > 0) * np.exp(-DISTANCE_PENALTY * abs(distance))).astype(np.float32)
 
-    def _cells(self, targets: np.ndarray) -> np.ndarray:
+    def _cells(self, targets: np.ndarray, passed: _Activations) -> np.ndarray:
         """Where in the flattened odds each target's class is."""
-        return self._class_of.take(targets) * len(targets) + np.arange(len(targets))
+        blocks, classes, tokens = passed.odds.shape
+        rows = self._class_of.take(targets).reshape(blocks, tokens)
+        return (rows + classes * np.arange(blocks)[:, None]) * tokens + np.arange(tokens)
 
     def _views(self, vector: np.ndarray) -> Weights:
         return Weights(*[vector[start:end].reshape(shape) for start, end, shape in self._layout])

@@ -19,7 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, arrow_table, prose, remainder, table, wr
 from tests.support import assert_same_rows, tuples
 
 END = 11
-SHAPE = ModelShape(window=6, overlap=2, width=5, hidden=7, classes=5, embedded_ids=8)
+SHAPE = ModelShape(window=6, overlap=2, width=6, hidden=7, classes=5, embedded_ids=8)
 
 
 def texts_of(lengths: list[int], seed: int = 1) -> Ragged:
