@@ -9,17 +9,17 @@ cost that allows training on, and scoring, every token of a corpus.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from rungboard.llm.batches import Ragged, offsets_of, ranges
 
 DISTANCE_PENALTY = 0.4
 BATCH_TOKENS = 3072
-# Products over so few tokens stay in the cache, and run about twice as fast.
-BLOCK_TOKENS = 384
+# Products over so few windows stay in the cache, and run about twice as fast.
+BLOCK_WINDOWS = 32
 # Logits are kept within this bound, so that their exponentials fit 32-bit floats.
 MAX_LOGIT = 64.0
 # A tighter bound keeps products of attention weights out of the slow subnormal range.
@@ -71,18 +71,20 @@ def windows(
 
     Whatever lies before or after a text is taken to be that id.
     """
-    counts = -(-ids.lengths // shape.stride)
-    texts, numbers = np.repeat(np.arange(len(ids)), counts), ranges(0, counts)
+    if not len(ids):
+        return
+    counts, lead = -(-ids.lengths // shape.stride), shape.overlap + 1
+    texts, done = np.repeat(np.arange(len(ids)), counts), shape.stride * ranges(0, counts)
+    gaps = np.repeat(ids.offsets, shape.window)
+    spans = sliding_window_view(np.insert(ids.values, gaps, ids.values[-1]), shape.window + 1)
+    starts = ids.offsets[texts] + shape.window * (texts + 1) + done - lead
+    left, places = ids.lengths[texts] - done, np.arange(shape.stride)
     order = np.arange(len(texts)) if random is None else random.permutation(len(texts))
-    step, places = max(BATCH_TOKENS // shape.stride, 1), np.arange(-shape.overlap - 1, shape.stride)
+    step = max(BATCH_TOKENS // shape.stride, 1)
     for first in range(0, len(order), step):
-        text, number = (part[order[first : first + step], None] for part in (texts, numbers))
-        start, end = ids.offsets[text], ids.offsets[text + 1]
-        at = start + number * shape.stride + places
-        inside = (start <= at) & (at < end)
-        tokens = ids.values.take(np.where(inside, at, end - 1))
-        scored = np.s_[:, -shape.stride :]
-        yield Windows(text.ravel(), tokens[:, :-1], tokens[scored], inside[scored])
+        chosen = order[first : first + step]
+        tokens = spans[starts[chosen]]
+        yield Windows(texts[chosen], tokens[:, :-1], tokens[:, lead:], places < left[chosen, None])
 
 
 class Weights(NamedTuple):
@@ -94,18 +96,52 @@ class Weights(NamedTuple):
     hidden: np.ndarray
     output: np.ndarray
 
+    @property
+    def from_own(self) -> np.ndarray:
+        """Maps a position's embedding to its query and, below that, into the hidden layer."""
+        return np.concatenate([self.query_key.T, self.hidden])
 
-class _Activations(NamedTuple):
-    rows: np.ndarray
-    embedded: np.ndarray
-    own: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    context: np.ndarray
-    mixed: np.ndarray
-    hidden: np.ndarray
-    odds: np.ndarray
-    total_odds: np.ndarray
+    @property
+    def from_context(self) -> np.ndarray:
+        """Maps what a position attends to into the hidden layer."""
+        return self.hidden @ self.value.T
+
+
+class _Workspace:
+    """The activations of a batch, in arrays that are reused so that they stay in the cache.
+
+    Windows are taken in blocks. Most arrays have one column per token of a block, since NumPy
+    reduces and scales long rows much faster than short ones.
+    """
+
+    def __init__(self, shape: ModelShape, classes: int, count: int, dtype: np.dtype):
+        self.key, self._per_block = (count, dtype), math.gcd(count, BLOCK_WINDOWS)
+        blocks, tokens = count // self._per_block, self._per_block * shape.stride
+
+        def columns(height: int) -> np.ndarray:
+            return _aligned((blocks, height, tokens), dtype)
+
+        self.embedded = _aligned((blocks, self._per_block, shape.window, shape.width), dtype)
+        self.own = _aligned((blocks, tokens, shape.width), dtype)
+        self.projected = columns(shape.width + shape.hidden)
+        self.queries, self.residual = np.split(self.projected, [shape.width], axis=1)
+        self.attention, self.d_scores = columns(shape.window), columns(shape.window)
+        self.context, self.hidden = columns(shape.width), columns(shape.hidden)
+        self.odds, self.total_odds = columns(classes), columns(1)
+        self.mask = np.tile(_causal_mask(shape), self._per_block)
+        self._first_cells = classes * tokens * np.arange(blocks)[:, None, None] + np.arange(tokens)
+
+    def by_window(self, columns: np.ndarray) -> np.ndarray:
+        """A view of an array of columns with one matrix per window."""
+        return columns.reshape(*columns.shape[:2], self._per_block, -1).swapaxes(1, 2)
+
+    def rows_by_window(self, rows: np.ndarray) -> np.ndarray:
+        """`by_window` for an array with one row per token."""
+        return rows.reshape(len(rows), self._per_block, -1, rows.shape[-1])
+
+    def cells(self, classes: np.ndarray) -> np.ndarray:
+        """Where in the flattened odds the given class of each token is."""
+        return classes.reshape(self.total_odds.shape) * self.odds.shape[-1] + self._first_cells
 
 
 class AttentionModel:
@@ -133,6 +169,10 @@ class AttentionModel:
         self.parameters = np.random.default_rng(seed).normal(0, 0.3, ends[-1]).astype(np.float32)
         self._views(self.parameters).output[:] = 0
         self._log_prior = np.log(class_mass / class_mass.max()).astype(np.float32)
+        self._work: _Workspace | None = None
+
+    def __getstate__(self) -> dict:
+        return {**vars(self), "_work": None}
 
     def log10_probabilities(self, ids: Ragged) -> np.ndarray:
         """The log probability of each text, from overlapping windows."""
@@ -144,45 +184,23 @@ class AttentionModel:
 
     def token_scores(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of each target, given the inputs up to its position."""
-        passed, flat = self._forward(inputs), targets.ravel()
-        of_class = np.log(passed.odds.take(self._cells(flat, passed))) - np.log(passed.total_odds)
-        return (of_class.ravel() + self._log_share.take(flat)).reshape(targets.shape)
+        work = self._forward(self._row_of.take(inputs), self._views(self.parameters))
+        odds = work.odds.take(work.cells(self._class_of.take(targets)))
+        of_class = np.log(odds) - np.log(work.total_odds)
+        return of_class.reshape(targets.shape) + self._log_share.take(targets)
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of a batch's counted tokens."""
         gradient = np.zeros_like(self.parameters)
         weights, slopes = self._views(self.parameters), self._views(gradient)
-        passed, width = self._forward(batch.inputs), self.shape.width
-        embedded, attention = passed.embedded, passed.attention
-
-        share = (batch.counted / batch.counted.sum()).astype(gradient.dtype)
-        share = share.reshape(passed.total_odds.shape)
-        d_logits = np.multiply(passed.odds, (share / passed.total_odds)[:, None], out=passed.odds)
-        d_logits.ravel()[self._cells(batch.targets, passed)] -= share
-        slopes.output[:] = (d_logits @ passed.hidden.mT).sum(axis=0)
-        d_hidden = weights.output.T @ d_logits
-        d_hidden *= 1 - np.square(passed.hidden)
-        slopes.hidden[:] = (d_hidden @ passed.mixed).sum(axis=0)
-        d_mixed = (d_hidden.mT @ weights.hidden).reshape(-1, width)
-        slopes.value[:] = passed.context.T @ d_mixed
-
-        d_context = d_mixed @ weights.value.T
-        expected = np.einsum("ij,ij->i", d_context, passed.context).reshape(len(embedded), 1, -1)
-        d_context = d_context.reshape(passed.queries.shape)
-        d_scores = embedded @ np.ascontiguousarray(d_context.mT)
-        d_scores -= expected
-        d_scores *= attention
-        d_queries = (d_scores.mT @ embedded).reshape(-1, width)
-        slopes.query_key[:] = passed.own.T @ d_queries
-
-        d_own = d_mixed + d_queries @ weights.query_key.T
-        d_embedded = attention @ d_context + d_scores @ passed.queries
-        d_embedded[:, self.shape.overlap :] += d_own.reshape(d_context.shape)
+        rows = self._row_of.take(batch.inputs)
+        work = self._forward(rows, weights)
+        self._back_through_softmax(work, batch, weights, slopes)
+        d_embedded = self._back_through_attention(work, weights, slopes).reshape(rows.size, -1)
         # Seen as complex numbers, two columns are scattered at the price of one.
         pairs = np.result_type(gradient, np.complex64)
-        columns = slopes.embeddings.view(pairs).T, d_embedded.reshape(-1, width).view(pairs).T
-        for totals, terms in zip(*columns):
-            np.add.at(totals, passed.rows, terms)
+        for totals, terms in zip(slopes.embeddings.view(pairs).T, d_embedded.view(pairs).T):
+            np.add.at(totals, rows.ravel(), terms)
         return gradient
 
     def move(self, step: np.ndarray) -> None:
@@ -191,47 +209,81 @@ class AttentionModel:
         output = self._views(self.parameters).output
         output /= np.maximum(abs(output).sum(axis=1, keepdims=True) / MAX_LOGIT, 1)
 
-    def _forward(self, inputs: np.ndarray) -> _Activations:
-        """Softmaxes run down columns, which NumPy reduces much faster than short rows."""
-        weights, rows = self._views(self.parameters), self._row_of.take(inputs)
-        embedded = weights.embeddings.take(rows, axis=0)
-        own = embedded[:, self.shape.overlap :].reshape(-1, self.shape.width)
-        queries = (own @ weights.query_key).reshape(len(inputs), -1, self.shape.width)
-        attention = embedded @ np.ascontiguousarray(queries.mT)
+    def _forward(self, rows: np.ndarray, weights: Weights) -> _Workspace:
+        """The activations for windows of embedding rows. The next call overwrites them."""
+        key = len(rows), self.parameters.dtype
+        if self._work is None or self._work.key != key:
+            self._work = _Workspace(self.shape, len(weights.output), *key)
+        work = self._work
+        embedded, attention, hidden = work.embedded, work.attention, work.hidden
+        # Every row exists; in this mode, `take` writes to `out` without a buffer.
+        weights.embeddings.take(rows.reshape(embedded.shape[:-1]), 0, embedded, mode="clip")
+        work.rows_by_window(work.own)[:] = embedded[:, :, self.shape.overlap :]
+        np.matmul(weights.from_own, work.own.mT, out=work.projected)
+
+        np.matmul(embedded, work.by_window(work.queries), out=work.by_window(attention))
         attention.clip(-MAX_ATTENTION_LOGIT, MAX_ATTENTION_LOGIT, out=attention)
         np.exp(attention, out=attention)
-        attention *= self._mask
-        attention /= np.ones((1, self.shape.window), own.dtype) @ attention
-        context = (attention.mT @ embedded).reshape(own.shape)
-        mixed = own + context @ weights.value
+        attention *= work.mask
+        attention *= 1 / _column_sums(attention)
+        np.matmul(embedded.mT, work.by_window(attention), out=work.by_window(work.context))
 
-        mixed = mixed.reshape(-1, math.gcd(len(mixed), BLOCK_TOKENS), self.shape.width)
-        hidden = np.tanh(weights.hidden @ mixed.mT)
+        np.matmul(weights.from_context, work.context, out=hidden)
+        hidden += work.residual
+        np.tanh(hidden, out=hidden)
         # A unit that is always on gives each class its bias, on top of its share of the corpus.
         hidden[:, 0] = 1
         output = weights.output.copy()
         output[:, 0] += self._log_prior
-        odds = output / math.log(2) @ hidden
-        np.exp2(odds, out=odds)
-        passed = rows.ravel(), embedded, own, queries, attention, context, mixed, hidden
-        return _Activations(*passed, odds, np.ones(len(output), odds.dtype) @ odds)
-
-    @cached_property
-    def _mask(self) -> np.ndarray:
-        """By key and query: a factor that falls with distance, and is 0 for keys not in the past.
-
-        A position's own input comes through the residual connection. If the head could attend to
-        it too, it would tend to look nowhere else.
+        np.exp2(np.matmul(output / math.log(2), hidden, out=work.odds), out=work.odds)
+        work.total_odds[:] = _column_sums(work.odds)
+        return work
+
+    def _back_through_softmax(
+        self, work: _Workspace, batch: Windows, weights: Weights, slopes: Weights
+    ) -> None:
+        """Set the output layer's slopes, and replace the residual by its own slope."""
+        counted = batch.counted.reshape(work.total_odds.shape)
+        # The slopes of the logits are `excess * scale`; scaling the hidden units costs less.
+        excess, scale = work.odds, counted / (work.total_odds * int(np.count_nonzero(counted)))
+        excess.ravel()[work.cells(self._class_of.take(batch.targets))] -= work.total_odds
+        scaled = np.multiply(work.hidden, scale, out=work.residual)
+        slopes.output[:] = (excess @ scaled.mT).sum(axis=0)
+        scaled *= work.hidden
+        np.subtract(scale, scaled, out=work.residual)
+        work.residual *= np.matmul(weights.output.T, excess, out=work.hidden)
+
+    def _back_through_attention(
+        self, work: _Workspace, weights: Weights, slopes: Weights
+    ) -> np.ndarray:
+        """Set the slopes of the inner layers, and return those of the embedded inputs.
+
+        An activation that is no longer needed makes room for a slope.
         """
-        places = np.arange(self.shape.window)
-        distance = places[self.shape.overlap :] - places[:, None]
-        return ((distance > 0) * np.exp(-DISTANCE_PENALTY * abs(distance))).astype(np.float32)
-
-    def _cells(self, targets: np.ndarray, passed: _Activations) -> np.ndarray:
-        """Where in the flattened odds each target's class is."""
-        blocks, classes, tokens = passed.odds.shape
-        rows = self._class_of.take(targets).reshape(blocks, tokens)
-        return (rows + classes * np.arange(blocks)[:, None]) * tokens + np.arange(tokens)
+        by_window, rows_by_window = work.by_window, work.rows_by_window
+        embedded, d_scores, d_hidden = work.embedded, work.d_scores, work.residual
+        from_context = weights.from_context
+        d_from_context = (d_hidden @ work.context.mT).sum(axis=0)
+        d_context = np.matmul(from_context.T, d_hidden, out=work.context)
+        np.matmul(embedded, by_window(d_context), out=by_window(d_scores))
+        d_scores -= np.einsum("bkt,bkt->bt", d_scores, work.attention)[:, None]
+        d_scores *= work.attention
+        np.matmul(embedded.mT, by_window(d_scores), out=by_window(work.queries))
+
+        d_projected, width = work.projected, self.shape.width
+        d_from_own = (d_projected @ work.own).sum(axis=0)
+        slopes.query_key[:] = d_from_own[:width].T
+        slopes.hidden[:] = d_from_own[width:] + d_from_context @ weights.value
+        slopes.value[:] = d_from_context.T @ weights.hidden
+
+        spare = work.context.reshape(work.own.shape)
+        queries = np.matmul(work.own, weights.query_key, out=spare)
+        d_embedded = np.matmul(by_window(d_scores), rows_by_window(queries), out=embedded)
+        d_context = np.matmul(d_hidden.mT, from_context, out=spare)
+        d_embedded += by_window(work.attention) @ rows_by_window(d_context)
+        d_own = np.matmul(d_projected.mT, weights.from_own, out=spare)
+        d_embedded[:, :, self.shape.overlap :] += rows_by_window(d_own)
+        return d_embedded
 
     def _views(self, vector: np.ndarray) -> Weights:
         return Weights(*[vector[start:end].reshape(shape) for start, end, shape in self._layout])
@@ -247,11 +299,39 @@ class Adam:
     def step(self, batch: Windows) -> None:
         gradient = self._model.gradient(batch)
         self._steps += 1
-        # The small terms keep the moments of unused embeddings out of the slow subnormal range.
-        self._mean += 0.1 * (gradient - self._mean) + 1e-20
-        self._square += 0.01 * (gradient * gradient - self._square) + 1e-16
-        rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self._model.move(-rate * self._mean / np.sqrt(self._square))
+        # The moments are decaying sums, which the rate turns into means. The small term keeps
+        # those of unused embeddings out of the slow subnormal range.
+        gradient += 1e-18
+        self._mean *= 0.9
+        self._mean += gradient
+        self._square *= 0.99
+        self._square += np.square(gradient, out=gradient)
+        self._square += 1e-14
+        step = np.divide(self._mean, np.sqrt(self._square, out=gradient), out=gradient)
+        step *= -self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self._model.move(step)
+
+
+def _causal_mask(shape: ModelShape) -> np.ndarray:
+    """By key and query: a factor that falls with distance, and is 0 for keys not in the past.
+
+    A position's own input comes through the residual connection. If the head could attend to it
+    too, it would tend to look nowhere else.
+    """
+    places = np.arange(shape.window)
+    distance = places[shape.overlap :] - places[:, None]
+    return ((distance > 0) * np.exp(-DISTANCE_PENALTY * abs(distance))).astype(np.float32)
+
+
+def _column_sums(columns: np.ndarray) -> np.ndarray:
+    return np.ones((1, columns.shape[1]), columns.dtype) @ columns
+
+
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, so that no vector load straddles two."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.empty(size + 64, np.uint8)
+    return memory[-memory.ctypes.data % 64 :][:size].view(dtype).reshape(shape)
 
 
 def _frequency_classes(falling_mass: np.ndarray, most: int) -> np.ndarray:
