@@ -13,15 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.llm.attention import Adam, AttentionModel, ModelShape, windows
-from rungboard.llm.batches import Ragged, piecewise
-from rungboard.llm.subwords import ENCODE_BYTES, SubwordEncoder
+from rungboard.llm.spelling import Speller
 from rungboard.llm.tasks import Batches, map_batches, per_text
-from rungboard.llm.words import plain_words
 from rungboard.sources.scratch import Scratch, materialize
 
 # Each phase's share of the texts, in percent, and its learning rate. Short early phases keep the
@@ -31,39 +28,6 @@ SCHEDULE = ((4, 0.02), (8, 0.02), (18, 0.015), (35, 0.01), (35, 0.003))
 _VECTOR = pa.schema({"vector": pa.list_(pa.float64())})
 
 
-@dataclass(frozen=True)
-class Speller:
-    """Turns texts into the ids that the model reads. The end id follows the tokenizer's last."""
-
-    encoder: SubwordEncoder
-    end_id: int
-
-    @classmethod
-    def of(cls, encoder: SubwordEncoder) -> "Speller":
-        return cls(encoder, encoder.vocabulary_size)
-
-    def spell(self, texts: pa.Array) -> Ragged:
-        ids = self.encoder.encode(piecewise(_respaced, texts))
-        return ids.with_values(ids.values.astype(self._id_type)).followed_by(self.end_id)
-
-    def packed(self, text: Column | str) -> Column:
-        """The ids of a text, as binary."""
-        return per_text(lambda texts: self.spell(texts).to_bytes(), text, "binary", ENCODE_BYTES)
-
-    def unpack(self, packed: pa.Array) -> Ragged:
-        return Ragged.of_bytes(packed, self._id_type)
-
-    @property
-    def _id_type(self) -> np.dtype:
-        return np.min_scalar_type(self.end_id)
-
-
-def _respaced(texts: pa.Array) -> pa.Array:
-    """The plain words of each text, with one space before each."""
-    joined = pc.binary_join(plain_words(texts).strings(), " ")
-    return pc.ascii_rtrim(pc.binary_join_element_wise("", joined, " "), " ")
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model, which can be pickled and used on any other texts."""
@@ -87,7 +51,7 @@ class LanguageModel:
 def train_and_score(
     documents: DataFrame,
     is_training: Column,
-    encoder: SubwordEncoder,
+    speller: Speller,
     shape: ModelShape = ModelShape(),
 ) -> tuple[LanguageModel, DataFrame]:
     """Train on all rows that meet `is_training` and score every row, tokenizing each text once.
@@ -96,7 +60,6 @@ def train_and_score(
     whole. Repeated rows, and rows with a null id, are learned and scored like any other. Without
     training rows, every id is equally likely.
     """
-    speller = Speller.of(encoder)
     phases = F.lit([number for number, (share, _) in enumerate(SCHEDULE) for _ in range(share)])
     phase_no = phases[F.pmod(F.hash("doc_id"), F.size(phases))]
     spelled = documents.select(

@@ -10,6 +10,7 @@ from rungboard.llm.mixing import Mixture, repeating_weights
 from rungboard.llm.near_duplicates import NearDuplicates
 from rungboard.llm.quality import fit_quality_model
 from rungboard.llm.secret_scan import BASE_RULES, scan_secrets
+from rungboard.llm.spelling import Speller
 from rungboard.llm.subwords import SubwordEncoder
 from rungboard.llm.token_files import read_token_files, write_token_files
 from rungboard.llm.toxicity import fit_toxicity_model
@@ -46,7 +47,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     Both learn from six sevenths of the documents; the rest are `held_out`.
     """
     documents, held_out = read_table(spark, folder, "documents"), id_remainder(7) == 2
-    _, scores = train_and_score(documents, ~held_out, SubwordEncoder())
+    _, scores = train_and_score(documents, ~held_out, Speller())
     scores = scores.groupBy("doc_id").agg(F.avg("score").alias("score"))
     yardstick = unigram_scores(documents, count_words(documents.where(~held_out)))
     both = lookup(yardstick, scores, "doc_id")

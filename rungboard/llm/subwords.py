@@ -29,11 +29,11 @@ _IS_HIDDEN = np.array([byte == 0x20 or not chr(byte).isprintable() for byte in r
 _BYTE_LETTERS = np.where(_IS_HIDDEN, 0xFF + _IS_HIDDEN.cumsum(), np.arange(256)).astype("<u2")
 
 
-def default_tokenizer_file() -> str:
-    """The byte-level BPE vocabulary in the folder that `TOKENIZER_DIR` names."""
+def default_tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
+    """A vocabulary file in the folder that `TOKENIZER_DIR` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError(f"pass a tokenizer file, or let TOKENIZER_DIR hold {DEFAULT_TOKENIZER}")
-    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+        raise RuntimeError(f"pass a tokenizer file, or let TOKENIZER_DIR hold {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 class SubwordEncoder:

@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungboard.llm.batches import Ragged, indexed, offsets_of, piecewise, text_pieces
+from rungboard.llm.batches import Ragged, offsets_of, text_pieces
 from rungboard.llm.tasks import Batches, ids_and_texts, map_batches
-from rungboard.llm.words import plain_words
+from rungboard.llm.words import indexed_words
 from rungboard.sources.scratch import materialize
 
 GROUPED_BYTES = 1 << 24
@@ -75,8 +75,8 @@ def unigram_scores(documents: DataFrame, counts: DataFrame, max_common: int = 1
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, Ragged]:
-    """The distinct tokens of some texts, and each text as positions in that list."""
-    words, codes = indexed(piecewise(lambda piece: plain_words(piece).strings(), texts))
+    """`indexed_words`, with `END` after each text."""
+    words, codes = indexed_words(texts)
     return pa.concat_arrays([words, pa.array([END])]), codes.followed_by(len(words))
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rungboard.llm.batches import Ragged, offsets_of, ranges
+from rungboard.llm.batches import Ragged, offsets_of, ranges, text_slices
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
@@ -99,6 +99,44 @@ def plain_words(texts: pa.Array) -> Words:
     return Words.split(pc.ascii_lower(texts), AT_SPACES)
 
 
+def indexed_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """A list of the plain words in some texts, and each text as positions in that list.
+
+    Words are told apart by their 64-bit hashes. Very rarely, one is listed more than once.
+    """
+    lowered = pc.ascii_lower(texts)
+    content, parts = Ragged.of_bytes(lowered), []
+    for rows in list(text_slices(lowered)) or [slice(0, 0)]:
+        words, origin = Words.split(lowered[rows], AT_SPACES), content.offsets[rows.start]
+        spans = ((origin + edges).astype(np.int32) for edges in (words.starts, words.ends))
+        parts.append((words.hashes().values, np.diff(words.offsets), *spans))
+    hashes, lengths, starts, ends = map(np.concatenate, zip(*parts))
+    parts.clear()
+    firsts, codes = _first_occurrences(hashes)
+    listed = Words(content.values, starts[firsts], ends[firsts], np.array([0, len(firsts)]))
+    return listed.strings().flatten(), Ragged(codes, offsets_of(lengths))
+
+
+def _first_occurrences(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places where a new hash appears, and for every place the number of its hash among those.
+
+    Each hash carries its place in its low bits, so one plain sort brings equal hashes together.
+    That is much faster than a hash table which outgrows the cache.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~low_bits
+    keys |= np.arange(len(hashes), dtype=np.uint32)
+    keys.sort()
+    places = np.bitwise_and(keys, low_bits, out=keys).view(np.int64)
+    grouped, is_edge = hashes.take(places), np.ones(len(hashes) + 1, bool)
+    is_edge[1:-1] = grouped[1:] != grouped[:-1]
+    edges = np.flatnonzero(is_edge)
+    firsts, numbers = np.unique(places[edges[:-1]], return_inverse=True)
+    codes = np.empty(len(hashes), np.int32)
+    codes[places] = np.repeat(numbers.astype(np.int32), np.diff(edges))
+    return firsts, codes
+
+
 def bare_words(texts: pa.Array) -> Words:
     """Runs of letters and digits of any script, in lower case."""
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " ")

@@ -12,8 +12,8 @@ from rungboard.llm import queries
 from rungboard.llm.attention import Adam, AttentionModel, ModelShape, windows
 from rungboard.llm.batches import Ragged, offsets_of
 from rungboard.llm.language_model import train_and_score
+from rungboard.llm.spelling import Speller
 from rungboard.llm.sql import statement
-from rungboard.llm.subwords import SubwordEncoder
 from rungboard.llm.word_counts import count_words, unigram_scores
 from tests.llm.corpus import ODD_TEXTS, arrow_table, prose, remainder, table, write_folder
 from tests.support import assert_same_rows, tuples
@@ -89,7 +89,7 @@ def test_held_out_text_in_order_beats_the_same_words_shuffled(spread_spark):
 
     rows = [(doc_id, " ".join(story())) for doc_id in range(2000)]
     documents = table(spread_spark, rows)
-    model, scores = train_and_score(documents, F.col("doc_id") >= 20, SubwordEncoder())
+    model, scores = train_and_score(documents, F.col("doc_id") >= 20, Speller())
     held_out = dict(tuples(scores.where("doc_id < 20")))
     jumbled = [(n, " ".join(rng.sample(text.split(), 200))) for n, text in rows[:20]]
     score = pickle.loads(pickle.dumps(model)).score("text")
@@ -121,6 +121,6 @@ def test_the_query_matches_its_sql_on_odd_rows(spark, tmp_path):
 
 
 def test_without_training_rows_every_id_is_equally_likely(spark, tmp_path):
-    _, scores = train_and_score(table(spark, [(1, None)]), F.lit(False), SubwordEncoder())
-    assert_same_rows(scores, [(1, -math.log10(50_258))], tolerance=1e-6)
+    _, scores = train_and_score(table(spark, [(1, None)]), F.lit(False), Speller())
+    assert_same_rows(scores, [(1, -math.log10(50_257))], tolerance=1e-6)
     assert queries.language_model_scores(spark, write_folder(tmp_path)).collect() == []
