@@ -45,10 +45,6 @@ class SubwordEncoder:
     def __getstate__(self) -> dict:
         return {"_definition": self._definition}
 
-    @property
-    def vocabulary_size(self) -> int:
-        return self._tokenizer.get_vocab_size()
-
     def encode(self, texts: pa.Array) -> Ragged:
         """Exactly the ids that the tokenizer gives each whole text, without special tokens."""
         if not self._is_byte_level_bpe:
