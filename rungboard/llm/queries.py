@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from rungboard.llm.decontamination import Decontaminator
 from rungboard.llm.language_model import train_and_score
 from rungboard.llm.licenses import scan_licenses
+from rungboard.llm.manifest import Manifest
 from rungboard.llm.mixing import Mixture, repeating_weights
 from rungboard.llm.near_duplicates import NearDuplicates
+from rungboard.llm.periodic_runs import PeriodicRuns
 from rungboard.llm.quality import fit_quality_model
 from rungboard.llm.secret_scan import BASE_RULES, scan_secrets
 from rungboard.llm.spelling import Speller
@@ -129,3 +131,25 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document contains a benchmark item, and which."""
     documents, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return Decontaminator().report(documents, benchmark)
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Each document's strongest periodic run, with digests of all runs and of what they leave."""
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    return PeriodicRuns().find(documents).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length DIV strongest.period AS exponent_milli",
+        f"sha2(concat_ws('', {lines}), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+        "n_words",
+        "n_dropped",
+    )
+
+
+def proof_digests(manifest: Manifest, documents: DataFrame) -> DataFrame:
+    """Whether each document is as a manifest recorded it, with a digest in place of its proof."""
+    siblings = "concat_ws('', transform(proof, step -> step.left || step.right))"
+    checked = manifest.verify(documents).withColumn("proof", F.expr(f"sha2({siblings}, 256)"))
+    return checked.withColumnRenamed("proof", "proof_sha256")
