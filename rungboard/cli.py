@@ -54,6 +54,9 @@ _ARGUMENTS = {
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see `list`"},
     "--run-date": {**_DAY, "required": True, "help": "date of the run's version"},
     "--version": _DAY,
+    "--export-date": {**_DAY, "help": "date for files whose path has none; else they are refused"},
+    "--backfill-date": {**_DAY, "help": "last day that a backfill entered in the ledger, if any"},
+    "--map": {"help": "CSV file of player and merged_into; default ids that lost leading zeros"},
     "--as-of": {**_DAY, "help": "day to count idle time up to; default the version's"},
     "--max-idle-days": {"type": int, "default": MAX_IDLE_DAYS},
     "--by-experience": {"action": "store_true", "help": "lower K for seasoned players"},
@@ -100,12 +103,20 @@ def _export(spark: SparkSession, args: Args) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Args) -> None:
     """Type uploaded CSV files, and quarantine their broken lines."""
-    ingest.run_ingest(spark, args.csv, args.out, _header_names(args))
+    ingest.run_ingest(spark, args.csv, args.out, _header_names(args), args.export_date)
+
+
+def _manifest(spark: SparkSession, args: Args) -> None:
+    """Account for every file in an upload folder, and show those that would be refused."""
+    manifest = ingest.run_manifest(args.inbox, TableStore(spark, args.out), _header_names(args))
+    manifest.where("status <> 'read'").show(truncate=False)
 
 
 def _import_sheets(spark: SparkSession, args: Args) -> None:
     """Load stored tables from spreadsheet tabs saved as <table>.csv."""
-    print("imported", *ingest.import_sheets(args.csv, Tables(spark, args.state)))
+    state = Tables(spark, args.state)
+    for name in ingest.import_sheets(args.csv, state):
+        print(f"imported {name}, but for {state.read(f'rejected_{name}').count()} rejected rows")
 
 
 def _seed(spark: SparkSession, args: Args) -> None:
@@ -151,7 +162,7 @@ def _run(spark: SparkSession, args: Args) -> None:
     """The regular run: read uploaded files, update the ladder and publish both boards."""
     folders = args.csv, args.state, args.boards
     settings = _header_names(args), *_update_settings(args), args.strict, _board_store(args)
-    publish.run_update_and_publish(spark, *folders, args.run_date, *settings)
+    publish.run_update_and_publish(spark, *folders, args.run_date, *settings, args.export_date)
 
 
 def _stream(spark: SparkSession, args: Args) -> None:
@@ -180,8 +191,16 @@ def _repair(spark: SparkSession, args: Args) -> None:
 
 
 def _merge_accounts(spark: SparkSession, args: Args) -> None:
-    """Reunite the players whose id lost its leading zeros, and rebuild the ratings."""
-    maintenance.run_merge_accounts(Tables(spark, args.state)).where("accounts > 1").show()
+    """Reunite the players who have several ids, and rebuild the ratings."""
+    aliases = spark.read.csv(args.map, header=True, escape='"') if args.map else None
+    maintenance.run_merge_accounts(Tables(spark, args.state), aliases).where("accounts > 1").show()
+
+
+def _reconcile(spark: SparkSession, args: Args) -> None:
+    """Report the stored ratings that do not follow from the one before and the rated matches."""
+    state, out = Tables(spark, args.state), TableStore(spark, args.out)
+    maintenance.run_reconciliation(state, out, args.backfill_date, _overridden(UPDATE_RULE, args))
+    out.read("disagreements").groupBy("version").count().orderBy("version").show()
 
 
 def _copy_state(spark: SparkSession, args: Args) -> None:
@@ -222,8 +241,9 @@ _BOARDS = "state", "boards", "--csv-boards"
 _STREAMING = "checkpoint", "--poll", "--strict"
 
 _COMMANDS = {
-    "run": (_run, "csv", *_BOARDS, "--run-date", "--strict", *_UPLOADS),
-    "ingest": (_ingest, "csv", "out", *_HEADERS),
+    "run": (_run, "csv", *_BOARDS, "--run-date", "--export-date", "--strict", *_UPLOADS),
+    "ingest": (_ingest, "csv", "out", "--export-date", *_HEADERS),
+    "manifest": (_manifest, "inbox", "out", *_HEADERS),
     "import-sheets": (_import_sheets, "csv", "state"),
     "seed": (_seed, "state", "--version", "--initial"),
     "backfill": (_backfill, "export", "state", "--by-experience", *_RULE, *_ELIGIBILITY),
@@ -232,7 +252,8 @@ _COMMANDS = {
     "stream-csv": (_stream_csv, "inbox", *_BOARDS, *_STREAMING, *_UPLOADS),
     "undo": (_undo, "state", "--run-date"),
     "repair": (_repair, "state"),
-    "merge-accounts": (_merge_accounts, "state"),
+    "merge-accounts": (_merge_accounts, "state", "--map"),
+    "reconcile": (_reconcile, "state", "out", "--backfill-date", *_RULE),
     "pending": (_pending, "state", "--run-date", "--initial", "--scale", "--k-factor"),
     "upsert": (_upsert, "export", "state", *_ELIGIBILITY),
     "rerate": (_rerate, "export", "state", "--by-experience", *_RULE, *_ELIGIBILITY),

@@ -16,6 +16,9 @@ MAX_IDLE_DAYS = 91
 # The day the ladder opened; ratings before it had not settled yet.
 OPENING_DAY = date(2024, 8, 1)
 
+# The day of the backfill that the regular updates have built on.
+BACKFILL_DAY = date(2024, 9, 24)
+
 
 @dataclass(frozen=True)
 class RatingRule:

@@ -1,4 +1,4 @@
-"""Strict reading of one CSV line.
+"""Strict reading and writing of the fields in one CSV record.
 
 `from_csv` wants a fixed column order and repairs bad quoting in silence. Uploaded files differ in
 their order and a broken line must be reported, so lines are checked and split by pattern.
@@ -6,6 +6,9 @@ their order and a broken line must be reported, so lines are checked and split b
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, IntegerType
+
+from rungboard.functions.dates import stamp_date
 
 NULL_TOKEN = "NA"
 
@@ -21,10 +24,37 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
 
 
+def shape_fault(fields: Column, width: Column) -> Column:
+    """Why the result of `split_fields` cannot be used under a header of some width, else null."""
+    broken = F.when(fields.isNull(), "broken_quoting")
+    return broken.when(F.array_size(fields) != width, "wrong_field_count")
+
+
+def ends_in_open_field(line: Column) -> Column:
+    """Whether a line is sound up to a quoted field that goes on in the next line."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"[^"]*+(?:""[^"]*+)*+\z')
+
+
 def field_text(field: Column) -> Column:
     """A field unquoted and trimmed of spaces and tabs."""
+    return F.btrim(_if_quoted(field).otherwise(field), F.lit(" \t"))
+
+
+def exact_text(field: Column) -> Column:
+    """A field unquoted, with its spaces. Only a bare one that is empty or the token is null."""
+    return _if_quoted(field).otherwise(text_value(field))
+
+
+def written_field(text: Column, always_quoted: bool = False) -> Column:
+    """The field that `exact_text` reads back as a text, quoted at least where it has to be."""
+    needs_quotes = F.lit(always_quoted) | text.isin("", NULL_TOKEN) | text.rlike('[",\r\n]')
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(needs_quotes, quoted), text, F.lit(NULL_TOKEN))
+
+
+def _if_quoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.btrim(F.when(field.startswith('"'), inner).otherwise(field), F.lit(" \t"))
+    return F.when(field.startswith('"'), inner)
 
 
 def text_value(text: Column) -> Column:
@@ -35,3 +65,15 @@ def text_value(text: Column) -> Column:
 def int_value(text: Column) -> Column:
     """Field text as an integer; null unless it is signed ASCII digits that fit 32 bits."""
     return F.when(text.rlike(r"\A[+-]?[0-9]++\z"), text.try_cast("int"))
+
+
+def date_value(text: Column) -> Column:
+    """Field text as a date; null unless it is a real day as yyyy-MM-dd or yyyyMMdd."""
+    dashed = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+    return dashed.when(text.rlike(r"\A[0-9]{8}\z"), stamp_date(text))
+
+
+def typed_value(text: Column, kind: DataType) -> Column:
+    """Field text as a value of a type; null if it does not fit."""
+    strict = {IntegerType(): int_value, DateType(): date_value}
+    return strict[kind](text) if kind in strict else text.try_cast(kind)

@@ -10,6 +10,12 @@ from rungboard.config import MAX_IDLE_DAYS
 # The first run of digits, provided that it is eight long (from year 0001) or six long.
 _DATE_DIGITS = r"^[^0-9]*+((?!0000)[0-9]{8}|[0-9]{6})(?![0-9])"
 
+# The innermost folder that is named for a date, and each date in a file's name: yyyy-MM-dd,
+# yy_MM_dd or yyyyMMdd. The lookahead lets candidates overlap, in case the first is no real day.
+_DATED_FOLDER = r"(?s).*/export_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+_DATE_FORMS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|(?:20)?[0-9]{2}_[0-9]{2}_[0-9]{2}|[0-9]{8}"
+_DATE_IN_NAME = rf"(?<![0-9])(?!0000)(?=({_DATE_FORMS})(?![0-9]))"
+
 
 def tournament_date(tournament_id: Column | str) -> Column:
     """The day of play that an id spells as yyyyMMdd or yyMMdd (20yy), else null."""
@@ -18,6 +24,17 @@ def tournament_date(tournament_id: Column | str) -> Column:
     return _parse_compact_date(digits)
 
 
+def upload_date(path: Column | str) -> Column:
+    """The date of a file's `export_date=` folder, else the first real one in its name, else null."""
+
+    def as_date(written: Column) -> Column:
+        return _parse_compact_date(F.lpad(F.translate(written, "-_", ""), 8, "20"))
+
+    in_name = F.regexp_extract_all(F.substring_index(path, "/", -1), F.lit(_DATE_IN_NAME), 1)
+    of_folder = F.regexp_extract(path, _DATED_FOLDER, 1).try_cast("date")
+    return F.coalesce(of_folder, F.get(F.array_compact(F.transform(in_name, as_date)), 0))
+
+
 def _parse_compact_date(digits: Column) -> Column:
     """Read yyyyMMdd through a cast, which no parser policy of the session affects."""
     dash = F.lit("-")
@@ -39,6 +56,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_number(day: Column | str) -> Column:
+    """A day's month as the number yyyyMM, and 0 for null."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
 def shift_weeks(day: Column | str, weeks: Column | int) -> Column:
     """A day moved by whole weeks."""
     return F.date_add(day, 7 * weeks)

@@ -1,20 +1,44 @@
 """Turning CSV files into typed tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rungboard.operators.joins import append_rows
+from rungboard.operators.ranking import sorted_with_position
+from rungboard.reports.uploads import upload_manifest, upload_quarantine
+from rungboard.session import in_parallel
 from rungboard.sources import files
-from rungboard.sources.csv_tables import read_sheet
-from rungboard.sources.exports import (
-    broken_lines,
-    read_export_lines,
-    split_export_lines,
-    typed_matches,
-)
-from rungboard.sources.schemas import STORED_TABLES
-from rungboard.sources.scratch import job_scratch
+from rungboard.sources.exports import split_export_lines, typed_matches
+from rungboard.sources.schemas import LISTING_NAMES, MATCH_FIELDS, SCHEMAS, STORED_TABLES
+from rungboard.sources.scratch import Scratch, job_scratch
+from rungboard.sources.sheets import read_sheet
+from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
+from rungboard.sources.uploads import UploadFolder
+
+_LISTED = """row_seq long, tournament_id string, player string, name string, row_date date,
+    rating double"""
+
+
+def read_match_export(
+    spark: SparkSession,
+    csv_folder: str,
+    header_names: Mapping[str, str] | None = None,
+    export_date: date | None = None,
+) -> DataFrame:
+    """The matches in an `UploadFolder`, as a `raw_matches` table. Broken lines give no row.
+
+    This keeps no quarantine, so it raises `ValueError` for a file that `run_ingest` would refuse.
+    """
+    uploads = UploadFolder(spark, csv_folder, export_date).read()
+    if refused := uploads.files.where("reason IS NOT NULL AND size > 0").take(3):
+        raise ValueError(f"cannot use {({file.full_path: file.reason for file in refused})}")
+    return typed_matches(split_export_lines(uploads.lines, header_names))
 
 
 def run_ingest(
@@ -22,34 +46,100 @@ def run_ingest(
     csv_folder: str,
     out_folder: str | None,
     header_names: Mapping[str, str] | None = None,
+    export_date: date | None = None,
 ) -> Tables:
-    """`ingest_lines` for the files of a folder."""
+    """`ingest_lines` for an `UploadFolder`. Every file, used or refused, is listed in `uploads`."""
     with job_scratch(spark):
-        return ingest_lines(read_export_lines(spark, csv_folder), out_folder, header_names)
+        uploads = UploadFolder(spark, csv_folder, export_date).read()
+        return ingest_lines(uploads.lines, out_folder, header_names, uploads=uploads.files)
 
 
 def ingest_lines(
-    lines: DataFrame, out_folder: str | None, header_names: Mapping[str, str] | None = None
+    lines: DataFrame,
+    out_folder: str | None,
+    header_names: Mapping[str, str] | None = None,
+    **reports: DataFrame,
 ) -> Tables:
-    """Commit the sound lines as `raw_matches` and the others, with reasons, as `broken_lines`."""
+    """Commit the sound lines as `raw_matches` and the others, with reasons, as `broken_lines`.
+
+    Both come from one pass over the lines. `reports` are further tables for the same commit.
+    """
     upload = Tables(lines.sparkSession, out_folder)
     with job_scratch(upload.spark):
-        split = split_export_lines(lines, header_names)
-        upload.commit({"raw_matches": typed_matches(split), "broken_lines": broken_lines(split)})
+        outcome = F.expr("IF(reason IS NULL, 'sound', 'broken')")
+        split = split_export_lines(lines, header_names).withColumn("outcome", outcome)
+        sound, broken = upload.stage_parts("split_lines", split, "outcome", ["sound", "broken"])
+        matches = sound.without("file_name", "line", "reason", "outcome")
+        broken = broken.without(*MATCH_FIELDS, "outcome")
+        upload.commit({"raw_matches": matches, "broken_lines": broken, **reports})
     return upload
 
 
+def run_manifest(
+    csv_folder: str, out: TableStore, header_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Account for every file of an `UploadFolder`, without touching a ladder.
+
+    Replaces `upload_manifest`, which is returned, and `quarantine`: the refused files and broken
+    lines, each with its full path and reason.
+    """
+    with job_scratch(out.spark) as scratch:
+        uploads = UploadFolder(out.spark, csv_folder).read()
+        split = split_export_lines(uploads.lines, header_names)
+        judged = uploads.files, split["row_seq", "file_name", "line", "reason", "score_a", "score_b"]
+        kept = in_parallel(out.spark, (partial(scratch.keep, rows) for rows in judged))
+        manifest, quarantine = upload_manifest(*kept), upload_quarantine(*kept)
+        out.commit({"upload_manifest": manifest, "quarantine": quarantine})
+    return out.read("upload_manifest")
+
+
 def import_sheets(csv_folder: str, state: Tables) -> list[str]:
-    """Replace together the stored tables that a folder has as `<table>.csv`; return their names.
+    """Replace together the stored tables that a folder has as sheets; return their names.
 
     This moves a ladder out of a spreadsheet, and refreshes tables that are still kept by hand. A
-    cell may hold line breaks, so a task reads a file whole: give a large table as a folder
-    `<table>` of several files, each with its header.
+    sheet is a file `<table>.csv`, or a folder `<table>` of files in order by name; see `read_sheet`.
+    Rows that do not fit replace `rejected_<table>`, with their `sheet` and `reason`. Where a table
+    has `row_seq`, it counts all the sheet's rows from 0, so the first of repeated rows still wins.
     """
     places = ((name, f"{csv_folder}/{name}{end}") for name in STORED_TABLES for end in ("", ".csv"))
     paths = {name: path for name, path in places if files.exists(state.spark, path)}
     if not paths:
         raise FileNotFoundError(f"{csv_folder} has nothing that is named after a stored table")
-    with job_scratch(state.spark):
-        state.commit({name: read_sheet(state.spark, path, name) for name, path in paths.items()})
+    with job_scratch(state.spark) as scratch:
+        reads = (partial(_typed_sheet, state.spark, *sheet, scratch) for sheet in paths.items())
+        tables = {}
+        for name, rows in zip(paths, in_parallel(state.spark, reads)):
+            tables[name] = rows.where("reason IS NULL").select(SCHEMAS[name].names)
+            rejected = rows.where("reason IS NOT NULL")
+            tables[f"rejected_{name}"] = rejected.select(F.lit(name).alias("sheet"), "*")
+        state.commit(tables)
     return list(paths)
+
+
+def list_imported(state: Tables, names: Sequence[str]) -> DataFrame:
+    """Every row of some imported sheets, by `table_name`, and whether it was `imported`.
+
+    `position` counts from 1 in sheets whose order matters. Each row is shown by its tournament,
+    player, name, date and rating, as far as its table has those.
+    """
+    parts = [
+        state.read(prefix + name)
+        .select(*SCHEMAS[name].names, F.lit(not prefix).alias("imported"))
+        .withColumnsRenamed({"store": "name"} if name == "stores" else LISTING_NAMES)
+        .withColumn("table_name", F.lit(name))
+        for name in names
+        for prefix in ("", "rejected_")
+    ]
+    no_rows = state.spark.read.schema(_LISTED).parquet()
+    listed = append_rows(no_rows, *parts).withColumn("position", F.col("row_seq") + 1)
+    return listed.select("table_name", "position", "imported", *no_rows.columns[1:])
+
+
+def _typed_sheet(spark: SparkSession, name: str, path: str, scratch: Scratch) -> DataFrame:
+    declared = SCHEMAS[name]
+    columns = StructType([field for field in declared if field.name != "row_seq"])
+    rows = scratch.keep(read_sheet(spark, [path], columns))
+    if "row_seq" not in declared.names:
+        return rows
+    placed = sorted_with_position(rows, ["row_seq"])
+    return placed.withColumn("row_seq", F.col("position") - 1).drop("position")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungboard.config import FIXED_K_RULE, RatingRule
+from rungboard.config import FIXED_K_RULE, UPDATE_RULE, RatingRule
 from rungboard.functions.dates import date_literal
 from rungboard.jobs.replay import replay_ladder
 from rungboard.ladder import accounts, records, repairs
@@ -17,9 +17,11 @@ from rungboard.operators.calendar import last_date
 from rungboard.operators.dedupe import first_per_key
 from rungboard.operators.joins import absent_from, append_rows, lookup, with_group_totals
 from rungboard.operators.sides import player_perspective, roster
+from rungboard.reports.reconciliation import reconcile_history
 from rungboard.session import in_parallel
 from rungboard.sources.schemas import ENTRY_KEY
 from rungboard.sources.scratch import job_scratch
+from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
 
 _UNDONE = """player string, undone_rating double, restored_version date, restored_rating double,
@@ -39,7 +41,7 @@ def run_undo(state: Tables, run_date: date | None) -> DataFrame:
         return state.spark.read.schema(_UNDONE).parquet()
     day, undone = date_literal(run_date), snapshot_at(state.ratings, run_date)
     first_runs = first_per_key(state.ledger, "tournament_id", "computed_on")
-    kept = {"ratings": state.ratings.where(F.col("version") < day)}
+    kept = {"ratings": state.stage_without_version(run_date)}
     removed = {"undone_ratings": state.ratings.where(F.col("version") == day)}
     with job_scratch(state.spark) as scratch:
         tournaments = scratch.keep(first_runs.where(F.col("computed_on") == day))
@@ -65,6 +67,21 @@ def run_undo(state: Tables, run_date: date | None) -> DataFrame:
     )
 
 
+def run_reconciliation(
+    state: Tables, out: TableStore, backfill_date: date | None, rule: RatingRule = UPDATE_RULE
+) -> DataFrame:
+    """Return `reconcile_history` for a state, which stays as it is.
+
+    All rows replace `reconciled_ratings` in `out`, and those that do not agree `disagreements`.
+    """
+    with job_scratch(state.spark):
+        stored = state.ratings, state.read_numbered("results"), state.ledger
+        checked = reconcile_history(*stored, backfill_date, rule)
+        right, wrong = out.stage_parts("reconciled_ratings", checked, "agrees", ["true", "false"])
+    out.commit({"reconciled_ratings": right.plus(wrong), "disagreements": wrong})
+    return out.read("reconciled_ratings")
+
+
 def run_repair(state: Tables, initial: float = FIXED_K_RULE.initial) -> DataFrame:
     """Drop repeated keys, add missing entries and players, and close gaps in the rating history.
 
@@ -102,14 +119,18 @@ def run_merge_accounts(
 
     Args:
         aliases: Each `player` id that is to go, with the surviving id as `merged_into`. By default,
-            the ids that have lost leading zeros.
+            the ids that have lost leading zeros. See `resolved_aliases` for what a map may hold.
     """
     mentions = state.players, state.entries, state.ratings, roster(state.results)
     with job_scratch(state.spark) as scratch:
         ids = scratch.keep(append_rows(*(rows.select("player") for rows in mentions)).distinct())
-        aliases = scratch.keep(accounts.lost_zero_aliases(ids) if aliases is None else aliases)
-        results = accounts.under_merged_ids(state.results, aliases, "player_a", "player_b")
-        results = state.stage("results", results)
+        if aliases is None:
+            aliases = scratch.keep(accounts.lost_zero_aliases(ids))
+        else:
+            aliases = accounts.resolved_aliases(aliases)
+        results = state.read_numbered("results")
+        results = accounts.under_merged_ids(results, aliases, "player_a", "player_b")
+        results = state.stage("results", results.drop("row_seq"))
         matches = with_play_dates(state.scan(results)).where("week IS NOT NULL")
         replay = replay_ladder(matches, state, rule)
 

@@ -70,7 +70,8 @@ def publish_boards(
     def stage(board: str) -> Written:
         listed = snapshot
         if board == "active":
-            listed = active_players(snapshot, state.entries, as_of or version, max_idle_days)
+            recent = state.entries_since(F.date_sub(date_literal(as_of or version), max_idle_days))
+            listed = active_players(snapshot, recent, as_of or version, max_idle_days)
         return out.stage(board, leaderboard(listed, state.players))
 
     if unknown := set(boards) - set(BOARDS):
@@ -96,14 +97,23 @@ def run_update_and_publish(
     eligibility: Eligibility = RATED_PLAY,
     strict: bool = False,
     board_store: type[TableStore] = TableStore,
+    export_date: date | None = None,
 ) -> None:
     """The regular run: read uploaded files, update the ladder and publish both boards.
 
     `strict` is that of `run_update`. With `CsvBoards` as `board_store`, the boards are CSV files.
+    Files whose path has no date are refused, unless `export_date` gives them one; every file is
+    appended to the state's `uploads`, with the reason if it was not used.
+
+    Raises:
+        ValueError: If there are files but none can be used, so that the run date stays free.
     """
     state, out = Tables(spark, state_folder), board_store(spark, board_folder)
     with job_scratch(spark) as scratch:
-        upload = run_ingest(spark, csv_folder, f"{scratch.path}/upload", header_names)
+        upload = run_ingest(spark, csv_folder, f"{scratch.path}/upload", header_names, export_date)
+        reasons = dict(upload.read("uploads").groupBy("reason").count().collect())
+        if reasons and None not in reasons:
+            raise ValueError(f"no file in {csv_folder} can be used: {reasons}")
         update_and_publish(upload, state, out, run_date, rule, eligibility, strict)
 
 
@@ -116,15 +126,13 @@ def update_and_publish(
     eligibility: Eligibility = RATED_PLAY,
     strict: bool = False,
 ) -> None:
-    """Update the ladder with an ingested upload, keeping its broken lines, and publish.
+    """Update the ladder with an ingested upload, keeping its reports, and publish.
 
     If a run stops between the two steps, the next finds the state up to date and only publishes.
     """
     export = upload.raw_matches
-    quarantine = {
-        "broken_lines": upload.read("broken_lines"),
-        "undated_matches": undated_matches(export, eligibility),
-    }
+    quarantine = {name: upload.read(name) for name in ("broken_lines", "uploads") if name in upload}
+    quarantine["undated_matches"] = undated_matches(export, eligibility)
     clean = clean_matches(export, eligibility)
     commit_period(clean, state, run_date, PeriodRater(rule), quarantine, strict=strict)
     publish_boards(state, out, tie_decimals=TIE_DECIMALS)

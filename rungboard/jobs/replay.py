@@ -3,29 +3,35 @@
 A week depends, non-linearly, on everyone's ratings after the week before, so no window or grouped
 function can express the replay. The weeks run in order and each is one distributed job. Every
 week's snapshot is written: that cuts lineage, is the rating history, and lets a stopped replay
-resume.
+resume. Snapshots are bucketed and sorted by player, so a week shuffles only its own matches.
 """
 
 import hashlib
 import logging
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rungboard.config import RatingRule
 from rungboard.functions.dates import shift_weeks
 from rungboard.ladder.rating import PeriodRater, count_pairings
-from rungboard.operators.sides import roster
+from rungboard.operators.hot_keys import HotKeys
+from rungboard.operators.sides import SIDES, hot_players, roster
 from rungboard.sources import files
+from rungboard.sources.buckets import Buckets
 from rungboard.sources.schemas import SCHEMAS
 from rungboard.sources.scratch import Scratch
 from rungboard.sources.store import TableStore, Written
 
 log = logging.getLogger(__name__)
 
+# A replay has a bucket for every so many pairings, up to the session's shuffle partitions.
+PAIRINGS_PER_BUCKET = 500_000
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -52,62 +58,69 @@ def replay_ladder(
         start = {"rating": F.lit(float(rule.initial)), "games": F.expr("0L")}
         return roster(all_matches, *by).withColumns(start)
 
-    pairings = count_pairings(matches, *by, "week")
-    return fold_weeks(pairings, seed, PeriodRater(rule, by).advance, store, (rule, tuple(by)))
+    # A player has an id of their own in each ladder, so that one column can key the buckets.
+    players = [f"player_{side}" for side in SIDES if by]
+    seats = {name: F.to_json(F.struct(*by, F.col(name).alias("player"))) for name in players}
+    pairings = count_pairings(matches.withColumns(seats), "week")
+    replay = fold_weeks(pairings, seed, PeriodRater(rule).advance, store, (rule, tuple(by)))
+    if not by:
+        return replay
+    seat = F.from_json("player", roster(matches, *by).schema)
+    closing = replay.closing.withColumn("seat", seat).select("seat.*", "rating", "games")
+    return replace(replay, closing=closing)
 
 
 def fold_weeks(
     matches: DataFrame,
     seed: Callable[[DataFrame], DataFrame],
-    step: Callable[[DataFrame, DataFrame], DataFrame],
+    step: Callable[[DataFrame, DataFrame, HotKeys], DataFrame],
     store: TableStore,
     settings: object,
 ) -> Replay:
     """Stage one snapshot per week of play in the store's `ratings` folder, committing nothing.
 
     `seed(matches)` gives the first snapshot, dated a week before play began, and
-    `step(matches_of_week, snapshot)` the next one. Snapshots that an earlier attempt finished are
-    reused, provided that it had the same matches and the same `repr` of `settings`.
+    `step(matches_of_week, snapshot, hot_players)` the next one. Snapshots that an earlier attempt
+    finished are reused, provided that it had the same matches, buckets and `repr` of `settings`.
     """
-    spark = matches.sparkSession
-    with Scratch(spark) as scratch:
+    spark, buckets = matches.sparkSession, Buckets(matches.sparkSession, "player")
+    with Scratch(buckets.spark) as scratch:
         by_week = scratch.keep(matches.hint("rebalance", "week"), "week")
-        versions, fingerprint = _versions_and_fingerprint(by_week, settings)
-        earlier_runs = store.run_folder("ratings", f"{fingerprint}-*")
+        weeks = _describe_weeks(by_week)
+        needed = math.ceil(sum(week.pairings for week in weeks) / PAIRINGS_PER_BUCKET)
+        buckets.count = max(1, min(buckets.count, needed))
+        hot = hot_players(by_week, pieces=len(weeks))
+
+        described = repr((settings, buckets.count, [tuple(week) for week in weeks]))
+        attempts = store.run_folder("ratings", hashlib.sha256(described.encode()).hexdigest()[:20])
         finished = {
             marker.split("/")[-2]: marker.removesuffix("/_SUCCESS")
-            for marker in files.glob(spark, f"{earlier_runs}/version=*/_SUCCESS")
+            for marker in files.glob(spark, f"{attempts}-*/version=*/_SUCCESS")
         }
-        this_run = store.run_folder("ratings", f"{fingerprint}-{uuid4().hex}")
+        this_run, folders = f"{attempts}-{uuid4().hex}", []
         snapshot = seed(by_week)
-        reader = spark.read.schema(snapshot.schema)
-        folders = []
-        for version in versions:
-            folder = finished.get(f"version={version}")
-            if folder is None:
+        schema = snapshot.schema.toNullable()
+        for version in [first.before for first in weeks[:1]] + [week.week for week in weeks]:
+            if folder := finished.get(f"version={version}"):
+                snapshot = buckets.read(folder, schema)
+            else:
                 folder = f"{this_run}/version={version}"
                 if folders:
-                    snapshot = step(by_week.where(f"week = DATE '{version}'"), snapshot)
-                _write_snapshot(snapshot, folder)
-            snapshot = reader.parquet(folder)
+                    snapshot = step(by_week.where(f"week = DATE '{version}'"), snapshot, hot)
+                snapshot = _write_snapshot(snapshot, folder, buckets)
             folders.append(folder)
-            log.info("version %s is written (%d of %d)", version, len(folders), len(versions))
-        return Replay(snapshot if folders else reader.parquet(), tuple(folders))
-
-
-def _versions_and_fingerprint(by_week: DataFrame, settings: object) -> tuple[list[str], str]:
-    """The dates of all snapshots, and a digest of the input that ignores the order of rows."""
-    row_hash = F.xxhash64(*by_week.columns)
-    digests = by_week.groupBy("week").agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)")))
-    dated = digests.withColumns(
-        {"week": F.col("week").cast("string"), "before": shift_weeks("week", -1).cast("string")}
-    )
-    weeks = sorted(dated.collect())
-    versions = [first.before for first in weeks[:1]] + [row.week for row in weeks]
-    described = repr((settings, [tuple(row) for row in weeks]))
-    return versions, hashlib.sha256(described.encode()).hexdigest()[:20]
-
-
-def _write_snapshot(snapshot: DataFrame, folder: str) -> None:
-    writer = snapshot.selectExpr("*", "monotonically_increasing_id() AS row_seq").write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+            log.info("version %s is written (%d of %d)", version, len(folders), len(weeks) + 1)
+    return Replay(spark.read.schema(schema).parquet(*folders[-1:]), tuple(folders))
+
+
+def _describe_weeks(by_week: DataFrame) -> list[Row]:
+    """Each `week` in order, with the one `before`, its `pairings` and a `digest` of those."""
+    digest = F.sum(F.xxhash64(*by_week.columns).cast("decimal(28, 0)")).alias("digest")
+    weeks = by_week.groupBy("week").agg(F.count("*").alias("pairings"), digest)
+    days = {"week": F.col("week").cast("string"), "before": shift_weeks("week", -1).cast("string")}
+    return sorted(weeks.withColumns(days).collect())
+
+
+def _write_snapshot(snapshot: DataFrame, folder: str, buckets: Buckets) -> DataFrame:
+    numbered = snapshot.selectExpr("*", "monotonically_increasing_id() AS row_seq")
+    return buckets.write(numbered, folder).drop("row_seq")

@@ -10,6 +10,7 @@ from rungboard.config import RatingRule
 from rungboard.functions.rating import expected_score, margin_factor, match_score
 from rungboard.jobs.replay import fold_weeks
 from rungboard.ladder.rating import count_pairings
+from rungboard.operators.hot_keys import HotKeys
 from rungboard.operators.sides import attach_players, is_contested, roster
 from rungboard.sources.store import TableStore
 
@@ -50,9 +51,9 @@ def sweep_rules(
         initial = F.lit([float(rule.initial) for rule in rules])
         return roster(matches).withColumns({"totals": initial, "scored": F.expr("0L")})
 
-    def step(week: DataFrame, opening: DataFrame) -> DataFrame:
-        rated = attach_players(week, opening.drop("scored")).select("*", each_rule)
-        changed = rated.withColumns(terms).selectExpr("index", changes)
+    def step(week: DataFrame, opening: DataFrame, hot: HotKeys) -> DataFrame:
+        rated = attach_players(week, opening.drop("scored"), hot=hot, nulls_match=False)
+        changed = rated.select("*", each_rule).withColumns(terms).selectExpr("index", changes)
         carried = opening.selectExpr("posexplode(totals) AS (index, total)", "*")
         carried = carried.selectExpr("index", "player", "total", "scored")
         return carried.union(changed).groupBy("player").agg(*added_up)

@@ -1,5 +1,6 @@
 """Preparing the labelled data that the outcome models learn from."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from rungboard.learning.features import (
     training_rows,
 )
 from rungboard.operators.joins import append_rows, require_no_violations
-from rungboard.operators.sampling import stratified_folds, stratified_split
-from rungboard.sources.scratch import Scratch, job_scratch
+from rungboard.operators.sampling import split_with_folds
+from rungboard.sources.scratch import job_scratch
 from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
 
@@ -35,41 +36,34 @@ def run_match_features(state: Tables, out: TableStore, strict: bool = False) ->
 
     With `strict`, any such lookup stops the job before it commits.
     """
-    with job_scratch(state.spark):
-        traced = out.stage("match_features", _traced_features(state))
-    conflicts = _checked_conflicts(out.scan(traced), strict)
-    features = traced.without("conflicts")
-    out.commit(replace={"match_features": features, "lookup_conflicts": conflicts})
+    _publish_traced(state, out, "match_features", lambda traced: traced, strict)
 
 
 def run_training_rows(state: Tables, out: TableStore, strict: bool = False) -> None:
     """Replace `training_rows`, and `lookup_conflicts` as `run_match_features` does."""
-    with job_scratch(state.spark) as scratch:
-        traced = scratch.keep(_traced_features(state))
-        conflicts = _checked_conflicts(traced, strict)
-        out.commit(replace={"training_rows": training_rows(traced), "lookup_conflicts": conflicts})
-
+    _publish_traced(state, out, "training_rows", lambda t: training_rows(t, "conflicts"), strict)
 
-def _traced_features(state: Tables) -> DataFrame:
-    return traced_match_features(state.results, state.entries, state.ratings, state.stores)
 
-
-def _checked_conflicts(traced: DataFrame, strict: bool) -> DataFrame:
-    conflicts = lookup_conflicts(traced)
-    if strict:
-        require_no_violations(conflicts)
-    return conflicts
+def _publish_traced(
+    state: Tables, out: TableStore, name: str, shape: Callable[[DataFrame], DataFrame], strict: bool
+) -> None:
+    """Write a table once, with its conflicts in a column that only the report reads."""
+    with job_scratch(state.spark) as scratch:
+        traced = traced_match_features(state.results, state.entries, state.ratings, state.stores)
+        if strict:
+            traced = scratch.keep(traced)
+            require_no_violations(lookup_conflicts(traced))
+        staged = out.stage(name, shape(traced))
+    conflicts = lookup_conflicts(out.scan(staged))
+    out.commit(replace={name: staged.without("conflicts"), "lookup_conflicts": conflicts})
 
 
 def run_split(store: TableStore, plan: SplitPlan = DEFAULT_SPLIT) -> None:
     """Divide the distinct saved `training_rows`, by outcome, into `train` with folds and `test`."""
-    rows = store.read("training_rows").distinct()
-    with Scratch(store.spark) as scratch:
-        drawn = stratified_split(rows, "target", plan.train_proportion, plan.split_seed)
-        split = scratch.keep(drawn)
-        train, test = split.where("split = 'train'"), split.where("split = 'test'")
-        folded = stratified_folds(train, "target", plan.folds, plan.fold_seed)
-        store.commit(replace={"train": folded, "test": test})
+    draws = plan.train_proportion, plan.split_seed, plan.folds, plan.fold_seed
+    drawn = split_with_folds(store.read("training_rows").distinct(), "target", *draws)
+    train, test = store.stage_parts("split_rows", drawn, "split", ["train", "test"])
+    store.commit(replace={"train": train, "test": test.without("fold")})
 
 
 def read_split(store: TableStore) -> DataFrame:

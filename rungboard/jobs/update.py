@@ -32,7 +32,7 @@ from rungboard.ladder.rating import (
     total_games,
 )
 from rungboard.operators.joins import CardinalityError, absent_from
-from rungboard.operators.sides import roster
+from rungboard.operators.sides import hot_players, roster
 from rungboard.session import in_parallel
 from rungboard.sources.scratch import job_scratch
 from rungboard.sources.store import Changes, TableStore
@@ -88,13 +88,13 @@ def commit_period(
 
     The commit also holds `experience`, each player's games so far. While nothing else changes the
     state, the next update reads that table and the newest version instead of the whole history of
-    results and ratings.
+    results and ratings. It finds the stored tournaments in the state's index, not in its entries.
     """
     version = stored_version(state)
     with job_scratch(state.spark) as scratch:
 
         def keep_batch() -> DataFrame:
-            return scratch.keep(unseen_tournaments(clean, state.entries))
+            return scratch.keep(unseen_tournaments(clean, state.known_tournaments(clean)))
 
         if _is_repeat(keep_batch, run_date, version):
             return False
@@ -114,7 +114,7 @@ def commit_period(
             append["players"] = records.newcomers(batch, state.players)
         else:
             replace["players"] = records.merge_players(batch, state.players).drop("is_new")
-        closing = rater.close(count_pairings(batch), opening, experience)
+        closing = rater.close(count_pairings(batch), opening, experience, hot_players(batch))
         append["ratings"] = as_version(closing, run_date)
         append["entries"] = records.build_entries(batch)
         append["results"] = records.build_results(batch)

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.operators.dedupe import first_per_key
-from rungboard.operators.joins import Keys, lookup, with_group_totals
+from rungboard.operators.hot_keys import hot_keys, split_lookup
+from rungboard.operators.joins import Keys, with_group_totals
+from rungboard.operators.salting import salted_lookup
+from rungboard.sources.scratch import Iterate
+
+
+class InvalidAliases(ValueError):
+    """A map of ids does not lead every one of them to a single survivor."""
 
 
 def lost_zero_aliases(ids: DataFrame) -> DataFrame:
@@ -16,10 +23,43 @@ def lost_zero_aliases(ids: DataFrame) -> DataFrame:
     return merged.where("player <> merged_into").select("player", "merged_into")
 
 
+def resolved_aliases(aliases: DataFrame) -> DataFrame:
+    """A hand-made map with each `player` once, and the end of its chain as `merged_into`.
+
+    Repeated rows, and ids that stand for themselves, are dropped. Every pass doubles how far each
+    id has followed its chain, so one that still moves after the last pass is caught in a cycle.
+
+    Raises:
+        InvalidAliases: For a null id, an id with two targets, or a cycle.
+    """
+    passes = Iterate(aliases.sparkSession, ids="count(*)", moved="count_if(moved)")
+    pairs = aliases.selectExpr("player", "merged_into", "true AS moved").distinct()
+    pairs, counts = passes.advance(pairs.where("NOT player <=> merged_into"))
+    _refuse(pairs.where("player IS NULL OR merged_into IS NULL"), "lack an id")
+    _refuse(pairs.groupBy("player").count().where("count > 1"), "have several targets")
+    for _ in range(counts["ids"].bit_length() + 1):
+        onward = pairs.selectExpr("player AS merged_into", "merged_into AS next")
+        pairs, counts = passes.advance(
+            salted_lookup(pairs, onward, "merged_into", "player").selectExpr(
+                "player", "coalesce(next, merged_into) AS merged_into", "next IS NOT NULL AS moved"
+            )
+        )
+        if not counts["moved"]:
+            break
+    _refuse(pairs.where("moved"), "lead into a cycle")
+    return pairs.drop("moved")
+
+
+def _refuse(aliases: DataFrame, fault: str) -> None:
+    if examples := [row.player for row in aliases.take(3)]:
+        raise InvalidAliases(f"some aliases {fault}, such as {examples}")
+
+
 def under_merged_ids(rows: DataFrame, aliases: DataFrame, *columns: str) -> DataFrame:
     """Replace the aliases in some columns of ids."""
+    hot = hot_keys(rows, *columns)
     for column in columns:
-        found = lookup(rows, aliases.withColumnRenamed("player", column), column)
+        found = split_lookup(rows, aliases.withColumnRenamed("player", column), column, hot)
         rows = found.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
     return rows
 

@@ -9,6 +9,7 @@ from rungboard.functions.dates import date_literal, version_stamp, week_start
 from rungboard.operators.asof import Timeline
 from rungboard.operators.calendar import last_date
 from rungboard.operators.dedupe import first_per_key
+from rungboard.operators.hot_keys import HotKeys
 from rungboard.operators.joins import lookup, present_in
 from rungboard.operators.sides import exclude_byes, unpivot_sides
 
@@ -70,10 +71,14 @@ def rating_timeline(history: DataFrame) -> Timeline:
 
 
 def rating_before_week(
-    rows: DataFrame, ratings: Timeline, player: str = "player", name: str = "rating"
+    rows: DataFrame,
+    ratings: Timeline,
+    player: str = "player",
+    name: str = "rating",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add a player's rating in their last version before the week of `event_date`."""
-    found = ratings.backward(rows, player, F.date_sub(week_start("event_date"), 1), name)
+    found = ratings.backward(rows, player, F.date_sub(week_start("event_date"), 1), name, hot)
     return found.withColumn(name, F.col(f"{name}.rating"))
 
 

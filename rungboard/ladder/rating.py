@@ -26,11 +26,14 @@ from rungboard.functions.rating import (
 )
 from rungboard.ladder.cleaning import rows_of_tournaments
 from rungboard.ladder.history import newest_ratings, snapshot_at
+from rungboard.operators.hot_keys import HotKeys, split_lookup
 from rungboard.operators.joins import absent_from, append_rows, lookup
 from rungboard.operators.sides import (
     SIDES,
     attach_players,
     exclude_byes,
+    for_side,
+    hot_players,
     player_perspective,
     roster,
 )
@@ -77,9 +80,11 @@ def player_experience(
     )
 
 
-def attach_ratings(matches: DataFrame, opening: DataFrame, rule: RatingRule) -> DataFrame:
+def attach_ratings(
+    matches: DataFrame, opening: DataFrame, rule: RatingRule, hot: HotKeys | None = None
+) -> DataFrame:
     """Add `rating_a` and `rating_b`. An absent or null rating counts as the initial one."""
-    rated = attach_players(matches, opening.select("player", "rating"))
+    rated = attach_players(matches, opening.select("player", "rating"), hot=hot)
     return rated.withColumns({f"rating_{s}": rating_or_initial(f"rating_{s}", rule) for s in SIDES})
 
 
@@ -96,11 +101,12 @@ def count_pairings(matches: DataFrame, *by: str) -> DataFrame:
 class PeriodRater:
     """Rates periods by one rule. Its expressions are built once, however many periods follow.
 
-    A period's matches are given as `pairings`, the result of `count_pairings`.
+    A period's matches are given as `pairings`, the result of `count_pairings`. The ratings of the
+    `hot` players are broadcast; if a method is not told who those are, it counts the pairings.
 
     Args:
         rule: The rating constants.
-        by: Columns, present in all inputs, that divide them into separate ladders.
+        by: Columns of few values that divide the inputs of `surpluses` and `close` into periods.
     """
 
     def __init__(self, rule: RatingRule, by: Sequence[str] = ()):
@@ -117,20 +123,19 @@ class PeriodRater:
             F.expr("sum(coalesce(games, new_games, 0)) AS games"),
             F.expr("bool_or(listed) AS listed"),
         ]
-        stakes = {f"k_{side}": k_factor(F.col(f"{side}.games"), rule) for side in SIDES}
-        surplus = F.col("copies") * side_a_surplus(F.col("a.rating"), F.col("b.rating"), rule)
-        terms = {**self._match_terms, **stakes, "surplus": surplus}
-        self._roster_terms = [term.alias(name) for name, term in terms.items()]
-        self._seated = {side: F.expr(f"player_{side} = {side}.player") for side in SIDES}
+        stakes = {f"k_{side}": k_factor(F.col(f"games_{side}"), rule) for side in SIDES}
+        self._roster_terms = {**self._match_terms, **stakes}
         self._gains = F.expr("sum(gain) AS gain"), F.expr("sum(new_games) AS new_games")
 
-    def surpluses(self, pairings: DataFrame, opening: DataFrame) -> DataFrame:
+    def surpluses(
+        self, pairings: DataFrame, opening: DataFrame, hot: HotKeys | None = None
+    ) -> DataFrame:
         """Both sides of each pairing, with `surplus`: what that side gains per point of its K.
 
         A self-match is rated once, as side a.
         """
         ratings = opening.selectExpr(*self._by, "player", "rating")
-        rated = attach_players(pairings, ratings, self._by)
+        rated = attach_players(pairings, ratings, self._by, hot)
         return rated.withColumns(self._match_terms).selectExpr(
             *self._by,
             "new_games",
@@ -140,7 +145,11 @@ class PeriodRater:
         )
 
     def close(
-        self, pairings: DataFrame, opening: DataFrame, experience: DataFrame | None = None
+        self,
+        pairings: DataFrame,
+        opening: DataFrame,
+        experience: DataFrame | None = None,
+        hot: HotKeys | None = None,
     ) -> DataFrame:
         """Each player's `rating` and `games` after a period. Idle players keep theirs, even null.
 
@@ -152,37 +161,33 @@ class PeriodRater:
         """
         keys = *self._by, "player"
         # One aggregation over all inputs replaces the outer joins between them.
-        terms = append_rows(opening, self.surpluses(pairings, opening))
+        terms = append_rows(opening, self.surpluses(pairings, opening, hot))
         terms = terms.selectExpr("*", "true AS listed")
         if experience is not None:
             terms = append_rows(terms, experience)
         return terms.groupBy(*keys).agg(*self._closing).where("listed").drop("listed")
 
-    def advance(self, pairings: DataFrame, snapshot: DataFrame) -> DataFrame:
+    def advance(
+        self, pairings: DataFrame, snapshot: DataFrame, hot: HotKeys | None = None
+    ) -> DataFrame:
         """`close` for a snapshot that has a `rating` and `games` for everyone who plays.
 
-        All three joins take the same columns of the snapshot by the same key, so Spark shuffles it
-        once and reuses that. Only the players of the period are aggregated.
+        All three joins take the snapshot by its plain `player`. If it is bucketed and sorted by that
+        column, only the period's matches are shuffled and sorted, however many players are idle.
         """
-        ladder = [f"struct({', '.join(self._by)}) AS ladder"] if self._by else []
-        keys = ["ladder", "player"] if self._by else ["player"]
-        opening = snapshot.where("player IS NOT NULL")
-        opening = opening.selectExpr(*ladder, "player", "rating", "games")
-        rated = pairings.selectExpr("*", *ladder).alias("match")
-        for side, seated in self._seated.items():
-            same_ladder = [F.expr(f"match.ladder = {side}.ladder") for _ in ladder]
-            rated = rated.join(opening.alias(side), [*same_ladder, seated], "left")
-        sides = rated.select("match.*", *self._roster_terms).selectExpr(
-            "*",
+        opening = snapshot.where("player IS NOT NULL").select("player", "rating", "games")
+        rated = attach_players(pairings, opening, hot=hot, nulls_match=False)
+        sides = rated.withColumns(self._roster_terms).selectExpr(
+            "new_games",
             """stack(2, player_a, k_a * surplus,
                         player_b, IF(player_a = player_b, 0, -k_b * surplus)) AS (player, gain)""",
         )
-        gains = sides.groupBy(keys).agg(*self._gains).hint("merge")
-        return opening.join(gains, keys, "left").selectExpr(
-            *(f"ladder.{name}" for name in self._by),
-            "player",
-            "rating + coalesce(gain, 0) AS rating",
-            "games + coalesce(new_games, 0) AS games",
+        gains = sides.groupBy("player").agg(*self._gains).hint("merge")
+        own = for_side(opening, "own", *opening.columns)
+        return own.join(gains, F.expr("player_own = player"), "left").selectExpr(
+            "player_own AS player",
+            "rating_own + coalesce(gain, 0) AS rating",
+            "games_own + coalesce(new_games, 0) AS games",
         )
 
 
@@ -197,8 +202,9 @@ def match_rating_changes(
     batch: DataFrame, results: DataFrame, ratings: DataFrame, rule: RatingRule = UPDATE_RULE
 ) -> DataFrame:
     """Every term of the rule, for each side of each match of an update."""
-    rated = attach_ratings(batch, newest_ratings(ratings), rule)
-    sides = lookup(player_perspective(rated), games_played(results), "player")
+    hot = hot_players(batch)
+    rated = attach_ratings(batch, newest_ratings(ratings), rule, hot)
+    sides = split_lookup(player_perspective(rated), games_played(results), "player", hot)
     scores = F.col("score"), F.col("opponent_score")
     terms = sides.select(
         "row_seq",
@@ -233,7 +239,8 @@ def rate_pending(
     pending = (partial(rows_of_tournaments, rows, tournaments) for rows in (results, entries))
     results, entries = in_parallel(results.sparkSession, pending)
     pairings = count_pairings(results)
-    sides = exclude_byes(PeriodRater(rule).surpluses(pairings, opening), "opponent")
+    sides = PeriodRater(rule).surpluses(pairings, opening, hot_players(results))
+    sides = exclude_byes(sides, "opponent")
     gains = sides.groupBy("player").agg((rule.k_factor * F.sum("surplus")).alias("gain"))
     entrants = entries.select("player").distinct()
     closing = rating_or_initial("rating", rule) + F.coalesce("gain", F.lit(0.0))

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.functions.dates import date_literal, shift_weeks
 from rungboard.ladder.cleaning import with_play_dates
 from rungboard.operators.dedupe import first_per_key
-from rungboard.operators.joins import absent_from, append_rows, lookup
+from rungboard.operators.hot_keys import HotKeys, split_lookup
+from rungboard.operators.joins import absent_from, append_rows
 from rungboard.operators.sides import exclude_byes, player_perspective
 from rungboard.sources.schemas import ENTRY_COLUMNS, ENTRY_KEY, RESULT_COLUMNS
 
@@ -92,28 +93,6 @@ def single_entries(entries: DataFrame, *columns: str) -> DataFrame:
     return single.select(*ENTRY_KEY, "entry.*", "copies")
 
 
-def attach_entry(
-    matches: DataFrame, entries: DataFrame, side: str, how: str, *columns: str
-) -> DataFrame:
-    """Add one side's `faction` and `copies`, and further columns, as `single_entries` gives them.
-
-    The matches must be distinct, so that no entry has many. The key is one struct, in which null
-    matches null, and so the aggregation and the join share a shuffle of the entries.
-    """
-
-    def key(player: str) -> Column:
-        fields = "STRUCT<tournament_id: STRING, player: STRING>"
-        return F.expr(f"CAST(struct(tournament_id, {player}) AS {fields}) AS _entry_key")
-
-    single = entries.groupBy(key("player")).agg(
-        F.min(F.struct(F.col("faction").alias(f"faction_{side}"), *columns)).alias("entry"),
-        F.count("*").alias(f"copies_{side}"),
-    )
-    single = single.select("_entry_key", "entry.*", f"copies_{side}")
-    keyed = matches.select("*", key(f"player_{side}"))
-    return keyed.join(single, "_entry_key", how).drop("_entry_key")
-
-
 def attendance(entries: DataFrame) -> DataFrame:
     """The dated entries of real players."""
     return exclude_byes(entries).where("event_date IS NOT NULL")
@@ -124,6 +103,6 @@ def store_directory(stores: DataFrame) -> DataFrame:
     return first_per_key(stores, "store").select("store", "region", "city")
 
 
-def attach_store(rows: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add the `region` and `city` of each row's store."""
-    return lookup(rows, store_directory(stores), "store")
+def attach_store(rows: DataFrame, stores: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add the `region` and `city` of each row's store. `hot` is that of `split_lookup`."""
+    return split_lookup(rows, store_directory(stores), "store", hot)

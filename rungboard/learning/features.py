@@ -1,6 +1,7 @@
 """League matches with what was known about them: factions, ratings as of the day, geography."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,11 @@ from rungboard.config import LEAGUE_PATTERN, OPENING_DAY
 from rungboard.functions.dates import date_literal
 from rungboard.functions.rating import outcome_label
 from rungboard.ladder.history import rating_before_week, rating_history, rating_timeline
-from rungboard.ladder.records import attach_entry, attach_store
-from rungboard.operators.sides import SIDES, contested, keep_own_side, unpivot_sides
+from rungboard.ladder.lineups import with_entries
+from rungboard.ladder.records import attach_store
+from rungboard.operators.hot_keys import HotKeys, hot_keys
+from rungboard.operators.sides import SIDES, contested, hot_players, keep_own_side, unpivot_sides
+from rungboard.session import in_parallel
 from rungboard.sources.schemas import RESULT_COLUMNS
 
 PLACE_COLUMNS = ["event_date", "store", "status", "region", "city"]
@@ -21,9 +25,9 @@ TRAINING_COLUMNS = [
 ]
 
 
-def filter_league(entries: DataFrame, pattern: str = LEAGUE_PATTERN) -> DataFrame:
-    """The entries whose game matches a case-sensitive regular expression."""
-    return entries.where(F.col("game").rlike(pattern))
+def filter_league(rows: DataFrame, pattern: str = LEAGUE_PATTERN) -> DataFrame:
+    """The rows whose game matches a case-sensitive regular expression."""
+    return rows.where(F.col("game").rlike(pattern))
 
 
 def league_matches(results: DataFrame, entries: DataFrame) -> DataFrame:
@@ -32,9 +36,14 @@ def league_matches(results: DataFrame, entries: DataFrame) -> DataFrame:
     Side b's entry describes the match, so a match without one is dropped. `copies_a` and
     `copies_b` count the stored rows behind each side's entry.
     """
-    of_match = "event_date", "store", "status"
-    matches = attach_entry(results.distinct(), filter_league(entries), "b", "inner", *of_match)
-    return attach_entry(matches, entries, "a", "left")
+    of_match = "event_date", "store", "status", "game"
+    matches = with_entries(results, entries, "faction", *of_match).selectExpr(
+        *RESULT_COLUMNS,
+        *(f"entry_{side}.faction AS faction_{side}" for side in SIDES),
+        *(f"entry_b.{name}" for name in of_match),
+        *(f"copies_{side}" for side in SIDES),
+    )
+    return filter_league(matches).drop("game")
 
 
 def reliable_ratings(ratings: DataFrame, since: date | None = None) -> DataFrame:
@@ -57,17 +66,23 @@ def traced_match_features(
         .groupBy("player", "version")
         .agg(F.min_by("rating", "row_seq").alias("rating"), F.count("*").alias("copies"))
     )
-    matches, timeline = league_matches(results, entries), rating_timeline(history)
+    preparations = (
+        partial(league_matches, results, entries),
+        partial(rating_timeline, history),
+        partial(hot_players, results),
+        partial(hot_keys, entries, "store"),
+    )
+    matches, timeline, hot, hot_stores = in_parallel(results.sparkSession, preparations)
     for side in SIDES:
         player, day = f"player_{side}", F.col("event_date")
-        found = timeline.with_fallback(matches, player, day, "found", "rating")
+        found = timeline.with_fallback(matches, player, day, "found", "rating", hot)
         matches = found.selectExpr(
             "* EXCEPT (found)",
             f"found.rating AS rating_{side}",
             f"{_conflicts_of(side)} AS conflicts_{side}",
         )
     conflicts = "array_compact(concat(conflicts_a, conflicts_b)) AS conflicts"
-    return attach_store(matches, stores).selectExpr(*FEATURE_COLUMNS, conflicts)
+    return attach_store(matches, stores, hot_stores).selectExpr(*FEATURE_COLUMNS, conflicts)
 
 
 def _conflicts_of(side: str) -> str:
@@ -90,12 +105,12 @@ def lookup_conflicts(traced: DataFrame) -> DataFrame:
 
 
 def with_pre_match_ratings(
-    matches: DataFrame, ratings: DataFrame, since: date = OPENING_DAY
+    matches: DataFrame, ratings: DataFrame, since: date = OPENING_DAY, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add the ratings that both sides had before the week of play, which no outcome leaks into."""
     history = rating_timeline(rating_history(reliable_ratings(ratings, since)))
     for side in SIDES:
-        matches = rating_before_week(matches, history, f"player_{side}", f"rating_{side}")
+        matches = rating_before_week(matches, history, f"player_{side}", f"rating_{side}", hot)
     return matches
 
 
@@ -103,18 +118,20 @@ def pre_match_features(
     results: DataFrame, entries: DataFrame, ratings: DataFrame, stores: DataFrame
 ) -> DataFrame:
     """League matches with `FEATURE_COLUMNS`, using only ratings known before they were played."""
-    rated = with_pre_match_ratings(league_matches(results, entries), ratings)
-    return attach_store(rated, stores).select(FEATURE_COLUMNS)
+    league = league_matches(results, entries)
+    rated = with_pre_match_ratings(league, ratings, hot=hot_players(results))
+    return attach_store(rated, stores, hot_keys(entries, "store")).select(FEATURE_COLUMNS)
 
 
 def forecastable_matches(results: DataFrame, entries: DataFrame, ratings: DataFrame) -> DataFrame:
     """The contested league matches in which both sides had a rating beforehand."""
-    rated = with_pre_match_ratings(league_matches(contested(results), entries), ratings)
+    league = league_matches(contested(results), entries)
+    rated = with_pre_match_ratings(league, ratings, hot=hot_players(contested(results)))
     return rated.dropna(subset=["rating_a", "rating_b"])
 
 
-def training_rows(features: DataFrame) -> DataFrame:
-    """One row per side of each match, with that side's own features and its outcome as `target`."""
+def training_rows(features: DataFrame, *further: str) -> DataFrame:
+    """One row per side of each match: its own features, outcome as `target` and `further` columns."""
     target = outcome_label(F.col("score"), F.col("opponent_score"))
-    labelled = unpivot_sides(features.select(FEATURE_COLUMNS)).withColumn("target", target)
-    return keep_own_side(labelled).select(TRAINING_COLUMNS)
+    sides = unpivot_sides(features.select(*FEATURE_COLUMNS, *further))
+    return keep_own_side(sides.withColumn("target", target)).select(*TRAINING_COLUMNS, *further)

@@ -14,7 +14,7 @@ from rungboard.functions.rating import (
 )
 from rungboard.ladder.rating import from_favourite
 from rungboard.operators.joins import append_rows
-from rungboard.operators.sides import attach_players, contested, roster, unpivot_sides
+from rungboard.operators.sides import attach_players, contested, hot_players, roster, unpivot_sides
 from rungboard.sources.scratch import Iterate, NotConverged, Scratch, materialize
 
 MAX_PASSES = 500
@@ -117,8 +117,9 @@ def solve_bonuses(contests: DataFrame, scale: float, tolerance: float) -> DataFr
         eased="sum(pow(pull_before - pull, 2) / stiffness)",
     )
     guess = roster(contests).selectExpr("player", "0D AS bonus", "0D AS moved", "0D AS pull_before")
+    hot = hot_players(contests)
     for _ in range(MAX_PASSES):
-        forecast = attach_players(contests, guess.selectExpr("player", "bonus"))
+        forecast = attach_players(contests, guess.selectExpr("player", "bonus"), hot=hot)
         terms = append_rows(
             forecast.withColumn("chance", chance).selectExpr(*side_terms),
             guess.selectExpr("*", "-bonus AS pull", "1D AS stiffness"),

@@ -2,7 +2,7 @@
 
 The history of each key is cut into spans that cover all time without overlap, and a row joins the
 one span that holds its day. The rows that ask are therefore never multiplied, sorted by time or
-gathered by key, and a key that asks very often is split like that of any other lookup.
+gathered by key, and the spans of a key that asks very often are broadcast.
 
 Time is also cut into eras of a few history dates each, and the era is part of the join key. So a
 row is compared with a few spans only, however long the history grows.
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.functions.evaluation import interval_index
-from rungboard.operators.joins import Keys, key_list, lookup
+from rungboard.operators.hot_keys import HotKeys, split_lookup
+from rungboard.operators.joins import Keys, key_list
 from rungboard.sources.scratch import materialize
 
 DATES_PER_ERA = 4
@@ -22,6 +23,7 @@ class Timeline:
     """A history, prepared once for any number of as-of joins.
 
     Each join adds the row that it finds to `rows` as the struct `name`, null if there is none.
+    `hot` is that of `split_lookup`.
 
     Args:
         history: The key columns `by`, a date `valid_on` and any values; one row per key and date.
@@ -45,18 +47,28 @@ class Timeline:
         first, last = f"IF(_is_first, 0, {self._era('_from')})", self._era("_until - 1")
         self.spans = materialize(spans.selectExpr("*", f"explode(sequence({first}, {last})) _era"))
 
-    def backward(self, rows: DataFrame, on: Keys, day: Column, name: str) -> DataFrame:
+    def backward(
+        self, rows: DataFrame, on: Keys, day: Column, name: str, hot: HotKeys | None = None
+    ) -> DataFrame:
         """Find the latest history row on or before `day`, for the key in the columns `on`."""
-        found = self._with_neighbours(rows, on, day)
+        found = self._with_neighbours(rows, on, day, hot)
         return found.withColumnRenamed("_backward", name).drop("_forward")
 
-    def forward(self, rows: DataFrame, on: Keys, day: Column, name: str) -> DataFrame:
+    def forward(
+        self, rows: DataFrame, on: Keys, day: Column, name: str, hot: HotKeys | None = None
+    ) -> DataFrame:
         """Find the earliest history row on or after `day`."""
-        found = self._with_neighbours(rows, on, day)
+        found = self._with_neighbours(rows, on, day, hot)
         return found.withColumnRenamed("_forward", name).drop("_backward")
 
     def with_fallback(
-        self, rows: DataFrame, on: Keys, day: Column, name: str, value: str
+        self,
+        rows: DataFrame,
+        on: Keys,
+        day: Column,
+        name: str,
+        value: str,
+        hot: HotKeys | None = None,
     ) -> DataFrame:
         """Look backward, and forward only if that finds no `value`. This is not "nearest".
 
@@ -66,19 +78,21 @@ class Timeline:
             coalesce(_backward.{value}, _forward.{value}) AS {value},
             _backward AS backward,
             IF(_backward.{value} IS NULL, _forward, NULL) AS forward) AS {name}"""
-        neighbours = self._with_neighbours(rows, on, day)
+        neighbours = self._with_neighbours(rows, on, day, hot)
         return neighbours.selectExpr("*", found).drop("_backward", "_forward")
 
     def _era(self, day: str) -> str:
         """SQL for the era of a day. A null day, such as an open end, is in the last."""
         return interval_index(f"unix_date({day})", self._era_starts)
 
-    def _with_neighbours(self, rows: DataFrame, on: Keys, day: Column) -> DataFrame:
+    def _with_neighbours(
+        self, rows: DataFrame, on: Keys, day: Column, hot: HotKeys | None
+    ) -> DataFrame:
         """Add the nearest history row in each direction, as `_backward` and `_forward`."""
         asked = rows.withColumn("_day", day).selectExpr("*", f"{self._era('_day')} AS _era")
         spans = self.spans.withColumnsRenamed(dict(zip(self._keys, key_list(on))))
         holds_day = "(_is_first OR _day >= _from) AND (_until IS NULL OR _day < _until)"
-        return lookup(asked, spans, [*key_list(on), "_era"], where=holds_day).selectExpr(
+        return split_lookup(asked, spans, [*key_list(on), "_era"], hot, holds_day).selectExpr(
             "* EXCEPT (_day, _era, _from, _until, _is_first, _own, _next)",
             "IF(_day >= _from, _own, NULL) AS _backward",
             "CASE WHEN _day <= _from THEN _own WHEN _day > _from THEN _next END AS _forward",

@@ -7,8 +7,8 @@ whose partitioning nothing downstream reuses. Null-safe keys ensure both, becaus
 differently from the plain keys of the aggregations before and after. Two lookups in a row on the
 same key would share a partitioning, so join their tables first.
 
-Skew is measured in compressed bytes, which understate exact copies. Merge those before a lookup,
-or use `salting`.
+Skew is measured in compressed bytes, which understate exact copies. Where a key is expected to be
+hot, use `hot_keys` or `salting`, which split it themselves.
 """
 
 from collections.abc import Sequence
@@ -30,11 +30,20 @@ def key_list(keys: Keys) -> list[str]:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", where: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    how: str = "left",
+    where: str | None = None,
+    nulls_match: bool = True,
 ) -> DataFrame:
-    """Add the columns of `table`, which has at most one row per key that meets `where`."""
+    """Add the columns of `table`, which has at most one row per key that meets `where`.
+
+    Only without `nulls_match` can the join use a partitioning that the table already has.
+    """
     renamed = {key: f"_looked_up_{key}" for key in key_list(on)}
-    conditions = [f"`{key}` <=> `{other}`" for key, other in renamed.items()]
+    equals = "<=>" if nulls_match else "="
+    conditions = [f"`{key}` {equals} `{other}`" for key, other in renamed.items()]
     matching = F.expr(" AND ".join([*conditions, f"({where})"] if where else conditions))
     return rows.join(table.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
 

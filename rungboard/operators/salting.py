@@ -1,18 +1,24 @@
 """Lookups that split a hot key themselves, whatever adaptive execution makes of it.
 
-Each row gets one of `SALTS` salts from a column that varies within its key. What a key needs is
-found once and sent to just the salts that its rows have, so a rare key is not copied at all.
+Each row gets one of `salt_count` salts from a column that varies within its key. What a key needs
+is found once and sent to just the salts that its rows have, so a rare key is not copied at all.
 All functions read `rows` twice. Null matches null.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungboard.operators.joins import Keys, key_list, lookup
+from rungboard.session import shuffle_partitions
 from rungboard.sources.scratch import materialize
 
-# The salts of a key travel as the bits of one long.
-SALTS = 64
+# Several, so that hashing a key's salts to tasks evens out.
+SALTS_PER_PARTITION = 4
+
+
+def salt_count(spark: SparkSession) -> int:
+    """Enough salts to spread one key over all tasks of a shuffle."""
+    return SALTS_PER_PARTITION * shuffle_partitions(spark)
 
 
 def salted_lookup(
@@ -49,11 +55,12 @@ def salted_totals(
 
 
 def _with_salt(rows: DataFrame, spread_by: Keys) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.hash(*key_list(spread_by)), F.lit(SALTS)))
+    salts = F.lit(salt_count(rows.sparkSession))
+    return rows.withColumn("_salt", F.pmod(F.hash(*key_list(spread_by)), salts))
 
 
 def _salts_in_use() -> Column:
-    return F.expr("bit_or(shiftleft(1L, _salt)) AS _salts")
+    return F.collect_set("_salt").alias("_salts")
 
 
 def _answers(salted: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
@@ -62,8 +69,7 @@ def _answers(salted: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
 
 
 def _one_per_salt(answers: DataFrame) -> DataFrame:
-    copies = answers.withColumn("_salt", F.explode(F.expr(f"sequence(0, {SALTS - 1})")))
-    return copies.where("bit_get(_salts, _salt) = 1").drop("_salts")
+    return answers.withColumn("_salt", F.explode("_salts")).drop("_salts")
 
 
 def _join_back(salted: DataFrame, copies: DataFrame, on: Keys, how: str) -> DataFrame:

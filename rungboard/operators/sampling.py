@@ -6,7 +6,7 @@ their layout in files. `randomSplit` and `sampleBy` give neither that nor exact
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.operators.ranking import GROUP, SLICE, with_total_before_by_slice
@@ -17,19 +17,36 @@ _SLICES_PER_PARTITION = 16
 
 def stratified_split(rows: DataFrame, strata: str, proportion: float, seed: int) -> DataFrame:
     """Add `split`: 'train' for exactly floor(proportion * n) of a stratum's n rows, else 'test'."""
+    return _shuffled(rows, strata, seed).select(*rows.columns, _split(proportion).alias("split"))
+
+
+def stratified_folds(rows: DataFrame, strata: str, folds: int, seed: int) -> DataFrame:
+    """Add `fold`, from 0. Within a stratum, fold sizes differ by at most 1."""
+    return _shuffled(rows, strata, seed).select(*rows.columns, _fold(folds, seed).alias("fold"))
+
+
+def split_with_folds(
+    rows: DataFrame, strata: str, proportion: float, seed: int, folds: int, fold_seed: int
+) -> DataFrame:
+    """`stratified_split`, and in the same shuffle a `fold` for the train rows."""
+    split = _split(proportion)
+    fold = F.when(split == "train", _fold(folds, fold_seed))
+    drawn = _shuffled(rows, strata, seed)
+    return drawn.select(*rows.columns, split.alias("split"), fold.alias("fold"))
+
+
+def _split(proportion: float) -> Column:
     if not 0 <= proportion <= 1:
         raise ValueError(f"proportion must be between 0 and 1, not {proportion}")
     quota = F.floor(F.col("group_total") * F.lit(Decimal(str(proportion))))
-    split = F.when(F.col("_place") < quota, "train").otherwise("test")
-    return _shuffled(rows, strata, seed).select(*rows.columns, split.alias("split"))
+    return F.when(F.col("_place") < quota, "train").otherwise("test")
 
 
-def stratified_folds(rows: DataFrame, strata: str, folds: int, seed: int) -> DataFrame:
-    """Add `fold`, from 0. Within a stratum, fold sizes differ by at most 1."""
+def _fold(folds: int, seed: int) -> Column:
+    """Deal the shuffled rows one to each fold, starting every hand at a fold drawn by the seed."""
     if folds < 2:
         raise ValueError(f"there must be at least two folds, not {folds}")
-    fold = (F.col("_place") % folds).cast("int")
-    return _shuffled(rows, strata, seed).select(*rows.columns, fold.alias("fold"))
+    return F.expr(f"int(pmod(_place + hash({seed}L, _place DIV {folds}), {folds}))")
 
 
 def _shuffled(rows: DataFrame, strata: str, seed: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.config import BYE
-from rungboard.operators.joins import lookup
+from rungboard.operators.hot_keys import HotKeys, hot_keys, split_lookup
 
 SIDES = ("a", "b")
 
@@ -64,11 +64,27 @@ def for_side(table: DataFrame, side: str, *columns: str) -> DataFrame:
     return table.withColumnsRenamed({name: f"{name}_{side}" for name in columns})
 
 
-def attach_players(matches: DataFrame, table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Look up both sides in a table with one row per player; its columns get `_a` and `_b`."""
+def hot_players(matches: DataFrame, pieces: int = 1) -> HotKeys:
+    """The ids, such as the bye, that have too many matches for one task; see `hot_keys`."""
+    return hot_keys(matches, "player_a", "player_b", pieces=pieces)
+
+
+def attach_players(
+    matches: DataFrame,
+    table: DataFrame,
+    by: Sequence[str] = (),
+    hot: HotKeys | None = None,
+    nulls_match: bool = True,
+) -> DataFrame:
+    """Look up both sides in a table with one row per player; its columns get `_a` and `_b`.
+
+    These are `split_lookup`s. Without `hot`, the `hot_players` are counted in the matches.
+    """
+    hot = hot_players(matches) if hot is None else hot
     columns = [name for name in table.columns if name not in by]
     for side in SIDES:
-        matches = lookup(matches, for_side(table, side, *columns), [*by, f"player_{side}"])
+        own, keys = for_side(table, side, *columns), [f"player_{side}", *by]
+        matches = split_lookup(matches, own, keys, hot, nulls_match=nulls_match)
     return matches
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rungboard.jobs.models import run_store_clusters
 from rungboard.learning import strengths
+from rungboard.operators.hot_keys import hot_keys
 from rungboard.plans.inputs import league_play, rated_league_play
 from rungboard.reports import factions
 from rungboard.sources.store import TableStore
@@ -17,7 +18,9 @@ def faction_share_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def faction_share_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """The faction mix of each city, with zeros for factions not seen there."""
-    return factions.faction_share_by_city(league_play(spark, folder), Tables(spark, folder).stores)
+    tables = Tables(spark, folder)
+    busiest = hot_keys(tables.entries, "store")
+    return factions.faction_share_by_city(league_play(spark, folder), tables.stores, busiest)
 
 
 def faction_share_by_week(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rungboard.config import BACKFILL_DAY
 from rungboard.jobs import maintenance
 from rungboard.jobs.publish import describe_state, export_csv, publish_state
 from rungboard.ladder.cleaning import clean_matches
@@ -10,15 +11,10 @@ from rungboard.ladder.history import newest_version
 from rungboard.operators.joins import append_rows, require_no_violations
 from rungboard.reports import audits
 from rungboard.sources.csv_tables import CsvTables
+from rungboard.sources.schemas import LISTING_NAMES
+from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
 
-_LISTING_NAMES = {
-    "player_a": "player",
-    "version": "row_date",
-    "event_date": "row_date",
-    "computed_on": "row_date",
-}
-
 
 def publish_state_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load the six stored tables into a committed state, and count what its readers see."""
@@ -31,7 +27,7 @@ def export_state_csv(spark: SparkSession, folder: str, out: str | None = None) -
     """Export the five state tables as sorted CSV files, and list where each row went."""
     exported = export_csv(Tables(spark, folder), CsvTables(spark, out))
     listings = (
-        rows.withColumnsRenamed(_LISTING_NAMES).withColumn("table_name", F.lit(name))
+        rows.withColumnsRenamed(LISTING_NAMES).withColumn("table_name", F.lit(name))
         for name, rows in exported.items()
     )
     columns = "table_name", "position", "tournament_id", "player", "row_date", "rating"
@@ -63,6 +59,12 @@ def duplicate_player_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.duplicate_accounts(Tables(spark, folder).players)
 
 
+def reconcile_rating_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Check each stored rating against the one before and the matches rated in between."""
+    state, report = Tables(spark, folder), TableStore(spark, out)
+    return maintenance.run_reconciliation(state, report, BACKFILL_DAY)
+
+
 def undo_last_update(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Take back the newest update, so that a corrected export can be rated in its place."""
     tables = Tables(spark, folder)

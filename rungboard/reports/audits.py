@@ -119,7 +119,8 @@ def _ambiguous_as_of(entries: DataFrame, ratings: DataFrame) -> DataFrame:
     affected = present_in(versions, versions.where("copies > 1"), "player")
     asked = entries.select("player", "event_date").distinct()
     timeline = Timeline(affected, "player", "version")
-    found = timeline.backward(asked, "player", F.col("event_date"), "found")
+    # A player asks at most once a day, so none is hot.
+    found = timeline.backward(asked, "player", F.col("event_date"), "found", hot=())
     return found.select("player", "found.*").where("copies > 1").distinct()
 
 

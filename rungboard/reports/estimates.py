@@ -28,7 +28,7 @@ def players_by_region(clean: DataFrame, stores: DataFrame) -> DataFrame:
     )
     levels = F.lit(["region_month", "region", "month", "all"])
     players = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
-    totals = attach_store(cells, stores).cube("region", "month_start").agg(
+    totals = attach_store(cells, stores, hot=()).cube("region", "month_start").agg(
         levels[F.grouping_id().cast("int")].alias("level"), players.alias("players")
     )
     return totals.select("level", "region", "month_start", "players")

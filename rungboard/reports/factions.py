@@ -10,6 +10,7 @@ from rungboard.functions.dates import week_start
 from rungboard.functions.rating import expected_score, match_score, record_counts
 from rungboard.ladder.records import attach_store
 from rungboard.operators.grid import share_within
+from rungboard.operators.hot_keys import HotKeys
 from rungboard.operators.joins import lookup
 from rungboard.operators.salting import salted_lookup
 from rungboard.operators.sides import contested, exclude_byes, unpivot_sides
@@ -24,9 +25,12 @@ def faction_share_by_store(league: DataFrame) -> DataFrame:
     return share_within(unpivot_sides(league), "store", "faction").drop("n")
 
 
-def faction_share_by_city(league: DataFrame, stores: DataFrame) -> DataFrame:
+def faction_share_by_city(
+    league: DataFrame, stores: DataFrame, hot_stores: HotKeys | None = None
+) -> DataFrame:
     """The same by city. Stores that the directory lacks form the null city."""
-    return share_within(unpivot_sides(attach_store(league, stores)), "city", "faction").drop("n")
+    sides = unpivot_sides(attach_store(league, stores, hot_stores))
+    return share_within(sides, "city", "faction").drop("n")
 
 
 def faction_share_by_week(league: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from rungboard.functions.rating import outcome_label, record_counts
 from rungboard.ladder.history import rating_history
 from rungboard.ladder.records import single_entries
 from rungboard.operators.asof import Timeline
+from rungboard.operators.hot_keys import hot_keys
 from rungboard.operators.joins import lookup
 from rungboard.operators.ranking import with_total_before
 from rungboard.operators.sides import contested, exclude_byes, player_perspective, unpivot_sides
@@ -122,9 +123,9 @@ def entry_rating_changes(entries: DataFrame, ratings: DataFrame) -> DataFrame:
     """For each dated entry, the player's last rating before that day and first one from it on."""
     played = exclude_byes(entries).select(*ENTRY_KEY, "event_date").dropna(subset="event_date")
     history, day = rating_history(ratings), F.col("event_date")
-    timeline = Timeline(history, "player", "version")
-    found = timeline.backward(played.distinct(), "player", day - 1, "before")
-    return timeline.forward(found, "player", day, "after").selectExpr(
+    timeline, hot = Timeline(history, "player", "version"), hot_keys(played, "player")
+    found = timeline.backward(played.distinct(), "player", day - 1, "before", hot)
+    return timeline.forward(found, "player", day, "after", hot).selectExpr(
         *played.columns,
         "before.version AS version_before",
         "before.rating AS rating_before",

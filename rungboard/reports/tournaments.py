@@ -8,6 +8,7 @@ from rungboard.functions.rating import match_score, rating_or_initial
 from rungboard.ladder.history import rating_before_week, rating_history, rating_timeline
 from rungboard.ladder.records import attach_store
 from rungboard.operators.calendar import distinct_dates
+from rungboard.operators.hot_keys import hot_keys
 from rungboard.operators.joins import lookup
 from rungboard.operators.ranking import with_rank, with_total_before
 from rungboard.operators.sides import exclude_byes, unpivot_sides
@@ -70,7 +71,8 @@ def field_strength(
     in one task.
     """
     entrants = exclude_byes(entries).select(*ENTRY_KEY, "event_date").dropna().distinct()
-    field = rating_before_week(entrants, rating_timeline(rating_history(ratings))).select(
+    hot = hot_keys(exclude_byes(entries), "player")
+    field = rating_before_week(entrants, rating_timeline(rating_history(ratings)), hot=hot).select(
         "tournament_id",
         rating_or_initial("rating", rule).alias("rating"),
         F.isnull("rating").alias("unrated"),
@@ -94,7 +96,8 @@ def store_activity(entries: DataFrame, stores: DataFrame) -> DataFrame:
         "store", "stack(2, true, player, false, tournament_id) AS (is_player, id)"
     )
     # Each id is reduced to one row per store before the levels multiply the rows.
-    per_store = attach_store(mentions.groupBy("store", "is_player", "id").count(), stores)
+    counted = mentions.groupBy("store", "is_player", "id").count()
+    per_store = attach_store(counted, stores, hot_keys(entries, "store"))
     levels = {"all": [], "region": place[:1], "city": place[:2], "store": place}
     level = (
         F.when(F.grouping("region") == 1, "all")

@@ -37,6 +37,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("rungboard").config(map=merged).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A copy of a session with some settings changed. The caller's own stays as it is."""
     copy = spark.newSession()

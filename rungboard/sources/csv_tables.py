@@ -1,60 +1,37 @@
-"""Tables as headed CSV files, for people and other tools."""
+"""Stores of headed CSV files, for people and other tools."""
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rungboard.functions.csv_fields import NULL_TOKEN
-from rungboard.sources.file_order import FILE_BLOCK, with_file_blocks, with_row_seq
-from rungboard.sources.schemas import SCHEMAS
+from rungboard.sources.file_order import FILE_BLOCK, with_row_seq
+from rungboard.sources.sheets import read_sheet, write_sheet
 from rungboard.sources.store import TableStore, Written
 
-_DIALECT = {
+_BOARD_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "nullValue": NULL_TOKEN,
+    "nullValue": "",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# The null token after any number of backslashes.
-_LIKE_NULL = rf"\\*{NULL_TOKEN}"
-
-
-def _strict_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.format("csv").options(**_DIALECT, multiLine=True, mode="FAILFAST")
-
-
-def read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """A stored table that was kept in a spreadsheet and saved as a CSV file, or a folder of them.
-
-    Columns are taken by position, whatever the header calls them, and `row_seq` follows the file.
-    Empty cells and 'NA' are null; a cell of the wrong type fails the read.
-    """
-    declared = SCHEMAS[name]
-    columns = StructType([field for field in declared if field.name != "row_seq"])
-    sheet = _strict_reader(spark).schema(columns).load(str(path))
-    return with_row_seq(with_file_blocks(sheet)) if "row_seq" in declared.names else sheet
-
 
 class CsvTables(TableStore):
     """A `TableStore` of CSV files, which are read back with the schema they were written with.
 
     `written(name).paths` gives a table's folder; its files are in order by name. Null is written
-    as NA, so the text 'NA' itself is written with a backslash before it, which reading takes off.
+    as NA, and the text 'NA' in quotes. A row that an edit has made unfit fails the read.
     """
 
     def scan(self, written: Written, *derived: str) -> DataFrame:
-        return _replaced_in_texts(super().scan(written, *derived), rf"\A\\({_LIKE_NULL})\z", "$1")
-
-    def _reader(self) -> DataFrameReader:
-        return _strict_reader(self.spark)
+        rows = read_sheet(self.spark, written.paths, written.schema)
+        fits = F.assert_true(F.isnull("reason"), F.concat_ws(": ", "file", "reason", "record"))
+        return rows.where(fits.isNull()).selectExpr(*written.schema.names, *derived)
 
-    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
-        escaped = _replaced_in_texts(rows, rf"\A{_LIKE_NULL}\z", r"\\$0")
-        return escaped.write.format("csv").options(**_DIALECT, lineSep="\n")
+    def _write(self, name: str, rows: DataFrame, path: str) -> None:
+        write_sheet(rows, path)
 
 
 class CsvBoards(TableStore):
@@ -66,14 +43,10 @@ class CsvBoards(TableStore):
         return rows.selectExpr("row_seq + 1 AS position", "* EXCEPT (row_seq)")
 
     def _reader(self) -> DataFrameReader:
-        return _strict_reader(self.spark).option("nullValue", "")
+        reader = self.spark.read.format("csv")
+        return reader.options(**_BOARD_DIALECT, multiLine=True, mode="FAILFAST")
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         rating = F.when(F.isnotnull("rating"), F.format_string("%.1f", "rating"))
-        writer = rows.withColumn("rating", rating).write.format("csv").options(**_DIALECT)
-        return writer.options(nullValue="", emptyValue="", lineSep="\n")
-
-
-def _replaced_in_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})
+        writer = rows.withColumn("rating", rating).write.format("csv")
+        return writer.options(**_BOARD_DIALECT, emptyValue="", lineSep="\n")

@@ -1,20 +1,21 @@
-"""Reading the CSV files that organisers upload.
+"""Reading the lines of the CSV files that organisers upload.
 
 A file has one record per line and a header that names its columns in any order. A line that cannot
 be read is never guessed at: it gets a reason and goes to a quarantine.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rungboard.functions.csv_fields import field_text, int_value, split_fields, text_value
-from rungboard.functions.dates import tournament_date
+from rungboard.functions import csv_fields
+from rungboard.functions.csv_fields import field_text, split_fields
 from rungboard.functions.evaluation import computed_once
 from rungboard.operators.dedupe import first_per_key
-from rungboard.operators.joins import lookup
-from rungboard.sources.file_order import with_file_blocks, with_row_seq
+from rungboard.operators.hot_keys import hot_keys, split_lookup
+from rungboard.session import in_parallel
 from rungboard.sources.schemas import INT, MATCH_FIELDS
 from rungboard.sources.scratch import materialize
 
@@ -38,49 +39,35 @@ SPANISH_HEADERS = {
 }
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in a folder, whatever their suffix, as an `export_lines` table.
-
-    Compressed files, such as `.csv.gz`, are unpacked. `row_seq` follows file names and then lines,
-    also where a large file is read by many tasks.
-    """
-    return with_row_seq(described_lines(spark.read.text(str(folder))))
-
-
-def described_lines(text: DataFrame) -> DataFrame:
-    """The lines of a text scan or stream, ready for `with_row_seq`.
-
-    `export_date` is the date in the file's name, or else the day it was last modified.
-    """
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    modified_on = F.to_date("_metadata.file_modification_time")
-    export_date = F.coalesce(tournament_date(file_name), modified_on)
-    described = {"export_date": export_date, "file_name": file_name, "line": F.col("value")}
-    return with_file_blocks(text.withColumns(described).drop("value"))
-
-
 def split_export_lines(
     lines: DataFrame, header_names: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Split every line that is not a sound header, for `typed_matches` and `broken_lines`.
+    """Type every line that is not a sound header, for `typed_matches` and `broken_lines`.
 
     `header_names` maps the names in the files to column names, where they differ.
     """
-    layouts = materialize(_file_layouts(lines, header_names))
-    line_fault = (
-        F.when(F.col("line") == "", "empty_line")
-        .when(F.col("fields").isNull(), "broken_quoting")
-        .when(F.array_size("fields") != F.col("width"), "wrong_field_count")
-    )
-    return (
-        lookup(lines, layouts, "file_name")
+    read_headers = partial(materialize, _file_layouts(lines, header_names))
+    find_large = partial(hot_keys, lines, "file_name")
+    layouts, large = in_parallel(lines.sparkSession, [read_headers, find_large])
+    is_empty = F.when(F.col("line") == "", "empty_line")
+    misshapen = csv_fields.shape_fault(F.col("fields"), F.col("width"))
+    fields = F.transform("places", lambda place: F.get("fields", place))
+    texts = F.transform(F.transform(fields, field_text), csv_fields.text_value)
+    split = (
+        split_lookup(lines, layouts, "file_name", large)
         .where("row_seq <> header_seq OR header_fault IS NOT NULL")
         .withColumn("fields", computed_once(split_fields(F.col("line"))))
-        .withColumn("reason", F.coalesce("header_fault", line_fault))
+        .withColumn("reason", F.coalesce("header_fault", is_empty, misshapen))
+        .withColumn("texts", F.when(F.isnull("reason"), texts))
     )
+    origin = "row_seq", "export_date", "file_name", "IF(reason IS NULL, NULL, line) AS line"
+    named = (f"texts[{index}] AS {name}" for index, name in enumerate(MATCH_FIELDS))
+    numbers = (name for name, kind in MATCH_FIELDS.items() if kind == INT)
+    typed = {name: csv_fields.int_value(F.col(name)) for name in numbers}
+    return split.selectExpr(*origin, "reason", *named).withColumns(typed)
 
 
-def uploaded_files(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
     """Each `file_name`, with the `export_date` of its header and any `reason` to refuse it."""
     headers = first_per_key(lines, "file_name").withColumn("names", split_fields(F.col("line")))
     return headers.select("file_name", "export_date", _header_fault().alias("reason"))
@@ -110,22 +97,10 @@ def _file_layouts(lines: DataFrame, header_names: Mapping[str, str] | None) -> D
 
 def typed_matches(split_lines: DataFrame) -> DataFrame:
     """The sound lines as a `raw_matches` table. A column that a header lacks is null."""
-    fields = F.transform("places", lambda place: F.get("fields", place))
-    texts = F.transform(F.transform(fields, field_text), text_value)
-    sound = split_lines.where("reason IS NULL").withColumn("texts", texts)
-    named = (f"texts[{index}] AS {name}" for index, name in enumerate(MATCH_FIELDS))
-    numbers = {name: int_value(F.col(name)) for name, kind in MATCH_FIELDS.items() if kind == INT}
-    return sound.selectExpr("row_seq", "export_date", *named).withColumns(numbers)
+    return split_lines.where("reason IS NULL").select("row_seq", "export_date", *MATCH_FIELDS)
 
 
 def broken_lines(split_lines: DataFrame) -> DataFrame:
     """The lines that gave no match, each with its file and the reason."""
     broken = split_lines.where("reason IS NOT NULL")
     return broken.select("row_seq", "export_date", "file_name", "line", "reason")
-
-
-def read_match_export(
-    spark: SparkSession, folder: str, header_names: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The matches in a folder of CSV files, as a `raw_matches` table."""
-    return typed_matches(split_export_lines(read_export_lines(spark, folder), header_names))

@@ -9,6 +9,8 @@ from rungboard.sources.scratch import materialize
 
 FILE_BLOCK = "_metadata.file_path AS _file", "_metadata.file_block_start AS _block"
 
+_BLOCK = ["_file", "_block"]
+
 
 def with_file_blocks(scan: DataFrame) -> DataFrame:
     """Note for each row of a file scan, or of a file stream, the block that it was read from."""
@@ -21,10 +23,23 @@ def with_row_seq(scan: DataFrame) -> DataFrame:
     A large file is still read by many tasks. Rows are counted per block of a file, and only those
     counts are put in order.
     """
-    # The ids count up within a block, and must be the same in both passes below.
-    rows = materialize(scan.selectExpr("*", "monotonically_increasing_id() AS _id"))
-    block = ["_file", "_block"]
-    blocks = rows.groupBy(block).agg(F.min("_id").alias("_first_id"), F.count("*").alias("_rows"))
-    blocks = with_total_before(blocks, "_before", "_rows", block)
-    numbered = lookup(rows, blocks, block)
-    return numbered.selectExpr("_before + _id - _first_id AS row_seq", *scan.drop(*block).columns)
+    rows = in_fixed_order(scan)
+    return numbered(rows, blocks_of(rows), "_file")
+
+
+def in_fixed_order(scan: DataFrame) -> DataFrame:
+    """Give the rows ids that count up within a block, and stay the same whenever they are read."""
+    return materialize(scan.selectExpr("*", "monotonically_increasing_id() AS _id"))
+
+
+def blocks_of(rows: DataFrame) -> DataFrame:
+    """One row for each block of rows `in_fixed_order`."""
+    return rows.groupBy(_BLOCK).agg(F.min("_id").alias("_first_id"), F.count("*").alias("_rows"))
+
+
+def numbered(rows: DataFrame, blocks: DataFrame, file_order: str) -> DataFrame:
+    """The rows of the given blocks with `row_seq`, and with any columns added to those blocks."""
+    blocks = with_total_before(blocks, "_before", "_rows", [file_order, "_block"])
+    placed = lookup(rows, blocks, _BLOCK, "inner")
+    placed = placed.selectExpr("_before + _id - _first_id AS row_seq", "*")
+    return placed.drop(*_BLOCK, "_id", "_first_id", "_rows", "_before", "group_total")

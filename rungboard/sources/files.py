@@ -1,5 +1,7 @@
 """Small file operations on whatever file system Spark itself uses for a path."""
 
+import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with its special characters escaped as in a URI."""
+    return _resolve(spark, path)[1].toUri().toString()
+
+
+def as_pattern(spark: SparkSession, path: str) -> str:
+    """What a reader must be given to find exactly this file or folder."""
+    folder, slash, name = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path).rpartition("/")
+    if is_file(spark, path):
+        # A stream takes a single file only in the form of a pattern.
+        name = "{" + name.replace(",", r"\,") + "}"
+    return folder + slash + name
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -35,6 +51,26 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches)
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The path and size of every file at or below a path, hidden and empty ones included."""
+    file_system, start = _resolve(spark, path)
+    folders = [start]
+    while folders:
+        for status in file_system.listStatus(folders.pop()):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                yield status.getPath().toString(), status.getLen()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file that has just been written its final name."""
+    file_system, target = _resolve(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, path)[1], target):
+        raise FileExistsError(new_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -84,6 +84,15 @@ MATCH_KEY = ["tournament_id", "round_no", "player_a", "player_b"]
 ENTRY_COLUMNS = SCHEMAS["entries"].fieldNames()
 RESULT_COLUMNS = SCHEMAS["results"].fieldNames()
 
+# What columns are called where the rows of several tables are listed together.
+LISTING_NAMES = {
+    "player_a": "player",
+    "tournament_name": "name",
+    "version": "row_date",
+    "event_date": "row_date",
+    "computed_on": "row_date",
+}
+
 
 class SchemaMismatch(ValueError):
     """A table's columns differ from those declared for it."""

@@ -55,7 +55,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     They last until the end of the enclosing `job_scratch` block or, outside one, indefinitely.
     """
     spark = rows.sparkSession
-    return _write_and_read(spark, rows, f"{_lasting_folder(spark)}/table-{uuid4().hex}")
+    return _write_and_read(spark, rows, lasting_path(spark))
+
+
+def lasting_path(spark: SparkSession) -> str:
+    """An unused path for something that is to last as long as what `materialize` writes."""
+    return f"{_lasting_folder(spark)}/table-{uuid4().hex}"
 
 
 @contextmanager

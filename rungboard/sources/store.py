@@ -38,8 +38,8 @@ class Written:
     paths: tuple[str, ...]
 
     def plus(self, more: "Written") -> "Written":
-        """These rows and further ones of the same columns, as one table."""
-        return Written(self.schema, self.paths + more.paths)
+        """These rows and further ones as one table. Columns that those add are null in these."""
+        return Written(more.schema, self.paths + more.paths)
 
     def without(self, *columns: str) -> "Written":
         """The same files as a table whose readers skip some columns."""
@@ -110,9 +110,16 @@ class TableStore:
         if isinstance(rows, Written):
             return rows
         path = self.run_folder(name, uuid4().hex)
-        self._writer(name, rows).save(path)
+        self._write(name, rows, path)
         return Written(rows.schema, (path,))
 
+    def stage_parts(self, name: str, rows: DataFrame, by: str, values: list[str]) -> list[Written]:
+        """`stage` rows in one pass as several tables, one for each of the values of a column."""
+        path = self.run_folder(name, uuid4().hex)
+        self._writer(name, rows).partitionBy(by).save(path)
+        folders = (f"{path}/{by}={value}" for value in values)
+        return [Written(rows.schema, (f,) if files.exists(self.spark, f) else ()) for f in folders]
+
     def stage_all(self, tables: Changes) -> dict[str, Written]:
         """`stage` several tables side by side."""
         writes = (partial(self.stage, name, rows) for name, rows in tables.items())
@@ -176,6 +183,9 @@ class TableStore:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
+    def _write(self, name: str, rows: DataFrame, path: str) -> None:
+        self._writer(name, rows).save(path)
+
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").option("compression", "zstd")
 

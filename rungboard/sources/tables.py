@@ -1,11 +1,25 @@
-"""Typed access to the ladder's tables."""
+"""Typed access to the ladder's tables, and the partitions that keep a run off their history.
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+`ratings` is partitioned by version and `entries` by month of play. `tournament_index` has each id
+of `entries`, by the month in that id. Whatever has no date is in month 0.
+"""
+
+from collections import ChainMap
+from collections.abc import Mapping
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from rungboard.functions.dates import date_literal, month_number, tournament_date
+from rungboard.session import in_parallel
 from rungboard.sources import files
-from rungboard.sources.schemas import SCHEMAS, STORED_TABLES, check_schema
-from rungboard.sources.store import TableStore, Written
+from rungboard.sources.schemas import INT, SCHEMAS, STORED_TABLES, check_schema
+from rungboard.sources.store import Changes, TableStore, Written
+
+INDEX = "tournament_index"
 
 
 def _table(name: str) -> property:
@@ -36,6 +50,8 @@ class Tables(TableStore):
         if start_from is not None and self.commit_no == 0:
             shared = (name for name in STORED_TABLES if name in start_from)
             self._tables = {name: start_from.written(name) for name in shared}
+            if start_from.is_indexed:
+                self._tables[INDEX] = start_from.written(INDEX)
 
     def __contains__(self, name: str) -> bool:
         if super().__contains__(name):
@@ -51,6 +67,44 @@ class Tables(TableStore):
         """A state that starts from these tables and keeps its changes in another folder."""
         return Tables(self.spark, folder, start_from=self)
 
+    @property
+    def is_indexed(self) -> bool:
+        """Whether the index is up to date, as it is once any commit has changed the entries."""
+        return INDEX in self and self.changed_in(INDEX) >= self.changed_in("entries")
+
+    def known_tournaments(self, matches: DataFrame) -> DataFrame:
+        """Stored tournament ids, among them all that some matches have.
+
+        Only the index partitions of those matches' months are read, if there is an index.
+        """
+        if not self.is_indexed:
+            return self.entries.select("tournament_id")
+        # The calendar bounds the number of months.
+        months = [month for (month,) in matches.select(_month(INDEX)).distinct().collect()]
+        return self._with_month(INDEX).where(F.col("month").isin(months)).drop("month")
+
+    def entries_since(self, day: Column) -> DataFrame:
+        """The entries from a constant day on, read from the partitions of those months alone."""
+        # Plain files, which have no partitions, have no month either.
+        may_hold = F.isnull("month") | (F.col("month") >= month_number(day))
+        recent = self._with_month("entries").where(may_hold)
+        return recent.where(F.col("event_date") >= day).drop("month")
+
+    def stage_without_version(self, version: date) -> Written:
+        """The rating history but for one version. Only plain files that hold it are rewritten."""
+        kept, own = [], f"/version={version}"
+        is_dropped = F.col("version").eqNullSafe(date_literal(version))
+        for path in self.written("ratings").paths:
+            if path.endswith(".parquet"):
+                rows = self.scan(Written(SCHEMAS["ratings"], (path,)))
+                is_free = rows.where(is_dropped).isEmpty()
+                kept += [path] if is_free else self.stage("ratings", rows.where(~is_dropped)).paths
+            elif files.exists(self.spark, path + own):
+                kept += files.glob(self.spark, f"{files.as_pattern(self.spark, path)}/version=*")
+            else:
+                kept.append(path)
+        return Written(SCHEMAS["ratings"], tuple(path for path in kept if not path.endswith(own)))
+
     def check_files(self, name: str) -> None:
         """Raise `SchemaMismatch` if a plain Parquet table differs from its declared schema.
 
@@ -71,9 +125,47 @@ class Tables(TableStore):
             rows = rows.selectExpr(*declared)
         return super().stage(name, rows)
 
+    def run_folder(self, name: str, run_id: str) -> str:
+        # One scan cannot mix partitioned folders with those that a state may have without months.
+        return super().run_folder("entries_by_month" if name == "entries" else name, run_id)
+
+    def commit(
+        self,
+        replace: Changes | None = None,
+        append: Changes | None = None,
+        notes: Mapping | None = None,
+    ) -> None:
+        """Commit some changes, and with any change to the entries that to their index."""
+        replace, append = replace or {}, append or {}
+        if ("entries" in replace) != ("entries" in append):
+            others = {**replace, **append}
+            lacks_index = "entries" in append and "entries" in self and not self.is_indexed
+            index = partial(self._stage_with_index, others.pop("entries"), lacks_index)
+            staged = ChainMap(*in_parallel(self.spark, [index, partial(self.stage_all, others)]))
+            replace, append = ({name: staged[name] for name in kind} for kind in (replace, append))
+            (append if "entries" in append and self.is_indexed else replace)[INDEX] = staged[INDEX]
+        super().commit(replace, append, notes)
+
+    def _stage_with_index(self, entries: DataFrame | Written, with_stored: bool) -> Changes:
+        staged = self.stage("entries", entries)
+        indexed = self.scan(self.written("entries").plus(staged) if with_stored else staged)
+        return {"entries": staged, INDEX: self.stage(INDEX, indexed[["tournament_id"]].distinct())}
+
+    def _with_month(self, name: str) -> DataFrame:
+        written = self.written(name)
+        schema = StructType([*written.schema, StructField("month", INT)])
+        return self.scan(Written(schema, written.paths))
+
     def _plain_path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
+        if name in ("entries", INDEX):
+            by_month = rows.withColumn("month", _month(name)).hint("rebalance", "month")
+            return super()._writer(name, by_month).partitionBy("month")
         writer = super()._writer(name, rows)
         return writer.partitionBy("version") if name == "ratings" else writer
+
+
+def _month(name: str) -> Column:
+    return month_number(tournament_date("tournament_id") if name == INDEX else "event_date")

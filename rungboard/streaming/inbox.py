@@ -8,10 +8,10 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from rungboard.session import STATE_ON_DISK, with_settings
 from rungboard.sources import files
-from rungboard.sources.exports import described_lines
 from rungboard.sources.schemas import SCHEMAS
 from rungboard.sources.scratch import job_scratch
 from rungboard.sources.store import TableStore
+from rungboard.sources.uploads import UploadFolder
 
 
 @dataclass(frozen=True)
@@ -36,23 +36,24 @@ class Inbox:
 
         A report can be any amount late, so state is kept for good, and therefore in RocksDB.
         """
-        reader = with_settings(spark, STATE_ON_DISK).readStream
-        return self._load(spark, reader.format("parquet").schema(SCHEMAS[table]))
+        reader = self._reader(with_settings(spark, STATE_ON_DISK)).schema(SCHEMAS[table])
+        return reader.parquet(files.as_pattern(spark, str(self.path)))
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
-        """The lines of arriving CSV files, as `described_lines`."""
-        return described_lines(self._load(spark, spark.readStream.format("text")))
+        """The lines of arriving CSV files, as `UploadFolder.scan` gives them, and a row of nulls.
 
-    def _load(self, spark: SparkSession, reader: DataStreamReader) -> DataFrame:
+        That row makes a batch of every poll, also if all that arrived is hidden from the source.
+        """
+        pulse = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+        lines = UploadFolder(spark, self.path).scan(self._reader(spark))
+        return lines.unionByName(pulse.load().select(), allowMissingColumns=True)
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        # By default, a file is ignored if it is a week older than the newest one.
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        path = str(self.path)
-        if files.is_file(spark, path):
-            # The file source takes a single file only in the form of a pattern.
-            folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        # By default, a file is ignored if it is a week older than the newest one.
-        return reader.option("maxFileAge", "36500d").load(path)
+        return reader
 
     def start(
         self,

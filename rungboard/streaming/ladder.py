@@ -19,17 +19,12 @@ from rungboard.jobs.publish import TIE_DECIMALS, publish_boards
 from rungboard.jobs.update import commit_period, stored_version
 from rungboard.ladder.cleaning import clean_matches, undated_matches
 from rungboard.ladder.rating import PeriodRater
-from rungboard.operators.joins import append_rows, lookup
-from rungboard.sources.exports import (
-    broken_lines,
-    split_export_lines,
-    typed_matches,
-    uploaded_files,
-)
-from rungboard.sources.file_order import with_row_seq
-from rungboard.sources.scratch import job_scratch
+from rungboard.operators.joins import absent_from, append_rows
+from rungboard.sources.exports import broken_lines, split_export_lines, typed_matches
+from rungboard.sources.scratch import job_scratch, materialize
 from rungboard.sources.store import TableStore
 from rungboard.sources.tables import Tables
+from rungboard.sources.uploads import UploadFolder, Uploads
 from rungboard.streaming.inbox import Inbox
 
 log = logging.getLogger(__name__)
@@ -108,8 +103,10 @@ def start_upload_updates(
 ) -> StreamingQuery:
     """`start_rating_updates` for dated CSV files, publishing both boards after each export.
 
-    Every file is listed in `uploads`, with a `reason` if it was refused or unreadable, and
-    unreadable lines go to `broken_lines`. With `as_parquet`, the inbox holds `export_lines`.
+    Files are found and dated as by the regular run, and those of one date are one export. Each is
+    listed once in `uploads`, with a `reason` if it was refused or unreadable; one that comes back
+    with another size counts as new. Unreadable lines go to `broken_lines`. With `as_parquet`, the
+    inbox holds `export_lines`.
     """
 
     def publish() -> None:
@@ -119,17 +116,25 @@ def start_upload_updates(
 
     rater = _ExportRater(state, PeriodRater(rule), eligibility, strict, publish)
 
+    def new_uploads(batch: DataFrame) -> Uploads | None:
+        folder = UploadFolder(state.spark, inbox.path)
+        listed = folder.listing()
+        if "uploads" in state:
+            listed = materialize(absent_from(listed, state.read("uploads"), ["full_path", "size"]))
+        undated, dated = listed.where(F.isnull("export_date")), listed.dropna(subset="export_date")
+        if not undated.isEmpty():
+            log.warning("refused files without a date in %s", inbox.path)
+            state.commit(append={"uploads": undated})
+        return None if dated.isEmpty() else folder.read(dated, batch)
+
     def on_batch(batch: DataFrame, number: int) -> None:
         # A stop may have come between rating an export and publishing it.
         publish()
         with job_scratch(state.spark) as scratch:
-            lines = batch if as_parquet else with_row_seq(batch)
-            uploads = scratch.keep(uploaded_files(lines))
-            lines = lookup(lines.drop("export_date"), uploads.drop("reason"), "file_name")
-            split = split_export_lines(lines, header_names)
-            exports = scratch.keep(typed_matches(split), "export_date")
-            broken = scratch.keep(broken_lines(split))
-            rater.rate(number, exports, uploads=uploads, broken_lines=broken)
+            if uploads := Uploads.of_lines(batch) if as_parquet else new_uploads(batch):
+                split = scratch.keep(split_export_lines(uploads.lines, header_names), "export_date")
+                listed, broken = scratch.keep(uploads.files), broken_lines(split)
+                rater.rate(number, typed_matches(split), uploads=listed, broken_lines=broken)
 
     spark = state.spark
     arriving = inbox.read(spark, "export_lines") if as_parquet else inbox.read_lines(spark)

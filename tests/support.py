@@ -59,6 +59,12 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row) for row in rows.collect()]
 
 
+def plan_of(rows: DataFrame, capsys) -> str:
+    capsys.readouterr()
+    rows.explain("formatted")
+    return capsys.readouterr().out
+
+
 def _sort_key(row: tuple):
     """Exact values first, so that rounding noise in floats cannot reorder different rows."""
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]

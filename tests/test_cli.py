@@ -21,7 +21,7 @@ def run(spark, tmp_path):
     return lambda command: main(command.replace("@", f"{tmp_path}/").split(), spark)
 
 
-def upload(folder, matches: list[dict], name: str = "export.csv", broken: tuple = ()) -> None:
+def upload(folder, matches: list[dict], name: str = "r_24_11_19.csv", broken: tuple = ()) -> None:
     folder.mkdir(exist_ok=True)
     with open(folder / name, "w", newline="", encoding="utf-8") as file:
         rows = ([match.get(name) for name in SPANISH_HEADERS.values()] for match in matches)
@@ -34,6 +34,7 @@ def test_a_ladder_from_first_upload_to_published_boards(spark, tmp_path, run):
     run("ingest @summer @typed --spanish-headers")
     run("backfill @typed @state")
     run("run @autumn @state @boards --run-date 2024-11-19 --spanish-headers --seasoned-games 9")
+    run("reconcile @state @report --backfill-date 2024-08-26 --seasoned-games 9")
     run("copy-state @state @state")
     run("export-csv @state @csv")
     run("query head_to_head @state --out @report")
@@ -43,6 +44,7 @@ def test_a_ladder_from_first_upload_to_published_boards(spark, tmp_path, run):
     assert leader == (1, "Name P2", "p2", "", 1439.5)
     assert CsvTables(spark, tmp_path / "csv").read("results").count() == 10
     assert TableStore(spark, tmp_path / "report").read("head_to_head").count() == 6
+    assert TableStore(spark, tmp_path / "report").read("disagreements").isEmpty()
 
 
 def test_a_stream_of_csv_uploads_equals_the_same_regular_runs(spark, tmp_path, run):

@@ -2,28 +2,34 @@
 
 import csv
 import gzip
+import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
-from rungboard.jobs.ingest import import_sheets, run_ingest
+from rungboard.jobs.ingest import import_sheets, list_imported, read_match_export, run_ingest
 from rungboard.jobs.publish import export_csv
 from rungboard.sources.csv_tables import CsvTables
-from rungboard.sources.exports import SPANISH_HEADERS, read_export_lines, read_match_export
+from rungboard.sources.exports import SPANISH_HEADERS
 from rungboard.sources.schemas import STATE_TABLES
+from rungboard.sources.sheets import UnknownHeader, read_sheet
 from rungboard.sources.tables import Tables
+from rungboard.sources.uploads import UploadFolder
 from tests.support import assert_same_rows, day, frame, tuples, write_tables
 
+UPLOADED = day("2025-02-10")
+
 
 def test_lines_keep_their_order_when_files_are_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
-    sizes = {"a 100%+20250210.csv": 40, "b_250217.csv": 900, "c_20250224.csv": 3}
+    sizes = {"a 100%+20250210.csv": 40, "b_25_02_17.csv": 900, "c_20250224.csv": 3}
     lines = [(name, f"line {number}") for name, size in sizes.items() for number in range(size)]
     for name in sizes:
         (tmp_path / name).write_text("".join(f"{line}\r\n" for n, line in lines if n == name))
-    found = sorted(tuples(read_export_lines(session, tmp_path)))
+    found = sorted(tuples(UploadFolder(session, tmp_path).read().lines))
     assert [(row[0], *row[2:]) for row in found] == [(n, *line) for n, line in enumerate(lines)]
     assert {row[1] for row in found[40:]} == {day("2025-02-17"), day("2025-02-24")}
 
@@ -32,14 +38,55 @@ def test_every_file_is_read_whatever_its_suffix(spark, tmp_path):
     for name in "a.csv", "b.CSV", "c.txt":
         (tmp_path / name).write_text(f"player_a\n{name}\n")
     (tmp_path / "d.csv.gz").write_bytes(gzip.compress(b"player_a\nd.csv.gz\n"))
-    found = read_match_export(spark, tmp_path).orderBy("row_seq").select("player_a")
+    matches = read_match_export(spark, tmp_path, export_date=UPLOADED)
+    found = matches.orderBy("row_seq").select("player_a")
     assert tuples(found) == [("a.csv",), ("b.CSV",), ("c.txt",), ("d.csv.gz",)]
 
 
 def test_texts_that_look_like_null_survive_an_export(spark, tmp_path):
     names = [(name,) for name in (None, "NA", "\\NA", "\\\\NA", "NAN", "NA\n", "")]
-    exported = CsvTables(spark, tmp_path).publish("names", frame(spark, "name string", names))
-    assert_same_rows(exported, names)
+    out = CsvTables(spark, tmp_path)
+    assert_same_rows(out.publish("names", frame(spark, "name string", names)), names)
+    assert exported_records(out, "names") == [["NA"], *map(list, names[1:])]
+    assert out.publish("names", frame(spark, "name string", [])).collect() == []
+    assert exported_records(out, "names") == []
+
+
+def test_records_with_line_breaks_are_read_across_the_blocks_of_a_file(spark, tmp_path):
+    session, rng = spark.newSession(), random.Random(1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    pieces = '"', ",", "\n", "\r\n", "\r", " ", "é", "NA"
+    rows = [["".join(rng.choices(pieces, k=rng.randrange(7))) for _ in "ab"] for _ in range(300)]
+    with open(tmp_path / "sheet.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows([["a", "b"], *rows])
+    found = read_sheet(session, [tmp_path / "sheet.csv"], StructType.fromDDL("b string, a string"))
+    in_order = found.orderBy("row_seq").select("a", "b", "reason")
+    assert tuples(in_order) == [(*row, None) for row in rows]
+
+
+def test_versions_come_in_two_forms_and_unfit_rows_are_set_aside(spark, tmp_path):
+    lines = [
+        ('1400.5,x,20240801," 007"', None),
+        ('NA,x,2024-08-01,"NA"', None),
+        ("1,x,pending,a", "bad_version"),
+        ("1,x,20240230,b", "bad_version"),
+        ("high,x,20240801,c", "bad_rating"),
+        ('1,5" disk,20240801,d', "broken_quoting"),
+        ("1,20240801", "wrong_field_count"),
+        ('1,x,20240801,"open', "broken_quoting"),
+        ("2,x,20240801,e", None),
+    ]
+    content = "\n".join(["rating,note,version,player", *(line for line, _ in lines), "", ""])
+    (tmp_path / "ratings.csv").write_text(content)
+    state, opened = Tables(spark, tmp_path / "state"), day("2024-08-01")
+    for _ in range(2):
+        import_sheets(tmp_path, state)
+    imported = [(0, opened, " 007", 1400.5), (1, opened, "NA", None), (8, opened, "e", 2.0)]
+    assert_same_rows(state.ratings, imported)
+    rejected = state.read("rejected_ratings").select("sheet", "record", "reason")
+    assert_same_rows(rejected, [("ratings", *line) for line in lines if line[1]])
+    fifth = list_imported(state, ["ratings"]).where("position = 5")
+    assert tuples(fifth) == [("ratings", 5, False, None, "c", None, opened, None)]
 
 
 def test_a_large_sheet_may_be_a_folder_of_files(spark, tmp_path):
@@ -54,7 +101,7 @@ def test_a_large_sheet_may_be_a_folder_of_files(spark, tmp_path):
 def test_headers_decide_the_columns(spark, tmp_path):
     content = '﻿resultado_a,mesa,tor_a,tienda,tor_a\n +2 ,9,007,"Club, ""Uno""",x\nNA,9,,NA,x\n'
     (tmp_path / "export.csv").write_text(content, encoding="utf-8")
-    matches = read_match_export(spark, tmp_path, SPANISH_HEADERS)
+    matches = read_match_export(spark, tmp_path, SPANISH_HEADERS, UPLOADED)
     found = matches.select("row_seq", "score_a", "player_a", "store", "player_b")
     assert_same_rows(found, [(1, 2, "007", 'Club, "Uno"', None), (2, None, None, None, None)])
 
@@ -63,7 +110,7 @@ def test_every_line_is_a_header_a_match_or_quarantined(spark, tmp_path):
     (tmp_path / "a.csv").write_text('player_a,player_b\nx,y\n\nx"x,y\nx,y,z\n')
     (tmp_path / "b.csv").write_text("\nx,y\n")
     (tmp_path / "c.csv").write_text('"player_a\nx\n')
-    upload = run_ingest(spark, tmp_path, None)
+    upload = run_ingest(spark, tmp_path, None, export_date=UPLOADED)
     assert tuples(upload.raw_matches.select("row_seq", "player_b")) == [(1, "y")]
     assert sorted(tuples(upload.read("broken_lines").select("row_seq", "file_name", "reason"))) == [
         (2, "a.csv", "empty_line"),
@@ -93,8 +140,7 @@ def test_exported_files_are_in_order_and_read_back(spread_spark, messy_folder, t
     exported = export_csv(state, out)
     for name in STATE_TABLES:
         in_order = tuples(exported[name].orderBy("position").drop("position"))
-        special = {None: "NA", "NA": "\\NA"}
-        as_text = [[special.get(value, str(value)) for value in row] for row in in_order]
+        as_text = [["NA" if value is None else str(value) for value in row] for row in in_order]
         assert exported_records(out, name) == as_text
         stored = state.read(name).drop("row_seq")
         assert_same_rows(CsvTables(spread_spark, tmp_path).read(name), stored, tolerance=0)
@@ -109,7 +155,7 @@ def test_a_second_export_replaces_the_first_at_full_precision(spark, tmp_path):
     assert found == [(day("2024-08-01"), "007", 1400.1234567890124)]
 
 
-def test_spreadsheet_tabs_are_imported_by_position_and_in_order(spark, tmp_path):
+def test_tabs_with_translated_headers_are_imported_by_position_and_in_order(spark, tmp_path):
     sheets = {
         "players": 'id,nombre,equipo\r\n007,"Ana\nMaría",NA\r\n007,Ana,\r\n',
         "ratings": "fecha,id,puntos\n2024-08-01,007,1400.5\n2024-08-01,007,\n",
@@ -121,7 +167,7 @@ def test_spreadsheet_tabs_are_imported_by_position_and_in_order(spark, tmp_path)
     assert_same_rows(state.players, [(0, "007", "Ana\nMaría", None), (1, "007", "Ana", None)])
     assert_same_rows(state.ratings.drop("version"), [(0, "007", 1400.5), (1, "007", None)])
 
-    (tmp_path / "ledger.csv").write_text("id,fecha\nT1,yesterday\n")
-    with pytest.raises(Exception, match="ledger.csv"):
+    (tmp_path / "ledger.csv").write_text("id,fecha,nota\nT1,2024-08-01,x\n")
+    with pytest.raises(UnknownHeader, match="ledger.csv"):
         import_sheets(tmp_path, state)
     assert Tables(spark, tmp_path / "state").commit_no == 1

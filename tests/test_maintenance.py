@@ -4,14 +4,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rungboard.jobs import maintenance
+from rungboard.ladder.accounts import InvalidAliases
 from rungboard.plans import ladder, streams
 from rungboard.sources.tables import Tables
 from rungboard.streaming import ladder as streamed
 from tests.season import match
-from tests.support import Stop, assert_same_rows, day, stop_at_call, tuples, write_tables
+from tests.support import Stop, assert_same_rows, day, frame, stop_at_call, tuples, write_tables
 
 V1, V2, V3 = map(day, ("2025-01-05", "2025-01-19", "2025-02-02"))
 HEADER = "tournament_id,status,game,player_a,name_a,player_b,score_a,score_b"
+ALIASES = "player string, merged_into string"
 
 
 def rows(columns: str, *values: tuple) -> list[dict]:
@@ -88,6 +90,32 @@ def test_ids_that_lost_their_zeros_become_one_person(spark, tmp_path):
     assert tuples(state.ledger) == [("T250106", day("2025-01-13"))]
 
 
+def test_a_map_with_chains_and_repeats_keeps_the_number_of_results(spark, tmp_path):
+    results = [match("T250106", id, "x") for id in "abf"]
+    state = Tables(spark, write_tables(tmp_path, results=results))
+    aliases = frame(spark, ALIASES, ["ab", "ab", "bc", "cd", "de", "ef", "ff"])
+    for _ in range(2):
+        report = maintenance.run_merge_accounts(state, aliases)
+        assert tuples(state.results["player_a", "player_b"]) == [("f", "x")] * 3
+        assert set(tuples(report["merged_into", "rating"])) == {("f", 1460.0), ("x", 1340.0)}
+
+
+@pytest.mark.parametrize(
+    "pairs, fault",
+    [
+        (["ab", "ba"], "cycle"),
+        (["ab", "bc", "cd", "db"], "cycle"),
+        (["ab", "ac"], "several targets"),
+        ([("a", None)], "lack an id"),
+    ],
+)
+def test_a_map_without_one_survivor_for_each_id_changes_nothing(spark, empty_folder, pairs, fault):
+    state = Tables(spark, empty_folder).branch()
+    with pytest.raises(InvalidAliases, match=fault):
+        maintenance.run_merge_accounts(state, frame(spark, ALIASES, pairs))
+    assert state.commit_no == 0
+
+
 def test_only_rated_players_with_several_names_or_ratings_offend(spark, tmp_path):
     sides = ("x", "Ana"), ("x", ""), ("x", "Ana"), ("new", "A"), ("new", "B")
     lines = (f"T250201,Reportado,Liga,{player},{name},y,2,0" for player, name in sides)
@@ -119,5 +147,5 @@ def test_a_stop_between_rating_and_publishing_loses_no_board(spark, tmp_path, mo
     full = [("full", 1, "idle", 1500.0), ("full", 2, "x", 1420.0), ("full", 3, "y", 1380.0)]
     both = [*full, ("active", 1, "x", 1420.0), ("active", 2, "y", 1380.0)]
     assert_same_rows(boards.drop("name", "team"), [(on, *row) for on in (V2, V3) for row in both])
-    uploads = Tables(spark, tmp_path / "out").read("uploads").drop("file_name")
+    uploads = Tables(spark, tmp_path / "out").read("uploads").select("export_date", "reason")
     assert_same_rows(uploads, [(V1, "stale_date"), (V2, None), (V3, None)])

@@ -10,14 +10,14 @@ from rungboard.config import UPDATE_RULE
 from rungboard.ladder.cleaning import clean_matches, rows_of_tournaments, unseen_tournaments
 from rungboard.ladder.corrections import corrected_results, last_reports
 from rungboard.ladder.rating import PeriodRater, count_pairings
-from rungboard.learning.features import traced_match_features
+from rungboard.learning.features import league_matches, traced_match_features
 from rungboard.operators import ranking
 from rungboard.operators.asof import DATES_PER_ERA, Timeline
 from rungboard.operators.joins import absent_from, with_group_totals
 from rungboard.plans import exports, ladder, named_queries
 from rungboard.sources.tables import Tables
 from tests.season import match
-from tests.support import stop_at_call, write_tables
+from tests.support import plan_of, stop_at_call, write_tables
 
 # Queries that are one lazy plan, so that explaining them shows all of their work.
 LAZY_QUERIES = [
@@ -28,12 +28,6 @@ LAZY_QUERIES = [
 ]
 
 
-def plan_of(rows: DataFrame, capsys) -> str:
-    capsys.readouterr()
-    rows.explain("formatted")
-    return capsys.readouterr().out
-
-
 @pytest.mark.parametrize("name", LAZY_QUERIES)
 def test_no_cross_join_python_udf_or_global_window(spark, small_folder, capsys, name):
     plan = plan_of(named_queries()[name](spark, small_folder), capsys)
@@ -69,20 +63,7 @@ def test_an_export_is_not_shuffled_however_many_tournaments_are_stored(spark, ca
     assert "hashpartitioning" not in plan_of(unseen, capsys)
 
 
-def _rate(matches: DataFrame) -> DataFrame:
-    opening = matches.selectExpr("player_a AS player", "1400D AS rating", "0L AS games").distinct()
-    return PeriodRater(UPDATE_RULE).close(count_pairings(matches), opening)
-
-
-def _as_of(matches: DataFrame) -> DataFrame:
-    history = matches.groupBy("player_b", F.col("day").alias("version")).count()
-    timeline = Timeline(history, "player_b", "version")
-    return timeline.backward(matches, "player_b", F.col("day"), "found")
-
-
 HOT_KEY_JOINS = {
-    "period": _rate,
-    "as of": _as_of,
     "group totals": lambda matches: with_group_totals(matches, "player_b", n=F.count("*")),
     "anti join": lambda matches: absent_from(matches, matches.where("id < 900"), "player_b"),
 }
@@ -133,10 +114,14 @@ def test_copies_of_one_match_are_spread_without_adaptive_execution(spark, tmp_pa
     assert sum(sizes) > 5900 and max(sizes) < 0.1 * sum(sizes)
 
 
-def test_match_features_need_at_most_twelve_shuffles(spread_spark, small_folder, capsys):
+def test_match_features_read_entries_once_and_need_nine_shuffles(spread_spark, small_folder, capsys):
     state = Tables(spread_spark, small_folder)
+    league = plan_of(league_matches(state.results, state.entries), capsys)
+    assert len(re.findall(r"\(\d+\) Exchange", league)) == 2
+    assert len(re.findall(r"\(\d+\) \w*Aggregate", league)) == 2
     traced = traced_match_features(state.results, state.entries, state.ratings, state.stores)
-    assert len(re.findall(r"\(\d+\) Exchange", plan_of(traced, capsys))) <= 12
+    plan = plan_of(traced, capsys)
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) <= 9 and plan.count("entries.parquet") == 1
 
 
 @pytest.mark.parametrize("versions", [20, 200])
@@ -148,7 +133,7 @@ def test_a_row_meets_few_spans_however_long_the_history(spark, versions):
     assert by_join_key.agg(F.max("count")).first()[0] == DATES_PER_ERA
 
 
-def test_a_week_of_the_replay_shuffles_the_snapshot_once(spread_spark, small_folder, capsys):
+def test_a_snapshot_without_buckets_is_shuffled_once(spread_spark, small_folder, capsys):
     state = Tables(spread_spark, small_folder)
     snapshot = state.ratings.selectExpr("player", "rating", "row_seq AS games")
     closing = PeriodRater(UPDATE_RULE).advance(count_pairings(state.results.limit(9)), snapshot)
