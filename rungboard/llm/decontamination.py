@@ -1,32 +1,34 @@
 """Find the documents that contain a benchmark's test items, even with their parts reordered.
 
-Items and documents are joined on seeds, the runs of `min_tile` words that they share. Where the
-seeds could cover enough of an item, greedy string tiling measures how much of it is really there.
-
-The benchmark is taken in blocks of bounded size. Each block goes to the tasks that read the
-documents, so no text is shuffled and a seed that is in most documents gathers nowhere.
+1. One pass over the corpus keeps the seeds, runs of `min_tile` words, that pass a Bloom filter of
+   the benchmark's seeds. No text is shuffled, and only that filter is gathered on the driver.
+2. Those are joined with the benchmark's seeds, under salts, so that one which is in most documents
+   gathers nowhere. A pair goes on if its shared seeds could cover enough of the item.
+3. Greedy string tiling measures how much of the item is really there. A tile consists of shared
+   seeds, so it needs only the stretches of the document that they cover.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungboard.llm.batches import Ragged, bounded_slices, ranges, text_pieces
+from rungboard.llm.batches import text_pieces
+from rungboard.llm.bloom import BloomFilter
+from rungboard.llm.seeds import Seeds
 from rungboard.llm.tasks import Batches, ids_and_texts, map_batches
 from rungboard.llm.tiling import Tile, greedy_tiles
-from rungboard.llm.words import bare_words, ngrams
-from rungboard.operators.joins import absent_from
-from rungboard.operators.ranking import with_total_before
-from rungboard.sources.scratch import Scratch
-
-FILTER_BITS = 22
-JOINED_AT_ONCE = 1 << 20
+from rungboard.operators.joins import lookup
+from rungboard.operators.salting import salted_lookup, salted_totals
+from rungboard.sources.scratch import Scratch, materialize
 
+_LONGS = pa.list_(pa.int64())
+_ITEM = pa.schema({"item_id": pa.int64(), "words": _LONGS, "seeds": _LONGS})
+_HIT = pa.schema({"row": pa.int64(), "doc_id": pa.int64(), "seed": pa.int64(), "places": _LONGS})
 _OVERLAP = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -35,28 +37,32 @@ _OVERLAP = pa.schema(
         "tiles": pa.list_(pa.struct([(field, pa.int64()) for field in Tile._fields])),
     }
 )
-_NO_OVERLAPS = _OVERLAP.empty_table()
 
 
 @dataclass(frozen=True)
 class Decontaminator:
-    """Compares documents with a benchmark, a table of `item_id` and `text`.
+    """Compares documents with a benchmark of any size, a table of `item_id` and `text`.
+
+    Words are runs of letters and digits, in lower case; in scripts without spaces, each character.
+    An item of fewer than `min_words` words has to be there whole. One that is even shorter than a
+    tile, such as 'Paris', must also be a line or a text of its own, or it would condemn all prose.
 
-    Words are runs of letters and digits, in lower case. A null or empty text, on either side,
-    matches nothing, and nor does an item of fewer than `min_words` words. Long texts are searched
-    whole. Rows that share an id, null included, are one document or item, judged by their best.
+    A null or empty text, on either side, matches nothing. Long texts are searched whole. Rows that
+    share an id, null included, are one document or item, judged by their best. Other columns are
+    ignored whatever their names, and either table may be empty.
 
     Attributes:
         min_tile: The fewest consecutive words that count as shared.
         min_coverage: The share of an item's words that tiles must cover.
         min_words: The fewest words that they must cover, so that a stock phrase is no evidence.
-        block_bytes: A block of the benchmark holds this much text, and at most one item more.
+        stock_seed_uses: A seed that the benchmark has more often is not joined on where an item's
+            other seeds suffice. This changes no result.
     """
 
     min_tile: int = 4
     min_coverage: float = 0.5
     min_words: int = 8
-    block_bytes: int = 16 << 20
+    stock_seed_uses: int = 16
 
     def __post_init__(self):
         if not (1 <= self.min_tile <= self.min_words and 0 < self.min_coverage <= 1):
@@ -64,10 +70,19 @@ class Decontaminator:
 
     def overlaps(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Return `doc_id`, `item_id`, `coverage` and `tiles` for each item found in each row."""
-        texts = ids_and_texts(documents)
-        searches = (partial(self._search, block) for block in self._blocks(benchmark))
-        found = [map_batches(texts, search, _OVERLAP) for search in searches]
-        return reduce(DataFrame.union, found or [texts.sparkSession.createDataFrame(_NO_OVERLAPS)])
+        with Scratch(documents.sparkSession) as scratch:
+            items = scratch.keep(self._items(benchmark))
+            seeds = items.select("item", "needed", F.posexplode("seeds").alias("at", "seed"))
+            search = partial(self._hits, BloomFilter.of(seeds, "seed"))
+            hits = scratch.keep(map_batches(ids_and_texts(documents), search, _HIT))
+
+            pairs = scratch.keep(self._candidates(hits, seeds))
+            wanted = salted_lookup(pairs, items["item", "seeds"], "item", "row", "inner")
+            wanted = wanted.selectExpr("row", "item", "explode(array_distinct(seeds)) AS seed")
+            shared = wanted.join(hits, ["row", "seed"]).groupBy("row", "doc_id", "item")
+            shared = scratch.keep(shared.agg(F.expr("collect_list(struct(seed, places)) shared")))
+            evidence = salted_lookup(shared, items, "item", "row", "inner")
+            return materialize(map_batches(evidence, self._tile, _OVERLAP))
 
     def report(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Return one row per `doc_id`, which says whether it is `contaminated`.
@@ -88,57 +103,77 @@ class Decontaminator:
 
     def drop_contaminated(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The rows, with all their columns, of the documents that contain no item."""
-        return absent_from(documents, self.overlaps(documents, benchmark), "doc_id")
-
-    def _blocks(self, benchmark: DataFrame) -> Iterator[pa.Table]:
-        items = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "text")
-        items = items.where("text != ''").distinct()
-        order = ["item_id", F.xxhash64("text")]
-        placed = with_total_before(items, "before", F.octet_length("text"), order)
-        placed = placed.selectExpr("item_id", "text", f"before DIV {self.block_bytes} AS block")
-        with Scratch(benchmark.sparkSession) as scratch:
-            placed = scratch.keep(placed, "block")
-            for (block,) in placed.select("block").distinct().collect():
-                yield placed.where(F.col("block") == block).toArrow()
-
-    def _search(self, block: pa.Table, batches: Batches) -> Batches:
-        items = bare_words(block["text"].combine_chunks()).hashes()
-        needed = np.maximum(np.ceil(self.min_coverage * items.lengths - 1e-9), self.min_words)
-        seeds = _SeedIndex(items, self.min_tile)
+        # Once written, the ids have a known size; if they are few, the documents are not shuffled.
+        flagged = materialize(self.overlaps(documents, benchmark).select("doc_id").distinct())
+        return lookup(documents, flagged, "doc_id", "left_anti")
+
+    def _items(self, benchmark: DataFrame) -> DataFrame:
+        """Each distinct `item` with its `words` and `seeds`, and the words `needed` to find it."""
+        texts = benchmark.selectExpr("CAST(item_id AS BIGINT) AS item_id", "text")
+        share = f"ceil({self.min_coverage}D * size(words) - 1e-9)"
+        return map_batches(texts.where("text != ''").distinct(), self._spell, _ITEM).selectExpr(
+            "*",
+            "monotonically_increasing_id() AS item",
+            f"least(size(words), greatest({share}, {self.min_words})) AS needed",
+        )
+
+    def _spell(self, batches: Batches) -> Batches:
         for piece in text_pieces(batches):
-            texts, rows = bare_words(piece["text"]).hashes(), []
-            for text, item in seeds.candidates(texts, needed):
-                tiles = greedy_tiles(items[item], texts[text], self.min_tile)
+            seeds = Seeds.of(piece["text"], self.min_tile)
+            both = seeds.words, seeds.by_text()
+            lists = (rows.with_values(rows.values.view(np.int64)).to_lists() for rows in both)
+            yield pa.record_batch([piece["item_id"], *lists], _ITEM)
+
+    def _hits(self, known: BloomFilter, batches: Batches) -> Batches:
+        first_row = TaskContext.get().partitionId() << 33
+        for piece in text_pieces(batches):
+            seeds = Seeds.of(piece["text"], self.min_tile, with_short_lines=True)
+            texts, hashes, places = seeds.grouped(known.passing(seeds.hashes))
+            ids = first_row + texts, piece["doc_id"].take(texts)
+            yield pa.record_batch([*ids, hashes.view(np.int64), places.to_lists()], _HIT)
+            first_row += len(piece)
+
+    def _candidates(self, hits: DataFrame, seeds: DataFrame) -> DataFrame:
+        """The pairs of a `row` and an `item` whose shared seeds could cover the words needed."""
+        met = salted_lookup(hits["row", "seed"], self._telling(seeds), "seed", "row", "inner")
+        counted = met.groupBy("row", "item", "lacking").count()
+        return counted.where(f"count * {self.min_tile} >= lacking").select("row", "item")
+
+    def _telling(self, seeds: DataFrame) -> DataFrame:
+        """The seeds to join on, with the words that their item is `lacking` without them.
+
+        A phrase that opens thousands of items would pair them all with every document that has it.
+        So an item takes its stock seeds for granted, as long as they cover less than it needs.
+        """
+        in_order = "OVER (PARTITION BY item ORDER BY NOT is_stock, at)"
+        counted = salted_totals(seeds, "seed", "item", is_stock=F.count("*") > self.stock_seed_uses)
+        return (
+            counted.selectExpr("*", f"least({self.min_tile}, at - lag(at) {in_order}) AS gain")
+            .selectExpr("*", f"is_stock AND sum(gain) {in_order} < needed AS granted")
+            .selectExpr("*", "needed - sum(IF(granted, gain, 0)) OVER (PARTITION BY item) lacking")
+            .where("NOT granted")
+            .select("seed", "item", "lacking")
+        )
+
+    def _tile(self, batches: Batches) -> Batches:
+        for batch in batches:
+            rows = []
+            for pair in (row.as_py() for row in batch.to_struct_array()):
+                tiles = self._tiles_of(pair["words"], pair["seeds"], pair["shared"])
                 covered = sum(tile.length for tile in tiles)
-                if covered >= needed[item]:
-                    ids = piece["doc_id"][text].as_py(), block["item_id"][item].as_py()
-                    coverage = covered / len(items[item])
-                    rows.append(dict(zip(_OVERLAP.names, (*ids, coverage, tiles))))
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows, _OVERLAP)
-
-
-class _SeedIndex:
-    """Every run of `size` words in some items, sorted by hash, behind a bitmap of those hashes."""
-
-    def __init__(self, items: Ragged, size: int):
-        seeds = ngrams(items, size)
-        order = np.argsort(seeds.values)
-        self._size, self._seeds, self._items = size, seeds.values[order], seeds.owners()[order]
-        self._present = np.zeros(1 << FILTER_BITS, bool)
-        self._present[self._seeds >> (64 - FILTER_BITS)] = True
-
-    def candidates(self, texts: Ragged, needed: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The pairs (text, item) whose shared seeds could cover the words that the item needs."""
-        seeds = ngrams(texts, self._size)
-        seeds = seeds.where(self._present[seeds.values >> (64 - FILTER_BITS)]).distinct()
-        firsts = np.searchsorted(self._seeds, seeds.values)
-        counts = np.searchsorted(self._seeds, seeds.values, "right") - firsts
-        owners = seeds.owners()
-        for rows in bounded_slices(seeds.with_values(counts).sums(np.int64), JOINED_AT_ONCE):
-            own = slice(seeds.offsets[rows.start], seeds.offsets[rows.stop])
-            items = self._items[ranges(firsts[own], counts[own])]
-            pairs = np.repeat(owners[own], counts[own]) * len(needed) + items
-            pairs, shared = np.unique(pairs, return_counts=True)
-            pairs = pairs[shared * self._size >= needed[pairs % len(needed)]]
-            yield from (divmod(pair, len(needed)) for pair in pairs.tolist())
+                if covered >= pair["needed"]:
+                    found = pair["doc_id"], pair["item_id"], covered / len(pair["words"]), tiles
+                    rows.append(dict(zip(_OVERLAP.names, found)))
+            yield pa.RecordBatch.from_pylist(rows, _OVERLAP)
+
+    def _tiles_of(self, item: list[int], seeds: list[int], shared: list[dict]) -> list[Tile]:
+        width, starts, text = min(self.min_tile, len(item)), dict(zip(seeds, range(len(seeds)))), {}
+        for hit in shared:
+            run = item[starts[hit["seed"]] : starts[hit["seed"]] + width]
+            for place in hit["places"]:
+                text.update(enumerate(run, place))
+        # One word that no item has stands for whatever follows a stretch.
+        places = sorted(text.keys() | {place + 1 for place in text})
+        sides = item, [text.get(place, 0) for place in places]
+        tiles = greedy_tiles(*(np.array(side, np.int64).view(np.uint64) for side in sides), width)
+        return [tile._replace(text_start=places[tile.text_start]) for tile in tiles]

@@ -4,11 +4,12 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rungboard.llm import bloom, decontamination, queries
 from rungboard.llm.decontamination import Decontaminator
 from rungboard.llm.tiling import greedy_tiles
 from rungboard.llm.words import mix
-from tests.llm.corpus import ODD_TEXTS, prose, random_words, table
-from tests.support import assert_same_rows
+from tests.llm.corpus import ODD_TEXTS, prose, random_words, table, write_folder
+from tests.support import assert_same_rows, stop_at_call
 
 
 def tiles_by_search(item: list, text: list, min_length: int) -> list[tuple]:
@@ -29,21 +30,64 @@ def test_tiles_equal_those_of_an_exhaustive_search(item, text, min_length):
     assert greedy_tiles(*hashed, min_length) == tiles_by_search(item, text, min_length)
 
 
-def test_seeds_and_blocks_lose_no_pair(spark):
+def test_neither_stock_seeds_nor_a_full_filter_lose_a_pair(spread_spark, tmp_path, monkeypatch):
     rng = random.Random(1)
     items = [rng.choices("abc", k=rng.randrange(2, 18)) for _ in range(12)]
     texts = [rng.choices("abc", k=rng.randrange(45)) for _ in range(40)]
     expected = []
     for doc_id, text in enumerate(texts):
         for item_id, item in enumerate(items):
-            covered = sum(length for _, _, length in tiles_by_search(item, text, 4))
-            if covered >= max(8, len(item) / 2):
-                expected.append((doc_id, item_id, covered / len(item)))
-    documents = table(spark, enumerate(map(" ".join, texts)))
-    benchmark = table(spark, enumerate(map(" ".join, items)), "benchmark")
-    found = Decontaminator(block_bytes=100).overlaps(documents, benchmark)
+            tiles = tiles_by_search(item, text, 4) if item != text else [(0, 0, len(item))]
+            covered = sum(length for _, _, length in tiles)
+            if covered >= min(len(item), max(8, len(item) / 2)):
+                expected.append((doc_id, item_id, covered / len(item), tiles))
+    documents, benchmark = (list(enumerate(map(" ".join, rows))) for rows in (texts, items))
+    folder = write_folder(tmp_path, documents=documents, benchmark=benchmark)
+    best = {row[0]: row for row in sorted(expected, key=lambda row: (row[2], -row[1]))}
+    report = queries.benchmark_contamination(spread_spark, folder).where("contaminated")
+    assert sorted(report.drop("contaminated").collect()) == sorted(best.values())
+
+    monkeypatch.setattr(bloom, "MAX_INDEX_BITS", 1)
+    tables = table(spread_spark, documents), table(spread_spark, benchmark, "benchmark")
+    assert sorted(Decontaminator(stock_seed_uses=1).overlaps(*tables).collect()) == expected
     assert len(expected) > 20
-    assert_same_rows(found.drop("tiles"), expected)
+
+
+def test_short_items_and_scripts_without_spaces_are_caught(spark):
+    items = ["What is the capital city of Australia?", "下列哪一项是光合作用的产物？", "Paris", "Yes\nNo"]
+    texts = {
+        1: items[0],
+        2: f"Quiz night: {items[0].lower()} Nobody knew.",
+        3: f"第三题，{items[1]}请选择。",
+        4: "The answer:\nParis.\nNext question",
+        5: items[3],
+        6: "What is the capital city of Austria?",
+        7: "We spent a week in Paris last spring.",
+        8: "光合作用需要阳光。",
+    }
+    found = Decontaminator().overlaps(
+        table(spark, texts.items()), table(spark, enumerate(items), "benchmark")
+    )
+    assert_same_rows(found["doc_id", "item_id"], [(1, 0), (2, 0), (3, 1), (4, 2), (5, 3)])
+
+
+def test_a_phrase_in_all_items_and_documents_pairs_none_of_them(spark, monkeypatch):
+    rng, opening = random.Random(3), "which of the following is true".split()
+    texts = [(n, " ".join(opening + random_words(rng, 14))) for n in range(600)]
+    sizes, keep = [], decontamination.Scratch.keep
+
+    def counted(scratch, rows):
+        kept = keep(scratch, rows)
+        sizes.append((kept.columns, kept.count()))
+        return kept
+
+    monkeypatch.setattr(decontamination.Scratch, "keep", counted)
+    passes = stop_at_call(monkeypatch, decontamination, "map_batches", 0)
+    tables = table(spark, texts[:301]), table(spark, texts[300:], "benchmark")
+    found = Decontaminator().overlaps(*tables)
+    assert_same_rows(found.drop("tiles"), [(300, 300, 1.0)])
+    assert (["row", "item"], 1) in sizes
+    assert [rows.columns for rows, *_ in passes].count(["doc_id", "text"]) == 1
 
 
 def test_reordered_items_are_caught_and_clean_or_odd_rows_stay(spark):
@@ -53,7 +97,7 @@ def test_reordered_items_are_caught_and_clean_or_odd_rows_stay(spark):
     leaked = [(10, reordered), *[(11, ", ".join(item).upper())] * 2, (None, " ".join(item[:15]))]
     clean = [(20, " ".join(item[:14])), (21, " ".join(item[::-1])), (22, "too short to count")]
     documents = table(spark, [*leaked, *clean, *enumerate(ODD_TEXTS)])
-    items = [(7, " ".join(item)), (5, " ".join(item)), (1, None), (2, ""), (None, clean[2][1])]
+    items = [(7, " ".join(item)), (5, " ".join(item)), (1, None), (2, ""), (3, "?"), (None, "too")]
     benchmark = table(spark, items * 2, "benchmark")
     clean_ids = [20, 21, 22, *range(len(ODD_TEXTS))]
 

@@ -1,10 +1,12 @@
 import random
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from rungboard.llm.queries import read_table
 from rungboard.llm.subwords import default_tokenizer_file
 from rungboard.llm.token_files import read_token_files
 from rungboard.sources.scratch import materialize
@@ -17,10 +19,11 @@ def test_every_stage_takes_effect_despite_odd_rows_and_extra_columns(spark, tmp_
     good = [(n, prose(rng, 150), "books" if n % 3 else None) for n in range(60)]
     junk = [(n, prose(rng, 150).replace(" ", " | "), "books") for n in range(100, 130)]
     copies = [(200, good[0][1], "books"), (201, good[1][1] + " word1", None)]
-    leaked = [(300, f"{prose(rng, 150)} {item}", "books")]
+    items = [item, "What is the capital city of Australia?", "下列哪一项是光合作用的产物？"]
+    leaked = [(n, f"{prose(rng, 150)} {text}", "books") for n, text in enumerate(items, 300)]
     odd = [*enumerate(ODD_TEXTS, 400), (None, prose(rng, 150)), good[5]]
     labels = [(row[0], int(row in good)) for row in good[10:] + junk[10:]]
-    folder = write_folder(tmp_path, labels=labels, benchmark=[(1, item)])
+    folder = write_folder(tmp_path, labels=labels, benchmark=enumerate(items))
 
     docs, seen = table(spark, [*good, *junk, *copies, *leaked, *odd]), {}
     for name, stage in corpus_pipeline.STAGES:
@@ -32,7 +35,7 @@ def test_every_stage_takes_effect_despite_odd_rows_and_extra_columns(spark, tmp_
     def ids(stage: str) -> set:
         return {row.doc_id for row in seen[stage]} - {None, *range(400, 500)}
 
-    assert ids("quality") == {*range(60), 200, 201, 300}
+    assert ids("quality") == {*range(60), 200, 201, 300, 301, 302}
     assert ids("near_dedup") == {*range(60), 300}
     assert ids("decontamination") == set(range(60))
     words = Counter()
@@ -48,5 +51,15 @@ def test_every_stage_takes_effect_despite_odd_rows_and_extra_columns(spark, tmp_
     assert Counter(decoded) == Counter((row.doc_id, row.text) for row in seen["mixing"])
 
 
+def test_a_run_encodes_only_documents_that_every_stage_keeps(spark, small_folder, tmp_path):
+    index = corpus_pipeline.run(spark, small_folder, str(tmp_path)).orderBy("start").collect()
+    assert [row.start for row in index] == [0, *accumulate(row.n_tokens for row in index[:-1])]
+    texts = dict(read_table(spark, small_folder, "documents")["doc_id", "text"].collect())
+    kept = [texts[doc_id] for doc_id in {row.doc_id for row in index}]
+    assert len(texts) / 3 < len(set(kept)) == len(kept)
+    items = read_table(spark, small_folder, "benchmark").collect()
+    assert not any(item.text in text for item in items for text in kept)
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path)).collect() == []
