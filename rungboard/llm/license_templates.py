@@ -1,45 +1,64 @@
 """The standard wording of common licences and of the notices that point to them."""
 
-# SPDX identifiers, with the names that one-line notices call them by.
+NO_LICENSE = "LicenseRef-All-Rights-Reserved"
+
+# The Creative Commons conditions, abbreviated and in full, and the versions with their editions.
+CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+CC_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# The GNU licences: kind, version, and the date in the title of the full text.
+GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+    "GPL-1.0": ("General", "1", "February 1989"),
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+}
+
+# SPDX identifiers, with the names that notices call them by.
 LICENSE_NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": (
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
+    **{
+        f"CC-{short}-{version}": (
+            f"CC {short} {version}",
+            f"a Creative Commons {full} {version} {edition} License",
+            f"the Creative Commons {full} {version} {edition} License",
+        )
+        for short, full in CC_CONDITIONS.items()
+        for version, edition in CC_VERSIONS.items()
+    },
+    "CC0-1.0": ("CC0 1.0",),
+    **{
+        spdx: (f"the GNU {kind} Public License, version {version}",)
+        for spdx, (kind, version, _) in GNU_LICENSES.items()
+    },
     "ISC": ("the ISC License",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "MIT": ("the MIT License",),
+    "MPL-1.1": ("the Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("the Mozilla Public License, Version 2.0",),
+    "Unlicense": ("the Unlicense",),
 }
 
-# The usual forms of a one-line notice.
-NOTICE_FORMS = (
-    "Licensed under {}.",
-    "Released under {}.",
-    "Distributed under {}.",
-    "This work is licensed under {}.",
-    "This project is licensed under {}.",
-)
+# How a notice goes on after "Licensed", "Released", "This work is available" and the like.
+NOTICE_FORMS = "under {}", "under the terms of {}"
+
+# A passage must have each of these that a template has, like its numbers and the words of its name.
+NAMING_WORDS = "attribution", "conditions", "gnu", "license", "mozilla", "under"
+
+# Words that tell siblings apart. A passage must have exactly those that a template has.
+VARIANT_WORDS = """acknowledgment advertising affero alike commercial derivatives endorse lesser nc
+    nd noderivatives noncommercial sa sharealike""".split()
 
 # The paragraphs of the licences and of their standard file headers.
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -64,14 +83,14 @@ notice appear in all copies."""
 BSD_TWO_CLAUSES = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
 
-1. Redistributions of source code must retain the above copyright notice, this list of conditions
+* Redistributions of source code must retain the above copyright notice, this list of conditions
 and the following disclaimer.
 
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+* Redistributions in binary form must reproduce the above copyright notice, this list of conditions
 and the following disclaimer in the documentation and/or other materials provided with the
 distribution."""
 
-BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
+BSD_THIRD_CLAUSE = """* Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
@@ -93,6 +112,8 @@ under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR COND
 either express or implied. See the License for the specific language governing permissions and
 limitations under the License."""
 
+GNU_TITLE = "GNU {} Public License, Version {}, {}"
+
 GNU_GRANT = """This program is free software: you can redistribute it and/or modify it under the
 terms of the GNU {} Public License as published by the Free Software Foundation, either version {}
 of the License, or (at your option) any later version."""
@@ -102,21 +123,25 @@ If a copy of the MPL was not distributed with this file, You can obtain one at""
 
 UNLICENSE_DEDICATION = "This is free and unencumbered software released into the public domain."
 
-# A licence's granting paragraph is a template of its own, so that it is found above other text.
+# A long licence is known by its title, or by the notice that it asks for.
 LICENSE_TEXTS = (
-    ("AGPL-3.0", GNU_GRANT.format("Affero General", 3)),
+    ("Apache-2.0", "Apache License, Version 2.0, January 2004"),
     ("Apache-2.0", APACHE_GRANT),
     ("Apache-2.0", f"{APACHE_GRANT}\n\n{APACHE_TERMS}"),
     ("BSD-2-Clause", f"{BSD_TWO_CLAUSES}\n\n{BSD_DISCLAIMER}"),
-    ("BSD-3-Clause", BSD_THIRD_CLAUSE),
     ("BSD-3-Clause", f"{BSD_TWO_CLAUSES}\n\n{BSD_THIRD_CLAUSE}\n\n{BSD_DISCLAIMER}"),
-    ("GPL-2.0", GNU_GRANT.format("General", 2)),
-    ("GPL-3.0", GNU_GRANT.format("General", 3)),
+    *(
+        (f"CC-{short}-4.0", f"Creative Commons {full} 4.0 International Public License")
+        for short, full in CC_CONDITIONS.items()
+    ),
+    ("CC0-1.0", "Creative Commons Legal Code: CC0 1.0 Universal"),
+    *((spdx, GNU_GRANT.format(*parts)) for spdx, parts in GNU_LICENSES.items()),
+    *((spdx, GNU_TITLE.format(*parts)) for spdx, parts in GNU_LICENSES.items()),
     ("ISC", ISC_GRANT),
-    ("LGPL-3.0", GNU_GRANT.format("Lesser General", 3)),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    (NO_LICENSE, "All rights reserved."),
     ("MIT", MIT_GRANT),
     ("MIT", f"{MIT_GRANT}\n\n{MIT_TERMS}"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
     ("MPL-2.0", MPL_HEADER),
     ("Unlicense", UNLICENSE_DEDICATION),
 )

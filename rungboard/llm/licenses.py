@@ -1,26 +1,43 @@
 """Recognise licences by the Dice coefficient over word bigrams, with DataFrame functions alone.
 
-A licence may be a whole file, a paragraph at its top or one line at its end, so each text is
-compared at all three sizes. For sets of bigrams `A` and `B` the coefficient is
-`2 |A & B| / (|A| + |B|)`. It cannot exceed `2 min(|A|, |B|) / (|A| + |B|)`, which rules out the
-templates that are much longer or shorter than a passage without loss.
+For sets of bigrams `A` and `B` the coefficient is `2 |A & B| / (|A| + |B|)`. It cannot exceed
+`2 min(|A|, |B|) / (|A| + |B|)`, which rules out the templates that are much longer or shorter than
+a passage. The same bound says how many of a template's bigrams a match can lack, so it must have
+one of a few: the template's anchors, its longest bigrams. Passages meet templates only on those.
+
+A licence may be a whole text, a paragraph or a line, so all of these are passages. It may also run
+on within one, so the window of a template's length around each anchor is a passage too.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rungboard.llm.license_templates import TEMPLATES
+from rungboard.llm.license_templates import NAMING_WORDS, NO_LICENSE, TEMPLATES, VARIANT_WORDS
 
-MAX_BROADCAST_CHARS = 4_000_000
+MAX_TEMPLATE_CHARS = 16_000_000
 
 # Lines without a letter or digit, such as the empty lines of a comment, end a paragraph.
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
-NOT_A_WORD = r"[^\p{L}\p{N}]+"
-# What differs between copies of one licence: links, and the year and holder of the copyright.
-VARYING_PARTS = r"https?://\S+|copyright +(?:\(c\)|©|\d{4})[^\n]{0,100}?(?=all rights|\. |\n|$)"
+# Each identifier in an SPDX expression. It is marked with § to be read as a single word.
+SPDX_IDENTIFIER = (
+    r"(?:spdx-license-identifier:|\G(?!\A)[ )]+(?:or|and) )[ \t(]*"
+    r"([a-z0-9.-]*[a-z0-9])\+?(?: with [\w.-]+)?"
+)
+WORD = r"\p{L}++|\d++(?:\.\d++)?|§[a-z0-9.-]++"
+# What differs between copies of one licence: links, the year and holder of the copyright, and the
+# ways to write a version.
+VARYING_PARTS = (
+    r"https?://\S+|copyright +(?:\(c\)|©|\d{4})[^\n]{0,100}?(?=all rights|spdx|\. |\n|$)"
+    r"|v(?:ersion)?+(?=\.?\s{0,80}\d)|\.0(?!\d)|-(?<=\d-)(?:only|or-later)"
+)
+OTHER_SPELLINGS = {
+    "library general": "lesser general",
+    "licenc": "licens",
+    "noderivs": "noderivatives",
+}
 
 
 def scan_licenses(
@@ -30,88 +47,132 @@ def scan_licenses(
 ) -> DataFrame:
     """Return one row per `doc_id` with `license`, `dice` and `licenses`.
 
-    A passage counts for the template that it is most like, if their coefficient reaches
-    `min_dice`. `licenses` lists all that a document has; `license` is the one with the highest
-    `dice`. Ties go to the first name in code point order.
+    A passage counts for a template if their coefficient reaches `min_dice`, and it has the same
+    name, version and variant words; so an unknown sibling never gets a known licence's name.
+    `licenses` lists all that a document has; `license` is the one with the highest `dice`. Ties go
+    to the first name in code point order, and a mere reservation of rights comes last.
 
     Without a match, as for a null or empty text, the list is empty and the rest null. Long texts
-    are compared whole. Rows that share an id, null included, are one document.
+    are searched whole. Rows that share an id, null included, are one document. Other columns are
+    ignored whatever their names, and an empty table gives no rows.
 
     Args:
-        templates: Pairs of a licence's name and a wording of it.
+        templates: Pairs of a licence's name and a wording of it. They are broadcast.
     """
-    if not 0 < min_dice <= 1:
-        raise ValueError("min_dice must be above 0 and at most 1")
-    known = _template_bigrams(documents.sparkSession, templates)
-    longest = known.agg(F.max("template_size")).first()[0] or 0
-    if sum(len(text) for _, text in templates) <= MAX_BROADCAST_CHARS:
-        known = F.broadcast(known)
-
-    passages = F.posexplode(F.transform(_passages("text"), _bigrams)).alias("place", "bigrams")
-    passages = documents.select("doc_id", F.xxhash64("text").alias("version"), passages)
-    passage, size = ["doc_id", "version", "place"], F.size("bigrams")
-    in_reach = passages.where(size * min_dice <= longest * (2 - min_dice) + 1e-9)
-    bigrams = in_reach.select(*passage, size.alias("size"), F.explode("bigrams").alias("bigram"))
-
-    def dice(shared: Column) -> Column:
-        return 2 * shared / (F.col("size") + F.col("template_size"))
+    if not 0 < min_dice <= 1 or sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"needs 0 < min_dice <= 1 and at most {MAX_TEMPLATE_CHARS} characters")
 
+    known = _read_templates(documents.sparkSession, templates)
     matches = (
-        bigrams.join(known, "bigram")
-        .where(dice(F.least("size", "template_size")) >= min_dice)
-        .groupBy(*passage, "size", "template", "license", "template_size")
-        .agg(dice(F.count_distinct("bigram_no")).alias("dice"))
+        _candidates(documents, _anchors(known, min_dice), min_dice)
+        .join(F.broadcast(known), "template")
+        .where(_is_same_variant(F.col("words"), F.col("template_marks")))
+        .withColumn("bigrams", F.coalesce("bigrams", _bigrams(F.col("words"))))
+        .withColumn("dice", F.expr(_dice("size(array_intersect(bigrams, template_bigrams))")))
         .where(F.col("dice") >= min_dice)
-        .groupBy(*passage)
-        .agg(F.min(F.struct((-F.col("dice")).alias("rank"), "license")).alias("best"))
+        .selectExpr("doc_id", f"struct(license = '{NO_LICENSE}', -dice AS rank, license) AS found")
     )
     everyone = matches.unionByName(documents.select("doc_id"), allowMissingColumns=True)
     return everyone.groupBy("doc_id").agg(
-        F.min("best")["license"].alias("license"),
-        (-F.min("best")["rank"]).alias("dice"),
-        F.sort_array(F.collect_set("best.license")).alias("licenses"),
+        F.min("found")["license"].alias("license"),
+        (-F.min("found")["rank"]).alias("dice"),
+        F.sort_array(F.collect_set("found.license")).alias("licenses"),
+    )
+
+
+def _candidates(documents: DataFrame, anchors: DataFrame, min_dice: float) -> DataFrame:
+    """The `words` of each passage that has an anchor of a `template` and is within its size bounds.
+
+    Windows come without their `bigrams`, since most are found many times over.
+    """
+    whole = F.col("text")
+    sizes = F.array(whole), F.split(whole, PARAGRAPH_BREAK), F.split(whole, "\n")
+    passages = (
+        documents.select("doc_id", _normalised(F.col("text")).alias("text"))
+        .select("doc_id", F.posexplode(F.array_distinct(F.concat(*sizes))).alias("place", "text"))
+        .select("doc_id", "place", _words(F.col("text")).alias("words"))
+        .withColumns({"bigrams": _bigrams(F.col("words")), "used": F.array_distinct("words")})
+    )
+    window = "slice(words, greatest(at - lead, 0) + 1, length + least(at - lead, 0))"
+    is_in_bounds = f"{_dice('least(size(bigrams), template_size)')} >= {min_dice}D"
+    both = f"""array(
+        IF(place = 0, struct({window} AS words, NULL AS bigrams), NULL),
+        IF({is_in_bounds}, struct(used AS words, bigrams), NULL))"""
+    return (
+        _each_bigram(passages)
+        .join(F.broadcast(anchors), "bigram")
+        .selectExpr("doc_id", "template", f"inline({both})")
+        .where("words IS NOT NULL")
+        .distinct()
     )
 
 
-def _normalised(text: Column | str) -> Column:
-    """Lower case, one spelling of the word licence, and no varying parts; line breaks stay."""
-    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_replace(spelled, VARYING_PARTS, " ")
+def _anchors(known: DataFrame, min_dice: float) -> DataFrame:
+    """Each anchor `bigram`, with the words that `lead` up to it and its template's `length`."""
+    longest_first = "ORDER BY length(word || next_word) DESC, word, next_word"
+    least_shared = f"ceil(template_size * {min_dice / (2 - min_dice)}D - 1e-9)"
+    bigrams = _each_bigram(known.withColumnRenamed("template_words", "words"))
+    ranked = bigrams.where("next_word IS NOT NULL").selectExpr(
+        "template",
+        "bigram",
+        "at AS lead",
+        "size(words) AS length",
+        "template_size",
+        f"dense_rank() OVER (PARTITION BY template {longest_first}) AS rank",
+    )
+    return ranked.where(f"rank <= template_size - {least_shared} + 1").drop("rank")
+
+
+def _dice(shared: str) -> str:
+    return f"2 * {shared} / (size(bigrams) + template_size)"
 
 
-def _passages(text: str) -> Column:
-    """The whole normalised text, its paragraphs and its lines, each once."""
+def _each_bigram(rows: DataFrame) -> DataFrame:
+    # A plain explode would make Spark test for empty arrays, and compute the words again for that.
+    each = rows.select("*", F.posexplode_outer("words").alias("at", "word"))
+    pairs = each.withColumn("next_word", F.expr("get(words, at + 1)"))
+    return pairs.withColumn("bigram", F.xxhash64("word", "next_word"))
 
-    def at_all_sizes(whole: Column) -> Column:
-        return F.concat(F.array(whole), F.split(whole, PARAGRAPH_BREAK), F.split(whole, "\n"))
 
-    return F.array_distinct(_computed_once(_normalised(text), at_all_sizes))
+def _is_same_variant(words: Column, marks: Column) -> Column:
+    """Whether a passage has all of a template's marks, and no other variant or version."""
+    strangers, has_version = F.array_except(words, marks), F.exists(marks, _is_number)
+    differs = F.exists(strangers, lambda w: w.isin(*VARIANT_WORDS) | _is_number(w) & has_version)
+    return (F.size(F.array_except(marks, words)) == 0) & ~differs
 
 
-def _bigrams(normalised: Column) -> Column:
-    """The distinct hashes of a text's pairs of words."""
+def _is_number(word: Column) -> Column:
+    return word.rlike(r"\A\d")
 
-    def pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        return F.transform(following, lambda word, at: F.xxhash64(F.get(words, at), word))
 
-    words = F.array_remove(F.split(normalised, NOT_A_WORD), "")
-    return F.array_distinct(_computed_once(words, pairs))
+def _normalised(text: Column) -> Column:
+    """Lower case, one spelling, and no varying parts; line breaks stay."""
+    text = F.lower(text)
+    for other, usual in OTHER_SPELLINGS.items():
+        text = F.replace(text, F.lit(other), F.lit(usual))
+    marked = F.regexp_replace(text, SPDX_IDENTIFIER, " spdx §$1 ")
+    return F.regexp_replace(marked, VARYING_PARTS, "")
 
 
-def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, without Spark evaluating the value again wherever it is mentioned."""
-    return F.transform(F.array(value), use)[0]
+def _words(normalised: Column) -> Column:
+    return F.regexp_extract_all(normalised, F.lit(WORD), 0)
 
 
-def _template_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _bigrams(words: Column) -> Column:
+    """The distinct hashes of the pairs in a column of words."""
+    following = F.slice(words, 2, F.size(words))
+    return F.array_distinct(F.transform(following, lambda word, at: F.xxhash64(words[at], word)))
+
+
+def _read_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     rows = spark.range(0, 1, 1, 1).select(F.posexplode(listed).alias("template", "pair"))
-    name, wording = F.col("pair")[0], _normalised(F.col("pair")[1])
-    rows = rows.select("template", name.alias("license"), _bigrams(wording).alias("bigrams"))
-    return rows.select(
-        "template",
-        "license",
-        F.size("bigrams").alias("template_size"),
-        F.posexplode("bigrams").alias("bigram_no", "bigram"),
+    name, wording, words = F.col("pair")[0], F.col("pair")[1], F.col("template_words")
+    marks = F.filter(words, lambda w: w.isin(*NAMING_WORDS, *VARIANT_WORDS) | _is_number(w))
+    marks = F.array_union(marks, F.array_intersect(words, _words(F.lower(name))))
+    return (
+        rows.withColumns({"license": name, "template_words": _words(_normalised(wording))})
+        .withColumns({"template_bigrams": _bigrams(words), "template_marks": marks})
+        .withColumn("template_size", F.size("template_bigrams"))
+        .drop("pair")
     )

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from itertools import pairwise
@@ -8,45 +9,96 @@ from rungboard.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, prose, table, write_folder
 from tests.support import assert_same_rows
 
+BODY = prose(random.Random(2), 30_000)
+HOLDER = "Copyright (c) 2031 Made-up Works Ltd"
+
+
+def best_dice(text: str, template: str, min_dice: float) -> float:
+    """Compare a template with every passage, and with the window at every one of its anchors."""
+    words, pairs = text.split(), list(pairwise(template.split()))
+    known = set(pairs)
+    spare = len(known) - math.ceil(len(known) * min_dice / (2 - min_dice) - 1e-9)
+    anchors = sorted(known, key=lambda pair: (-len("".join(pair)), pair))[: spare + 1]
+    passages = [passage.split() for passage in (text, *text.split("\n\n"), *text.split("\n"))]
+    for at, pair in enumerate(pairwise(words)):
+        starts = (at - lead for lead, own in enumerate(pairs) if own == pair and pair in anchors)
+        passages += [words[max(start, 0) : start + len(pairs) + 1] for start in starts]
+    sets = [set(pairwise(passage)) for passage in passages if len(passage) > 1]
+    return max((2 * len(own & known) / (len(own) + len(known)) for own in sets), default=0)
+
+
+def assert_found(spark, tmp_path, cases: list[tuple[str, str]]) -> None:
+    folder = write_folder(tmp_path, documents=[(n, text) for n, (text, _) in enumerate(cases)])
+    found = queries.license_scan(spark, folder)["doc_id", "licenses"]
+    assert dict(found.collect()) == {n: names.split() for n, (_, names) in enumerate(cases)}
+
 
 def test_matches_equal_a_comparison_with_every_template(spread_spark):
     rng = random.Random(1)
 
-    def line() -> str:
-        return " ".join(rng.choices("abcd", k=rng.randrange(1, 14)))
+    def line(least: int = 1) -> str:
+        return " ".join(rng.choices(["a", "b", "cc", "d", "eee"], k=rng.randrange(least, 14)))
 
-    templates = [(f"L{number % 9}", line()) for number in range(25)]
+    templates = [(f"L{number % 9}", line(5)) for number in range(25)] + [("one word", "a")]
     texts = [rng.choice(["\n", "\n\n"]).join(line() for _ in range(n % 3 + 1)) for n in range(150)]
     expected = []
     for doc_id, text in enumerate(texts):
-        matches = []
-        for passage in {text, *text.split("\n\n"), *text.split("\n")}:
-            own = set(pairwise(passage.split()))
-            known = ((name, set(pairwise(words.split()))) for name, words in templates)
-            ranked = [(-2 * len(own & t) / (len(own) + len(t)), name) for name, t in known if own]
-            matches += [best for best in sorted(ranked)[:1] if -best[0] >= 0.7]
+        ranked = ((-best_dice(text, template, 0.7), name) for name, template in templates)
+        matches = [match for match in ranked if -match[0] >= 0.7]
         rank, name = min(matches, default=(None, None))
         expected.append((doc_id, name, rank and -rank, sorted({name for _, name in matches})))
     assert 30 < sum(row[1] is not None for row in expected) < 140
     assert_same_rows(scan_licenses(table(spread_spark, enumerate(texts)), templates, 0.7), expected)
 
 
-def test_files_headers_and_notices_are_recognised(spark):
-    body = prose(random.Random(2), 30_000)
-    holder = "Copyright (c) 2031 Made-up Works Ltd"
-    header = re.sub("(?m)^", " * ", f"{holder}\n\n{wording.GNU_GRANT.format('Lesser General', 3)}")
+def test_files_headers_and_notices_are_recognised(spark, tmp_path):
+    header = re.sub("(?m)^", " * ", f"{HOLDER}\n\n{wording.GNU_GRANT.format('Lesser General', 3)}")
+    two_clauses = f"{HOLDER}\n\n{wording.BSD_TWO_CLAUSES}".replace("*", "1.", 1).replace("*", "2.")
+    third_clause = wording.BSD_THIRD_CLAUSE.replace("the copyright holder", "Made-up Works Ltd")
     cases = [
-        (f"MIT License\n\n{holder}\n\n{wording.MIT_GRANT}\n\n{wording.MIT_TERMS}", ["MIT"]),
-        (f"{holder}\n\n{wording.BSD_TWO_CLAUSES}\n\n{wording.BSD_DISCLAIMER}", ["BSD-2-Clause"]),
-        (f"/*\n{header}\n */\n{body}", ["LGPL-3.0"]),
-        (f"{body}\nRELEASED under the MIT Licence!\n{body}", ["MIT"]),
-        (f"{body}\r\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
-        (f"{holder}. All rights reserved.", ["LicenseRef-All-Rights-Reserved"]),
-        ("Released under the MIT License\nLicensed under CC BY 4.0", ["CC-BY-4.0", "MIT"]),
-        ("He was released under the old bridge without a license.", []),
+        (f"MIT License\n\n{HOLDER}\n\n{wording.MIT_GRANT}\n\n{wording.MIT_TERMS}", "MIT"),
+        (f"{HOLDER}\n{wording.MIT_GRANT}\n{BODY}", "MIT"),
+        (f"{two_clauses}\n\n{wording.BSD_DISCLAIMER}", "BSD-2-Clause"),
+        (f"{two_clauses}\n\n{wording.BSD_DISCLAIMER}\n\n{BODY}", "BSD-2-Clause"),
+        (f"{BODY} {two_clauses}\n{third_clause}\n{wording.BSD_DISCLAIMER}", "BSD-3-Clause"),
+        (f"/*\n{header}\n */\n{BODY}", "LGPL-3.0"),
+        (f" GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n{BODY}", "LGPL-3.0"),
+        (f"Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n{BODY}", "CC0-1.0"),
+        (f"{BODY}\nRELEASED under the MIT Licence!\n{BODY}", "MIT"),
+        (f"{BODY}. It is available under the Apache License v2.0, so use it. {BODY}", "Apache-2.0"),
+        (f"{BODY}\r\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        (f"{HOLDER}. All rights reserved.", "LicenseRef-All-Rights-Reserved"),
+        ("Released under the MIT License\nLicensed under CC BY 4.0", "CC-BY-4.0 MIT"),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0", "Apache-2.0 MIT"),
+        ("SPDX-License-Identifier: (GPL-2.0-only WITH Some-note) AND ISC", "GPL-2.0 ISC"),
+        ("He was released under the old bridge without a license.", ""),
     ]
-    found = scan_licenses(table(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
-    assert_same_rows(found["doc_id", "licenses"], [(n, c[1]) for n, c in enumerate(cases)])
+    assert_found(spark, tmp_path, cases)
+
+
+def test_a_licence_never_gets_the_name_of_a_sibling(spark, tmp_path):
+    in_full = "This work is licensed under a Creative Commons {} International License."
+    advertising = "All advertising materials must display the following acknowledgement."
+    bsd = wording.BSD_TWO_CLAUSES, advertising, wording.BSD_THIRD_CLAUSE, wording.BSD_DISCLAIMER
+    cases = [
+        ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"),
+        ("SPDX-License-Identifier: CC-BY-NC-ND-4.0", "CC-BY-NC-ND-4.0"),
+        (in_full.format("Attribution-NonCommercial-NoDerivs 4.0"), "CC-BY-NC-ND-4.0"),
+        (wording.GNU_GRANT.format("Lesser General", "2.1"), "LGPL-2.1"),
+        (wording.GNU_GRANT.format("General", "2").replace("program", "library"), "GPL-2.0"),
+        (wording.GNU_GRANT.format("Lesser General", "4"), ""),
+        (wording.GNU_GRANT.format("Affero General", "1"), ""),
+        (in_full.format("Attribution-ShareAlike 2.5"), ""),
+        ("SPDX-License-Identifier: MIT-0 OR BSD-3-Clause-Clear", ""),
+        ("Released under the BSD 3-Clause Clear License.", ""),
+        (wording.MIT_GRANT.removesuffix(", subject to the following conditions:"), ""),
+        ("\n\n".join(bsd), ""),
+    ]
+    assert_found(spark, tmp_path, cases)
+
+
+def test_every_template_is_found_under_its_own_name_alone(spark, tmp_path):
+    assert_found(spark, tmp_path, [(f"so {text} and so", name) for name, text in wording.TEMPLATES])
 
 
 def test_odd_rows_and_empty_tables(spark):
@@ -57,6 +109,11 @@ def test_odd_rows_and_empty_tables(spark):
     assert scan_licenses(table(spark, [])).collect() == []
 
 
-def test_no_python_runs_in_tasks(spark, tmp_path, capsys):
-    queries.license_scan(spark, write_folder(tmp_path, documents=[(1, "a")])).explain()
-    assert not re.search("Python|Arrow|ExistingRDD|Cartesian|NestedLoop", capsys.readouterr().out)
+def test_no_python_runs_and_words_are_not_copied_for_each_bigram(spark, tmp_path, capsys):
+    found = queries.license_scan(spark, write_folder(tmp_path, documents=[(1, wording.MIT_GRANT)]))
+    found.collect()
+    found.explain()
+    plan = capsys.readouterr().out
+    assert not re.search("Python|Arrow|ExistingRDD|Cartesian|NestedLoop", plan)
+    (join,) = set(re.findall(r"\*\((\d+)\) BroadcastHashJoin \[bigram#", plan))
+    assert f"*({join}) Generate posexplode(words#" in plan
