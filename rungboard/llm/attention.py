@@ -1,9 +1,12 @@
 """A small causal self-attention language model, with its gradients, in NumPy.
 
 One attention head with a linear distance penalty reads the window, a residual connection and a
-hidden layer follow, and a softmax predicts the frequency class of the next id. The id's share of
-its class comes from corpus counts. That is a proper distribution over the whole vocabulary, at a
-cost that allows training on, and scoring, every token of a corpus.
+hidden layer follow, and a softmax predicts the class of the next id. The id's share of its class
+comes from corpus counts. That is a proper distribution over the whole vocabulary, at a cost that
+allows training on, and scoring, every token of a corpus.
+
+Every id that occurs in the corpus has an embedding of its own. A step touches only those of its
+batch, so its cost does not depend on the size of the vocabulary.
 """
 
 import math
@@ -15,9 +18,12 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from rungboard.llm.batches import Ragged, offsets_of, ranges
+from rungboard.llm.id_classes import context_classes
 
 DISTANCE_PENALTY = 0.4
 BATCH_TOKENS = 3072
+# Without momentum, an embedding has to go in one step as far as a weight goes in several.
+EMBEDDING_RATE_FACTOR = 3.0
 # Products over so few windows stay in the cache, and run about twice as fast.
 BLOCK_WINDOWS = 32
 # Logits are kept within this bound, so that their exponentials fit 32-bit floats.
@@ -33,8 +39,7 @@ class ModelShape:
     Attributes:
         window: Positions that attend to each other.
         overlap: Positions that a window repeats from the one before, as context only.
-        classes: The most frequency classes that the softmax chooses among.
-        embedded_ids: How many of the commonest ids have an embedding; the rest use their class's.
+        classes: The most classes that the softmax chooses among.
     """
 
     window: int = 16
@@ -42,7 +47,6 @@ class ModelShape:
     width: int = 16
     hidden: int = 16
     classes: int = 64
-    embedded_ids: int = 2048
 
     def __post_init__(self):
         if not 0 < self.overlap < self.window:
@@ -90,11 +94,11 @@ def windows(
 class Weights(NamedTuple):
     """Views of one flat vector of parameters, or of their gradients."""
 
-    embeddings: np.ndarray
     query_key: np.ndarray
     value: np.ndarray
     hidden: np.ndarray
     output: np.ndarray
+    embeddings: np.ndarray
 
     @property
     def from_own(self) -> np.ndarray:
@@ -107,6 +111,14 @@ class Weights(NamedTuple):
         return self.hidden @ self.value.T
 
 
+class Gradient(NamedTuple):
+    """Slopes, or changes, of the layers' weights and of the embeddings in some distinct rows."""
+
+    layers: np.ndarray
+    rows: np.ndarray
+    embeddings: np.ndarray
+
+
 class _Workspace:
     """The activations of a batch, in arrays that are reused so that they stay in the cache.
 
@@ -145,28 +157,29 @@ class _Workspace:
 
 
 class AttentionModel:
-    """A model for a vocabulary with the given counts, initialised at random."""
+    """A model for a vocabulary with the given counts, initialised at random.
+
+    The counts have a row for each id, and may have a column for each of its contexts.
+
+    Attributes:
+        parameters: The `layer_size` weights of the layers, followed by the embeddings.
+    """
 
     def __init__(self, counts: np.ndarray, shape: ModelShape = ModelShape(), seed: int = 0):
-        self.shape = shape
+        by_context = counts.reshape(len(counts), -1)
+        self.shape, self._class_of = shape, context_classes(by_context, shape.classes)
+        counts = by_context.sum(axis=1)
         mass = counts + 1.0
-        order = np.argsort(-mass, kind="stable")
-        ranks = np.argsort(order)
-        self._class_of = _frequency_classes(mass[order], shape.classes)[ranks]
         class_mass = np.bincount(self._class_of, mass)
         self._log_share = np.log(mass / class_mass[self._class_of])
-        embedded = min(shape.embedded_ids, len(counts))
-        self._row_of = np.where(ranks < embedded, ranks, embedded + self._class_of)
-        shapes = Weights(
-            embeddings=(embedded + len(class_mass), shape.width),
-            query_key=(shape.width, shape.width),
-            value=(shape.width, shape.width),
-            hidden=(shape.hidden, shape.width),
-            output=(len(class_mass), shape.hidden),
-        )
+        # The ids that never occur share row 0, since nothing could be learned about them.
+        self._row_of = np.cumsum(counts > 0) * (counts > 0)
+        square = shape.width, shape.width
+        shapes = square, square, (shape.hidden, shape.width), (len(class_mass), shape.hidden)
         ends = offsets_of([rows * columns for rows, columns in shapes]).tolist()
-        self._layout = list(zip(ends, ends[1:], shapes))
-        self.parameters = np.random.default_rng(seed).normal(0, 0.3, ends[-1]).astype(np.float32)
+        self._layout, self.layer_size = list(zip(ends, ends[1:], shapes)), ends[-1]
+        size = self.layer_size + (np.count_nonzero(counts) + 1) * shape.width
+        self.parameters = np.random.default_rng(seed).normal(0, 0.3, size).astype(np.float32)
         self._views(self.parameters).output[:] = 0
         self._log_prior = np.log(class_mass / class_mass.max()).astype(np.float32)
         self._work: _Workspace | None = None
@@ -189,24 +202,25 @@ class AttentionModel:
         of_class = np.log(odds) - np.log(work.total_odds)
         return of_class.reshape(targets.shape) + self._log_share.take(targets)
 
-    def gradient(self, batch: Windows) -> np.ndarray:
+    def gradient(self, batch: Windows) -> Gradient:
         """The gradient of the mean negative log probability of a batch's counted tokens."""
-        gradient = np.zeros_like(self.parameters)
-        weights, slopes = self._views(self.parameters), self._views(gradient)
-        rows = self._row_of.take(batch.inputs)
-        work = self._forward(rows, weights)
+        weights, rows = self._views(self.parameters), self._row_of.take(batch.inputs)
+        used, places = _distinct(rows.ravel(), len(weights.embeddings))
+        gradient = np.zeros(self.layer_size + len(used) * self.shape.width, self.parameters.dtype)
+        work, slopes = self._forward(rows, weights), self._views(gradient)
         self._back_through_softmax(work, batch, weights, slopes)
         d_embedded = self._back_through_attention(work, weights, slopes).reshape(rows.size, -1)
         # Seen as complex numbers, two columns are scattered at the price of one.
         pairs = np.result_type(gradient, np.complex64)
         for totals, terms in zip(slopes.embeddings.view(pairs).T, d_embedded.view(pairs).T):
-            np.add.at(totals, rows.ravel(), terms)
-        return gradient
+            np.add.at(totals, places, terms)
+        return Gradient(gradient[: self.layer_size], used, slopes.embeddings)
 
-    def move(self, step: np.ndarray) -> None:
+    def move(self, step: Gradient) -> None:
         """Add to the parameters. Hidden units lie within 1 of zero, so weights bound the logits."""
-        self.parameters += step
-        output = self._views(self.parameters).output
+        self.parameters[: self.layer_size] += step.layers
+        *_, output, embeddings = self._views(self.parameters)
+        embeddings[step.rows] = embeddings.take(step.rows, axis=0) + step.embeddings
         output /= np.maximum(abs(output).sum(axis=1, keepdims=True) / MAX_LOGIT, 1)
 
     def _forward(self, rows: np.ndarray, weights: Weights) -> _Workspace:
@@ -286,30 +300,42 @@ class AttentionModel:
         return d_embedded
 
     def _views(self, vector: np.ndarray) -> Weights:
-        return Weights(*[vector[start:end].reshape(shape) for start, end, shape in self._layout])
+        layers = [vector[start:end].reshape(shape) for start, end, shape in self._layout]
+        return Weights(*layers, vector[self.layer_size :].reshape(-1, self.shape.width))
 
 
-class Adam:
-    """Takes optimisation steps on a model, in place."""
+class Optimiser:
+    """Improves a model in place: its layers by Adam, and each embedding by AdaGrad."""
 
     def __init__(self, model: AttentionModel, rate: float):
         self._model, self._rate, self._steps = model, rate, 0
-        self._mean, self._square = np.zeros((2, len(model.parameters)), np.float32)
+        self._mean, self._square = np.zeros((2, model.layer_size), np.float32)
+        rows = (len(model.parameters) - model.layer_size) // model.shape.width
+        self._row_squares = np.full(rows, 1e-9, np.float32)
 
     def step(self, batch: Windows) -> None:
-        gradient = self._model.gradient(batch)
+        layers, rows, slopes = self._model.gradient(batch)
+        squares = self._row_squares[rows] + np.einsum("rc,rc->r", slopes, slopes) / slopes.shape[1]
+        self._row_squares[rows] = squares
+        slopes *= (-self._rate * EMBEDDING_RATE_FACTOR / np.sqrt(squares))[:, None]
+        self._model.move(Gradient(self._adam_step(layers), rows, slopes))
+
+    def _adam_step(self, slopes: np.ndarray) -> np.ndarray:
         self._steps += 1
-        # The moments are decaying sums, which the rate turns into means. The small term keeps
-        # those of unused embeddings out of the slow subnormal range.
-        gradient += 1e-18
-        self._mean *= 0.9
-        self._mean += gradient
-        self._square *= 0.99
-        self._square += np.square(gradient, out=gradient)
-        self._square += 1e-14
-        step = np.divide(self._mean, np.sqrt(self._square, out=gradient), out=gradient)
-        step *= -self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self._model.move(step)
+        # The moments are decaying sums, which the correction turns into means.
+        self._mean = 0.9 * self._mean + slopes
+        self._square = 0.99 * self._square + slopes * slopes + 1e-14
+        correction = (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        return -self._rate * correction * self._mean / np.sqrt(self._square)
+
+
+def _distinct(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, all below a limit, and the place of each value among them; no sort."""
+    seen, places = np.zeros(limit, bool), np.empty(limit, np.intp)
+    seen[values] = True
+    distinct = np.flatnonzero(seen)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places.take(values)
 
 
 def _causal_mask(shape: ModelShape) -> np.ndarray:
@@ -332,15 +358,3 @@ def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
     size = math.prod(shape) * dtype.itemsize
     memory = np.empty(size + 64, np.uint8)
     return memory[-memory.ctypes.data % 64 :][:size].view(dtype).reshape(shape)
-
-
-def _frequency_classes(falling_mass: np.ndarray, most: int) -> np.ndarray:
-    """Cut ids, commonest first, into classes that each take an even share of the mass left."""
-    ends, classes, start = np.cumsum(falling_mass), np.zeros(len(falling_mass), np.int64), 0
-    for left in range(most, 1, -1):
-        before = ends[start - 1] if start else 0.0
-        start = max(start + 1, int(ends.searchsorted(before + (ends[-1] - before) / left, "right")))
-        if start >= len(ends):
-            break
-        classes[start:] += 1
-    return classes

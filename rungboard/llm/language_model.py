@@ -1,31 +1,45 @@
 """Train the attention model on a whole corpus, and score texts with it.
 
 The model reads plain words (A-Z in lower case, split at white space), spelled in subword ids and
-followed by an end id. Training is one pass over all training texts, in phases: every task improves
-its own copy of the model on its share of the phase, and the copies are averaged. Only parameters
-move, and a lost task is simply run again.
+followed by an end id. Training is one pass over all training texts, in phases. A hash deals each
+phase's texts into shards of a fixed size, every shard improves its own copy of the model, and the
+copies are averaged. So the model depends on the texts alone, not on their layout or the number of
+tasks, and a lost task is simply run again.
 """
 
 import copy
 import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rungboard.llm.attention import Adam, AttentionModel, ModelShape, windows
+from rungboard.llm.attention import AttentionModel, ModelShape, Optimiser, windows
+from rungboard.llm.batches import Ragged, text_pieces
+from rungboard.llm.id_classes import CONTEXTS
 from rungboard.llm.spelling import Speller
 from rungboard.llm.tasks import Batches, map_batches, per_text
+from rungboard.session import shuffle_partitions
 from rungboard.sources.scratch import Scratch, materialize
 
-# Each phase's share of the texts, in percent, and its learning rate. Short early phases keep the
-# tasks' copies close enough to average.
-SCHEDULE = ((4, 0.02), (8, 0.02), (18, 0.015), (35, 0.01), (35, 0.003))
+# Each phase's share of the texts, in percent, and its learning rate. Short early phases let the
+# copies start from a model that has settled what its units stand for.
+SHARES = 2, 4, 8, 12, 12, 12, 12, 12, 13, 13
+RATES = 0.02, 0.02, 0.02, 0.018, 0.015, 0.012, 0.009, 0.006, 0.004, 0.002
 
-_VECTOR = pa.schema({"vector": pa.list_(pa.float64())})
+# Packed ids in a shard: some hundred steps, after which copies are still close enough to average.
+SHARD_BYTES = 2 << 20
+
+# Changes are rounded to multiples of this, so that their sum is the same in any order.
+_GRAIN = 2.0**-24
+_VECTOR = pa.schema({"start": pa.int64(), "values": pa.list_(pa.float64())})
 
 
 @dataclass(frozen=True)
@@ -58,9 +72,9 @@ def train_and_score(
 
     The scores are `doc_id` and `score`, as `LanguageModel.score` gives it. Long texts are used
     whole. Repeated rows, and rows with a null id, are learned and scored like any other. Without
-    training rows, every id is equally likely.
+    training rows, every id is equally likely. Other columns are ignored, whatever their names.
     """
-    phases = F.lit([number for number, (share, _) in enumerate(SCHEDULE) for _ in range(share)])
+    phases = F.lit([number for number, share in enumerate(SHARES) for _ in range(share)])
     phase_no = phases[F.pmod(F.hash("doc_id"), F.size(phases))]
     spelled = documents.select(
         "doc_id",
@@ -75,53 +89,83 @@ def train_and_score(
 
 
 def _train(spelled: DataFrame, speller: Speller, shape: ModelShape) -> AttentionModel:
-    def over(phases: str, task) -> np.ndarray:
-        return _total(map_batches(spelled.where(phases).select("ids"), task, _VECTOR))
-
-    counts = np.zeros(speller.end_id + 1) + over("phase >= 0", partial(_count_ids, speller))
+    training, counts = spelled.where("phase >= 0"), np.zeros((speller.end_id + 1, CONTEXTS))
+    _add_to(counts.ravel(), map_batches(training[["ids"]], partial(_count_ids, speller), _VECTOR))
     network = AttentionModel(counts, shape)
-    for number, (_, rate) in enumerate(SCHEDULE):
-        sums = over(f"phase = {number}", partial(_improve, speller, network, rate))
-        if sums[0]:
-            network.parameters = (sums[1:] / sums[0]).astype(np.float32)
+    for phase, size in sorted(training.groupBy("phase").agg(F.sum(F.length("ids"))).collect()):
+        shards, changes = math.ceil(size / SHARD_BYTES), np.zeros(len(network.parameters))
+        dealt = _in_shards(training.where(F.col("phase") == phase), shards)
+        improving = partial(_improve, speller, network, RATES[phase])
+        _add_to(changes, map_batches(dealt, improving, _VECTOR))
+        network.parameters += changes / shards
     return network
 
 
-def _count_ids(speller: Speller, batches: Batches) -> Batches:
-    counts = np.zeros(speller.end_id + 1)
-    for batch in batches:
-        np.add.at(counts, speller.unpack(batch["ids"]).values, 1.0)
-    yield _as_batch(counts)
+def _in_shards(spelled: DataFrame, shards: int) -> DataFrame:
+    """Each `shard` within one partition, with its texts in an order that their content fixes."""
+    tasks = min(shards, shuffle_partitions(spelled.sparkSession))
+    drawn = spelled.select("ids", F.xxhash64("doc_id", "ids").alias("draw"))
+    dealt = drawn.withColumn("shard", F.expr(f"int(pmod(draw, {shards}))"))
+    return dealt.repartitionById(tasks, "shard").sortWithinPartitions("shard", "draw")
 
 
-def _improve(speller: Speller, network: AttentionModel, rate: float, batches: Batches) -> Batches:
-    """The tokens that a task has learned from, followed by its parameters times that number."""
-    network, tokens = copy.deepcopy(network), 0
-    optimiser, random = Adam(network, rate), np.random.default_rng(0)
-    for batch in batches:
-        ids = speller.unpack(batch["ids"])
-        tokens += len(ids.values)
-        for shuffled in windows(ids, network.shape, random):
-            optimiser.step(shuffled)
-    if tokens:
-        yield _as_batch(tokens * np.concatenate([[1.0], network.parameters]))
+def _count_ids(speller: Speller, batches: Batches) -> Batches:
+    """How often each id follows each context. The last end id precedes a batch's first text."""
+    counts = np.zeros((speller.end_id + 1) * CONTEXTS)
+    for piece in text_pieces(batches, column="ids"):
+        ids = speller.unpack(piece["ids"]).values
+        np.add.at(counts, ids.astype(np.intp) * CONTEXTS + np.roll(ids, 1) % CONTEXTS, 1.0)
+    yield _in_chunks(counts, CONTEXTS)
 
 
-def _total(vectors: DataFrame) -> np.ndarray:
-    """The sum of all vectors, or a single zero. A few tasks add them up before they are fetched."""
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = map_batches(vectors.repartition(math.isqrt(partitions)), _add_up, _VECTOR)
-    return _sum(parts.toArrow().to_batches())
+def _improve(speller: Speller, network: AttentionModel, rate: float, batches: Batches) -> Batches:
+    """The sum of the changes that a task's shards make to their copies of the model."""
+    changes = np.zeros(len(network.parameters))
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, shard in groupby(rows, itemgetter("shard")):
+        own, random = copy.deepcopy(network), np.random.default_rng(0)
+        optimiser = Optimiser(own, rate)
+        for texts in _bounded_runs(map(itemgetter("ids"), shard)):
+            ids = speller.unpack(pa.array(texts, pa.binary()))
+            for shuffled in windows(ids, own.shape, random):
+                optimiser.step(shuffled)
+        changes += np.rint((own.parameters - network.parameters) / _GRAIN) * _GRAIN
+    yield _in_chunks(changes)
+
+
+def _bounded_runs(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """A whole shard at once, unless repeated rows have swollen it."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        size += len(text)
+        if size > 2 * SHARD_BYTES:
+            yield run
+            run, size = [], 0
+    yield run
+
+
+def _add_to(vector: np.ndarray, chunks: DataFrame) -> None:
+    """Add the tasks' vectors. Each chunk is summed by one task, so only the total is fetched."""
+    totals = map_batches(chunks.repartition("start"), _add_up, _VECTOR).toArrow()
+    for start, values in _rows(totals):
+        vector[start : start + len(values)] += values
 
 
 def _add_up(batches: Batches) -> Batches:
-    yield _as_batch(_sum(batches))
+    totals = defaultdict(float)
+    for batch in batches:
+        for start, values in _rows(batch):
+            totals[start] += values
+    yield pa.record_batch([list(totals), list(totals.values())], _VECTOR)
 
 
-def _sum(batches: Batches) -> np.ndarray:
-    rows = (row.values.to_numpy() for batch in batches for row in batch["vector"])
-    return sum(rows, np.zeros(1))
+def _rows(chunks: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    return zip(chunks["start"].to_pylist(), (row.values.to_numpy() for row in chunks["values"]))
 
 
-def _as_batch(vector: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([vector])], _VECTOR)
+def _in_chunks(vector: np.ndarray, size: int = 4096) -> pa.RecordBatch:
+    """The stretches of a vector that are not all zero."""
+    chunks = Ragged(vector, np.append(np.arange(0, len(vector), size), len(vector)))
+    filled = np.unique(np.flatnonzero(vector) // size)
+    return pa.record_batch([filled * size, chunks.take(filled).to_lists()], _VECTOR)

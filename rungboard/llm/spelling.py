@@ -1,7 +1,6 @@
 """Plain words spelled in subword ids, which is what the language model reads."""
 
 import base64
-import re
 from functools import cached_property
 from pathlib import Path
 
@@ -20,8 +19,6 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # The pieces that byte-level BPE merges within, for a text whose words each follow one space.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
-# Merging takes time in the square of a piece's length, so a very long word is spelled in parts.
-_RUN = re.compile(r".{1,1024}(?= |\Z)|.{1024}", re.DOTALL)
 
 
 class Speller:
@@ -52,18 +49,18 @@ class Speller:
 
     def unpack(self, packed: pa.Array) -> Ragged:
         """The ids in values of `packed`."""
-        return Ragged.of_bytes(packed, self._id_type)
+        return Ragged.of_bytes(packed, self.id_type)
 
     def _spellings(self, words: pa.Array) -> Ragged:
         """The ids of each word with a space before it; that space shows where a word begins."""
         spaced = Ragged.of_bytes(pc.binary_join_element_wise("", words, " "))
-        runs = _RUN.findall(spaced.values.tobytes().decode())
-        ids = np.concatenate([np.empty(0, np.uint32), *map(self._encoding.encode_to_numpy, runs)])
+        ids = self._encoding.encode_to_numpy(spaced.values.tobytes().decode())
         starts = np.flatnonzero(self._begins_word.take(ids))
-        return Ragged(ids.astype(self._id_type), np.append(starts, len(ids)))
+        return Ragged(ids.astype(self.id_type), np.append(starts, len(ids)))
 
     @property
-    def _id_type(self) -> np.dtype:
+    def id_type(self) -> np.dtype:
+        """The type in which ids are packed."""
         return np.min_scalar_type(self.end_id)
 
     @cached_property

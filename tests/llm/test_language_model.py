@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rungboard.llm import queries
-from rungboard.llm.attention import Adam, AttentionModel, ModelShape, windows
+from rungboard.llm import language_model, queries
+from rungboard.llm.attention import AttentionModel, ModelShape, Optimiser, windows
 from rungboard.llm.batches import Ragged, offsets_of
+from rungboard.llm.id_classes import context_classes
 from rungboard.llm.language_model import train_and_score
 from rungboard.llm.spelling import Speller
 from rungboard.llm.sql import statement
@@ -19,7 +20,7 @@ from tests.llm.corpus import ODD_TEXTS, arrow_table, prose, remainder, table, wr
 from tests.support import assert_same_rows, tuples
 
 END = 11
-SHAPE = ModelShape(window=6, overlap=2, width=6, hidden=7, classes=5, embedded_ids=8)
+SHAPE = ModelShape(window=6, overlap=2, width=6, hidden=7, classes=5)
 
 
 def texts_of(lengths: list[int], seed: int = 1) -> Ragged:
@@ -47,6 +48,39 @@ def test_windows_score_each_token_once_from_its_own_past(model):
     assert model.log10_probabilities(ids) == pytest.approx(expected)
 
 
+def test_the_batched_pass_equals_plain_attention_token_by_token(model):
+    ids, weights, total = texts_of([30]), model._views(model.parameters), 0.0
+    counts = np.arange(END + 1) ** 2 + 1.0
+    for at, target in enumerate(ids[0]):
+        *earlier, own = weights.embeddings[[END] * 3 + [*ids[0][:at]]][at - at % SHAPE.stride :]
+        keys = np.array(earlier[::-1])
+        logits = (keys @ (own @ weights.query_key)).clip(-16, 16) - 0.4 * np.arange(len(keys))
+        context = np.exp(logits) @ keys / np.exp(logits).sum()
+        hidden = np.append(1, np.tanh(weights.hidden @ (own + context @ weights.value))[1:])
+        odds = counts * np.exp(weights.output @ hidden)[model._class_of]
+        total += math.log10(odds[target] / odds.sum())
+    assert model.log10_probabilities(ids) == pytest.approx([total])
+
+
+def test_every_id_that_occurs_has_its_own_embedding():
+    model = AttentionModel(np.arange(50_000) % 2)
+    assert len(model.parameters) == model.layer_size + (25_000 + 1) * model.shape.width
+
+
+def test_ids_that_follow_the_same_contexts_share_a_class():
+    counts = np.array([[90, 0], [0, 80], [7, 1], [0, 6], [5, 0], [1, 3]])
+    assert context_classes(counts, 2).tolist() == [0, 1, 0, 1, 0, 1]
+
+
+def test_scores_do_not_depend_on_the_partitions(spark, spread_spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 20_000)
+    monkeypatch.setattr(language_model, "SHARES", (40, 60))
+    rows = [(doc_id, prose(random.Random(doc_id), 200)) for doc_id in range(300)]
+    layouts = table(spark, rows).repartition(32), table(spread_spark, rows[::-1]).repartition(4)
+    scores = (train_and_score(documents, F.lit(True), Speller())[1] for documents in layouts)
+    assert_same_rows(*scores, tolerance=1e-6)
+
+
 def test_probabilities_sum_to_one_over_the_vocabulary(model):
     inputs, targets = np.broadcast_arrays(texts_of([5]).values, np.arange(END + 1)[:, None])
     chances = np.exp(model.token_scores(inputs, targets[:, SHAPE.overlap :]))
@@ -55,7 +89,9 @@ def test_probabilities_sum_to_one_over_the_vocabulary(model):
 
 def test_gradients_equal_finite_differences(model):
     (batch,) = windows(texts_of([3, 14]), SHAPE)
-    gradient, centre = model.gradient(batch), model.parameters
+    (layers, rows, embeddings), centre = model.gradient(batch), model.parameters
+    gradient = np.pad(layers, (0, len(centre) - len(layers)))
+    gradient[len(layers) :].reshape(-1, SHAPE.width)[rows] = embeddings
 
     def loss(change: np.ndarray) -> float:
         model.parameters = centre + change
@@ -74,7 +110,7 @@ def test_attention_learns_what_the_last_token_cannot_tell():
 
     training = echoes(100_000, 3)
     model = AttentionModel(np.bincount(training.values), ModelShape(window=6, overlap=2))
-    optimiser = Adam(model, 0.02)
+    optimiser = Optimiser(model, 0.02)
     for batch in windows(training, model.shape):
         optimiser.step(batch)
     held_out = model.log10_probabilities(echoes(100, 4))

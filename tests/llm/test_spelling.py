@@ -49,7 +49,7 @@ def test_a_very_long_word_is_spelled_whole_and_alike_wherever_it_stands(speller,
     word = "".join(random.Random(2).choices("abcdeé", k=300_000))
     alone, later = speller.spell(pa.array([word]))[0], speller.spell(pa.array(["a b", word]))[1]
     assert alone.tolist() == later.tolist()
-    assert tokenizer.decode(alone[:-1].tolist()) == f" {word}"
+    assert alone[:-1].tolist() == tokenizer.encode(f" {word}").ids
 
 
 def test_indexed_words_give_back_texts_that_span_several_pieces():
