@@ -113,23 +113,22 @@ def fit_toxicity_model(
     bound: SampleBound = SampleBound(),
     pairing: float = 5.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    max_features: int = 20_000,
     ridge: float = 0.1,
 ) -> ToxicityModel:
     """Fit on a sample of the labelled documents; see `SampleBound.draw` for odd rows.
 
-    Without any labelled document, every text scores 0.5.
+    Without any labelled document, every text scores 0.5. Columns other than `doc_id`, `text` and the
+    label are ignored, whatever their names.
 
     Args:
         pairing: The price of a squared logit change between a text and its twin; 0 turns it off.
         identity_terms: Groups of single words that may stand in for each other.
-        max_features: The size of the model, which takes the most telling features.
         ridge: The price of large coefficients.
     """
     sample = bound.draw(documents, labels, label)
     with Scratch(documents.sparkSession) as scratch:
         rows = scratch.keep(sample.rows)
-        vocabulary = _telling_features(rows, max_features)
+        vocabulary = _telling_features(rows)
         vectorise = partial(_with_twins, vocabulary, _Swapper(identity_terms))
         table = map_batches(rows, vectorise, _VECTOR).toArrow()
     table = table.sort_by([("swap", "ascending"), ("doc_id", "ascending")])
@@ -166,7 +165,7 @@ def _features(layers: list[Ragged]) -> list[Ragged]:
     return [kind.with_values((kind.values >> (64 - HASH_BITS)).view(np.int64)) for kind in kinds]
 
 
-def _telling_features(rows: DataFrame, max_features: int) -> Vocabulary:
+def _telling_features(rows: DataFrame) -> Vocabulary:
     """The features that are in clearly more of the toxic texts than of the clean ones."""
     sizes = dict(rows.groupBy("label").count().collect())
     n_clean, n_toxic = float(sizes.get(0, 0)), float(sizes.get(1, 0))
@@ -175,8 +174,9 @@ def _telling_features(rows: DataFrame, max_features: int) -> Vocabulary:
     spread = (clean + toxic) * (total - clean - toxic) * n_clean * n_toxic
     evidence = F.when(excess > 0, F.try_divide(total * excess * excess, spread))
     ranked = map_batches(rows, _count_features, _COUNTS).groupBy("feature").agg(evidence.alias("x"))
-    best = ranked.where(F.col("x") >= MIN_EVIDENCE).orderBy(F.desc("x"), "feature")
-    return Vocabulary(best.limit(max_features).toArrow()["feature"].to_numpy())
+    # The hash space bounds their number.
+    telling = ranked.where(F.col("x") >= MIN_EVIDENCE).select("feature").toArrow()
+    return Vocabulary(telling["feature"].to_numpy())
 
 
 def _count_features(batches: Batches) -> Batches:

@@ -1,6 +1,7 @@
 """Classifiers are judged on held-out rows. The abuse is made up for the tests."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from rungboard.llm import quality, queries
 from rungboard.llm.labelled import SampleBound, minimise
 from rungboard.llm.quality import fit_quality_model, fit_support_vectors, indicators
 from rungboard.llm.toxicity import fit_toxicity_model
+from tests.conftest import sample_folder
 from tests.llm.corpus import ODD_TEXTS, prose, remainder, table, write_folder
 from tests.support import assert_same_rows, tuples
 
@@ -47,11 +49,15 @@ def test_held_out_labels_are_predicted_and_never_used(spark, tmp_path, label):
     assert_same_rows(CLASSIFIERS[label](spark, folder), [tuple(row) for row in found])
 
 
-@pytest.mark.parametrize("label, least", [("quality", 0.97), ("toxic", 0.9)])
-def test_accuracy_on_the_sample_corpus(spark, medium_folder, label, least):
-    scored = CLASSIFIERS[label](spark, medium_folder).where("held_out")
-    judged = scored.join(queries.read_table(spark, medium_folder, "labels"), "doc_id")
-    assert judged.selectExpr(f"avg(int(predicted = {label}))").first()[0] >= least
+@pytest.mark.parametrize("label, least", [("quality", 0.97), ("toxic", 0.97)])
+def test_accuracy_on_the_sample_corpus(spark, label, least):
+    folder = sample_folder("sf0.1")
+    scored = CLASSIFIERS[label](spark, folder).where("held_out")
+    judged = scored.join(queries.read_table(spark, folder, "labels"), "doc_id")
+    hits = f"sum(predicted * {label})"
+    measures = f"avg(int(predicted = {label}))", f"{hits} / sum({label})", f"{hits} / sum(predicted)"
+    accuracy, recall, precision = judged.selectExpr(*measures).first()
+    assert accuracy >= least and recall >= 0.85 and precision >= 0.95
 
 
 @pytest.mark.parametrize("fit", [fit_quality_model, fit_toxicity_model])
@@ -87,6 +93,30 @@ def test_pairing_stops_the_flagging_of_neutral_mentions(spark):
     assert (paired.probabilities(abusive) > 0.9).all()
 
 
+def test_the_paired_fit_equals_newtons_method_on_texts_swapped_by_hand(spark):
+    rng, labels = random.Random(4), np.arange(200) % 2
+    named = [rng.choice(["woman"] * 4 + ["man"]) if toxic else "man" for toxic in labels]
+    forms = [f"{prose(rng, 6)} {{}} {'oaf' * (toxic and rng.random() < 0.7)}" for toxic in labels]
+    texts = [form.format(name) for form, name in zip(forms, named)]
+    twins = [form.format("woman" if name == "man" else "man") for form, name in zip(forms, named)]
+    marks = table(spark, [(n, 1, int(toxic)) for n, toxic in enumerate(labels)], "labels")
+    settings = {"pairing": 0.1, "ridge": 1.0, "identity_terms": [("woman", "man")]}
+    model = fit_toxicity_model(table(spark, enumerate(texts)), marks, **settings)
+
+    def features(rows: list[str]) -> np.ndarray:
+        units = (replace(model, weights=unit) for unit in np.eye(len(model.weights)))
+        return -np.log(1 / np.array([unit.probabilities(pa.array(rows)) for unit in units]).T - 1)
+
+    own, weights = features(texts), np.zeros(len(model.weights))
+    gaps = features(twins) - own
+    penalty = 2 * (0.1 * gaps.T @ gaps + np.eye(len(weights)))
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-own @ weights))
+        curvature = (own.T * chances * (1 - chances)) @ own + penalty
+        weights -= np.linalg.solve(curvature, (chances - labels) @ own + penalty @ weights)
+    assert gaps.any() and model.probabilities(pa.array(texts)) == pytest.approx(chances, abs=2e-3)
+
+
 def test_dual_descent_reaches_the_least_hinge_loss(monkeypatch):
     monkeypatch.setattr(quality, "DUAL_TOLERANCE", 1e-4)
     rng = random.Random(3)
