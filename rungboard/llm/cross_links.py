@@ -2,11 +2,13 @@
 
 Order all shingles from rare to common. Two sets with a similarity of `t` must share one of the
 first `n - ceil(t n) + 1` shingles of each. Documents that merely carry the same boilerplate have
-only their own words in that prefix, and drop out. The rest fall into neighbourhoods, connected by
+only their own words in that prefix, and drop out. So does a prefix shingle that leaves too few
+commoner ones for the smallest set that has it. The rest fall into neighbourhoods, connected by
 shared prefix shingles, outside which there can be no link.
 
-A neighbourhood is cut into blocks, and a task compares two blocks by a matrix product. The blocks
-of its largest group are not compared with each other. Tasks emit a spanning forest, never pairs.
+A neighbourhood is cut into blocks, and a task compares two blocks by a matrix product. A document
+goes only to the blocks with which it shares such a shingle, and the blocks of the largest group are
+not compared with each other. Tasks emit a spanning forest, never pairs.
 """
 
 from functools import partial
@@ -43,52 +45,69 @@ def cross_links(
     Args:
         sets: `doc_id`, its group so far as `component_id`, and its distinct `shingles`.
     """
-    areas = connected_groups(_prefix_links(sets, min_percent, scratch), scratch)
+    prefixes = scratch.keep(_promising(scratch.keep(_prefixes(sets, min_percent)), min_percent))
+    areas = connected_groups(prefixes.select("doc_id", "first"), scratch)
     placed = scratch.keep(lookup(sets, areas.toDF("doc_id", "area"), "doc_id", "inner"))
-    tiles = _in_tiles(placed, block_shingles)
+    weight = F.greatest(F.size("shingles"), F.lit(MIN_WEIGHT))
+    blocks = _in_blocks(placed.withColumn("weight", weight), block_shingles)
+    visits = _visits(scratch.keep(lookup(prefixes.drop("first"), blocks, "doc_id", "inner")))
+    tiles = visits.join(placed.drop("area"), "doc_id")
     return map_groups(tiles, ["area", "low", "high"], partial(_compare, min_percent), _LINK)
 
 
-def _prefix_links(sets: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
-    """Each document with the first that has one of its prefix shingles, where groups differ."""
-    shingles = sets.selectExpr(
-        "doc_id",
-        "component_id",
-        "hash(shingles) AS version",
-        "size(shingles) AS size",
-        "explode(shingles) AS shingle",
-    )
+def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The shared shingles in each set's prefix, with their `place` from the set's common end."""
+    # Beside the explode, the hash would be computed again for every shingle.
+    sized = sets.selectExpr("*", "hash(shingles) AS version", "size(shingles) AS size")
+    shingles = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
     shared = salted_totals(shingles, "shingle", "doc_id", "holders > 1", holders=F.count("*"))
     # Counted from the common end, a shingle's place does not depend on those that nobody shares.
     commoner = "row_number() OVER (PARTITION BY doc_id, version ORDER BY holders DESC, shingle)"
-    prefixes = shared.withColumn("place", F.expr(commoner))
-    prefixes = prefixes.where(f"100L * place >= {min_percent}L * size")
-    prefixes = scratch.keep(prefixes.select("doc_id", "component_id", "shingle"))
+    placed = shared.withColumn("place", F.expr(commoner)).drop("version", "holders")
+    return placed.where(f"100L * place >= {min_percent}L * size")
+
+
+def _promising(prefixes: DataFrame, min_percent: int) -> DataFrame:
+    """The prefix shingles that may be the rarest one of a similar pair between two groups.
+
+    Such a pair shares at most `place` shingles, which limits the size of the other set.
+    """
+    room = f"({100 + min_percent}L * place) DIV {min_percent} - size AS room"
     totals = {"low": F.min("component_id"), "high": F.max("component_id"), "first": F.min("doc_id")}
-    mixed = salted_totals(prefixes, "shingle", "doc_id", "low < high", **totals)
-    return mixed.select("doc_id", "first")
+    totals |= {"least_size": F.min("size"), "most_room": F.max("room")}
+    roomy = prefixes.selectExpr("*", room)
+    mixed = salted_totals(roomy, "shingle", "doc_id", "low < high", **totals)
+    fitting = mixed.where("room >= least_size AND most_room >= size")
+    return fitting.select("doc_id", "shingle", "first")
 
 
-def _in_tiles(placed: DataFrame, block_shingles: int) -> DataFrame:
-    """A copy of each row for every pair of blocks (`low`, `high`) in which it takes part."""
-    weight = F.sum(F.greatest(F.size("shingles"), F.lit(MIN_WEIGHT))).alias("weight")
-    groups = placed.groupBy("area", "component_id").agg(weight)
+def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The `block` of each document in its `area`, and whether it is `in_largest` group there."""
+    groups = members.groupBy("area", "component_id").agg(F.sum("weight").alias("weight"))
     shapes = groups.groupBy("area").agg(
         F.expr("max(struct(weight, component_id)).component_id AS largest"),
         F.expr(f"ceil(max(weight) / {block_shingles}) AS of_largest"),
         F.expr(f"ceil((sum(weight) - max(weight)) / {block_shingles}) AS of_rest"),
     )
     in_rest, in_largest = "pmod(xxhash64(doc_id), of_rest)", "pmod(xxhash64(doc_id), of_largest)"
-    partners = "IF(component_id = largest, of_rest, of_rest + of_largest)"
-    copies = salted_lookup(placed, shapes, "area", "doc_id", "inner").selectExpr(
-        "area",
-        "component_id",
-        "shingles",
-        f"IF(component_id = largest, of_rest + {in_largest}, {in_rest}) AS block",
-        f"explode(sequence(0, {partners} - 1)) AS partner",
+    block = f"IF(component_id = largest, of_rest + {in_largest}, {in_rest}) AS block"
+    shaped = salted_lookup(members, shapes, "area", "doc_id", "inner")
+    blocks = shaped.selectExpr("doc_id", "area", block, "component_id = largest AS in_largest")
+    return blocks.distinct()
+
+
+def _visits(placed_prefixes: DataFrame) -> DataFrame:
+    """Each document with every pair of blocks (`low`, `high`) in which it has to take part."""
+    partners = placed_prefixes.groupBy("shingle").agg(
+        F.expr("collect_set(IF(in_largest, NULL, block)) AS of_rest"),
+        F.collect_set("block").alias("of_all"),
     )
+    by_asker = "stack(2, true, of_rest, false, of_all) AS (in_largest, partners)"
+    partners, keys = partners.selectExpr("shingle", by_asker), ["shingle", "in_largest"]
+    met = salted_lookup(placed_prefixes, partners, keys, "doc_id", "inner")
+    visits = met.selectExpr("doc_id", "area", "block", "explode(partners) AS partner").distinct()
     pair = "block", "partner"
-    return copies.withColumns({"low": F.least(*pair), "high": F.greatest(*pair)})
+    return visits.withColumns({"low": F.least(*pair), "high": F.greatest(*pair)})
 
 
 def _compare(min_percent: int, tile: pa.Table) -> pa.Table:

@@ -94,7 +94,9 @@ class NearDuplicates:
 
     def drop_duplicates(self, documents: DataFrame) -> DataFrame:
         """The rows, with all their columns, of the one document that each group keeps."""
-        return absent_from(documents, self.groups(documents).where("NOT kept"), "doc_id")
+        # Once written, the ids have a known size; if they are few, the documents are not shuffled.
+        copies = materialize(self.groups(documents).where("NOT kept").select("doc_id").distinct())
+        return lookup(documents, copies, "doc_id", "left_anti")
 
     def _sketch(self, batches: Batches) -> Batches:
         for piece in text_pieces(batches):

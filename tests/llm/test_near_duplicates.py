@@ -5,15 +5,15 @@ import duckdb
 import numpy as np
 import pytest
 
-from rungboard.llm import queries
+from rungboard.llm import cross_links, queries
 from rungboard.llm.batches import Ragged, offsets_of
 from rungboard.llm.near_duplicates import NearDuplicates
 from rungboard.llm.sql import statement
 from rungboard.llm.superminhash import draws, signatures
 from rungboard.llm.union_find import connected_groups
 from rungboard.sources.scratch import Scratch
-from tests.llm.corpus import ODD_TEXTS, random_words, shingles_of, table
-from tests.support import assert_same_rows, frame
+from tests.llm.corpus import ODD_TEXTS, random_words, shingles_of, table, write_folder
+from tests.support import assert_same_rows, frame, stop_at_call
 
 
 def signature_without_early_stop(elements: np.ndarray, size: int) -> list[int]:
@@ -76,20 +76,48 @@ def hard_corpus() -> list[tuple]:
     return list(zip(rng.sample(range(-99, 999), len(texts)), texts))
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spread_spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_groups_equal_those_of_comparing_all_pairs(spread_spark, tmp_path, percent):
     rows = hard_corpus()
     sets = {doc_id: shingles_of(text) for doc_id, text in rows}
     group = {doc_id: {doc_id} for doc_id in sets}
     for a, b in combinations(sets, 2):
         shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
+        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
             group |= dict.fromkeys(united := group[a] | group[b], united)
     rows += [rows[0], (None, "exact copy")]
     expected = [(n, len(sets[n]), min(group[n]), n == min(group[n])) for n, _ in rows[:-1]]
-    found = NearDuplicates(block_shingles=3000).groups(table(spread_spark, rows))
+    if percent == 85:
+        found = queries.near_duplicate_groups(spread_spark, write_folder(tmp_path, documents=rows))
+    else:
+        found = NearDuplicates(block_shingles=3000).groups(table(spread_spark, rows))
     assert_same_rows(found, [*expected, (None, 1, None, True)])
 
 
+# Sets of 100 shingles, of which no two are 80% alike, and how many copies of them may be made.
+CROWDS = {
+    "one template": ("concat(sequence(-85L, -1L), sequence(15 * id, 15 * id + 14))", 0),
+    "a chain": ("array(id, id + 1) || transform(sequence(1, 98), k -> hash(id, k) % 3 - 9 * k)", 3),
+}
+
+
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_copies_of_an_unlinked_crowd_grow_only_with_its_size(spark, monkeypatch, crowd):
+    (shingles, copies), size = CROWDS[crowd], 4_000
+    sets = spark.range(size).selectExpr("id AS doc_id", "id AS component_id", f"{shingles} shingles")
+    compared = stop_at_call(monkeypatch, cross_links, "map_groups", 0)
+    with Scratch(spark) as scratch:
+        assert cross_links.cross_links(sets, 80, 1 << 15, scratch).collect() == []
+        assert compared[0][0].count() <= copies * size
+
+
+def test_a_set_is_hashed_once_and_not_for_each_shingle(spark, capsys):
+    sets = spark.range(3).selectExpr("id AS doc_id", "id AS component_id", "sequence(0, id) shingles")
+    cross_links._prefixes(sets, 80).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Generate explode(shingles") < plan.index("hash(shingles")
+
+
 def test_the_query_matches_its_sql(spark, medium_folder):
     connection = duckdb.connect()
     connection.read_parquet(f"{medium_folder}/documents.parquet").to_view("documents")
