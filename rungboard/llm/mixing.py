@@ -5,7 +5,7 @@ its documents in a hash-random order, which is cut at the very word that meets t
 
 The order's key is a uniform hash, so its leading bits cut every source into even ranges, however
 large the source. A document's place is the total of the earlier ranges plus a running sum within
-its own.
+its own. To write the mix, only the range in which a source's budget ends has to be sorted.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rungboard.operators.hot_keys import split_lookup
 from rungboard.operators.joins import lookup
 from rungboard.operators.ranking import with_total_before
 from rungboard.sources.scratch import materialize
@@ -77,36 +78,38 @@ class Mixture:
         document, repeats included. A source's `taken` sums to its rounded target.
         """
         columns = ("document.doc_id", "size", "source_size", "target", "taken", "document.source")
-        return self._allot(documents).select(*columns)
+        rows = self._keyed(documents)
+        return _allotted(rows, self._cells(rows)).select(*columns)
 
     def mix(self, documents: DataFrame) -> DataFrame:
         """The mix itself: each row once per epoch that takes it, with all its columns.
 
         The text of at most one row per source is cut short, to meet the budget.
         """
-        copies = self._allot(documents).where("taken > 0")
-        epochs = F.explode(F.sequence(F.lit(0), F.expr("(taken - 1) DIV size")))
-        copies = copies.withColumn("epoch", epochs)
-        text, words = F.col("document.text"), F.expr("taken - epoch * size")
-        text = F.when(words < F.col("size"), _first_words(text, words)).otherwise(text)
-        return copies.select(F.col("document").withField("text", text).alias("row")).select("row.*")
-
-    def _allot(self, documents: DataFrame) -> DataFrame:
+        rows = self._keyed(documents)
+        unfinished = self._cells(rows).where("cell_start + cell_size > last_epoch")
+        cuts = materialize(unfinished.where("cell_start <= last_epoch"))
+        by_source = cuts.selectExpr("cell.source", "cell.range AS cut", "whole_epochs AS epochs")
+        marked = split_lookup(rows.selectExpr("*", "cell.source"), by_source, "source")
+
+        clear = marked.where("cell.range <> cut").where(F.col("document.text").rlike(WORD))
+        times = F.expr("int(epochs) + int(cell.range < cut)")
+        whole = clear.withColumn("copy", F.explode(F.array_repeat(F.lit(0), times)))
+        at_cut = _allotted(marked.where("cell.range = cut"), cuts)
+        return whole.select("document.*").union(_copies(at_cut))
+
+    def _keyed(self, documents: DataFrame) -> DataFrame:
+        """Each `document` with its `size`, its random `key`, and its source and range as `cell`."""
         key = F.xxhash64(F.lit(self.seed), "doc_id", "text")
         # Structs with null fields are equal, so one shuffle serves both the join and the window.
         cell = F.struct("source", F.shiftright(key, 64 - self.range_bits))
         cell = cell.cast("struct<source: string, range: long>")
-        rows = documents.select(
+        return documents.select(
             F.struct("*").alias("document"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             key.alias("key"),
             cell.alias("cell"),
         )
-        in_cell = Window.partitionBy("cell").orderBy("key", "document.doc_id")
-        running = F.sum("size").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))
-        placed = rows.join(self._cells(rows), "cell").withColumn("running", running)
-        in_last_epoch = "greatest(0, least(size, last_epoch - (cell_start + running - size)))"
-        return placed.withColumn("taken", F.expr(f"whole_epochs * size + {in_last_epoch}"))
 
     def _cells(self, rows: DataFrame) -> DataFrame:
         """Each range of each source, with the words before it and the source's budget."""
@@ -119,7 +122,7 @@ class Mixture:
             f"{budget} % greatest(source_size, 1) AS last_epoch",
         )
         running = "sum(cell_size) OVER (PARTITION BY cell.source ORDER BY cell.range)"
-        starts = cells.selectExpr("cell", "cell.source", f"{running} - cell_size AS cell_start")
+        starts = cells.selectExpr("*", "cell.source", f"{running} - cell_size AS cell_start")
         return lookup(starts, budgets, "source", "inner").drop("source")
 
     def _targets(self, sources: DataFrame) -> DataFrame:
@@ -143,6 +146,24 @@ class Mixture:
         return sources.select("source", "source_size", target.alias("target"))
 
 
+def _allotted(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """The rows of some cells, with the words `taken` from each."""
+    in_cell = Window.partitionBy("cell").orderBy("key", "document.doc_id")
+    running = F.sum("size").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))
+    placed = rows.join(cells, "cell").withColumn("running", running)
+    in_last_epoch = "greatest(0, least(size, last_epoch - (cell_start + running - size)))"
+    return placed.withColumn("taken", F.expr(f"whole_epochs * size + {in_last_epoch}"))
+
+
+def _copies(allotted: DataFrame) -> DataFrame:
+    """Each document as often as its words are taken, the last copy cut short if need be."""
+    epochs = F.explode(F.sequence(F.lit(0), F.expr("(taken - 1) DIV size")))
+    copies = allotted.where("taken > 0").withColumn("epoch", epochs)
+    text, words = F.col("document.text"), F.expr("taken - epoch * size")
+    text = F.when(words < F.col("size"), _first_words(text, words)).otherwise(text)
+    return copies.select(F.col("document").withField("text", text).alias("row")).select("row.*")
+
+
 def _first_words(text: Column, count: Column) -> Column:
     """A text up to the end of its `count`-th word."""
     rest = F.element_at(F.split(text, F.lit(WORD), (count + 1).cast("int")), -1)

@@ -52,6 +52,22 @@ def test_each_source_gives_exactly_its_target(spark, spread_spark, rows):
     assert_same_rows(MIXTURE.plan(table(spark, rows[::-1])), [tuple(row) for row in plan])
 
 
+def test_documents_are_taken_in_the_order_of_their_keys(spark, tmp_path, rows):
+    folder, expected, sizes = write_folder(tmp_path, documents=rows), [], Counter()
+    keyed = table(spark, rows).selectExpr("xxhash64(0, doc_id, text)", "*")
+    in_order = sorted(keyed.collect(), key=lambda row: row[0])
+    for row in in_order:
+        sizes[row.source] += len(words_of(row.text))
+    for source, target in water_filled(sizes).items():
+        own, left = [row for row in in_order if row.source == source], int(target + 0.5)
+        taken = [0] * len(own)
+        for at in [*range(len(own))] * 3:
+            words = min(left, len(words_of(own[at].text)))
+            taken[at], left = taken[at] + words, left - words
+        expected += [(row.doc_id, words) for row, words in zip(own, taken)]
+    assert_same_rows(queries.source_mix(spark, folder)["doc_id", "taken"], expected)
+
+
 def test_the_mix_holds_the_planned_words_and_all_columns(spark, rows):
     documents = table(spark, rows)
     mixture = Mixture(named_weights({"hot": 1, "a": 1, None: 2}), total_share=0.4, seed=7)
