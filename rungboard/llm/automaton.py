@@ -14,6 +14,7 @@ import numpy as np
 MAX_STATES = 50_000
 MAX_PATTERNS = 63
 LANE_BYTES = 250
+JOINT_CORRECTIONS = 16
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,8 @@ class Automaton:
 
         The data is cut into lanes that advance together from the start state. Each lane is then
         corrected from its predecessor's last state until it agrees with what was recorded, which
-        on ordinary text takes a few bytes. The outcome is that of a plain byte-by-byte run.
+        on ordinary text takes a few bytes. Where it takes more, the state is carried on from lane
+        to lane. The outcome is that of a plain byte-by-byte run.
         """
         symbols = np.frombuffer(data.translate(self.classes), np.uint8)
         lanes = np.pad(symbols, (0, -len(symbols) % LANE_BYTES)).reshape(-1, LANE_BYTES)
@@ -45,13 +47,25 @@ class Automaton:
             steps[step] = state = flat.take(state * width + column)
         states = steps.T.ravel()[: len(symbols)]
         at = np.arange(LANE_BYTES, len(symbols), LANE_BYTES)
-        while len(at):
+        for _ in range(JOINT_CORRECTIONS):
             corrected = self.moves[states[at - 1], symbols[at]]
             changed = corrected != states[at]
             states[at] = corrected
             at = at[changed & (at + 1 < len(symbols))] + 1
+        self._carry_on(memoryview(states), memoryview(symbols), at.tolist())
         return states
 
+    def _carry_on(self, states: memoryview, symbols: memoryview, unsettled: list[int]) -> None:
+        """Correct the states from left to right, so that no byte is visited twice."""
+        moves = memoryview(self.moves)
+        for start in unsettled:
+            state = states[start - 1]
+            for at in range(start, len(symbols)):
+                state = moves[state, symbols[at]]
+                if state == states[at]:
+                    break
+                states[at] = state
+
     def match_ends(self, data: bytes, start: int, limit: int) -> list[int]:
         """Every end, up to `limit`, of a match that begins at `start`."""
         state, ends = 0, [start] if self.accepts[0] else []

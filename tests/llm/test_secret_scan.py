@@ -107,3 +107,12 @@ def test_the_query_counts_and_digests_base_spans(spark, tmp_path):
         counts = (sum(span[0] == kind for span in spans) for kind, _, _ in BASE)
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert_same_rows(queries.secret_scan(spark, write_folder(tmp_path, documents=rows)), expected)
+
+
+def test_a_state_that_lasts_for_many_lanes_is_carried_through_them():
+    automaton, rng = start_finder(["k *=", "q[ a]*z"]), random.Random(5)
+    data = "".join(rng.choice("k=qz") + " " * rng.choice([0, 9, 40, 3000]) for _ in range(200))
+    expected, state = [], 0
+    for symbol in data.encode().translate(automaton.classes):
+        expected.append(state := automaton.moves[state, symbol])
+    assert automaton.states(data.encode()).tolist() == expected
