@@ -39,7 +39,8 @@ class BottomK:
         """Return `doc_id`, `sketch` and `n_shingles` (an estimate) for every row.
 
         A text that is null or has no words gets the empty sketch; a long one is read whole. Equal
-        texts get equal sketches. Repeated rows and null ids are kept as they come.
+        texts get equal sketches. Repeated rows and null ids are kept as they come, and other
+        columns are ignored whatever their names.
         """
         sketches = documents.select("doc_id", self.sketch("text").alias("sketch"))
         return sketches.withColumn("n_shingles", self.distinct_count(F.col("sketch")))

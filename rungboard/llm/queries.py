@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungboard.llm.decontamination import Decontaminator
+from rungboard.llm.fingerprints import BottomK
 from rungboard.llm.language_model import train_and_score
 from rungboard.llm.licenses import scan_licenses
 from rungboard.llm.manifest import Manifest
@@ -98,6 +99,33 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(read_table(spark, folder, "documents"))
 
 
+def fingerprint_digests(texts: DataFrame, sketcher: BottomK = BottomK()) -> DataFrame:
+    """How alike the sketch of each `text` is to those of its `edited` form and its `next_text`."""
+
+    def as_text(sketch: str) -> Column:
+        return F.array_join(F.transform(sketch, lambda value: F.hex(value)), " ")
+
+    sketches = texts.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        sketcher.sketch("text").alias("own"),
+        sketcher.sketch("edited").alias("edited"),
+        sketcher.sketch("next_text").alias("following"),
+    )
+    return sketches.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        as_text("own").alias("fingerprint"),
+        as_text("edited").alias("edited_fingerprint"),
+        sketcher.resemblance(F.col("own"), F.col("edited")).alias("near_edited"),
+        sketcher.resemblance(F.col("own"), F.col("following")).alias("near_next"),
+        sketcher.containment(F.col("own"), F.col("edited")).alias("contained_in_edited"),
+        sketcher.distinct_count(F.col("own")).alias("n_shingles"),
+    )
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document has secrets, with a count of each base kind and a digest of those."""
 

@@ -49,7 +49,8 @@ def write_token_files(
 
     A null or empty text is just its end id. Repeated rows are written as often as they occur. Null
     ids come first, and rows that tie on the id are ordered by a hash of their text. An empty table
-    gives an empty manifest. Writing to a folder again replaces its corpus.
+    gives an empty manifest. Writing to a folder again replaces its corpus. Other columns are
+    ignored, whatever their names.
 
     Args:
         folder: A place that Spark and `pyarrow.fs` can both reach from every executor.

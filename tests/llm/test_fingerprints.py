@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rungboard.llm.fingerprints import BottomK
+from rungboard.llm.neighbours import with_next_text
+from rungboard.llm.queries import fingerprint_digests
 from tests.llm.corpus import ODD_TEXTS, random_words, shingles_of, table
 from tests.support import assert_same_rows, frame, tuples
 
@@ -59,3 +61,14 @@ def test_odd_rows_and_an_empty_table(spark):
     assert_same_rows(found.drop("sketch"), expected)
     assert found.where("doc_id IS NULL OR doc_id = 3").select("sketch").distinct().count() == 1
     assert BottomK().fingerprint(table(spark, [])).collect() == []
+
+
+def test_each_text_is_compared_with_the_next_despite_null_and_repeated_ids(spark):
+    rows = [(None, text(0, 50)), (1, text(20, 70)), (1, text(20, 70)), (2, None), (3, text(0, 30))]
+    rows += list(enumerate(ODD_TEXTS, 4)) + [(20, text(10, 50))]
+    expected = []
+    for (doc_id, own), (_, following) in zip(rows, rows[1:] + rows[:1]):
+        own, others = shingles_of(own), map(shingles_of, (text(0, 40), following))
+        expected.append((doc_id, *(len(own & s) / len(own | s) if own | s else 1.0 for s in others)))
+    texts = with_next_text(table(spark, rows)).withColumn("edited", F.lit(text(0, 40)))
+    assert_same_rows(fingerprint_digests(texts)["doc_id", "near_edited", "near_next"], expected)
