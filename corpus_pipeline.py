@@ -28,7 +28,8 @@ log = logging.getLogger(__name__)
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted on the labelled ones among these documents, rejects.
 
-    A null text is judged as an empty one, and repeated rows alike. Without labels, all stay.
+    A null text is judged as an empty one, a very long one whole, and repeated rows alike. A score
+    on the threshold passes. Without labels, all stay.
     """
     model = fit_quality_model(docs, training_labels(spark, sf_dir))
     return model.keep_good(docs, MIN_QUALITY)
@@ -37,18 +38,27 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of texts whose five-word shingles are 80% alike.
 
-    Rows without words or without an id are in no group, and stay.
+    Rows without words or without an id are in no group, and stay. Very long texts are compared
+    whole, and a pair on the threshold is linked. Rows that repeat an id stay or go together.
     """
     return NearDuplicates(min_percent=80, shingle_words=5).drop_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain at least half of a benchmark item. Empty texts stay."""
+    """Drop the documents that contain at least half of a benchmark item, or a short one whole.
+
+    Null and empty texts match nothing, and very long ones are searched whole. Rows that repeat an
+    id, null included, stay or go together.
+    """
     return Decontaminator().drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin or repeat each source to its budget. Repeats keep their id, and empty texts go."""
+    """Thin or repeat each source to its budget, cutting at most one text of each to meet it.
+
+    Repeats keep their id, null and empty texts go, and very long ones count whole. Null is a source
+    like any other. Repeated rows each count, and ties in the random order go by id.
+    """
     mixed = STANDARD_MIXTURE.mix(docs)
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -56,7 +66,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Write every row, repeats and empty texts included, to token files; list what they hold."""
+    """Write every row, repeats included, to token files, and list what they hold.
+
+    A null or empty text is just the end id, and a very long one is encoded whole. Null ids come
+    first, and rows that tie on their id go by a hash of their text.
+    """
     return token_digests(docs, out)
 
 
