@@ -39,7 +39,7 @@ def blocks_of(rows: DataFrame) -> DataFrame:
 
 def numbered(rows: DataFrame, blocks: DataFrame, file_order: str) -> DataFrame:
     """The rows of the given blocks with `row_seq`, and with any columns added to those blocks."""
-    blocks = with_total_before(blocks, "_before", "_rows", [file_order, "_block"])
+    blocks = materialize(with_total_before(blocks, "_before", "_rows", [file_order, "_block"]))
     placed = lookup(rows, blocks, _BLOCK, "inner")
     placed = placed.selectExpr("_before + _id - _first_id AS row_seq", "*")
     return placed.drop(*_BLOCK, "_id", "_first_id", "_rows", "_before", "group_total")

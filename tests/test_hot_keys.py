@@ -1,6 +1,7 @@
 """A key with a third of the rows is spread by the library itself, without adaptive execution."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
@@ -61,10 +62,13 @@ def _stores(matches: DataFrame) -> DataFrame:
     return attach_store(matches.withColumnRenamed("player_b", "store"), stores)
 
 
-RATER = PeriodRater(UPDATE_RULE)
+def _rated(method, matches: DataFrame) -> DataFrame:
+    return method(PeriodRater(UPDATE_RULE), count_pairings(matches), opening(matches))
+
+
 LOOKUPS = {
-    "close": lambda matches: RATER.close(count_pairings(matches), opening(matches)),
-    "advance": lambda matches: RATER.advance(count_pairings(matches), opening(matches)),
+    "close": partial(_rated, PeriodRater.close),
+    "advance": partial(_rated, PeriodRater.advance),
     "as of": _as_of,
     "stores": _stores,
     "aliases": lambda matches: under_merged_ids(
@@ -121,14 +125,14 @@ def test_a_week_neither_shuffles_nor_sorts_a_bucketed_snapshot(matches, tmp_path
     snapshot = buckets.write(seed.toDF(*opening(matches).columns).repartition("player"), folder)
     if resumed:
         snapshot = buckets.read(folder, snapshot.schema)
-    closing = RATER.advance(count_pairings(matches), snapshot)
+    closing = PeriodRater(UPDATE_RULE).advance(count_pairings(matches), snapshot)
     capsys.readouterr()
     closing.explain()
     steps = re.findall(r"(?m)^[ :+-]*(?:\*\(\d+\) )?(\w+)", capsys.readouterr().out)
     steps = [step for step in steps if step not in ("Project", "Filter", "ColumnarToRow")]
     above_scans = [above for above, step in zip(steps, steps[1:]) if step == "FileScan"]
     assert len(above_scans) == 4 and not {"Exchange", "Sort"} & set(above_scans)
-    assert_same_rows(closing, RATER.close(count_pairings(matches), opening(matches), hot=()))
+    assert_same_rows(closing, _rated(PeriodRater.close, matches))
     assert not buckets.spark.catalog.listTables(pattern="buckets_*")
 
 
