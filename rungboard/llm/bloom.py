@@ -13,7 +13,7 @@ PROBES = 4
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The high bits of a hash choose one 64-bit word, and its low bits a few places in that word."""
+    """The high bits of a hash choose one 64-bit word, and its low bits a few places in it."""
 
     words: np.ndarray
 

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rungboard.llm.butterfly import exchange_roots, fold, parent_of, proof_step
+from rungboard.operators.hot_keys import hot_keys, split_lookup
 from rungboard.operators.joins import lookup
 from rungboard.operators.ranking import with_total_before
-from rungboard.operators.salting import salted_lookup
 from rungboard.sources.scratch import Scratch, job_scratch, materialize
 from rungboard.sources.store import TableStore
 
@@ -80,17 +80,16 @@ class Manifest:
         checked, other columns are ignored, and an empty table gives no rows.
         """
         found = documents.select("doc_id", self.shape.leaf().alias("found"))
-        rows = materialize(found.withColumn("row", F.monotonically_increasing_id()))
+        rows = hashed = materialize(found.withColumn("row_seq", F.monotonically_increasing_id()))
         recorded = self._nodes(0).selectExpr(
             "node.doc_id", "node.digest AS found", "struct(source, number) AS place"
         )
         for key in "found", "doc_id":
             firsts = recorded.groupBy(key).agg(F.min("place").alias(f"by_{key}"))
-            rows = materialize(salted_lookup(rows, firsts, key, "row"))
+            rows = split_lookup(rows, firsts, key, hot_keys(hashed, key))
         placed = rows.withColumn("place", F.coalesce("by_found", "by_doc_id")).selectExpr(
             "doc_id",
             "found",
-            "row",
             "place.source",
             f"place.number DIV {self.shape.fanout} AS number",
             f"int(place.number % {self.shape.fanout}) AS seat",
@@ -187,7 +186,7 @@ def _upper_proofs(
     sources = with_total_before(sources, "member", F.lit(1), ["source"])
     across = exchange_roots(sources.withColumnRenamed("group_total", "width"), shape.fanout)
     across = scratch.keep(across.selectExpr("source", "node AS root", "proof AS top"))
-    upper = salted_lookup(in_source, across, "source", "member", "inner").selectExpr(
+    upper = split_lookup(in_source, across, "source").selectExpr(
         "source", "member AS number", "node AS subroot", "root", "concat(proof, top) AS proof"
     )
     return upper, across.agg(F.max("root")).first()[0]

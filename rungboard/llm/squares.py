@@ -78,7 +78,7 @@ class SquareCatcher:
                 del self._comparisons[period]
 
     def _merged_squares(self, periods: Iterable[int]) -> list[Run]:
-        """The long enough runs of some comparisons. Of those with one start, the shortest period."""
+        """The long enough runs of some comparisons. For one start, the shortest period."""
         runs = {}
         for period in sorted(periods):
             start = self._comparisons[period]

@@ -117,8 +117,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit on a sample of the labelled documents; see `SampleBound.draw` for odd rows.
 
-    Without any labelled document, every text scores 0.5. Columns other than `doc_id`, `text` and the
-    label are ignored, whatever their names.
+    Without any labelled document, every text scores 0.5. Columns other than `doc_id`, `text` and
+    the label are ignored, whatever their names.
 
     Args:
         pairing: The price of a squared logit change between a text and its twin; 0 turns it off.

@@ -55,8 +55,9 @@ def test_accuracy_on_the_sample_corpus(spark, label, least):
     scored = CLASSIFIERS[label](spark, folder).where("held_out")
     judged = scored.join(queries.read_table(spark, folder, "labels"), "doc_id")
     hits = f"sum(predicted * {label})"
-    measures = f"avg(int(predicted = {label}))", f"{hits} / sum({label})", f"{hits} / sum(predicted)"
-    accuracy, recall, precision = judged.selectExpr(*measures).first()
+    rates = f"{hits} / sum({label})", f"{hits} / sum(predicted)"
+    measured = judged.selectExpr(f"avg(int(predicted = {label}))", *rates)
+    accuracy, recall, precision = measured.first()
     assert accuracy >= least and recall >= 0.85 and precision >= 0.95
 
 

@@ -69,6 +69,7 @@ def test_each_text_is_compared_with_the_next_despite_null_and_repeated_ids(spark
     expected = []
     for (doc_id, own), (_, following) in zip(rows, rows[1:] + rows[:1]):
         own, others = shingles_of(own), map(shingles_of, (text(0, 40), following))
-        expected.append((doc_id, *(len(own & s) / len(own | s) if own | s else 1.0 for s in others)))
+        likeness = (len(own & other) / len(own | other) if own | other else 1.0 for other in others)
+        expected.append((doc_id, *likeness))
     texts = with_next_text(table(spark, rows)).withColumn("edited", F.lit(text(0, 40)))
     assert_same_rows(fingerprint_digests(texts)["doc_id", "near_edited", "near_next"], expected)

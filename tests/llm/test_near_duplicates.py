@@ -94,6 +94,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spread_spark, tmp_path, perce
     assert_same_rows(found, [*expected, (None, 1, None, True)])
 
 
+UNGROUPED = "id AS doc_id", "id AS component_id"
+
 # Sets of 100 shingles, of which no two are 80% alike, and how many copies of them may be made.
 CROWDS = {
     "one template": ("concat(sequence(-85L, -1L), sequence(15 * id, 15 * id + 14))", 0),
@@ -104,7 +106,7 @@ CROWDS = {
 @pytest.mark.parametrize("crowd", CROWDS)
 def test_copies_of_an_unlinked_crowd_grow_only_with_its_size(spark, monkeypatch, crowd):
     (shingles, copies), size = CROWDS[crowd], 4_000
-    sets = spark.range(size).selectExpr("id AS doc_id", "id AS component_id", f"{shingles} shingles")
+    sets = spark.range(size).selectExpr(*UNGROUPED, f"{shingles} shingles")
     compared = stop_at_call(monkeypatch, cross_links, "map_groups", 0)
     with Scratch(spark) as scratch:
         assert cross_links.cross_links(sets, 80, 1 << 15, scratch).collect() == []
@@ -112,7 +114,7 @@ def test_copies_of_an_unlinked_crowd_grow_only_with_its_size(spark, monkeypatch,
 
 
 def test_a_set_is_hashed_once_and_not_for_each_shingle(spark, capsys):
-    sets = spark.range(3).selectExpr("id AS doc_id", "id AS component_id", "sequence(0, id) shingles")
+    sets = spark.range(3).selectExpr(*UNGROUPED, "sequence(0, id) shingles")
     cross_links._prefixes(sets, 80).explain()
     plan = capsys.readouterr().out
     assert plan.index("Generate explode(shingles") < plan.index("hash(shingles")
