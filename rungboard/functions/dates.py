@@ -25,7 +25,7 @@ def tournament_date(tournament_id: Column | str) -> Column:
 
 
 def upload_date(path: Column | str) -> Column:
-    """The date of a file's `export_date=` folder, else the first real one in its name, else null."""
+    """The date of a file's `export_date=` folder, else the first real one in its name, if any."""
 
     def as_date(written: Column) -> Column:
         return _parse_compact_date(F.lpad(F.translate(written, "-_", ""), 8, "20"))

@@ -86,7 +86,7 @@ def run_manifest(
     with job_scratch(out.spark) as scratch:
         uploads = UploadFolder(out.spark, csv_folder).read()
         split = split_export_lines(uploads.lines, header_names)
-        judged = uploads.files, split["row_seq", "file_name", "line", "reason", "score_a", "score_b"]
+        judged = uploads.files, split.drop(*MATCH_FIELDS.keys() - {"score_a", "score_b"})
         kept = in_parallel(out.spark, (partial(scratch.keep, rows) for rows in judged))
         manifest, quarantine = upload_manifest(*kept), upload_quarantine(*kept)
         out.commit({"upload_manifest": manifest, "quarantine": quarantine})
@@ -97,7 +97,7 @@ def import_sheets(csv_folder: str, state: Tables) -> list[str]:
     """Replace together the stored tables that a folder has as sheets; return their names.
 
     This moves a ladder out of a spreadsheet, and refreshes tables that are still kept by hand. A
-    sheet is a file `<table>.csv`, or a folder `<table>` of files in order by name; see `read_sheet`.
+    sheet is a file `<table>.csv`, or a folder `<table>` of files in name order; see `read_sheet`.
     Rows that do not fit replace `rejected_<table>`, with their `sheet` and `reason`. Where a table
     has `row_seq`, it counts all the sheet's rows from 0, so the first of repeated rows still wins.
     """

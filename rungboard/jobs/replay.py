@@ -56,7 +56,7 @@ def replay_ladder(
 
     def seed(all_matches: DataFrame) -> DataFrame:
         start = {"rating": F.lit(float(rule.initial)), "games": F.expr("0L")}
-        return roster(all_matches, *by).withColumns(start)
+        return roster(all_matches).withColumns(start)
 
     # A player has an id of their own in each ladder, so that one column can key the buckets.
     players = [f"player_{side}" for side in SIDES if by]

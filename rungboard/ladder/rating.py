@@ -172,8 +172,8 @@ class PeriodRater:
     ) -> DataFrame:
         """`close` for a snapshot that has a `rating` and `games` for everyone who plays.
 
-        All three joins take the snapshot by its plain `player`. If it is bucketed and sorted by that
-        column, only the period's matches are shuffled and sorted, however many players are idle.
+        All three joins take the snapshot by its plain `player`. If it is bucketed and sorted by
+        that column, only the period's matches are shuffled and sorted, however many are idle.
         """
         opening = snapshot.where("player IS NOT NULL").select("player", "rating", "games")
         rated = attach_players(pairings, opening, hot=hot, nulls_match=False)

@@ -131,7 +131,7 @@ def forecastable_matches(results: DataFrame, entries: DataFrame, ratings: DataFr
 
 
 def training_rows(features: DataFrame, *further: str) -> DataFrame:
-    """One row per side of each match: its own features, outcome as `target` and `further` columns."""
+    """Each side of each match: its own features, its outcome as `target`, and `further` columns."""
     target = outcome_label(F.col("score"), F.col("opponent_score"))
     sides = unpivot_sides(features.select(*FEATURE_COLUMNS, *further))
     return keep_own_side(sides.withColumn("target", target)).select(*TRAINING_COLUMNS, *further)

@@ -17,7 +17,8 @@ from rungboard.sources.scratch import materialize
 # Half of the last decimal that a board shows.
 TOLERANCE = 0.05
 
-_EARLIER = "OVER (PARTITION BY player ORDER BY version ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_EARLIER = """OVER (
+    PARTITION BY player ORDER BY version ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
 def reconcile_history(

@@ -68,12 +68,13 @@ def read_sheet(spark: SparkSession, paths: Sequence[str], schema: StructType) ->
     layouts = materialize(_layouts(first_per_key(records, "file"), schema.names))
     if unknown := layouts.where("places IS NULL").take(1):
         raise UnknownHeader(f"the header of {unknown[0].file} has none of {schema.names}")
+    in_declared_order = F.transform("places", lambda place: F.get("fields", place))
     rows = (
         split_lookup(records, layouts, "file")
         .where("row_seq > header_seq")
         .withColumn("fields", computed_once(csv_fields.split_fields(F.col("record"))))
         .withColumn("reason", csv_fields.shape_fault(F.col("fields"), F.col("width")))
-        .withColumn("fields", F.expr("IF(reason IS NULL, transform(places, p -> get(fields, p)), NULL)"))
+        .withColumn("fields", F.when(F.isnull("reason"), in_declared_order))
     )
     values, misfits = [], []
     for index, column in enumerate(schema):

@@ -73,7 +73,8 @@ class UploadFolder:
         listed = self._as_table(found, "file_name string, full_path string, size long")
         reason = F.when(F.isnull("export_date"), "no_date_in_path")
         reason = reason.when(F.col("file_name").rlike(_UNFINISHED), "unfinished_copy")
-        return listed.withColumn("export_date", self._date("full_path")).withColumn("reason", reason)
+        dated = listed.withColumn("export_date", self._date("full_path"))
+        return dated.withColumn("reason", reason)
 
     def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """The lines that a batch or stream reader sees in the dated files, for `read`."""

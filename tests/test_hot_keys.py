@@ -48,7 +48,7 @@ def rows_per_task(rows: DataFrame) -> list[int]:
 
 
 def opening(matches: DataFrame) -> DataFrame:
-    return roster(matches).selectExpr("player", "1400D + hash(player) % 99 AS rating", "0L AS games")
+    return roster(matches).selectExpr("player", "1400D + hash(player) % 9 AS rating", "0L AS games")
 
 
 def _as_of(matches: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def _as_of(matches: DataFrame) -> DataFrame:
 
 
 def _stores(matches: DataFrame) -> DataFrame:
-    stores = roster(matches).selectExpr("0L AS row_seq", "player AS store", "'r' region", "'c' city")
+    stores = roster(matches).selectExpr("0L row_seq", "player store", "'r' region", "'c' city")
     return attach_store(matches.withColumnRenamed("player_b", "store"), stores)
 
 

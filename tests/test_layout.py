@@ -37,7 +37,8 @@ def test_an_update_reads_the_index_of_its_own_months_and_no_entries(
     opened = {path for _, written, *_ in scans for path in written.paths}
     assert not opened & set(updated.written("entries").paths)
     ((_, known),) = filters
-    assert re.search(r"PartitionFilters: \[month#\d+ IN \(20241\d,20241\d\)", plan_of(known, capsys))
+    months = re.search(r"PartitionFilters: \[month#\d+ IN \((.*)\)", plan_of(known, capsys))[1]
+    assert sorted(months.split(",")) == ["202411", "202412"]
     assert sorted(tuples(known)) == [("T20241105-2",), ("T20241118-1",)]
     assert state.results.count() == updated.results.count() + 1
     assert_index_is_right(state)

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.config import UPDATE_RULE
@@ -114,7 +113,7 @@ def test_copies_of_one_match_are_spread_without_adaptive_execution(spark, tmp_pa
     assert sum(sizes) > 5900 and max(sizes) < 0.1 * sum(sizes)
 
 
-def test_match_features_read_entries_once_and_need_nine_shuffles(spread_spark, small_folder, capsys):
+def test_match_features_read_entries_once_in_nine_shuffles(spread_spark, small_folder, capsys):
     state = Tables(spread_spark, small_folder)
     league = plan_of(league_matches(state.results, state.entries), capsys)
     assert len(re.findall(r"\(\d+\) Exchange", league)) == 2

@@ -177,7 +177,7 @@ def test_a_run_that_stopped_after_rating_only_publishes(spark, summer, tmp_path,
     uploads.mkdir()
     header = [name for name in SEASON[0] if name != "export_date"]
     lines = [",".join(str(row[name]) for name in header) for row in SEASON[-4:]]
-    (uploads / "matches_20241119.csv").write_text("\n".join([",".join(header), *lines, "too,short"]))
+    (uploads / "r_20241119.csv").write_text("\n".join([",".join(header), *lines, "too,short"]))
     summer.branch(state).commit()
 
     stop_at_call(monkeypatch, publish, "publish_boards", 1)

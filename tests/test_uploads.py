@@ -1,4 +1,4 @@
-"""Finding, dating and accounting for uploaded files. All file contents are made up for the tests."""
+"""Finding, dating and accounting for uploaded files. All contents are made up for the tests."""
 
 import gzip
 from pathlib import Path
@@ -100,7 +100,8 @@ def test_a_restarted_stream_of_files_leaves_the_state_of_the_regular_runs(
 
     def catch_up() -> None:
         stores = Tables(spark, streamed), TableStore(spark, tmp_path / "live")
-        start_upload_updates(Inbox(tmp_path / "in"), *stores, tmp_path / "stream").awaitTermination()
+        stream = start_upload_updates(Inbox(tmp_path / "in"), *stores, tmp_path / "stream")
+        stream.awaitTermination()
 
     put(tmp_path / "in", exports[FIRST] | exports[SECOND])
     stop_at_call(monkeypatch, TableStore, "commit", 2, after=True)
