@@ -119,7 +119,8 @@ def start_match_forecasts(
         .when(F.expr("score_a < score_b"), rating_a - rating_b >= UPSET_GAP)
         .when(F.expr("score_a = score_b"), False)
     )
-    forecasts = attach_ratings(pairings, out.read("forecast_ratings"), rule).select(
+    # A stream cannot be counted beforehand, and the bye has been left out.
+    forecasts = attach_ratings(pairings, out.read("forecast_ratings"), rule, hot=()).select(
         "row_seq",
         "player_a",
         "player_b",
