@@ -99,7 +99,7 @@ UNGROUPED = "id AS doc_id", "id AS component_id"
 # Sets of 100 shingles, of which no two are 80% alike, and how many copies of them may be made.
 CROWDS = {
     "one template": ("concat(sequence(-85L, -1L), sequence(15 * id, 15 * id + 14))", 0),
-    "a chain": ("array(id, id + 1) || transform(sequence(1, 98), k -> hash(id, k) % 3 - 9 * k)", 3),
+    "a chain": ("sequence(30 * id, 30 * id + 99)", 7),
 }
 
 

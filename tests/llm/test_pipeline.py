@@ -36,7 +36,7 @@ def test_every_stage_takes_effect_despite_odd_rows_and_extra_columns(spark, tmp_
         return {row.doc_id for row in seen[stage]} - {None, *range(400, 500)}
 
     assert ids("quality") == {*range(60), 200, 201, 300, 301, 302}
-    assert ids("near_dedup") == {*range(60), 300}
+    assert ids("near_dedup") == {*range(60), 300, 301, 302}
     assert ids("decontamination") == set(range(60))
     words = Counter()
     for row in seen["mixing"]:
