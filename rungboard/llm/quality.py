@@ -12,9 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from rungboard.llm.batches import Ragged
-from rungboard.llm.labelled import SampleBound, log_loss, minimise, sigmoid
-from rungboard.llm.tasks import per_text
+from rungboard.llm.batches import PIECE_BYTES, Ragged, bounded_slices, offsets_of
+from rungboard.llm.labelled import Sample, SampleBound, log_loss, minimise, sigmoid
+from rungboard.llm.tasks import per_text, return_free_memory
 from rungboard.llm.words import PUNCTUATION_APART, Words, mix, ngrams
 
 FEATURE_BITS = 20
@@ -72,21 +72,32 @@ def fit_quality_model(
         cost: The weight of the hinge loss against the size of the coefficients.
     """
     sample = bound.draw(documents, labels, label)
-    features = per_text(lambda texts: indicators(texts).to_lists(), "text", "array<int>")
-    table = sample.rows.select("doc_id", "label", features.alias("features")).toArrow()
-    table = table.sort_by("doc_id")
-    features, marks = Ragged.of_lists(table["features"].combine_chunks()), table["label"].to_numpy()
+    doc_ids, marks, features = _fetch_examples(sample)
+    return_free_memory()
 
-    rows, margins = np.arange(len(marks)), np.zeros(len(marks))
+    rows, margins = np.argsort(doc_ids, kind="stable"), np.zeros(len(marks))
+    folds = np.arange(len(rows)) % CALIBRATION_FOLDS
     for fold in range(CALIBRATION_FOLDS):
-        model = fit_support_vectors(features, marks, rows[rows % CALIBRATION_FOLDS != fold], cost)
-        unseen = rows[fold::CALIBRATION_FOLDS]
-        margins[unseen] = model.margins(features.take(unseen))
-    slope, intercept = _calibrate(margins, marks, sample.weights(marks))
+        model = fit_support_vectors(features, marks, rows[folds != fold], cost)
+        unseen = rows[folds == fold]
+        for piece in bounded_slices(4 * features.lengths[unseen], PIECE_BYTES):
+            margins[unseen[piece]] = model.margins(features.take(unseen[piece]))
+    slope, intercept = _calibrate(margins[rows], marks[rows], sample.weights(marks[rows]))
     model = fit_support_vectors(features, marks, rows, cost)
+    del features
+    return_free_memory()
     return replace(model, slope=slope, intercept=intercept)
 
 
+def _fetch_examples(sample: Sample) -> tuple[np.ndarray, np.ndarray, Ragged]:
+    """The ids, labels and indicators of a sample, as arrays that keep no Arrow memory alive."""
+    features = per_text(lambda texts: indicators(texts).to_lists(), "text", "array<int>")
+    doc_ids, marks, lists = sample.rows.select("doc_id", "label", features).toArrow().columns
+    parts = [Ragged.of_lists(chunk) for chunk in lists.chunks or [pa.array([], lists.type)]]
+    values, lengths = map(np.concatenate, zip(*((part.values, part.lengths) for part in parts)))
+    return np.array(doc_ids), np.array(marks), Ragged(values, offsets_of(lengths))
+
+
 def indicators(texts: pa.Array) -> Ragged:
     """Each text's distinct feature numbers.
 
@@ -117,23 +128,25 @@ def fit_support_vectors(
 
     examples = []
     for row in rows:
-        scaled = ratios[features[row]]
-        scaled /= max(np.linalg.norm(scaled), 1e-12)
-        examples.append((features[row], scaled, 2 * int(labels[row]) - 1))
-    return QualityModel(ratios, *_dual_coordinate_descent(examples, len(ratios), cost))
+        length = max(np.linalg.norm(ratios[features[row]]), 1e-12)
+        examples.append((features[row], length, 2 * int(labels[row]) - 1))
+    return QualityModel(ratios, *_dual_coordinate_descent(examples, ratios, cost))
 
 
-def _dual_coordinate_descent(examples: list, size: int, cost: float) -> tuple[np.ndarray, float]:
+def _dual_coordinate_descent(
+    examples: list, ratios: np.ndarray, cost: float
+) -> tuple[np.ndarray, float]:
     """Solve for one example's dual variable at a time, keeping the primal weights in step.
 
     Examples that rest on a bound are left out of later passes, until the others have settled.
     """
-    weights, bias, duals = np.zeros(size, np.float32), 0.0, [0.0] * len(examples)
+    weights, bias, duals = np.zeros_like(ratios), 0.0, [0.0] * len(examples)
     active, random = range(len(examples)), np.random.default_rng(0)
     while True:
         worst, unsettled = 0.0, []
         for at in random.permutation(active).tolist():
-            numbers, values, sign = examples[at]
+            numbers, length, sign = examples[at]
+            values = ratios.take(numbers) / length
             gradient = sign * (float(weights.take(numbers) @ values) + bias) - 1
             if duals[at] == (0.0 if gradient > 0 else cost):
                 continue

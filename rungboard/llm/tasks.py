@@ -1,6 +1,8 @@
 """Running this package's NumPy code inside Spark tasks."""
 
+import ctypes
 import io
+import platform
 from collections.abc import Callable, Iterator
 from importlib import resources
 from weakref import WeakSet
@@ -95,6 +97,13 @@ def _release_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
+def return_free_memory() -> None:
+    """Hand back what a fit has freed; Spark's driver would otherwise hold it through all stages."""
+    _release_memory()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Just `doc_id` as a long and `text`, with null as the empty text."""
     return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text")
