@@ -123,8 +123,7 @@ class PeriodRater:
             F.expr("sum(coalesce(games, new_games, 0)) AS games"),
             F.expr("bool_or(listed) AS listed"),
         ]
-        stakes = {f"k_{side}": k_factor(F.col(f"games_{side}"), rule) for side in SIDES}
-        self._roster_terms = {**self._match_terms, **stakes}
+        self._stakes = F.col("player"), F.col("rating"), k_factor(F.col("games"), rule).alias("k")
         self._gains = F.expr("sum(gain) AS gain"), F.expr("sum(new_games) AS new_games")
 
     def surpluses(
@@ -175,15 +174,16 @@ class PeriodRater:
         All three joins take the snapshot by its plain `player`. If it is bucketed and sorted by
         that column, only the period's matches are shuffled and sorted, however many are idle.
         """
-        opening = snapshot.where("player IS NOT NULL").select("player", "rating", "games")
-        rated = attach_players(pairings, opening, hot=hot, nulls_match=False)
-        sides = rated.withColumns(self._roster_terms).selectExpr(
+        opening = snapshot.where("player IS NOT NULL")
+        # Both sides use every column, so they share one broadcast of the hot players.
+        rated = attach_players(pairings, opening.select(*self._stakes), hot=hot, nulls_match=False)
+        sides = rated.withColumns(self._match_terms).selectExpr(
             "new_games",
             """stack(2, player_a, k_a * surplus,
                         player_b, IF(player_a = player_b, 0, -k_b * surplus)) AS (player, gain)""",
         )
         gains = sides.groupBy("player").agg(*self._gains).hint("merge")
-        own = for_side(opening, "own", *opening.columns)
+        own = for_side(opening, "own", "player", "rating", "games")
         return own.join(gains, F.expr("player_own = player"), "left").selectExpr(
             "player_own AS player",
             "rating_own + coalesce(gain, 0) AS rating",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rungboard.config import UPDATE_RULE
+from rungboard.config import FIXED_K_RULE, UPDATE_RULE
 from rungboard.jobs import replay
 from rungboard.ladder.accounts import under_merged_ids
 from rungboard.ladder.lineups import with_entries
@@ -62,8 +62,8 @@ def _stores(matches: DataFrame) -> DataFrame:
     return attach_store(matches.withColumnRenamed("player_b", "store"), stores)
 
 
-def _rated(method, matches: DataFrame) -> DataFrame:
-    return method(PeriodRater(UPDATE_RULE), count_pairings(matches), opening(matches))
+def _rated(method, matches: DataFrame, rule=UPDATE_RULE) -> DataFrame:
+    return method(PeriodRater(rule), count_pairings(matches), opening(matches))
 
 
 LOOKUPS = {
@@ -117,22 +117,25 @@ def test_a_huge_tournament_of_byes_is_split_and_read_once(matches, capsys):
     assert len(re.findall(r"\(\d+\) Range", plan_of(found, capsys))) == 2
 
 
+@pytest.mark.parametrize("rule", [UPDATE_RULE, FIXED_K_RULE], ids=["experience", "fixed"])
 @pytest.mark.parametrize("resumed", [False, True])
-def test_a_week_neither_shuffles_nor_sorts_a_bucketed_snapshot(matches, tmp_path, capsys, resumed):
+def test_a_week_neither_shuffles_nor_sorts_a_bucketed_snapshot(
+    matches, tmp_path, capsys, resumed, rule
+):
     buckets, folder = Buckets(matches.sparkSession, "player"), str(tmp_path / "it's a folder")
     buckets.count = 4
     seed = buckets.spark.range(0).selectExpr("''", "0D", "0L").union(opening(matches))
     snapshot = buckets.write(seed.toDF(*opening(matches).columns).repartition("player"), folder)
     if resumed:
         snapshot = buckets.read(folder, snapshot.schema)
-    closing = PeriodRater(UPDATE_RULE).advance(count_pairings(matches), snapshot)
+    closing = PeriodRater(rule).advance(count_pairings(matches), snapshot)
     capsys.readouterr()
     closing.explain()
     steps = re.findall(r"(?m)^[ :+-]*(?:\*\(\d+\) )?(\w+)", capsys.readouterr().out)
     steps = [step for step in steps if step not in ("Project", "Filter", "ColumnarToRow")]
     above_scans = [above for above, step in zip(steps, steps[1:]) if step == "FileScan"]
     assert len(above_scans) == 4 and not {"Exchange", "Sort"} & set(above_scans)
-    assert_same_rows(closing, _rated(PeriodRater.close, matches))
+    assert_same_rows(closing, _rated(PeriodRater.close, matches, rule))
     assert not buckets.spark.catalog.listTables(pattern="buckets_*")
 
 
