@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from rungboard.config import RatingRule
 from rungboard.functions.dates import shift_weeks
 from rungboard.ladder.rating import PeriodRater, count_pairings
-from rungboard.operators.hot_keys import HotKeys
-from rungboard.operators.sides import SIDES, hot_players, roster
+from rungboard.operators.hot_keys import HotKeys, hot_keys_by_piece
+from rungboard.operators.sides import SIDES, roster
 from rungboard.sources import files
 from rungboard.sources.buckets import Buckets
 from rungboard.sources.schemas import SCHEMAS
@@ -87,9 +87,10 @@ def fold_weeks(
     with Scratch(buckets.spark) as scratch:
         by_week = scratch.keep(matches.hint("rebalance", "week"), "week")
         weeks = _describe_weeks(by_week)
-        needed = math.ceil(sum(week.pairings for week in weeks) / PAIRINGS_PER_BUCKET)
-        buckets.count = max(1, min(buckets.count, needed))
-        hot = hot_players(by_week, pieces=len(weeks))
+        pairings = sum(week.pairings for week in weeks)
+        buckets.count = max(1, min(buckets.count, math.ceil(pairings / PAIRINGS_PER_BUCKET)))
+        usual_week = pairings / max(1, len(weeks))
+        hot = hot_keys_by_piece(by_week, "week", usual_week, "player_a", "player_b")
 
         described = repr((settings, buckets.count, [tuple(week) for week in weeks]))
         attempts = store.run_folder("ratings", hashlib.sha256(described.encode()).hexdigest()[:20])

@@ -19,20 +19,29 @@ MAX_HOT_KEYS = 1_000
 HotKeys = Sequence[str | int | None]
 
 
-def hot_keys(rows: DataFrame, *columns: str, pieces: int = 1) -> HotKeys:
-    """The values of some columns that have more rows than a task's fair share of a shuffle.
-
-    Args:
-        pieces: The rows will be joined in so many separate pieces.
-    """
+def hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
+    """The values of some columns that have more rows than a task's fair share of a shuffle."""
     keys = rows.select(F.explode(F.array(*columns)).alias("key"))
     counts = keys.rollup("key").agg(F.count("*").alias("n"), F.grouping("key").alias("is_total"))
     largest = counts.where(F.col("n") >= MIN_HOT_ROWS).orderBy(F.desc("is_total"), F.desc("n"))
     found = largest.take(1 + MAX_HOT_KEYS)
-    shares = shuffle_partitions(rows.sparkSession) * pieces * len(columns)
+    shares = shuffle_partitions(rows.sparkSession) * len(columns)
     return [row.key for row in found[1:] if row.n * shares > found[0].n]
 
 
+def hot_keys_by_piece(rows: DataFrame, piece: str, piece_rows: float, *columns: str) -> HotKeys:
+    """`hot_keys` for rows that are joined one `piece` at a time, about `piece_rows` in each.
+
+    A key is hot if it would hold up a task in any one piece, however rare it is in the others.
+    """
+    fair_share = piece_rows / shuffle_partitions(rows.sparkSession)
+    keys = rows.select(piece, F.explode(F.array(*columns)).alias("key"))
+    counts = keys.groupBy(piece, "key").agg(F.count("*").alias("n"))
+    heavy = counts.where((F.col("n") >= MIN_HOT_ROWS) & (F.col("n") > fair_share))
+    peaks = heavy.groupBy("key").agg(F.max("n").alias("n"))
+    return [row.key for row in peaks.orderBy(F.desc("n"), "key").take(MAX_HOT_KEYS)]
+
+
 def is_among(column: str, keys: HotKeys) -> Column:
     """True where a column has one of the keys, which may include null."""
     named = F.col(column).isin([key for key in keys if key is not None])

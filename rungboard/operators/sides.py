@@ -64,9 +64,9 @@ def for_side(table: DataFrame, side: str, *columns: str) -> DataFrame:
     return table.withColumnsRenamed({name: f"{name}_{side}" for name in columns})
 
 
-def hot_players(matches: DataFrame, pieces: int = 1) -> HotKeys:
+def hot_players(matches: DataFrame) -> HotKeys:
     """The ids, such as the bye, that have too many matches for one task; see `hot_keys`."""
-    return hot_keys(matches, "player_a", "player_b", pieces=pieces)
+    return hot_keys(matches, "player_a", "player_b")
 
 
 def attach_players(

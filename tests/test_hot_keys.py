@@ -93,6 +93,17 @@ def test_only_keys_with_more_than_a_fair_share_are_hot(matches):
     assert hot_players(matches.where("player_b <> 'bye'")) == hot_players(matches.limit(0)) == []
 
 
+def test_a_key_is_hot_by_its_heaviest_piece_and_not_by_its_total(matches):
+    rows = matches.sparkSession.range(100_000).selectExpr(
+        "id DIV 10000 AS week",
+        "CASE WHEN id % 50 = 0 THEN 'steady' WHEN id < 1500 THEN 'burst' "
+        "WHEN id < 98000 THEN string(id) END AS player",
+    )
+    assert hot_keys.hot_keys_by_piece(rows, "week", 10_000, "player") == [None, "burst"]
+    assert hot_keys.hot_keys(rows, "player") == []
+    assert hot_keys.hot_keys_by_piece(rows.limit(0), "week", 0, "player") == []
+
+
 @pytest.mark.parametrize("hot", [["1"], [None, "2", "absent"]])
 def test_the_choice_of_hot_keys_changes_no_result(spread_spark, hot):
     rows = spread_spark.range(60).selectExpr("id", "string(nullif(id % 5, 0)) AS k", "id % 2 AS j")
