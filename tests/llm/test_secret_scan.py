@@ -30,7 +30,7 @@ FRAGMENTS = [
 
 def base_spans(text: str | None) -> list[tuple]:
     found = [
-        (match.start(1), order, kind, match.end(1))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, least) in enumerate(BASE)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -116,3 +116,9 @@ def test_a_state_that_lasts_for_many_lanes_is_carried_through_them():
     for symbol in data.encode().translate(automaton.classes):
         expected.append(state := automaton.moves[state, symbol])
     assert automaton.states(data.encode()).tolist() == expected
+
+
+def test_an_assignment_is_spanned_from_its_name_but_judged_by_its_value():
+    texts = ['é Token = "abcdefgh"', "password = abcdefg", "secret:" + "f" * 32]
+    assert scanned(texts) == [[("assign", 2, 19)], [], [("assign", 0, 39), ("hex", 7, 39)]]
+    assert scanned(["Bearer " + "Z" * 24]) == [[("bearer", 7, 31)]]
