@@ -10,6 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rungboard.operators.arcs import StoredArcs
+from rungboard.operators.hot_keys import split_lookup
 from rungboard.operators.joins import append_rows, lookup
 from rungboard.operators.salting import salted_totals
 from rungboard.operators.sides import attach_players, unpivot_sides
@@ -18,6 +20,9 @@ from rungboard.sources.scratch import Iterate, NotConverged, Scratch, materializ
 # While the hash stays the same, a hub absorbs all its neighbours within two passes.
 _PASSES_PER_HASH = 5
 
+# While a larger share of the players moves, finding out whose votes to count saves nothing.
+_FULL_COUNT_SHARE = 0.1
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each player's `component`, named by its smallest id, and that component's `size`.
@@ -89,45 +94,86 @@ def propagate_labels(edges: DataFrame, max_passes: int = 500) -> DataFrame:
 
     A vote is divided by the root of the voter's total weight, so that a hub cannot pull everyone
     into its own community. Each pass, a hashed quarter of the players keeps still, which stops
-    neighbours from swapping labels for ever, and votes are counted again only around those who
-    moved. The result depends on nothing but the edges, and in it no player would change.
+    neighbours from swapping labels for ever. A player's votes are counted again only once enough
+    neighbours have moved to use up the `lead` of the label that they want. The result depends on
+    nothing but the edges, and in it no player would change.
 
     Raises:
         NotConverged: If some player still would after `max_passes`.
     """
-    arcs = unpivot_sides(edges)
-    passes = Iterate(edges.sparkSession, unsettled="count_if(moved OR label <> wanted)")
+    sides = unpivot_sides(edges).select("player", "opponent", "weight")
     # Whole-number votes add up to the same total in any order.
-    voices = arcs.groupBy("player").agg(F.expr("ceil(1e6 / sqrt(sum(weight))) AS voice"))
-    start = "xxhash64(player) AS label", "xxhash64(player) AS wanted", "true AS moved"
-    state, _ = passes.advance(voices.selectExpr("*", *start))
-    for seed in range(max_passes):
-        polled = lookup(state, _favourite_labels(arcs, state), "player").selectExpr(
-            "player", "voice", "label AS held", "coalesce(favourite, wanted) AS wanted"
+    voices = sides.groupBy("player").agg(F.expr("ceil(1e6 / sqrt(sum(weight))) AS voice"))
+    start = (f"xxhash64(player) AS {name}" for name in ("held", "wanted", "label"))
+    with Scratch(edges.sparkSession) as scratch:
+        arcs = StoredArcs(sides, scratch)
+        passes = scratch.iterate(
+            moved="avg(int(label <> held))", unsettled="count_if(label <> held OR label <> wanted)"
         )
-        label = f"IF(pmod(xxhash64('{seed}', player), 4) = 0, held, wanted)"
-        stepped = polled.selectExpr("*", f"{label} AS label", f"{label} <> held AS moved")
-        state, measured = passes.advance(stepped.drop("held"))
-        if measured["unsettled"] == 0:
-            return state.select("player", "label")
+        state = voices.selectExpr("*", *start, "0L AS lead")
+        state, _ = passes.advance(state.repartition(arcs.buckets.count, "player"), arcs.buckets)
+        poll = _poll_all
+        for seed in range(max_passes):
+            label = f"IF(pmod(xxhash64('{seed}', player), 4) = 0, held, wanted) AS label"
+            state, measured = passes.advance(poll(arcs, state).selectExpr("*", label), arcs.buckets)
+            if measured["unsettled"] == 0:
+                return materialize(state.select("player", "label"), edges.sparkSession)
+            poll = _poll_all if measured["moved"] > _FULL_COUNT_SHARE else _poll_doubtful
     raise NotConverged("communities")
 
 
-def _favourite_labels(arcs: DataFrame, state: DataFrame) -> DataFrame:
-    """The label with the most votes, for each neighbour of a player who has just moved."""
-    around_movers = lookup(arcs, state.where("moved").select("player"), "player", "left_semi")
-    asked = around_movers.select("opponent").distinct()
-    voters = state.select("player", "label", "voice")
-    cast = lookup(lookup(arcs, asked, "opponent", "left_semi"), voters, "player")
-    own = lookup(state.selectExpr("player AS opponent", "label"), asked, "opponent", "left_semi")
+def _poll_all(arcs: StoredArcs, state: DataFrame) -> DataFrame:
+    """Count everyone's votes."""
+    cast = arcs.leaving(state.select("player", "label", "voice"))
+    return _with_favourites(arcs, state, state, cast)
+
+
+def _poll_doubtful(arcs: StoredArcs, state: DataFrame) -> DataFrame:
+    """Take the last moves off the leads, and count the votes of those who have none left."""
+
+    def with_own(rows: DataFrame, *columns: str) -> DataFrame:
+        own = state.select("player", *columns)
+        return split_lookup(rows, own, "player", arcs.hubs, nulls_match=False)
+
+    moves = arcs.leaving(state.where("label <> held").select("player", "held", "label", "voice"))
+    moves = moves.selectExpr("opponent AS player", "held", "label", "2 * weight * voice AS votes")
+    # At worst, votes go to the runner-up, and do not come from it.
+    lost = "sum(votes * CASE wanted WHEN held THEN 2 WHEN label THEN -1 ELSE 1 END) AS lost"
+    losses = with_own(moves, "wanted").groupBy("player").agg(F.expr(lost))
+    worn = state.join(losses, "player", "left")
+    asked = worn.where("lost >= lead")
+    asking = arcs.leaving(asked.select("player"))
+    asking = asking.selectExpr("opponent AS player", "player AS opponent", "weight")
+    worn = worn.withColumn("lead", F.expr("lead - coalesce(lost, 0)"))
+    return _with_favourites(arcs, worn, asked, with_own(asking, "label", "voice"))
+
+
+def _with_favourites(
+    arcs: StoredArcs, state: DataFrame, asked: DataFrame, cast: DataFrame
+) -> DataFrame:
+    """Renew `wanted` and `lead` of the `asked` players, from all votes that were `cast` to them."""
     # All other votes are even, so a player's own decides nothing but a tie.
-    votes = own.selectExpr("opponent AS player", "label", "1L AS votes").union(
-        cast.selectExpr("opponent", "label", "2 * weight * voice")
+    votes = cast.selectExpr("opponent AS player", "label", "2 * weight * voice AS votes").union(
+        asked.selectExpr("player", "label", "1L")
     )
-    # The label breaks further ties, in a single number so that the aggregation needs no sort.
-    favourite = f"max_by(label, CAST(votes AS DECIMAL(17)) * {2**64} + label) AS favourite"
+    if not arcs.hubs:
+        # Both steps below then share one shuffle. A hub's votes must be added up before theirs.
+        votes = votes.repartition("player")
+    # The label breaks further ties.
+    ranking = "OVER (PARTITION BY player ORDER BY votes DESC, label DESC)"
     tallies = votes.groupBy("player", "label").agg(F.expr("sum(votes) AS votes"))
-    return tallies.groupBy("player").agg(F.expr(favourite))
+    top_two = tallies.selectExpr("*", f"row_number() {ranking} AS place").where("place <= 2")
+    favourites = top_two.groupBy("player").agg(
+        F.expr("min_by(label, place) AS favourite"),
+        F.expr("sum(IF(place = 1, 1, -1) * (votes - votes % 2)) AS margin"),
+    )
+    return state.join(favourites, "player", "left").selectExpr(
+        "player",
+        "voice",
+        "label AS held",
+        "coalesce(favourite, wanted) AS wanted",
+        "coalesce(margin, lead) AS lead",
+    )
 
 
 def neighbourhood_sizes(edges: DataFrame, hops: int, sketch_bits: int = 11) -> DataFrame:

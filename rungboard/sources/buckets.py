@@ -4,6 +4,7 @@ Spark learns of buckets only from its catalog. A folder is entered there as an e
 as long as it takes to resolve a DataFrame, so no entry is left behind and the files are untouched.
 """
 
+import math
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -18,6 +19,8 @@ _SETTINGS = {
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # The buckets fix every partitioning, which leaves nothing to adapt.
     "spark.sql.adaptive.enabled": "false",
+    # Merging sorted buckets is cheaper than sending a table through Spark's driver in every pass.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
 
@@ -40,6 +43,11 @@ class Buckets:
     def count(self, count: int) -> None:
         self.spark.conf.set("spark.sql.shuffle.partitions", count)
 
+    def fit(self, needed: float, worthwhile: float) -> None:
+        """Take the `needed` buckets, or up to `worthwhile` to fill the last wave of tasks."""
+        cores = self.spark.sparkContext.defaultParallelism
+        self.count = max(1, min(math.ceil(worthwhile), cores * math.ceil(needed / cores)))
+
     def write(self, rows: DataFrame, folder: str) -> DataFrame:
         """Write a new folder, with a `_SUCCESS` file once it is complete, and read it back."""
         writer = rows.write.format("parquet").bucketBy(self.count, self._key).sortBy(self._key)

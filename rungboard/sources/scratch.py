@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rungboard.sources import files
+from rungboard.sources.buckets import Buckets
 from rungboard.sources.files import OwnFolder
 
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
@@ -49,12 +50,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once, for a result that reads them after the function has returned.
 
-    They last until the end of the enclosing `job_scratch` block or, outside one, indefinitely.
+    They last until the end of the enclosing `job_scratch` block or, outside one, indefinitely, and
+    are read in the given session, by default their own.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     return _write_and_read(spark, rows, lasting_path(spark))
 
 
@@ -128,11 +130,14 @@ class Iterate:
         self._measures = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
         self._folder: OwnFolder | None = None
 
-    def advance(self, rows: DataFrame) -> tuple[DataFrame, dict]:
+    def advance(self, rows: DataFrame, buckets: Buckets | None = None) -> tuple[DataFrame, dict]:
         """Write the next state and return it with its measures. The one before is removed."""
         folder, observation = OwnFolder(self._spark, self._parent), Observation()
         observed = rows.observe(observation, *self._measures)
-        state = _write_and_read(self._spark, observed, folder.path)
+        if buckets:
+            state = buckets.write(observed, folder.path)
+        else:
+            state = _write_and_read(self._spark, observed, folder.path)
         if self._folder:
             self._folder.remove()
         self._folder = folder
