@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rungboard.ladder.cleaning import rows_of_tournaments
 from rungboard.operators.dedupe import first_per_key
+from rungboard.operators.hot_keys import split_lookup
 from rungboard.operators.joins import absent_from, lookup
-from rungboard.operators.salting import salted_filter
 from rungboard.sources.schemas import MATCH_KEY, RESULT_COLUMNS
 from rungboard.sources.scratch import materialize
 
@@ -31,12 +31,13 @@ def last_reports(clean: DataFrame) -> DataFrame:
 
 def corrected_results(reports: DataFrame, results: DataFrame) -> DataFrame:
     """The stored results with `last_reports` in place of all rows of the same pairings."""
-    return reports.unionByName(_untouched(reports, results))
+    return reports.unionByName(_untouched(_mark_reported(reports, results)))
 
 
 def correction_actions(reports: DataFrame, results: DataFrame) -> DataFrame:
     """The rows of `corrected_results`, each with the `action` that brought it there."""
-    spans = results.groupBy(MATCH_KEY).agg(
+    stored = materialize(_mark_reported(reports, results))
+    spans = stored.where("reported").groupBy(MATCH_KEY).agg(
         F.expr("min(score_a) = max(score_a) AND min(score_b) = max(score_b) AS agreed"),
         F.min("score_a").alias("stored_a"),
         F.min("score_b").alias("stored_b"),
@@ -47,8 +48,17 @@ def correction_actions(reports: DataFrame, results: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     applied = lookup(reports, spans, MATCH_KEY).select(*RESULT_COLUMNS, action.alias("action"))
-    return applied.unionByName(_untouched(reports, results).withColumn("action", F.lit("kept")))
+    return applied.unionByName(_untouched(stored).withColumn("action", F.lit("kept")))
 
 
-def _untouched(reports: DataFrame, results: DataFrame) -> DataFrame:
-    return salted_filter(results, reports, MATCH_KEY, present=False).select(RESULT_COLUMNS)
+def _mark_reported(reports: DataFrame, results: DataFrame) -> DataFrame:
+    """The stored results with `reported`: true where `reports` has their pairing, else null."""
+    # One number per pairing lets the lookup tell, and spread, those that have very many copies.
+    pairing = F.hash(*MATCH_KEY).alias("pairing")
+    reported = reports.select(pairing, *MATCH_KEY, F.lit(True).alias("reported"))
+    marked = split_lookup(results.select(pairing, "*"), reported, ["pairing", *MATCH_KEY])
+    return marked.select(*RESULT_COLUMNS, "reported")
+
+
+def _untouched(marked: DataFrame) -> DataFrame:
+    return marked.where("reported IS NULL").drop("reported")

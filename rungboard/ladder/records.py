@@ -25,8 +25,11 @@ def _appearances(clean: DataFrame) -> DataFrame:
 
 def build_entries(clean: DataFrame) -> DataFrame:
     """One row per tournament and player, as that player's first match in it describes both."""
-    sides = player_perspective(clean).selectExpr(*ENTRY_COLUMNS, "row_seq")
-    return first_per_key(sides, ENTRY_KEY).drop("row_seq")
+    return first_per_key(_entered(clean), ENTRY_KEY).drop("row_seq")
+
+
+def _entered(clean: DataFrame) -> DataFrame:
+    return player_perspective(clean).selectExpr(*ENTRY_COLUMNS, "row_seq")
 
 
 def build_results(clean: DataFrame) -> DataFrame:
@@ -72,7 +75,9 @@ def newcomers(batch: DataFrame, players: DataFrame) -> DataFrame:
 
 def missing_entries(batch: DataFrame, entries: DataFrame) -> DataFrame:
     """The batch's entries that are not stored yet."""
-    return absent_from(build_entries(batch), entries, ENTRY_KEY)
+    mentions = mark_new(entries.select(ENTRY_KEY), _entered(batch))
+    firsts = first_per_key(mentions, ENTRY_KEY, "is_new, row_seq")
+    return firsts.where("is_new").selectExpr(*ENTRY_COLUMNS)
 
 
 def mark_new(stored: DataFrame, added: DataFrame) -> DataFrame:
