@@ -8,7 +8,6 @@ resume. Snapshots are bucketed and sorted by player, so a week shuffles only its
 
 import hashlib
 import logging
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from uuid import uuid4
@@ -29,9 +28,13 @@ from rungboard.sources.store import TableStore, Written
 
 log = logging.getLogger(__name__)
 
-# A replay has a bucket for every so many pairings, up to the session's shuffle partitions.
+# A replay has a bucket for every so many pairings until all cores are busy, and from there on for
+# every so many pairings of its heaviest week: each bucket costs several tasks in every week.
 PAIRINGS_PER_BUCKET = 500_000
 
+# A week in a single file would be read by a single task.
+PAIRINGS_PER_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -81,24 +84,29 @@ def fold_weeks(
 
     `seed(matches)` gives the first snapshot, dated a week before play began, and
     `step(matches_of_week, snapshot, hot_players)` the next one. Snapshots that an earlier attempt
-    finished are reused, provided that it had the same matches, buckets and `repr` of `settings`.
+    finished are reused, provided that it had the same matches and `repr` of `settings`.
     """
     spark, buckets = matches.sparkSession, Buckets(matches.sparkSession, "player")
     with Scratch(buckets.spark) as scratch:
-        by_week = scratch.keep(matches.hint("rebalance", "week"), "week")
+        writer = matches.hint("rebalance", "week").write.partitionBy("week")
+        writer.option("maxRecordsPerFile", PAIRINGS_PER_FILE).parquet(f"{scratch.path}/weeks")
+        by_week = buckets.spark.read.schema(matches.schema).parquet(f"{scratch.path}/weeks")
         weeks = _describe_weeks(by_week)
-        pairings = sum(week.pairings for week in weeks)
-        buckets.count = max(1, min(buckets.count, math.ceil(pairings / PAIRINGS_PER_BUCKET)))
-        usual_week = pairings / max(1, len(weeks))
-        hot = hot_keys_by_piece(by_week, "week", usual_week, "player_a", "player_b")
+        sizes = [week.pairings for week in weeks] or [0]
+        buckets.fit(max(sizes) / PAIRINGS_PER_BUCKET, sum(sizes) / PAIRINGS_PER_BUCKET)
 
-        described = repr((settings, buckets.count, [tuple(week) for week in weeks]))
+        described = repr((settings, [tuple(week) for week in weeks]))
         attempts = store.run_folder("ratings", hashlib.sha256(described.encode()).hexdigest()[:20])
+        # An earlier attempt may have had other cores; its buckets hold.
+        for marker in files.glob(spark, f"{attempts}-*/version=*/_SUCCESS")[:1]:
+            buckets.count = int(marker.split("/")[-3].split("-")[1])
+        attempts = f"{attempts}-{buckets.count}"
         finished = {
             marker.split("/")[-2]: marker.removesuffix("/_SUCCESS")
             for marker in files.glob(spark, f"{attempts}-*/version=*/_SUCCESS")
         }
         this_run, folders = f"{attempts}-{uuid4().hex}", []
+        hot = hot_keys_by_piece(by_week, "week", sum(sizes) / len(sizes), "player_a", "player_b")
         snapshot = seed(by_week)
         schema = snapshot.schema.toNullable()
         for version in [first.before for first in weeks[:1]] + [week.week for week in weeks]:

@@ -123,7 +123,9 @@ class PeriodRater:
             F.expr("sum(coalesce(games, new_games, 0)) AS games"),
             F.expr("bool_or(listed) AS listed"),
         ]
-        self._stakes = F.col("player"), F.col("rating"), k_factor(F.col("games"), rule).alias("k")
+        self._unused = [] if rule.uses_experience else ["games"]
+        games = (F.lit(0) if self._unused else F.col(f"games_{side}") for side in SIDES)
+        self._stakes = {f"k_{side}": k_factor(own, rule) for side, own in zip(SIDES, games)}
         self._gains = F.expr("sum(gain) AS gain"), F.expr("sum(new_games) AS new_games")
 
     def surpluses(
@@ -174,10 +176,10 @@ class PeriodRater:
         All three joins take the snapshot by its plain `player`. If it is bucketed and sorted by
         that column, only the period's matches are shuffled and sorted, however many are idle.
         """
-        opening = snapshot.where("player IS NOT NULL")
-        # Both sides use every column, so they share one broadcast of the hot players.
-        rated = attach_players(pairings, opening.select(*self._stakes), hot=hot, nulls_match=False)
-        sides = rated.withColumns(self._match_terms).selectExpr(
+        opening = snapshot.where("player IS NOT NULL").select("player", "rating", "games")
+        # Joins that take the same columns share one broadcast, and any shuffle, of those.
+        rated = attach_players(pairings, opening.drop(*self._unused), hot=hot, nulls_match=False)
+        sides = rated.withColumns(self._match_terms | self._stakes).selectExpr(
             "new_games",
             """stack(2, player_a, k_a * surplus,
                         player_b, IF(player_a = player_b, 0, -k_b * surplus)) AS (player, gain)""",
