@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ MAX_PASSES = 500
 # Before any match is seen, a faction is taken to be worth 0 points, give or take this many.
 FACTION_PRIOR_SPREAD = 100.0
 
+# Up to so many factions, the sums for all pairs of them make a small matrix.
+MAX_JOINT_FACTIONS = 300
+
 
 def _log_loss(log_odds: Column, actual: Column) -> Column:
     """The loss of forecasting non-negative log-odds, in a form that cannot overflow."""
@@ -150,9 +154,60 @@ def fit_faction_strength(matches: DataFrame, rule: RatingRule = FIXED_K_RULE) ->
     )
     with Scratch(matches.sparkSession) as scratch:
         contests = scratch.keep(contests).withColumns({"stake": F.lit(stake), "matches": F.lit(1)})
-        solved = solve_bonuses(contests, rule.scale, tolerance=1e-6)
+        sides = unpivot_sides(contests).groupBy("player").agg(F.sum("matches").alias("matches"))
+        factions = materialize(sides)
+        names = sorted(row.player for row in factions.take(MAX_JOINT_FACTIONS + 1))
+        if 0 < len(names) <= MAX_JOINT_FACTIONS:
+            places = {end: _place_in(names, end) for end in ("player_a", "player_b")}
+            numbered = scratch.keep(contests.withColumns(places))
+            bonuses = _solve_jointly(numbered, len(names), rule.scale, tolerance=1e-6)
+            solved = factions.withColumn("bonus", F.lit(bonuses)[_place_in(names, "player")])
+        else:
+            solved = solve_bonuses(contests, rule.scale, tolerance=1e-6)
     return solved.select(
         F.col("player").alias("faction"),
         F.col("matches").alias("sides"),
         (rule.initial + F.col("bonus")).alias("strength"),
     )
+
+
+def _place_in(names: list[str], column: str) -> Column:
+    return F.array_position(F.lit(names), F.col(column)).cast("int") - 1
+
+
+def _solve_jointly(contests: DataFrame, size: int, scale: float, tolerance: float) -> list[float]:
+    """`solve_bonuses` for a few competitors, numbered from 0, by Newton steps for all at once.
+
+    Steps of their own take ever more passes as the matches outweigh the prior; these do not.
+    """
+    bonuses = np.zeros(size)
+    pull, stiffness = _pull_and_stiffness(contests, bonuses, scale)
+    length = 1.0
+    for _ in range(MAX_PASSES):
+        step = np.linalg.solve(stiffness, pull)
+        longest = np.abs(step).max()
+        if longest <= tolerance:
+            return (bonuses + step).tolist()
+        tried = bonuses + step * length * min(1.0, scale / 2 / longest)
+        pull_there, stiffness_there = _pull_and_stiffness(contests, tried, scale)
+        if np.linalg.norm(np.linalg.solve(stiffness, pull_there)) < np.linalg.norm(step):
+            bonuses, pull, stiffness, length = tried, pull_there, stiffness_there, 1.0
+        else:
+            length /= 2
+    raise NotConverged("bonuses")
+
+
+def _pull_and_stiffness(
+    contests: DataFrame, bonuses: np.ndarray, scale: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """How far each competitor's equation is from holding, and how each bonus eases that."""
+    bonus_a, bonus_b = (F.lit(bonuses.tolist())[F.col(end)] for end in ("player_a", "player_b"))
+    chance = expected_score(F.col("lead") + bonus_a, bonus_b, scale)
+    pairs = contests.withColumn("chance", chance).groupBy("player_a", "player_b").agg(
+        F.expr("sum(earned - stake * chance)"), F.expr("sum(stake * chance * (1 - chance))")
+    )
+    surplus, spread = np.zeros((2, len(bonuses), len(bonuses)))
+    for a, b, gained, varied in pairs.fillna(0).collect():
+        surplus[a, b], spread[a, b] = gained, varied
+    coupling = log_odds_per_point(scale) * (spread + spread.T)
+    return (surplus - surplus.T).sum(1) - bonuses, np.diag(1 + coupling.sum(1)) - coupling
