@@ -14,9 +14,10 @@ from rungboard.functions.rating import (
     match_score,
 )
 from rungboard.ladder.rating import from_favourite
-from rungboard.operators.joins import append_rows
-from rungboard.operators.sides import attach_players, contested, hot_players, roster, unpivot_sides
-from rungboard.sources.scratch import Iterate, NotConverged, Scratch, materialize
+from rungboard.operators.arcs import StoredArcs
+from rungboard.operators.hot_keys import split_lookup
+from rungboard.operators.sides import contested, unpivot_sides
+from rungboard.sources.scratch import NotConverged, Scratch, materialize
 
 MAX_PASSES = 500
 
@@ -105,38 +106,40 @@ def solve_bonuses(contests: DataFrame, scale: float, tolerance: float) -> DataFr
     length, measured while the pass is written; that keeps the passes few even where two
     competitors mostly meet each other.
     """
-    chance = expected_score(F.expr("lead + bonus_a"), F.col("bonus_b"), scale)
-    side_terms = (
-        """stack(2, player_a, earned - stake * chance, player_b, stake * chance - earned)
-           AS (player, pull)""",
-        f"{log_odds_per_point(scale)}D * stake * chance * (1 - chance) AS stiffness",
-        "matches",
+    sides = unpivot_sides(contests)
+    # An arc holds what its far end needs, so a pass only has to send the bonuses along.
+    reverse = "IF(side = 'b', lead, -lead) lead", "IF(side = 'b', earned, stake - earned) earned"
+    chance = expected_score(F.expr("lead + bonus"), F.col("opposed"), scale)
+    sums = (
+        F.expr("sum(earned - stake * chance) AS surplus"),
+        F.expr(f"1 + {log_odds_per_point(scale)}D * sum(stake * chance * (1 - chance)) stiffness"),
     )
-    summed = "matches", "bonus", "pull", "stiffness", "moved", "pull_before"
-    sums = [F.expr(f"sum({name}) AS {name}") for name in summed]
-    passes = Iterate(
-        contests.sparkSession,
-        worst="coalesce(max(abs(pull)), 0)",
-        along="sum(moved * (pull_before - pull))",
-        eased="sum(pow(pull_before - pull, 2) / stiffness)",
-    )
-    guess = roster(contests).selectExpr("player", "0D AS bonus", "0D AS moved", "0D AS pull_before")
-    hot = hot_players(contests)
-    for _ in range(MAX_PASSES):
-        forecast = attach_players(contests, guess.selectExpr("player", "bonus"), hot=hot)
-        terms = append_rows(
-            forecast.withColumn("chance", chance).selectExpr(*side_terms),
-            guess.selectExpr("*", "-bonus AS pull", "1D AS stiffness"),
-        )
-        state, measured = passes.advance(terms.groupBy("player").agg(*sums))
-        if measured["worst"] <= tolerance:
-            return state.select("player", "bonus", "matches")
-        length = measured["along"] / measured["eased"] if measured["along"] > 0 else 1.0
-        # Beyond half a scale the curve bends too much for a step to be trusted.
-        step = f"greatest(least({length}D * pull / stiffness, {scale / 2}D), {-scale / 2}D)"
-        guess = state.selectExpr(
-            "player", f"bonus + {step} AS bonus", f"{step} AS moved", "pull AS pull_before"
+    with Scratch(contests.sparkSession) as scratch:
+        arcs = StoredArcs(sides.selectExpr("player", "opponent", "stake", *reverse), scratch)
+        passes = scratch.iterate(
+            worst="coalesce(max(abs(pull)), 0)",
+            along="sum(moved * (pull_before - pull))",
+            eased="sum(pow(pull_before - pull, 2) / stiffness)",
         )
+        players = scratch.keep(sides.groupBy("player").agg(F.sum("matches").alias("matches")))
+        guess = players.selectExpr("*", "0D AS bonus", "0D AS moved", "0D AS pull_before")
+        for _ in range(MAX_PASSES):
+            sent = arcs.leaving(guess.selectExpr("player", "bonus AS opposed"))
+            sent = sent.drop("player").withColumnRenamed("opponent", "player")
+            own = guess.select("player", "bonus")
+            met = split_lookup(sent, own, "player", arcs.hubs, nulls_match=False)
+            totals = met.withColumn("chance", chance).groupBy("player").agg(*sums)
+            pulled = totals.join(guess, "player").withColumn("pull", F.expr("surplus - bonus"))
+            state, measured = passes.advance(pulled.drop("surplus"), arcs.buckets)
+            if measured["worst"] <= tolerance:
+                solved = state.select("player", "bonus", "matches")
+                return materialize(solved, contests.sparkSession)
+            length = measured["along"] / measured["eased"] if measured["along"] > 0 else 1.0
+            # Beyond half a scale the curve bends too much for a step to be trusted.
+            step = f"greatest(least({length}D * pull / stiffness, {scale / 2}D), {-scale / 2}D)"
+            guess = state.selectExpr(
+                "player", "matches", f"bonus + {step} bonus", f"{step} moved", "pull pull_before"
+            )
     raise NotConverged("bonuses")
 
 
