@@ -61,7 +61,7 @@ def _publish_traced(
 def run_split(store: TableStore, plan: SplitPlan = DEFAULT_SPLIT) -> None:
     """Divide the distinct saved `training_rows`, by outcome, into `train` with folds and `test`."""
     draws = plan.train_proportion, plan.split_seed, plan.folds, plan.fold_seed
-    drawn = split_with_folds(store.read("training_rows").distinct(), "target", *draws)
+    drawn = split_with_folds(store.read("training_rows"), "target", *draws, distinct=True)
     train, test = store.stage_parts("split_rows", drawn, "split", ["train", "test"])
     store.commit(replace={"train": train, "test": test.without("fold")})
 

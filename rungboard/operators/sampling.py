@@ -26,12 +26,21 @@ def stratified_folds(rows: DataFrame, strata: str, folds: int, seed: int) -> Dat
 
 
 def split_with_folds(
-    rows: DataFrame, strata: str, proportion: float, seed: int, folds: int, fold_seed: int
+    rows: DataFrame,
+    strata: str,
+    proportion: float,
+    seed: int,
+    folds: int,
+    fold_seed: int,
+    distinct: bool = False,
 ) -> DataFrame:
-    """`stratified_split`, and in the same shuffle a `fold` for the train rows."""
+    """`stratified_split`, and in the same shuffle a `fold` for the train rows.
+
+    With `distinct`, that shuffle also drops repeated rows before any is drawn.
+    """
     split = _split(proportion)
     fold = F.when(split == "train", _fold(folds, fold_seed))
-    drawn = _shuffled(rows, strata, seed)
+    drawn = _shuffled(rows, strata, seed, distinct)
     return drawn.select(*rows.columns, split.alias("split"), fold.alias("fold"))
 
 
@@ -49,11 +58,14 @@ def _fold(folds: int, seed: int) -> Column:
     return F.expr(f"int(pmod(_place + hash({seed}L, _place DIV {folds}), {folds}))")
 
 
-def _shuffled(rows: DataFrame, strata: str, seed: int) -> DataFrame:
+def _shuffled(rows: DataFrame, strata: str, seed: int, distinct: bool = False) -> DataFrame:
     """Add each row's random `_place` in its stratum, from 0, and its size as `group_total`."""
     # Hashes are uniform, so their leading bits give even slices without sampling the data.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = (partitions * _SLICES_PER_PARTITION).bit_length()
-    drawn = rows.withColumn("_lot", F.xxhash64(F.lit(seed), *rows.columns))
-    sliced = drawn.withColumns({GROUP: F.struct(strata), SLICE: F.shiftright("_lot", 64 - bits)})
-    return with_total_before_by_slice(sliced, "_place", F.lit(1), ["_lot", *rows.columns])
+    lot = F.xxhash64(F.lit(seed), *rows.columns)
+    sliced = rows.withColumns({GROUP: F.struct(strata), SLICE: F.shiftright(lot, 64 - bits)})
+    if distinct:
+        sliced = sliced.repartition(GROUP, SLICE).distinct()
+    drawn = sliced.withColumn("_lot", lot)
+    return with_total_before_by_slice(drawn, "_place", F.lit(1), ["_lot", *rows.columns])
