@@ -76,15 +76,15 @@ def page_rank(links: DataFrame, passes: int, damping: float) -> DataFrame:
         start = links.selectExpr("player", "weight AS outgoing", "0D AS received")
         state, measured = states.advance(start.groupBy("player").agg(*sums))
         # A score is `base`, which is the same for all, plus the damped part that came along links.
-        links, base = links.where("weight > 0"), 1 / measured["players"]
+        arcs, base = StoredArcs(links.where("weight > 0"), scratch), 1 / measured["players"]
         for _ in range(passes):
             share = f"try_divide({base}D + {damping}D * received, outgoing) AS share"
             in_sinks = base * measured["sinks"] + damping * measured["into_sinks"]
             base = (1 - damping + damping * in_sinks) / measured["players"]
-            sent = lookup(links, state.selectExpr("player", share), "player")
-            terms = state.selectExpr("player", "outgoing", "0D AS received").union(
-                sent.selectExpr("opponent", "0L", "share * weight")
+            sent = arcs.leaving(state.selectExpr("player", share)).selectExpr(
+                "opponent AS player", "0L AS outgoing", "share * weight AS received"
             )
+            terms = sent.union(state.selectExpr("player", "outgoing", "0D"))
             state, measured = states.advance(terms.groupBy("player").agg(*sums))
     return state.selectExpr("player", f"{base}D + {damping}D * received AS score")
 
