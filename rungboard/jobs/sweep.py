@@ -26,8 +26,8 @@ def sweep_rules(
     """The mean squared error of each rule's forecasts, made from the ratings a week opened with.
 
     All matches move ratings, but byes and self-matches are not scored. The rules share one replay:
-    a player's `totals` hold a rating per rule, so another rule costs no further join. The row of a
-    null player adds up the squared errors in the same way.
+    a player's `totals` hold a rating per rule, so another rule costs no further join. Each week
+    adds a row for a null player, which holds that week's squared errors in the same way.
     """
     if any(rule.uses_experience for rule in rules):
         raise ValueError("the sweep compares rules with a fixed K")
@@ -43,9 +43,11 @@ def sweep_rules(
     changes = """stack(3,
         player_a, stake * error, 0L,
         player_b, IF(player_a = player_b, 0, -stake * error), 0L,
-        NULL, scored * error * error, scored)"""
+        NULL, scored * error * error, scored) AS (player, total, scored)"""
     sums = ", ".join(f"sum(IF(index = {index}, total, 0))" for index in range(len(rules)))
-    added_up = F.expr(f"array({sums}) AS totals"), F.expr("sum(IF(index = 0, scored, 0)) AS scored")
+    added_up = F.expr(f"array({sums}) AS gains"), F.expr("sum(IF(index = 0, scored, 0)) AS counted")
+    moved = ", ".join(f"totals[{index}] + gains[{index}]" for index in range(len(rules)))
+    closed = f"nvl2(totals, nvl2(gains, array({moved}), totals), gains) AS totals"
 
     def seed(matches: DataFrame) -> DataFrame:
         initial = F.lit([float(rule.initial) for rule in rules])
@@ -54,12 +56,13 @@ def sweep_rules(
     def step(week: DataFrame, opening: DataFrame, hot: HotKeys) -> DataFrame:
         rated = attach_players(week, opening.drop("scored"), hot=hot, nulls_match=False)
         changed = rated.select("*", each_rule).withColumns(terms).selectExpr("index", changes)
-        carried = opening.selectExpr("posexplode(totals) AS (index, total)", "*")
-        carried = carried.selectExpr("index", "player", "total", "scored")
-        return carried.union(changed).groupBy("player").agg(*added_up)
+        both = opening.join(changed.groupBy("player").agg(*added_up), "player", "full")
+        return both.selectExpr("player", closed, "coalesce(scored, counted) AS scored")
 
     closing = fold_weeks(count_pairings(clean, "week"), seed, step, work, tuple(rules)).closing
-    errors = closing.where("player IS NULL").selectExpr("max(totals) AS totals", "max(scored) AS n")
+    of_all_weeks = F.array(*(F.sum(F.col("totals")[index]) for index in range(len(rules))))
+    errors = closing.where("player IS NULL")
+    errors = errors.agg(of_all_weeks.alias("totals"), F.sum("scored").alias("n"))
     return errors.select("*", each_rule).selectExpr(
         "rule.*", "coalesce(n, 0) AS matches", "try_divide(totals[index], n) AS mean_squared_error"
     )
