@@ -89,19 +89,20 @@ def run_repair(state: Tables, initial: float = FIXED_K_RULE.initial) -> DataFram
     `repairs`, one row for each key that changed. Repairing again changes nothing.
     """
     with job_scratch(state.spark) as scratch:
-        entries = repairs.mend_entries(state.entries, state.results)
         mended = {
-            "entries": entries,
-            "players": repairs.mend_players(state.players, append_rows(entries, state.ratings)),
+            "entries": repairs.mend_entries(state.entries, state.results),
             "ratings": repairs.mend_ratings(state.ratings, initial),
             "ledger": repairs.mend_ledger(state.ledger),
         }
         kept = in_parallel(state.spark, (partial(scratch.keep, rows) for rows in mended.values()))
+        mended = dict(zip(mended, kept))
+        mentions = append_rows(mended["entries"], state.ratings)
+        mended["players"] = scratch.keep(repairs.mend_players(state.players, mentions))
         tables, quarantine, changes = {}, {}, []
-        for name, rows in zip(mended, kept):
-            stored = state.read(name).drop("row_seq")
+        for name, rows in mended.items():
+            stored, keys = state.read(name).drop("row_seq"), repairs.TABLE_KEYS[name]
             tables[name] = rows.select(stored.columns)
-            quarantine[f"repaired_{name}"] = stored.exceptAll(tables[name])
+            quarantine[f"repaired_{name}"] = repairs.discarded_rows(stored, rows, keys)
             changed = rows.where("action IS NOT NULL").withColumnsRenamed(_ROW_DATES)
             changes.append(changed.withColumn("table_name", F.lit(name)))
         listed = "table_name", *ENTRY_KEY, "row_date", "rating", "action", "dropped"

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.ladder.cleaning import with_play_dates
-from rungboard.operators.dedupe import first_per_key
 from rungboard.operators.joins import Keys, absent_from, append_rows, key_list, lookup
 from rungboard.operators.sides import exclude_byes, roster
 from rungboard.sources.schemas import ENTRY_KEY
+from rungboard.sources.scratch import materialize
+
+TABLE_KEYS = {
+    "entries": ENTRY_KEY,
+    "players": ["player"],
+    "ratings": ["version", "player"],
+    "ledger": ["tournament_id"],
+}
 
 
 def mend_ledger(ledger: DataFrame) -> DataFrame:
@@ -23,7 +30,7 @@ def mend_entries(entries: DataFrame, results: DataFrame) -> DataFrame:
     """Each entry once, and a bare, dated one for every real side of a result that had none."""
     sides = exclude_byes(roster(results.where("tournament_id IS NOT NULL"), "tournament_id"))
     missing = with_play_dates(absent_from(sides, entries, ENTRY_KEY))
-    return _with_added(_deduplicated(entries, ENTRY_KEY, ", ".join(entries.columns)), missing)
+    return _with_added(_deduplicated(entries, ENTRY_KEY), missing)
 
 
 def mend_players(players: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -54,9 +61,20 @@ def mend_ratings(ratings: DataFrame, initial: float) -> DataFrame:
     )
 
 
-def _deduplicated(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
-    repeats = rows.groupBy(key_list(keys)).agg(F.expr("count(*) - 1 AS dropped"))
-    kept = lookup(first_per_key(rows, keys, order), repeats, keys).drop("row_seq")
+def discarded_rows(stored: DataFrame, mended: DataFrame, keys: Keys) -> DataFrame:
+    """The stored rows that mending dropped or replaced. Only changed keys are compared."""
+    # Once written, these have a known size; if they are few, the stored rows are not shuffled.
+    changed = materialize(mended.where("action <> 'added'").select(stored.columns))
+    return lookup(stored, changed.select(key_list(keys)), keys, "left_semi").exceptAll(changed)
+
+
+def _deduplicated(rows: DataFrame, keys: Keys, *order: str) -> DataFrame:
+    """The first row of each key by `order` and then all other columns, counted as it is picked."""
+    keys = key_list(keys)
+    values = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    picks = F.min(F.struct(*values)).alias("first"), F.expr("count(*) - 1 AS dropped")
+    kept = rows.groupBy(keys).agg(*picks).select(*keys, "first.*", "dropped")
+    kept = kept.select(*rows.columns, "dropped").drop("row_seq")
     return kept.withColumn("action", F.expr("IF(dropped > 0, 'deduplicated', NULL)"))
 
 
