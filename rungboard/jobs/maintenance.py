@@ -21,7 +21,7 @@ from rungboard.reports.reconciliation import reconcile_history
 from rungboard.session import in_parallel
 from rungboard.sources.schemas import ENTRY_KEY
 from rungboard.sources.scratch import job_scratch
-from rungboard.sources.store import TableStore
+from rungboard.sources.store import TableStore, Written
 from rungboard.sources.tables import Tables
 
 _UNDONE = """player string, undone_rating double, restored_version date, restored_rating double,
@@ -133,12 +133,25 @@ def run_merge_accounts(
         results = accounts.under_merged_ids(results, aliases, "player_a", "player_b")
         results = state.stage("results", results.drop("row_seq"))
         matches = with_play_dates(state.scan(results)).where("week IS NOT NULL")
-        replay = replay_ladder(matches, state, rule)
+
+        def stage_merged(name: str) -> Written:
+            keys = repairs.TABLE_KEYS[name]
+            return state.stage(name, accounts.merged_records(state.read(name), aliases, keys))
+
+        # The weeks of a replay run in turn, and leave cores idle for all that needs no rating.
+        rated = absent_from(records.backfill_ledger(matches), state.ledger, "tournament_id")
+        steps = (
+            partial(replay_ladder, matches, state, rule),
+            partial(stage_merged, "players"),
+            partial(stage_merged, "entries"),
+            partial(state.stage, "ledger", rated),
+            partial(scratch.keep, player_perspective(matches).groupBy("player").count()),
+        )
+        replay, players, entries, rated, counted = in_parallel(state.spark, steps)
 
         people = ids.withColumn("person", F.col("player"))
         people = accounts.under_merged_ids(people, aliases, "person")
         people = with_group_totals(people, "person", accounts=F.count("*"))
-        counted = player_perspective(matches).groupBy("player").count()
         played = lookup(replay.closing, counted, "player")
         report = lookup(people, played.withColumnRenamed("player", "person"), "person").selectExpr(
             "player",
@@ -147,11 +160,10 @@ def run_merge_accounts(
             "coalesce(count, 0) AS matches",
             f"coalesce(rating, {rule.initial}D) AS rating",
         )
-        rated = absent_from(records.backfill_ledger(matches), state.ledger, "tournament_id")
         state.commit(
             replace={
-                "players": accounts.merged_records(state.players, aliases, "player"),
-                "entries": accounts.merged_records(state.entries, aliases, ENTRY_KEY),
+                "players": players,
+                "entries": entries,
                 "results": results,
                 "ratings": replay.history,
                 "account_report": report,
