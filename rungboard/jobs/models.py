@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rungboard.functions.dates import date_literal
-from rungboard.learning.classifier import Classifier, load_model, stage_model
+from rungboard.learning.classifier import load_model, stage_model
 from rungboard.learning.clusters import cluster_mixes, cluster_stores, distances_to_mixes
 from rungboard.learning.lapse import LAPSE_MODEL, attendance_as_of, lapse_examples
 from rungboard.learning.outcomes import (
@@ -70,13 +70,23 @@ def run_cross_validation(train: DataFrame, folds: int, out: TableStore) -> DataF
 
 
 def _held_out_predictions(train: DataFrame, cells: DataFrame, folds: int) -> DataFrame:
-    """Each row once per model, scored by the fit that left its fold out."""
+    """Each row once per model, scored by the fit that left its fold out.
 
-    def predict(name: str, model: Classifier) -> DataFrame:
-        return model.score_held_out(train, cells, folds).selectExpr(f"'{name}' AS model", "*")
-
-    predictions = (partial(predict, *named) for named in OUTCOME_MODELS.items())
-    return name_probabilities(append_rows(*in_parallel(train.sparkSession, predictions)))
+    All models score a fold in the same scan.
+    """
+    spark = train.sparkSession
+    by_model = ", ".join(f"'{name}', _by_{name}" for name in OUTCOME_MODELS)
+    stacked = f"explode(map({by_model})) AS (model, probabilities)"
+
+    def predict(fold: int) -> DataFrame:
+        rows, others = train.where(f"fold = {fold}"), cells.where(f"fold <> {fold}")
+        fits = (partial(model.fit, others) for model in OUTCOME_MODELS.values())
+        for name, fitted in zip(OUTCOME_MODELS, in_parallel(spark, fits)):
+            rows = fitted.transform(rows).withColumnRenamed("probabilities", f"_by_{name}")
+        return rows.selectExpr("*", stacked).select("model", *train.columns, "probabilities")
+
+    predictions = (partial(predict, fold) for fold in range(folds))
+    return name_probabilities(append_rows(*in_parallel(spark, predictions)))
 
 
 def run_match_forecast(matches: DataFrame, first_day: date, out: TableStore) -> DataFrame:
