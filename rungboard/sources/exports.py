@@ -51,20 +51,22 @@ def split_export_lines(
     layouts, large = in_parallel(lines.sparkSession, [read_headers, find_large])
     is_empty = F.when(F.col("line") == "", "empty_line")
     misshapen = csv_fields.shape_fault(F.col("fields"), F.col("width"))
-    fields = F.transform("places", lambda place: F.get("fields", place))
-    texts = F.transform(F.transform(fields, field_text), csv_fields.text_value)
     split = (
         split_lookup(lines, layouts, "file_name", large)
         .where("row_seq <> header_seq OR header_fault IS NOT NULL")
         .withColumn("fields", computed_once(split_fields(F.col("line"))))
         .withColumn("reason", F.coalesce("header_fault", is_empty, misshapen))
-        .withColumn("texts", F.when(F.isnull("reason"), texts))
+        .withColumn("places", F.when(F.isnull("reason"), F.col("places")))
     )
     origin = "row_seq", "export_date", "file_name", "IF(reason IS NULL, NULL, line) AS line"
-    named = (f"texts[{index}] AS {name}" for index, name in enumerate(MATCH_FIELDS))
+    # As columns of their own the fields get generated code, and those that nobody reads get none.
+    named = (f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(MATCH_FIELDS))
+    texts = {name: field_text(F.col(name)) for name in MATCH_FIELDS}
+    values = {name: csv_fields.text_value(F.col(name)) for name in MATCH_FIELDS}
     numbers = (name for name, kind in MATCH_FIELDS.items() if kind == INT)
     typed = {name: csv_fields.int_value(F.col(name)) for name in numbers}
-    return split.selectExpr(*origin, "reason", *named).withColumns(typed)
+    fields = split.selectExpr(*origin, "reason", *named)
+    return fields.withColumns(texts).withColumns(values).withColumns(typed)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
