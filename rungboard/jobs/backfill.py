@@ -42,7 +42,7 @@ def run_backfill(
     Rows whose tournament id holds no date go to the table `undated_matches`.
     """
     with job_scratch(state.spark) as scratch:
-        clean = scratch.keep(clean_matches(export, eligibility))
+        clean = scratch.keep_in_pieces(clean_matches(export, eligibility))
 
         def stage_records() -> dict:
             no_team = F.lit(None).cast("string")
@@ -81,7 +81,7 @@ def run_rerate(
     matches and last week of play.
     """
     with job_scratch(state.spark) as scratch:
-        clean = scratch.keep(clean_matches(export, eligibility))
+        clean = scratch.keep_in_pieces(clean_matches(export, eligibility))
         reports = scratch.keep(last_reports(clean))
         results = state.stage("results", corrected_results(reports, state.read_numbered("results")))
         matches = with_play_dates(state.scan(results)).where("week IS NOT NULL")

@@ -189,7 +189,7 @@ def run_upsert(
     tournaments alone, and `run_pending` rates them.
     """
     with job_scratch(state.spark) as scratch:
-        clean = scratch.keep(clean_matches(export, eligibility))
+        clean = scratch.keep_in_pieces(clean_matches(export, eligibility))
         reports = scratch.keep(last_reports(clean))
         actions = correction_actions(reports, state.read_numbered("results"))
         staged = state.stage_all({"result_actions": actions, **missing_records(clean, state)})

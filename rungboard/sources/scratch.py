@@ -12,10 +12,19 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rungboard.session import with_settings
 from rungboard.sources import files
 from rungboard.sources.buckets import Buckets
 from rungboard.sources.files import OwnFolder
 
+ROWS_PER_PIECE = 250_000
+
+# A file that costs a whole partition to open is never packed together with another.
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.files.openCostInBytes": "128m",
+}
+
 _job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
@@ -109,6 +118,15 @@ class Scratch:
         path = f"{self.path}/{uuid4().hex}"
         return _write_and_read(self._spark, rows, path, *partition_by)
 
+    def keep_in_pieces(self, rows: DataFrame) -> DataFrame:
+        """`keep` rows so that each task that reads them gets at most `ROWS_PER_PIECE`.
+
+        Spark cuts a scan by compressed bytes, which can be far more rows than a task can sort.
+        """
+        path = f"{self.path}/{uuid4().hex}"
+        rows.write.option("maxRecordsPerFile", ROWS_PER_PIECE).parquet(path)
+        return with_settings(self._spark, _TASK_PER_FILE).read.schema(rows.schema).parquet(path)
+
     def iterate(self, **measures: str) -> "Iterate":
         """An iteration whose last pass is removed with the other tables."""
         return Iterate(self._spark, self.path, **measures)
