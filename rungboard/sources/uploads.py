@@ -78,9 +78,7 @@ class UploadFolder:
 
     def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """The lines that a batch or stream reader sees in the dated files, for `read`."""
-        pattern = files.as_pattern(self._spark, self._path)
-        lines = _as_lines(reader.option("recursiveFileLookup", True).text(pattern))
-        return lines.where(self._date(_plain_path("_file")).isNotNull())
+        return self._lines(reader).where(self._date(_plain_path("_file")).isNotNull())
 
     def read(self, listed: DataFrame | None = None, scanned: DataFrame | None = None) -> Uploads:
         """Read some of the `listing`, by default all, taking what it can from lines of a `scan`.
@@ -88,7 +86,7 @@ class UploadFolder:
         `row_seq` follows paths and then lines, also where a large file is read by many tasks.
         """
         listed = self.listing() if listed is None else listed
-        rows = in_fixed_order(self.scan(self._spark.read) if scanned is None else scanned)
+        rows = in_fixed_order(self._scan_listed(listed) if scanned is None else scanned)
         blocks = blocks_of(rows).withColumn("full_path", _plain_path("_file"))
         wanted = listed.where("reason IS NULL AND size > 0").drop("size", "reason")
         if missed := [row.full_path for row in absent_from(wanted, blocks, "full_path").collect()]:
@@ -102,6 +100,15 @@ class UploadFolder:
         checked = lookup(listed, headers, "file_name").withColumn("reason", reason)
         return Uploads(checked.select(listed.columns), lines)
 
+    def _scan_listed(self, listed: DataFrame) -> DataFrame:
+        """`scan` for files whose dates are known, which spares dating the path of every line."""
+        dated = [row.full_path for row in listed.dropna(subset="export_date").collect()]
+        return self._lines(self._spark.read).where(_plain_path("_file").isin(dated))
+
+    def _lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        pattern = files.as_pattern(self._spark, self._path)
+        return _as_lines(reader.option("recursiveFileLookup", True).text(pattern))
+
     def _read_under_other_names(self, paths: list[str]) -> tuple[DataFrame, DataFrame]:
         """The lines and blocks of files that a scan would skip, read in place by the executors.
 
