@@ -20,6 +20,7 @@ from rungboard.llm.queries import (
     token_digests,
     training_labels,
 )
+from rungboard.llm.tasks import small_batches
 from rungboard.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A null text is judged as an empty one, a very long one whole, and repeated rows alike. A score
     on the threshold passes. Without labels, all stay.
     """
-    model = fit_quality_model(docs, training_labels(spark, sf_dir))
+    with small_batches(spark):
+        model = fit_quality_model(docs, training_labels(spark, sf_dir))
     return model.keep_good(docs, MIN_QUALITY)
 
 
@@ -41,7 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows without words or without an id are in no group, and stay. Very long texts are compared
     whole, and a pair on the threshold is linked. Rows that repeat an id stay or go together.
     """
-    return NearDuplicates(min_percent=80, shingle_words=5).drop_duplicates(docs)
+    with small_batches(spark):
+        return NearDuplicates(min_percent=80, shingle_words=5).drop_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +53,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts match nothing, and very long ones are searched whole. Rows that repeat an
     id, null included, stay or go together.
     """
-    return Decontaminator().drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return Decontaminator().drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +75,8 @@ def write_tokens(
     A null or empty text is just the end id, and a very long one is encoded whole. Null ids come
     first, and rows that tie on their id go by a hash of their text.
     """
-    return token_digests(docs, out)
+    with small_batches(spark):
+        return token_digests(docs, out)
 
 
 STAGES = [

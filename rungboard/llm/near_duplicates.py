@@ -88,6 +88,8 @@ class NearDuplicates:
             settled = connected_groups(self._links_to_firsts(members, texts), scratch)
             unsettled = scratch.keep(self._unsettled(members, settled, texts))
             hidden = cross_links(unsettled, self.min_percent, self.block_shingles, scratch)
+            # Chained to the next Python step, this one would double the workers of every executor.
+            hidden = scratch.keep(hidden)
             groups = connected_groups(copies.union(settled).union(hidden), scratch)
             rows = materialize(_with_component(sketches.select("doc_id", "n_shingles"), groups))
         return rows.withColumn("kept", F.expr("doc_id <=> component_id"))

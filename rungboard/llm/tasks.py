@@ -4,6 +4,7 @@ import ctypes
 import io
 import platform
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from importlib import resources
 from weakref import WeakSet
 from zipfile import ZipFile
@@ -20,6 +21,9 @@ from rungboard.sources.scratch import new_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+SMALL_BATCH_BYTES = 1 << 22
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _supplied_contexts = WeakSet()
 
 
@@ -40,6 +44,20 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the actions within a block hand their rows to Python a few megabytes at a time.
+
+    A batch is held several times over outside the heap, by the executor and by its worker.
+    """
+    before = spark.conf.get(_BATCH_LIMIT)
+    spark.conf.set(_BATCH_LIMIT, SMALL_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_LIMIT, before)
+
+
 def map_batches(
     rows: DataFrame, transform: Callable[[Batches], Batches], returns: pa.Schema
 ) -> DataFrame:
@@ -48,7 +66,7 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         _keep_working_memory()
         yield from transform(batches)
-        _release_memory()
+        return_free_memory()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, from_arrow_schema(returns))
@@ -77,7 +95,7 @@ def per_text(
     def run(texts: pa.Array) -> pa.Array:
         _keep_working_memory()
         computed = piecewise(compute, texts.fill_null(""), limit)
-        _release_memory()
+        return_free_memory()
         return computed
 
     ship_package(SparkSession.active())
@@ -92,14 +110,9 @@ def _keep_working_memory() -> None:
     np.empty(16 << 20, np.uint8)
 
 
-def _release_memory() -> None:
-    """Spark keeps idle Python workers alive, and Arrow would let each hold on to its peak."""
-    pa.default_memory_pool().release_unused()
-
-
 def return_free_memory() -> None:
-    """Hand back what a fit has freed; Spark's driver would otherwise hold it through all stages."""
-    _release_memory()
+    """Hand back what has been freed. Spark's driver and idle workers would each keep their peak."""
+    pa.default_memory_pool().release_unused()
     if platform.libc_ver()[0] == "glibc":
         ctypes.CDLL(None).malloc_trim(0)
 
