@@ -1,13 +1,9 @@
 """Running this package's NumPy code inside Spark tasks."""
 
 import ctypes
-import io
 import platform
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from importlib import resources
-from weakref import WeakSet
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -16,33 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rungboard.llm.batches import PIECE_BYTES, piecewise
-from rungboard.sources import files
-from rungboard.sources.scratch import new_folder
+from rungboard.sources.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
 SMALL_BATCH_BYTES = 1 << 22
 _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_supplied_contexts = WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Give the executors a copy of the library, once per application, through the shared folder."""
-    if spark.sparkContext in _supplied_contexts:
-        return
-    packed, pending = io.BytesIO(), [("rungboard", resources.files("rungboard"))]
-    with ZipFile(packed, "w") as archive:
-        for name, entry in pending:
-            if entry.is_dir():
-                pending.extend((f"{name}/{child.name}", child) for child in entry.iterdir())
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    path = f"{new_folder(spark)}.zip"
-    files.create_bytes(spark, path, packed.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied_contexts.add(spark.sparkContext)
-
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:

@@ -1,8 +1,8 @@
 """Graph algorithms as repeated lookups and aggregations.
 
 Vertices are players. An undirected edge is a row of `player_a` and `player_b`. No step gathers the
-neighbours of a vertex, so a hub costs no more than its edges, and every pass ends in a written
-table, so losing an executor repeats one pass at most.
+neighbours of a vertex, so a hub costs no more than its edges, and every pass of a long iteration
+ends in a written table, so losing an executor repeats one pass at most.
 """
 
 from itertools import count
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from rungboard.operators.arcs import StoredArcs
 from rungboard.operators.hot_keys import split_lookup
-from rungboard.operators.joins import append_rows, lookup
+from rungboard.operators.joins import lookup
+from rungboard.operators.reach import NumberedGraph
 from rungboard.operators.salting import salted_totals
 from rungboard.operators.sides import attach_players, unpivot_sides
 from rungboard.sources.scratch import Iterate, NotConverged, Scratch, materialize
@@ -179,18 +180,14 @@ def _with_favourites(
 def neighbourhood_sizes(edges: DataFrame, hops: int, sketch_bits: int = 11) -> DataFrame:
     """Each player's exact `degree`, and `reach`: about how many are within `hops`, self included.
 
-    Neighbours exchange HyperLogLog sketches (Boldi, Rosa and Vigna, 2011), so a pass moves at most
-    2^sketch_bits bytes per edge however large the neighbourhoods grow. Edges must be distinct.
+    Neighbours exchange HyperLogLog sketches of 2^sketch_bits registers (Boldi, Rosa and Vigna,
+    2011), so the work per edge is bounded however large the neighbourhoods grow. Those that fill at
+    most an eighth of the registers are counted exactly. Edges must be distinct.
     """
     with Scratch(edges.sparkSession) as scratch:
-        arcs = unpivot_sides(scratch.keep(edges))
-        ends = arcs.selectExpr("player", "explode(array(player, opponent)) AS member")
-        sketch = F.hll_sketch_agg("member", sketch_bits).alias("ball")
-        balls = ends.groupBy("player").agg(F.expr("count(*) DIV 2 AS degree"), sketch)
-        for _ in range(hops - 1):
-            balls = scratch.keep(balls)
-            sent = lookup(arcs, balls, "player").selectExpr("opponent AS player", "ball")
-            grown = F.max("degree").alias("degree"), F.hll_union_agg("ball").alias("ball")
-            balls = append_rows(balls, sent).groupBy("player").agg(*grown)
-        reach = F.hll_sketch_estimate("ball").alias("reach")
-        return materialize(balls.select("player", "degree", reach))
+        graph = NumberedGraph(edges, sketch_bits, scratch)
+        sizes = graph.players.join(graph.estimated_reach(hops), "number")
+        sizes = scratch.keep(sizes.select("number", "player", "degree", "estimate"))
+        counts = graph.counted_reach(sizes.where(f"estimate <= {(1 << sketch_bits) // 8}"), hops)
+        reach = F.coalesce("count", "estimate").alias("reach")
+        return materialize(sizes.join(counts, "number", "left").select("player", "degree", reach))
