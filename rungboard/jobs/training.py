@@ -9,7 +9,7 @@ from rungboard.learning.features import (
     TRAINING_COLUMNS,
     lookup_conflicts,
     traced_match_features,
-    training_rows,
+    traced_training_rows,
 )
 from rungboard.operators.joins import append_rows, require_no_violations
 from rungboard.operators.sampling import split_with_folds
@@ -36,24 +36,24 @@ def run_match_features(state: Tables, out: TableStore, strict: bool = False) ->
 
     With `strict`, any such lookup stops the job before it commits.
     """
-    _publish_traced(state, out, "match_features", lambda traced: traced, strict)
+    _publish_traced(state, out, "match_features", traced_match_features, strict)
 
 
 def run_training_rows(state: Tables, out: TableStore, strict: bool = False) -> None:
     """Replace `training_rows`, and `lookup_conflicts` as `run_match_features` does."""
-    _publish_traced(state, out, "training_rows", lambda t: training_rows(t, "conflicts"), strict)
+    _publish_traced(state, out, "training_rows", traced_training_rows, strict)
 
 
 def _publish_traced(
-    state: Tables, out: TableStore, name: str, shape: Callable[[DataFrame], DataFrame], strict: bool
+    state: Tables, out: TableStore, name: str, trace: Callable[..., DataFrame], strict: bool
 ) -> None:
     """Write a table once, with its conflicts in a column that only the report reads."""
     with job_scratch(state.spark) as scratch:
-        traced = traced_match_features(state.results, state.entries, state.ratings, state.stores)
+        traced = trace(state.results, state.entries, state.ratings, state.stores)
         if strict:
             traced = scratch.keep(traced)
             require_no_violations(lookup_conflicts(traced))
-        staged = out.stage(name, shape(traced))
+        staged = out.stage(name, traced)
     conflicts = lookup_conflicts(out.scan(staged))
     out.commit(replace={name: staged.without("conflicts"), "lookup_conflicts": conflicts})
 

@@ -1,8 +1,8 @@
 """Bringing each match together with the entries of its two players.
 
-Results and entries are counted in one aggregation and partitioned by tournament together. Both
+Results and entries are each shuffled once, by tournament, and counted in one aggregation. Both
 sides then find their entry by a window within that partition, with no further shuffle. A tournament
-that is too large for one task is instead split by player, once for each side.
+that is too large for one task is counted in lanes instead, and split by player once for each side.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,8 +12,12 @@ from rungboard.operators.hot_keys import HotKeys, hot_keys, is_among
 from rungboard.operators.joins import append_rows
 from rungboard.operators.salting import salt_count
 from rungboard.operators.sides import SIDES, hot_players
+from rungboard.session import shuffle_partitions
 from rungboard.sources.schemas import RESULT_COLUMNS
 
+# More might not be counted and sorted in memory.
+ROWS_PER_TASK = 500_000
+
 
 def with_entries(results: DataFrame, entries: DataFrame, *fields: str) -> DataFrame:
     """The distinct results with `entry_a` and `entry_b`, structs of some fields of each entry.
@@ -24,22 +28,29 @@ def with_entries(results: DataFrame, entries: DataFrame, *fields: str) -> DataFr
     # An entry is set down as its player's match against themself, so that both sides meet it.
     seats = (F.col("player").alias(f"player_{side}") for side in SIDES)
     entered = entries.select("tournament_id", *seats, F.lit(True).alias("is_entry"), *fields)
-    rows = append_rows(results.select(RESULT_COLUMNS), entered)
+    played = results.select(RESULT_COLUMNS)
+    rows = append_rows(played, entered)
     large = hot_keys(rows, "tournament_id")
+    tasks = max(shuffle_partitions(rows.sparkSession), rows.count() // ROWS_PER_TASK)
+    own_lane = F.when(is_among("tournament_id", large), F.hash(*rows.columns))
+    lane = {"lane": own_lane} if large else {}
+    # Tables that are partitioned alike stay so in their union.
+    parts = (append_rows(rows.limit(0), part).withColumns(lane) for part in (played, entered))
+    rows = append_rows(*(part.repartition(tasks, "tournament_id", *lane) for part in parts))
     # As an aggregate, this mark cannot be pushed into the scans, so both parts share one scan.
     is_large = F.max(is_among("tournament_id", large)).eqNullSafe(True).alias("is_large")
     entry = F.when(F.col("is_entry"), F.struct(*fields)).alias("entry")
     counted = rows.groupBy(rows.columns).agg(entry, F.count("is_entry").alias("copies"), is_large)
     counted = counted.drop("is_entry", *fields)
 
-    matches = _meet(counted.where("NOT is_large").repartition("tournament_id"), hot=())
+    matches = _meet(counted.where("NOT is_large"), (), *lane)
     if not large:
         return matches
     busiest = hot_players(results.where(is_among("tournament_id", large)))
     return matches.union(_meet(counted.where("is_large"), busiest))
 
 
-def _meet(rows: DataFrame, hot: HotKeys) -> DataFrame:
+def _meet(rows: DataFrame, hot: HotKeys, *lane: str) -> DataFrame:
     """The matches of a `hot` player, such as the bye, are salted, and each salt gets the entry."""
     salts, is_entry = salt_count(rows.sparkSession), F.isnotnull("entry")
     own_salt = F.pmod(F.hash(*RESULT_COLUMNS), F.lit(salts))
@@ -50,8 +61,8 @@ def _meet(rows: DataFrame, hot: HotKeys) -> DataFrame:
     for side in SIDES:
         player = f"player_{side}"
         salt = [F.when(is_among(player, hot), F.col("salt"))] if hot else []
-        same_entrant = Window.partitionBy("tournament_id", player, *salt)
+        same_entrant = Window.partitionBy("tournament_id", *lane, player, *salt)
         found = F.min("entry"), F.sum(F.when(is_entry, F.col("copies")))
         names = f"entry_{side}", f"copies_{side}"
         rows = rows.withColumns({name: v.over(same_entrant) for name, v in zip(names, found)})
-    return rows.where(~is_entry).drop("entry", "copies", "is_large", "salt")
+    return rows.where(~is_entry).drop("entry", "copies", "is_large", "salt", "lane")

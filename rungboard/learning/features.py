@@ -12,7 +12,7 @@ from rungboard.functions.rating import outcome_label
 from rungboard.ladder.history import rating_before_week, rating_history, rating_timeline
 from rungboard.ladder.lineups import with_entries
 from rungboard.ladder.records import attach_store
-from rungboard.operators.hot_keys import HotKeys, hot_keys
+from rungboard.operators.hot_keys import HotKeys, hot_keys, is_among
 from rungboard.operators.sides import SIDES, contested, hot_players, keep_own_side, unpivot_sides
 from rungboard.session import in_parallel
 from rungboard.sources.schemas import RESULT_COLUMNS
@@ -61,6 +61,39 @@ def traced_match_features(
     A side's rating is the last reliable one up to the day of play, or failing that the first from
     that day on. Either may already reflect the match; `pre_match_features` never does.
     """
+    matches, timeline, hot, hot_stores = _prepare_lookups(results, entries, ratings)
+    for side in SIDES:
+        player, day = f"player_{side}", F.col("event_date")
+        found = timeline.with_fallback(matches, player, day, "found", "rating", hot)
+        matches = found.selectExpr(
+            "* EXCEPT (found)",
+            f"found.rating AS rating_{side}",
+            _conflicts_of(player, f"copies_{side}") + f" AS conflicts_{side}",
+        )
+    conflicts = "array_compact(concat(conflicts_a, conflicts_b)) AS conflicts"
+    return attach_store(matches, stores, hot_stores).selectExpr(*FEATURE_COLUMNS, conflicts)
+
+
+def traced_training_rows(
+    results: DataFrame, entries: DataFrame, ratings: DataFrame, stores: DataFrame
+) -> DataFrame:
+    """The `training_rows` of `traced_match_features`, each with its own side's `conflicts`.
+
+    A row needs only its own rating, so the matches are split first and pass one lookup, not two.
+    """
+    matches, timeline, hot, hot_stores = _prepare_lookups(results, entries, ratings)
+    # A tournament's matches are still side by side here, so this shuffle compresses well.
+    matches = attach_store(matches, stores, hot_stores)
+    # Sides of different matches can be equal; this spreads those of a hot player.
+    sides = _own_sides(matches.withColumn("row_seq", F.hash(*RESULT_COLUMNS)))
+    sides = sides.withColumn("row_seq", F.when(is_among("player", hot), F.col("row_seq")))
+    found = timeline.with_fallback(sides, "player", F.col("event_date"), "found", "rating", hot)
+    conflicts = f"array_compact({_conflicts_of('player', 'copies')}) AS conflicts"
+    return found.selectExpr("*", "found.rating").selectExpr(*TRAINING_COLUMNS, conflicts)
+
+
+def _prepare_lookups(results: DataFrame, entries: DataFrame, ratings: DataFrame) -> list:
+    """The league matches, the timeline of reliable ratings, the hot players and the hot stores."""
     history = (
         reliable_ratings(ratings)
         .groupBy("player", "version")
@@ -72,28 +105,18 @@ def traced_match_features(
         partial(hot_players, results),
         partial(hot_keys, entries, "store"),
     )
-    matches, timeline, hot, hot_stores = in_parallel(results.sparkSession, preparations)
-    for side in SIDES:
-        player, day = f"player_{side}", F.col("event_date")
-        found = timeline.with_fallback(matches, player, day, "found", "rating", hot)
-        matches = found.selectExpr(
-            "* EXCEPT (found)",
-            f"found.rating AS rating_{side}",
-            f"{_conflicts_of(side)} AS conflicts_{side}",
-        )
-    conflicts = "array_compact(concat(conflicts_a, conflicts_b)) AS conflicts"
-    return attach_store(matches, stores, hot_stores).selectExpr(*FEATURE_COLUMNS, conflicts)
+    return in_parallel(results.sparkSession, preparations)
 
 
-def _conflicts_of(side: str) -> str:
+def _conflicts_of(player: str, entry_copies: str) -> str:
     """SQL for a side's three lookups: the key of each that matched several rows, else null."""
-    lookups = [("entry", "tournament_id", "date(NULL)", f"copies_{side}")] + [
+    lookups = [("entry", "tournament_id", "date(NULL)", entry_copies)] + [
         ("rating", "string(NULL)", f"found.{way}.version", f"found.{way}.copies")
         for way in ("backward", "forward")
     ]
     keys = (
         f"""IF({copies} > 1, struct('{kind}' AS lookup, {tournament} AS tournament_id,
-               player_{side} AS player, {version} AS version, {copies} AS copies), NULL)"""
+               {player} AS player, {version} AS version, {copies} AS copies), NULL)"""
         for kind, tournament, version, copies in lookups
     )
     return f"array({', '.join(keys)})"
@@ -132,6 +155,10 @@ def forecastable_matches(results: DataFrame, entries: DataFrame, ratings: DataFr
 
 def training_rows(features: DataFrame, *further: str) -> DataFrame:
     """Each side of each match: its own features, its outcome as `target`, and `further` columns."""
+    sides = _own_sides(features.select(*FEATURE_COLUMNS, *further))
+    return sides.select(*TRAINING_COLUMNS, *further)
+
+
+def _own_sides(matches: DataFrame) -> DataFrame:
     target = outcome_label(F.col("score"), F.col("opponent_score"))
-    sides = unpivot_sides(features.select(*FEATURE_COLUMNS, *further))
-    return keep_own_side(sides.withColumn("target", target)).select(*TRAINING_COLUMNS, *further)
+    return keep_own_side(unpivot_sides(matches).withColumn("target", target))
