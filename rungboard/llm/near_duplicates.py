@@ -25,10 +25,13 @@ from rungboard.llm.superminhash import band_keys, signatures
 from rungboard.llm.tasks import Batches, ids_and_texts, map_batches, per_text
 from rungboard.llm.union_find import connected_groups
 from rungboard.llm.words import shingle_sets
-from rungboard.operators.joins import absent_from, lookup, present_in
+from rungboard.operators.joins import absent_from, lookup
 from rungboard.operators.salting import salted_lookup, salted_totals
 from rungboard.sources.scratch import Scratch, materialize
 
+# A corpus is given a task for every so many shingles and bands, which is a few megabytes of text.
+HASHES_PER_TASK = 1 << 19
+
 _SKETCH = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -78,20 +81,23 @@ class NearDuplicates:
         texts = ids_and_texts(documents)
         with Scratch(documents.sparkSession) as scratch:
             sketches = scratch.keep(map_batches(texts, self._sketch, _SKETCH))
+            hashes = sketches.agg(F.sum(F.col("n_shingles") + self.bands)).first()[0] or 0
+            scratch.fit(hashes / HASHES_PER_TASK)
             linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
             copies = _sharing(linkable.select("doc_id", "digest"), "digest").where("doc_id > first")
             copies = scratch.keep(copies.select(_LINK.names))
             bands = absent_from(linkable, copies, "doc_id").select("doc_id", F.explode("bands"))
             members = scratch.keep(_sharing(bands.toDF("doc_id", "band"), "band"))
-            texts = scratch.keep(present_in(texts, members, "doc_id").distinct())
+            texts = scratch.keep(texts.join(members, "doc_id", "left_semi").distinct())
 
-            settled = connected_groups(self._links_to_firsts(members, texts), scratch)
-            unsettled = scratch.keep(self._unsettled(members, settled, texts))
+            settled = connected_groups(self._links_to_firsts(members, texts, scratch), scratch)
+            unsettled = scratch.keep(self._unsettled(members, settled, texts, scratch))
             hidden = cross_links(unsettled, self.min_percent, self.block_shingles, scratch)
             # Chained to the next Python step, this one would double the workers of every executor.
             hidden = scratch.keep(hidden)
             groups = connected_groups(copies.union(settled).union(hidden), scratch)
-            rows = materialize(_with_component(sketches.select("doc_id", "n_shingles"), groups))
+            rows = _with_component(sketches.select("doc_id", "n_shingles"), groups)
+            rows = materialize(scratch.narrow(rows))
         return rows.withColumn("kept", F.expr("doc_id <=> component_id"))
 
     def drop_duplicates(self, documents: DataFrame) -> DataFrame:
@@ -108,10 +114,10 @@ class NearDuplicates:
             columns = [piece["doc_id"], sets.lengths, digests, bands.to_lists()]
             yield pa.record_batch(columns, _SKETCH)
 
-    def _links_to_firsts(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+    def _links_to_firsts(self, members: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
         pairs = members.where("doc_id > first").select(_LINK.names).distinct()
         pairs = salted_lookup(pairs, texts.toDF("first", "first_text"), "first", "doc_id", "inner")
-        return map_batches(lookup(pairs, texts, "doc_id", "inner"), self._verify, _LINK)
+        return map_batches(scratch.narrow(pairs.join(texts, "doc_id")), self._verify, _LINK)
 
     def _verify(self, batches: Batches) -> Batches:
         for piece in text_pieces(text_pieces(batches), column="first_text"):
@@ -121,7 +127,9 @@ class NearDuplicates:
             shared = sizes - own.beside(other).distinct().lengths
             yield piece.select(_LINK.names).filter(is_similar(shared, sizes, self.min_percent))
 
-    def _unsettled(self, members: DataFrame, settled: DataFrame, texts: DataFrame) -> DataFrame:
+    def _unsettled(
+        self, members: DataFrame, settled: DataFrame, texts: DataFrame, scratch: Scratch
+    ) -> DataFrame:
         """The group and the full set of each document that a bucket has not compared with all.
 
         The first of a bucket has been, so only the others matter, and only if their groups differ.
@@ -129,7 +137,8 @@ class NearDuplicates:
         others = _with_component(members.where("doc_id > first"), settled)
         extremes = {"low": F.min("component_id"), "high": F.max("component_id")}
         mixed = salted_totals(others, "band", "doc_id", "low < high", **extremes)
-        rows = lookup(texts, mixed.select("doc_id", "component_id").distinct(), "doc_id", "inner")
+        rows = mixed.select("doc_id", "component_id").repartition("doc_id").distinct()
+        rows = scratch.narrow(texts.join(rows, "doc_id"))
         shingles = per_text(self._shingles, "text", "array<long>")
         return rows.select("doc_id", "component_id", shingles.alias("shingles"))
 

@@ -54,11 +54,11 @@ def connected_groups(links: DataFrame, scratch: Scratch) -> DataFrame:
         if held := list(batches):
             yield flatten(pa.concat_batches(held), dealt=True)
 
-    links = links.toDF("id", "other").where("id != other")
+    links = scratch.narrow(links).toDF("id", "other").where("id != other")
     trees = map_batches(links.selectExpr("*", "least(id, other) AS least"), by_batch, _TREE)
     passes = scratch.iterate(changed="count_if(changed)")
     while True:
-        links = trees.selectExpr(_ROUTES, "least").repartition("lane")
+        links = scratch.narrow(trees.selectExpr(_ROUTES, "least").repartition("lane"))
         trees, counts = passes.advance(map_batches(links, by_task, _TREE))
         if not counts["changed"]:
             return trees.where("at_home").selectExpr("id AS doc_id", "least AS component_id")

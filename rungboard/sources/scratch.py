@@ -4,6 +4,7 @@ A written table outlives lost executors and cuts lineage. Unlike `checkpoint()`,
 planner its true size, so a later join broadcasts it only if it really is small.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -106,6 +107,7 @@ class Scratch:
         self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark))
         self.path = self._folder.path
+        self._tasks: int | None = None
 
     def __enter__(self) -> "Scratch":
         return self
@@ -113,10 +115,18 @@ class Scratch:
     def __exit__(self, *error) -> None:
         self._folder.remove()
 
+    def fit(self, needed: float) -> None:
+        """From now on `narrow` tables to the tasks that they need, or to one per core if more."""
+        self._tasks = max(math.ceil(needed), self._spark.sparkContext.defaultParallelism)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Merge partitions as `fit` says. Each costs a file or a Python call, however small."""
+        return rows.coalesce(self._tasks) if self._tasks else rows
+
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute rows once, for use within the block. Partition columns come last."""
         path = f"{self.path}/{uuid4().hex}"
-        return _write_and_read(self._spark, rows, path, *partition_by)
+        return _write_and_read(self._spark, self.narrow(rows), path, *partition_by)
 
     def keep_in_pieces(self, rows: DataFrame) -> DataFrame:
         """`keep` rows so that each task that reads them gets at most `ROWS_PER_PIECE`.
