@@ -19,7 +19,9 @@ from rungboard.config import RatingRule
 from rungboard.functions.dates import shift_weeks
 from rungboard.ladder.rating import PeriodRater, count_pairings
 from rungboard.operators.hot_keys import HotKeys, hot_keys_by_piece
+from rungboard.operators.joins import lookup
 from rungboard.operators.sides import SIDES, roster
+from rungboard.session import shuffle_partitions
 from rungboard.sources import files
 from rungboard.sources.buckets import Buckets
 from rungboard.sources.schemas import SCHEMAS
@@ -57,9 +59,8 @@ def replay_ladder(
     `by` names columns that divide the matches into ladders; all advance in the same jobs.
     """
 
-    def seed(all_matches: DataFrame) -> DataFrame:
-        start = {"rating": F.lit(float(rule.initial)), "games": F.expr("0L")}
-        return roster(all_matches).withColumns(start)
+    def seed(everyone: DataFrame) -> DataFrame:
+        return everyone.withColumns({"rating": F.lit(float(rule.initial)), "games": F.expr("0L")})
 
     # A player has an id of their own in each ladder, so that one column can key the buckets.
     players = [f"player_{side}" for side in SIDES if by]
@@ -82,13 +83,13 @@ def fold_weeks(
 ) -> Replay:
     """Stage one snapshot per week of play in the store's `ratings` folder, committing nothing.
 
-    `seed(matches)` gives the first snapshot, dated a week before play began, and
+    `seed(players)` gives the first snapshot, dated a week before play began, and
     `step(matches_of_week, snapshot, hot_players)` the next one. Snapshots that an earlier attempt
     finished are reused, provided that it had the same matches and `repr` of `settings`.
     """
     spark, buckets = matches.sparkSession, Buckets(matches.sparkSession, "player")
     with Scratch(buckets.spark) as scratch:
-        writer = matches.hint("rebalance", "week").write.partitionBy("week")
+        writer = matches.write.partitionBy("week")
         writer.option("maxRecordsPerFile", PAIRINGS_PER_FILE).parquet(f"{scratch.path}/weeks")
         by_week = buckets.spark.read.schema(matches.schema).parquet(f"{scratch.path}/weeks")
         weeks = _describe_weeks(by_week)
@@ -106,8 +107,8 @@ def fold_weeks(
             for marker in files.glob(spark, f"{attempts}-*/version=*/_SUCCESS")
         }
         this_run, folders = f"{attempts}-{uuid4().hex}", []
-        hot = hot_keys_by_piece(by_week, "week", sum(sizes) / len(sizes), "player_a", "player_b")
-        snapshot = seed(by_week)
+        players, hot = _count_players(by_week, sum(sizes) / len(sizes), scratch)
+        snapshot = seed(players.repartition(buckets.count, "player"))
         schema = snapshot.schema.toNullable()
         for version in [first.before for first in weeks[:1]] + [week.week for week in weeks]:
             if folder := finished.get(f"version={version}"):
@@ -124,12 +125,26 @@ def fold_weeks(
 
 def _describe_weeks(by_week: DataFrame) -> list[Row]:
     """Each `week` in order, with the one `before`, its `pairings` and a `digest` of those."""
-    digest = F.sum(F.xxhash64(*by_week.columns).cast("decimal(28, 0)")).alias("digest")
-    weeks = by_week.groupBy("week").agg(F.count("*").alias("pairings"), digest)
+    # Halves of hashes add up as plain longs; whole ones would need slow decimals.
+    digest = F.expr("array(sum(shiftright(lot, 32)), sum(lot % 4294967296)) AS digest")
+    hashed = by_week.select("week", F.xxhash64(*by_week.columns).alias("lot"))
+    weeks = hashed.groupBy("week").agg(F.count("*").alias("pairings"), digest)
     days = {"week": F.col("week").cast("string"), "before": shift_weeks("week", -1).cast("string")}
     return sorted(weeks.withColumns(days).collect())
 
 
+def _count_players(
+    by_week: DataFrame, week_size: float, scratch: Scratch
+) -> tuple[DataFrame, HotKeys]:
+    """Every `player`, and the hot ones. Only who is busy over all weeks is counted week by week."""
+    seats = by_week.selectExpr("week", "explode(array(player_a, player_b)) AS player")
+    totals = scratch.keep(seats.groupBy("player").count())
+    # There are fewer of these than two per week and bucket.
+    busy = totals.where(F.col("count") > week_size / shuffle_partitions(by_week.sparkSession))
+    of_busy = lookup(seats, F.broadcast(busy), "player", "left_semi")
+    return totals.select("player"), hot_keys_by_piece(of_busy, "week", week_size, "player")
+
+
 def _write_snapshot(snapshot: DataFrame, folder: str, buckets: Buckets) -> DataFrame:
     numbered = snapshot.selectExpr("*", "monotonically_increasing_id() AS row_seq")
     return buckets.write(numbered, folder).drop("row_seq")

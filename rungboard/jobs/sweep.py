@@ -11,7 +11,7 @@ from rungboard.functions.rating import expected_score, margin_factor, match_scor
 from rungboard.jobs.replay import fold_weeks
 from rungboard.ladder.rating import count_pairings
 from rungboard.operators.hot_keys import HotKeys
-from rungboard.operators.sides import attach_players, is_contested, roster
+from rungboard.operators.sides import attach_players, is_contested
 from rungboard.sources.store import TableStore
 
 CANDIDATE_RULES = tuple(
@@ -49,9 +49,9 @@ def sweep_rules(
     moved = ", ".join(f"totals[{index}] + gains[{index}]" for index in range(len(rules)))
     closed = f"nvl2(totals, nvl2(gains, array({moved}), totals), gains) AS totals"
 
-    def seed(matches: DataFrame) -> DataFrame:
+    def seed(players: DataFrame) -> DataFrame:
         initial = F.lit([float(rule.initial) for rule in rules])
-        return roster(matches).withColumns({"totals": initial, "scored": F.expr("0L")})
+        return players.withColumns({"totals": initial, "scored": F.expr("0L")})
 
     def step(week: DataFrame, opening: DataFrame, hot: HotKeys) -> DataFrame:
         rated = attach_players(week, opening.drop("scored"), hot=hot, nulls_match=False)
